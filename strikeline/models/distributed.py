@@ -1,0 +1,214 @@
+"""Boosting on training sets that are too large for one task, in a handful of passes over the data.
+
+Growing every level of every tree from the data would take hundreds of passes. Instead each pass lays a
+grid over the feature space, along the bin edges that currently promise most, and Spark totals the rows,
+gradients and Hessians of every cell. Those totals are bounded however many rows there are, and to second
+order they are all that trees splitting on the grid need. So one pass yields a batch of trees, and the
+next chooses a new grid for what is still unexplained. Every row counts in every pass.
+"""
+
+from __future__ import annotations
+
+import io
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType
+
+from strikeline.cluster import checkpoint, join_null_safe
+from strikeline.config import ModelConfig
+from strikeline.functions.numeric import fails, is_finite
+from strikeline.models import trees
+from strikeline.models.shards import SHARD, Groups
+from strikeline.models.storage import MODEL_FIELDS, feature_matrix, key_values, keyed_schema, prior_of, tree_columns
+
+_MAX_CELLS = 2**13
+# Totals are kept in whole multiples of this, so they don't depend on the order in which Spark adds them.
+_UNIT = 2.0**-20
+# A model's state stays under 2 MB with the standard settings.
+_MAX_BROADCAST_MODELS = 32
+
+_TOTALS = ("rows", "gradient", "hessian", "loss")
+_Arrays = dict[str, np.ndarray]
+
+
+def fit_across_cluster(train: DataFrame, groups: Groups, config: ModelConfig, tuned: Sequence[str] = ()) -> DataFrame:
+    """The model table of ``fit_models``, fitted without ever gathering a key's rows."""
+    keys = groups.keys
+    broken = F.bool_or(F.exists("features", lambda value: fails(is_finite(value))))
+    outline = train.groupBy(*keys).agg(
+        F.count("*").alias("n_train"),
+        F.max("ts").alias("train_end"),
+        F.avg("target").alias("base_rate"),
+        F.when(broken, "features must be finite").alias("error"),
+    )
+    outline = checkpoint(outline.where((F.col("base_rate") > 0) & (F.col("base_rate") < 1)))
+    sound = outline.where(F.col("error").isNull())
+    small_enough = sound.count() <= _MAX_BROADCAST_MODELS
+
+    models = checkpoint(_start(train, sound, groups, config))
+    blocks = checkpoint(_pack(train, models, groups))
+    trees_per_pass = max(1, round(0.375 / config.learning_rate))
+    batches = [min(trees_per_pass, config.n_trees - done) for done in range(0, config.n_trees, trees_per_pass)]
+    # The last pass grows nothing; it measures the finished model's training loss.
+    for n_trees in (*batches, 0):
+        states = models.select(*keys, "state")
+        totals = _tally(join_null_safe(blocks, F.broadcast(states) if small_enough else states, keys), keys)
+        models = checkpoint(_grow(totals, models, keys, n_trees, config, tuned))
+    failed = outline.where(F.col("error").isNotNull())
+    return models.drop("state").unionByName(failed, allowMissingColumns=True)
+
+
+def _to_bytes(**arrays: np.ndarray) -> bytes:
+    buffer = io.BytesIO()
+    np.savez(buffer, **arrays)
+    return buffer.getvalue()
+
+
+def _from_bytes(packed: pa.Scalar) -> _Arrays:
+    return dict(np.load(io.BytesIO(packed.as_py())))
+
+
+def _cells(grid: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    """Each row's cell. A grid marks, per feature, the bins that start a new interval."""
+    intervals = grid.cumsum(axis=1)
+    return np.ravel_multi_index([lookup[row] for lookup, row in zip(intervals, bins)], intervals[:, -1] + 1)
+
+
+def _choose_grid(rows: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """From totals per feature and bin, cut every feature once and then wherever most is gained per added cell."""
+    grid = np.zeros(rows.shape, bool)
+    rows_before, gradient_before = (np.pad(total.cumsum(axis=1), ((0, 0), (1, 0))) for total in (rows, gradient))
+
+    def best_cut(feature: int) -> tuple[float, int]:
+        def fit(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+            pull = gradient_before[feature, end] - gradient_before[feature, start]
+            return pull**2 / np.maximum(rows_before[feature, end] - rows_before[feature, start], 1)
+
+        bounds = np.r_[0, np.flatnonzero(grid[feature]), grid.shape[1]]
+        cut, interval = np.arange(grid.shape[1]), grid[feature].cumsum()
+        start, end = bounds[interval], bounds[interval + 1]
+        gain = fit(start, cut) + fit(cut, end) - fit(start, end)
+        return gain.max(), gain.argmax()
+
+    while True:
+        gains, cuts = map(np.array, zip(*map(best_cut, range(len(grid)))))
+        sizes = grid.sum(axis=1) + 1
+        worth = gains / np.log1p(1 / sizes) * (sizes.prod() // sizes * (sizes + 1) <= _MAX_CELLS)
+        if worth.max() <= 0:
+            return grid
+        feature = np.lexsort((worth, (sizes == 1) & (worth > 0)))[-1]
+        grid[feature, cuts[feature]] = True
+
+
+def _start(train: DataFrame, outline: DataFrame, groups: Groups, config: ModelConfig) -> DataFrame:
+    """Treeless models whose ``state`` holds the bin edges and the first grid.
+
+    Edges come from exact counts of the values cut to ten significant bits, a table of bounded size.
+    """
+    keys = groups.keys
+    step = F.coalesce(F.pow(2.0, F.floor(F.log2(F.abs("value"))) - 9), F.lit(1.0))
+    counts = (
+        train.select(*keys, "target", F.posexplode("features").alias("feature", "value"))
+        .where(is_finite("value"))
+        .groupBy(*keys, "feature", (F.rint(F.try_divide("value", step)) * step).alias("value"))
+        .agg(F.count("*").alias("rows"), F.sum("target").alias("ups"))
+    )
+    schema = keyed_schema(train, keys, {**MODEL_FIELDS, "state": BinaryType()})
+    arrow_schema = to_arrow_schema(schema)
+
+    def start_one(counted: pa.Table, outlined: pa.Table) -> pa.Table:
+        if not outlined.num_rows:
+            return arrow_schema.empty_table()
+        [model] = outlined.to_pylist()
+        feature, value, rows, ups = (counted.sort_by("value")[name].to_numpy() for name in ("feature", "value", "rows", "ups"))
+        edges = np.full((feature.max() + 1, config.max_bins - 1), np.inf)
+        totals = np.zeros((2, len(edges), config.max_bins))
+        for index, own in enumerate(feature == np.arange(len(edges))[:, None]):
+            cuts = trees.bin_edges(value[own], rows[own], config.max_bins)
+            edges[index, : len(cuts)] = cuts
+            for total, amount in zip(totals, (rows, rows * model["base_rate"] - ups)):
+                total[index] = np.bincount(np.searchsorted(cuts, value[own]), amount[own], config.max_bins)
+        state = _to_bytes(
+            prior=prior_of(model["base_rate"]), edges=edges, grids=[_choose_grid(*totals)], shifts=np.empty((0, _MAX_CELLS))
+        )
+        return pa.Table.from_pylist([{**model, **dict.fromkeys(trees.Trees._fields, ()), "state": state}], arrow_schema)
+
+    return counts.groupBy(*keys).cogroup(outline.groupBy(*keys)).applyInArrow(start_one, schema)
+
+
+def _pack(train: DataFrame, models: DataFrame, groups: Groups) -> DataFrame:
+    """One row per shard, holding its binned features and targets at a byte each."""
+    keys = groups.keys
+    schema = keyed_schema(train, keys, {"block": BinaryType()})
+    arrow_schema = to_arrow_schema(schema)
+
+    def pack_one(rows: pa.Table, model: pa.Table) -> pa.Table:
+        if not (rows.num_rows and model.num_rows):
+            return arrow_schema.empty_table()
+        bins = trees.to_bins(feature_matrix(rows), _from_bytes(model["state"][0])["edges"])
+        block = _to_bytes(bins=bins, target=rows["target"].to_numpy().astype(np.uint8))
+        return pa.Table.from_pylist([{**key_values(rows, keys), "block": block}], arrow_schema)
+
+    states = groups.grouped(groups.for_every_shard(models.select(*keys, "state")), SHARD)
+    return groups.grouped(groups.with_shard(train), SHARD).cogroup(states).applyInArrow(pack_one, schema)
+
+
+def _tally(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Total every ``slot``: first the cells of the newest grid, then each feature's bins."""
+    schema = keyed_schema(blocks, keys, dict.fromkeys(("slot", *_TOTALS), MODEL_FIELDS["n_train"]))
+    arrow_schema = to_arrow_schema(schema)
+
+    def tally_one(block: _Arrays, state: _Arrays) -> np.ndarray:
+        bins, target, grids = block["bins"], block["target"], state["grids"]
+        log_odds = np.full(len(target), state["prior"])
+        for grid, shift in zip(grids, state["shifts"]):
+            log_odds += shift[_cells(grid, bins)]
+        fractions = (*trees.loss_derivatives(log_odds, target), trees.log_losses(log_odds, target))
+        amounts = (None, *(np.rint(fraction / _UNIT) for fraction in fractions))
+        slots = [(_cells(grids[-1], bins), _MAX_CELLS), *((row.astype(np.intp), grids.shape[2]) for row in bins)]
+        return np.block([[np.bincount(slot, amount, size) for slot, size in slots] for amount in amounts]).astype(np.int64)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for index, (block, state) in enumerate(zip(batch["block"], batch["state"])):
+                totals = tally_one(_from_bytes(block), _from_bytes(state))
+                slot = np.flatnonzero(totals[0])
+                key = batch.select(keys).take(np.full(len(slot), index))
+                yield pa.record_batch([*key.columns, slot, *totals[:, slot]], schema=arrow_schema)
+
+    return blocks.mapInArrow(tally, schema).groupBy(*keys, "slot").agg(*(F.sum(name).alias(name) for name in _TOTALS))
+
+
+def _grow(
+    totals: DataFrame, models: DataFrame, keys: Sequence[str], n_trees: int, config: ModelConfig, tuned: Sequence[str]
+) -> DataFrame:
+    """Add a batch of trees to every model from its cell totals, and choose its next grid."""
+    arrow_schema = to_arrow_schema(models.schema)
+
+    def grow_one(tallied: pa.Table, current: pa.Table) -> pa.Table:
+        [model], state = current.to_pylist(), _from_bytes(current["state"][0])
+        grid = state["grids"][-1]
+        dense = np.zeros((len(_TOTALS), _MAX_CELLS + grid.size))
+        dense[:, tallied["slot"].to_numpy()] = [tallied[name].to_numpy() for name in _TOTALS]
+        dense[1:] *= _UNIT
+        cells = np.flatnonzero(dense[0, :_MAX_CELLS])
+        rows, gradient, hessian, loss = dense[:, cells]
+        model["train_log_loss"] = loss.sum() / rows.sum()
+        if n_trees:
+            edges = [cuts[marks[1:]] for cuts, marks in zip(state["edges"], grid)]
+            bins = np.array(np.unravel_index(cells, grid.sum(axis=1) + 1))
+            settings = replace(config, **{name: model[name] for name in tuned})
+            grown, shift = trees.boost(bins, edges, rows, lambda by: (gradient + hessian * by, hessian), n_trees, settings)
+            model.update({name: model[name] + added.tolist() for name, added in tree_columns(grown).items()})
+            state["shifts"] = np.vstack([state["shifts"], np.bincount(cells, shift, _MAX_CELLS)])
+            state["grids"] = [*state["grids"], _choose_grid(*dense[:2, _MAX_CELLS:].reshape(2, *grid.shape))]
+            model["state"] = _to_bytes(**state)
+        return pa.Table.from_pylist([model], arrow_schema)
+
+    return totals.groupBy(*keys).cogroup(models.groupBy(*keys)).applyInArrow(grow_one, models.schema)
