@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any, NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +17,16 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_GROUP_ROWS = "spark.strikeline.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.strikeline.maxBroadcastRows"
 
+# Beyond this many partitions a shuffle costs more in bookkeeping than larger, spilling tasks do.
+_MAX_TASKS = 200_000
 
-def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of one key that a single task is given; larger groups are split."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))
+
+def max_group_rows(spark: SparkSession, fair_share: int = 0) -> int:
+    """The most rows of one key that a single task is given; larger groups are split.
+
+    Unless the session sets it, the limit rises to ``fair_share``, the rows that every task gets anyway.
+    """
+    return int(spark.conf.get(MAX_GROUP_ROWS, str(max(100_000, fair_share))))
 
 
 def max_broadcast_rows(spark: SparkSession) -> int:
@@ -34,15 +44,31 @@ def group_sizes(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count("*").alias("group_rows"))
 
 
-def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
-    """Measure the most rows that any key holds."""
-    largest = group_sizes(df, keys).select("group_rows").orderBy(F.desc("group_rows")).first()
-    return largest[0] if largest else 0
+class Extent(NamedTuple):
+    """The measured rows of a table and of its largest group."""
+
+    total: int
+    largest: int
+
+
+def measure(df: DataFrame, keys: Sequence[str]) -> Extent:
+    """Count a table's rows by key, in one job."""
+    total, largest = group_sizes(df, keys).agg(F.sum("group_rows"), F.max("group_rows")).first()
+    return Extent(total or 0, largest or 0)
 
 
-def oversized_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with too many rows for one task and their ``group_rows``, ready to be joined."""
-    oversized = checkpoint(group_sizes(df, keys).where(F.col("group_rows") > max_group_rows(df.sparkSession)))
+def task_count(spark: SparkSession, n_rows: int, fewest_rows: int, most_rows: int, tasks_per_core: int = 1) -> int:
+    """How many tasks to give compute-heavy work, which Spark would otherwise size by its bytes alone.
+
+    Enough to occupy every core while each task has ``fewest_rows``, and more once it would exceed ``most_rows``.
+    """
+    busy = min(tasks_per_core * spark.sparkContext.defaultParallelism, math.ceil(n_rows / fewest_rows))
+    return min(max(busy, math.ceil(n_rows / most_rows), 2), _MAX_TASKS)
+
+
+def oversized_groups(df: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """The keys with more than ``limit`` rows and their ``group_rows``, ready to be joined."""
+    oversized = checkpoint(group_sizes(df, keys).where(F.col("group_rows") > limit))
     return broadcast_if_small(oversized, oversized.count())
 
 
@@ -81,3 +107,10 @@ def checkpoint(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint()
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_most: int = 4) -> list[Any]:
+    """Run independent Spark actions side by side, so that the narrow stages of one overlap with the others."""
+    with ThreadPoolExecutor(at_most) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in started]

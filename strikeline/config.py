@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, fields, is_dataclass, replace
+from typing import Any, TypeVar
+
+Config = TypeVar("Config")
 
 # The model's inputs, in the order in which the feature vector holds them.
 MODEL_FEATURES = (
@@ -106,3 +110,16 @@ class RunConfig:
     features: FeatureConfig = FeatureConfig()
     model: ModelConfig = ModelConfig()
     trade: TradeConfig = TradeConfig()
+
+
+def with_overrides(config: Config, overrides: Mapping[str, Any]) -> Config:
+    """A copy with some settings changed, given as nested mappings such as a parsed TOML file."""
+    if unknown := set(overrides) - {field.name for field in fields(config)}:
+        raise ValueError(f"{type(config).__name__} has no setting {', '.join(sorted(unknown))}")
+
+    def changed(current: Any, value: Any) -> Any:
+        if is_dataclass(current):
+            return with_overrides(current, value)
+        return tuple(value) if isinstance(current, tuple) else value
+
+    return replace(config, **{name: changed(getattr(config, name), value) for name, value in overrides.items()})

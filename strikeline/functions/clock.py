@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, time
+from datetime import datetime, time, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,9 +20,15 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 
 
+def exchange_time(moment: datetime) -> datetime:
+    """A time on the exchange's clock: converted if it has a zone, otherwise as it is."""
+    exchange = timezone(timedelta(minutes=UTC_OFFSET_MINUTES))
+    return moment.astimezone(exchange).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def time_literal(moment: datetime | None) -> Column:
     """A wall-clock time as a literal. ``F.lit`` would read it in the machine's zone."""
-    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
+    return F.lit(moment and exchange_time(moment).isoformat()).cast("timestamp_ntz")
 
 
 def minutes(count: Column | int) -> Column:
@@ -78,7 +84,7 @@ def parse_provider_time(text: Column, *, fractions: bool = False) -> Column:
 
 def format_run_stamp(moment: datetime | None) -> str | None:
     """The stamp of a published document, such as ``2025-11-07 14:21 IST``."""
-    return moment and f"{moment.isoformat(' ', 'minutes')} {ZONE_LABEL}"
+    return moment and f"{exchange_time(moment).isoformat(' ', 'minutes')} {ZONE_LABEL}"
 
 
 def parse_run_stamp(text: Column | str) -> Column:

@@ -51,9 +51,13 @@ class BarHistory:
         self._files = Files(spark)
         self._seeded_note = f"{folder}/history.seeded"
 
+    def is_seeded(self) -> bool:
+        """Whether the history has been started."""
+        return self._files.exists(self._seeded_note)
+
     def seed(self, bars: DataFrame) -> None:
         """Start the history from existing bars, unless an earlier run has done so."""
-        if not self._files.exists(self._seeded_note):
+        if not self.is_seeded():
             self.add(bars)
             self._files.write_note(self._seeded_note)
 
@@ -64,7 +68,7 @@ class BarHistory:
 
     def merge(self, downloads: DataFrame) -> None:
         """Upsert screened downloads. Nothing is ever deleted."""
-        self.table.upsert(checkpoint(latest_per_key(downloads, BAR_KEY, VERSION)), BAR_KEY, newest_by=VERSION)
+        self.table.upsert(latest_per_key(downloads, BAR_KEY, VERSION), BAR_KEY, newest_by=VERSION)
 
     def bars(self) -> DataFrame:
         """The history without its version columns."""

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from strikeline.cluster import broadcast_if_small, checkpoint
 from strikeline.functions.clock import session_of
 from strikeline.operators.bars import BAR_ORDER
-from strikeline.operators.series import Series, lead
+from strikeline.operators.frames import lead
+from strikeline.operators.series import Series
 from strikeline.sources.schemas import BAR_COLUMNS
-from strikeline.sources.tables import StoredTable
+from strikeline.sources.tables import StoredTable, by_month
 
 STATE = "state"
 
@@ -31,7 +32,7 @@ class SessionStates:
     def __init__(
         self, spark: SparkSession, path: str, compute: Callable[[Series], Series], looks_back: int, looks_ahead: int
     ) -> None:
-        self._table = StoredTable(spark, path)
+        self._table = StoredTable(spark, path, partitioning=by_month())
         self._compute, self._looks_back, self._looks_ahead = compute, looks_back, looks_ahead
 
     def start(self, bars: Series) -> DataFrame:

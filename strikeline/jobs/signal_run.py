@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strikeline.cluster import checkpoint
+from strikeline.cluster import checkpoint, concurrently
 from strikeline.config import RunConfig
 from strikeline.functions.clock import in_lookback, time_literal
 from strikeline.models.scoring import score
@@ -61,7 +60,8 @@ def decide(market: Market, as_of: datetime | None, config: RunConfig = RunConfig
     if config.score_newest:
         candidates = computed.where(has_features()).numbered().select("*", feature_vector(config.model))
     latest = checkpoint(last_rows(candidates.select(*_SCORING_COLUMNS), config.features))
-    forecasts = score(latest.select("symbol", "ts", "features"), fit_models(part(rows, TRAIN), config=config.model))
+    models = fit_models(part(rows, TRAIN), config=config.model, extent=bars.extent)
+    forecasts = score(latest.select("symbol", "ts", "features"), models)
 
     facts = (
         market.instruments.select("symbol")
@@ -124,7 +124,5 @@ def backfill(
         if repeat or not Files(spark).exists(f"{folders[as_of]}/{DOCUMENT_NAME}"):
             run_signals(market, folders[as_of], as_of, config)
 
-    with ThreadPoolExecutor(concurrent_runs) as pool:
-        for started in [pool.submit(inheritable_thread_target(spark)(run), as_of) for as_of in folders]:
-            started.result()
+    concurrently(spark, *(partial(run, as_of) for as_of in folders), at_most=concurrent_runs)
     return spark.read.schema(_DECISIONS).parquet(*(f"{folder}/decisions" for folder in folders.values()))

@@ -24,7 +24,7 @@ from strikeline.cluster import checkpoint, join_null_safe
 from strikeline.config import ModelConfig
 from strikeline.functions.numeric import fails, is_finite
 from strikeline.models import trees
-from strikeline.models.shards import SHARD, Groups
+from strikeline.models.shards import Groups
 from strikeline.models.storage import MODEL_FIELDS, feature_matrix, key_values, keyed_schema, prior_of, tree_columns
 
 _MAX_CELLS = 2**13
@@ -49,9 +49,10 @@ def fit_across_cluster(train: DataFrame, groups: Groups, config: ModelConfig, tu
     )
     outline = checkpoint(outline.where((F.col("base_rate") > 0) & (F.col("base_rate") < 1)))
     sound = outline.where(F.col("error").isNull())
-    small_enough = sound.count() <= _MAX_BROADCAST_MODELS
+    n_models = sound.count()
+    small_enough, per_model = n_models <= _MAX_BROADCAST_MODELS, groups._replace(n_tasks=min(groups.n_tasks, n_models + 1))
 
-    models = checkpoint(_start(train, sound, groups, config))
+    models = checkpoint(_start(train, sound, per_model, config))
     blocks = checkpoint(_pack(train, models, groups))
     trees_per_pass = max(1, round(0.375 / config.learning_rate))
     batches = [min(trees_per_pass, config.n_trees - done) for done in range(0, config.n_trees, trees_per_pass)]
@@ -59,7 +60,7 @@ def fit_across_cluster(train: DataFrame, groups: Groups, config: ModelConfig, tu
     for n_trees in (*batches, 0):
         states = models.select(*keys, "state")
         totals = _tally(join_null_safe(blocks, F.broadcast(states) if small_enough else states, keys), keys)
-        models = checkpoint(_grow(totals, models, keys, n_trees, config, tuned))
+        models = checkpoint(_grow(totals, models, per_model, n_trees, config, tuned))
     failed = outline.where(F.col("error").isNotNull())
     return models.drop("state").unionByName(failed, allowMissingColumns=True)
 
@@ -139,7 +140,7 @@ def _start(train: DataFrame, outline: DataFrame, groups: Groups, config: ModelCo
         )
         return pa.Table.from_pylist([{**model, **dict.fromkeys(trees.Trees._fields, ()), "state": state}], arrow_schema)
 
-    return counts.groupBy(*keys).cogroup(outline.groupBy(*keys)).applyInArrow(start_one, schema)
+    return groups.paired(counts, outline).applyInArrow(start_one, schema)
 
 
 def _pack(train: DataFrame, models: DataFrame, groups: Groups) -> DataFrame:
@@ -155,8 +156,7 @@ def _pack(train: DataFrame, models: DataFrame, groups: Groups) -> DataFrame:
         block = _to_bytes(bins=bins, target=rows["target"].to_numpy().astype(np.uint8))
         return pa.Table.from_pylist([{**key_values(rows, keys), "block": block}], arrow_schema)
 
-    states = groups.grouped(groups.for_every_shard(models.select(*keys, "state")), SHARD)
-    return groups.grouped(groups.with_shard(train), SHARD).cogroup(states).applyInArrow(pack_one, schema)
+    return groups.shards_with(train, models.select(*keys, "state")).applyInArrow(pack_one, schema)
 
 
 def _tally(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -186,7 +186,7 @@ def _tally(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _grow(
-    totals: DataFrame, models: DataFrame, keys: Sequence[str], n_trees: int, config: ModelConfig, tuned: Sequence[str]
+    totals: DataFrame, models: DataFrame, groups: Groups, n_trees: int, config: ModelConfig, tuned: Sequence[str]
 ) -> DataFrame:
     """Add a batch of trees to every model from its cell totals, and choose its next grid."""
     arrow_schema = to_arrow_schema(models.schema)
@@ -211,4 +211,4 @@ def _grow(
             model["state"] = _to_bytes(**state)
         return pa.Table.from_pylist([model], arrow_schema)
 
-    return totals.groupBy(*keys).cogroup(models.groupBy(*keys)).applyInArrow(grow_one, models.schema)
+    return groups.paired(totals, models).applyInArrow(grow_one, models.schema)

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
-from pyspark.sql.group import GroupedData
 
-from strikeline.cluster import group_sizes, join_null_safe, max_group_rows, oversized_groups
+from strikeline.cluster import Extent, join_null_safe, max_group_rows, measure, oversized_groups, task_count
 
-SHARD = "_shard"
+_SHARD = "_shard"
 
 
 class Groups(NamedTuple):
@@ -23,28 +21,32 @@ class Groups(NamedTuple):
     n_tasks: int
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
-        """Count the rows per key, in one job that reads only the key columns."""
-        spark = rows.sparkSession
+    def of(cls, rows: DataFrame, keys: Sequence[str], extent: Extent | None = None) -> Groups:
+        """Measure the groups, unless an ``extent`` that bounds them is known already."""
+        spark, extent = rows.sparkSession, extent or measure(rows, keys)
+        n_tasks = task_count(spark, extent.total, fewest_rows=2_000, most_rows=100_000, tasks_per_core=3)
         limit = max_group_rows(spark)
-        total, largest = group_sizes(rows, keys).agg(F.sum("group_rows"), F.max("group_rows")).first()
-        n_tasks = max(2 * spark.sparkContext.defaultParallelism, math.ceil((total or 0) / max(limit, 100_000)))
-        return cls(tuple(keys), oversized_groups(rows, keys) if (largest or 0) > limit else None, n_tasks)
-
-    def with_shard(self, rows: DataFrame) -> DataFrame:
-        """Deal the rows of each oversized group into shards by their symbol and time; others get shard 0."""
-        return self._with_count(rows).withColumn(SHARD, F.pmod(F.xxhash64("symbol", "ts"), SHARD))
-
-    def for_every_shard(self, per_key: DataFrame) -> DataFrame:
-        """Repeat a key's one row for each of its shards."""
-        return self._with_count(per_key).withColumn(SHARD, F.explode(F.sequence(F.lit(0), F.col(SHARD) - 1)))
+        return cls(tuple(keys), oversized_groups(rows, keys, limit) if extent.largest > limit else None, n_tasks)
 
     def grouped(self, rows: DataFrame, *also_by: str) -> GroupedData:
         """Group over a fixed number of tasks. Spark would size them by bytes, but the cost here is compute."""
         return rows.repartition(self.n_tasks, *self.keys, *also_by).groupBy(*self.keys, *also_by)
 
+    def paired(self, left: DataFrame, right: DataFrame, *also_by: str) -> PandasCogroupedOps:
+        """Cogroup two tables. They may share an ancestor, so one side's columns get a new identity."""
+        return self.grouped(left, *also_by).cogroup(self.grouped(right.toDF(*right.columns), *also_by))
+
+    def shards_with(self, rows: DataFrame, per_key: DataFrame) -> PandasCogroupedOps:
+        """Pair every shard of ``rows`` with its key's one row of ``per_key``.
+
+        The rows of an oversized group are dealt into shards by their symbol and time; any other is one shard.
+        """
+        dealt = self._with_count(rows).withColumn(_SHARD, F.pmod(F.xxhash64("symbol", "ts"), _SHARD))
+        copies = self._with_count(per_key).withColumn(_SHARD, F.explode(F.sequence(F.lit(0), F.col(_SHARD) - 1)))
+        return self.paired(dealt, copies, _SHARD)
+
     def _with_count(self, rows: DataFrame) -> DataFrame:
         if self.oversized is None:
-            return rows.withColumn(SHARD, F.lit(1).cast("long"))
+            return rows.withColumn(_SHARD, F.lit(1).cast("long"))
         n_shards = F.coalesce(F.ceil(F.col("group_rows") * 4 / max_group_rows(rows.sparkSession)), F.lit(1))
-        return join_null_safe(rows, self.oversized, self.keys, "left").withColumn(SHARD, n_shards).drop("group_rows")
+        return join_null_safe(rows, self.oversized, self.keys, "left").withColumn(_SHARD, n_shards).drop("group_rows")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from strikeline.cluster import join_null_safe
+from strikeline.cluster import Extent, join_null_safe
 from strikeline.config import ModelConfig
 from strikeline.models import trees
 from strikeline.models.distributed import fit_across_cluster
@@ -23,7 +23,11 @@ log = logging.getLogger(__name__)
 
 
 def fit_models(
-    train: DataFrame, keys: Sequence[str] = ("symbol",), config: ModelConfig = ModelConfig(), tuned: Sequence[str] = ()
+    train: DataFrame,
+    keys: Sequence[str] = ("symbol",),
+    config: ModelConfig = ModelConfig(),
+    tuned: Sequence[str] = (),
+    extent: Extent | None = None,
 ) -> DataFrame:
     """Fit a model to each key's rows of ``symbol``, ``ts``, ``features`` and ``target``, and return the model table.
 
@@ -31,9 +35,10 @@ def fit_models(
     many side by side; larger ones are fitted by the whole cluster. ``train`` is read more than once.
 
     :param tuned: key columns that override the setting of the same name in ``config``.
+    :param extent: a known bound on the rows, which saves measuring them.
     """
     train = train.select(*dict.fromkeys((*keys, "symbol", "ts", "features", "target")))
-    groups = Groups.measure(train, keys)
+    groups = Groups.of(train, keys, extent)
     if groups.oversized is None:
         return _fit_within_tasks(train, groups, config, tuned)
     small, large = (join_null_safe(train, groups.oversized, keys, how) for how in ("left_anti", "left_semi"))

@@ -5,9 +5,8 @@ Spark decides what a task holds: one bounded training set, or bounded totals ove
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
-from functools import lru_cache
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
@@ -34,9 +33,8 @@ class Trees(NamedTuple):
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The sum of the leaves that each row of ``features`` reaches."""
-        n_trees, n_inner = self.threshold.shape
-        split_feature = self.split_feature.ravel().astype(np.intp)
-        threshold, leaf_value = self.threshold.ravel(), self.leaf_value.ravel()
+        split_feature, threshold, leaf_value = self._merged()
+        n_trees, n_inner = threshold.shape
         tree = np.arange(n_trees)
         total = np.empty(len(features))
         for start in range(0, len(features), _SCORING_SLAB_ROWS):
@@ -45,10 +43,20 @@ class Trees(NamedTuple):
             node = np.zeros((len(slab), n_trees), np.intp)
             for _ in range(n_inner.bit_length()):
                 at = node + tree * n_inner
-                node = 2 * node + 1 + (slab.ravel()[row_start + split_feature[at]] > threshold[at])
-            total[start : start + len(slab)] = leaf_value[node + (tree * (n_inner + 1) - n_inner)].sum(axis=1)
+                node = 2 * node + 1 + (slab.ravel()[row_start + split_feature.ravel()[at]] > threshold.ravel()[at])
+            total[start : start + len(slab)] = leaf_value.ravel()[node + (tree * (n_inner + 1) - n_inner)].sum(axis=1)
         return total
 
+    def _merged(self) -> Trees:
+        """The same function with fewer trees: those with equal splits become one, their leaves added."""
+        numbers: dict[bytes, int] = {}
+        shapes = np.hstack([self.split_feature, self.threshold])
+        shape_of_tree = [numbers.setdefault(shape.tobytes(), len(numbers)) for shape in shapes]
+        first = np.unique(shape_of_tree, return_index=True)[1]
+        leaf_value = np.zeros((len(first), self.leaf_value.shape[1]))
+        np.add.at(leaf_value, shape_of_tree, self.leaf_value)
+        return Trees(self.split_feature[first].astype(np.intp), self.threshold[first], leaf_value)
+
 
 def probability(log_odds: np.ndarray) -> np.ndarray:
     """The logistic function, kept strictly between 0 and 1."""
@@ -83,41 +91,88 @@ def to_bins(features: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
     return np.array([np.searchsorted(cuts, column) for cuts, column in zip(edges, features.T)], np.uint8)
 
 
-class _Level:
-    """One level of a tree: the node of every row, and all that a split search needs besides gradients.
+@dataclass(slots=True)
+class _Node:
+    """The training rows that some splits lead to, and what a search among them needs besides gradients.
 
     A candidate split is numbered ``feature * n_slots + bins sent left``; number 0 is no split at all.
     """
 
-    def __init__(self, node: np.ndarray, shape: tuple[int, int, int], slots: np.ndarray) -> None:
-        self.node, self.shape = node, shape
-        self.cells = (slots + node * (shape[1] * shape[2])).ravel()
-
-    def sums_sent_left(self, tiled_values: np.ndarray) -> np.ndarray:
-        """Per node and candidate. The last candidate sends every row left, so it holds the node's total."""
-        histogram = np.bincount(self.cells, tiled_values, math.prod(self.shape)).reshape(self.shape)
-        return np.cumsum(histogram, axis=2, out=histogram).reshape(self.shape[0], -1)
-
-    def weigh(self, tiled_weights: np.ndarray, row_hessian: float, config: ModelConfig) -> _Level:
-        """Work out the weight of either side's squared gradient in the gain; 0 where a leaf would be too small."""
-        left = self.sums_sent_left(tiled_weights)
-        right = left[:, -1:] - left
-        allowed = np.minimum(left, right) >= config.min_leaf_rows
-        allowed[:, 0] = True
-        self.left_weight = allowed / (left * row_hessian + config.l2)
-        self.right_weight = allowed / (right * row_hessian + config.l2)
-        return self
-
-    def best_splits(self, tiled_gradients: np.ndarray) -> tuple[int, ...]:
-        """The candidate with the highest gain in each node."""
-        left = self.sums_sent_left(tiled_gradients)
-        right = left[:, -1:] - left
-        left *= left
-        left *= self.left_weight
-        right *= right
-        right *= self.right_weight
-        left += right
-        return tuple(left.argmax(axis=1).tolist())
+    rows: np.ndarray
+    slots: np.ndarray | None = None
+    rows_sent_left: np.ndarray | None = None
+    # Per candidate, the weight of either side's squared gradient in the gain. None for a certain leaf.
+    gain_weights: tuple[np.ndarray, np.ndarray] | None = None
+    children: dict[int, tuple[_Node, _Node]] = field(default_factory=dict)
+
+
+class _Grower:
+    """Finds one greedy tree after another on the same binned rows.
+
+    At a low learning rate most trees share splits with earlier ones, so nodes are remembered and reused.
+    Of two siblings only the smaller is summed; the other's sums are the parent's less those.
+    """
+
+    def __init__(self, bins: np.ndarray, n_slots: int, weight: np.ndarray, row_hessian: float, config: ModelConfig):
+        self._bins, self._n_slots, self._weight = bins, n_slots, weight
+        self._row_hessian, self._config = row_hessian, config
+        self._slots = np.ascontiguousarray(bins.T + (np.arange(len(bins)) * n_slots + 1))
+        self._root = _Node(np.arange(len(weight)), self._slots.ravel())
+        self._prepare(self._root, self._sent_left(self._root, weight))
+        self._remembered_bytes = 0
+
+    def grow(self, gradient: np.ndarray, splits: np.ndarray, leaf_of_row: np.ndarray) -> None:
+        """Fill in the candidate chosen at each inner node, and the leaf that each row reaches."""
+        if self._remembered_bytes > _MEMO_BYTES:
+            self._root.children.clear()
+            self._remembered_bytes = 0
+        pending = [(self._root, 0, self._config.max_depth, self._sent_left(self._root, gradient))]
+        while pending:
+            node, index, levels_below, left = pending.pop()
+            candidate = 0
+            if node.gain_weights:
+                right = left[-1] - left
+                candidate = (left * left * node.gain_weights[0] + right * right * node.gain_weights[1]).argmax()
+            if not candidate:
+                leaf_of_row[node.rows] = ((index + 1) << levels_below) - len(splits) - 1
+                continue
+            splits[index] = candidate
+            low, high = node.children.get(candidate) or self._split(node, candidate, levels_below)
+            sums = self._divide(low, high, left, gradient) if low.gain_weights or high.gain_weights else (None, None)
+            pending += (low, 2 * index + 1, levels_below - 1, sums[0]), (high, 2 * index + 2, levels_below - 1, sums[1])
+
+    def _sent_left(self, node: _Node, values: np.ndarray) -> np.ndarray:
+        """Per candidate, the sum over the rows it sends left. The last sends all, so it holds the total."""
+        n_features = len(self._bins)
+        histogram = np.bincount(node.slots, values[node.rows].repeat(n_features), n_features * self._n_slots)
+        return histogram.reshape(n_features, -1).cumsum(axis=1).ravel()
+
+    def _divide(self, low: _Node, high: _Node, of_parent: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        of_smaller = self._sent_left(high if low.slots is None else low, values)
+        return (of_parent - of_smaller, of_smaller) if low.slots is None else (of_smaller, of_parent - of_smaller)
+
+    def _split(self, node: _Node, candidate: int, levels_below: int) -> tuple[_Node, _Node]:
+        feature, bins_left = divmod(int(candidate), self._n_slots)
+        goes_left = self._bins[feature][node.rows] < bins_left
+        pair = node.children[candidate] = _Node(node.rows[goes_left]), _Node(node.rows[~goes_left])
+        self._remembered_bytes += node.rows.nbytes
+        if levels_below > 1:
+            smaller = min(pair, key=lambda child: len(child.rows))
+            smaller.slots = self._slots[smaller.rows].ravel()
+            self._remembered_bytes += smaller.slots.nbytes + 6 * node.rows_sent_left.nbytes
+            for child, rows_sent_left in zip(pair, self._divide(*pair, node.rows_sent_left, self._weight)):
+                self._prepare(child, rows_sent_left)
+        return pair
+
+    def _prepare(self, node: _Node, rows_sent_left: np.ndarray) -> None:
+        sides = rows_sent_left, rows_sent_left[-1] - rows_sent_left
+        allowed = np.minimum(*sides) >= self._config.min_leaf_rows
+        # Of candidates that differ only by bins which are empty here, the first stands for all.
+        allowed[1:] &= rows_sent_left[1:] > rows_sent_left[:-1]
+        if allowed.any():
+            allowed[0] = True
+            node.rows_sent_left = rows_sent_left
+            node.gain_weights = tuple(allowed / (rows * self._row_hessian + self._config.l2) for rows in sides)
 
 
 def boost(
@@ -128,56 +183,32 @@ def boost(
     n_trees: int,
     config: ModelConfig,
 ) -> tuple[Trees, np.ndarray]:
-    """Grow trees level by level, and return them with the shift in log-odds that they give each row.
+    """Grow trees, and return them with the shift in log-odds that they give each row.
 
-    Splits fit the gradients by penalised least squares, and leaves take a Newton step. At a low learning
-    rate most trees begin with the same splits as an earlier one, so levels are remembered and reused.
+    Splits fit the gradients by penalised least squares, and leaves take a Newton step.
 
     :param weight: how many training rows each column of ``bins`` stands for.
     :param derivatives: from the shifts so far to each row's gradient and Hessian.
     """
-    n_features, n_rows = bins.shape
     n_slots, n_leaves = max(map(len, edges)) + 2, 2**config.max_depth
-    slots = bins + (np.arange(n_features)[:, None] * n_slots + 1)
-    tiled_weights, shift = np.tile(weight, n_features), np.zeros(n_rows)
-    row_hessian = derivatives(shift)[1].sum() / weight.sum()
-    remembered = lru_cache(_MEMO_BYTES // (slots.nbytes + 8 * n_leaves * n_features * n_slots) + config.max_depth)
-
-    @remembered
-    def nodes_after(path: tuple[tuple[int, ...], ...]) -> np.ndarray:
-        if not path:
-            return np.zeros(n_rows, np.intp)
-        parent = nodes_after(path[:-1])
-        feature, bins_left = np.divmod(path[-1], n_slots)
-        bins_left[bins_left == 0] = n_slots
-        return 2 * parent + (bins.ravel()[(feature * n_rows)[parent] + np.arange(n_rows)] >= bins_left[parent])
-
-    @remembered
-    def level_after(path: tuple[tuple[int, ...], ...]) -> _Level:
-        level = _Level(nodes_after(path), (2 ** len(path), n_features, n_slots), slots)
-        return level.weigh(tiled_weights, row_hessian, config)
-
-    chosen, leaf_values = [], []
-    tiled_gradients = np.empty((n_features, n_rows))
-    for _ in range(n_trees):
+    shift, leaf = np.zeros(len(weight)), np.zeros(len(weight), np.intp)
+    grower = _Grower(bins, n_slots, weight, derivatives(shift)[1].sum() / weight.sum(), config)
+    chosen, leaf_values = np.zeros((n_trees, n_leaves - 1), np.intp), np.zeros((n_trees, n_leaves))
+    for splits, values in zip(chosen, leaf_values):
         gradient, hessian = derivatives(shift)
-        tiled_gradients[:] = gradient
-        path = ()
-        for _ in range(config.max_depth):
-            path += (level_after(path).best_splits(tiled_gradients.ravel()),)
-        leaf = nodes_after(path)
-        newton_step = np.bincount(leaf, gradient, n_leaves) / (np.bincount(leaf, hessian, n_leaves) + config.l2)
-        chosen.append(sum(path, ()))
-        leaf_values.append(-config.learning_rate * newton_step)
-        shift += leaf_values[-1][leaf]
-    nodes_after.cache_clear()
-
-    thresholds = np.full((n_features, n_slots), np.inf)
+        grower.grow(gradient, splits, leaf)
+        if not chosen[0].any():
+            # If the first tree finds no split, none will; the model stays exactly as it was.
+            break
+        values[:] = np.bincount(leaf, gradient, n_leaves) / (np.bincount(leaf, hessian, n_leaves) + config.l2)
+        values *= -config.learning_rate
+        shift += values[leaf]
+
+    thresholds = np.full((len(edges), n_slots), np.inf)
     for feature, cuts in enumerate(edges):
         thresholds[feature, 1 : len(cuts) + 1] = cuts
-    chosen = np.array(chosen)
     split_feature = np.where(chosen == 0, NO_SPLIT, chosen // n_slots).astype(np.int16)
-    return Trees(split_feature, thresholds.ravel()[chosen], np.array(leaf_values)), shift
+    return Trees(split_feature, thresholds.ravel()[chosen], leaf_values), shift
 
 
 def fit(features: np.ndarray, target: np.ndarray, prior: float, config: ModelConfig) -> tuple[Trees, float]:

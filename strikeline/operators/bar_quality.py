@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from strikeline.cluster import checkpoint
 from strikeline.functions.clock import BAR_MINUTES, MARKET_CLOSE, MARKET_OPEN, minutes, on_session, session_of
 from strikeline.operators.bars import bar_series, valid_bars
+from strikeline.operators.frames import lag, lead
 from strikeline.operators.scans import RunningSum
-from strikeline.operators.series import Series, lag, lead
+from strikeline.operators.series import Series
 from strikeline.operators.ticks import to_bars, valid_ticks
 from strikeline.sources.schemas import BAR_KEY, BAR_VALUES
 

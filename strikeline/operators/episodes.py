@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strikeline.cluster import checkpoint, largest_group, max_group_rows
+from strikeline.cluster import checkpoint, max_group_rows, measure
 from strikeline.config import TradeConfig
 from strikeline.functions.calls import confidence_of, direction_of, is_probability
 from strikeline.functions.clock import minutes
 from strikeline.functions.numeric import fails
 from strikeline.operators.asof import asof_join
-from strikeline.operators.scans import LastBefore, RunningSum, SeriesSum
-from strikeline.operators.series import Series, lag, lead
+from strikeline.operators.frames import lag, lead
+from strikeline.operators.scans import RunningSum, SeriesSum
+from strikeline.operators.series import Series
 from strikeline.operators.signals import directional_calls
 
 _WATCH = ["desk_id", "symbol"]
@@ -60,7 +61,7 @@ def spaced_entries(scores: DataFrame, hold_minutes: int = 15, config: TradeConfi
         .transform(checkpoint)
     )
     walkable = min(_MAX_WALKED_TIMES, max_group_rows(scores.sparkSession))
-    short = series.longest <= walkable or largest_group(series.df, _BURST) <= walkable
+    short = series.extent.largest <= walkable or measure(series.df, _BURST).largest <= walkable
     taken = _walk_bursts(series.df, hold) if short else _double_along_bursts(series.df, hold)
 
     entries = (

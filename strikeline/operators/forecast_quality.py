@@ -11,8 +11,9 @@ from strikeline.cluster import broadcast_if_small, checkpoint
 from strikeline.config import FeatureConfig
 from strikeline.functions.calls import is_probability
 from strikeline.operators.bars import bar_series
+from strikeline.operators.frames import lead
 from strikeline.operators.scans import RunningSum
-from strikeline.operators.series import Series, lead
+from strikeline.operators.series import Series
 from strikeline.sources.schemas import BAR_KEY
 
 _MAX_NEWTON_PASSES = 200

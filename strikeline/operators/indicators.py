@@ -10,17 +10,18 @@ Lengths count bars, not time, and reach across nights and gaps. Only ``session_v
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from strikeline.config import FeatureConfig
 from strikeline.functions.numeric import EPSILON, as_column, log_ratio
-from strikeline.operators.scans import Ewma, LastBefore, PeriodSum, RunningSum, Scan
-from strikeline.operators.series import Frame, Series, lag, lead, rolling
+from strikeline.operators.frames import Frame, lag, lead, rolling
+from strikeline.operators.scans import Ewma, LastBefore, PeriodSum, RunningSum, Scan, SlidingSum
+from strikeline.operators.series import Series
 
 _STANDARD = FeatureConfig()
 _PREVIOUS = "_previous_close"
@@ -45,7 +46,7 @@ def with_indicators(series: Series, *indicators: Indicator, state: str | None =
     frames = {name: frame for indicator in indicators for name, frame in indicator.frames.items()}
     scans = {name: scan for indicator in indicators for name, scan in indicator.scans.items()}
     results = {name: column for indicator in indicators for name, column in indicator.results.items()}
-    if state and state in series.rows.columns:
+    if state and state in series.columns:
         scans = {name: scan.resumed(F.col(state)[name]) for name, scan in scans.items()}
     if state:
         results[state] = F.struct(*scans)
@@ -120,13 +121,6 @@ def squeeze(n_bars: int = _STANDARD.band_bars) -> Indicator:
     )
 
 
-class _FrameSum(RunningSum):
-    """A sliding sum, kept as the running total of what enters the frame less what leaves it."""
-
-    def resumed(self, stored: Column) -> Scan:
-        return self
-
-
 def _signed_volume(volume: str, close: str, previous: str) -> Column:
     return F.coalesce(F.signum(F.col(close) - F.col(previous)).cast("long") * F.col(volume), F.lit(0))
 
@@ -148,7 +142,7 @@ def obv_slope(n_bars: int = _STANDARD.obv_bars) -> Indicator:
             "_obv_close": lag("close", n_bars),
             "_obv_previous": lag("close", n_bars + 1),
         },
-        scans={"_obv_change": _FrameSum(entering - leaving)},
+        scans={"_obv_change": SlidingSum.of(entering, leaving)},
         results={"obv_slope": F.when(F.col("_obv_close").isNotNull(), F.col("_obv_change"))},
     )
 
@@ -204,14 +198,35 @@ def relative_volume(n_bars: int = 20) -> Indicator:
 
 
 def realized_vol(n_rows: int = _STANDARD.volatility_bars, bars_per_year: int = _STANDARD.bars_per_year) -> Indicator:
-    """``sigma``: the annualised sample deviation of the last ``n_returns`` values of ``log_return``."""
+    """``sigma``: the annualised sample deviation of the last ``n_returns`` values of ``log_return``.
+
+    Spark would aggregate so long a frame anew for every row, and sliding sums of doubles would keep the
+    rounding error of every spike. So each return is split into whole-number digits, whose sliding sums
+    and sums of products are exact.
+    """
+    digit_bits = 32 - n_rows.bit_length()
+    # The logarithm of a ratio of doubles lies within 2**11, and holds nothing of meaning below 2**-56.
+    units = [2.0**exponent for exponent in range(12 - digit_bits, -56 - digit_bits, -digit_bits)]
+    new, old = (_digits(F.coalesce(name, F.lit(0.0)), units) for name in ("log_return", "_leaving_return"))
+    present, gone = (F.col(name).isNotNull().cast("long") for name in ("log_return", "_leaving_return"))
+    scans = {"_n_returns": SlidingSum.of(present, gone)}
+    scans.update({f"_sum_{place}": SlidingSum.of(new[place], old[place]) for place in range(len(units))})
+
+    n, scatter = F.col("_n_returns"), F.lit(0.0)
+    for high, low in combinations_with_replacement(range(len(units)), 2):
+        scans[f"_sum_{high}_{low}"] = SlidingSum.of(new[high] * new[low], old[high] * old[low])
+        exact = n * F.col(f"_sum_{high}_{low}") - F.col(f"_sum_{high}") * F.col(f"_sum_{low}")
+        scatter += exact * (units[high] * units[low] * (1 if high == low else 2))
+    variance = F.try_divide(F.greatest(scatter, F.lit(0.0)), n * (n - 1))
     return Indicator(
-        frames={
-            "_return_count": rolling(F.count("log_return"), 1 - n_rows),
-            "_return_deviation": rolling(F.stddev_samp("log_return"), 1 - n_rows),
-        },
-        results={
-            "n_returns": F.col("_return_count").cast("int"),
-            "sigma": F.col("_return_deviation") * math.sqrt(bars_per_year),
-        },
+        frames={"_leaving_return": lag("log_return", n_rows)},
+        scans=scans,
+        results={"n_returns": n.cast("int"), "sigma": F.sqrt(variance * bars_per_year)},
     )
+
+
+def _digits(value: Column, units: list[float]) -> list[Column]:
+    """A number as whole multiples of falling powers of two."""
+    rounded = [F.rint(value * (1 / unit)) for unit in units]
+    coarser = [0.0, *(whole * (unit / finer) for whole, unit, finer in zip(rounded, units, units[1:]))]
+    return [(whole - counted).cast("long") for whole, counted in zip(rounded, coarser)]

@@ -10,8 +10,9 @@ from strikeline.functions.clock import session_of
 from strikeline.operators import indicators
 from strikeline.operators.asof import with_vol_index
 from strikeline.operators.bars import bar_series, coarse_buckets, roll_up, valid_bars
+from strikeline.operators.frames import lag
 from strikeline.operators.indicators import with_indicators
-from strikeline.operators.series import Series, lag
+from strikeline.operators.series import Series
 
 
 def vwap_gaps(bars: DataFrame, vol_index: DataFrame, instruments: DataFrame) -> DataFrame:

@@ -80,6 +80,18 @@ class RunningSum(Scan):
         return F.sum(name).over(chunks.earlier())
 
 
+class SlidingSum(RunningSum):
+    """The sum of whole numbers over a sliding frame, at a cost per row that doesn't grow with its length."""
+
+    @classmethod
+    def of(cls, entering: Column, leaving: Column) -> SlidingSum:
+        return cls(entering - leaving)
+
+    def resumed(self, stored: Column) -> Scan:
+        """The frame refills from the rows themselves."""
+        return self
+
+
 class SeriesSum(Scan):
     """The sum of a value over the whole series, on each of its rows."""
 

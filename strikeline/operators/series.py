@@ -1,75 +1,62 @@
 """Window functions over ordered series, safe when one series holds a large share of all rows.
 
 ``Window.partitionBy(symbol)`` gives a whole symbol to one task. ``Series`` first measures the series.
-If all fit a task it uses exactly those plain windows, behind a single shuffle. Otherwise it cuts the long
-ones into chunks: row frames borrow the few rows they need from neighbouring chunks, and running values
-are carried from chunk to chunk through one summary row each. Both ways give the same result.
+Those that fit a task get exactly those plain windows, behind a single shuffle. Only the others are cut
+into chunks (see ``chunks``), and both ways give the same result.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strikeline.cluster import (
-    broadcast_if_small,
-    checkpoint,
-    join_null_safe,
-    largest_group,
-    max_group_rows,
-    oversized_groups,
-)
+from strikeline.cluster import Extent, checkpoint, join_null_safe, max_group_rows, measure, oversized_groups, task_count
 from strikeline.functions.numeric import all_of, fails
-from strikeline.operators.rows import keep_rows
+from strikeline.operators.chunks import ChunkedRows
+from strikeline.operators.frames import Frame
 from strikeline.operators.scans import Ordering, RunningSum, Scan, SeriesSum, apply_scans
 
-# About the most chunks that one series is cut into. It bounds every per-series list of cuts or summaries.
-_MAX_CHUNKS = 8192
-
 _ONLY_KEY = "_only_key"
-_CHUNK = "_chunk"
-_IS_CUT = "_is_cut"
-_OWN_COLUMNS = (_ONLY_KEY, _CHUNK, _IS_CUT)
-_BORROWED = "_borrowed"
+# Chunks vary in length, so they are made several times smaller than a task.
+_CHUNKS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
-class Frame:
-    """A window expression that looks at most ``before`` rows back and ``after`` rows ahead."""
-
-    over: Callable[[WindowSpec], Column]
-    before: int = 0
-    after: int = 0
+class _WholeRows:
+    """Series that each lie whole in one task."""
 
+    rows: DataFrame
+    series: Ordering
+    own_columns: tuple[str, ...] = ()
 
-def lag(value: Column | str, rows: int = 1) -> Frame:
-    """The value so many rows earlier."""
-    return Frame(lambda window: F.lag(value, rows).over(window), before=rows)
+    def with_frames(self, frames: Mapping[str, Frame]) -> _WholeRows:
+        window = self.series.window()
+        return replace(self, rows=self.rows.withColumns({name: frame.over(window) for name, frame in frames.items()}))
 
+    def with_scans(self, scans: Mapping[str, Scan]) -> _WholeRows:
+        return replace(self, rows=apply_scans(self.rows, self.series, scans))
 
-def lead(value: Column | str, rows: int = 1) -> Frame:
-    """The value so many rows later."""
-    return Frame(lambda window: F.lead(value, rows).over(window), after=rows)
+    def without_copies(self) -> _WholeRows:
+        """Copies lie side by side once a series is sorted, so dropping them needs no further shuffle."""
+        window = self.series.window()
+        is_copy = all_of(*(F.lag(column).over(window) == F.col(column) for column in self.series.order))
+        return replace(self, rows=self.rows.withColumn("_copy", is_copy).where(fails(F.col("_copy"))).drop("_copy"))
 
 
-def rolling(aggregate: Column, first: int, last: int = 0) -> Frame:
-    """An aggregate over the rows at offsets ``first`` to ``last`` from each row."""
-    return Frame(lambda window: aggregate.over(window.rowsBetween(first, last)), max(-first, 0), max(last, 0))
+_Part = _WholeRows | ChunkedRows
 
 
 @dataclass(frozen=True)
 class Series:
     """Rows grouped into series by key and ordered within each. Start one with ``Series.of``."""
 
-    rows: DataFrame
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-    longest: int
-    n_chunks: int = 0
-    windowed: bool = False
+    parts: tuple[_Part, ...]
+    extent: Extent
 
     @classmethod
     def of(
@@ -81,156 +68,81 @@ class Series:
         distinct: bool = False,
         sized_by: DataFrame | None = None,
     ) -> Series:
-        """Measure the series of ``df`` and cut those that are too long for one task.
+        """Measure the series of ``df``, and cut those that exceed both a task's fair share and its limit.
 
         :param keys: what tells series apart; none for a single series over the whole table.
         :param order: ascending columns that are unique within a series.
-        :param distinct: drop exact copies first, where possible within the series' own shuffle.
+        :param distinct: drop exact copies first.
         :param sized_by: a table that is cheaper to count and has at least as many rows per key.
         """
         if not keys:
             df, keys, sized_by = checkpoint(df.withColumn(_ONLY_KEY, F.lit(0))), [_ONLY_KEY], None
         sized_by = df if sized_by is None else sized_by
-        series = cls(df, tuple(keys), tuple(order), largest_group(sized_by, keys))
-        if series.longest <= max_group_rows(df.sparkSession):
-            return series._without_copies() if distinct else series
-        cuts = checkpoint(_cut_points(df, keys, order, oversized_groups(sized_by, keys)))
-        n_chunks, most_cuts = cuts.agg(F.sum(F.size("_cuts") + 1), F.max(F.size("_cuts"))).first()
-        # No cut can divide a crowd of copies, but an aggregate merges them before they are shuffled.
-        rows = df.distinct() if distinct else df
-        if n_chunks:
-            rows = _with_chunk(join_null_safe(rows, broadcast_if_small(cuts, n_chunks), keys, "left"), order, most_cuts)
-        return replace(series, rows=rows, n_chunks=n_chunks or 0)
+        extent = measure(sized_by, keys)
+        n_tasks = task_count(df.sparkSession, extent.total, fewest_rows=10_000, most_rows=2_000_000)
+        limit = max_group_rows(df.sparkSession, fair_share=extent.total // max(n_tasks, _CHUNKS_PER_TASK))
+        ordering = Ordering(tuple(keys), tuple(order), extent.largest)
+
+        chunked = []
+        if extent.largest > limit:
+            oversized = oversized_groups(sized_by, keys, limit)
+            long, df = (join_null_safe(df, oversized, keys, how) for how in ("inner", "left_anti"))
+            # No cut can divide a crowd of copies, but an aggregate merges them before they are shuffled.
+            long = long.distinct() if distinct else long
+            chunked.append(ChunkedRows.cut(long, ordering, math.ceil(limit / _CHUNKS_PER_TASK), n_tasks))
+        whole = _WholeRows(df.repartition(n_tasks, *keys), ordering)
+        return cls((whole.without_copies() if distinct else whole, *chunked), extent)
 
     @property
     def df(self) -> DataFrame:
         """The rows with everything added so far."""
-        return self.rows.drop(*_OWN_COLUMNS)
+        return reduce(DataFrame.unionByName, (part.rows.drop(_ONLY_KEY, *part.own_columns) for part in self.parts))
+
+    @property
+    def columns(self) -> list[str]:
+        """The names of the columns so far."""
+        return self.parts[0].rows.columns
 
     def select(self, *columns: Column | str) -> DataFrame:
         """Leave the series, keeping these columns."""
-        return self.rows.select(*columns)
+        return self.df.select(*columns)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Series:
-        """Apply a step that passes on, unchanged, the keys, the order and any columns it doesn't know."""
-        return replace(self, rows=step(self.rows))
+        """Apply a row-level step that passes on the keys, the order and any columns it doesn't know."""
+        return self._each(lambda part: replace(part, rows=step(part.rows)))
 
     def with_columns(self, columns: Mapping[str, Column]) -> Series:
         """Add row-level expressions."""
-        return replace(self, rows=self.rows.withColumns(dict(columns))) if columns else self
+        return self.transform(lambda rows: rows.withColumns(dict(columns))) if columns else self
 
     def drop(self, *columns: str) -> Series:
         """Remove columns other than the keys and the order."""
-        return replace(self, rows=self.rows.drop(*columns))
+        return self.transform(lambda rows: rows.drop(*columns))
 
     def only(self, *columns: str) -> Series:
         """Keep these columns besides the keys and the order."""
-        own = [column for column in self.rows.columns if column in _OWN_COLUMNS]
-        return replace(self, rows=self.rows.select(*dict.fromkeys((*columns, *self.keys, *self.order, *own))))
+        keys, order, _ = self.parts[0].series
+        return self.drop(*(column for column in self.columns if column not in (*columns, *keys, *order)))
 
     def where(self, condition: Column) -> Series:
         """Keep some rows. Later frames and scans count only those."""
-        return replace(self, rows=keep_rows(self.rows, condition))
-
-    def numbered(self) -> Series:
-        """Add each row's ``position``, counted from 0, and the ``series_rows`` of its series."""
-        counted = self.with_scans(position=RunningSum(F.lit(1)), series_rows=SeriesSum(F.lit(1)))
-        return counted.with_columns({"position": F.col("position") - 1})
+        return self.transform(lambda rows: rows.where(condition))
 
     def with_frames(self, **frames: Frame) -> Series:
         """Add columns that look a bounded number of rows back or ahead."""
-        if not frames:
-            return self
-        window = self._ordering.window()
-        columns = {name: frame.over(window) for name, frame in frames.items()}
-        if not self.n_chunks:
-            return self._after_window(self.rows.withColumns(columns))
-        rows = self._reusable_rows()
-        padded = rows.withColumn(_BORROWED, F.lit(False))
-        if before := max(frame.before for frame in frames.values()):
-            padded = padded.unionByName(self._lent_rows(rows, before, F.asc, F.desc))
-        if after := max(frame.after for frame in frames.values()):
-            padded = padded.unionByName(self._lent_rows(rows, after, F.desc, F.asc))
-        return self._after_window(padded.withColumns(columns).where(~F.col(_BORROWED)).drop(_BORROWED))
+        return self._each(lambda part: part.with_frames(frames)) if frames else self
 
     def with_scans(self, **scans: Scan) -> Series:
         """Add columns that depend on the whole series."""
-        if not scans:
-            return self
-        if not self.n_chunks:
-            return self._after_window(apply_scans(self.rows, self._ordering, scans))
-        rows = self._reusable_rows()
-        chunk = self._ordering.groups
-        place = F.struct(*self.order)
-        summaries = (
-            apply_scans(rows.where(F.col(_IS_CUT)), self._ordering, scans)
-            .groupBy(*chunk)
-            .agg(*(scan.summary(name, place).alias(name) for name, scan in scans.items()))
-        )
-        along_series = Ordering(self.keys, (_CHUNK,))
-        starts = F.struct(*(scan.carry(name, along_series).alias(name) for name, scan in scans.items()))
-        carries = broadcast_if_small(summaries.select(*chunk, starts.alias("_carries")), self.n_chunks)
-        carried = join_null_safe(rows, carries, chunk, "left")
-        return self._after_window(apply_scans(carried, self._ordering, scans, "_carries"))
+        return self._each(lambda part: part.with_scans(scans)) if scans else self
 
-    @property
-    def _ordering(self) -> Ordering:
-        return Ordering((*self.keys, _CHUNK) if self.n_chunks else self.keys, self.order, self.longest)
-
-    def _without_copies(self) -> Series:
-        """Copies lie side by side once a series is sorted, so dropping them needs no further shuffle."""
-        window = self._ordering.window()
-        is_copy = all_of(*(F.lag(column).over(window) == F.col(column) for column in self.order))
-        return replace(self, rows=self.rows.withColumn("_copy", is_copy).where(fails(F.col("_copy"))).drop("_copy"))
-
-    def _after_window(self, rows: DataFrame) -> Series:
-        return replace(self, rows=rows, windowed=True)
-
-    def _reusable_rows(self) -> DataFrame:
-        """A step over chunks reads its input more than once, which must not repeat earlier windows."""
-        return checkpoint(self.rows) if self.windowed else self.rows
-
-    def _lent_rows(self, rows: DataFrame, reach: int, onward: Callable, backward: Callable) -> DataFrame:
-        """Copy the ``reach`` rows at one end of every chunk to the chunks beyond it that need them.
+    def numbered(self) -> Series:
+        """Add each row's ``position``, counted from 0, and the ``series_rows`` of its series."""
+        counted = self.with_scans(position=RunningSum(F.lit(1)), series_rows=SeriesSum(F.lit(1)))
+        return counted.with_columns({"position": F.col("position") - 1})
 
-        Those are the chunks of the next ``reach`` such rows, which also covers chunks shorter than that.
-        """
-        from_end = Window.partitionBy(*self.keys, _CHUNK).orderBy(*map(backward, self.order))
-        along_series = Window.partitionBy(*self.keys).orderBy(*map(onward, self.order))
-        return (
-            rows.where(F.col(_IS_CUT))
-            .withColumn("_depth", F.row_number().over(from_end))
-            .where(F.col("_depth") <= reach)
-            .withColumn("_takers", F.collect_set(_CHUNK).over(along_series.rowsBetween(1, reach)))
-            .withColumn(_CHUNK, F.explode(F.array_except("_takers", F.array(_CHUNK))))
-            .select(*rows.columns, F.lit(True).alias(_BORROWED))
-        )
-
-
-def _cut_points(df: DataFrame, keys: Sequence[str], order: Sequence[str], long_series: DataFrame) -> DataFrame:
-    """One sorted list per long series of the rows that start a new chunk.
-
-    A row's hash decides whether it starts one. So chunks are equally long on average however the rows
-    crowd in time, and every rerun of a lost task finds the same cuts.
-    """
-    usual_rows = max(max_group_rows(df.sparkSession) // 4, 1)
-    chunk_rows = F.greatest(F.lit(usual_rows), F.ceil(F.col("group_rows") / _MAX_CHUNKS))
-    return (
-        join_null_safe(df, long_series, keys)
-        .where(F.pmod(F.xxhash64(*order), chunk_rows) == 0)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set(F.struct(*order))).alias("_cuts"))
-    )
-
-
-def _with_chunk(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
-    """Number each row's chunk by a binary search among ``_cuts``, unrolled so that it stays compiled."""
-    rows = rows.withColumns({_IS_CUT: F.col("_cuts").isNotNull(), _CHUNK: F.lit(0)})
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col(_CHUNK) + 2**bit
-        reached = F.get("_cuts", further - 1) <= F.struct(*order)
-        rows = rows.withColumn(_CHUNK, F.when(reached, further).otherwise(F.col(_CHUNK)))
-    return rows.drop("_cuts")
+    def _each(self, step: Callable[[_Part], _Part]) -> Series:
+        return replace(self, parts=tuple(map(step, self.parts)))
 
 
 def with_rank(

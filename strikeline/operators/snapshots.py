@@ -17,8 +17,9 @@ from strikeline.functions.labels import number_text, rupee_text
 from strikeline.functions.numeric import all_of, log_ratio
 from strikeline.operators.asof import asof_join
 from strikeline.operators.bars import bar_series
+from strikeline.operators.frames import lead
 from strikeline.operators.rows import latest_per_key
-from strikeline.operators.series import Series, lead, with_rank
+from strikeline.operators.series import Series, with_rank
 from strikeline.operators.universe import symbols_by_ticker
 from strikeline.sources.documents import parse_documents, signal_count
 from strikeline.sources.schemas import SIGNAL_COLUMNS, SIGNAL_FIELDS

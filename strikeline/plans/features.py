@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strikeline.cluster import checkpoint, new_work_folder
+from strikeline.cluster import checkpoint, concurrently, new_work_folder
 from strikeline.config import MODEL_FEATURES
 from strikeline.jobs.feature_store import FeatureStore, feature_table
 from strikeline.jobs.history import BarHistory, Intake
@@ -32,10 +32,13 @@ def feature_table_refresh(spark: SparkSession, data_dir: str, output_dir: str |
     folder = output_dir or new_work_folder(spark, "features")
     bars, raw_bars, vol_index = read_tables(spark, data_dir, "bars", "raw_bars", "vol_index")
     history, store = BarHistory(spark, folder), FeatureStore(folder, vol_index)
-    history.seed(bars)
-    if not store.is_built():
-        store.build(history.bars())
-    downloads = Intake(spark, folder).screen(raw_bars)
+    starting_bars = history.bars() if history.is_seeded() else bars
+    downloads, *_ = concurrently(
+        spark,
+        lambda: Intake(spark, folder).screen(raw_bars),
+        lambda: history.seed(bars),
+        lambda: store.is_built() or store.build(starting_bars),
+    )
     history.merge(downloads)
     store.refresh(history.table, downloads)
     return store.table.read()

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strikeline.cluster import checkpoint, new_work_folder
+from strikeline.cluster import checkpoint, concurrently, new_work_folder
 from strikeline.config import RunConfig
 from strikeline.jobs.history import BarHistory, Intake
 from strikeline.operators import bar_quality, ticks
@@ -35,8 +35,8 @@ def bar_history_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     folder = output_dir or new_work_folder(spark, "history")
     bars, raw_bars = read_tables(spark, data_dir, "bars", "raw_bars")
     history = BarHistory(spark, folder)
-    history.seed(bars)
-    history.merge(Intake(spark, folder).screen(raw_bars))
+    downloads, _ = concurrently(spark, lambda: Intake(spark, folder).screen(raw_bars), lambda: history.seed(bars))
+    history.merge(downloads)
     return history.outcomes(bars)
 
 

@@ -15,7 +15,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Long-running streams checkpoint in every batch; Spark drops each checkpoint once it is unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression slows plan building severalfold.
+    # A run generates more classes than the default cache holds, so every refresh would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams clone their session; with one class loader for all, the clones share that cache.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression slows plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -29,6 +29,11 @@ def by_date(column: str = "ts", name: str = "session") -> Partitioning:
     return Partitioning(name, lambda: session_of(column))
 
 
+def by_month(column: str = "ts") -> Partitioning:
+    """One partition per calendar month, for tables with few rows a day."""
+    return Partitioning("month", lambda: F.trunc(session_of(column), "month"))
+
+
 def by_hash(column: str, n_buckets: int = 16) -> Partitioning:
     """A fixed number of partitions, for tables of current state that have no date."""
     return Partitioning("bucket", lambda: F.pmod(F.xxhash64(column), F.lit(n_buckets)))
@@ -136,6 +141,7 @@ class StoredTable:
         staged = self._load(self._staged_rows)
         self._overwrite_partitions(staged)
         if may_empty := json.loads(pending)["may_empty"]:
+            # Spark replaces only the partitions that it is given rows for.
             for value in set(may_empty) - set(self.rows_per_partition(staged)):
                 staged.limit(0).write.mode("overwrite").parquet(self._folder(value))
         self._files.write_note(self._pending_note)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from strikeline.cluster import checkpoint
+from strikeline.cluster import checkpoint, concurrently
 from strikeline.config import RunConfig
 from strikeline.functions.clock import time_literal
 from strikeline.jobs.feature_store import feature_states
@@ -93,13 +93,15 @@ class BarScoring(MarketJob):
         self._files, self._fitted_note = Files(self.spark), f"{output_dir}/models.fitted_until"
 
     def prepare(self) -> None:
-        if self._files.exists(self._fitted_note):
-            return
-        self._history.seed(self.market.bars)
+        if not self._files.exists(self._fitted_note):
+            bars = self.market.bars
+            *_, newest = concurrently(self.spark, self._fit, lambda: self._history.seed(bars), lambda: newest_time(bars))
+            self._files.write_note(self._fitted_note, (newest or datetime.max).isoformat())
+
+    def _fit(self) -> None:
         clean = self._states.start(bar_series(self.market.bars)).where(is_clean())
-        rows = purged_split(Series.of(clean, ["symbol"], BAR_ORDER, sized_by=self.market.bars), self.config.model)
+        rows = purged_split(Series.of(clean, ["symbol"], BAR_ORDER), self.config.model)
         store_models(checkpoint(rows.select(*BAR_KEY, "split", "features", "target")), self.output_dir, self.config.model)
-        self._files.write_note(self._fitted_note, (newest_time(self.market.bars) or datetime.max).isoformat())
 
     def apply(self, batch: DataFrame) -> None:
         downloads = self._intake.screen(batch)
