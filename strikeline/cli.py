@@ -105,9 +105,8 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, action: Callable, purpose: str, menu: dict | None = None) -> argparse.ArgumentParser:
         listing = "\n".join(f"  {entry:28} {_summary(item)}" for entry, item in (menu or {}).items())
-        sub = commands.add_parser(
-            name, help=purpose, description=purpose, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter
-        )
+        layout = argparse.RawDescriptionHelpFormatter
+        sub = commands.add_parser(name, help=purpose, description=purpose, epilog=listing, formatter_class=layout)
         sub.add_argument("--input", required=True, help="folder to read from")
         sub.add_argument("--output", required=action is not _query, help="folder to write to")
         sub.set_defaults(action=action)

@@ -30,7 +30,8 @@ def feature_states(folder: str, vol_index: DataFrame, config: FeatureConfig = Fe
     def compute(series: Series) -> Series:
         return with_features(series, vol_index, indicators.bar_count(), config=config, state=STATE)
 
-    return SessionStates(vol_index.sparkSession, f"{folder}/feature_states", compute, config.warm_up_bars, config.horizon_bars)
+    path = f"{folder}/feature_states"
+    return SessionStates(vol_index.sparkSession, path, compute, config.warm_up_bars, config.horizon_bars)
 
 
 class FeatureStore:

@@ -17,7 +17,7 @@ from strikeline.sources.tables import StoredTable, by_date
 VERSION = ("fetched_at", "row_id")
 
 VERSIONED_BAR = {"symbol": TEXT, "ts": TIME, **BAR_VALUES, "fetched_at": TIME, "row_id": INTEGER}
-_REJECTED_BAR = {**VERSIONED_BAR, "status": TEXT, "datetime_text": TEXT, "date_text": TEXT}
+_REJECTED_BAR = record(**VERSIONED_BAR, status=TEXT, datetime_text=TEXT, date_text=TEXT)
 
 
 class Intake:
@@ -25,7 +25,7 @@ class Intake:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.accepted = StoredTable(spark, f"{folder}/accepted", record(**VERSIONED_BAR))
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", record(**_REJECTED_BAR), by_date("fetched_at", "day"))
+        self.quarantine = StoredTable(spark, f"{folder}/quarantine", _REJECTED_BAR, by_date("fetched_at", "day"))
 
     def screen(self, raw_bars: DataFrame) -> DataFrame:
         """Quarantine the bad downloads with their reason and time text, and return the distinct good ones."""

@@ -50,7 +50,8 @@ class SessionStates:
         starts = checkpoint(self._starting_points(changed_bars))
         n_symbols, first_session = starts.agg(F.count("*"), F.min("read_from").cast("string")).first()
         recent = history.read([session for session in history.partitions() if n_symbols and session >= first_session])
-        rows = recent.select(*BAR_COLUMNS, session_of().alias("session")).join(broadcast_if_small(starts, n_symbols), "symbol")
+        rows = recent.select(*BAR_COLUMNS, session_of().alias("session"))
+        rows = rows.join(broadcast_if_small(starts, n_symbols), "symbol")
         if "resumed" in rows.columns:
             rows = rows.where(F.col("resumed").isNull() | (F.col("ts") >= F.col("resumed.ts")))
             rows = rows.withColumn(STATE, F.when(F.col("ts") == F.col("resumed.ts"), F.col("resumed")[STATE]))
@@ -80,7 +81,8 @@ class SessionStates:
         earlier = earlier.withColumn("unchanged", F.max(n_bars).over(Window.partitionBy("symbol")))
         far_enough = n_bars <= F.col("unchanged") - self._looks_ahead - self._looks_back + 1
         known = earlier.groupBy("symbol", "unchanged").agg(
-            F.min("day").alias("first_day"), F.max_by(F.struct("ts", STATE), F.when(far_enough, n_bars)).alias("resumed")
+            F.min("day").alias("first_day"),
+            F.max_by(F.struct("ts", STATE), F.when(far_enough, n_bars)).alias("resumed"),
         )
         return changes.join(known, "symbol", "left").select(
             "symbol",

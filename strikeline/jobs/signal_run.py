@@ -18,11 +18,13 @@ from strikeline.models.splits import TRAIN, class_balance, feature_vector, part,
 from strikeline.models.training import fit_models, log_failures
 from strikeline.operators.bars import bar_series, newest_time
 from strikeline.operators.features import has_features, is_clean, last_rows, with_features
+from strikeline.operators.series import Series
 from strikeline.operators.signals import judge, rank_signals, to_signals
 from strikeline.sources.documents import write_snapshot
 from strikeline.sources.files import Files
 from strikeline.sources.inputs import Market
 from strikeline.sources.schemas import INTEGER, NUMBER, PLAN_FIELDS, SIGNAL_FIELDS, TEXT, TIME, record
+from strikeline.sources.tables import save_table
 
 DOCUMENT_NAME = "signals.json"
 
@@ -48,27 +50,30 @@ class RunOutput(NamedTuple):
         return self.spark.read.schema(_SIGNALS).parquet(f"{self.folder}/signals")
 
 
-def decide(market: Market, as_of: datetime | None, config: RunConfig = RunConfig()) -> DataFrame:
-    """Fit, score and judge every instrument on the trailing days that end at ``as_of``; one row each."""
-    recent = in_lookback(as_of, config.lookback_days)
-    bars = bar_series(market.bars.where(recent).join(market.instruments, "symbol", "left_semi"))
-    vol_index = market.vol_index.where(recent)
-
+def _forecast(bars: Series, vol_index: DataFrame, config: RunConfig) -> DataFrame:
+    """Per symbol with clean rows: its class balance, its last market state and, given a model, ``prob_up``."""
     computed = with_features(bars, vol_index, config=config.features)
-    rows = checkpoint(purged_split(computed.where(is_clean()), config.model).select(*_SCORING_COLUMNS, "split", "target"))
-    candidates = rows
+    split = purged_split(computed.where(is_clean()), config.model)
+    rows = candidates = checkpoint(split.select(*_SCORING_COLUMNS, "split", "target"))
     if config.score_newest:
         candidates = computed.where(has_features()).numbered().select("*", feature_vector(config.model))
     latest = checkpoint(last_rows(candidates.select(*_SCORING_COLUMNS), config.features))
+
     models = fit_models(part(rows, TRAIN), config=config.model, extent=bars.extent)
-    forecasts = score(latest.select("symbol", "ts", "features"), models)
+    scored = score(latest.select("symbol", "ts", "features"), models).drop("ts")
+    states = latest.select("symbol", "ts", F.col("close").alias("spot"), "trend_alignment", "sigma")
+    return class_balance(rows).join(states, "symbol").join(scored, "symbol", "left")
 
+
+def decide(market: Market, as_of: datetime | None, config: RunConfig = RunConfig()) -> DataFrame:
+    """Fit, score and judge every instrument on the trailing days that end at ``as_of``; one row each."""
+    recent = in_lookback(as_of, config.lookback_days)
+    bars = bar_series(market.bars.where(recent).join(market.instruments, "symbol", "left_semi"))
+    vol_index = market.vol_index.where(recent)
     facts = (
         market.instruments.select("symbol")
         .join(bars.df.groupBy("symbol").agg(F.count("*").alias("n_bars")), "symbol", "left")
-        .join(class_balance(rows), "symbol", "left")
-        .join(latest.select("symbol", "ts", F.col("close").alias("spot"), "trend_alignment", "sigma"), "symbol", "left")
-        .join(forecasts.drop("ts"), "symbol", "left")
+        .join(_forecast(bars, vol_index, config), "symbol", "left")
         .fillna(0, ["n_bars", "n_clean", "n_train"])
     )
     status = (
@@ -78,23 +83,29 @@ def decide(market: Market, as_of: datetime | None, config: RunConfig = RunConfig
         .when(F.col("prob_up").isNull(), "model_error")
         .otherwise(F.col("status"))
     )
-    return judge(facts, market.instruments, config.trade).withColumn("status", status)
+    # Without this cut an empty history folds the whole trade into null constants, and Spark's inference
+    # of constraints among so many equal columns takes exponential time.
+    return judge(checkpoint(facts), market.instruments, config.trade).withColumn("status", status)
 
 
-def run_signals(market: Market, output_dir: str, as_of: datetime | None = None, config: RunConfig = RunConfig()) -> RunOutput:
+def run_signals(
+    market: Market, output_dir: str, as_of: datetime | None = None, config: RunConfig = RunConfig()
+) -> RunOutput:
     """Perform one run as of a time (default: the newest bar's) and replace its outputs, the document last."""
-    as_of = as_of or newest_time(market.bars)
+    spark, as_of = market.bars.sparkSession, as_of or newest_time(market.bars)
     decided = checkpoint(decide(market, as_of, config))
-    log_failures(decided.where(F.col("status") == "model_error"))
 
-    decisions = decided.withColumn("as_of", time_literal(as_of)).select(*_DECISIONS.names)
-    decisions.write.mode("overwrite").parquet(f"{output_dir}/decisions")
-    signals = rank_signals(to_signals(decided, config.trade)).select(*_SIGNALS.names)
-    signals.write.mode("overwrite").parquet(f"{output_dir}/signals")
+    def store_decisions() -> None:
+        save_table(decided.withColumn("as_of", time_literal(as_of)).select(_DECISIONS.names), f"{output_dir}/decisions")
+        log_failures(decided.where(F.col("status") == "model_error"))
+
+    def store_signals() -> DataFrame:
+        ranked = rank_signals(to_signals(decided, config.trade))
+        return save_table(ranked.select(_SIGNALS.names), f"{output_dir}/signals")
 
-    output = RunOutput(market.bars.sparkSession, output_dir)
-    write_snapshot(output.signals(), f"{output_dir}/{DOCUMENT_NAME}", as_of)
-    return output
+    _, signals = concurrently(spark, store_decisions, store_signals)
+    write_snapshot(signals, f"{output_dir}/{DOCUMENT_NAME}", as_of)
+    return RunOutput(spark, output_dir)
 
 
 def month_ends(bars: DataFrame) -> list[datetime]:

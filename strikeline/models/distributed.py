@@ -50,7 +50,8 @@ def fit_across_cluster(train: DataFrame, groups: Groups, config: ModelConfig, tu
     outline = checkpoint(outline.where((F.col("base_rate") > 0) & (F.col("base_rate") < 1)))
     sound = outline.where(F.col("error").isNull())
     n_models = sound.count()
-    small_enough, per_model = n_models <= _MAX_BROADCAST_MODELS, groups._replace(n_tasks=min(groups.n_tasks, n_models + 1))
+    small_enough = n_models <= _MAX_BROADCAST_MODELS
+    per_model = groups._replace(n_tasks=min(groups.n_tasks, n_models + 1))
 
     models = checkpoint(_start(train, sound, per_model, config))
     blocks = checkpoint(_pack(train, models, groups))
@@ -127,7 +128,8 @@ def _start(train: DataFrame, outline: DataFrame, groups: Groups, config: ModelCo
         if not outlined.num_rows:
             return arrow_schema.empty_table()
         [model] = outlined.to_pylist()
-        feature, value, rows, ups = (counted.sort_by("value")[name].to_numpy() for name in ("feature", "value", "rows", "ups"))
+        counted = counted.sort_by("value")
+        feature, value, rows, ups = (counted[name].to_numpy() for name in ("feature", "value", "rows", "ups"))
         edges = np.full((feature.max() + 1, config.max_bins - 1), np.inf)
         totals = np.zeros((2, len(edges), config.max_bins))
         for index, own in enumerate(feature == np.arange(len(edges))[:, None]):
@@ -135,9 +137,8 @@ def _start(train: DataFrame, outline: DataFrame, groups: Groups, config: ModelCo
             edges[index, : len(cuts)] = cuts
             for total, amount in zip(totals, (rows, rows * model["base_rate"] - ups)):
                 total[index] = np.bincount(np.searchsorted(cuts, value[own]), amount[own], config.max_bins)
-        state = _to_bytes(
-            prior=prior_of(model["base_rate"]), edges=edges, grids=[_choose_grid(*totals)], shifts=np.empty((0, _MAX_CELLS))
-        )
+        prior, no_shifts = prior_of(model["base_rate"]), np.empty((0, _MAX_CELLS))
+        state = _to_bytes(prior=prior, edges=edges, grids=[_choose_grid(*totals)], shifts=no_shifts)
         return pa.Table.from_pylist([{**model, **dict.fromkeys(trees.Trees._fields, ()), "state": state}], arrow_schema)
 
     return groups.paired(counts, outline).applyInArrow(start_one, schema)
@@ -172,12 +173,12 @@ def _tally(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
         fractions = (*trees.loss_derivatives(log_odds, target), trees.log_losses(log_odds, target))
         amounts = (None, *(np.rint(fraction / _UNIT) for fraction in fractions))
         slots = [(_cells(grids[-1], bins), _MAX_CELLS), *((row.astype(np.intp), grids.shape[2]) for row in bins)]
-        return np.block([[np.bincount(slot, amount, size) for slot, size in slots] for amount in amounts]).astype(np.int64)
+        return np.block([[np.bincount(slot, amount, size) for slot, size in slots] for amount in amounts])
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index, (block, state) in enumerate(zip(batch["block"], batch["state"])):
-                totals = tally_one(_from_bytes(block), _from_bytes(state))
+                totals = tally_one(_from_bytes(block), _from_bytes(state)).astype(np.int64)
                 slot = np.flatnonzero(totals[0])
                 key = batch.select(keys).take(np.full(len(slot), index))
                 yield pa.record_batch([*key.columns, slot, *totals[:, slot]], schema=arrow_schema)
@@ -204,7 +205,9 @@ def _grow(
             edges = [cuts[marks[1:]] for cuts, marks in zip(state["edges"], grid)]
             bins = np.array(np.unravel_index(cells, grid.sum(axis=1) + 1))
             settings = replace(config, **{name: model[name] for name in tuned})
-            grown, shift = trees.boost(bins, edges, rows, lambda by: (gradient + hessian * by, hessian), n_trees, settings)
+            grown, shift = trees.boost(
+                bins, edges, rows, lambda moved: (gradient + hessian * moved, hessian), n_trees, settings
+            )
             model.update({name: model[name] + added.tolist() for name, added in tree_columns(grown).items()})
             state["shifts"] = np.vstack([state["shifts"], np.bincount(cells, shift, _MAX_CELLS)])
             state["grids"] = [*state["grids"], _choose_grid(*dense[:2, _MAX_CELLS:].reshape(2, *grid.shape))]

@@ -147,7 +147,7 @@ class _Grower:
         histogram = np.bincount(node.slots, values[node.rows].repeat(n_features), n_features * self._n_slots)
         return histogram.reshape(n_features, -1).cumsum(axis=1).ravel()
 
-    def _divide(self, low: _Node, high: _Node, of_parent: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _divide(self, low: _Node, high: _Node, of_parent: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
         of_smaller = self._sent_left(high if low.slots is None else low, values)
         return (of_parent - of_smaller, of_smaller) if low.slots is None else (of_smaller, of_parent - of_smaller)
 

@@ -21,8 +21,9 @@ def vwap_gaps(bars: DataFrame, vol_index: DataFrame, instruments: DataFrame) ->
     The last sessions are found first, so only their bars are ever shuffled.
     """
     valid = valid_bars(bars).withColumn("session", session_of())
-    last_sessions = valid.groupBy("symbol").agg(F.max("session").alias("session")).join(instruments, "symbol", "left_semi")
-    newest = valid.join(broadcast_if_small(last_sessions, instruments.count()), ["symbol", "session"]).distinct()
+    last_sessions = valid.groupBy("symbol").agg(F.max("session").alias("session"))
+    listed = broadcast_if_small(last_sessions.join(instruments, "symbol", "left_semi"), instruments.count())
+    newest = valid.join(listed, ["symbol", "session"]).distinct()
     totals = newest.groupBy("symbol").agg(
         F.max("ts").alias("ts"),
         F.max_by("close", "ts").alias("close"),

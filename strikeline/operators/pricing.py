@@ -36,9 +36,9 @@ def with_standard_terms(rows: DataFrame, config: TradeConfig = TradeConfig()) ->
 
 def model_distances(option: Option) -> Column:
     """A struct of ``d1`` and ``d2``; null where the model is undefined."""
-    defined = all_of(*map(is_positive, (option.spot, option.strike, option.years, option.sigma)), is_finite(option.rate))
+    positive = all_of(*map(is_positive, (option.spot, option.strike, option.years, option.sigma)))
     d1, d2 = option.distances()
-    return F.when(defined, F.struct(d1.alias("d1"), d2.alias("d2")))
+    return F.when(positive & is_finite(option.rate), F.struct(d1.alias("d1"), d2.alias("d2")))
 
 
 def _with_model_value(rows: DataFrame, name: str, option: Option) -> DataFrame:
@@ -65,7 +65,8 @@ def quote(option: Option, model_value: Column, floor: float) -> dict[str, Column
 def price_options(contracts: DataFrame, floor: float = TradeConfig.premium_floor) -> DataFrame:
     """Add each option's ``basis`` and unrounded ``premium``, which is null for invalid terms."""
     option = option_terms()
-    return _with_model_value(contracts, "_value", option).withColumns(quote(option, F.col("_value"), floor)).drop("_value")
+    valued = _with_model_value(contracts, "_value", option)
+    return valued.withColumns(quote(option, F.col("_value"), floor)).drop("_value")
 
 
 def price_both_sides(rows: DataFrame, config: TradeConfig = TradeConfig()) -> DataFrame:

@@ -205,7 +205,9 @@ def _decayed_total(name: str) -> str:
     return f"_decayed_{name}"
 
 
-def _with_decayed_totals(df: DataFrame, rows: Ordering, terms: Mapping[str, tuple[Column, float]], size: int) -> DataFrame:
+def _with_decayed_totals(
+    df: DataFrame, rows: Ordering, terms: Mapping[str, tuple[Column, float]], size: int
+) -> DataFrame:
     """For each named (term, decay), add ``total = decay * previous total + term``, in shared blocks of ``size``."""
     weights = {decay: f"_weight_{index}" for index, (_, decay) in enumerate(terms.values())}
     step = F.col(_ROW) % size

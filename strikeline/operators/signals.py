@@ -41,7 +41,8 @@ def judge(forecasts: DataFrame, instruments: DataFrame, config: TradeConfig = Tr
     The status is ``signal`` or the first gate that stops the row. No row is dropped and none can fail.
     """
     called = forecasts.withColumn("direction", direction_of("prob_up", config))
-    priced = price_options(with_standard_terms(with_contract(called, instruments, config), config), config.premium_floor)
+    chosen = with_standard_terms(with_contract(called, instruments, config), config)
+    priced = price_options(chosen, config.premium_floor)
     status = (
         F.when(F.col("direction").isNull(), "noise_band")
         .when(against_trend(), "trend_conflict")
@@ -76,7 +77,8 @@ def rank_signals(
 ) -> DataFrame:
     """Add ``signal_rank`` by published confidence; ties go by universe order, unlisted symbols last."""
     place = F.col("universe_order")
-    return with_rank(signals, "signal_rank", [-F.col("confidence"), place.isNull(), place, F.col(tie_break)], keys, sized_by)
+    order = [-F.col("confidence"), place.isNull(), place, F.col(tie_break)]
+    return with_rank(signals, "signal_rank", order, keys, sized_by)
 
 
 def combine_signals(*runs: DataFrame) -> DataFrame:
@@ -98,4 +100,5 @@ def gate_counts(
         .groupBy("desk_id", session_of().alias("session"), status.alias("status"))
         .agg(F.count("*").alias("n_scores"), F.count_distinct("symbol").alias("n_symbols"))
     )
-    return counts.withColumn("share", F.col("n_scores") / F.sum("n_scores").over(Window.partitionBy("desk_id", "session")))
+    of_the_day = F.sum("n_scores").over(Window.partitionBy("desk_id", "session"))
+    return counts.withColumn("share", F.col("n_scores") / of_the_day)

@@ -158,8 +158,8 @@ def audit(documents: DataFrame, config: TradeConfig = TradeConfig()) -> DataFram
 
 def market_ranking(documents: DataFrame) -> DataFrame:
     """Rank the signals of every desk's newest complete document together, and count the desks that agree."""
-    current = latest_per_key(documents.where("complete"), ["desk_id"], ["snapshot_id"])
-    signals = flatten(current).select("desk_id", "position", "snapshot_id", "ticker", "direction", "contract", "confidence")
+    current = flatten(latest_per_key(documents.where("complete"), ["desk_id"], ["snapshot_id"]))
+    signals = current.select("desk_id", "position", "snapshot_id", "ticker", "direction", "contract", "confidence")
     confidence = F.col("confidence")
     ranked = with_rank(signals, "overall_rank", [confidence.isNull(), -confidence, F.col("desk_id"), F.col("position")])
     agreeing = ranked.groupBy("ticker", "direction").agg(F.count_distinct("desk_id").alias("n_desks"))
@@ -176,6 +176,7 @@ def published_outcomes(
 
     moves = bar_series(bars).with_frames(exit_ts=lead("ts", horizon), exit_close=lead("close", horizon)).df
     matched = [F.col("ts").alias("entry_ts"), "exit_ts", log_ratio("exit_close", "close").alias("move")]
-    entered = asof_join(signals, moves, matched, by=["symbol"], left_id=["snapshot_id", "position"], right_sized_by=bars)
+    signal_id = ["snapshot_id", "position"]
+    entered = asof_join(signals, moves, matched, by=["symbol"], left_id=signal_id, right_sized_by=bars)
     signed_return = by_direction(F.col("move"), 0.0 - F.col("move"))
     return entered.withColumns({"signed_return": signed_return, "hit": signed_return > 0}).drop("ts", "move")

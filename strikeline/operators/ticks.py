@@ -94,7 +94,8 @@ def feed_breadth(ticks: DataFrame, sketch_bits: int = 16) -> DataFrame:
     prints = valid_ticks(ticks).select("seq", F.xxhash64("symbol").alias("name"), bucket_start("ts").alias("start"))
     sketch = F.hll_sketch_agg("name", sketch_bits).alias("sketch")
     finest = prints.distinct().groupBy("start").agg(F.count("*").alias("n_ticks"), sketch)
-    grains = {"5min": F.col("start"), "hour": bucket_start("start", 60), "day": session_of("start").cast("timestamp_ntz")}
+    midnight = session_of("start").cast("timestamp_ntz")
+    grains = {"5min": F.col("start"), "hour": bucket_start("start", 60), "day": midnight}
     spread = finest.withColumns(grains).unpivot(["n_ticks", "sketch"], list(grains), "grain", "ts")
     return spread.groupBy("grain", "ts").agg(
         F.sum("n_ticks").alias("n_ticks"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_symbols")

@@ -29,7 +29,8 @@ def _checked_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def direction_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecasts outside the noise band, as a direction and a confidence."""
-    return signals.directional_calls(read_table(spark, data_dir, "scores")).select(*_SCORE_KEY, "direction", "confidence")
+    calls = signals.directional_calls(read_table(spark, data_dir, "scores"))
+    return calls.select(*_SCORE_KEY, "direction", "confidence")
 
 
 def trend_veto(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,9 @@ def contract_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     bars, instruments = read_tables(spark, data_dir, "bars", "instruments")
     spots = valid_bars(bars).select(*BAR_KEY, F.col("close").alias("spot")).distinct()
     chosen = with_contract(direction_calls(spark, data_dir).join(spots, list(BAR_KEY)), instruments)
-    return chosen.select("score_id", "symbol", "ticker", "spot", "strike_step", "strike", "option_type", "contract", "lot_size")
+    return chosen.select(
+        "score_id", "symbol", "ticker", "spot", "strike_step", "strike", "option_type", "contract", "lot_size"
+    )
 
 
 def signals_from_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,8 +68,9 @@ def signal_exit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each signal's option reached its target or its stop first before the session ended."""
     passed = signals.passed(signals.judge_scores(*_gate_inputs(spark, data_dir)))
     held = passed.select("score_id", *BAR_KEY, "option_type", "strike", "sigma", "premium")
-    closed = with_exit(held, bar_series(read_table(spark, data_dir, "bars"))).withColumnRenamed("premium", "entry_premium")
-    return closed.select("score_id", "entry_premium", "outcome", "exit_ts", "exit_premium", "bars_held")
+    closed = with_exit(held, bar_series(read_table(spark, data_dir, "bars")))
+    entry_premium = F.col("premium").alias("entry_premium")
+    return closed.select("score_id", entry_premium, "outcome", "exit_ts", "exit_premium", "bars_held")
 
 
 def direction_streaks(spark: SparkSession, data_dir: str) -> DataFrame:

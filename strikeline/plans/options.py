@@ -28,7 +28,8 @@ def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def option_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
     """The theoretical premium of every option, and what it rests on."""
-    return pricing.price_options(read_table(spark, data_dir, "option_contracts")).select("contract_id", "basis", "premium")
+    priced = pricing.price_options(read_table(spark, data_dir, "option_contracts"))
+    return priced.select("contract_id", "basis", "premium")
 
 
 def implied_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,8 @@ def implied_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exit_spot_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices of the underlying at which each option reaches its target and its stop."""
-    return pricing.with_exit_spots(_chains(spark, data_dir)).select("contract_id", "premium", "target_spot", "stop_spot")
+    solved = pricing.with_exit_spots(_chains(spark, data_dir))
+    return solved.select("contract_id", "premium", "target_spot", "stop_spot")
 
 
 def contract_trade_plans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,5 +78,5 @@ def position_sizing(
     target_move: float = TradeConfig.target_move,
 ) -> DataFrame:
     """The fewest lots with which each proposed trade nets the goal after all charges."""
-    sized = sizing.size_positions(_trades(spark, data_dir), TradeConfig(profit_goal=profit_goal, target_move=target_move))
-    return sized.select("trade_id", "lot_size", *PLAN_FIELDS)
+    config = TradeConfig(profit_goal=profit_goal, target_move=target_move)
+    return sizing.size_positions(_trades(spark, data_dir), config).select("trade_id", "lot_size", *PLAN_FIELDS)

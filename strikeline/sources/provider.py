@@ -32,7 +32,10 @@ LAYOUTS = {
 }
 
 # RFC 4180: quotes are doubled, and a quoted field may span lines. A header that differs is an error.
-_READER_OPTIONS = {"csv": {"header": "true", "enforceSchema": "false", "escape": '"', "multiLine": "true"}}
+# With a null marker that never occurs, only an unquoted empty field is null.
+_READER_OPTIONS = {
+    "csv": {"header": "true", "enforceSchema": "false", "escape": '"', "multiLine": "true", "nullValue": "\0"},
+}
 
 
 def check_downloads(raw_bars: DataFrame) -> DataFrame:

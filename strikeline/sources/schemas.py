@@ -27,7 +27,9 @@ BAR_KEY = ("symbol", "ts")
 BAR_COLUMNS = (*BAR_KEY, *BAR_VALUES)
 
 TABLES = {
-    "instruments": record(symbol=TEXT, universe_order=INTEGER, lot_size=INTEGER, strike_step=INTEGER, display_name=TEXT),
+    "instruments": record(
+        symbol=TEXT, universe_order=INTEGER, lot_size=INTEGER, strike_step=INTEGER, display_name=TEXT
+    ),
     "bars": record(symbol=TEXT, ts=TIME, **BAR_VALUES),
     "raw_bars": record(row_id=INTEGER, symbol=TEXT, datetime_text=TEXT, date_text=TEXT, **BAR_VALUES, fetched_at=TIME),
     "vol_index": record(seq=INTEGER, ts=TIME, vix_close=NUMBER),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +26,9 @@ def closed_bars(tick_stream: DataFrame, lateness: str = "10 minutes", bar_minute
     and the newest bars wait for later prints; ``TickBars`` has neither limit.
     """
     # Watermarks need zoned timestamps. Treating the wall clock as UTC keeps buckets aligned in any session.
-    utc = F.lit("UTC")
-    zoned = valid_ticks(tick_stream).withColumn("ts", F.concat(F.col("ts").cast("string"), F.lit("Z")).cast("timestamp"))
+    zoned = valid_ticks(tick_stream).withColumn("ts", F.expr("timestamp(string(ts) || 'Z')"))
     bars = summarize_bars(zoned.withWatermark("ts", lateness).dropDuplicates(["seq", "ts"]), bar_minutes)
-    return bars.withColumn("ts", F.convert_timezone(F.current_timezone(), utc, F.col("ts").cast("timestamp_ntz")))
+    return bars.withColumn("ts", time_literal(datetime(1970, 1, 1)) + minutes(F.unix_seconds("ts") / 60))
 
 
 class TickBars(StreamJob):
@@ -72,7 +73,8 @@ class NewestBars(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         versions = self._intake.accepted.matching(self._intake.ingest(batch), BAR_KEY)
-        self._bars.upsert(checkpoint(latest_per_key(versions, BAR_KEY, VERSION, F.count("*").alias("n_versions"))), BAR_KEY)
+        newest = latest_per_key(versions, BAR_KEY, VERSION, F.count("*").alias("n_versions"))
+        self._bars.upsert(checkpoint(newest), BAR_KEY)
 
     def result(self) -> DataFrame:
         return self._bars.read()

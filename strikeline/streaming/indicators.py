@@ -94,14 +94,14 @@ class BarScoring(MarketJob):
 
     def prepare(self) -> None:
         if not self._files.exists(self._fitted_note):
-            bars = self.market.bars
-            *_, newest = concurrently(self.spark, self._fit, lambda: self._history.seed(bars), lambda: newest_time(bars))
-            self._files.write_note(self._fitted_note, (newest or datetime.max).isoformat())
+            concurrently(self.spark, self._fit, lambda: self._history.seed(self.market.bars))
+            self._files.write_note(self._fitted_note, (newest_time(self.market.bars) or datetime.max).isoformat())
 
     def _fit(self) -> None:
         clean = self._states.start(bar_series(self.market.bars)).where(is_clean())
         rows = purged_split(Series.of(clean, ["symbol"], BAR_ORDER), self.config.model)
-        store_models(checkpoint(rows.select(*BAR_KEY, "split", "features", "target")), self.output_dir, self.config.model)
+        rows = checkpoint(rows.select(*BAR_KEY, "split", "features", "target"))
+        store_models(rows, self.output_dir, self.config.model)
 
     def apply(self, batch: DataFrame) -> None:
         downloads = self._intake.screen(batch)

@@ -95,7 +95,8 @@ class LiveSignals(MarketJob):
 
         boards = self._current.matching(newest, ["desk_id"])
         signals = to_signals(judge(boards, self.market.instruments, self.config.trade), self.config.trade)
-        self._live.upsert(rank_signals(signals, ["desk_id"], "score_id", sized_by=boards), ["desk_id"], replacing=newest)
+        ranked = rank_signals(signals, ["desk_id"], "score_id", sized_by=boards)
+        self._live.upsert(ranked, ["desk_id"], replacing=newest)
 
     def result(self) -> DataFrame:
         return self._live.read()

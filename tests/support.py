@@ -95,7 +95,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert got.to_pylist() == wanted.to_pylist(), name
 
 
-def black_scholes(option_type: str | None, spot: float, strike: float, years: float, rate: float, sigma: float) -> float:
+def black_scholes(
+    option_type: str | None, spot: float, strike: float, years: float, rate: float, sigma: float
+) -> float:
     """The textbook call from the C library's error function, and the put by parity."""
     spread, discounted = sigma * math.sqrt(years), strike * math.exp(-rate * years)
     upper = math.log(spot / discounted) / spread + spread / 2

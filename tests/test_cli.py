@@ -10,14 +10,20 @@ from strikeline.sources.inputs import read_table
 
 
 def test_nested_overrides_leave_the_rest_alone():
-    config = with_overrides(RunConfig(), {"trade": {"target_move": 0.25, "fees": {"brokerage": 0}}, "model": {"features": ["rsi_14"]}})
+    config = with_overrides(
+        RunConfig(), {"trade": {"target_move": 0.25, "fees": {"brokerage": 0}}, "model": {"features": ["rsi_14"]}}
+    )
     assert (config.trade.target_move, config.trade.stop_move, config.model.features) == (0.25, 0.15, ("rsi_14",))
     assert config.trade.fees == FeeSchedule(brokerage=0)
 
 
 @pytest.mark.parametrize(
     ("settings", "complaint"),
-    [("[trade]\ntarget = 1", "no setting target"), ("[trade]\nbearish_at = 0.9", "noise band"), ("[model]\nl2 = 0", "l2")],
+    [
+        ("[trade]\ntarget = 1", "no setting target"),
+        ("[trade]\nbearish_at = 0.9", "noise band"),
+        ("[model]\nl2 = 0", "l2"),
+    ],
 )
 def test_bad_settings_are_refused_before_spark_starts(tmp_path, capsys, settings, complaint):
     (tmp_path / "settings.toml").write_text(settings)
@@ -27,7 +33,11 @@ def test_bad_settings_are_refused_before_spark_starts(tmp_path, capsys, settings
 
 
 def test_imported_files_can_be_queried(spark, tmp_path):
-    lines = ["Symbol,Datetime,Open,High,Low,Close,Volume", "A,2025-11-03 09:15:00,1,1,1,1,5", "A,2025-11-04 09:15:00,2,2,2,2,7"]
+    lines = [
+        "Symbol,Datetime,Open,High,Low,Close,Volume",
+        "A,2025-11-03 09:15:00,1,1,1,1,5",
+        "A,2025-11-04 09:15:00,2,2,2,2,7",
+    ]
     (tmp_path / "bars.csv").write_text("\n".join(lines))
     data_dir = str(tmp_path / "data")
     for _ in range(2):

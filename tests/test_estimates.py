@@ -55,13 +55,13 @@ def test_active_symbol_counts(spark, awkward_dir):
 
 def test_symbol_estimate_for_a_very_wide_feed(spark):
     ticks = spark.range(300_000).selectExpr(
-        "id AS seq", "string(id % 100000) AS symbol", "timestamp_ntz'2025-11-03 10:00' AS ts", "1d AS price", "1L AS size"
+        "id AS seq", "string(id % 100000) AS symbol", "timestamp_ntz'2025-11-03' AS ts", "1d AS price", "1L AS size"
     )
     assert [row.n_symbols for row in feed_breadth(ticks).collect()] == pytest.approx([100_000] * 3, rel=0.02)
 
 
 def assert_optimal(fits: pd.DataFrame, checked: pd.DataFrame) -> None:
-    """The penalty makes the objective 1-strongly convex, so a pair is no further from the optimum than its gradient is long."""
+    """The objective is 1-strongly convex, so the length of its gradient bounds the distance to the optimum."""
     assert sorted(fits["desk_id"]) == sorted(set(checked["desk_id"]))
     for fit in fits.itertuples():
         own = checked[checked["desk_id"] == fit.desk_id]

@@ -23,7 +23,14 @@ def steady_index(spark):
 
 def test_six_bars_over_two_sessions(spark):
     times = [*bar_times(3), *bar_times(3, OPENING + timedelta(days=1))]
-    values = [(101, 99, 100, 10), (103, 100, 102, 20), (103, 101, 102, 30), (98, 96, 97, 0), (100, 97, 99, 40), (104, 99, 103, 10)]
+    values = [
+        (101, 99, 100, 10),
+        (103, 100, 102, 20),
+        (103, 101, 102, 30),
+        (98, 96, 97, 0),
+        (100, 97, 99, 40),
+        (104, 99, 103, 10),
+    ]
     bars = table(spark, "bars", [("A", ts, 100.0, *bar) for ts, bar in zip(times, values)])
     index = table(spark, "vol_index", [(1, times[1], 10.0), (2, times[2], None), (3, times[3], 12.0)])
     same = indicators.ewma("same", "close", span=1)
@@ -70,7 +77,9 @@ def test_later_bars_and_other_symbols_never_change_a_row(spark, steady_index):
 def test_realized_vol_keeps_its_precision_after_a_spike(spark):
     noise = np.random.default_rng(4).normal(0, 3e-8, 300)
     returns = np.concatenate([[1e-3, 1.000001e-3, 700.0, -700.0], noise, np.zeros(210), np.full(210, 0.0123)])
-    rows = spark.createDataFrame([("A", step, float(value)) for step, value in enumerate(returns)], ["symbol", "ts", "log_return"])
+    rows = spark.createDataFrame(
+        [("A", step, float(value)) for step, value in enumerate(returns)], ["symbol", "ts", "log_return"]
+    )
     sigma = frame(with_indicators(Series.of(rows), indicators.realized_vol()).df, "ts")["sigma"]
     expected = [returns[max(end - 200, 0) : end].std(ddof=1) * np.sqrt(252 * 75) for end in range(2, len(returns) + 1)]
     assert np.isnan(sigma[0]) and sigma[513] == 0.0

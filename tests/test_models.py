@@ -94,7 +94,11 @@ def test_holdout_report(rows, models, scored):
         base_rate = scored[(scored["symbol"] == symbol) & (scored["split"] == TRAIN)]["target"].mean()
         bullish, bearish = prob_up >= 0.54, prob_up <= 0.46
         expected = [len(test), target.sum(), mean_log_loss(base_rate, target), mean_log_loss(prob_up, target)]
-        expected += [pairwise_auc(prob_up, target), (bullish | bearish).sum(), target[bullish].sum() + (1 - target)[bearish].sum()]
+        expected += [
+            pairwise_auc(prob_up, target),
+            (bullish | bearish).sum(),
+            target[bullish].sum() + (1 - target)[bearish].sum(),
+        ]
         np.testing.assert_allclose(report.loc[symbol], expected, rtol=1e-11)
 
 
@@ -115,7 +119,9 @@ def test_permutation_importance(rows, models, scored, nodes):
 
 
 def test_walk_forward_scores_each_period_from_its_past(rows, scored):
-    folds = frame(validation.walk_forward(rows), "symbol", "ts").merge(scored, on=["symbol", "ts"], suffixes=("", "_final"))
+    folds = frame(validation.walk_forward(rows), "symbol", "ts").merge(
+        scored, on=["symbol", "ts"], suffixes=("", "_final")
+    )
     for fold, (start, end) in enumerate([(55, 70), (70, 85), (85, 100)], 1):
         n_train = scored["series_rows"] * start // 100
         due = (scored["position"] >= n_train + 3) & (scored["position"] < scored["series_rows"] * end // 100)
@@ -123,7 +129,9 @@ def test_walk_forward_scores_each_period_from_its_past(rows, scored):
     last, earlier = folds[folds["fold"] == 3], folds[folds["fold"] < 3]
     assert (last["prob_up"] == last["prob_up_final"]).all()
     # The final models have seen the earlier periods, so only a leak could let the folds match them there.
-    assert 0.55 < pairwise_auc(earlier["prob_up"], earlier["target"]) < pairwise_auc(earlier["prob_up_final"], earlier["target"])
+    assert 0.55 < pairwise_auc(earlier["prob_up"], earlier["target"]) < pairwise_auc(
+        earlier["prob_up_final"], earlier["target"]
+    )
 
 
 def test_settings_search_validates_inside_the_training_rows(rows):

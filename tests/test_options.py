@@ -111,7 +111,9 @@ def test_known_trade_tickets(spark):
         (2.0, 1600, (2.0, 2.2, 1.7, 7, 11200, 22400.0, 2240.0, 104.33, 2135.67)),
         (2.0, 15, (2.0, 2.2, 1.7, *[None] * 6)),
     ]
-    sized = with_trade_levels(size_positions(spark.createDataFrame([row[:2] for row in tickets], ["premium", "lot_size"])))
+    sized = with_trade_levels(
+        size_positions(spark.createDataFrame([row[:2] for row in tickets], ["premium", "lot_size"]))
+    )
     actual = sized.select("option_entry", "option_target", "option_stop", *PLAN_FIELDS).collect()
     assert [tuple(row) for row in actual] == [row[2] for row in tickets]
 
@@ -131,7 +133,9 @@ def test_known_trade_tickets(spark):
 def test_sizing_equals_trying_every_lot_count(spark, changes):
     config = replace(TradeConfig(), **changes)
     premiums = [2.81, 2.805, 2.8, 0.5, 4.0, 8.0, 1e5, *np.random.default_rng(5).lognormal(2, 2, 60).tolist()]
-    trades = spark.createDataFrame([(premium, size) for premium in premiums for size in (1, 15, 250)], ["premium", "lot_size"])
+    trades = spark.createDataFrame(
+        [(premium, size) for premium in premiums for size in (1, 15, 250)], ["premium", "lot_size"]
+    )
     counts = np.arange(1, config.max_lots + 1)
     for row in size_positions(trades, config).collect():
         enough = counts[round_trip(row.premium * (counts * row.lot_size), config)["net_profit"] >= config.profit_goal]

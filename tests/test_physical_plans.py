@@ -27,7 +27,8 @@ def test_all_features_and_the_split_share_one_shuffle_and_one_sort(plan_of):
 
 
 def test_unused_averages_are_not_computed(plan_of):
-    assert "_decayed_" in plan_of("ema_trend") and "_decayed_" not in plan_of("rolling_realized_vol")
+    assert "POWER(" in plan_of("purged_split")
+    assert "POWER(" not in plan_of("rolling_realized_vol")
 
 
 def test_the_lookback_reaches_the_scan(plan_of):

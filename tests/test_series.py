@@ -39,7 +39,9 @@ def test_frames_and_scans_match_pandas(spark, set_conf, limit):
     set_conf(MAX_GROUP_ROWS, limit)
     rows, x = skewed_rows(), F.col("x")
     series = (
-        Series.of(shuffled(spark, pd.concat([rows, rows[:50], rows[:1].loc[[0] * 500]])), ["key"], ["step"], distinct=True)
+        Series.of(
+            shuffled(spark, pd.concat([rows, rows[:50], rows[:1].loc[[0] * 500]])), ["key"], ["step"], distinct=True
+        )
         .with_frames(back=lag(x, 7), ahead=lead(x, 3), around=rolling(F.sum(x), -25, 2))
         .with_scans(
             total=RunningSum(x),
@@ -82,7 +84,9 @@ def test_an_average_forgets_nothing_and_a_constant_stays_exact(spark, set_conf,
 
 
 def test_a_hot_series_is_spread_over_tasks(spark):
-    rows = spark.range(450_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000).alias("key"), "id")
+    rows = spark.range(450_000).select(
+        F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000).alias("key"), "id"
+    )
     counted = Series.of(rows, ["key"], ["id"]).with_scans(n=RunningSum(F.lit(1))).df
     hot = counted.withColumn("task", F.spark_partition_id()).where("key = -1")
     tasks = frame(hot.groupBy("task").agg(F.count("*").alias("rows"), F.every(F.expr("n = id / 3 + 1")).alias("right")))
@@ -105,7 +109,9 @@ def test_asof_join_matches_pandas(spark, set_conf, limit):
     set_conf(MAX_GROUP_ROWS, limit)
     rows = skewed_rows().assign(ts=lambda table: table["step"] // 9)
     left, right = rows[["key", "ts", "step"]][::2], rows[["key", "ts", "step", "x"]][41::2]
-    joined = asof_join(shuffled(spark, left), shuffled(spark, right), ["x"], by=["key"], left_id=["step"], tie_break="step")
+    joined = asof_join(
+        shuffled(spark, left), shuffled(spark, right), ["x"], by=["key"], left_id=["step"], tie_break="step"
+    )
     expected = pd.merge_asof(left, right.dropna().drop(columns="step"), on="ts", by="key")
     np.testing.assert_array_equal(frame(joined, "step")["x"], expected["x"])
 
@@ -113,12 +119,16 @@ def test_asof_join_matches_pandas(spark, set_conf, limit):
 @pytest.mark.parametrize("unit", [timedelta(microseconds=1), timedelta(minutes=7), timedelta(days=4000)], ids=str)
 def test_index_match_takes_the_last_correction_and_keeps_a_null(spark, unit):
     readings = [(1, 5.0), (2, None), (3, 7.0), (3, 8.0)]
-    index = table(spark, "vol_index", [(seq, OPENING + step * unit, value) for seq, (step, value) in enumerate(readings)])
+    index = table(
+        spark, "vol_index", [(seq, OPENING + step * unit, value) for seq, (step, value) in enumerate(readings)]
+    )
     bars = table(spark, "bars", [("A", OPENING + step * unit, *[1.0] * 4, 1) for step in (0, 1, 2, 3, 50)])
     matched = with_vol_index(bars, index).orderBy("ts").collect()
     assert [row.vix_close for row in matched] == [None, 5.0, None, 8.0, 8.0]
 
 
 def test_an_empty_index_matches_nothing(spark):
-    [row] = with_vol_index(table(spark, "bars", [("A", OPENING, *[1.0] * 4, 1)]), table(spark, "vol_index", [])).collect()
+    [row] = with_vol_index(
+        table(spark, "bars", [("A", OPENING, *[1.0] * 4, 1)]), table(spark, "vol_index", [])
+    ).collect()
     assert (row.vix_ts, row.vix_seq, row.vix_close) == (None, None, None)

@@ -24,7 +24,8 @@ WALKS = [f"WALK{seed}.NS" for seed in range(12)]
 
 @pytest.fixture(scope="module")
 def tables() -> dict[str, list[tuple]]:
-    bars = [bar for seed, symbol in enumerate([*WALKS, "UNLISTED"]) for bar in bars_of(symbol, trending_closes(N_BARS, seed))]
+    walks = [bars_of(symbol, trending_closes(N_BARS, seed)) for seed, symbol in enumerate([*WALKS, "UNLISTED"])]
+    bars = [bar for walk in walks for bar in walk]
     bars += [*bars_of("FLAT", [269.5] * 100), *bars_of("SILENT", trending_closes(100, 1), volume=0)]
     symbols = [*WALKS, "FLAT", "SILENT", "STALE", "ABSENT"]
     return {
@@ -40,7 +41,11 @@ def data_dir(tables, tmp_path_factory) -> str:
     for name, rows in tables.items():
         add_file(folder, name, arrow_table(name, rows))
     too_old = TIMES[-1] - timedelta(days=60, minutes=5 * 49)
-    add_file(folder, "bars", arrow_table("bars", [*bars_of("STALE", [9] * 50, 1, too_old), *bars_of(WALKS[0], [9] * 50, 1, too_old)]))
+    add_file(
+        folder,
+        "bars",
+        arrow_table("bars", [*bars_of("STALE", [9] * 50, 1, too_old), *bars_of(WALKS[0], [9] * 50, 1, too_old)]),
+    )
     return str(folder)
 
 
@@ -109,6 +114,8 @@ def test_backfill_sees_only_the_past_and_goes_on_with_unfinished_runs(spark, dat
 
     assert {path: path.stat().st_mtime_ns for path in finished} == finished
     assert sorted(last.decisions().collect()) == sorted(output.decisions().collect())
-    assert {row.status for row in before_index.decisions().collect()} == {"no_data"} and before_index.signals().isEmpty()
+    assert {
+        row.status for row in before_index.decisions().collect()
+    } == {"no_data"} and before_index.signals().isEmpty()
     [walk] = midway.decisions().where(F.col("symbol") == WALKS[1]).collect()
     assert (walk.as_of, walk.n_bars, walk.ts) == (TIMES[199], 200, TIMES[196])

@@ -28,7 +28,9 @@ def listed(rows, *columns: str) -> list:
 
 def test_both_edges_of_the_noise_band_are_calls(spark):
     forecasts = [{"prob_up": prob_up} for prob_up in (0.46, 0.4601, 0.5399, 0.54)]
-    assert listed(to_signals(judged(spark, *forecasts)), "direction", "confidence") == [("BEARISH", 54.0), ("BULLISH", 54.0)]
+    assert listed(
+        to_signals(judged(spark, *forecasts)), "direction", "confidence"
+    ) == [("BEARISH", 54.0), ("BULLISH", 54.0)]
     wider = TradeConfig(bearish_at=0.45, bullish_at=0.55)
     assert listed(judged(spark, *forecasts, config=wider), "status") == ["noise_band"] * 4
 
@@ -40,7 +42,11 @@ def test_only_an_opposite_trend_vetoes(spark):
 
 def test_strike_grids_names_and_lot_sizes(spark):
     spots = [1000.0, 1000.01, 2000.0, 2000.01, 1025.0, 1075.0]
-    others = [{"symbol": "^NSEI", "spot": 24025.0}, {"symbol": "^NSEBANK", "spot": 950.0}, {"symbol": "XNS.NS", "prob_up": 0.1}]
+    others = [
+        {"symbol": "^NSEI", "spot": 24025.0},
+        {"symbol": "^NSEBANK", "spot": 950.0},
+        {"symbol": "XNS.NS", "prob_up": 0.1},
+    ]
     rows = judged(spark, *({"spot": spot} for spot in spots), *others)
     assert listed(rows, "ticker", "strike_step", "contract", "lot_size") == [
         ("SBIN", 10, "1000 CE", 1500),
@@ -65,7 +71,9 @@ def test_ranking_uses_the_published_confidence_and_then_universe_order(spark):
     first = judged(spark, {"symbol": "OTHER", "prob_up": 0.5844}, {"symbol": "ITC.NS", "prob_up": 0.5844})
     second = judged(spark, {"symbol": "SBIN.NS", "prob_up": 0.5841}, {"symbol": "TCS.NS", "prob_up": 0.3})
     ranked = rank_signals(combine_signals(to_signals(first), to_signals(second))).orderBy("signal_rank").collect()
-    assert [(row.ticker, row.confidence) for row in ranked] == [("TCS", 70.0), ("SBIN", 58.4), ("ITC", 58.4), ("OTHER", 58.4)]
+    assert [(row.ticker, row.confidence) for row in ranked] == [
+        ("TCS", 70.0), ("SBIN", 58.4), ("ITC", 58.4), ("OTHER", 58.4)
+    ]
 
 
 def test_an_exit_is_found_in_a_session_of_very_many_bars(spark):

@@ -120,12 +120,16 @@ def test_watermarked_bars_are_emitted_once_they_are_closed(spark, tiny_dir, tmp_
 def test_a_feature_refresh_resumes_without_the_old_history(spark, tmp_path):
     series = [*bars_of("BUSY", trending_closes(750, 1)), *bars_of("THIN", trending_closes(750, 2))[::9]]
     cut, long_ago = OPENING + timedelta(days=9), OPENING + timedelta(days=4)
-    vol_index = table(spark, "vol_index", [(1, OPENING, 14.0), (2, long_ago, None), (3, cut + timedelta(hours=1), 15.0)])
+    vol_index = table(
+        spark, "vol_index", [(1, OPENING, 14.0), (2, long_ago, None), (3, cut + timedelta(hours=1), 15.0)]
+    )
     history, store = BarHistory(spark, str(tmp_path)), FeatureStore(str(tmp_path), vol_index)
     store.build(table(spark, "bars", [bar for bar in series if bar[1] < cut]))
     history.seed(table(spark, "bars", [bar for bar in series if long_ago <= bar[1] < cut]))
 
-    arrivals = [(number, bar[0], str(bar[1]), None, *bar[2:], cut) for number, bar in enumerate(series) if bar[1] >= cut]
+    arrivals = [
+        (number, bar[0], str(bar[1]), None, *bar[2:], cut) for number, bar in enumerate(series) if bar[1] >= cut
+    ]
     downloads = Intake(spark, str(tmp_path)).screen(table(spark, "raw_bars", arrivals))
     history.merge(downloads)
     expected = build_features(table(spark, "bars", series), vol_index).toArrow()

@@ -17,7 +17,9 @@ KEY = ["symbol", "ts"]
 
 def rows(spark, *entries: tuple[str, int, int]):
     """Rows given as symbol, day number and version."""
-    return spark.createDataFrame([(symbol, OPENING + timedelta(days=day), version) for symbol, day, version in entries], SCHEMA)
+    return spark.createDataFrame(
+        [(symbol, OPENING + timedelta(days=day), version) for symbol, day, version in entries], SCHEMA
+    )
 
 
 def content(stored: StoredTable) -> list[tuple[str, int, int]]:
@@ -26,7 +28,9 @@ def content(stored: StoredTable) -> list[tuple[str, int, int]]:
 
 @pytest.fixture
 def stored(spark, tmp_path) -> StoredTable:
-    return StoredTable(spark, str(tmp_path / "table"), SCHEMA).replace(rows(spark, ("A", 0, 5), ("B", 0, 5), ("A", 1, 5)))
+    return StoredTable(spark, str(tmp_path / "table"), SCHEMA).replace(
+        rows(spark, ("A", 0, 5), ("B", 0, 5), ("A", 1, 5))
+    )
 
 
 def test_an_unwritten_table_is_empty(spark, tmp_path):
