@@ -21,13 +21,14 @@ from strikeline.sources.inputs import Market
 from strikeline.sources.provider import LAYOUTS, read_provider_files
 from strikeline.sources.schemas import TABLES
 from strikeline.sources.tables import StoredTable
-from strikeline.streaming.bars import IndexAlignment, NewestBars, TickBars
+from strikeline.streaming.bars import ClosedBars, IndexAlignment, NewestBars, TickBars
 from strikeline.streaming.indicators import BarScoring, CurrentIndicators
 from strikeline.streaming.signals import BoardStatus, LiveSignals, SignalRefresh
 
 STREAM_JOBS = {
     "refresh": SignalRefresh,
     "tick-bars": TickBars,
+    "closed-bars": ClosedBars,
     "newest-bars": NewestBars,
     "index-alignment": IndexAlignment,
     "indicators": CurrentIndicators,

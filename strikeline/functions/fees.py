@@ -11,13 +11,15 @@ from strikeline.config import TradeConfig
 Amount = TypeVar("Amount", Column, float)
 
 
-def round_trip(bought: Amount, config: TradeConfig = TradeConfig()) -> dict[str, Amount | float]:
-    """Itemise a trade that buys for ``bought`` and sells at the target move.
+def round_trip(
+    bought: Amount, config: TradeConfig = TradeConfig(), sold: Amount | None = None
+) -> dict[str, Amount | float]:
+    """Itemise a trade that buys for ``bought`` and sells for ``sold``, by default at the target move.
 
     Works on columns and on plain numbers alike, so sizing derives its constants from the same lines.
     """
     fees = config.fees
-    sold = bought * (1.0 + config.target_move)
+    sold = bought * (1.0 + config.target_move) if sold is None else sold
     turnover = bought + sold
     exchange_fee = turnover * fees.exchange_rate
     regulator_fee = turnover * fees.regulator_rate
@@ -40,12 +42,8 @@ def round_trip(bought: Amount, config: TradeConfig = TradeConfig()) -> dict[str,
     }
 
 
-def capital_for_goal(config: TradeConfig = TradeConfig()) -> float:
-    """The outlay whose net profit equals the goal. Net profit is linear in the outlay, so no search is needed.
-
-    Where charges eat the whole move, buying more never helps, and the answer is the smallest outlay, 0.
-    """
+def fee_line(config: TradeConfig = TradeConfig()) -> tuple[float, float]:
+    """The charges of a trade that reaches its target, as a fixed part and a rate on the outlay."""
     probe = 1e6
-    at_zero = round_trip(0.0, config)["net_profit"]
-    margin = (round_trip(probe, config)["net_profit"] - at_zero) / probe
-    return (config.profit_goal - at_zero) / margin if margin > 0 else 0.0
+    fixed = round_trip(0.0, config)["total_fees"]
+    return fixed, (round_trip(probe, config)["total_fees"] - fixed) / probe

@@ -48,11 +48,16 @@ def asof_join(
     )
     sized_by = left.select(*by).union((right if right_sized_by is None else right_sized_by).select(*by))
     merged = questions.unionByName(answers, allowMissingColumns=True)
-    series = Series.of(merged, by, [on, "_is_left", "_tie"], sized_by=sized_by)
+    series = Series.of(merged, by, [on, "_is_left", "_tie"], sized_by=sized_by, condense=_without_right_copies)
     carried = series.with_scans(_match=LastBefore(F.col("_offered"))).df
     return carried.where(F.col("_is_left")).select(*left.columns, "_match.*")
 
 
+def _without_right_copies(merged: DataFrame) -> DataFrame:
+    is_left = F.col("_is_left")
+    return merged.where(is_left).unionByName(merged.where(~is_left).distinct())
+
+
 def _reading_columns() -> list[Column]:
     return [F.col("ts").alias("vix_ts"), F.col("seq").alias("vix_seq"), finite_or_null("vix_close").alias("vix_close")]
 

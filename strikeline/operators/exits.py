@@ -1,15 +1,16 @@
-"""How a signal's option fared for the rest of its session."""
+"""How a signal's option fared for the rest of its session, and what trading it would have earned."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikeline.cluster import checkpoint
 from strikeline.config import TradeConfig
 from strikeline.functions.clock import session_of
+from strikeline.functions.fees import round_trip
 from strikeline.operators.pricing import model_distances, option_terms, quote, with_standard_terms
 from strikeline.operators.scans import PeriodSum
 from strikeline.operators.series import Series
@@ -20,6 +21,9 @@ _PAGE_BARS = 512
 # Signals that agree in these columns hold the same option, whichever desks they belong to.
 _POSITION = ["symbol", "ts", "option_type"]
 
+# What following a signal to its exit needs to know of it.
+HELD_COLUMNS = (*_POSITION, "strike", "sigma", "premium", "required_qty")
+
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once inside a lambda, where no projection can name it."""
@@ -80,3 +84,29 @@ def with_exit(signals: DataFrame, bars: Series, config: TradeConfig = TradeConfi
     exits = walks.groupBy(*_POSITION).agg(in_order.alias("walks")).select(*_POSITION, F.inline(F.array(whole_walk)))
     ended = exits.fillna({"outcome": "session_end"})
     return signals.join(ended, _POSITION, "left").fillna({"outcome": "no_bars", "bars_held": 0})
+
+
+def realized_totals(closed: DataFrame, keys: Sequence[Column | str], config: TradeConfig = TradeConfig()) -> DataFrame:
+    """Total the trades of ``with_exit``, each bought in its planned size and sold at its exit premium.
+
+    A signal on a session's last bar cannot be closed and is no trade.
+    """
+    quantity = F.col("required_qty")
+    items = round_trip(F.col("premium") * quantity, config, sold=F.col("exit_premium") * quantity)
+    trades = closed.where(F.col("outcome") != "no_bars").groupBy(*keys)
+    return trades.agg(
+        F.count("*").alias("n_trades"),
+        F.count_if(F.col("outcome") == "target").alias("n_targets"),
+        F.count_if(F.col("outcome") == "stop").alias("n_stops"),
+        *(F.sum(items[name]).alias(name) for name in ("buy_turnover", "total_fees", "net_profit")),
+    )
+
+
+def profit_curve(closed: DataFrame, config: TradeConfig = TradeConfig()) -> DataFrame:
+    """Each desk's realised totals per session, its ``cumulative_profit``, and the ``drawdown`` from its best."""
+    daily = realized_totals(closed, ["desk_id", session_of().alias("session")], config)
+    # A desk has one row per session here, so the calendar bounds this window.
+    so_far = Window.partitionBy("desk_id").orderBy("session")
+    peak = F.greatest(F.max("cumulative_profit").over(so_far), F.lit(0.0))
+    cumulated = daily.withColumn("cumulative_profit", F.sum("net_profit").over(so_far))
+    return cumulated.withColumn("drawdown", peak - F.col("cumulative_profit"))

@@ -13,6 +13,7 @@ from strikeline.functions.numeric import all_of, fails, is_finite
 from strikeline.operators import indicators
 from strikeline.operators.asof import with_vol_index
 from strikeline.operators.bars import bar_series, is_valid_bar
+from strikeline.operators.frames import lead
 from strikeline.operators.indicators import Indicator, with_indicators
 from strikeline.operators.rows import latest_per_key
 from strikeline.operators.series import Series
@@ -86,10 +87,10 @@ def last_rows(numbered: DataFrame, config: FeatureConfig = FeatureConfig()) -> D
 
 def newest_features(bars: DataFrame, vol_index: DataFrame, config: FeatureConfig = FeatureConfig()) -> DataFrame:
     """Each symbol's features at its newest bar that has them all, and how many ``bars_behind`` that is."""
-    complete = with_features(bar_series(bars), vol_index, config=config).numbered().where(has_features())
+    complete = with_features(bar_series(bars).numbered(), vol_index, config=config).where(has_features())
+    newest = complete.with_frames(next_ts=lead("ts")).where(F.col("next_ts").isNull())
     behind = (F.col("series_rows") - F.col("position") - 1).alias("bars_behind")
-    rows = complete.select("symbol", "ts", F.col("close").alias("spot"), *MODEL_FEATURES, behind)
-    return latest_per_key(rows, ["symbol"], ["ts"])
+    return newest.select("symbol", "ts", F.col("close").alias("spot"), *MODEL_FEATURES, behind)
 
 
 def drop_report(bars: DataFrame, vol_index: DataFrame, config: FeatureConfig = FeatureConfig()) -> DataFrame:

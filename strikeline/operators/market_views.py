@@ -39,11 +39,12 @@ def timeframe_trend(bars: DataFrame, span: int = 12) -> DataFrame:
 
     ``hour_ema`` and ``day_ema`` end at the bucket before the bar's own, which is still forming.
     """
-    fine = bar_series(bars).df
+    fine = valid_bars(bars)
+    # Copies of a bar cannot change which close is a bucket's last.
     closes = checkpoint(roll_up(fine).select("symbol", "grain", "ts", "close"))
     averaged = with_indicators(Series.of(closes, ["symbol", "grain"]), indicators.ewma("ema", "close", span=span))
     settled = averaged.with_frames(settled=lag("ema")).df
-    rows = fine.withColumns(coarse_buckets())
+    rows = fine.select("symbol", "ts", "close").distinct().withColumns(coarse_buckets())
     for grain in coarse_buckets():
         averages = settled.where(F.col("grain") == grain)
         averages = averages.select("symbol", F.col("ts").alias(grain), F.col("settled").alias(f"{grain}_ema"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strikeline.config import TradeConfig
 from strikeline.functions.black_scholes import Option
-from strikeline.functions.calls import CALL, PUT
+from strikeline.functions.calls import CALL
 from strikeline.functions.numeric import all_of, fails, is_finite, is_positive
 from strikeline.operators.rows import keep_rows
 
@@ -71,22 +71,27 @@ def price_options(contracts: DataFrame, floor: float = TradeConfig.premium_floor
 
 def price_both_sides(rows: DataFrame, config: TradeConfig = TradeConfig()) -> DataFrame:
     """Add ``call_premium`` and ``put_premium`` on the standard terms to rows of spot, strike and sigma."""
-    rows = with_standard_terms(rows, config)
-    for option_type, name in ((CALL, "call_premium"), (PUT, "put_premium")):
-        priced = price_options(rows.withColumn("option_type", F.lit(option_type)), config.premium_floor)
-        rows = priced.withColumnRenamed("premium", name)
-    return rows.drop("option_type", "basis")
+    call, put = (option_terms()._replace(side=F.lit(side)) for side in (1.0, -1.0))
+    call_value = F.col("_call_value")
+    # Put-call parity saves a second evaluation, which would make the generated code too long to be compiled.
+    put_value = call_value - put.spot + put.strike * F.exp(-put.rate * put.years)
+    premiums = {
+        "call_premium": quote(call, call_value, config.premium_floor)["premium"],
+        "put_premium": quote(put, put_value, config.premium_floor)["premium"],
+    }
+    valued = _with_model_value(with_standard_terms(rows, config), "_call_value", call)
+    return valued.withColumns(premiums).drop("_call_value")
 
 
 def _solve_for(term: str, option: Option, goal: Column, cheap: Column, dear: Column) -> Column:
-    """The value of one of the option's terms, between ``cheap`` and ``dear``, at which it is worth ``goal``.
+    """Find the value of one of the option's terms, between ``cheap`` and ``dear``, at which it is worth ``goal``.
 
-    Null if the goal is null or out of that reach. A column expression cannot loop in compiled code, so
-    this bisects whole Arrow batches at once.
+    Gives a struct of the ``root``, null if there is none, and the option's worth at the two ends, ``least``
+    and ``most``. A column expression cannot loop in compiled code, so this bisects whole Arrow batches.
     """
 
-    @F.pandas_udf("double")
-    def bisect(*columns: pd.Series) -> pd.Series:
+    @F.pandas_udf("root double, least double, most double")
+    def bisect(*columns: pd.Series) -> pd.DataFrame:
         wanted, below, above, *terms = (column.to_numpy(np.float64) for column in columns)
         given = Option(*terms)
 
@@ -95,12 +100,13 @@ def _solve_for(term: str, option: Option, goal: Column, cheap: Column, dear: Col
             return tried.value_at(*tried.distances(np), np)
 
         with np.errstate(all="ignore"):
-            reachable = (worth(below) <= wanted) & (wanted <= worth(above))
+            least, most = worth(below), worth(above)
             for _ in range(_HALVINGS):
                 middle = (below + above) / 2
                 short = worth(middle) < wanted
                 below, above = np.where(short, middle, below), np.where(short, above, middle)
-            return pd.Series((below + above) / 2).where(reachable)
+            root = np.where((least <= wanted) & (wanted <= most), (below + above) / 2, np.nan)
+        return pd.DataFrame({"root": root, "least": least, "most": most})
 
     return bisect(goal, cheap, dear, *option)
 
@@ -114,20 +120,19 @@ def with_implied_volatility(
     volatility, and is reported as ``too_low`` or ``too_high``.
     """
     option, price = option_terms(), F.col("market_premium")
-    rows = _with_model_value(contracts, "_least", option._replace(sigma=F.lit(lowest)))
-    rows = _with_model_value(rows, "_most", option._replace(sigma=F.lit(highest)))
+    sound = all_of(*map(is_positive, (option.spot, option.strike, option.years, price)), is_finite(option.rate))
     status = (
-        F.when(fails(is_positive(price) & is_finite("_least")), "invalid")
-        .when(price <= F.col("_least") + margin, "too_low")
-        .when(price >= F.col("_most") - margin, "too_high")
+        F.when(fails(sound & is_finite("_search.least")), "invalid")
+        .when(price <= F.col("_search.least") + margin, "too_low")
+        .when(price >= F.col("_search.most") - margin, "too_high")
         .otherwise("solved")
     )
-    goal = F.when(F.col("status") == "solved", price)
     return (
-        rows.withColumn("status", status)
-        .withColumn("implied_vol", _solve_for("sigma", option, goal, F.lit(lowest), F.lit(highest)))
-        .withColumn("vol_ratio", F.when(is_positive("sigma"), F.col("implied_vol") / F.col("sigma")))
-        .drop("_least", "_most")
+        contracts.withColumn("_search", _solve_for("sigma", option, price, F.lit(lowest), F.lit(highest)))
+        .withColumn("status", status)
+        .withColumn("implied_vol", F.when(F.col("status") == "solved", F.col("_search.root")))
+        .withColumn("vol_ratio", F.when(is_positive("sigma"), F.try_divide("implied_vol", "sigma")))
+        .drop("_search")
     )
 
 
@@ -142,7 +147,7 @@ def with_exit_spots(contracts: DataFrame, config: TradeConfig = TradeConfig(), r
     bracket = option.spot / towards_profit, option.spot * towards_profit
     return keep_rows(valued, is_finite(premium) & (premium >= config.premium_floor)).withColumns(
         {
-            "target_spot": _solve_for("spot", option, premium * (1.0 + config.target_move), *bracket),
-            "stop_spot": _solve_for("spot", option, premium * (1.0 - config.stop_move), *bracket),
+            "target_spot": _solve_for("spot", option, premium * (1.0 + config.target_move), *bracket)["root"],
+            "stop_spot": _solve_for("spot", option, premium * (1.0 - config.stop_move), *bracket)["root"],
         }
     )

@@ -67,6 +67,7 @@ class Series:
         *,
         distinct: bool = False,
         sized_by: DataFrame | None = None,
+        condense: Callable[[DataFrame], DataFrame] | None = None,
     ) -> Series:
         """Measure the series of ``df``, and cut those that exceed both a task's fair share and its limit.
 
@@ -74,6 +75,7 @@ class Series:
         :param order: ascending columns that are unique within a series.
         :param distinct: drop exact copies first.
         :param sized_by: a table that is cheaper to count and has at least as many rows per key.
+        :param condense: removes rows that make no difference from the long series, before they are cut.
         """
         if not keys:
             df, keys, sized_by = checkpoint(df.withColumn(_ONLY_KEY, F.lit(0))), [_ONLY_KEY], None
@@ -89,6 +91,7 @@ class Series:
             long, df = (join_null_safe(df, oversized, keys, how) for how in ("inner", "left_anti"))
             # No cut can divide a crowd of copies, but an aggregate merges them before they are shuffled.
             long = long.distinct() if distinct else long
+            long = condense(long) if condense else long
             chunked.append(ChunkedRows.cut(long, ordering, math.ceil(limit / _CHUNKS_PER_TASK), n_tasks))
         whole = _WholeRows(df.repartition(n_tasks, *keys), ordering)
         return cls((whole.without_copies() if distinct else whole, *chunked), extent)

@@ -6,17 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strikeline.config import TradeConfig
-from strikeline.functions.fees import capital_for_goal, round_trip
+from strikeline.functions.fees import fee_line, round_trip
 from strikeline.functions.numeric import is_positive
 
-# The plan's amounts, and the items of a round trip that they report.
-_PLAN_AMOUNTS = {
-    "capital_required": "buy_turnover",
-    "gross_profit": "gross_profit",
-    "total_taxes_fees": "total_fees",
-    "net_profit": "net_profit",
-}
-
 
 def with_trade_levels(options: DataFrame, config: TradeConfig = TradeConfig()) -> DataFrame:
     """Add entry, target and stop, each from the unrounded ``premium`` and shown to one decimal."""
@@ -35,22 +27,26 @@ def with_trade_costs(trades: DataFrame, config: TradeConfig = TradeConfig()) ->
 def size_positions(options: DataFrame, config: TradeConfig = TradeConfig()) -> DataFrame:
     """Add the plan with the fewest lots whose net profit reaches the goal; all null if there is none.
 
-    Takes ``premium`` and ``lot_size``. The number of lots comes from a division. Where that lands on a
-    whole number, floating point could tip it either way, so the nearest one is tested on the itemised charges.
+    Takes ``premium`` and ``lot_size``. Net profit is linear in the outlay, so a division replaces a search.
+    Floating point could tip a quotient that is a whole number either way, so the nearest one is tested.
     """
     premium, lot_size = F.col("premium"), F.col("lot_size")
+    fixed_fees, fee_rate = fee_line(config)
+    margin = config.target_move - fee_rate
+    # Where charges eat the whole move, buying more never helps and only one lot is worth testing.
+    outlay = (config.profit_goal + fixed_fees) / margin if margin > 0 else 0.0
 
-    def items(lots: Column) -> dict[str, Column]:
-        return round_trip(premium * (lots.cast("double") * lot_size), config)
+    def plan(lots: Column) -> dict[str, Column]:
+        bought = premium * (lots.cast("double") * lot_size)
+        gross, fees = bought * (1.0 + config.target_move) - bought, bought * fee_rate + fixed_fees
+        return {"capital_required": bought, "gross_profit": gross, "total_taxes_fees": fees, "net_profit": gross - fees}
 
-    exact = F.try_divide(F.lit(capital_for_goal(config)), premium * lot_size)
-    nearest = F.when(is_positive(premium) & (lot_size > 0), F.greatest(F.rint(exact), F.lit(1.0)))
-    tried = F.col("_nearest")
-    enough = F.nanvl(items(tried)["net_profit"], F.lit(None)) >= config.profit_goal
-    lots = F.when(enough, tried).when(exact > 0.5, tried + 1)
-    required = F.col("required_lots")
-    chosen = items(required)
-    amounts = {name: F.bround(chosen[item], 2) for name, item in _PLAN_AMOUNTS.items()}
+    exact = F.try_divide(F.lit(outlay), premium * lot_size)
+    nearest = F.when(is_positive(premium * lot_size) & (lot_size > 0), F.greatest(F.rint(exact), F.lit(1.0)))
+    tried, required = F.col("_nearest"), F.col("required_lots")
+    enough = F.nanvl(plan(tried)["net_profit"], F.lit(None)) >= config.profit_goal
+    lots = F.when(enough, tried).otherwise(tried + 1 if outlay > 0 else None)
+    amounts = {name: F.bround(amount, 2) for name, amount in plan(required).items()}
     return (
         options.withColumn("_nearest", nearest)
         .withColumn("_lots", lots)

@@ -9,7 +9,7 @@ from strikeline.cluster import new_work_folder
 from strikeline.functions.calls import against_trend
 from strikeline.operators import episodes, forecast_quality, indicators, signals
 from strikeline.operators.bars import bar_series, valid_bars
-from strikeline.operators.exits import with_exit
+from strikeline.operators.exits import HELD_COLUMNS, profit_curve, with_exit
 from strikeline.operators.universe import with_contract
 from strikeline.sources.inputs import read_table, read_tables
 from strikeline.sources.schemas import BAR_KEY, SIGNAL_COLUMNS
@@ -27,6 +27,12 @@ def _checked_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_quality.with_outcome(*read_tables(spark, data_dir, "scores", "bars"))
 
 
+def _closed_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    passed = signals.passed(signals.judge_scores(*_gate_inputs(spark, data_dir)))
+    bars = bar_series(read_table(spark, data_dir, "bars"))
+    return with_exit(passed.select("score_id", "desk_id", *HELD_COLUMNS), bars)
+
+
 def direction_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecasts outside the noise band, as a direction and a confidence."""
     calls = signals.directional_calls(read_table(spark, data_dir, "scores"))
@@ -66,11 +72,13 @@ def gate_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_exit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each signal's option reached its target or its stop first before the session ended."""
-    passed = signals.passed(signals.judge_scores(*_gate_inputs(spark, data_dir)))
-    held = passed.select("score_id", *BAR_KEY, "option_type", "strike", "sigma", "premium")
-    closed = with_exit(held, bar_series(read_table(spark, data_dir, "bars")))
-    entry_premium = F.col("premium").alias("entry_premium")
-    return closed.select("score_id", entry_premium, "outcome", "exit_ts", "exit_premium", "bars_held")
+    closed = _closed_signals(spark, data_dir).withColumnRenamed("premium", "entry_premium")
+    return closed.select("score_id", "entry_premium", "outcome", "exit_ts", "exit_premium", "bars_held")
+
+
+def desk_profit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each desk would have earned per session, after charges, by trading all its signals to their exits."""
+    return profit_curve(_closed_signals(spark, data_dir))
 
 
 def direction_streaks(spark: SparkSession, data_dir: str) -> DataFrame:

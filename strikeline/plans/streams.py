@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strikeline.cluster import new_work_folder
-from strikeline.streaming.bars import IndexAlignment, NewestBars, TickBars
+from strikeline.streaming.bars import ClosedBars, IndexAlignment, NewestBars, TickBars
 from strikeline.streaming.indicators import BarScoring, CurrentIndicators
 from strikeline.streaming.runner import StreamJob
 from strikeline.streaming.signals import BoardStatus, LiveSignals, SignalRefresh
@@ -29,6 +29,11 @@ def stream_tick_bars(spark: SparkSession, data_dir: str, output_dir: str | None
     return _catch_up(TickBars, spark, data_dir, output_dir)
 
 
+def stream_closed_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each five-minute bar once, when a ten-minute watermark on the prints has passed its end."""
+    return _catch_up(ClosedBars, spark, data_dir, output_dir)
+
+
 def stream_bar_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the newest good version of every bar from a stream of downloads."""
     return _catch_up(NewestBars, spark, data_dir, output_dir)

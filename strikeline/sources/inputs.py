@@ -31,7 +31,7 @@ STANDARD_UNIVERSE = (
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet").select(TABLES[name].names)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -55,7 +55,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     """One input table as a stream of its files. A backlog is worked off ``batch_bytes`` at a time."""
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
     # A file stream accepts a single file only through a pattern; this one matches just the table.
-    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+    return reader.parquet(f"{data_dir}/{{{name}}}.parquet").select(TABLES[name].names)
 
 
 def scan_bars(

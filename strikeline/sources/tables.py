@@ -88,7 +88,7 @@ class StoredTable:
     def matching(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The stored rows that share a key with any of ``rows``, read from just their partitions."""
         touched = self.rows_per_partition(rows)
-        keys = broadcast_if_small(rows.select(*key), sum(touched.values()))
+        keys = broadcast_if_small(rows.select(*key).distinct(), sum(touched.values()))
         return self.read(touched).join(keys, list(key), "left_semi")
 
     def replace(self, rows: DataFrame) -> StoredTable:
@@ -126,7 +126,7 @@ class StoredTable:
             self._overwrite_partitions(rows)
             return
         stored = self.read(at_risk)
-        keys = broadcast_if_small(changed.select(*key), sum(touched.values()))
+        keys = broadcast_if_small(changed.select(*key).distinct(), sum(touched.values()))
         if newest_by:
             rows = latest_per_key(stored.join(keys, list(key), "left_semi").unionByName(rows), key, newest_by)
         stored.join(keys, list(key), "left_anti").unionByName(rows).write.mode("overwrite").parquet(self._staged_rows)

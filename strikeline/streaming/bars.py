@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from strikeline.cluster import checkpoint
 from strikeline.functions.clock import BAR_MINUTES, bucket_start, minutes, session_of, time_literal
@@ -31,6 +32,25 @@ def closed_bars(tick_stream: DataFrame, lateness: str = "10 minutes", bar_minute
     return bars.withColumn("ts", time_literal(datetime(1970, 1, 1)) + minutes(F.unix_seconds("ts") / 60))
 
 
+class ClosedBars(StreamJob):
+    """Five-minute bars from a feed of prints that is read in order, stored once the watermark closes them."""
+
+    input_table = "ticks"
+
+    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+        super().__init__(spark, output_dir)
+        self._bars = StoredTable(spark, f"{output_dir}/bars", TICK_BAR)
+
+    def start(self, stream: DataFrame, every: str | None = "5 minutes") -> StreamingQuery:
+        return super().start(closed_bars(stream), every)
+
+    def apply(self, batch: DataFrame) -> None:
+        self._bars.upsert(checkpoint(batch), BAR_KEY)
+
+    def result(self) -> DataFrame:
+        return self._bars.read()
+
+
 class TickBars(StreamJob):
     """Five-minute bars from prints. A print is late by its own ``received_at``, never by when it is read.
 

@@ -175,9 +175,8 @@ def _signal_snapshots() -> list[tuple]:
     bodies += [document({}, signal(None), signal("FLAT", direction=None, execution_plan=None), signal("UNKNOWN"))]
     stamps = ["2025-02-30 10:00 IST", "2025-11-04 10:02", "2025-11-04 10:02 IST\n", "2025-03-09 02:15 IST"]
     bodies += [document(signal("FLAT", confidence=53.9), stamp=stamp) for stamp in (*stamps, "2025-11-04 10:02 IST")]
-    rows = [(1, body) for body in bodies * 4] + [
-        (2, "oops"), (3, full), (3, "{"), (4, full), (4, "{}"), (5, bodies[19])
-    ]
+    rows = [(1, body) for body in bodies * 4]
+    rows += [(2, "oops"), (3, full), (3, "{"), (4, full), (4, "{}"), (5, bodies[19])]
     return [(snapshot_id, *row) for snapshot_id, row in enumerate(rows)] * 2
 
 

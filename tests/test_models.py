@@ -15,8 +15,18 @@ from strikeline.models.scoring import score
 from strikeline.models.splits import TEST, TRAIN, part
 from strikeline.models.storage import load_models, tree_nodes
 from strikeline.models.training import fit_models
-from strikeline.plans.models import pooled_model_scores
-from tests.support import assert_same_rows, frame, mean_log_loss, pairwise_auc
+from strikeline.plans.models import holdout_scores, pooled_model_scores, strategy_backtest
+from strikeline.plans.sql import statement
+from tests.support import (
+    add_file,
+    arrow_table,
+    assert_same_rows,
+    frame,
+    mean_log_loss,
+    pairwise_auc,
+    read_input,
+    run_sql,
+)
 
 QUICK = ModelConfig(n_trees=30)
 
@@ -129,9 +139,8 @@ def test_walk_forward_scores_each_period_from_its_past(rows, scored):
     last, earlier = folds[folds["fold"] == 3], folds[folds["fold"] < 3]
     assert (last["prob_up"] == last["prob_up_final"]).all()
     # The final models have seen the earlier periods, so only a leak could let the folds match them there.
-    assert 0.55 < pairwise_auc(earlier["prob_up"], earlier["target"]) < pairwise_auc(
-        earlier["prob_up_final"], earlier["target"]
-    )
+    honest, with_hindsight = (pairwise_auc(earlier[name], earlier["target"]) for name in ("prob_up", "prob_up_final"))
+    assert 0.55 < honest < with_hindsight
 
 
 def test_settings_search_validates_inside_the_training_rows(rows):
@@ -183,3 +192,17 @@ def test_pooled_model_scores_the_later_rows_of_all_symbols(spark, small_dir, row
     assert pairwise_auc(scored["prob_up"], scored["target"]) > 0.6
     [model] = load_models(spark, str(tmp_path / "pooled_model"), "pool").collect()
     assert len(model.leaf_value) == 200 * 16 and model.train_end == times[len(times) * 85 // 100 - 1]
+
+
+def test_backtest_equals_the_sql_given_the_same_scores(spark, tiny_dir, tmp_path):
+    forecasts = holdout_scores(spark, tiny_dir).collect()
+    symbols = sorted({row.symbol for row in forecasts})
+    scores = [(n, symbols.index(row.symbol), row.symbol, row.ts, row.prob_up) for n, row in enumerate(forecasts)]
+    add_file(tmp_path, "scores", arrow_table("scores", scores))
+    for name in ("bars", "vol_index", "instruments"):
+        add_file(tmp_path, name, read_input(tiny_dir, name))
+
+    actual = frame(strategy_backtest(spark, tiny_dir), "symbol").set_index("symbol")
+    expected = frame(run_sql(tmp_path, statement("desk_profit_curve"))).groupby("desk_id")[list(actual)].sum()
+    assert list(actual.index) == [symbols[desk] for desk in expected.index] != []
+    np.testing.assert_allclose(actual, expected, rtol=1e-9)

@@ -128,7 +128,6 @@ def test_index_match_takes_the_last_correction_and_keeps_a_null(spark, unit):
 
 
 def test_an_empty_index_matches_nothing(spark):
-    [row] = with_vol_index(
-        table(spark, "bars", [("A", OPENING, *[1.0] * 4, 1)]), table(spark, "vol_index", [])
-    ).collect()
+    bars = table(spark, "bars", [("A", OPENING, *[1.0] * 4, 1)])
+    [row] = with_vol_index(bars, table(spark, "vol_index", [])).collect()
     assert (row.vix_ts, row.vix_seq, row.vix_close) == (None, None, None)

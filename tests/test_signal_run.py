@@ -114,8 +114,7 @@ def test_backfill_sees_only_the_past_and_goes_on_with_unfinished_runs(spark, dat
 
     assert {path: path.stat().st_mtime_ns for path in finished} == finished
     assert sorted(last.decisions().collect()) == sorted(output.decisions().collect())
-    assert {
-        row.status for row in before_index.decisions().collect()
-    } == {"no_data"} and before_index.signals().isEmpty()
+    assert {row.status for row in before_index.decisions().collect()} == {"no_data"}
+    assert before_index.signals().isEmpty()
     [walk] = midway.decisions().where(F.col("symbol") == WALKS[1]).collect()
     assert (walk.as_of, walk.n_bars, walk.ts) == (TIMES[199], 200, TIMES[196])

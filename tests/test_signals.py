@@ -28,9 +28,8 @@ def listed(rows, *columns: str) -> list:
 
 def test_both_edges_of_the_noise_band_are_calls(spark):
     forecasts = [{"prob_up": prob_up} for prob_up in (0.46, 0.4601, 0.5399, 0.54)]
-    assert listed(
-        to_signals(judged(spark, *forecasts)), "direction", "confidence"
-    ) == [("BEARISH", 54.0), ("BULLISH", 54.0)]
+    signals = to_signals(judged(spark, *forecasts))
+    assert listed(signals, "direction", "confidence") == [("BEARISH", 54.0), ("BULLISH", 54.0)]
     wider = TradeConfig(bearish_at=0.45, bullish_at=0.55)
     assert listed(judged(spark, *forecasts, config=wider), "status") == ["noise_band"] * 4
 

@@ -69,9 +69,8 @@ def test_a_document_round_trips_and_is_replaced_even_by_an_empty_one(spark, tmp_
     write_snapshot(signals, str(path), datetime(2025, 11, 3, 3, 45, 59, tzinfo=UTC))
     assert json.loads(path.read_bytes()) == {"meta": {"timestamp_ist": "2025-11-03 09:15 IST"}, "signals": published}
     back = flatten(parse_documents(read_snapshots(spark, str(path)))).withColumnRenamed("position", "signal_rank")
-    assert sorted(
-        back.select(*signals.columns, "run_ts").collect()
-    ) == sorted((*row, OPENING) for row in signals.collect())
+    expected = sorted((*row, OPENING) for row in signals.collect())
+    assert sorted(back.select(*signals.columns, "run_ts").collect()) == expected
 
     write_snapshot(signals.where("false"), str(path), OPENING + timedelta(minutes=5))
     [empty] = read_snapshots(spark, str(path)).collect()

@@ -26,9 +26,10 @@ from strikeline.models.storage import load_models
 from strikeline.operators.bars import bar_series, newest_time
 from strikeline.operators.features import build_features, has_features, with_features
 from strikeline.plans.sql import statement
-from strikeline.sources.inputs import Market, stream_table
+from strikeline.plans.streams import stream_closed_bars
+from strikeline.sources.inputs import Market
 from strikeline.sources.schemas import TABLES
-from strikeline.streaming.bars import IndexAlignment, NewestBars, TickBars, closed_bars
+from strikeline.streaming.bars import IndexAlignment, NewestBars, TickBars
 from strikeline.streaming.indicators import BarScoring, CurrentIndicators
 from strikeline.streaming.runner import StreamJob
 from strikeline.streaming.signals import BoardStatus, LiveSignals, SignalRefresh
@@ -110,11 +111,11 @@ def test_streamed_scores_equal_the_stored_models_on_the_final_features(spark, aw
 
 
 def test_watermarked_bars_are_emitted_once_they_are_closed(spark, tiny_dir, tmp_path):
-    writer = closed_bars(stream_table(spark, tiny_dir, "ticks")).writeStream.trigger(availableNow=True)
-    writer.start(str(tmp_path / "bars"), checkpointLocation=str(tmp_path / "progress")).awaitTermination()
-    watermark = f"(SELECT max(ts) - INTERVAL 10 MINUTE FROM ({statement('valid_ticks')}))"
-    closed = f"SELECT * FROM ({statement('ticks_to_bars')}) WHERE ts + INTERVAL 5 MINUTE <= {watermark}"
-    assert_same_rows(spark.read.parquet(str(tmp_path / "bars")), run_sql(tiny_dir, closed))
+    ticks = read_input(tiny_dir, "ticks").sort_by("ts")
+    for arriving in (ticks[:2500], ticks[2490:]):
+        add_file(tmp_path, "ticks", arriving)
+        bars = stream_closed_bars(spark, str(tmp_path), str(tmp_path / "output"))
+    assert_same_rows(bars, run_sql(tiny_dir, statement("stream_closed_bars")))
 
 
 def test_a_feature_refresh_resumes_without_the_old_history(spark, tmp_path):
