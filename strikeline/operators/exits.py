@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,79 +11,81 @@ from strikeline.cluster import checkpoint
 from strikeline.config import TradeConfig
 from strikeline.functions.clock import session_of
 from strikeline.functions.fees import round_trip
-from strikeline.operators.pricing import model_distances, option_terms, quote, with_standard_terms
+from strikeline.operators.pricing import price_options, with_standard_terms
 from strikeline.operators.scans import PeriodSum
 from strikeline.operators.series import Series
 
-# The most bars packed into one row. A full day of five-minute bars fits a single page.
-_PAGE_BARS = 512
+# A session's bars are searched in pages of this many.
+_PAGE_BARS = 16
 
 # Signals that agree in these columns hold the same option, whichever desks they belong to.
 _POSITION = ["symbol", "ts", "option_type"]
+_TERMS = [*_POSITION, "strike", "sigma"]
 
 # What following a signal to its exit needs to know of it.
-HELD_COLUMNS = (*_POSITION, "strike", "sigma", "premium", "required_qty")
+HELD_COLUMNS = (*_TERMS, "premium", "required_qty")
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once inside a lambda, where no projection can name it."""
-    return F.transform(F.array(value), use)[0]
+def _repriced(rows: DataFrame, config: TradeConfig) -> DataFrame:
+    """Add the option's ``premium`` at the row's ``spot``, and the exit that it would ``trigger``, if any."""
+    premium, paid = F.col("premium"), F.col("paid")
+    trigger = F.when(premium >= paid * (1.0 + config.target_move), "target")
+    trigger = trigger.when(premium <= paid * (1.0 - config.stop_move), "stop")
+    return price_options(with_standard_terms(rows, config), config.premium_floor).withColumn("trigger", trigger)
 
 
-def _session_pages(bars: Series) -> DataFrame:
-    """Each session's times and closes in order, in lists of bounded length."""
-    numbered = bars.with_scans(_number=PeriodSum(F.lit(1), "session")).df
-    pages = numbered.groupBy("symbol", "session", F.floor(F.col("_number") / _PAGE_BARS).alias("page"))
-    return pages.agg(F.sort_array(F.collect_list(F.struct("ts", "close"))).alias("bars"))
+def _pages_to_read(positions: DataFrame, closes: DataFrame, config: TradeConfig) -> DataFrame:
+    """At most two rows per position: the ``page`` of its next bar, and the first later one that ends the trade.
 
-
-def _walk_page(config: TradeConfig) -> Column:
-    """Reprice the row's option bar by bar after its entry, and stop at the first that triggers an exit."""
-    entry = F.col("premium")
-
-    def reprice(close: Column) -> Column:
-        option = option_terms()._replace(spot=close)
-        value = _let(model_distances(option), lambda at: option.value_at(at["d1"], at["d2"]))
-        return _let(value, lambda worth: quote(option, worth, config.premium_floor)["premium"])
-
-    def visit(ts: Column, premium: Column, bars_held: Column) -> Column:
-        reached_target = premium >= entry * (1.0 + config.target_move)
-        reached_stop = premium <= entry * (1.0 - config.stop_move)
-        return F.struct(
-            F.when(reached_target, "target").when(reached_stop, "stop").alias("outcome"),
-            ts.alias("exit_ts"),
-            premium.alias("exit_premium"),
-            bars_held.alias("bars_held"),
-        )
-
-    def step(last: Column, bar: Column) -> Column:
-        moved_on = _let(reprice(bar["close"]), lambda premium: visit(bar["ts"], premium, last["bars_held"] + 1))
-        return F.when(last["outcome"].isNull() & (bar["ts"] > F.col("ts")), moved_on).otherwise(last)
-
-    return F.aggregate("bars", visit(F.lit(None).cast("timestamp_ntz"), F.lit(None).cast("double"), F.lit(0)), step)
+    A premium moves one way with the spot, so a page holds an exit exactly if its lowest or highest close is one.
+    """
+    pages = closes.groupBy("symbol", "session", "page").agg(
+        F.min("exit_ts").alias("first_ts"),
+        F.max("exit_ts").alias("last_ts"),
+        F.array(F.min("spot"), F.max("spot")).alias("extremes"),
+    )
+    ahead = positions.join(pages, ["symbol", "session"]).where(F.col("last_ts") > F.col("ts"))
+    tested = _repriced(ahead.withColumn("spot", F.explode("extremes")), config)
+    ends_trade = F.col("trigger").isNotNull() & (F.col("first_ts") > F.col("ts"))
+    final_page = F.coalesce(F.min(F.when(ends_trade, F.col("page"))), F.max("page"))
+    chosen = tested.groupBy(*positions.columns).agg(F.array_distinct(F.array(F.min("page"), final_page)).alias("page"))
+    return chosen.withColumn("page", F.explode("page"))
 
 
 def with_exit(signals: DataFrame, bars: Series, config: TradeConfig = TradeConfig()) -> DataFrame:
     """Add ``outcome``, ``exit_ts``, ``exit_premium`` and ``bars_held`` to unrounded signals.
 
     The outcome is ``target``, ``stop``, ``session_end``, or ``no_bars`` for a signal on a session's last
-    bar. Each distinct option is followed once, along its session's packed closes, so no rows are made
-    for pairs of a signal and a bar.
+    bar. Each distinct option is followed once, and meets the bars of just two pages instead of all later ones.
     """
     signals = checkpoint(signals)
-    positions = signals.select(*_POSITION, session_of().alias("session"), "strike", "sigma", "premium").distinct()
-    paged = with_standard_terms(positions.join(_session_pages(bars), ["symbol", "session"]), config)
-    walks = paged.select(*_POSITION, F.inline(F.array(_walk_page(config)))).where(F.col("bars_held") > 0)
-
-    def continued(so_far: Column, walk: Column) -> Column:
-        longer = walk.withField("bars_held", so_far["bars_held"] + walk["bars_held"])
-        return F.when(so_far["outcome"].isNull(), longer).otherwise(so_far)
-
-    in_order = F.sort_array(F.collect_list(F.struct("exit_ts", "outcome", "exit_premium", "bars_held")))
-    whole_walk = F.aggregate(F.slice("walks", 2, F.size("walks")), F.get("walks", 0), continued)
-    exits = walks.groupBy(*_POSITION).agg(in_order.alias("walks")).select(*_POSITION, F.inline(F.array(whole_walk)))
-    ended = exits.fillna({"outcome": "session_end"})
-    return signals.join(ended, _POSITION, "left").fillna({"outcome": "no_bars", "bars_held": 0})
+    positions = signals.select(*_TERMS, session_of().alias("session"), F.col("premium").alias("paid")).distinct()
+    number = F.col("number")
+    closes = bars.with_scans(number=PeriodSum(F.lit(1), "session")).select(
+        "symbol",
+        "session",
+        F.floor(number / _PAGE_BARS).alias("page"),
+        number,
+        F.col("ts").alias("exit_ts"),
+        F.col("close").alias("spot"),
+    )
+    closes = checkpoint(closes.join(positions, ["symbol", "session"], "left_semi"))
+
+    read = _pages_to_read(positions, closes, config).join(closes, ["symbol", "session", "page"])
+    triggered = F.when(F.col("trigger").isNotNull(), number)
+
+    def at_exit(column: str) -> Column:
+        return F.coalesce(F.min_by(column, triggered), F.max_by(column, number))
+
+    exits = _repriced(read.where(F.col("exit_ts") > F.col("ts")), config).groupBy(*_POSITION)
+    reached_target = F.min_by(F.col("trigger") == "target", triggered)
+    exits = exits.agg(
+        F.when(reached_target, "target").when(~reached_target, "stop").otherwise("session_end").alias("outcome"),
+        at_exit("exit_ts").alias("exit_ts"),
+        at_exit("premium").alias("exit_premium"),
+        (at_exit("number") - F.min(number) + 1).cast("int").alias("bars_held"),
+    )
+    return signals.join(exits, _POSITION, "left").fillna({"outcome": "no_bars", "bars_held": 0})
 
 
 def realized_totals(closed: DataFrame, keys: Sequence[Column | str], config: TradeConfig = TradeConfig()) -> DataFrame:

@@ -21,7 +21,7 @@ from strikeline.operators.rows import keep_rows
 _HALVINGS = 52
 
 
-def option_terms() -> Option:
+def _option_terms() -> Option:
     """The option that a row describes."""
     side = F.when(F.col("option_type") == CALL, 1.0).otherwise(-1.0)
     return Option(side, *map(F.col, ("spot", "strike", "time_to_expiry", "risk_free_rate", "sigma")))
@@ -34,7 +34,7 @@ def with_standard_terms(rows: DataFrame, config: TradeConfig = TradeConfig()) ->
     )
 
 
-def model_distances(option: Option) -> Column:
+def _model_distances(option: Option) -> Column:
     """A struct of ``d1`` and ``d2``; null where the model is undefined."""
     positive = all_of(*map(is_positive, (option.spot, option.strike, option.years, option.sigma)))
     d1, d2 = option.distances()
@@ -42,11 +42,11 @@ def model_distances(option: Option) -> Column:
 
 
 def _with_model_value(rows: DataFrame, name: str, option: Option) -> DataFrame:
-    staged = rows.withColumn("_distances", model_distances(option))
+    staged = rows.withColumn("_distances", _model_distances(option))
     return staged.withColumn(name, option.value_at(F.col("_distances.d1"), F.col("_distances.d2"))).drop("_distances")
 
 
-def quote(option: Option, model_value: Column, floor: float) -> dict[str, Column]:
+def _quote(option: Option, model_value: Column, floor: float) -> dict[str, Column]:
     """The ``premium`` to pay and its ``basis``: ``model``, ``floor``, ``intrinsic`` or ``invalid``.
 
     An option without time or volatility left is worth its intrinsic value, to which no floor applies.
@@ -64,20 +64,20 @@ def quote(option: Option, model_value: Column, floor: float) -> dict[str, Column
 
 def price_options(contracts: DataFrame, floor: float = TradeConfig.premium_floor) -> DataFrame:
     """Add each option's ``basis`` and unrounded ``premium``, which is null for invalid terms."""
-    option = option_terms()
+    option = _option_terms()
     valued = _with_model_value(contracts, "_value", option)
-    return valued.withColumns(quote(option, F.col("_value"), floor)).drop("_value")
+    return valued.withColumns(_quote(option, F.col("_value"), floor)).drop("_value")
 
 
 def price_both_sides(rows: DataFrame, config: TradeConfig = TradeConfig()) -> DataFrame:
     """Add ``call_premium`` and ``put_premium`` on the standard terms to rows of spot, strike and sigma."""
-    call, put = (option_terms()._replace(side=F.lit(side)) for side in (1.0, -1.0))
+    call, put = (_option_terms()._replace(side=F.lit(side)) for side in (1.0, -1.0))
     call_value = F.col("_call_value")
     # Put-call parity saves a second evaluation, which would make the generated code too long to be compiled.
     put_value = call_value - put.spot + put.strike * F.exp(-put.rate * put.years)
     premiums = {
-        "call_premium": quote(call, call_value, config.premium_floor)["premium"],
-        "put_premium": quote(put, put_value, config.premium_floor)["premium"],
+        "call_premium": _quote(call, call_value, config.premium_floor)["premium"],
+        "put_premium": _quote(put, put_value, config.premium_floor)["premium"],
     }
     valued = _with_model_value(with_standard_terms(rows, config), "_call_value", call)
     return valued.withColumns(premiums).drop("_call_value")
@@ -119,7 +119,7 @@ def with_implied_volatility(
     A price within ``margin`` of the value at either end of the search says next to nothing about
     volatility, and is reported as ``too_low`` or ``too_high``.
     """
-    option, price = option_terms(), F.col("market_premium")
+    option, price = _option_terms(), F.col("market_premium")
     sound = all_of(*map(is_positive, (option.spot, option.strike, option.years, price)), is_finite(option.rate))
     status = (
         F.when(fails(sound & is_finite("_search.least")), "invalid")
@@ -141,7 +141,7 @@ def with_exit_spots(contracts: DataFrame, config: TradeConfig = TradeConfig(), r
 
     ``target_spot`` and ``stop_spot`` are null if no spot within a factor of ``reach`` gets there.
     """
-    option, premium = option_terms(), F.col("premium")
+    option, premium = _option_terms(), F.col("premium")
     valued = _with_model_value(contracts, "premium", option)
     towards_profit = F.pow(reach, option.side)
     bracket = option.spot / towards_profit, option.spot * towards_profit
