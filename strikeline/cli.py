@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from strikeline.config import RunConfig, with_overrides
@@ -62,6 +63,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job = STREAM_JOBS[args.job].over(spark, args.input, args.output, args.config)
     if args.once:
         job.catch_up(job.source(args.input))
+        print(f"The tables under {args.output} are up to date")
     else:
         job.start(job.source(args.input), args.every).awaitTermination()
 
@@ -140,4 +142,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command, in the given session or a new one."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    args.action(spark or build_session(args.master), args)
+    try:
+        args.action(spark or build_session(args.master), args)
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise SystemExit(f"strikeline: missing input {problem.getMessageParameters()['path']}") from None

@@ -12,6 +12,7 @@ from __future__ import annotations
 import io
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,90 +23,84 @@ from pyspark.sql.types import BinaryType
 
 from strikeline.cluster import checkpoint, join_null_safe
 from strikeline.config import ModelConfig
-from strikeline.functions.numeric import fails, is_finite
+from strikeline.functions.numeric import all_of, fails, is_finite
 from strikeline.models import trees
+from strikeline.models.grids import MAX_CELLS, as_rows, cells_of, choose_grid
 from strikeline.models.shards import Groups
 from strikeline.models.storage import MODEL_FIELDS, feature_matrix, key_values, keyed_schema, prior_of, tree_columns
+from strikeline.sources.schemas import INTEGER
 
-_MAX_CELLS = 2**13
+# The learning rates of one pass's trees add up to this share of a full Newton step, over which the
+# Hessians of the pass stay accurate.
+_STEP_PER_PASS = 0.375
 # Totals are kept in whole multiples of this, so they don't depend on the order in which Spark adds them.
 _UNIT = 2.0**-20
-# A model's state stays under 2 MB with the standard settings.
-_MAX_BROADCAST_MODELS = 32
+_MAX_BROADCAST_BYTES = 32 * 2**20
 
 _TOTALS = ("rows", "gradient", "hessian", "loss")
-_Arrays = dict[str, np.ndarray]
 
 
-def fit_across_cluster(train: DataFrame, groups: Groups, config: ModelConfig, tuned: Sequence[str] = ()) -> DataFrame:
-    """The model table of ``fit_models``, fitted without ever gathering a key's rows."""
-    keys = groups.keys
-    broken = F.bool_or(F.exists("features", lambda value: fails(is_finite(value))))
-    outline = train.groupBy(*keys).agg(
-        F.count("*").alias("n_train"),
-        F.max("ts").alias("train_end"),
-        F.avg("target").alias("base_rate"),
-        F.when(broken, "features must be finite").alias("error"),
-    )
-    outline = checkpoint(outline.where((F.col("base_rate") > 0) & (F.col("base_rate") < 1)))
-    sound = outline.where(F.col("error").isNull())
-    n_models = sound.count()
-    small_enough = n_models <= _MAX_BROADCAST_MODELS
-    per_model = groups._replace(n_tasks=min(groups.n_tasks, n_models + 1))
+class _Block(NamedTuple):
+    """One shard of training rows, at a byte per feature and one for the target."""
+
+    bins: np.ndarray
+    target: np.ndarray
 
-    models = checkpoint(_start(train, sound, per_model, config))
-    blocks = checkpoint(_pack(train, models, groups))
-    trees_per_pass = max(1, round(0.375 / config.learning_rate))
-    batches = [min(trees_per_pass, config.n_trees - done) for done in range(0, config.n_trees, trees_per_pass)]
-    # The last pass grows nothing; it measures the finished model's training loss.
-    for n_trees in (*batches, 0):
-        states = models.select(*keys, "state")
-        totals = _tally(join_null_safe(blocks, F.broadcast(states) if small_enough else states, keys), keys)
-        models = checkpoint(_grow(totals, models, per_model, n_trees, config, tuned))
-    failed = outline.where(F.col("error").isNotNull())
-    return models.drop("state").unionByName(failed, allowMissingColumns=True)
 
+class _State(NamedTuple):
+    """A model in the making. Each finished pass has a grid and the log-odds that it shifts each cell by.
 
-def _to_bytes(**arrays: np.ndarray) -> bytes:
+    The last grid has no shifts yet; it is the one to total next.
+    """
+
+    prior: float
+    edges: np.ndarray
+    grids: np.ndarray
+    shifts: np.ndarray
+
+
+def _to_bytes(arrays: _Block | _State) -> bytes:
     buffer = io.BytesIO()
-    np.savez(buffer, **arrays)
+    np.savez(buffer, **arrays._asdict())
     return buffer.getvalue()
 
 
-def _from_bytes(packed: pa.Scalar) -> _Arrays:
+def _arrays(packed: pa.Scalar) -> dict[str, np.ndarray]:
     return dict(np.load(io.BytesIO(packed.as_py())))
 
 
-def _cells(grid: np.ndarray, bins: np.ndarray) -> np.ndarray:
-    """Each row's cell. A grid marks, per feature, the bins that start a new interval."""
-    intervals = grid.cumsum(axis=1)
-    return np.ravel_multi_index([lookup[row] for lookup, row in zip(intervals, bins)], intervals[:, -1] + 1)
-
+def fit_across_cluster(train: DataFrame, groups: Groups, config: ModelConfig, tuned: Sequence[str] = ()) -> DataFrame:
+    """The model table of ``fit_models``, fitted without ever gathering a key's rows."""
+    keys = groups.keys
+    outline = checkpoint(_outline(train, keys, len(config.features)))
+    sound, failed = outline.where(F.col("error").isNull()), outline.where(F.col("error").isNotNull())
+    n_models = sound.count()
+    per_model = groups._replace(n_tasks=min(groups.n_tasks, n_models + 1))
 
-def _choose_grid(rows: np.ndarray, gradient: np.ndarray) -> np.ndarray:
-    """From totals per feature and bin, cut every feature once and then wherever most is gained per added cell."""
-    grid = np.zeros(rows.shape, bool)
-    rows_before, gradient_before = (np.pad(total.cumsum(axis=1), ((0, 0), (1, 0))) for total in (rows, gradient))
+    per_pass = max(1, round(_STEP_PER_PASS / config.learning_rate))
+    # The last pass grows nothing; it measures the finished model's training loss.
+    passes = [*(min(per_pass, config.n_trees - done) for done in range(0, config.n_trees, per_pass)), 0]
+    states_are_small = n_models * len(passes) * MAX_CELLS * 8 <= _MAX_BROADCAST_BYTES
 
-    def best_cut(feature: int) -> tuple[float, int]:
-        def fit(start: np.ndarray, end: np.ndarray) -> np.ndarray:
-            pull = gradient_before[feature, end] - gradient_before[feature, start]
-            return pull**2 / np.maximum(rows_before[feature, end] - rows_before[feature, start], 1)
+    models = checkpoint(_start(train, sound, per_model, config))
+    blocks = checkpoint(_pack(train, models, groups))
+    for n_trees in passes if n_models else ():
+        states = models.select(*keys, "state")
+        totals = _tally(join_null_safe(blocks, F.broadcast(states) if states_are_small else states, keys), keys)
+        models = checkpoint(_grow(totals, models, per_model, n_trees, config, tuned))
+    return models.drop("state").unionByName(failed, allowMissingColumns=True)
 
-        bounds = np.r_[0, np.flatnonzero(grid[feature]), grid.shape[1]]
-        cut, interval = np.arange(grid.shape[1]), grid[feature].cumsum()
-        start, end = bounds[interval], bounds[interval + 1]
-        gain = fit(start, cut) + fit(cut, end) - fit(start, end)
-        return gain.max(), gain.argmax()
 
-    while True:
-        gains, cuts = map(np.array, zip(*map(best_cut, range(len(grid)))))
-        sizes = grid.sum(axis=1) + 1
-        worth = gains / np.log1p(1 / sizes) * (sizes.prod() // sizes * (sizes + 1) <= _MAX_CELLS)
-        if worth.max() <= 0:
-            return grid
-        feature = np.lexsort((worth, (sizes == 1) & (worth > 0)))[-1]
-        grid[feature, cuts[feature]] = True
+def _outline(train: DataFrame, keys: Sequence[str], n_features: int) -> DataFrame:
+    """What is known of each model before fitting, for the keys that have both classes."""
+    finite = all_of(*(is_finite(F.get("features", slot)) for slot in range(n_features)))
+    outline = train.groupBy(*keys).agg(
+        F.count("*").alias("n_train"),
+        F.max("ts").alias("train_end"),
+        F.avg("target").alias("base_rate"),
+        F.when(F.bool_or(fails(finite)), "features must be finite").alias("error"),
+    )
+    return outline.where((F.col("base_rate") > 0) & (F.col("base_rate") < 1))
 
 
 def _start(train: DataFrame, outline: DataFrame, groups: Groups, config: ModelConfig) -> DataFrame:
@@ -113,39 +108,38 @@ def _start(train: DataFrame, outline: DataFrame, groups: Groups, config: ModelCo
 
     Edges come from exact counts of the values cut to ten significant bits, a table of bounded size.
     """
-    keys = groups.keys
-    step = F.coalesce(F.pow(2.0, F.floor(F.log2(F.abs("value"))) - 9), F.lit(1.0))
+    step = F.pow(2.0, F.greatest(F.floor(F.log2(F.abs("value"))), F.lit(-100)) - 9)
     counts = (
-        train.select(*keys, "target", F.posexplode("features").alias("feature", "value"))
+        train.select(*groups.keys, "target", F.posexplode("features").alias("feature", "value"))
         .where(is_finite("value"))
-        .groupBy(*keys, "feature", (F.rint(F.try_divide("value", step)) * step).alias("value"))
+        .groupBy(*groups.keys, "feature", (F.rint(F.col("value") / step) * step).alias("value"))
         .agg(F.count("*").alias("rows"), F.sum("target").alias("ups"))
     )
-    schema = keyed_schema(train, keys, {**MODEL_FIELDS, "state": BinaryType()})
+    schema = keyed_schema(train, groups.keys, {**MODEL_FIELDS, "state": BinaryType()})
     arrow_schema = to_arrow_schema(schema)
 
     def start_one(counted: pa.Table, outlined: pa.Table) -> pa.Table:
         if not outlined.num_rows:
             return arrow_schema.empty_table()
-        [model] = outlined.to_pylist()
-        counted = counted.sort_by("value")
+        [model], counted = outlined.to_pylist(), counted.sort_by("value")
         feature, value, rows, ups = (counted[name].to_numpy() for name in ("feature", "value", "rows", "ups"))
-        edges = np.full((feature.max() + 1, config.max_bins - 1), np.inf)
+        edges = np.full((len(config.features), config.max_bins - 1), np.inf)
         totals = np.zeros((2, len(edges), config.max_bins))
-        for index, own in enumerate(feature == np.arange(len(edges))[:, None]):
+        for index in range(len(edges)):
+            own = feature == index
             cuts = trees.bin_edges(value[own], rows[own], config.max_bins)
             edges[index, : len(cuts)] = cuts
             for total, amount in zip(totals, (rows, rows * model["base_rate"] - ups)):
                 total[index] = np.bincount(np.searchsorted(cuts, value[own]), amount[own], config.max_bins)
-        prior, no_shifts = prior_of(model["base_rate"]), np.empty((0, _MAX_CELLS))
-        state = _to_bytes(prior=prior, edges=edges, grids=[_choose_grid(*totals)], shifts=no_shifts)
-        return pa.Table.from_pylist([{**model, **dict.fromkeys(trees.Trees._fields, ()), "state": state}], arrow_schema)
+        state = _State(prior_of(model["base_rate"]), edges, choose_grid(*totals)[None], np.empty((0, MAX_CELLS)))
+        model.update(dict.fromkeys(trees.Trees._fields, ()), state=_to_bytes(state))
+        return pa.Table.from_pylist([model], arrow_schema)
 
     return groups.paired(counts, outline).applyInArrow(start_one, schema)
 
 
 def _pack(train: DataFrame, models: DataFrame, groups: Groups) -> DataFrame:
-    """One row per shard, holding its binned features and targets at a byte each."""
+    """One row per shard, with its ``block``. Passes read these instead of the far larger feature rows."""
     keys = groups.keys
     schema = keyed_schema(train, keys, {"block": BinaryType()})
     arrow_schema = to_arrow_schema(schema)
@@ -153,35 +147,37 @@ def _pack(train: DataFrame, models: DataFrame, groups: Groups) -> DataFrame:
     def pack_one(rows: pa.Table, model: pa.Table) -> pa.Table:
         if not (rows.num_rows and model.num_rows):
             return arrow_schema.empty_table()
-        bins = trees.to_bins(feature_matrix(rows), _from_bytes(model["state"][0])["edges"])
-        block = _to_bytes(bins=bins, target=rows["target"].to_numpy().astype(np.uint8))
-        return pa.Table.from_pylist([{**key_values(rows, keys), "block": block}], arrow_schema)
+        bins = trees.to_bins(feature_matrix(rows), _State(**_arrays(model["state"][0])).edges)
+        block = _Block(bins, rows["target"].to_numpy().astype(np.uint8))
+        return pa.Table.from_pylist([{**key_values(rows, keys), "block": _to_bytes(block)}], arrow_schema)
 
     return groups.shards_with(train, models.select(*keys, "state")).applyInArrow(pack_one, schema)
 
 
+def _block_totals(block: _Block, state: _State) -> np.ndarray:
+    """The ``_TOTALS`` of a block per slot. Slots are the cells of the newest grid, then each feature's bins."""
+    log_odds = np.full(len(block.target), state.prior)
+    for grid, shift in zip(state.grids, state.shifts):
+        log_odds += shift[cells_of(grid, block.bins)]
+    fractions = (*trees.loss_derivatives(log_odds, block.target), trees.log_losses(log_odds, block.target))
+    amounts = (np.ones(len(log_odds)), *(np.rint(fraction / _UNIT) for fraction in fractions))
+    grid = state.grids[-1]
+    slots = [(cells_of(grid, block.bins), MAX_CELLS), *((row.astype(np.intp), grid.shape[1]) for row in block.bins)]
+    return np.block([[np.bincount(slot, amount, size) for slot, size in slots] for amount in amounts]).astype(np.int64)
+
+
 def _tally(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Total every ``slot``: first the cells of the newest grid, then each feature's bins."""
-    schema = keyed_schema(blocks, keys, dict.fromkeys(("slot", *_TOTALS), MODEL_FIELDS["n_train"]))
+    """The totals of every model's slots, over all its blocks."""
+    schema = keyed_schema(blocks, keys, dict.fromkeys(("slot", *_TOTALS), INTEGER))
     arrow_schema = to_arrow_schema(schema)
 
-    def tally_one(block: _Arrays, state: _Arrays) -> np.ndarray:
-        bins, target, grids = block["bins"], block["target"], state["grids"]
-        log_odds = np.full(len(target), state["prior"])
-        for grid, shift in zip(grids, state["shifts"]):
-            log_odds += shift[_cells(grid, bins)]
-        fractions = (*trees.loss_derivatives(log_odds, target), trees.log_losses(log_odds, target))
-        amounts = (None, *(np.rint(fraction / _UNIT) for fraction in fractions))
-        slots = [(_cells(grids[-1], bins), _MAX_CELLS), *((row.astype(np.intp), grids.shape[2]) for row in bins)]
-        return np.block([[np.bincount(slot, amount, size) for slot, size in slots] for amount in amounts])
-
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index, (block, state) in enumerate(zip(batch["block"], batch["state"])):
-                totals = tally_one(_from_bytes(block), _from_bytes(state)).astype(np.int64)
-                slot = np.flatnonzero(totals[0])
-                key = batch.select(keys).take(np.full(len(slot), index))
-                yield pa.record_batch([*key.columns, slot, *totals[:, slot]], schema=arrow_schema)
+                totals = _block_totals(_Block(**_arrays(block)), _State(**_arrays(state)))
+                filled = np.flatnonzero(totals[0])
+                key = batch.select(keys).take(np.full(len(filled), index))
+                yield pa.record_batch([*key.columns, filled, *totals[:, filled]], schema=arrow_schema)
 
     return blocks.mapInArrow(tally, schema).groupBy(*keys, "slot").agg(*(F.sum(name).alias(name) for name in _TOTALS))
 
@@ -193,25 +189,28 @@ def _grow(
     arrow_schema = to_arrow_schema(models.schema)
 
     def grow_one(tallied: pa.Table, current: pa.Table) -> pa.Table:
-        [model], state = current.to_pylist(), _from_bytes(current["state"][0])
-        grid = state["grids"][-1]
-        dense = np.zeros((len(_TOTALS), _MAX_CELLS + grid.size))
-        dense[:, tallied["slot"].to_numpy()] = [tallied[name].to_numpy() for name in _TOTALS]
-        dense[1:] *= _UNIT
-        cells = np.flatnonzero(dense[0, :_MAX_CELLS])
-        rows, gradient, hessian, loss = dense[:, cells]
+        [model], state = current.to_pylist(), _State(**_arrays(current["state"][0]))
+        grid = state.grids[-1]
+        by_slot = np.zeros((len(_TOTALS), MAX_CELLS + grid.size))
+        by_slot[:, tallied["slot"].to_numpy()] = [tallied[name].to_numpy() for name in _TOTALS]
+        by_slot[1:] *= _UNIT
+        cells = np.flatnonzero(by_slot[0, :MAX_CELLS])
+        rows, gradient, hessian, loss = by_slot[:, cells]
         model["train_log_loss"] = loss.sum() / rows.sum()
+
+        def derivatives(shift: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return gradient + hessian * shift, hessian
+
         if n_trees:
-            edges = [cuts[marks[1:]] for cuts, marks in zip(state["edges"], grid)]
-            bins = np.array(np.unravel_index(cells, grid.sum(axis=1) + 1))
             settings = replace(config, **{name: model[name] for name in tuned})
-            grown, shift = trees.boost(
-                bins, edges, rows, lambda moved: (gradient + hessian * moved, hessian), n_trees, settings
+            grown, shift = trees.boost(*as_rows(grid, cells, state.edges), rows, derivatives, n_trees, settings)
+            next_grid = choose_grid(*by_slot[:2, MAX_CELLS:].reshape(2, *grid.shape))
+            state = state._replace(
+                grids=np.stack([*state.grids, next_grid]),
+                shifts=np.stack([*state.shifts, np.bincount(cells, shift, MAX_CELLS)]),
             )
             model.update({name: model[name] + added.tolist() for name, added in tree_columns(grown).items()})
-            state["shifts"] = np.vstack([state["shifts"], np.bincount(cells, shift, _MAX_CELLS)])
-            state["grids"] = [*state["grids"], _choose_grid(*dense[:2, _MAX_CELLS:].reshape(2, *grid.shape))]
-            model["state"] = _to_bytes(**state)
+            model["state"] = _to_bytes(state)
         return pa.Table.from_pylist([model], arrow_schema)
 
     return groups.paired(totals, models).applyInArrow(grow_one, models.schema)

@@ -1,0 +1,51 @@
+"""Grids over binned features, whose cell totals stand in for the rows of a large training set.
+
+A grid is a boolean array with one row per feature that marks the bins at which a new interval starts.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+MAX_CELLS = 2**13
+
+
+def cells_of(grid: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    """The number of each row's cell."""
+    intervals = grid.cumsum(axis=1)
+    return np.ravel_multi_index([lookup[row] for lookup, row in zip(intervals, bins)], intervals[:, -1] + 1)
+
+
+def as_rows(grid: np.ndarray, cells: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Cells as binned rows that trees can grow on: their intervals, and the edges between those."""
+    intervals = np.array(np.unravel_index(cells, grid.sum(axis=1) + 1))
+    return intervals, [cuts[starts[1:]] for cuts, starts in zip(edges, grid)]
+
+
+def choose_grid(rows: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """From totals per feature and bin, cut every feature once and then wherever most is gained per added cell."""
+    grid = np.zeros(rows.shape, bool)
+    while True:
+        gains, cuts = map(np.array, zip(*map(_best_cut, grid, rows, gradient)))
+        sizes = grid.sum(axis=1) + 1
+        affordable = sizes.prod() // sizes * (sizes + 1) <= MAX_CELLS
+        worth = affordable * gains / np.log1p(1 / sizes)
+        if worth.max() <= 0:
+            return grid
+        still_uncut = (sizes == 1) & (worth > 0)
+        feature = np.lexsort((worth, still_uncut))[-1]
+        grid[feature, cuts[feature]] = True
+
+
+def _best_cut(starts: np.ndarray, rows: np.ndarray, gradient: np.ndarray) -> tuple[float, int]:
+    """The most that one more cut in a feature explains of the gradient, and the bin at which to make it."""
+    rows_before, gradient_before = np.r_[0, rows.cumsum()], np.r_[0, gradient.cumsum()]
+
+    def explained(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        pull = gradient_before[end] - gradient_before[start]
+        return pull**2 / np.maximum(rows_before[end] - rows_before[start], 1)
+
+    bounds, interval = np.r_[0, np.flatnonzero(starts), len(starts)], starts.cumsum()
+    start, cut, end = bounds[interval], np.arange(len(starts)), bounds[interval + 1]
+    gain = explained(start, cut) + explained(cut, end) - explained(start, end)
+    return gain.max(), gain.argmax()

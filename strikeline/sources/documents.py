@@ -25,8 +25,9 @@ def write_snapshot(signals: DataFrame, path: str, as_of: datetime | None) -> Non
     """
     spark = signals.sparkSession
     signal = F.to_json(F.struct(*SIGNAL_FIELDS, F.struct(*PLAN_FIELDS).alias("execution_plan")))
-    separator = F.when(F.col("signal_rank") > 1, ",").otherwise(" ")
-    entries = signals.select(F.lit(1).alias("part"), "signal_rank", F.concat(separator, signal).alias("line"))
+    [last_rank] = signals.agg(F.max("signal_rank")).first()
+    separator = F.when(F.col("signal_rank") == last_rank, "").otherwise(",")
+    entries = signals.select(F.lit(1).alias("part"), "signal_rank", F.concat(signal, separator).alias("line"))
     opening = f'{{"meta": {json.dumps({"timestamp_ist": format_run_stamp(as_of)})}, "signals": ['
     frame = spark.range(1, numPartitions=1).select(F.stack(*map(F.lit, (2, 0, 0, opening, 2, 0, "]}"))))
     lines = entries.union(frame).repartition(1).sortWithinPartitions("part", "signal_rank").select("line")

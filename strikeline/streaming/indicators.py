@@ -23,7 +23,6 @@ from strikeline.operators.bars import BAR_ORDER, bar_series, newest_time, valid_
 from strikeline.operators.features import has_features, is_clean
 from strikeline.operators.series import Series
 from strikeline.sources.files import Files
-from strikeline.sources.inputs import Market
 from strikeline.sources.schemas import BAR_KEY, INTEGER, NUMBER, TEXT, TIME, record
 from strikeline.sources.tables import StoredTable, by_hash
 from strikeline.streaming.runner import MarketJob, StreamJob
@@ -85,20 +84,23 @@ class BarScoring(MarketJob):
 
     input_table = "raw_bars"
 
-    def __init__(self, market: Market, output_dir: str, config: RunConfig = RunConfig()) -> None:
-        super().__init__(market, output_dir, config)
-        self._intake, self._history = Intake(self.spark, output_dir), BarHistory(self.spark, output_dir)
-        self._states = feature_states(output_dir, market.vol_index, config.features)
-        self._scores = StoredTable(self.spark, f"{output_dir}/scores", _BAR_SCORES)
-        self._files, self._fitted_note = Files(self.spark), f"{output_dir}/models.fitted_until"
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, config: RunConfig = RunConfig()) -> None:
+        super().__init__(spark, data_dir, output_dir, config)
+        self._intake, self._history = Intake(spark, output_dir), BarHistory(spark, output_dir)
+        self._scores = StoredTable(spark, f"{output_dir}/scores", _BAR_SCORES)
+        self._files, self._fitted_note = Files(spark), f"{output_dir}/models.fitted_until"
 
     def prepare(self) -> None:
         if not self._files.exists(self._fitted_note):
-            concurrently(self.spark, self._fit, lambda: self._history.seed(self.market.bars))
-            self._files.write_note(self._fitted_note, (newest_time(self.market.bars) or datetime.max).isoformat())
+            bars = self.market().bars
+            concurrently(self.spark, lambda: self._fit(bars), lambda: self._history.seed(bars))
+            self._files.write_note(self._fitted_note, (newest_time(bars) or datetime.max).isoformat())
 
-    def _fit(self) -> None:
-        clean = self._states.start(bar_series(self.market.bars)).where(is_clean())
+    def _states(self) -> SessionStates:
+        return feature_states(self.output_dir, self.market().vol_index, self.config.features)
+
+    def _fit(self, bars: DataFrame) -> None:
+        clean = self._states().start(bar_series(bars)).where(is_clean())
         rows = purged_split(Series.of(clean, ["symbol"], BAR_ORDER), self.config.model)
         rows = checkpoint(rows.select(*BAR_KEY, "split", "features", "target"))
         store_models(rows, self.output_dir, self.config.model)
@@ -107,7 +109,8 @@ class BarScoring(MarketJob):
         downloads = self._intake.screen(batch)
         self._history.merge(downloads)
         fitted_until = datetime.fromisoformat(self._files.read_note(self._fitted_note))
-        affected = self._states.advance(self._history.table, downloads).where(F.col("ts") > time_literal(fitted_until))
+        affected = self._states().advance(self._history.table, downloads)
+        affected = affected.where(F.col("ts") > time_literal(fitted_until))
         complete = affected.where(has_features()).select(
             *BAR_KEY, F.col("close").alias("spot"), "trend_alignment", feature_vector(self.config.model)
         )

@@ -30,7 +30,7 @@ class StreamJob(ABC):
         return stream_table(self.spark, data_dir, self.input_table)
 
     def prepare(self) -> None:
-        """Set up what batches rely on. This runs before every start, so it skips what is already there."""
+        """Set up what batches rely on. This runs before every start, restarts included."""
 
     @abstractmethod
     def apply(self, batch: DataFrame) -> None:
@@ -54,12 +54,16 @@ class StreamJob(ABC):
 
 
 class MarketJob(StreamJob, ABC):
-    """A job that also reads bars, the volatility index and the instruments as static tables."""
+    """A job that also reads bars, the volatility index and the instruments as tables from ``data_dir``."""
 
-    def __init__(self, market: Market, output_dir: str, config: RunConfig = RunConfig()) -> None:
-        super().__init__(market.bars.sparkSession, output_dir)
-        self.market, self.config = market, config
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, config: RunConfig = RunConfig()) -> None:
+        super().__init__(spark, output_dir)
+        self.data_dir, self.config = data_dir, config
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, output_dir: str, config: RunConfig = RunConfig()) -> StreamJob:
-        return cls(Market.read(spark, data_dir), output_dir, config)
+        return cls(spark, data_dir, output_dir, config)
+
+    def market(self) -> Market:
+        """The tables as they are now. A DataFrame kept from the start would never see newer index readings."""
+        return Market.read(self.spark, self.data_dir)

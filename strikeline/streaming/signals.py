@@ -19,7 +19,6 @@ from strikeline.operators.signals import judge, market_states, rank_signals, to_
 from strikeline.operators.snapshots import board_state
 from strikeline.sources.documents import parse_documents, signal_count
 from strikeline.sources.files import Files
-from strikeline.sources.inputs import Market
 from strikeline.sources.schemas import BAR_KEY, INTEGER, NUMBER, PLAN_FIELDS, SIGNAL_FIELDS, TEXT, TIME, record
 from strikeline.sources.tables import StoredTable, by_hash
 from strikeline.streaming.runner import MarketJob, StreamJob
@@ -41,12 +40,12 @@ class SignalRefresh(MarketJob):
 
     input_table = "raw_bars"
 
-    def __init__(self, market: Market, output_dir: str, config: RunConfig = RunConfig()) -> None:
-        super().__init__(market, output_dir, config)
-        self._intake, self._history = Intake(self.spark, output_dir), BarHistory(self.spark, output_dir)
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, config: RunConfig = RunConfig()) -> None:
+        super().__init__(spark, data_dir, output_dir, config)
+        self._intake, self._history = Intake(spark, output_dir), BarHistory(spark, output_dir)
 
     def prepare(self) -> None:
-        self._history.seed(self.market.bars)
+        self._history.seed(self.market().bars)
 
     def apply(self, batch: DataFrame) -> None:
         self._history.merge(self._intake.screen(batch))
@@ -56,7 +55,7 @@ class SignalRefresh(MarketJob):
         table = self._history.table
         as_of = newest_time(table.read(sorted(table.partitions())[-1:]))
         recent = table.between(as_of and as_of - timedelta(days=self.config.lookback_days), None)
-        run_signals(self.market._replace(bars=recent), self.output_dir, as_of, self.config)
+        run_signals(self.market()._replace(bars=recent), self.output_dir, as_of, self.config)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process what has arrived. If nothing ever has, publish a first run on the seeded history."""
@@ -73,18 +72,22 @@ class SignalRefresh(MarketJob):
 
 
 class LiveSignals(MarketJob):
-    """Each desk's ranked signals from its current forecasts. A newer forecast that fails a gate withdraws one."""
+    """Each desk's ranked signals from its current forecasts. A newer forecast that fails a gate withdraws one.
+
+    Forecasts are judged against the bars that exist when the job starts.
+    """
 
     input_table = "scores"
 
-    def __init__(self, market: Market, output_dir: str, config: RunConfig = RunConfig()) -> None:
-        super().__init__(market, output_dir, config)
-        self._states = StoredTable(self.spark, f"{output_dir}/market_states", record(**_MARKET_STATE))
-        self._current = StoredTable(self.spark, f"{output_dir}/current_scores", _CURRENT_SCORE, by_hash("desk_id"))
-        self._live = StoredTable(self.spark, f"{output_dir}/signals", _LIVE_SIGNAL, by_hash("desk_id"))
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, config: RunConfig = RunConfig()) -> None:
+        super().__init__(spark, data_dir, output_dir, config)
+        self._states = StoredTable(spark, f"{output_dir}/market_states", record(**_MARKET_STATE))
+        self._current = StoredTable(spark, f"{output_dir}/current_scores", _CURRENT_SCORE, by_hash("desk_id"))
+        self._live = StoredTable(spark, f"{output_dir}/signals", _LIVE_SIGNAL, by_hash("desk_id"))
 
     def prepare(self) -> None:
-        self._states.replace(market_states(self.market.bars, self.market.vol_index, self.config.features))
+        bars, vol_index, _ = self.market()
+        self._states.replace(market_states(bars, vol_index, self.config.features))
 
     def apply(self, batch: DataFrame) -> None:
         watch, recency = ["desk_id", "symbol"], ["ts", "score_id"]
@@ -94,7 +97,7 @@ class LiveSignals(MarketJob):
         self._current.upsert(newest, watch, newest_by=recency)
 
         boards = self._current.matching(newest, ["desk_id"])
-        signals = to_signals(judge(boards, self.market.instruments, self.config.trade), self.config.trade)
+        signals = to_signals(judge(boards, self.market().instruments, self.config.trade), self.config.trade)
         ranked = rank_signals(signals, ["desk_id"], "score_id", sized_by=boards)
         self._live.upsert(ranked, ["desk_id"], replacing=newest)
 
@@ -126,10 +129,11 @@ class BoardStatus(StreamJob):
             F.get("signals", 0)["ticker"].alias("top_ticker"),
         )
         arrived = checkpoint(arrived.distinct())
-        self._digests.upsert(arrived, ["snapshot_id"])
+        # The log is only ever added to; repeats and replays are dropped when it is read.
+        self._digests.append(arrived)
 
         good_id = F.when(F.col("state") != "error", F.col("snapshot_id"))
-        desks = self._digests.matching(arrived, ["desk_id"]).groupBy("desk_id")
+        desks = self._digests.matching(arrived, ["desk_id"]).distinct().groupBy("desk_id")
         status = desks.agg(
             F.count("*").alias("n_snapshots"),
             F.count_if(good_id.isNull()).alias("n_errors"),

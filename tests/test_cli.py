@@ -32,6 +32,11 @@ def test_bad_settings_are_refused_before_spark_starts(tmp_path, capsys, settings
     assert complaint in capsys.readouterr().err
 
 
+def test_a_missing_table_is_named(spark, tmp_path):
+    with pytest.raises(SystemExit, match="missing input .*bars.parquet"):
+        main(["run", "--input", str(tmp_path), "--output", str(tmp_path / "out")], spark)
+
+
 def test_imported_files_can_be_queried(spark, tmp_path):
     lines = [
         "Symbol,Datetime,Open,High,Low,Close,Volume",
