@@ -45,16 +45,17 @@ def group_sizes(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 class Extent(NamedTuple):
-    """The measured rows of a table and of its largest group."""
+    """The measured rows of a table, those of its largest group, and the number of groups."""
 
     total: int
     largest: int
+    n_groups: int
 
 
 def measure(df: DataFrame, keys: Sequence[str]) -> Extent:
     """Count a table's rows by key, in one job."""
-    total, largest = group_sizes(df, keys).agg(F.sum("group_rows"), F.max("group_rows")).first()
-    return Extent(total or 0, largest or 0)
+    sizes = group_sizes(df, keys).agg(F.sum("group_rows"), F.max("group_rows"), F.count("*")).first()
+    return Extent(*(size or 0 for size in sizes))
 
 
 def task_count(spark: SparkSession, n_rows: int, fewest_rows: int, most_rows: int, tasks_per_core: int = 1) -> int:

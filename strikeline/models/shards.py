@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from strikeline.cluster import Extent, join_null_safe, max_group_rows, measure, oversized_groups, task_count
 
 _SHARD = "_shard"
+# Every group comes with a model, which weighs about as much as this many feature rows.
+_MODEL_ROWS = 500
 
 
 class Groups(NamedTuple):
@@ -24,7 +26,8 @@ class Groups(NamedTuple):
     def of(cls, rows: DataFrame, keys: Sequence[str], extent: Extent | None = None) -> Groups:
         """Measure the groups, unless an ``extent`` that bounds them is known already."""
         spark, extent = rows.sparkSession, extent or measure(rows, keys)
-        n_tasks = task_count(spark, extent.total, fewest_rows=2_000, most_rows=100_000, tasks_per_core=3)
+        load = extent.total + _MODEL_ROWS * extent.n_groups
+        n_tasks = task_count(spark, load, fewest_rows=4_000, most_rows=100_000, tasks_per_core=3)
         limit = max_group_rows(spark)
         return cls(tuple(keys), oversized_groups(rows, keys, limit) if extent.largest > limit else None, n_tasks)
 

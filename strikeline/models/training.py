@@ -70,7 +70,7 @@ def _fit_within_tasks(train: DataFrame, groups: Groups, config: ModelConfig, tun
 
 
 def log_failures(failed: DataFrame, n_named: int = 20) -> None:
-    """Warn about symbols whose fit failed. Their tracebacks are in the executors' logs."""
+    """Warn about the first symbols whose fit failed. The executors log every one, with its traceback."""
     for row in failed.select("symbol").orderBy("symbol").head(n_named):
         log.warning("no model for %s: its fit failed", row.symbol)
 

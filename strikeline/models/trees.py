@@ -99,12 +99,21 @@ class _Node:
     """
 
     rows: np.ndarray
-    slots: np.ndarray | None = None
+    # Each row once per feature, and the histogram slot that it falls into. Only the smaller sibling has them.
+    entries: tuple[np.ndarray, np.ndarray] | None = None
     rows_sent_left: np.ndarray | None = None
     # Per candidate, the weight of either side's squared gradient in the gain. None for a certain leaf.
     gain_weights: tuple[np.ndarray, np.ndarray] | None = None
     children: dict[int, tuple[_Node, _Node]] = field(default_factory=dict)
 
+    def best_candidate(self, gradient_sent_left: np.ndarray) -> int:
+        gain, of_right = np.square(gradient_sent_left), gradient_sent_left - gradient_sent_left.item(-1)
+        of_right *= of_right
+        gain *= self.gain_weights[0]
+        of_right *= self.gain_weights[1]
+        gain += of_right
+        return int(gain.argmax())
+
 
 class _Grower:
     """Finds one greedy tree after another on the same binned rows.
@@ -117,9 +126,10 @@ class _Grower:
         self._bins, self._n_slots, self._weight = bins, n_slots, weight
         self._row_hessian, self._config = row_hessian, config
         self._slots = np.ascontiguousarray(bins.T + (np.arange(len(bins)) * n_slots + 1))
-        self._root = _Node(np.arange(len(weight)), self._slots.ravel())
-        self._prepare(self._root, self._sent_left(self._root, weight))
         self._remembered_bytes = 0
+        self._root = _Node(np.arange(len(weight)))
+        self._enter(self._root)
+        self._prepare(self._root, self._sent_left(self._root, weight))
 
     def grow(self, gradient: np.ndarray, splits: np.ndarray, leaf_of_row: np.ndarray) -> None:
         """Fill in the candidate chosen at each inner node, and the leaf that each row reaches."""
@@ -129,10 +139,7 @@ class _Grower:
         pending = [(self._root, 0, self._config.max_depth, self._sent_left(self._root, gradient))]
         while pending:
             node, index, levels_below, left = pending.pop()
-            candidate = 0
-            if node.gain_weights:
-                right = left[-1] - left
-                candidate = (left * left * node.gain_weights[0] + right * right * node.gain_weights[1]).argmax()
+            candidate = node.best_candidate(left) if node.gain_weights else 0
             if not candidate:
                 leaf_of_row[node.rows] = ((index + 1) << levels_below) - len(splits) - 1
                 continue
@@ -141,38 +148,42 @@ class _Grower:
             sums = self._divide(low, high, left, gradient) if low.gain_weights or high.gain_weights else (None, None)
             pending += (low, 2 * index + 1, levels_below - 1, sums[0]), (high, 2 * index + 2, levels_below - 1, sums[1])
 
+    def _enter(self, node: _Node) -> None:
+        node.entries = node.rows.repeat(len(self._bins)), self._slots.take(node.rows, axis=0).ravel()
+        self._remembered_bytes += 2 * node.entries[0].nbytes
+
     def _sent_left(self, node: _Node, values: np.ndarray) -> np.ndarray:
         """Per candidate, the sum over the rows it sends left. The last sends all, so it holds the total."""
-        n_features = len(self._bins)
-        histogram = np.bincount(node.slots, values[node.rows].repeat(n_features), n_features * self._n_slots)
-        return histogram.reshape(n_features, -1).cumsum(axis=1).ravel()
+        rows, slots = node.entries
+        histogram = np.bincount(slots, values[rows], len(self._bins) * self._n_slots)
+        return np.add.accumulate(histogram.reshape(-1, self._n_slots), 1).ravel()
 
     def _divide(self, low: _Node, high: _Node, of_parent: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
-        of_smaller = self._sent_left(high if low.slots is None else low, values)
-        return (of_parent - of_smaller, of_smaller) if low.slots is None else (of_smaller, of_parent - of_smaller)
+        of_smaller = self._sent_left(low if low.entries else high, values)
+        return (of_smaller, of_parent - of_smaller) if low.entries else (of_parent - of_smaller, of_smaller)
 
     def _split(self, node: _Node, candidate: int, levels_below: int) -> tuple[_Node, _Node]:
-        feature, bins_left = divmod(int(candidate), self._n_slots)
+        feature, bins_left = divmod(candidate, self._n_slots)
         goes_left = self._bins[feature][node.rows] < bins_left
         pair = node.children[candidate] = _Node(node.rows[goes_left]), _Node(node.rows[~goes_left])
         self._remembered_bytes += node.rows.nbytes
         if levels_below > 1:
-            smaller = min(pair, key=lambda child: len(child.rows))
-            smaller.slots = self._slots[smaller.rows].ravel()
-            self._remembered_bytes += smaller.slots.nbytes + 6 * node.rows_sent_left.nbytes
+            self._enter(min(pair, key=lambda child: len(child.rows)))
             for child, rows_sent_left in zip(pair, self._divide(*pair, node.rows_sent_left, self._weight)):
                 self._prepare(child, rows_sent_left)
         return pair
 
     def _prepare(self, node: _Node, rows_sent_left: np.ndarray) -> None:
+        if rows_sent_left[-1] < 2 * self._config.min_leaf_rows:
+            return
         sides = rows_sent_left, rows_sent_left[-1] - rows_sent_left
         allowed = np.minimum(*sides) >= self._config.min_leaf_rows
         # Of candidates that differ only by bins which are empty here, the first stands for all.
         allowed[1:] &= rows_sent_left[1:] > rows_sent_left[:-1]
-        if allowed.any():
-            allowed[0] = True
-            node.rows_sent_left = rows_sent_left
-            node.gain_weights = tuple(allowed / (rows * self._row_hessian + self._config.l2) for rows in sides)
+        allowed[0] = True
+        node.rows_sent_left = rows_sent_left
+        node.gain_weights = tuple(allowed / (rows * self._row_hessian + self._config.l2) for rows in sides)
+        self._remembered_bytes += 3 * rows_sent_left.nbytes
 
 
 def boost(

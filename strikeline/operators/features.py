@@ -15,7 +15,7 @@ from strikeline.operators.asof import with_vol_index
 from strikeline.operators.bars import bar_series, is_valid_bar
 from strikeline.operators.frames import lead
 from strikeline.operators.indicators import Indicator, with_indicators
-from strikeline.operators.rows import latest_per_key
+from strikeline.operators.scans import Ordering
 from strikeline.operators.series import Series
 
 FEATURE_COLUMNS = ("symbol", "ts", "close", *MODEL_FEATURES, "vwap", "ema_fast", "ema_slow", "forward_return", "target")
@@ -81,8 +81,12 @@ def with_volatility(features: Series, config: FeatureConfig = FeatureConfig()) -
 def last_rows(numbered: DataFrame, config: FeatureConfig = FeatureConfig()) -> DataFrame:
     """Each symbol's last row among numbered feature rows, with ``n_returns`` and ``sigma`` up to it."""
     recent = numbered.where(F.col("position") >= F.col("series_rows") - config.volatility_bars)
-    sigma = F.stddev_samp("log_return") * math.sqrt(config.bars_per_year)
-    return latest_per_key(recent, ["symbol"], ["ts"], F.count("*").cast("int").alias("n_returns"), sigma.alias("sigma"))
+    per_symbol = Ordering(("symbol",), ("ts",)).whole()
+    volatility = {
+        "n_returns": F.count("*").over(per_symbol).cast("int"),
+        "sigma": F.stddev_samp("log_return").over(per_symbol) * math.sqrt(config.bars_per_year),
+    }
+    return recent.withColumns(volatility).where(F.col("position") == F.col("series_rows") - 1)
 
 
 def newest_features(bars: DataFrame, vol_index: DataFrame, config: FeatureConfig = FeatureConfig()) -> DataFrame:

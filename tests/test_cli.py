@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
-from strikeline.cli import main
+from strikeline.cli import QUERIES, main
 from strikeline.config import FeeSchedule, RunConfig, with_overrides
 from strikeline.sources.inputs import read_table
 
 
+def test_the_catalogue_lists_every_query():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in catalogue] == []
+
+
 def test_nested_overrides_leave_the_rest_alone():
     config = with_overrides(
         RunConfig(), {"trade": {"target_move": 0.25, "fees": {"brokerage": 0}}, "model": {"features": ["rsi_14"]}}
