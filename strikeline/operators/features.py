@@ -109,7 +109,7 @@ def drop_report(bars: DataFrame, vol_index: DataFrame, config: FeatureConfig = F
         F.when(F.col("n_bars") <= config.warm_up_bars, "n_warm_up")
         .when(F.col("forward_return").isNull(), "n_no_label")
         .when(fails(is_finite("vix_level") & is_finite("vix_change")), "n_no_index")
-        .when(F.col("session_volume") == 0, "n_no_volume")
+        .when(F.col("vwap") == 0, "n_no_volume")
         .otherwise("n_clean")
     )
     fates = ["n_warm_up", "n_no_label", "n_no_index", "n_no_volume", "n_clean"]

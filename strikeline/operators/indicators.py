@@ -5,11 +5,12 @@ An indicator only declares the frames and scans it needs and the formulas that f
 
     with_indicators(bar_series(bars), atr(), rsi(), session_vwap()).df
 
-Lengths count bars, not time, and reach across nights and gaps. Only ``session_vwap`` restarts each day.
+Lengths count bars, not time, and reach across nights and gaps. Only the session indicators restart.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from itertools import combinations_with_replacement
@@ -43,6 +44,9 @@ def with_indicators(series: Series, *indicators: Indicator, state: str | None =
         column already, filled on a series' first row only, the series resumes from it as if all the
         bars before that row were present.
     """
+    names = Counter(name for indicator in indicators for name in (*indicator.scans, *indicator.results))
+    if repeated := [name for name, uses in names.items() if uses > 1]:
+        raise ValueError(f"several indicators compute {', '.join(repeated)}; add them in separate calls")
     frames = {name: frame for indicator in indicators for name, frame in indicator.frames.items()}
     scans = {name: scan for indicator in indicators for name, scan in indicator.scans.items()}
     results = {name: column for indicator in indicators for name, column in indicator.results.items()}
@@ -122,7 +126,7 @@ def squeeze(n_bars: int = _STANDARD.band_bars) -> Indicator:
 
 
 def _signed_volume(volume: str, close: str, previous: str) -> Column:
-    return F.coalesce(F.signum(F.col(close) - F.col(previous)).cast("long") * F.col(volume), F.lit(0))
+    return F.expr(f"coalesce(bigint(sign({close} - {previous})) * {volume}, 0)")
 
 
 def obv() -> Indicator:
@@ -135,6 +139,8 @@ def obv_slope(n_bars: int = _STANDARD.obv_bars) -> Indicator:
     """``obv_slope``: the change of on-balance volume over ``n_bars``, not divided by their number."""
     entering = _signed_volume("volume", "close", _PREVIOUS)
     leaving = _signed_volume("_obv_volume", "_obv_close", "_obv_previous")
+    # The two halves of each volume are summed apart, so an absurd one gives null instead of failing the job.
+    change = F.try_add(F.try_multiply("_obv_high", F.lit(2**32)), "_obv_low")
     return Indicator(
         frames={
             _PREVIOUS: lag("close"),
@@ -142,8 +148,11 @@ def obv_slope(n_bars: int = _STANDARD.obv_bars) -> Indicator:
             "_obv_close": lag("close", n_bars),
             "_obv_previous": lag("close", n_bars + 1),
         },
-        scans={"_obv_change": SlidingSum.of(entering, leaving)},
-        results={"obv_slope": F.when(F.col("_obv_close").isNotNull(), F.col("_obv_change"))},
+        scans={
+            "_obv_high": SlidingSum.of(F.shiftright(entering, 32), F.shiftright(leaving, 32)),
+            "_obv_low": SlidingSum.of(entering.bitwiseAND(2**32 - 1), leaving.bitwiseAND(2**32 - 1)),
+        },
+        results={"obv_slope": F.when(F.col("_obv_close").isNotNull(), change)},
     )
 
 
@@ -153,14 +162,21 @@ def vwap_columns(turnover: Column, volume: Column) -> dict[str, Column]:
     return {"vwap": vwap, "dist_to_vwap": F.try_divide(F.col("close") - vwap, vwap)}
 
 
+def session_volume() -> Indicator:
+    """The day's running ``session_volume``."""
+    return Indicator(scans={"session_volume": PeriodSum(F.col("volume"), "session")})
+
+
 def session_vwap() -> Indicator:
-    """The day's running ``session_volume``, volume-weighted close ``vwap`` and ``dist_to_vwap``."""
+    """The day's running volume-weighted close ``vwap``, and ``dist_to_vwap``."""
+    # Summed as doubles, one absurd volume cannot overflow and fail the job for every symbol.
+    volume = F.col("volume").cast("double")
     return Indicator(
         scans={
-            "session_volume": PeriodSum(F.col("volume"), "session"),
-            "_session_turnover": PeriodSum(F.col("close") * F.col("volume"), "session"),
+            "_session_weight": PeriodSum(volume, "session"),
+            "_session_turnover": PeriodSum(F.col("close") * volume, "session"),
         },
-        results=vwap_columns(F.col("_session_turnover"), F.col("session_volume")),
+        results=vwap_columns(F.col("_session_turnover"), F.col("_session_weight")),
     )
 
 

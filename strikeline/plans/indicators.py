@@ -54,7 +54,7 @@ def on_balance_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's running volume-weighted average price, and the close's distance from it."""
-    bars = _bars_with(spark, data_dir, indicators.session_vwap())
+    bars = _bars_with(spark, data_dir, indicators.session_volume(), indicators.session_vwap())
     return bars.select(*BAR_KEY, "session_volume", "vwap", "dist_to_vwap")
 
 

@@ -22,6 +22,10 @@ class Files:
         system, located = self._locate(path)
         return system.exists(located)
 
+    def is_file(self, path: str) -> bool:
+        system, located = self._locate(path)
+        return system.isFile(located)
+
     def names(self, folder: str) -> list[str]:
         """What lies directly in a folder; nothing if the folder doesn't exist."""
         system, located = self._locate(folder)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikeline.functions.clock import in_lookback
+from strikeline.sources.files import Files
 from strikeline.sources.schemas import TABLES
 
 # The provider's symbol for the market's volatility index.
@@ -53,9 +54,12 @@ class Market(NamedTuple):
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 32 * 2**30) -> DataFrame:
     """One input table as a stream of its files. A backlog is worked off ``batch_bytes`` at a time."""
+    path = f"{data_dir}/{name}.parquet"
+    if Files(spark).is_file(path):
+        # A file stream accepts a single file only through a pattern; this one matches just that file.
+        path = f"{data_dir}/{{{name}}}.parquet"
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
-    # A file stream accepts a single file only through a pattern; this one matches just the table.
-    return reader.parquet(f"{data_dir}/{{{name}}}.parquet").select(TABLES[name].names)
+    return reader.option("recursiveFileLookup", True).parquet(path)
 
 
 def scan_bars(

@@ -44,7 +44,7 @@ def test_a_missing_table_is_named(spark, tmp_path):
         main(["run", "--input", str(tmp_path), "--output", str(tmp_path / "out")], spark)
 
 
-def test_imported_files_can_be_queried(spark, tmp_path):
+def test_imported_files_can_be_queried_and_streamed(spark, tmp_path):
     lines = [
         "Symbol,Datetime,Open,High,Low,Close,Volume",
         "A,2025-11-03 09:15:00,1,1,1,1,5",
@@ -58,3 +58,6 @@ def test_imported_files_can_be_queried(spark, tmp_path):
 
     main(["query", "on_balance_volume", "--input", data_dir, "--output", str(tmp_path)], spark)
     assert sorted(row.obv for row in spark.read.parquet(str(tmp_path / "on_balance_volume")).collect()) == [0, 7]
+
+    main(["stream", "indicators", "--once", "--input", data_dir, "--output", str(tmp_path / "live")], spark)
+    assert [row.obv for row in spark.read.parquet(str(tmp_path / "live" / "indicators")).collect()] == [7]

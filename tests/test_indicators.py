@@ -13,6 +13,7 @@ from strikeline.operators.bars import bar_series
 from strikeline.operators.features import build_features, with_features
 from strikeline.operators.indicators import with_indicators
 from strikeline.operators.series import Series
+from strikeline.operators.signals import market_states
 from tests.support import OPENING, assert_same_rows, bar_times, bars_of, frame, table, trending_closes
 
 
@@ -67,6 +68,16 @@ def test_which_rows_survive(spark, steady_index):
     assert (flat[["rsi_14", "squeeze_factor", "trend_alignment", "log_return", "target"]] == 0).all(axis=None)
 
 
+def test_absurd_values_of_one_symbol_stop_no_other(spark, steady_index):
+    closes = trending_closes(100, 1)
+    sound = bars_of("SOUND", closes)
+    absurd = [("VOLUME", *bar[1:-1], 2**63 - 1) for bar in sound]
+    absurd += [*bars_of("HUGE", closes * 1e305), *bars_of("WILD", [1e-300, 1e300, 5e-324, 1.0] * 25)]
+    states = market_states(table(spark, "bars", sound + absurd), steady_index).collect()
+    alone = market_states(table(spark, "bars", sound), steady_index).collect()
+    assert sorted(row for row in states if row.symbol == "SOUND") == sorted(alone)
+
+
 def test_later_bars_and_other_symbols_never_change_a_row(spark, steady_index):
     history = bars_of("A", trending_closes(200, 2))
     early = build_features(table(spark, "bars", history[:120]), steady_index)
@@ -90,3 +101,8 @@ def test_realized_vol_keeps_its_precision_after_a_spike(spark):
 def test_ewma_needs_one_sound_weight(spark, weights):
     with pytest.raises(ValueError):
         indicators.ewma("mean", "close", **weights)
+
+
+def test_indicators_that_would_overwrite_each_other_are_refused(spark):
+    with pytest.raises(ValueError, match="avg_gain"):
+        with_indicators(bar_series(table(spark, "bars", [])), indicators.rsi(), indicators.rsi(7, "rsi_7"))
