@@ -69,7 +69,9 @@ def judge_scores(
 ) -> DataFrame:
     """Judge the desks' forecasts that are calls and whose bar has a market state."""
     calls = scores.where(direction_of("prob_up", config).isNotNull())
-    return judge(calls.join(states, list(BAR_KEY)), instruments, config)
+    # Dealing out the matched calls evens out a busy symbol, and keeps each stage's code short enough to compile.
+    matched = calls.join(states, list(BAR_KEY)).hint("rebalance")
+    return judge(matched, instruments, config)
 
 
 def rank_signals(
