@@ -41,13 +41,15 @@ _END, _SEPARATOR, _FIRST_BYTE = 0, 1, 2
 class RepeatSearch:
     """What counts as a repeat, and how the work is divided. Only ``min_bytes`` affects the result.
 
-    A task sorts about ``shard_bytes`` at most. Any of its arrays or queues that outgrows ``spill_bytes`` moves to
-    ``spill_dir``, a mounted folder. That defaults to the shared folder; if this is no mounted one, tasks sort in
-    memory, which takes about 25 times their shard.
+    A task sorts about ``shard_bytes`` at most. An anchor with more than a task's fair share of segments, or more than
+    ``max_anchor_segments``, is split up. Any array or queue that outgrows ``spill_bytes`` moves to ``spill_dir``, a
+    mounted folder. That defaults to the shared folder; if this is no mounted one, tasks sort in memory, which takes
+    about 25 times their shard.
     """
 
     min_bytes: int = 400
     shard_bytes: int = 16 << 20
+    max_anchor_segments: int = 20_000
     spill_bytes: int = 8 << 20
     spill_dir: str | None = None
 
@@ -68,14 +70,8 @@ def find_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch(), column:
     texts = docs.select(row_key().alias("key"), _utf8().alias("data"))
     n = search.min_bytes
     starts = _repeated_starts(texts, search, sorted({max(n // 4, 1), n - n // 16, n}))
-    covered = F.struct(F.col("first").alias("start"), (F.col("last") + n).alias("stop"))
-    merged = merge_runs(
-        F.sort_array(F.collect_set(covered)),
-        lambda before, after: after["start"] <= before["stop"],
-        lambda first, last: F.struct(first["start"].alias("start"), last["stop"].alias("stop")),
-    )
     key, found = unused_name(), unused_name()
-    spans = stage(starts.groupBy("key").agg(merged.alias("spans")), "repeat-spans").toDF(key, found)
+    spans = _merged_spans(starts, n).toDF(key, found)
     joined = docs.withColumn(key, row_key()).join(spans, key, "left")
     return joined.withColumn(column, F.coalesce(found, F.array())).drop(key, found)
 
@@ -135,7 +131,7 @@ def _repeated_starts(texts: DataFrame, search: RepeatSearch, anchor_lengths: Seq
     totals = anchors.agg(F.sum("n_bytes"), F.sum("n_segments"), F.max("n_segments")).first()
     n_bytes, n_segments, most_segments = (total or 0 for total in totals)
     fair_share = max(_MIN_HOT_SEGMENTS, n_segments // shuffle_partitions(spark))
-    hot_above = min(fair_share, search.shard_bytes // (2 * search.min_bytes)) if longer else most_segments
+    hot_above = min(fair_share, search.max_anchor_segments) if longer else most_segments
 
     occurrences = stage(_passages(texts, segments.join(anchors, "anchor"), search.min_bytes, hot_above), "passages")
 
@@ -152,12 +148,24 @@ def _repeated_starts(texts: DataFrame, search: RepeatSearch, anchor_lengths: Seq
         # Two copies of a passage say as much as any number.
         copies = F.explode(F.array_repeat("data", 1 + F.col("copied").cast("int")))
         hot = stage(distinct_passages(True).select("key", copies.alias("data")), "hot-passages")
-        found = found.union(_repeated_starts(hot, search, longer))
+        runs = _merged_spans(_repeated_starts(hot, search, longer), 1).select("key", F.inline("spans"))
+        found = found.union(runs.select("key", "start", F.col("stop") - 1))
 
     located = occurrences.select("key", "passage", "offset").join(found.withColumnRenamed("key", "passage"), "passage")
     return located.select("key", *((F.col("offset") + F.col(end)).alias(end) for end in ("first", "last")))
 
 
+def _merged_spans(starts: DataFrame, length: int) -> DataFrame:
+    """Per ``key``, the maximal ``spans`` that are covered if each offset of its runs covers ``length`` bytes."""
+    covered = F.struct(F.col("first").alias("start"), (F.col("last") + length).alias("stop"))
+    merged = merge_runs(
+        F.sort_array(F.collect_set(covered)),
+        lambda before, after: after["start"] <= before["stop"],
+        lambda first, last: first.withField("stop", last["stop"]),
+    )
+    return stage(starts.groupBy("key").agg(merged.alias("spans")), "repeat-spans")
+
+
 def _passages(texts: DataFrame, segments: DataFrame, window: int, hot_above: int) -> DataFrame:
     """The bytes of the segments, joined up where neighbours take the same route. Copies share a ``passage`` key."""
     hot = F.col("n_segments") > hot_above
