@@ -7,17 +7,20 @@ last. That depends on nothing around it, so a passage yields the same anchors in
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strikeline.llm.expressions import bind
 
-# Positions examined at a time, which bounds the arrays of hashes for a text of any length.
-_STRETCH = 4096
+_MAX_BLOCK = 8
+# Blocks examined at a time, which bounds the arrays of hashes for a text of any length.
+_BLOCKS_PER_STRETCH = 512
 _LOW_32_BITS = 0xFFFFFFFF
 
 
-def with_fingerprint(docs: DataFrame, k: int = 32, s: int = 6) -> DataFrame:
+def with_fingerprint(docs: DataFrame, k: int = 32, s: int = 8) -> DataFrame:
     """Add the ``anchors`` of each text and the ``fingerprint`` that spells them out.
 
     Each row is worked on alone and whole, so ids and repeated rows don't matter, and equal texts have equal
@@ -27,30 +30,48 @@ def with_fingerprint(docs: DataFrame, k: int = 32, s: int = 6) -> DataFrame:
     return anchored.withColumn("fingerprint", as_fingerprint(F.col("anchors")))
 
 
-def closed_syncmers(text: Column, k: int = 32, s: int = 6) -> Column:
+def closed_syncmers(text: Column, k: int = 32, s: int = 8) -> Column:
     """A text's anchors in order. Each is a long: the syncmer's byte offset, above 32 bits of its hash.
 
     A tie for the smallest substring counts for the edge. A text too short to hold a syncmer, also an empty or null
     one, has the hash of all of it as its only anchor.
     """
-    if not 0 < s < k:
-        raise ValueError("s must be positive and less than k")
-    n_inner = k - s + 1
+    if not 0 < s < k - 1:
+        raise ValueError("s must be positive and at most k - 2")
+    # Substrings are hashed in blocks. All k-mers that start in one block end in the same later one and hold those
+    # between, whose minimum rules out most of them at once.
+    block = max(size for size in range(1, _MAX_BLOCK + 1) if (k - s) % size == 0 and size < k - s)
+    apart, stretch = (k - s) // block, _BLOCKS_PER_STRETCH * block
 
-    def in_stretch(data: Column, start: Column) -> Column:
-        def select(inner: Column) -> Column:
-            def is_closed(i: Column) -> Column:
-                edge = F.least(inner[i], inner[i + (n_inner - 1)])
-                return edge == F.array_min(F.slice(inner, i + 1, n_inner))
+    def hash_block(piece: Column) -> Column:
+        return F.array(*(F.hash(F.substring(piece, at + 1, s)) for at in range(block)))
 
-            chosen = F.filter(F.sequence(F.lit(0), F.size(inner) - n_inner), is_closed)
-            return F.transform(chosen, lambda i: _anchor(start + i, F.substring(data, start + i + 1, k)))
+    def closed_in_block(first: Column, between: Column, last: Column) -> Column:
+        def is_closed(at: Column) -> Column:
+            edge = F.least(first[at], last[at])
+            return (edge <= between) & (edge == F.array_min(F.slice(F.concat(first, last), at + 1, block + 1)))
 
-        positions = F.sequence(start + 1, F.least(start + (_STRETCH + k - s), F.length(data) - (s - 1)))
-        return bind(F.transform(positions, lambda position: F.hash(F.substring(data, position, s))), select)
+        return F.filter(F.lit(list(range(block))), is_closed)
+
+    def in_stretch(data: Column, start: Column) -> Column:
+        def select(hashes: Column, minima: Column, j: Column) -> Column:
+            between, origin = reduce(F.least, (minima[j + step] for step in range(1, apart))), start + j * block
+            found = bind(between, lambda between: closed_in_block(hashes[j], between, hashes[j + apart]))
+            whole = F.filter(found, lambda at: origin + at + k <= F.length(data))
+            anchors = F.transform(whole, lambda at: _anchor(origin + at, F.substring(data, origin + at + 1, k)))
+            return F.when(F.least(minima[j], minima[j + apart]) <= between, anchors).otherwise(F.array())
+
+        def select_all(hashes: Column) -> Column:
+            blocks = F.sequence(F.lit(0), F.size(hashes) - (apart + 1))
+            minima = F.transform(hashes, lambda of_block: F.array_min(of_block))
+            return bind(minima, lambda minima: F.flatten(F.transform(blocks, lambda j: select(hashes, minima, j))))
+
+        origins = F.sequence(start + 1, F.least(start + (stretch + k - s), F.length(data) - (s - 1)), F.lit(block))
+        pieces = F.transform(origins, lambda origin: F.substring(data, origin, block + s - 1))
+        return bind(F.transform(pieces, hash_block), select_all)
 
     def of_bytes(data: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.length(data) - k, F.lit(_STRETCH))
+        starts = F.sequence(F.lit(0), F.length(data) - k, F.lit(stretch))
         found = F.when(F.length(data) >= k, F.flatten(F.transform(starts, lambda start: in_stretch(data, start))))
         return bind(found, lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(_anchor(F.lit(0), data))))
 
