@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from strikeline.llm.expressions import bind
 
+K, S = 40, 8
+
 _MAX_BLOCK = 8
 # Blocks examined at a time, which bounds the arrays of hashes for a text of any length.
 _BLOCKS_PER_STRETCH = 512
 _LOW_32_BITS = 0xFFFFFFFF
 
 
-def with_fingerprint(docs: DataFrame, k: int = 32, s: int = 8) -> DataFrame:
+def with_fingerprint(docs: DataFrame, k: int = K, s: int = S) -> DataFrame:
     """Add the ``anchors`` of each text and the ``fingerprint`` that spells them out.
 
     Each row is worked on alone and whole, so ids and repeated rows don't matter, and equal texts have equal
@@ -30,52 +32,34 @@ def with_fingerprint(docs: DataFrame, k: int = 32, s: int = 8) -> DataFrame:
     return anchored.withColumn("fingerprint", as_fingerprint(F.col("anchors")))
 
 
-def closed_syncmers(text: Column, k: int = 32, s: int = 8) -> Column:
+def closed_syncmers(text: Column, k: int = K, s: int = S) -> Column:
     """A text's anchors in order. Each is a long: the syncmer's byte offset, above 32 bits of its hash.
 
     A tie for the smallest substring counts for the edge. A text too short to hold a syncmer, also an empty or null
     one, has the hash of all of it as its only anchor.
     """
-    if not 0 < s < k - 1:
-        raise ValueError("s must be positive and at most k - 2")
-    # Substrings are hashed in blocks. All k-mers that start in one block end in the same later one and hold those
-    # between, whose minimum rules out most of them at once.
-    block = max(size for size in range(1, _MAX_BLOCK + 1) if (k - s) % size == 0 and size < k - s)
-    apart, stretch = (k - s) // block, _BLOCKS_PER_STRETCH * block
+    return updated_syncmers(text, F.array().cast("array<long>"), F.lit(0), k, s)
 
-    def hash_block(piece: Column) -> Column:
-        return F.array(*(F.hash(F.substring(piece, at + 1, s)) for at in range(block)))
 
-    def closed_in_block(first: Column, between: Column, last: Column) -> Column:
-        def is_closed(at: Column) -> Column:
-            edge = F.least(first[at], last[at])
-            return (edge <= between) & (edge == F.array_min(F.slice(F.concat(first, last), at + 1, block + 1)))
+def updated_syncmers(text: Column, old_anchors: Column, unchanged_bytes: Column, k: int = K, s: int = S) -> Column:
+    """The ``closed_syncmers`` of a text, given those of an earlier version that began with the same bytes.
 
-        return F.filter(F.lit(list(range(block))), is_closed)
+    Being free of context, the anchors within the unchanged part still hold, and only the rest is examined.
+    """
+    if not 0 < s < k - 1:
+        raise ValueError("s must be positive and at most k - 2")
 
-    def in_stretch(data: Column, start: Column) -> Column:
-        def select(hashes: Column, minima: Column, j: Column) -> Column:
-            between, origin = reduce(F.least, (minima[j + step] for step in range(1, apart))), start + j * block
-            found = bind(between, lambda between: closed_in_block(hashes[j], between, hashes[j + apart]))
-            whole = F.filter(found, lambda at: origin + at + k <= F.length(data))
-            anchors = F.transform(whole, lambda at: _anchor(origin + at, F.substring(data, origin + at + 1, k)))
-            return F.when(F.least(minima[j], minima[j + apart]) <= between, anchors).otherwise(F.array())
-
-        def select_all(hashes: Column) -> Column:
-            blocks = F.sequence(F.lit(0), F.size(hashes) - (apart + 1))
-            minima = F.transform(hashes, lambda of_block: F.array_min(of_block))
-            return bind(minima, lambda minima: F.flatten(F.transform(blocks, lambda j: select(hashes, minima, j))))
-
-        origins = F.sequence(start + 1, F.least(start + (stretch + k - s), F.length(data) - (s - 1)), F.lit(block))
-        pieces = F.transform(origins, lambda origin: F.substring(data, origin, block + s - 1))
-        return bind(F.transform(pieces, hash_block), select_all)
-
-    def of_bytes(data: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.length(data) - k, F.lit(stretch))
-        found = F.when(F.length(data) >= k, F.flatten(F.transform(starts, lambda start: in_stretch(data, start))))
+    def from_offset(data: Column, first: Column) -> Column:
+        starts = F.sequence(first, F.length(data) - k, F.lit(_BLOCKS_PER_STRETCH * _block_size(k, s)))
+        stretches = F.transform(starts, lambda start: _anchors_of_stretch(data, start, k, s))
+        fresh = F.when(first + k <= F.length(data), F.flatten(stretches)).otherwise(F.array())
+        found = F.concat(F.filter(old_anchors, lambda anchor: F.shiftright(anchor, 32) < first), fresh)
         return bind(found, lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(_anchor(F.lit(0), data))))
 
-    return bind(F.coalesce(text.cast("string"), F.lit("")).cast("binary"), of_bytes)
+    # Under 2k bytes, the old text may have had no syncmer but only its stand-in.
+    first = F.when(unchanged_bytes >= 2 * k, unchanged_bytes - (k - 1)).otherwise(0).cast("int")
+    data = F.coalesce(text.cast("string"), F.lit("")).cast("binary")
+    return bind(data, lambda data: bind(first, lambda first: from_offset(data, first)))
 
 
 def as_fingerprint(anchors: Column) -> Column:
@@ -126,6 +110,46 @@ def positional_matches(left: Column, right: Column) -> Column:
     return bind(F.sort_array(F.concat(entries(left, 0), entries(right, 1))), pair_up)
 
 
+def _block_size(k: int, s: int) -> int:
+    return max(size for size in range(1, _MAX_BLOCK + 1) if (k - s) % size == 0 and size < k - s)
+
+
+def _anchors_of_stretch(data: Column, start: Column, k: int, s: int) -> Column:
+    """The anchors among one stretch of positions, whose substrings are hashed in blocks.
+
+    All k-mers that start in one block end in the same later one. The minimum of those between rules out most blocks.
+    """
+    block = _block_size(k, s)
+    apart = (k - s) // block
+
+    def hash_block(piece: Column) -> Column:
+        return F.array(*(F.hash(F.substring(piece, at + 1, s)) for at in range(block)))
+
+    def closed(first: Column, between: Column, last: Column, origin: Column) -> Column:
+        def is_closed(at: Column) -> Column:
+            ends = F.least(F.array_min(F.slice(first, at + 1, block)), F.array_min(F.slice(last, 1, at + 1)))
+            hopeful = (first[at] <= between) | (last[at] <= between)
+            return hopeful & ((F.least(first[at], last[at]) == ends) & (origin + at + k <= F.length(data)))
+
+        return F.filter(F.lit(list(range(block))), is_closed)
+
+    def of_block(hashes: Column, minima: Column, j: Column) -> Column:
+        between, origin = reduce(F.least, (minima[j + step] for step in range(1, apart))), start + j * block
+        found = bind(between, lambda between: closed(hashes[j], between, hashes[j + apart], origin))
+        anchors = F.transform(found, lambda at: _anchor(origin + at, F.substring(data, origin + at + 1, k)))
+        return F.when(F.least(minima[j], minima[j + apart]) <= between, anchors).otherwise(F.array())
+
+    def of_blocks(hashes: Column) -> Column:
+        blocks = F.sequence(F.lit(0), F.size(hashes) - (apart + 1))
+        minima = F.transform(hashes, lambda in_block: F.array_min(in_block))
+        return bind(minima, lambda minima: F.flatten(F.transform(blocks, lambda j: of_block(hashes, minima, j))))
+
+    last_substring = F.least(start + (_BLOCKS_PER_STRETCH * block + k - s), F.length(data) - (s - 1))
+    origins = F.sequence(start + 1, last_substring, F.lit(block))
+    pieces = F.transform(origins, lambda origin: F.substring(data, origin, block + s - 1))
+    return bind(F.transform(pieces, hash_block), of_blocks)
+
+
 def _anchor(offset: Column, content: Column) -> Column:
     return F.shiftleft(offset.cast("long"), 32).bitwiseOR(F.xxhash64(content).bitwiseAND(_LOW_32_BITS))
 

@@ -7,13 +7,20 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from strikeline.llm.syncmers import closed_syncmers, from_fingerprint, likeness, positional_matches, with_fingerprint
+from strikeline.llm.syncmers import (
+    closed_syncmers,
+    from_fingerprint,
+    likeness,
+    positional_matches,
+    updated_syncmers,
+    with_fingerprint,
+)
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
 
-@pytest.mark.parametrize(("k", "s"), [(32, 8), (16, 5)])
+@pytest.mark.parametrize(("k", "s"), [(40, 8), (16, 5)])
 def test_anchors_are_exactly_the_closed_syncmers(spark, capsys, k, s):
-    rows = [*ODD_ROWS, *((size, prose(2000, 1)[:size]) for size in (31, 32, 33, 57, 4000, 9000))]
+    rows = [*ODD_ROWS, *((size, prose(2000, 1)[:size]) for size in (39, 40, 41, 71, 4000, 9000))]
     texts = {(text or "").encode() for _, text in rows}
     inner = {text[start : start + s] for text in texts for start in range(len(text) - s + 1)}
     rank = dict(spark.createDataFrame([(part,) for part in inner], "part binary").select("part", F.hash("part")).collect())
@@ -41,3 +48,11 @@ def test_a_moved_passage_is_matched_at_its_new_position(spark):
     likenesses, (moved, _, unrelated, *_) = zip(*compared.collect())
     assert likenesses == (pytest.approx(0.75, abs=0.06), 1, 0, 1, 0) and unrelated == []
     assert len(moved) > 100 and {match.right_offset - match.left_offset for match in moved} == {len(before.encode())}
+
+
+def test_updating_after_an_edit_equals_starting_afresh(spark):
+    text, cuts = prose(60, "old"), range(0, 400, 7)
+    edits = [(text[: cut + more], text[:cut], text[:cut] + tail) for cut in cuts for more in (0, 90) for tail in ("", text)]
+    edits = spark.createDataFrame(edits, "old string, same string, new string")
+    updated = updated_syncmers(F.col("new"), closed_syncmers(F.col("old")), F.octet_length("same"))
+    assert edits.where(~updated.eqNullSafe(closed_syncmers(F.col("new")))).isEmpty()
