@@ -7,14 +7,14 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType
+from pyspark.sql.types import ArrayType, StructType
 
 from strikeline.functions.clock import format_run_stamp
 from strikeline.sources.files import Files
 from strikeline.sources.schemas import DOCUMENT, PLAN_FIELDS, SIGNAL_FIELDS, TEXT, record
 
-_ENVELOPE = record(values=ArrayType(DOCUMENT), closed=BooleanType(), damage=TEXT)
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+_SEALED = ArrayType(StructType([*DOCUMENT, *record(seal=TEXT)]))
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def write_snapshot(signals: DataFrame, path: str, as_of: datetime | None) -> None:
@@ -48,11 +48,15 @@ def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
 def parse_documents(bodies: DataFrame) -> DataFrame:
     """Replace ``body`` by ``meta``, ``signals`` and ``complete``, which says if it is exactly one JSON object.
 
-    Spark's parser returns what it got through before a cut and ignores text after the object. So each
-    body is parsed inside an envelope, whose last field is reached only if neither happened.
+    Spark's parser returns what it got through before a cut and ignores text after the object. So each body is parsed
+    as the first of a list of two. The second, a seal, is reached only if neither happened, and as it is the body's own
+    digest no body can forge it. The parser also steps over a missing bracket, which counting the list does not.
     """
-    envelope = F.from_json(F.concat(F.lit('{"values":['), "body", F.lit('],"closed":true}')), _ENVELOPE, _STRICT_JSON)
-    intact = F.col("_parsed.closed") & F.col("_parsed.damage").isNull() & (F.size("_parsed.values") == 1)
+    seal = F.sha2("body", 256)
+    sealed = F.concat(F.lit("["), "body", F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    values = F.when(F.json_array_length(sealed) == 2, F.from_json(sealed, _SEALED, _STRICT_JSON))
+    envelope = F.struct(values.alias("values"), seal.alias("seal"))
+    intact = F.get("_parsed.values", 1)["seal"] == F.col("_parsed.seal")
     document = F.when(intact, F.get("_parsed.values", 0))
     others = [column for column in bodies.columns if column != "body"]
     # Exploding a one-element list keeps later filters from parsing the body again.

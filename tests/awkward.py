@@ -1,4 +1,4 @@
-"""Odd rows for every input table. All names, prices and damaged texts here are made up for the tests."""
+"""Odd rows for every input table. Names, prices and damaged texts are made up, but for one sample signal's figures."""
 
 from __future__ import annotations
 
@@ -170,13 +170,14 @@ def _signal_snapshots() -> list[tuple]:
     amounts = {"capital_required": 12345678901.5, "total_taxes_fees": 999.9996, "net_profit": -123456.0004}
     full = document(signal("WALK"), signal("MUTE Ω", confidence=100, plan=amounts), signal("WALK", direction="BULLISH"))
     bodies = [full, full[:-1], full[: len(full) // 2], full + "}", full + full, f"[{full}]", full.replace('"', "'")]
+    bodies += [full + '],"x":[1', full + '],"closed":true}', full + "]", full + ',{"seal":"0"}]']
     bodies += [None, "", " ", "null", "42", "<html></html>", "{}", '{"meta": null}', '{"meta": {}, "signals": null}']
     bodies += [f"\n {full}\t", json.dumps({"signals": [signal("WALK", contract="740 PE")]}), document()]
     bodies += [document({}, signal(None), signal("FLAT", direction=None, execution_plan=None), signal("UNKNOWN"))]
     stamps = ["2025-02-30 10:00 IST", "2025-11-04 10:02", "2025-11-04 10:02 IST\n", "2025-03-09 02:15 IST"]
     bodies += [document(signal("FLAT", confidence=53.9), stamp=stamp) for stamp in (*stamps, "2025-11-04 10:02 IST")]
     rows = [(1, body) for body in bodies * 4]
-    rows += [(2, "oops"), (3, full), (3, "{"), (4, full), (4, "{}"), (5, bodies[19])]
+    rows += [(2, "oops"), (3, full), (3, "{"), (4, full), (4, "{}"), (5, bodies[23])]
     return [(snapshot_id, *row) for snapshot_id, row in enumerate(rows)] * 2
 
 
