@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 _ROW = "_row"
 _BLOCK = "_block"
 _IN_BLOCK = "_in_block"
-_ENDED_BLOCKS = "_ended_blocks"
+_CARRIED = "_carried"
+_FURTHER = "_further"
 
 
 class Ordering(NamedTuple):
@@ -221,20 +222,31 @@ def _with_decayed_totals(
             for name, (term, decay) in terms.items()
         ]
 
-    def across_blocks(name: str, decay: float) -> Column:
-        whole_block = decay**size
-        before = F.aggregate(F.col(_ENDED_BLOCKS)[name], F.lit(0.0), lambda total, end: total * whole_block + end)
-        return (F.col(_IN_BLOCK)[name] + before * (whole_block / F.col(weights[decay]))).alias(name)
-
     if rows.most_rows <= size:
         return df.select("*", *within(rows.so_far()))
     # Ordering by block first is the same order, and spares Spark another sort.
-    earlier = Ordering(rows.groups, (_BLOCK, *rows.order)).earlier()
-    return (
-        df.withColumn(_IN_BLOCK, F.struct(*within(rows.so_far(_BLOCK))))
-        .withColumn(_ENDED_BLOCKS, F.collect_list(F.when(step == size - 1, F.col(_IN_BLOCK))).over(earlier))
-        .select("*", *(across_blocks(_decayed_total(name), decay) for name, (_, decay) in terms.items()))
-    )
+    by_block = Ordering(rows.groups, (_BLOCK, *rows.order))
+    decays = {_decayed_total(name): decay for name, (_, decay) in terms.items()}
+    last_end = F.last(F.when(step == size - 1, F.col(_IN_BLOCK)), ignorenulls=True).over(by_block.earlier())
+    df = df.withColumn(_IN_BLOCK, F.struct(*within(rows.so_far(_BLOCK)))).withColumn(_CARRIED, last_end)
+
+    # Each block carries one value, which doubles its reach until no earlier row is left, or none weighs anything.
+    reach = size
+    while reach + size < min(rows.most_rows, 2**31) and max(decays.values()) ** reach > 0:
+        further = [
+            (F.col(_CARRIED)[name] + F.coalesce(F.col(_FURTHER)[name] * decay**reach, F.lit(0.0))).alias(name)
+            for name, decay in decays.items()
+        ]
+        df = df.withColumn(_FURTHER, F.lag(_CARRIED, reach).over(by_block.window())).withColumn(
+            _CARRIED, F.struct(*further)
+        )
+        reach *= 2
+
+    def with_carry(name: str, decay: float) -> Column:
+        remaining = F.coalesce(F.col(_CARRIED)[name], F.lit(0.0)) * (decay**size / F.col(weights[decay]))
+        return (F.col(_IN_BLOCK)[name] + remaining).alias(name)
+
+    return df.select("*", *(with_carry(name, decay) for name, decay in decays.items()))
 
 
 def apply_scans(df: DataFrame, rows: Ordering, scans: Mapping[str, Scan], carries: str | None = None) -> DataFrame:
