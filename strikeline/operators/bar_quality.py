@@ -88,7 +88,8 @@ def reconcile(ticks: DataFrame, bars: DataFrame, tolerance: float = 0.005) -> Da
     given = packed(on_shared_dates(valid_bars(bars)).dropDuplicates(list(BAR_KEY)), "given")
     matched = F.col("made").isNotNull() & F.col("given").isNotNull()
     overshoot = F.greatest(F.col("made.high") - F.col("given.high"), F.col("given.low") - F.col("made.low"))
-    made_volume, given_volume = (F.sum(F.when(matched, F.col(side)["volume"])) for side in ("made", "given"))
+    volumes = (F.col(side)["volume"].cast("double") for side in ("made", "given"))
+    made_volume, given_volume = (F.sum(F.when(matched, volume)) for volume in volumes)
     sessions = made.join(given, list(BAR_KEY), "full").groupBy("symbol", session_of().alias("session"))
     return sessions.agg(
         F.count_if(matched).alias("n_both"),

@@ -28,7 +28,7 @@ def vwap_gaps(bars: DataFrame, vol_index: DataFrame, instruments: DataFrame) ->
         F.max("ts").alias("ts"),
         F.max_by("close", "ts").alias("close"),
         F.sum(F.col("close") * F.col("volume")).alias("turnover"),
-        F.sum("volume").alias("volume"),
+        F.sum(F.col("volume").cast("double")).alias("volume"),
     )
     gaps = totals.withColumns(indicators.vwap_columns(F.col("turnover"), F.col("volume")))
     return with_vol_index(gaps, vol_index).select("symbol", "ts", "close", "vwap", "dist_to_vwap", "vix_close")
