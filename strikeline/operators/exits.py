@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strikeline.cluster import checkpoint
+from strikeline.cluster import checkpoint, join_totals
 from strikeline.config import TradeConfig
+from strikeline.functions.calls import CALL
 from strikeline.functions.clock import session_of
 from strikeline.functions.fees import round_trip
 from strikeline.operators.pricing import price_options, with_standard_terms
-from strikeline.operators.scans import PeriodSum
+from strikeline.operators.scans import PeriodSum, RunningSum
 from strikeline.operators.series import Series
 
 # A session's bars are searched in pages of this many.
@@ -85,7 +86,7 @@ def with_exit(signals: DataFrame, bars: Series, config: TradeConfig = TradeConfi
         at_exit("premium").alias("exit_premium"),
         (at_exit("number") - F.min(number) + 1).cast("int").alias("bars_held"),
     )
-    return signals.join(exits, _POSITION, "left").fillna({"outcome": "no_bars", "bars_held": 0})
+    return join_totals(signals, exits, _POSITION, "left").fillna({"outcome": "no_bars", "bars_held": 0})
 
 
 def realized_totals(closed: DataFrame, keys: Sequence[Column | str], config: TradeConfig = TradeConfig()) -> DataFrame:
@@ -112,3 +113,35 @@ def profit_curve(closed: DataFrame, config: TradeConfig = TradeConfig()) -> Data
     peak = F.greatest(F.max("cumulative_profit").over(so_far), F.lit(0.0))
     cumulated = daily.withColumn("cumulative_profit", F.sum("net_profit").over(so_far))
     return cumulated.withColumn("drawdown", peak - F.col("cumulative_profit"))
+
+
+def capital_in_use(closed: DataFrame) -> DataFrame:
+    """Per desk and time at which a trade opens or exits: what it then holds, and the capital that this ties up.
+
+    A trade counts from its signal's time until just before its exit. Trades become changes, which are summed per time
+    before any running total is taken; amounts are decimals, so closing the last trade leaves exactly nothing.
+    """
+    trades = closed.where(F.col("outcome") != "no_bars")
+    moments = F.stack(F.lit(2), "ts", F.lit(1), "exit_ts", F.lit(-1)).alias("moment", "sign")
+    sign = F.col("sign")
+    capital = (F.col("premium") * F.col("required_qty") * sign).cast("decimal(38,9)")
+    by_symbol = trades.select("*", moments).groupBy("desk_id", "symbol", F.col("moment").alias("ts"))
+    by_symbol = by_symbol.agg(
+        F.count_if(sign > 0).alias("n_opened"),
+        F.count_if(sign < 0).alias("n_closed"),
+        F.sum(sign).alias("n_open"),
+        F.sum(capital).alias("capital_in_use"),
+        F.sum(F.when(F.col("option_type") == CALL, capital).otherwise(0)).alias("bullish_capital"),
+    )
+    by_symbol = checkpoint(by_symbol)
+    held = Series.of(by_symbol, ["desk_id", "symbol"]).with_scans(held=RunningSum(F.col("n_open"))).df
+    entered = (F.col("held") > 0).cast("int") - (F.col("held") > F.col("n_open")).cast("int")
+
+    amounts = ("capital_in_use", "bullish_capital")
+    levels = ("n_open", "n_symbols", *amounts)
+    changes = held.withColumn("n_symbols", entered).groupBy("desk_id", "ts")
+    changes = changes.agg(*(F.sum(name).alias(name) for name in ("n_opened", "n_closed", *levels)))
+    totals = Series.of(changes, ["desk_id"], sized_by=by_symbol)
+    totals = totals.with_scans(**{f"total_{name}": RunningSum(F.col(name)) for name in levels})
+    shown = [F.col(f"total_{name}").cast("double" if name in amounts else "long").alias(name) for name in levels]
+    return totals.select("desk_id", "ts", "n_opened", "n_closed", *shown)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strikeline.cluster import checkpoint
+from strikeline.cluster import checkpoint, join_totals
 from strikeline.config import FeatureConfig, TradeConfig
 from strikeline.functions.calls import BEARISH, BULLISH, CALL, PUT, by_direction
 from strikeline.functions.clock import parse_run_stamp
@@ -163,7 +163,7 @@ def market_ranking(documents: DataFrame) -> DataFrame:
     confidence = F.col("confidence")
     ranked = with_rank(signals, "overall_rank", [confidence.isNull(), -confidence, F.col("desk_id"), F.col("position")])
     agreeing = ranked.groupBy("ticker", "direction").agg(F.count_distinct("desk_id").alias("n_desks"))
-    return ranked.join(agreeing, ["ticker", "direction"], "left").select(*ranked.columns, "n_desks")
+    return join_totals(ranked, agreeing, ["ticker", "direction"], "left").select(*ranked.columns, "n_desks")
 
 
 def published_outcomes(
@@ -171,7 +171,7 @@ def published_outcomes(
 ) -> DataFrame:
     """The underlying's move, in each signal's direction, over the bars that followed its publication."""
     dated = flatten(documents).where(F.col("run_ts").isNotNull() & F.col("direction").isin(BULLISH, BEARISH))
-    named = dated.join(symbols_by_ticker(instruments), "ticker", "left")
+    named = join_totals(dated, symbols_by_ticker(instruments), ["ticker"], "left")
     signals = checkpoint(named.select("snapshot_id", "position", "direction", "symbol", F.col("run_ts").alias("ts")))
 
     moves = bar_series(bars).with_frames(exit_ts=lead("ts", horizon), exit_close=lead("close", horizon)).df

@@ -6,7 +6,15 @@ from types import SimpleNamespace
 
 import pytest
 
-from strikeline.cluster import CHECKPOINT_DIR, MAX_BROADCAST_ROWS, Extent, broadcast_if_small, measure, shared_folder
+from strikeline.cluster import (
+    CHECKPOINT_DIR,
+    MAX_BROADCAST_ROWS,
+    Extent,
+    broadcast_if_small,
+    join_totals,
+    measure,
+    shared_folder,
+)
 from strikeline.models.shards import Groups
 
 
@@ -38,3 +46,15 @@ def test_only_a_table_within_the_limit_is_marked_for_broadcast(spark, set_conf):
 def test_many_models_with_one_row_each_still_occupy_the_cluster():
     rows = SimpleNamespace(sparkSession=cluster_session({}))
     assert Groups.of(rows, ["symbol"], Extent(total=10**6, largest=1, n_groups=10**6)).n_tasks >= 4000
+
+
+def test_a_hot_key_is_split_when_rows_meet_their_totals(spark, set_conf, capsys):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    for size in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        set_conf(f"spark.sql.adaptive.{size}", "1k")
+    rows = spark.range(0, 20_000, numPartitions=8).selectExpr("if(id % 10 = 0, id, -1) AS key", "xxhash64(id) AS load")
+    joined = join_totals(rows, rows.groupBy("key").count(), ["key"], "left")
+    assert joined.columns == ["key", "load", "count"]
+    assert sorted(row["count"] for row in joined.collect()) == [1] * 2_000 + [18_000] * 18_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
