@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from strikeline.config import FeatureConfig
@@ -12,8 +15,8 @@ from strikeline.operators.bars import bar_series
 from strikeline.operators.features import FEATURE_COLUMNS, is_clean, with_features
 from strikeline.operators.series import Series
 from strikeline.sources.files import Files
-from strikeline.sources.schemas import BAR_KEY, NUMBER, TEXT, TIME, record
-from strikeline.sources.tables import StoredTable
+from strikeline.sources.schemas import BAR_KEY, NUMBER, TABLES, TEXT, TIME, record
+from strikeline.sources.tables import KeyedTable, StoredTable, undated
 
 _NOT_NUMBERS = {"symbol": TEXT, "ts": TIME, "trend_alignment": IntegerType(), "target": IntegerType()}
 FEATURE_SCHEMA = record(**{name: _NOT_NUMBERS.get(name, NUMBER) for name in FEATURE_COLUMNS})
@@ -24,26 +27,44 @@ def feature_table(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/features", FEATURE_SCHEMA)
 
 
-def feature_states(folder: str, vol_index: DataFrame, config: FeatureConfig = FeatureConfig()) -> SessionStates:
-    """The table ``feature_states`` under a folder, from which feature computation resumes."""
+class FeatureStates:
+    """The tables under a folder from which feature computation resumes: ``feature_states`` and ``index_seen``.
 
-    def compute(series: Series) -> Series:
-        return with_features(series, vol_index, indicators.bar_count(), config=config, state=STATE)
+    The second is the volatility index as it was last used. A reading that has come, gone or changed since then counts
+    as a change to every bar from its time on.
+    """
 
-    path = f"{folder}/feature_states"
-    return SessionStates(vol_index.sparkSession, path, compute, config.warm_up_bars, config.horizon_bars)
+    def __init__(self, folder: str, vol_index: DataFrame, config: FeatureConfig = FeatureConfig()) -> None:
+        def compute(series: Series) -> Series:
+            return with_features(series, vol_index, indicators.bar_count(), config=config, state=STATE)
+
+        spark, looks = vol_index.sparkSession, (config.warm_up_bars, config.horizon_bars)
+        self._states = SessionStates(spark, f"{folder}/feature_states", compute, *looks)
+        self._index = vol_index.select(TABLES["vol_index"].names)
+        self._seen = StoredTable(spark, f"{folder}/index_seen", TABLES["vol_index"], undated())
+
+    def start(self, bars: DataFrame) -> DataFrame:
+        """Compute and return the features of whole series, complete or not."""
+        self._seen.replace(self._index)
+        return self._states.start(bar_series(bars))
+
+    def advance(self, history: KeyedTable, changed_bars: DataFrame, store: Callable[[DataFrame], None]) -> None:
+        """Hand ``store`` the rows affected by changed readings, and by changed bars that ``history`` already holds."""
+        seen, changed = self._seen.read(), changed_bars.select(*BAR_KEY)
+        [since] = self._index.subtract(seen).union(seen.subtract(self._index)).agg(F.min("ts")).first()
+        if since:
+            changed = changed.union(history.between(since, None).select(*BAR_KEY))
+        store(self._states.advance(history, changed))
+        if since:
+            self._seen.replace(self._index)
 
 
 class FeatureStore:
-    """A feature table that follows a bar history.
-
-    A refresh assumes that the index readings before the changed bars are final. After a correction to
-    older readings, build the table again.
-    """
+    """A feature table that follows a bar history and the volatility index, corrections included."""
 
     def __init__(self, folder: str, vol_index: DataFrame, config: FeatureConfig = FeatureConfig()) -> None:
-        self.table = feature_table(vol_index.sparkSession, folder)
-        self._states = feature_states(folder, vol_index, config)
+        self.table = KeyedTable(vol_index.sparkSession, f"{folder}/features", FEATURE_SCHEMA)
+        self._states = FeatureStates(folder, vol_index, config)
         self._files = Files(vol_index.sparkSession)
         self._built_note = f"{folder}/features.built"
 
@@ -54,10 +75,13 @@ class FeatureStore:
     def build(self, bars: DataFrame) -> None:
         """Compute the whole table, replacing an earlier one."""
         self._files.write_note(self._built_note, "no")
-        self.table.replace(self._states.start(bar_series(bars)).where(is_clean()))
+        self.table.replace(self._states.start(bars).where(is_clean()))
         self._files.write_note(self._built_note, "yes")
 
-    def refresh(self, history: StoredTable, changed_bars: DataFrame) -> None:
-        """Insert, update and delete the rows affected by changes that ``history`` already holds."""
-        affected = self._states.advance(history, changed_bars)
-        self.table.upsert(affected.where(is_clean()), BAR_KEY, replacing=affected)
+    def refresh(self, history: KeyedTable, changed_bars: DataFrame) -> None:
+        """Insert, update and delete the rows affected by changes that ``history`` already holds, or to the index."""
+
+        def store(affected: DataFrame) -> None:
+            self.table.upsert(affected.where(is_clean()), BAR_KEY, replacing=affected)
+
+        self._states.advance(history, changed_bars, store)

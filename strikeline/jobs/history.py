@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strikeline.cluster import checkpoint
+from strikeline.cluster import broadcast_if_small, checkpoint
 from strikeline.operators.bars import valid_bars
 from strikeline.operators.rows import latest_per_key
 from strikeline.sources.files import Files
 from strikeline.sources.provider import OK, check_downloads
 from strikeline.sources.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES, INTEGER, TEXT, TIME, record
-from strikeline.sources.tables import StoredTable, by_date
+from strikeline.sources.tables import KeyedTable, by_date
 
 # Of several downloads of one bar, the one that is greatest in these columns is the newest.
 VERSION = ("fetched_at", "row_id")
@@ -24,8 +24,10 @@ class Intake:
     """Validates downloads. Under its folder, ``accepted`` holds every good version and ``quarantine`` the rest."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.accepted = StoredTable(spark, f"{folder}/accepted", record(**VERSIONED_BAR))
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", _REJECTED_BAR, by_date("fetched_at", "day"))
+        self.accepted = KeyedTable(spark, f"{folder}/accepted", record(**VERSIONED_BAR))
+        self.quarantine = KeyedTable(
+            spark, f"{folder}/quarantine", _REJECTED_BAR, by_date("fetched_at", "day"), "row_id"
+        )
 
     def screen(self, raw_bars: DataFrame) -> DataFrame:
         """Quarantine the bad downloads with their reason and time text, and return the distinct good ones."""
@@ -47,7 +49,7 @@ class BarHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = StoredTable(spark, f"{folder}/history", record(**VERSIONED_BAR))
+        self.table = KeyedTable(spark, f"{folder}/history", record(**VERSIONED_BAR))
         self._files = Files(spark)
         self._seeded_note = f"{folder}/history.seeded"
 
@@ -64,11 +66,11 @@ class BarHistory:
     def add(self, bars: DataFrame) -> None:
         """Store the valid ones among bars that carry no version. Any download outranks them."""
         unversioned = valid_bars(bars).withColumns({name: F.lit(None).cast(VERSIONED_BAR[name]) for name in VERSION})
-        self.table.upsert(unversioned.distinct(), BAR_KEY, newest_by=VERSION)
+        self.table.upsert(unversioned.distinct(), BAR_KEY, newest_by=VERSION, replacing=unversioned)
 
     def merge(self, downloads: DataFrame) -> None:
         """Upsert screened downloads. Nothing is ever deleted."""
-        self.table.upsert(latest_per_key(downloads, BAR_KEY, VERSION), BAR_KEY, newest_by=VERSION)
+        self.table.upsert(latest_per_key(downloads, BAR_KEY, VERSION), BAR_KEY, newest_by=VERSION, replacing=downloads)
 
     def bars(self) -> DataFrame:
         """The history without its version columns."""
@@ -77,7 +79,9 @@ class BarHistory:
     def outcomes(self, original: DataFrame) -> DataFrame:
         """Every bar with what downloads did to the ``original``: kept, inserted, confirmed or revised."""
         stored, updated = self.table.read(), F.col("row_id").isNotNull()
-        before = valid_bars(original).select(*BAR_KEY, F.struct(*BAR_VALUES).alias("before"))
+        keys = stored.where(updated).select(*BAR_KEY)
+        before = valid_bars(original).join(broadcast_if_small(keys, keys.count()), list(BAR_KEY), "left_semi")
+        before = before.select(*BAR_KEY, F.struct(*BAR_VALUES).alias("before"))
         outcome = (
             F.when(F.col("before").isNull(), "inserted")
             .when(F.col("before") == F.struct(*BAR_VALUES), "confirmed")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strikeline.cluster import broadcast_if_small, checkpoint
@@ -13,16 +14,18 @@ from strikeline.operators.bars import BAR_ORDER
 from strikeline.operators.frames import lead
 from strikeline.operators.series import Series
 from strikeline.sources.schemas import BAR_COLUMNS
-from strikeline.sources.tables import StoredTable, by_month
+from strikeline.sources.tables import KeyedTable, by_month
 
 STATE = "state"
+# A state to resume from is looked for within so many days of a change first.
+_NEARBY_DAYS = 10
 
 
 class SessionStates:
     """The running values of some indicators at the end of each symbol's every session.
 
     Indicators remember their whole past, so a revised bar changes all later values. Resuming from the last
-    state before the change gives the same numbers, and reads only the sessions since then.
+    state before the change gives the same numbers, and reads only the sessions since then, of its symbol's bucket.
 
     :param compute: adds the indicators to a series; it includes ``bar_count`` and passes ``state=STATE``.
     :param looks_back: how many earlier bars the indicators' frames read.
@@ -32,7 +35,7 @@ class SessionStates:
     def __init__(
         self, spark: SparkSession, path: str, compute: Callable[[Series], Series], looks_back: int, looks_ahead: int
     ) -> None:
-        self._table = StoredTable(spark, path, partitioning=by_month())
+        self._table = KeyedTable(spark, path, partitioning=by_month())
         self._compute, self._looks_back, self._looks_ahead = compute, looks_back, looks_ahead
 
     def start(self, bars: Series) -> DataFrame:
@@ -41,17 +44,15 @@ class SessionStates:
         self._table.replace(self._session_ends(computed))
         return computed
 
-    def advance(self, history: StoredTable, changed_bars: DataFrame) -> DataFrame:
+    def advance(self, history: KeyedTable, changed_bars: DataFrame) -> DataFrame:
         """Return the rows whose values the changed bars can affect, and store their states.
 
         ``history`` already holds the changes. Repeating a call, also after a stop, gives the same rows.
         """
-        self._table.recover()
         starts = checkpoint(self._starting_points(changed_bars))
-        n_symbols, first_session = starts.agg(F.count("*"), F.min("read_from").cast("string")).first()
-        recent = history.read([session for session in history.partitions() if n_symbols and session >= first_session])
+        recent = history.onwards(starts.select("symbol", F.col("read_from").alias("ts")))
         rows = recent.select(*BAR_COLUMNS, session_of().alias("session"))
-        rows = rows.join(broadcast_if_small(starts, n_symbols), "symbol")
+        rows = rows.join(broadcast_if_small(starts, starts.count()), "symbol")
         if "resumed" in rows.columns:
             rows = rows.where(F.col("resumed").isNull() | (F.col("ts") >= F.col("resumed.ts")))
             rows = rows.withColumn(STATE, F.when(F.col("ts") == F.col("resumed.ts"), F.col("resumed")[STATE]))
@@ -71,13 +72,21 @@ class SessionStates:
     def _starting_points(self, changed_bars: DataFrame) -> DataFrame:
         """Per changed symbol: its bars in ``unchanged`` earlier sessions, and the state to be ``resumed``, if any.
 
-        The window holds one row per session, so the calendar bounds it.
+        Older months of states are read only for symbols that are too new or too thinly traded to have one nearby.
         """
         changes = changed_bars.groupBy("symbol").agg(F.min(session_of()).alias("since"))
-        if not self._table.partitions():
+        if not self._table.recover():
             return changes.select("symbol", F.col("since").alias("read_from"), F.lit(0).alias("unchanged"))
+        nearby = checkpoint(self._search(changes, F.date_sub("since", _NEARBY_DAYS)))
+        found = F.col("resumed").isNotNull()
+        distant = self._search(nearby.where(~found).select("symbol", "since"), F.lit(date.min.isoformat()))
+        return nearby.where(found).unionByName(distant).drop("since")
+
+    def _search(self, changes: DataFrame, not_before: Column) -> DataFrame:
+        """The window holds one row per session, so the calendar bounds it."""
         n_bars = F.col(STATE)["n_bars"]
-        earlier = self._table.read().join(changes, "symbol").where(F.col("day") < F.col("since"))
+        states = self._table.onwards(changes.select("symbol", not_before.alias("ts")))
+        earlier = states.join(changes, "symbol").where(F.col("day") < F.col("since"))
         earlier = earlier.withColumn("unchanged", F.max(n_bars).over(Window.partitionBy("symbol")))
         far_enough = n_bars <= F.col("unchanged") - self._looks_ahead - self._looks_back + 1
         known = earlier.groupBy("symbol", "unchanged").agg(
@@ -86,6 +95,7 @@ class SessionStates:
         )
         return changes.join(known, "symbol", "left").select(
             "symbol",
+            "since",
             F.coalesce(session_of("resumed.ts"), "first_day", "since").alias("read_from"),
             F.coalesce("unchanged", F.lit(0)).alias("unchanged"),
             "resumed",

@@ -12,12 +12,18 @@ class Files:
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
         self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path
         self._configuration = spark._jsc.hadoopConfiguration()
 
     def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
-        located = self._hadoop.Path(path)
+        located = self._path(path)
         return located.getFileSystem(self._configuration), located
 
+    def qualified(self, path: str) -> str:
+        """The absolute path, with its file system's scheme."""
+        system, located = self._locate(path)
+        return system.makeQualified(located).toString()
+
     def exists(self, path: str) -> bool:
         system, located = self._locate(path)
         return system.exists(located)
@@ -31,13 +37,23 @@ class Files:
         system, located = self._locate(folder)
         return [entry.getPath().getName() for entry in system.listStatus(located)] if system.exists(located) else []
 
+    def glob(self, pattern: str) -> list[str]:
+        """The paths that match a pattern."""
+        system, located = self._locate(pattern)
+        return [entry.getPath().toString() for entry in system.globStatus(located) or []]
+
     def move_over(self, source: str, target: str) -> None:
         """Rename a file onto another, atomically wherever the file system can."""
         system, located = self._locate(target)
+        if not system.exists(folder := located.getParent()):
+            system.mkdirs(folder)
+        plain_rename_will_do = system.getUri().getScheme() == "file" or not system.exists(located)
+        if plain_rename_will_do and system.rename(self._path(source), located):
+            return
         overwrite = self._spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 1)
         overwrite[0] = self._hadoop.Options.Rename.OVERWRITE
         context = self._hadoop.FileContext.getFileContext(system.getUri(), self._configuration)
-        context.rename(self._hadoop.Path(source), located, overwrite)
+        context.rename(self._path(source), located, overwrite)
 
     def write_note(self, path: str, text: str = "") -> None:
         """Replace a short text file, such that readers see either the old or the new text."""

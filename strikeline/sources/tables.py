@@ -1,9 +1,13 @@
-"""Stored tables: plain partitioned Parquet that any tool can read, with upserts that survive a stop."""
+"""Stored tables: plain Parquet that any tool can read, with upserts that cost what they change and survive a stop."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Sequence
+import math
+import uuid
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from typing import NamedTuple
 
@@ -16,17 +20,22 @@ from strikeline.functions.clock import session_of, time_literal
 from strikeline.operators.rows import latest_per_key
 from strikeline.sources.files import Files
 
+BUCKET_ROWS = "spark.strikeline.bucketRows"
+_MAX_BUCKETS = 4096
+
 
 class Partitioning(NamedTuple):
-    """The name of a table's partition column and how a row's value for it is derived."""
+    """A table's partition column: its name, a row's value for it, and how a keyed table divides a partition further."""
 
     name: str
     value: Callable[[], Column]
+    bucket_rows: int = 100_000
+    period: Callable[[], Column] = lambda: F.lit(0)
 
 
 def by_date(column: str = "ts", name: str = "session") -> Partitioning:
-    """One partition per calendar date."""
-    return Partitioning(name, lambda: session_of(column))
+    """One partition per calendar date. A large one is divided by hour too, so new rows leave the morning alone."""
+    return Partitioning(name, lambda: session_of(column), period=lambda: F.hour(column))
 
 
 def by_month(column: str = "ts") -> Partitioning:
@@ -34,9 +43,9 @@ def by_month(column: str = "ts") -> Partitioning:
     return Partitioning("month", lambda: F.trunc(session_of(column), "month"))
 
 
-def by_hash(column: str, n_buckets: int = 16) -> Partitioning:
-    """A fixed number of partitions, for tables of current state that have no date."""
-    return Partitioning("bucket", lambda: F.pmod(F.xxhash64(column), F.lit(n_buckets)))
+def undated() -> Partitioning:
+    """A single partition of small buckets, for tables of current state."""
+    return Partitioning("part", lambda: F.lit("all"), bucket_rows=1_000)
 
 
 def save_table(df: DataFrame, path: str) -> DataFrame:
@@ -45,24 +54,14 @@ def save_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-class StoredTable:
-    """A partitioned Parquet table with one writer at a time.
-
-    An upsert rewrites only the partitions it touches. Spark replaces a partition by deleting it and then
-    moving the new one in, so a stop in between would lose it. The new rows are therefore first staged
-    beside the table, and ``recover`` finishes whatever was staged but not yet applied.
-
-    A table without a declared ``schema`` stores whatever it is given, and cannot be read while empty.
-    """
+class _Table:
+    """Reading a table that has one folder per partition."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | None = None, partitioning: Partitioning = by_date()
-    ) -> None:
+        self, spark: SparkSession, path: str, schema: StructType | None, partitioning: Partitioning = by_date()
+    ):
         self.spark, self.path, self.schema, self.partitioning = spark, path.rstrip("/"), schema, partitioning
-        self._columns = schema.names if schema else ["*"]
         self._files = Files(spark)
-        self._staged_rows = f"{self.path}.staging/rows"
-        self._pending_note = f"{self.path}.staging/pending"
 
     def partitions(self) -> list[str]:
         """The values of the stored partitions, as text."""
@@ -70,13 +69,14 @@ class StoredTable:
         return [name.removeprefix(prefix) for name in self._files.names(self.path) if name.startswith(prefix)]
 
     def rows_per_partition(self, rows: DataFrame) -> dict[str, int]:
-        """Count rows by the partition they belong to. The calendar or the bucket count bounds the result."""
+        """Count rows by the partition they belong to. The calendar bounds the result."""
         return dict(rows.groupBy(self.partitioning.value().cast("string")).count().collect())
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows of some or all partitions; empty if nothing has been written."""
-        folders = [self._folder(value) for value in self.partitions() if partitions is None or value in partitions]
-        return self._load(*folders)
+        return self._load(
+            self._folder(value) for value in self.partitions() if partitions is None or value in partitions
+        )
 
     def between(self, start: datetime | None, end: datetime | None) -> DataFrame:
         """The rows of a table by session whose ``ts`` lies from ``start`` up to ``end``; None leaves an end open."""
@@ -85,16 +85,18 @@ class StoredTable:
         rows = rows.where(F.col("ts") >= time_literal(start)) if start else rows
         return rows.where(F.col("ts") < time_literal(end)) if end else rows
 
-    def matching(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The stored rows that share a key with any of ``rows``, read from just their partitions."""
-        touched = self.rows_per_partition(rows)
-        keys = broadcast_if_small(rows.select(*key).distinct(), sum(touched.values()))
-        return self.read(touched).join(keys, list(key), "left_semi")
+    def _load(self, paths: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _folder(self, value: str) -> str:
+        return f"{self.path}/{self.partitioning.name}={value}"
+
+
+class StoredTable(_Table):
+    """A partitioned table that is written whole or added to."""
 
     def replace(self, rows: DataFrame) -> StoredTable:
         """Make these rows the whole table."""
-        if self._files.read_note(self._pending_note):
-            self._files.write_note(self._pending_note)
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
         return self
 
@@ -102,6 +104,63 @@ class StoredTable:
         """Add rows without looking at the stored ones. A repeated call repeats them."""
         self._writer(rows).mode("append").parquet(self.path)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Rebalancing gives each partition few files, and splits a busy one over many tasks."""
+        name, value = self.partitioning.name, self.partitioning.value()
+        return rows.select(*self.schema.names, value.alias(name)).hint("rebalance", name).write.partitionBy(name)
+
+
+class _Cell(NamedTuple):
+    """What one file of a keyed table holds."""
+
+    partition: str
+    bucket: int
+    period: int
+
+
+class KeyedTable(_Table):
+    """A partitioned table with one writer at a time, whose rows are replaced by key.
+
+    Each partition is dealt into buckets by a hash of ``bucket_by``, a file each. Their number doubles as partitions
+    grow, so a file stays about the same size however large the table is. An upsert writes the files that it touches
+    once, beside the table, notes where each belongs, and renames them into place; ``recover`` finishes that after a
+    stop. Without a declared ``schema`` the table takes that of its first rows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        partitioning: Partitioning = by_date(),
+        bucket_by: Column | str = "symbol",
+    ):
+        super().__init__(spark, path, schema, partitioning)
+        self._bucket_by, self._staging = bucket_by, f"{self.path}.staging"
+        self._layout_note, self._pending_note = f"{self.path}/_layout", f"{self._staging}/pending"
+
+    def matching(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The stored rows that share a key with any of ``rows``, read from just their files."""
+        touched = self._rows_per_cell(rows, self.recover() or 1)
+        keys = broadcast_if_small(rows.select(*key).distinct(), sum(touched.values()))
+        return self._load(self._files_of(touched).values()).join(keys, list(key), "left_semi")
+
+    def onwards(self, rows: DataFrame) -> DataFrame:
+        """The buckets of ``rows``, each from the partition of its own earliest row on."""
+        bucket, partition = self._bucket(self.recover() or 1), self.partitioning.value()
+        first = dict(rows.groupBy(bucket).agg(F.min(partition).cast("string")).collect())
+        stored = self._listing(value for value in self.partitions() if first and value >= min(first.values()))
+        wanted = (cell for cell in stored if cell.bucket in first and cell.partition >= first[cell.bucket])
+        return self._load(stored[cell] for cell in wanted)
+
+    def replace(self, rows: DataFrame, sized_by: DataFrame | None = None) -> KeyedTable:
+        """Make these rows the whole table. ``sized_by`` is cheaper to count, and has about as many per partition."""
+        self.recover()
+        self.schema = self.schema or rows.schema
+        largest = max(self.rows_per_partition(rows if sized_by is None else sized_by).values(), default=0)
+        self._commit(rows, self._buckets_for(largest), None)
+        return self
+
     def upsert(
         self,
         rows: DataFrame,
@@ -115,47 +174,115 @@ class StoredTable:
         ``rows`` is read several times, so checkpoint it if it is costly.
 
         :param newest_by: version columns; a stored row then gives way only to a newer one.
-        :param replacing: all keys whose stored rows go, if that is more than the keys of ``rows``.
+        :param replacing: all keys whose stored rows go, if that is more than the keys of ``rows`` or cheaper to read.
         """
-        self.recover()
-        changed = rows if replacing is None else replacing
-        rows, existing = rows.select(*self._columns), self.partitions()
-        touched = self.rows_per_partition(changed) if existing else {}
-        at_risk = [value for value in existing if value in touched]
-        if not at_risk:
-            self._overwrite_partitions(rows)
+        changed, n_buckets = rows if replacing is None else replacing, self.recover()
+        if not self.partitions():
+            if any(not name.startswith(("_", ".")) for name in self._files.names(self.path)):
+                raise ValueError(f"{self.path} holds data, but is not a table partitioned by {self.partitioning.name}")
+            self.replace(rows, changed)
             return
-        stored = self.read(at_risk)
+        touched = self._rows_per_cell(changed, n_buckets or 1)
+        if not touched:
+            return
+        old_files = self._files_of(touched) if n_buckets else {}
+        stored = self._load(old_files.values())
+        needed = self._buckets_needed(touched, stored.count() if old_files else 0)
+        # A table that has outgrown its buckets, or that another writer left, is dealt out afresh.
+        if needed > (n_buckets or 0):
+            n_buckets, old_files, stored = needed, None, self.read()
+
+        rows = rows.select(self.schema.names)
         keys = broadcast_if_small(changed.select(*key).distinct(), sum(touched.values()))
         if newest_by:
             rows = latest_per_key(stored.join(keys, list(key), "left_semi").unionByName(rows), key, newest_by)
-        stored.join(keys, list(key), "left_anti").unionByName(rows).write.mode("overwrite").parquet(self._staged_rows)
-        self._files.write_note(self._pending_note, json.dumps({"may_empty": [] if replacing is None else at_risk}))
+        self._commit(stored.join(keys, list(key), "left_anti").unionByName(rows), n_buckets, old_files)
+
+    def recover(self) -> int | None:
+        """Finish a write that was stopped midway, if any, and return the number of buckets, if written."""
+        if noted := self._files.read_note(self._pending_note):
+            pending = json.loads(noted)
+            if pending.pop("replaces_all", False):
+                nothing = self.spark.range(0).withColumn(self.partitioning.name, F.lit(0))
+                writer = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static")
+                writer.partitionBy(self.partitioning.name).parquet(self.path)
+                self._files.write_note(self._pending_note, json.dumps(pending))
+            with ThreadPoolExecutor(16) as pool:
+                list(pool.map(self._move_along, pending["routes"]))
+            self._files.write_note(self._layout_note, json.dumps(pending["layout"]))
+            self._files.write_note(self._pending_note)
+        layout = json.loads(self._files.read_note(self._layout_note) or "{}")
+        if layout and self.schema is None:
+            self.schema = StructType.fromJson(layout["schema"])
+        return layout.get("n_buckets")
+
+    def _commit(self, rows: DataFrame, n_buckets: int, old_files: dict[_Cell, str] | None) -> None:
+        """Stage ``rows`` as the new content of ``old_files``, or of the whole table, and put them in their place."""
+        rows, staged, version = rows.select(self.schema.names), f"{self._staging}/rows", uuid.uuid4().hex
+        dealt = rows.withColumn("cell", F.concat_ws("_", *self._cell(n_buckets))).repartition("cell")
+        writer = dealt.write.mode("overwrite").options(partitionOverwriteMode="static", maxRecordsPerFile=0)
+        writer.partitionBy("cell").parquet(staged)
+        written = self._files.glob(f"{staged}/cell=*/part-*")
+        new_files = {_parse_cell(*path.split("/")[-2].removeprefix("cell=").split("_")): path for path in written}
+        for number, emptied in enumerate((old_files or {}).keys() - new_files.keys()):
+            self._load([]).write.parquet(f"{staged}/empty-{number}")
+            [new_files[emptied]] = self._files.glob(f"{staged}/empty-{number}/part-*")
+
+        # A file replaces its predecessor in one step, and then takes a new name so that file streams notice it.
+        routes = [
+            [path, *([old_files[cell]] if cell in (old_files or {}) else []), self._file_name(cell, version)]
+            for cell, path in new_files.items()
+        ]
+        layout = {"n_buckets": n_buckets, "schema": self.schema.jsonValue()}
+        pending = {
+            "replaces_all": old_files is None and self._files.exists(self.path), "routes": routes, "layout": layout
+        }
+        self._files.write_note(self._pending_note, json.dumps(pending))
         self.recover()
 
-    def recover(self) -> None:
-        """Apply the staged rows of an upsert, unless that has been done."""
-        pending = self._files.read_note(self._pending_note)
-        if not pending:
-            return
-        staged = self._load(self._staged_rows)
-        self._overwrite_partitions(staged)
-        if may_empty := json.loads(pending)["may_empty"]:
-            # Spark replaces only the partitions that it is given rows for.
-            for value in set(may_empty) - set(self.rows_per_partition(staged)):
-                staged.limit(0).write.mode("overwrite").parquet(self._folder(value))
-        self._files.write_note(self._pending_note)
+    def _move_along(self, route: Sequence[str]) -> None:
+        for source, target in zip(route, route[1:]):
+            if self._files.exists(source):
+                self._files.move_over(source, target)
 
-    def _load(self, *folders: str) -> DataFrame:
-        return (self.spark.read.schema(self.schema) if self.schema else self.spark.read).parquet(*folders)
+    def _buckets_needed(self, arriving: dict[_Cell, int], n_stored: int) -> int:
+        """Whole partitions are counted only if the touched files are too full, as one busy key can make them."""
+        if self._buckets_for(max(n_stored, sum(arriving.values())) // len(arriving)) == 1:
+            return 1
+        sizes = Counter()
+        for cell, n_rows in arriving.items():
+            sizes[cell.partition] += n_rows
+        return self._buckets_for(max([*sizes.values(), *self.rows_per_partition(self.read(sizes)).values()]))
 
-    def _folder(self, value: str) -> str:
-        return f"{self.path}/{self.partitioning.name}={value}"
+    def _buckets_for(self, partition_rows: int) -> int:
+        bucket_rows = int(self.spark.conf.get(BUCKET_ROWS, str(self.partitioning.bucket_rows)))
+        return min(1 << (max(math.ceil(partition_rows / bucket_rows), 1) - 1).bit_length(), _MAX_BUCKETS)
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self._bucket_by), F.lit(n_buckets))
+
+    def _cell(self, n_buckets: int) -> list[Column]:
+        period = self.partitioning.period() if n_buckets > 1 else F.lit(0)
+        return [part.cast("string") for part in (self.partitioning.value(), self._bucket(n_buckets), period)]
+
+    def _rows_per_cell(self, rows: DataFrame, n_buckets: int) -> dict[_Cell, int]:
+        """The calendar and the most buckets bound the result."""
+        return {_parse_cell(*cell): count for *cell, count in rows.groupBy(*self._cell(n_buckets)).count().collect()}
+
+    def _file_name(self, cell: _Cell, version: str) -> str:
+        return f"{self._folder(cell.partition)}/{cell.bucket}-{cell.period}-{version}.parquet"
+
+    def _listing(self, partitions: Iterable[str]) -> dict[_Cell, str]:
+        return {
+            _parse_cell(value, *name.split("-")[:2]): f"{self._folder(value)}/{name}"
+            for value in partitions
+            for name in self._files.names(self._folder(value))
+            if name.endswith(".parquet")
+        }
+
+    def _files_of(self, cells: Collection[_Cell]) -> dict[_Cell, str]:
+        return {cell: path for cell, path in self._listing({cell.partition for cell in cells}).items() if cell in cells}
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing gives each partition few files, and splits a busy one over many tasks."""
-        name, value = self.partitioning
-        return rows.select(*self._columns, value().alias(name)).hint("rebalance", name).write.partitionBy(name)
 
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+def _parse_cell(partition: str, bucket: str, period: str) -> _Cell:
+    return _Cell(partition, int(bucket), int(period))

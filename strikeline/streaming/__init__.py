@@ -2,6 +2,6 @@
 
 Their results don't depend on batch boundaries, reading order, repeated rows or restarts. A watermark
 would drop late rows, and state without one would grow for ever on the executors. So each job keeps what
-it must remember in partitioned tables, reads only the partitions that a batch touches, and writes in a
+it must remember in keyed tables, reads only the files that a batch touches, and writes in a
 way that a replayed batch cannot spoil.
 """

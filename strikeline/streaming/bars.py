@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,16 +11,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strikeline.cluster import checkpoint
+from strikeline.config import RunConfig
 from strikeline.functions.clock import BAR_MINUTES, bucket_start, minutes, session_of, time_literal
 from strikeline.jobs.history import VERSION, VERSIONED_BAR, Intake
 from strikeline.operators.asof import with_vol_index
+from strikeline.operators.bars import newest_time
 from strikeline.operators.rows import latest_per_key
 from strikeline.operators.ticks import TICK_COLUMNS, on_time, summarize_bars, to_bars, valid_ticks
+from strikeline.sources.files import Files
 from strikeline.sources.inputs import stream_table
 from strikeline.sources.schemas import BAR_KEY, INTEGER, NUMBER, TABLES, TEXT, TICK_BAR, TIME, record
-from strikeline.sources.tables import StoredTable
+from strikeline.sources.tables import KeyedTable, StoredTable, by_month
 from strikeline.streaming.runner import StreamJob
 
+log = logging.getLogger(__name__)
+
+_TICK = record(**{name: TABLES["ticks"][name].dataType for name in TICK_COLUMNS})
+
 
 def closed_bars(tick_stream: DataFrame, lateness: str = "10 minutes", bar_minutes: int = BAR_MINUTES) -> DataFrame:
     """A stream of bars for append mode, each emitted once when the watermark passes its end.
@@ -33,23 +42,72 @@ def closed_bars(tick_stream: DataFrame, lateness: str = "10 minutes", bar_minute
 
 
 class ClosedBars(StreamJob):
-    """Five-minute bars from a feed of prints that is read in order, stored once the watermark closes them."""
+    """Five-minute bars from a feed of prints that is read in order, stored once the watermark closes them.
+
+    Every valid print is also logged, so that none is lost behind the watermark: ``accounts`` says where each one is,
+    and ``repair``, with which catching up ends, makes the bars that missed some again.
+    """
 
     input_table = "ticks"
+    lateness_minutes = 10
 
-    def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        super().__init__(spark, output_dir)
-        self._bars = StoredTable(spark, f"{output_dir}/bars", TICK_BAR)
+    def __init__(self, spark: SparkSession, output_dir: str, config: RunConfig = RunConfig()) -> None:
+        super().__init__(spark, output_dir, config)
+        self._log = StoredTable(spark, f"{output_dir}/ticks", _TICK)
+        self._bars = KeyedTable(spark, f"{output_dir}/bars", TICK_BAR)
+        self._files, self._unchecked_note = Files(spark), f"{output_dir}/bars.unchecked"
 
     def start(self, stream: DataFrame, every: str | None = "5 minutes") -> StreamingQuery:
-        return super().start(closed_bars(stream), every)
+        bars = closed_bars(stream, f"{self.lateness_minutes} minutes")
+        return super().start(bars.unionByName(valid_ticks(stream), allowMissingColumns=True), every)
 
     def apply(self, batch: DataFrame) -> None:
-        self._bars.upsert(checkpoint(batch), BAR_KEY)
+        batch = checkpoint(batch)
+        prints = batch.where(F.col("n_ticks").isNull())
+        if sessions := set(self._log.rows_per_partition(prints)):
+            self._files.write_note(self._unchecked_note, " ".join(sorted(sessions | self._unchecked())))
+            self._log.append(prints)
+        self._bars.upsert(batch.where(F.col("n_ticks").isNotNull()), BAR_KEY)
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        self.start(stream, every=None).awaitTermination()
+        self.repair()
+        return self.result()
+
+    def accounts(self, sessions: Collection[str] | None = None) -> DataFrame:
+        """Per symbol and bar of an idle stream, its distinct valid prints: ``n_stored``, ``n_open`` or ``n_late``."""
+        newest = newest_time(self._log.read(sorted(self._log.partitions())[-1:]))
+        closed = F.col("ts") + minutes(BAR_MINUTES + self.lateness_minutes) <= time_literal(newest)
+        logged = self._log.read(sessions).groupBy("symbol", bucket_start("ts").alias("ts"))
+        logged = logged.agg(F.count_distinct("seq").alias("n_logged"))
+        n_stored = F.coalesce("n_ticks", F.lit(0))
+        return logged.join(self._bars.read(sessions), list(BAR_KEY), "left").select(
+            *BAR_KEY,
+            n_stored.alias("n_stored"),
+            F.when(closed, 0).otherwise(F.col("n_logged") - n_stored).alias("n_open"),
+            F.when(closed, F.col("n_logged") - n_stored).otherwise(0).alias("n_late"),
+        )
+
+    def repair(self) -> int:
+        """Complete the closed bars of sessions with prints since the last repair, and count the late prints."""
+        sessions = self._unchecked()
+        accounts = checkpoint(self.accounts(sessions).where("n_late + n_open > 0"))
+        still_open = F.collect_set(F.when(F.col("n_open") > 0, session_of().cast("string")))
+        n_late, open_sessions = accounts.agg(F.sum("n_late"), still_open).first()
+        if n_late:
+            log.warning("%d prints came behind the watermark; their bars are made again", n_late)
+            incomplete = accounts.where("n_late > 0")
+            remade = to_bars(self._log.read(self._log.rows_per_partition(incomplete)))
+            self._bars.upsert(remade.join(incomplete, list(BAR_KEY), "left_semi"), BAR_KEY, replacing=incomplete)
+        self._files.write_note(self._unchecked_note, " ".join(open_sessions))
+        return n_late or 0
 
     def result(self) -> DataFrame:
         return self._bars.read()
 
+    def _unchecked(self) -> set[str]:
+        return set((self._files.read_note(self._unchecked_note) or "").split())
+
 
 class TickBars(StreamJob):
     """Five-minute bars from prints. A print is late by its own ``received_at``, never by when it is read.
@@ -59,12 +117,13 @@ class TickBars(StreamJob):
 
     input_table = "ticks"
 
-    def __init__(self, spark: SparkSession, output_dir: str, wait_minutes: int = 10) -> None:
-        super().__init__(spark, output_dir)
+    def __init__(
+        self, spark: SparkSession, output_dir: str, config: RunConfig = RunConfig(), wait_minutes: int = 10
+    ) -> None:
+        super().__init__(spark, output_dir, config)
         self._wait_minutes = wait_minutes
-        tick = record(**{name: TABLES["ticks"][name].dataType for name in TICK_COLUMNS})
-        self._log = StoredTable(spark, f"{output_dir}/ticks", tick)
-        self._bars = StoredTable(spark, f"{output_dir}/bars", TICK_BAR)
+        self._log = StoredTable(spark, f"{output_dir}/ticks", _TICK)
+        self._bars = KeyedTable(spark, f"{output_dir}/bars", TICK_BAR)
 
     def apply(self, batch: DataFrame) -> None:
         accepted = valid_ticks(on_time(batch, self._wait_minutes))
@@ -86,10 +145,10 @@ class NewestBars(StreamJob):
 
     input_table = "raw_bars"
 
-    def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        super().__init__(spark, output_dir)
+    def __init__(self, spark: SparkSession, output_dir: str, config: RunConfig = RunConfig()) -> None:
+        super().__init__(spark, output_dir, config)
         self._intake = Intake(spark, output_dir)
-        self._bars = StoredTable(spark, f"{output_dir}/bars", record(**VERSIONED_BAR, n_versions=INTEGER))
+        self._bars = KeyedTable(spark, f"{output_dir}/bars", record(**VERSIONED_BAR, n_versions=INTEGER))
 
     def apply(self, batch: DataFrame) -> None:
         versions = self._intake.accepted.matching(self._intake.ingest(batch), BAR_KEY)
@@ -106,11 +165,11 @@ class IndexAlignment(StreamJob):
     A stream-to-stream join could not take back a match, so both feeds are read as one tagged stream.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        super().__init__(spark, output_dir)
-        self._index = StoredTable(spark, f"{output_dir}/vol_index", TABLES["vol_index"])
+    def __init__(self, spark: SparkSession, output_dir: str, config: RunConfig = RunConfig()) -> None:
+        super().__init__(spark, output_dir, config)
+        self._index = KeyedTable(spark, f"{output_dir}/vol_index", TABLES["vol_index"], by_month(), "seq")
         aligned = record(symbol=TEXT, ts=TIME, vix_seq=INTEGER, vix_ts=TIME, vix_close=NUMBER)
-        self._aligned = StoredTable(spark, f"{output_dir}/aligned", aligned)
+        self._aligned = KeyedTable(spark, f"{output_dir}/aligned", aligned)
 
     def source(self, data_dir: str) -> DataFrame:
         return self.interleave(*(stream_table(self.spark, data_dir, name) for name in ("bars", "vol_index")))

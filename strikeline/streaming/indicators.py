@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from strikeline.cluster import checkpoint, concurrently
-from strikeline.config import RunConfig
+from strikeline.config import FeatureConfig, RunConfig
 from strikeline.functions.clock import time_literal
-from strikeline.jobs.feature_store import feature_states
+from strikeline.jobs.feature_store import FeatureStates
 from strikeline.jobs.history import BarHistory, Intake
 from strikeline.jobs.incremental import STATE, SessionStates
 from strikeline.jobs.training import store_models
@@ -19,12 +20,12 @@ from strikeline.models.scoring import score
 from strikeline.models.splits import feature_vector, purged_split
 from strikeline.models.storage import load_models
 from strikeline.operators import indicators
-from strikeline.operators.bars import BAR_ORDER, bar_series, newest_time, valid_bars
+from strikeline.operators.bars import BAR_ORDER, newest_time, valid_bars
 from strikeline.operators.features import has_features, is_clean
 from strikeline.operators.series import Series
 from strikeline.sources.files import Files
 from strikeline.sources.schemas import BAR_KEY, INTEGER, NUMBER, TEXT, TIME, record
-from strikeline.sources.tables import StoredTable, by_hash
+from strikeline.sources.tables import KeyedTable, undated
 from strikeline.streaming.runner import MarketJob, StreamJob
 
 _CURRENT_INDICATORS = record(
@@ -43,15 +44,15 @@ _CURRENT_INDICATORS = record(
 _BAR_SCORES = record(symbol=TEXT, ts=TIME, spot=NUMBER, trend_alignment=IntegerType(), prob_up=NUMBER)
 
 
-def _with_live_indicators(bars: Series) -> Series:
+def _with_live_indicators(bars: Series, config: FeatureConfig) -> Series:
     return indicators.with_indicators(
         bars,
         indicators.bar_count(),
-        indicators.atr(),
-        indicators.rsi(),
+        indicators.atr(config.wilder_bars),
+        indicators.rsi(config.wilder_bars),
         indicators.obv(),
         indicators.session_vwap(),
-        indicators.ema_trend(),
+        indicators.ema_trend(config.fast_span, config.slow_span),
         state=STATE,
     )
 
@@ -61,11 +62,12 @@ class CurrentIndicators(StreamJob):
 
     input_table = "bars"
 
-    def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        super().__init__(spark, output_dir)
+    def __init__(self, spark: SparkSession, output_dir: str, config: RunConfig = RunConfig()) -> None:
+        super().__init__(spark, output_dir, config)
         self._history = BarHistory(spark, output_dir)
-        self._states = SessionStates(spark, f"{output_dir}/states", _with_live_indicators, looks_back=1, looks_ahead=0)
-        self._current = StoredTable(spark, f"{output_dir}/indicators", _CURRENT_INDICATORS, by_hash("symbol"))
+        compute = partial(_with_live_indicators, config=config.features)
+        self._states = SessionStates(spark, f"{output_dir}/states", compute, looks_back=1, looks_ahead=0)
+        self._current = KeyedTable(spark, f"{output_dir}/indicators", _CURRENT_INDICATORS, undated())
 
     def apply(self, batch: DataFrame) -> None:
         self._history.add(batch)
@@ -79,7 +81,7 @@ class CurrentIndicators(StreamJob):
 class BarScoring(MarketJob):
     """Scores each downloaded bar after the end of the market's bars, with models fitted once on those.
 
-    A late or revised bar also corrects the scores that follow it.
+    A late or revised bar or index reading also corrects the scores that follow it.
     """
 
     input_table = "raw_bars"
@@ -87,7 +89,7 @@ class BarScoring(MarketJob):
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, config: RunConfig = RunConfig()) -> None:
         super().__init__(spark, data_dir, output_dir, config)
         self._intake, self._history = Intake(spark, output_dir), BarHistory(spark, output_dir)
-        self._scores = StoredTable(spark, f"{output_dir}/scores", _BAR_SCORES)
+        self._scores = KeyedTable(spark, f"{output_dir}/scores", _BAR_SCORES)
         self._files, self._fitted_note = Files(spark), f"{output_dir}/models.fitted_until"
 
     def prepare(self) -> None:
@@ -96,11 +98,11 @@ class BarScoring(MarketJob):
             concurrently(self.spark, lambda: self._fit(bars), lambda: self._history.seed(bars))
             self._files.write_note(self._fitted_note, (newest_time(bars) or datetime.max).isoformat())
 
-    def _states(self) -> SessionStates:
-        return feature_states(self.output_dir, self.market().vol_index, self.config.features)
+    def _states(self) -> FeatureStates:
+        return FeatureStates(self.output_dir, self.market().vol_index, self.config.features)
 
     def _fit(self, bars: DataFrame) -> None:
-        clean = self._states().start(bar_series(bars)).where(is_clean())
+        clean = self._states().start(bars).where(is_clean())
         rows = purged_split(Series.of(clean, ["symbol"], BAR_ORDER), self.config.model)
         rows = checkpoint(rows.select(*BAR_KEY, "split", "features", "target"))
         store_models(rows, self.output_dir, self.config.model)
@@ -108,8 +110,10 @@ class BarScoring(MarketJob):
     def apply(self, batch: DataFrame) -> None:
         downloads = self._intake.screen(batch)
         self._history.merge(downloads)
+        self._states().advance(self._history.table, downloads, self._score)
+
+    def _score(self, affected: DataFrame) -> None:
         fitted_until = datetime.fromisoformat(self._files.read_note(self._fitted_note))
-        affected = self._states().advance(self._history.table, downloads)
         affected = affected.where(F.col("ts") > time_literal(fitted_until))
         complete = affected.where(has_features()).select(
             *BAR_KEY, F.col("close").alias("spot"), "trend_alignment", feature_vector(self.config.model)

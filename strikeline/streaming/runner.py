@@ -17,13 +17,13 @@ class StreamJob(ABC):
 
     input_table: ClassVar[str]
 
-    def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        self.spark, self.output_dir = spark, output_dir
+    def __init__(self, spark: SparkSession, output_dir: str, config: RunConfig = RunConfig()) -> None:
+        self.spark, self.output_dir, self.config = spark, output_dir, config
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, output_dir: str, config: RunConfig = RunConfig()) -> StreamJob:
         """The job, with any static inputs taken from a data folder."""
-        return cls(spark, output_dir)
+        return cls(spark, output_dir, config)
 
     def source(self, data_dir: str) -> DataFrame:
         """The job's input as a file stream from a data folder. Any other stream of that schema serves as well."""
@@ -57,8 +57,8 @@ class MarketJob(StreamJob, ABC):
     """A job that also reads bars, the volatility index and the instruments as tables from ``data_dir``."""
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, config: RunConfig = RunConfig()) -> None:
-        super().__init__(spark, output_dir)
-        self.data_dir, self.config = data_dir, config
+        super().__init__(spark, output_dir, config)
+        self.data_dir = data_dir
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, output_dir: str, config: RunConfig = RunConfig()) -> StreamJob:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -20,7 +20,7 @@ from strikeline.operators.snapshots import board_state
 from strikeline.sources.documents import parse_documents, signal_count
 from strikeline.sources.files import Files
 from strikeline.sources.schemas import BAR_KEY, INTEGER, NUMBER, PLAN_FIELDS, SIGNAL_FIELDS, TEXT, TIME, record
-from strikeline.sources.tables import StoredTable, by_hash
+from strikeline.sources.tables import KeyedTable, StoredTable, undated
 from strikeline.streaming.runner import MarketJob, StreamJob
 
 _MARKET_STATE = {"symbol": TEXT, "ts": TIME, "spot": NUMBER, "trend_alignment": IntegerType(), "sigma": NUMBER}
@@ -29,6 +29,16 @@ _LIVE_SIGNAL = record(
     desk_id=INTEGER, symbol=TEXT, ts=TIME, score_id=INTEGER, signal_rank=INTEGER, **SIGNAL_FIELDS, **PLAN_FIELDS
 )
 _DOCUMENT_DIGEST = {"last_sync": TEXT, "n_signals": INTEGER, "top_ticker": TEXT}
+_BOARD_STATUS = record(
+    desk_id=INTEGER,
+    n_snapshots=INTEGER,
+    n_errors=INTEGER,
+    state=TEXT,
+    last_good_id=INTEGER,
+    **_DOCUMENT_DIGEST,
+    last_id=INTEGER,
+    last_merged_id=INTEGER,
+)
 
 
 class SignalRefresh(MarketJob):
@@ -82,8 +92,8 @@ class LiveSignals(MarketJob):
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, config: RunConfig = RunConfig()) -> None:
         super().__init__(spark, data_dir, output_dir, config)
         self._states = StoredTable(spark, f"{output_dir}/market_states", record(**_MARKET_STATE))
-        self._current = StoredTable(spark, f"{output_dir}/current_scores", _CURRENT_SCORE, by_hash("desk_id"))
-        self._live = StoredTable(spark, f"{output_dir}/signals", _LIVE_SIGNAL, by_hash("desk_id"))
+        self._current = KeyedTable(spark, f"{output_dir}/current_scores", _CURRENT_SCORE, undated(), "desk_id")
+        self._live = KeyedTable(spark, f"{output_dir}/signals", _LIVE_SIGNAL, undated(), "desk_id")
 
     def prepare(self) -> None:
         bars, vol_index, _ = self.market()
@@ -106,42 +116,55 @@ class LiveSignals(MarketJob):
 
 
 class BoardStatus(StreamJob):
-    """Each desk's dashboard state, its counts of documents and errors, and a digest of its last readable one."""
+    """Each desk's dashboard state, its counts of documents and errors, and a digest of its last readable one.
+
+    A batch's unseen documents are summed up per desk and merged into the stored status; earlier ones are never reread.
+    """
 
     input_table = "signal_snapshots"
 
-    def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        super().__init__(spark, output_dir)
-        digest = record(desk_id=INTEGER, snapshot_id=INTEGER, state=TEXT, **_DOCUMENT_DIGEST)
-        status = record(
-            desk_id=INTEGER, n_snapshots=INTEGER, n_errors=INTEGER, state=TEXT, last_good_id=INTEGER, **_DOCUMENT_DIGEST
-        )
-        self._digests = StoredTable(spark, f"{output_dir}/documents", digest, by_hash("desk_id"))
-        self._status = StoredTable(spark, f"{output_dir}/status", status, by_hash("desk_id"))
+    def __init__(self, spark: SparkSession, output_dir: str, config: RunConfig = RunConfig()) -> None:
+        super().__init__(spark, output_dir, config)
+        # Ids rise with time, so keeping runs of them together confines a batch to a few files.
+        run_of_ids = F.shiftright("snapshot_id", 8)
+        self._seen = KeyedTable(spark, f"{output_dir}/seen", record(snapshot_id=INTEGER), undated(), run_of_ids)
+        self._status = KeyedTable(spark, f"{output_dir}/status", _BOARD_STATUS, undated(), "desk_id")
 
     def apply(self, batch: DataFrame) -> None:
+        readable = board_state() != "error"
         arrived = parse_documents(batch).select(
             "desk_id",
             "snapshot_id",
+            F.col("snapshot_id").alias("last_id"),
+            F.lit(1).alias("n_snapshots"),
+            (~readable).cast("int").alias("n_errors"),
             board_state().alias("state"),
+            F.when(readable, F.col("snapshot_id")).alias("last_good_id"),
             F.col("meta.timestamp_ist").alias("last_sync"),
             signal_count().cast("long").alias("n_signals"),
             F.get("signals", 0)["ticker"].alias("top_ticker"),
         )
         arrived = checkpoint(arrived.distinct())
-        # The log is only ever added to; repeats and replays are dropped when it is read.
-        self._digests.append(arrived)
-
-        good_id = F.when(F.col("state") != "error", F.col("snapshot_id"))
-        desks = self._digests.matching(arrived, ["desk_id"]).distinct().groupBy("desk_id")
-        status = desks.agg(
-            F.count("*").alias("n_snapshots"),
-            F.count_if(good_id.isNull()).alias("n_errors"),
-            F.max_by("state", "snapshot_id").alias("state"),
-            F.max(good_id).alias("last_good_id"),
-            *(F.max_by(name, good_id).alias(name) for name in _DOCUMENT_DIGEST),
-        )
-        self._status.upsert(checkpoint(status), ["desk_id"])
+        unseen = checkpoint(arrived.join(self._seen.matching(arrived, ["snapshot_id"]), "snapshot_id", "left_anti"))
+
+        # A status names the newest document of the batch last merged into it, which exposes a replay of that batch.
+        additions = _combined_status(unseen, F.max("last_id"))
+        stored = self._status.matching(unseen, ["desk_id"])
+        additions = additions.join(stored, ["desk_id", "last_merged_id"], "left_anti")
+        both = stored.withColumn("is_new", F.lit(False)).unionByName(additions.withColumn("is_new", F.lit(True)))
+        self._status.upsert(_combined_status(both, F.max_by("last_merged_id", "is_new")), ["desk_id"], replacing=unseen)
+        self._seen.upsert(unseen, ["snapshot_id"])
 
     def result(self) -> DataFrame:
-        return self._status.read()
+        return self._status.read().drop("last_id", "last_merged_id")
+
+
+def _combined_status(parts: DataFrame, last_merged_id: Column) -> DataFrame:
+    """One status per desk, from statuses over different documents."""
+    return parts.groupBy("desk_id").agg(
+        *(F.sum(name).alias(name) for name in ("n_snapshots", "n_errors")),
+        *(F.max(name).alias(name) for name in ("last_id", "last_good_id")),
+        F.max_by("state", "last_id").alias("state"),
+        *(F.max_by(name, "last_good_id").alias(name) for name in _DOCUMENT_DIGEST),
+        last_merged_id.alias("last_merged_id"),
+    )

@@ -57,6 +57,11 @@ def add_file(folder: Path, name: str, rows: pa.Table) -> None:
     pq.write_table(rows, location / f"part-{len(list(location.iterdir()))}.parquet")
 
 
+def rows_by_file(folder: str | Path) -> dict[Path, int]:
+    """The number of rows in each Parquet file under a folder."""
+    return {file: pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet") if file.is_file()}
+
+
 def read_input(data_dir: str | Path, name: str) -> pa.Table:
     return pq.read_table(Path(data_dir) / f"{name}.parquet").cast(to_arrow_schema(TABLES[name]))
 

@@ -27,13 +27,24 @@ from strikeline.operators.bars import bar_series, newest_time
 from strikeline.operators.features import build_features, has_features, with_features
 from strikeline.plans.sql import statement
 from strikeline.plans.streams import stream_closed_bars
-from strikeline.sources.inputs import Market
+from strikeline.sources.inputs import Market, read_table
 from strikeline.sources.schemas import TABLES
-from strikeline.streaming.bars import IndexAlignment, NewestBars, TickBars
+from strikeline.sources.tables import BUCKET_ROWS, KeyedTable
+from strikeline.streaming.bars import ClosedBars, IndexAlignment, NewestBars, TickBars
 from strikeline.streaming.indicators import BarScoring, CurrentIndicators
 from strikeline.streaming.runner import StreamJob
 from strikeline.streaming.signals import BoardStatus, LiveSignals, SignalRefresh
-from tests.support import OPENING, add_file, assert_same_rows, bars_of, read_input, run_sql, table, trending_closes
+from tests.support import (
+    OPENING,
+    add_file,
+    assert_same_rows,
+    bars_of,
+    read_input,
+    rows_by_file,
+    run_sql,
+    table,
+    trending_closes,
+)
 
 ARRIVAL_ORDER = {"bars": "ts", "raw_bars": "fetched_at", "scores": "ts", "signal_snapshots": "snapshot_id"}
 
@@ -118,6 +129,93 @@ def test_watermarked_bars_are_emitted_once_they_are_closed(spark, tiny_dir, tmp_
     assert_same_rows(bars, run_sql(tiny_dir, statement("stream_closed_bars")))
 
 
+def test_prints_behind_the_watermark_are_accounted_for_and_repaired(spark, tiny_dir, tmp_path):
+    job = ClosedBars(spark, str(tmp_path / "output"))
+    for arriving in deliveries(tiny_dir, "ticks"):
+        add_file(tmp_path, "ticks", arriving)
+        job.start(job.source(str(tmp_path)), every=None).awaitTermination()
+    complete = run_sql(tiny_dir, statement("stream_closed_bars"))
+    n_valid, n_closed = run_sql(tiny_dir, statement("valid_ticks")).num_rows, sum(complete["n_ticks"].to_pylist())
+
+    n_stored, n_open, n_late = job.accounts().groupBy().sum("n_stored", "n_open", "n_late").first()
+    assert n_stored == job.result().groupBy().sum("n_ticks").first()[0]
+    assert (n_stored + n_late, n_open) == (n_closed, n_valid - n_closed)
+    assert job.repair() == n_late > 0
+    assert_same_rows(job.result(), complete)
+
+
+def test_a_small_batch_writes_as_little_into_a_status_table_ten_times_as_large(spark, tmp_path, set_conf):
+    set_conf(BUCKET_ROWS, 256)
+
+    def rows_written(n_desks: int) -> int:
+        job = BoardStatus(spark, str(tmp_path / str(n_desks)))
+        job.apply(table(spark, "signal_snapshots", [(desk, desk, '{"meta": {}}') for desk in range(n_desks)]))
+        before = rows_by_file(job.output_dir)
+        job.apply(table(spark, "signal_snapshots", [(n_desks + desk, desk, "oops") for desk in (1, 2)]))
+        assert job.result().where("n_snapshots = 2 AND n_errors = 1 AND last_good_id = desk_id").count() == 2
+        return sum(n_rows for file, n_rows in rows_by_file(job.output_dir).items() if file not in before)
+
+    assert rows_written(8_000) < 2 * rows_written(800)
+
+
+def test_a_stop_between_the_status_and_its_seen_ids_counts_no_document_twice(spark, tmp_path, monkeypatch):
+    job, upsert = BoardStatus(spark, str(tmp_path)), KeyedTable.upsert
+    job.apply(table(spark, "signal_snapshots", [(5, 1, '{"meta": {}}')]))
+    older = table(spark, "signal_snapshots", [(3, 1, "oops"), (5, 1, '{"meta": {}}')])
+
+    def only_the_status(stored, *arguments, **options):
+        if stored.path.endswith("status"):
+            upsert(stored, *arguments, **options)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(KeyedTable, "upsert", only_the_status)
+        job.apply(older)
+    job.apply(older)
+    assert job.result().collect() == [(1, 2, 1, "empty", 5, None, 0, None)]
+
+
+def test_a_refresh_neither_reads_nor_rewrites_the_old_sessions_of_other_buckets(spark, small_dir, tmp_path, set_conf):
+    """Downloads of daily bars reach back to the first session, but only for a few symbols."""
+    bars, vol_index, _ = Market.read(spark, small_dir)
+    bars = bars.where("hour(ts) = 15")
+    history, store = BarHistory(spark, str(tmp_path)), FeatureStore(str(tmp_path), vol_index)
+    set_conf(BUCKET_ROWS, 30)
+    history.seed(bars)
+    store.build(bars)
+    set_conf(BUCKET_ROWS, 10_000)
+    downloads = Intake(spark, str(tmp_path)).screen(read_table(spark, small_dir, "raw_bars"))
+    history.merge(downloads)
+    expected = build_features(history.bars(), vol_index).toArrow()
+
+    reaching_back = {row.symbol for row in downloads.where("ts < '2025-11-01'").collect()}
+    assert reaching_back
+
+    def old_files_of_other_buckets(stored: KeyedTable) -> set[Path]:
+        bucket = F.pmod(F.xxhash64("symbol"), F.lit(stored.recover())).cast("string")
+        busy = {row[0] for row in downloads.where(F.col("symbol").isin(*reaching_back)).select(bucket).collect()}
+        old = (file for file in rows_by_file(stored.path) if file.parent.name < "session=2025-10-01")
+        return {file for file in old if file.name.partition("-")[0] not in busy}
+
+    unread, untouched = old_files_of_other_buckets(history.table), old_files_of_other_buckets(store.table)
+    for file in unread:
+        file.write_bytes(b"unreadable on purpose")
+    store.refresh(history.table, downloads)
+    assert unread and untouched and untouched <= rows_by_file(store.table.path).keys()
+    assert_same_rows(store.table.read(), expected)
+
+
+def test_a_feature_refresh_follows_a_late_correction_of_the_index(spark, tmp_path):
+    bars, readings = table(spark, "bars", bars_of("A", trending_closes(400, 1))), [(1, OPENING, 14.0)]
+    history = BarHistory(spark, str(tmp_path))
+    history.seed(bars)
+    FeatureStore(str(tmp_path), table(spark, "vol_index", readings)).build(bars)
+
+    corrected = table(spark, "vol_index", [*readings, (2, OPENING + timedelta(days=3), 19.0)])
+    store = FeatureStore(str(tmp_path), corrected)
+    store.refresh(history.table, bars.limit(0))
+    assert_same_rows(store.table.read(), build_features(bars, corrected))
+
+
 def test_a_feature_refresh_resumes_without_the_old_history(spark, tmp_path):
     series = [*bars_of("BUSY", trending_closes(750, 1)), *bars_of("THIN", trending_closes(750, 2))[::9]]
     cut, long_ago = OPENING + timedelta(days=9), OPENING + timedelta(days=4)
