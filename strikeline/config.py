@@ -43,7 +43,12 @@ class FeatureConfig:
 
 @dataclass(frozen=True)
 class ModelConfig:
-    """How a series is split in time and how its trees are grown. Fitting draws no random numbers."""
+    """How a series is split in time and how its trees are grown. Fitting draws no random numbers.
+
+    A model is fitted within one task, which needs about 500 bytes per training row. By default that is all of a
+    symbol's rows: 19,000 for a year of five-minute bars. ``max_train_rows`` instead fits every model on at most so
+    many, chosen by a hash of symbol and time. The pooled model always has such a bound.
+    """
 
     features: tuple[str, ...] = MODEL_FEATURES
     train_percent: int = 85
@@ -54,6 +59,7 @@ class ModelConfig:
     l2: float = 20.0
     max_bins: int = 255
     min_leaf_rows: int = 20
+    max_train_rows: int | None = None
 
     def __post_init__(self) -> None:
         if not 2 <= self.max_bins <= 256:
@@ -62,6 +68,8 @@ class ModelConfig:
             raise ValueError("n_trees, max_depth and min_leaf_rows must be at least 1")
         if self.l2 <= 0:
             raise ValueError("l2 must be positive")
+        if self.max_train_rows is not None and self.max_train_rows < 2:
+            raise ValueError("max_train_rows must be at least 2")
 
 
 @dataclass(frozen=True)

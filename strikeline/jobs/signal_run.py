@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BooleanType, IntegerType, StructType
 
 from strikeline.cluster import checkpoint, concurrently
 from strikeline.config import RunConfig
 from strikeline.functions.clock import in_lookback, time_literal
-from strikeline.models.scoring import score
-from strikeline.models.splits import TRAIN, class_balance, feature_vector, part, purged_split
-from strikeline.models.training import fit_models, log_failures
+from strikeline.models.shards import model_tasks
+from strikeline.models.splits import feature_vector, leading_rows
+from strikeline.models.storage import feature_matrix, prior_of
+from strikeline.models.training import draw, fit_rows, log_failures, may_be_drawn
+from strikeline.models.trees import probability
 from strikeline.operators.bars import bar_series, newest_time
-from strikeline.operators.features import has_features, is_clean, last_rows, with_features
+from strikeline.operators.features import has_features, is_clean, with_features
+from strikeline.operators.scans import RunningSum, SeriesSum
 from strikeline.operators.series import Series
 from strikeline.operators.signals import judge, rank_signals, to_signals
 from strikeline.sources.documents import write_snapshot
@@ -32,7 +40,10 @@ _DECISIONS = record(
     as_of=TIME, symbol=TEXT, n_bars=INTEGER, n_clean=INTEGER, n_train=INTEGER, ts=TIME, prob_up=NUMBER, status=TEXT
 )
 _SIGNALS = record(symbol=TEXT, ts=TIME, prob_up=NUMBER, signal_rank=INTEGER, **SIGNAL_FIELDS, **PLAN_FIELDS)
-_SCORING_COLUMNS = ("symbol", "ts", "close", "log_return", "trend_alignment", "position", "series_rows", "features")
+_COUNTS = {"n_bars": INTEGER, "n_clean": INTEGER, "n_train": INTEGER}
+_MARKET_STATE = {"ts": TIME, "spot": NUMBER, "vix_level": NUMBER, "trend_alignment": IntegerType()}
+_FORECAST = record(symbol=TEXT, **_COUNTS, **_MARKET_STATE, sigma=NUMBER, trainable=BooleanType(), prob_up=NUMBER)
+_DECISIONS_WITH_MARKET = StructType([*_DECISIONS, *record(spot=NUMBER, vix_level=NUMBER)])
 
 
 class RunOutput(NamedTuple):
@@ -41,41 +52,79 @@ class RunOutput(NamedTuple):
     spark: SparkSession
     folder: str
 
-    def decisions(self) -> DataFrame:
-        """One row per instrument, with the first gate that stopped it or the status ``signal``."""
-        return self.spark.read.schema(_DECISIONS).parquet(f"{self.folder}/decisions")
+    def decisions(self, with_market: bool = False) -> DataFrame:
+        """One row per instrument, with the first gate that stopped it or the status ``signal``.
+
+        ``with_market`` adds the ``spot`` and ``vix_level`` of the scored bar.
+        """
+        schema = _DECISIONS_WITH_MARKET if with_market else _DECISIONS
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/decisions")
 
     def signals(self) -> DataFrame:
         """One ranked row per signal."""
         return self.spark.read.schema(_SIGNALS).parquet(f"{self.folder}/signals")
 
 
-def _forecast(bars: Series, vol_index: DataFrame, config: RunConfig) -> DataFrame:
-    """Per symbol with clean rows: its class balance, its last market state and, given a model, ``prob_up``."""
-    computed = with_features(bars, vol_index, config=config.features)
-    split = purged_split(computed.where(is_clean()), config.model)
-    rows = candidates = checkpoint(split.select(*_SCORING_COLUMNS, "split", "target"))
-    if config.score_newest:
-        candidates = computed.where(has_features()).numbered().select("*", feature_vector(config.model))
-    latest = checkpoint(last_rows(candidates.select(*_SCORING_COLUMNS), config.features))
+def _rows_to_forecast(bars: Series, vol_index: DataFrame, config: RunConfig) -> DataFrame:
+    """What a forecast reads of each series: the rows it ``trains`` on, the ``recent`` ones, and at least one bar."""
+    computed = with_features(bars, vol_index, config=config.features).with_columns(
+        {
+            "clean": F.coalesce(is_clean(), F.lit(False)),
+            "scorable": F.coalesce(has_features() if config.score_newest else is_clean(), F.lit(False)),
+            "spot": F.col("close"),
+            "features": feature_vector(config.model),
+        }
+    )
+    clean, scorable = F.col("clean"), F.col("scorable")
+    ones = {"bars": F.lit(1), "clean": clean.cast("int"), "scorable": scorable.cast("int")}
+    counted = computed.only(*_MARKET_STATE, "log_return", "features", "target", "clean", "scorable").with_scans(
+        **{f"{name}_so_far": RunningSum(one) for name, one in ones.items()},
+        **{f"n_{name}": SeriesSum(one) for name, one in ones.items()},
+    )
+    n_train = leading_rows(F.col("n_clean"), config.model.train_percent)
+    roles = {
+        "n_train": n_train,
+        "trains": clean & (F.col("clean_so_far") <= n_train) & may_be_drawn(n_train, config.model),
+        "recent": scorable & (F.col("scorable_so_far") > F.col("n_scorable") - config.features.volatility_bars),
+    }
+    needed = counted.select("*", draw()).withColumns(roles).where("trains OR recent OR bars_so_far = 1")
+    return needed.select(
+        "symbol", *_COUNTS, *_MARKET_STATE, "log_return", "features", "target", "draw", "trains", "recent"
+    )
+
+
+def forecast(bars: DataFrame, vol_index: DataFrame, config: RunConfig = RunConfig()) -> DataFrame:
+    """Per symbol with a valid bar: its row counts, its last market state and, given a model, ``prob_up``.
 
-    models = fit_models(part(rows, TRAIN), config=config.model, extent=bars.extent)
-    scored = score(latest.select("symbol", "ts", "features"), models).drop("ts")
-    states = latest.select("symbol", "ts", F.col("close").alias("spot"), "trend_alignment", "sigma")
-    return class_balance(rows).join(states, "symbol").join(scored, "symbol", "left")
+    One shuffle brings a symbol's bars together. The task that computes its features also fits and asks its model.
+    """
+    schema = to_arrow_schema(_FORECAST)
+
+    def forecast_one(rows: pa.Table) -> pa.Table:
+        [facts] = rows.select(["symbol", *_COUNTS])[:1].to_pylist()
+        recent, model = rows.filter(rows["recent"]).sort_by("ts"), fit_rows(rows.filter(rows["trains"]), config.model)
+        if facts["n_clean"]:
+            last, returns = recent[-1:], recent["log_return"].to_numpy()
+            facts.update(*last.select(list(_MARKET_STATE)).to_pylist(), trainable=model is not None)
+            if len(returns) > 1:
+                facts["sigma"] = np.std(returns - returns[0], ddof=1) * math.sqrt(config.features.bars_per_year)
+            if model and "trees" in model:
+                [facts["prob_up"]] = probability(
+                    prior_of(model["base_rate"]) + model["trees"].predict(feature_matrix(last))
+                )
+        return pa.Table.from_pylist([facts], schema)
+
+    rows = _rows_to_forecast(bar_series(bars, tasks_for=model_tasks), vol_index, config)
+    return rows.groupBy("symbol").applyInArrow(forecast_one, _FORECAST)
 
 
 def decide(market: Market, as_of: datetime | None, config: RunConfig = RunConfig()) -> DataFrame:
     """Fit, score and judge every instrument on the trailing days that end at ``as_of``; one row each."""
     recent = in_lookback(as_of, config.lookback_days)
-    bars = bar_series(market.bars.where(recent).join(market.instruments, "symbol", "left_semi"))
+    bars = market.bars.where(recent).join(market.instruments, "symbol", "left_semi")
     vol_index = market.vol_index.where(recent)
-    facts = (
-        market.instruments.select("symbol")
-        .join(bars.df.groupBy("symbol").agg(F.count("*").alias("n_bars")), "symbol", "left")
-        .join(_forecast(bars, vol_index, config), "symbol", "left")
-        .fillna(0, ["n_bars", "n_clean", "n_train"])
-    )
+    forecasts = forecast(bars, vol_index, config)
+    facts = market.instruments.select("symbol").join(forecasts, "symbol", "left").fillna(0, list(_COUNTS))
     status = (
         F.when((F.col("n_bars") == 0) | F.lit(vol_index.isEmpty()), "no_data")
         .when(F.col("n_clean") == 0, "no_clean_rows")
@@ -96,7 +145,8 @@ def run_signals(
     decided = checkpoint(decide(market, as_of, config))
 
     def store_decisions() -> None:
-        save_table(decided.withColumn("as_of", time_literal(as_of)).select(_DECISIONS.names), f"{output_dir}/decisions")
+        stamped = decided.withColumn("as_of", time_literal(as_of))
+        save_table(stamped.select(_DECISIONS_WITH_MARKET.names), f"{output_dir}/decisions")
         log_failures(decided.where(F.col("status") == "model_error"))
 
     def store_signals() -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
 from strikeline.cluster import Extent, join_null_safe, max_group_rows, measure, oversized_groups, task_count
@@ -15,6 +15,12 @@ _SHARD = "_shard"
 _MODEL_ROWS = 500
 
 
+def model_tasks(spark: SparkSession, extent: Extent) -> int:
+    """How many tasks fitting or scoring deserves. Spark would size them by bytes, but the cost here is compute."""
+    load = extent.total + _MODEL_ROWS * extent.n_groups
+    return task_count(spark, load, fewest_rows=4_000, most_rows=100_000, tasks_per_core=3)
+
+
 class Groups(NamedTuple):
     """The measured groups of a table: which are too large for a task, and how many tasks all deserve."""
 
@@ -26,19 +32,9 @@ class Groups(NamedTuple):
     def of(cls, rows: DataFrame, keys: Sequence[str], extent: Extent | None = None) -> Groups:
         """Measure the groups, unless an ``extent`` that bounds them is known already."""
         spark, extent = rows.sparkSession, extent or measure(rows, keys)
-        load = extent.total + _MODEL_ROWS * extent.n_groups
-        n_tasks = task_count(spark, load, fewest_rows=4_000, most_rows=100_000, tasks_per_core=3)
-        limit = max_group_rows(spark)
+        limit, n_tasks = max_group_rows(spark), model_tasks(spark, extent)
         return cls(tuple(keys), oversized_groups(rows, keys, limit) if extent.largest > limit else None, n_tasks)
 
-    def grouped(self, rows: DataFrame, *also_by: str) -> GroupedData:
-        """Group over a fixed number of tasks. Spark would size them by bytes, but the cost here is compute."""
-        return rows.repartition(self.n_tasks, *self.keys, *also_by).groupBy(*self.keys, *also_by)
-
-    def paired(self, left: DataFrame, right: DataFrame, *also_by: str) -> PandasCogroupedOps:
-        """Cogroup two tables. They may share an ancestor, so one side's columns get a new identity."""
-        return self.grouped(left, *also_by).cogroup(self.grouped(right.toDF(*right.columns), *also_by))
-
     def shards_with(self, rows: DataFrame, per_key: DataFrame) -> PandasCogroupedOps:
         """Pair every shard of ``rows`` with its key's one row of ``per_key``.
 
@@ -46,7 +42,11 @@ class Groups(NamedTuple):
         """
         dealt = self._with_count(rows).withColumn(_SHARD, F.pmod(F.xxhash64("symbol", "ts"), _SHARD))
         copies = self._with_count(per_key).withColumn(_SHARD, F.explode(F.sequence(F.lit(0), F.col(_SHARD) - 1)))
-        return self.paired(dealt, copies, _SHARD)
+        # The two tables may share an ancestor, so one side's columns get a new identity.
+        return self._by_shard(dealt).cogroup(self._by_shard(copies.toDF(*copies.columns)))
+
+    def _by_shard(self, rows: DataFrame) -> GroupedData:
+        return rows.repartition(self.n_tasks, *self.keys, _SHARD).groupBy(*self.keys, _SHARD)
 
     def _with_count(self, rows: DataFrame) -> DataFrame:
         if self.oversized is None:

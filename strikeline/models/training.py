@@ -1,22 +1,22 @@
-"""Fitting one boosted classifier per key, for any number of keys of any size."""
+"""Fitting one boosted classifier per key, with the same learner whatever the size of the data or the cluster."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from strikeline.cluster import Extent, join_null_safe
+from strikeline.cluster import Extent, join_null_safe, measure, oversized_groups
 from strikeline.config import ModelConfig
 from strikeline.models import trees
-from strikeline.models.distributed import fit_across_cluster
-from strikeline.models.shards import Groups
+from strikeline.models.shards import model_tasks
 from strikeline.models.storage import MODEL_FIELDS, feature_matrix, key_values, keyed_schema, prior_of, tree_columns
 
 log = logging.getLogger(__name__)
@@ -31,48 +31,64 @@ def fit_models(
 ) -> DataFrame:
     """Fit a model to each key's rows of ``symbol``, ``ts``, ``features`` and ``target``, and return the model table.
 
-    Keys without both classes get no row. A training set that is measured to fit one task is fitted there,
-    many side by side; larger ones are fitted by the whole cluster. ``train`` is read more than once.
+    Keys are fitted side by side, each within a task. Those without both classes get no row.
 
     :param tuned: key columns that override the setting of the same name in ``config``.
     :param extent: a known bound on the rows, which saves measuring them.
     """
-    train = train.select(*dict.fromkeys((*keys, "symbol", "ts", "features", "target")))
-    groups = Groups.of(train, keys, extent)
-    if groups.oversized is None:
-        return _fit_within_tasks(train, groups, config, tuned)
-    small, large = (join_null_safe(train, groups.oversized, keys, how) for how in ("left_anti", "left_semi"))
-    return _fit_within_tasks(small, groups, config, tuned).unionByName(fit_across_cluster(large, groups, config, tuned))
-
-
-def _fit_within_tasks(train: DataFrame, groups: Groups, config: ModelConfig, tuned: Sequence[str]) -> DataFrame:
-    keys = groups.keys
+    train = train.select(*dict.fromkeys((*keys, "symbol", "ts", "features", "target")), draw())
+    extent, bound = extent or measure(train, keys), config.max_train_rows
+    if bound and extent.largest > bound:
+        sized = join_null_safe(train, oversized_groups(train, keys, bound), keys, "left")
+        train = sized.where(may_be_drawn(F.coalesce("group_rows", F.lit(0)), config)).drop("group_rows")
     schema = keyed_schema(train, keys, MODEL_FIELDS)
     arrow_schema = to_arrow_schema(schema)
 
     def fit_one(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("ts", "ascending"), ("symbol", "ascending")])
-        key, target = key_values(rows, keys), rows["target"].to_numpy().astype(float)
-        if target.min() == target.max():
-            return arrow_schema.empty_table()
-        model = {**key, "n_train": len(target), "train_end": rows["ts"][-1].as_py(), "base_rate": target.mean()}
-        try:
-            features = np.asarray_chkfinite(feature_matrix(rows))
-            settings = replace(config, **{name: key[name] for name in tuned})
-            fitted, loss = trees.fit(features, target, prior_of(target.mean()), settings)
-            model.update(tree_columns(fitted), train_log_loss=loss)
-        except Exception as failure:
-            log.exception("fitting the model of %s failed", key)
-            model.update(error=repr(failure))
-        return pa.Table.from_pylist([model], arrow_schema)
-
-    return groups.grouped(train).applyInArrow(fit_one, schema)
+        key = key_values(rows, keys)
+        model = fit_rows(rows, replace(config, **{name: key[name] for name in tuned}))
+        if model and "trees" in model:
+            model.update(tree_columns(model.pop("trees")))
+        return pa.Table.from_pylist([key | model] if model else [], arrow_schema)
+
+    return train.repartition(
+        model_tasks(train.sparkSession, extent), *keys
+    ).groupBy(*keys).applyInArrow(fit_one, schema)
+
+
+def draw() -> Column:
+    """A row's ``draw`` from 0 to 1. Under ``max_train_rows``, a model learns from the rows with the lowest."""
+    return (F.shiftrightunsigned(F.xxhash64("symbol", "ts"), 11) / 2.0**53).alias("draw")
+
+
+def may_be_drawn(n_rows: Column, config: ModelConfig) -> Column:
+    """Rules out, ahead of any shuffle, the rows whose draw is far too high to be among the lowest of ``n_rows``."""
+    return F.col("draw") * n_rows < 2 * config.max_train_rows + 100 if config.max_train_rows else F.lit(True)
+
+
+def fit_rows(rows: pa.Table, config: ModelConfig) -> dict[str, Any] | None:
+    """One model's description with its ``trees``, or with the ``error`` that stopped it; None without both classes."""
+    if config.max_train_rows:
+        rows = rows.sort_by("draw")[: config.max_train_rows]
+    rows = rows.sort_by([("ts", "ascending"), ("symbol", "ascending")])
+    target = rows["target"].to_numpy().astype(float)
+    if target.all() or not target.any():
+        return None
+    model = {"n_train": len(target), "train_end": rows["ts"][-1].as_py(), "base_rate": target.mean()}
+    try:
+        features = np.asarray_chkfinite(feature_matrix(rows))
+        model["trees"], model["train_log_loss"] = trees.fit(features, target, prior_of(target.mean()), config)
+    except Exception as failure:
+        log.exception("fitting a model on %s failed", rows["symbol"][0])
+        model["error"] = repr(failure)
+    return model
 
 
 def log_failures(failed: DataFrame, n_named: int = 20) -> None:
-    """Warn about the first symbols whose fit failed. The executors log every one, with its traceback."""
-    for row in failed.select("symbol").orderBy("symbol").head(n_named):
-        log.warning("no model for %s: its fit failed", row.symbol)
+    """Warn how many symbols' fits failed, and name the first. The executors log every one, with its traceback."""
+    if named := [row.symbol for row in failed.select("symbol").orderBy("symbol").head(n_named)]:
+        total = failed.count() if len(named) == n_named else len(named)
+        log.warning("no model for %d symbols, whose fits failed; the first are %s", total, ", ".join(named))
 
 
 def usable(models: DataFrame) -> DataFrame:

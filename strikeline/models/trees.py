@@ -1,11 +1,11 @@
 """The arithmetic of histogram gradient boosting (Friedman 2001; Chen and Guestrin 2016), run inside tasks.
 
-Spark decides what a task holds: one bounded training set, or bounded totals over a large one.
+Spark decides what a task holds: the training sets of some keys, one after another.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -15,8 +15,6 @@ from strikeline.config import ModelConfig
 
 NO_SPLIT = -1
 
-# Bins far smaller than a leaf cost time and add nothing, so short series get fewer than the maximum.
-_MIN_BIN_ROWS = 10
 _MEMO_BYTES = 64 * 2**20
 _SCORING_SLAB_ROWS = 256
 
@@ -77,11 +75,10 @@ def loss_derivatives(log_odds: np.ndarray, target: np.ndarray) -> tuple[np.ndarr
 def bin_edges(values: np.ndarray, counts: np.ndarray, max_bins: int) -> np.ndarray:
     """Edges of equally filled bins, given sorted distinct values and their counts. A bin includes its upper edge."""
     so_far = np.cumsum(counts)
-    n_bins = int(np.clip(so_far[-1] // _MIN_BIN_ROWS, 2, max_bins))
-    if len(values) <= n_bins:
+    if len(values) <= max_bins:
         last_in_bin = np.arange(len(values) - 1)
     else:
-        reached = np.searchsorted(so_far, np.arange(1, n_bins) * (so_far[-1] / n_bins))
+        reached = np.searchsorted(so_far, np.arange(1, max_bins) * (so_far[-1] / max_bins))
         last_in_bin = np.unique(np.minimum(reached, len(values) - 2))
     return values[last_in_bin] / 2 + values[last_in_bin + 1] / 2
 
@@ -122,14 +119,14 @@ class _Grower:
     Of two siblings only the smaller is summed; the other's sums are the parent's less those.
     """
 
-    def __init__(self, bins: np.ndarray, n_slots: int, weight: np.ndarray, row_hessian: float, config: ModelConfig):
-        self._bins, self._n_slots, self._weight = bins, n_slots, weight
+    def __init__(self, bins: np.ndarray, n_slots: int, row_hessian: float, config: ModelConfig):
+        self._bins, self._n_slots, self._ones = bins, n_slots, np.ones(bins.shape[1])
         self._row_hessian, self._config = row_hessian, config
         self._slots = np.ascontiguousarray(bins.T + (np.arange(len(bins)) * n_slots + 1))
         self._remembered_bytes = 0
-        self._root = _Node(np.arange(len(weight)))
+        self._root = _Node(np.arange(bins.shape[1]))
         self._enter(self._root)
-        self._prepare(self._root, self._sent_left(self._root, weight))
+        self._prepare(self._root, self._sent_left(self._root, self._ones))
 
     def grow(self, gradient: np.ndarray, splits: np.ndarray, leaf_of_row: np.ndarray) -> None:
         """Fill in the candidate chosen at each inner node, and the leaf that each row reaches."""
@@ -169,7 +166,7 @@ class _Grower:
         self._remembered_bytes += node.rows.nbytes
         if levels_below > 1:
             self._enter(min(pair, key=lambda child: len(child.rows)))
-            for child, rows_sent_left in zip(pair, self._divide(*pair, node.rows_sent_left, self._weight)):
+            for child, rows_sent_left in zip(pair, self._divide(*pair, node.rows_sent_left, self._ones)):
                 self._prepare(child, rows_sent_left)
         return pair
 
@@ -186,48 +183,28 @@ class _Grower:
         self._remembered_bytes += 3 * rows_sent_left.nbytes
 
 
-def boost(
-    bins: np.ndarray,
-    edges: Sequence[np.ndarray],
-    weight: np.ndarray,
-    derivatives: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
-    n_trees: int,
-    config: ModelConfig,
-) -> tuple[Trees, np.ndarray]:
-    """Grow trees, and return them with the shift in log-odds that they give each row.
+def fit(features: np.ndarray, target: np.ndarray, prior: float, config: ModelConfig) -> tuple[Trees, float]:
+    """Fit a classifier for log loss, starting from the log-odds ``prior``; also return its mean training loss.
 
     Splits fit the gradients by penalised least squares, and leaves take a Newton step.
-
-    :param weight: how many training rows each column of ``bins`` stands for.
-    :param derivatives: from the shifts so far to each row's gradient and Hessian.
     """
+    edges = [bin_edges(*np.unique(column, return_counts=True), config.max_bins) for column in features.T]
     n_slots, n_leaves = max(map(len, edges)) + 2, 2**config.max_depth
-    shift, leaf = np.zeros(len(weight)), np.zeros(len(weight), np.intp)
-    grower = _Grower(bins, n_slots, weight, derivatives(shift)[1].sum() / weight.sum(), config)
-    chosen, leaf_values = np.zeros((n_trees, n_leaves - 1), np.intp), np.zeros((n_trees, n_leaves))
+    log_odds, leaf = np.full(len(target), prior), np.zeros(len(target), np.intp)
+    grower = _Grower(to_bins(features, edges), n_slots, loss_derivatives(log_odds, target)[1].mean(), config)
+    chosen, leaf_values = np.zeros((config.n_trees, n_leaves - 1), np.intp), np.zeros((config.n_trees, n_leaves))
     for splits, values in zip(chosen, leaf_values):
-        gradient, hessian = derivatives(shift)
+        gradient, hessian = loss_derivatives(log_odds, target)
         grower.grow(gradient, splits, leaf)
         if not chosen[0].any():
             # If the first tree finds no split, none will; the model stays exactly as it was.
             break
         values[:] = np.bincount(leaf, gradient, n_leaves) / (np.bincount(leaf, hessian, n_leaves) + config.l2)
         values *= -config.learning_rate
-        shift += values[leaf]
+        log_odds += values[leaf]
 
     thresholds = np.full((len(edges), n_slots), np.inf)
     for feature, cuts in enumerate(edges):
         thresholds[feature, 1 : len(cuts) + 1] = cuts
     split_feature = np.where(chosen == 0, NO_SPLIT, chosen // n_slots).astype(np.int16)
-    return Trees(split_feature, thresholds.ravel()[chosen], leaf_values), shift
-
-
-def fit(features: np.ndarray, target: np.ndarray, prior: float, config: ModelConfig) -> tuple[Trees, float]:
-    """Fit a classifier for log loss, starting from the log-odds ``prior``; also return its mean training loss."""
-    edges = [bin_edges(*np.unique(column, return_counts=True), config.max_bins) for column in features.T]
-
-    def derivatives(shift: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return loss_derivatives(prior + shift, target)
-
-    trees, shift = boost(to_bins(features, edges), edges, np.ones(len(target)), derivatives, config.n_trees, config)
-    return trees, float(log_losses(prior + shift, target).mean())
+    return Trees(split_feature, thresholds.ravel()[chosen], leaf_values), float(log_losses(log_odds, target).mean())

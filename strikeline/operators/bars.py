@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,13 +31,13 @@ def valid_bars(bars: DataFrame) -> DataFrame:
     return bars.where(is_valid_bar()).select(*BAR_COLUMNS)
 
 
-def bar_series(bars: DataFrame) -> Series:
+def bar_series(bars: DataFrame, **options: Any) -> Series:
     """Each symbol's distinct valid bars in time order, with their ``session``.
 
-    Ordering by session first lets daily and whole-series windows share one sort.
+    Ordering by session first lets daily and whole-series windows share one sort. ``options`` go to ``Series.of``.
     """
     rows = valid_bars(bars).withColumn("session", session_of())
-    return Series.of(rows, ["symbol"], BAR_ORDER, distinct=True, sized_by=bars)
+    return Series.of(rows, ["symbol"], BAR_ORDER, distinct=True, **{"sized_by": bars, **options})
 
 
 def with_finite_prices(bars: DataFrame) -> DataFrame:

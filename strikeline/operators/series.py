@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikeline.cluster import Extent, checkpoint, join_null_safe, max_group_rows, measure, oversized_groups, task_count
@@ -51,6 +51,10 @@ class _WholeRows:
 _Part = _WholeRows | ChunkedRows
 
 
+def _window_tasks(spark: SparkSession, extent: Extent) -> int:
+    return task_count(spark, extent.total, fewest_rows=10_000, most_rows=2_000_000)
+
+
 @dataclass(frozen=True)
 class Series:
     """Rows grouped into series by key and ordered within each. Start one with ``Series.of``."""
@@ -68,6 +72,7 @@ class Series:
         distinct: bool = False,
         sized_by: DataFrame | None = None,
         condense: Callable[[DataFrame], DataFrame] | None = None,
+        tasks_for: Callable[[SparkSession, Extent], int] = _window_tasks,
     ) -> Series:
         """Measure the series of ``df``, and cut those that exceed both a task's fair share and its limit.
 
@@ -76,12 +81,13 @@ class Series:
         :param distinct: drop exact copies first.
         :param sized_by: a table that is cheaper to count and has at least as many rows per key.
         :param condense: removes rows that make no difference from the long series, before they are cut.
+        :param tasks_for: the number of tasks, where costlier work than windows follows without another shuffle.
         """
         if not keys:
             df, keys, sized_by = checkpoint(df.withColumn(_ONLY_KEY, F.lit(0))), [_ONLY_KEY], None
         sized_by = df if sized_by is None else sized_by
         extent = measure(sized_by, keys)
-        n_tasks = task_count(df.sparkSession, extent.total, fewest_rows=10_000, most_rows=2_000_000)
+        n_tasks = tasks_for(df.sparkSession, extent)
         limit = max_group_rows(df.sparkSession, fair_share=extent.total // max(n_tasks, _CHUNKS_PER_TASK))
         ordering = Ordering(tuple(keys), tuple(order), extent.largest)
 

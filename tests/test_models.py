@@ -5,18 +5,22 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from strikeline.cluster import MAX_GROUP_ROWS, checkpoint
-from strikeline.config import MODEL_FEATURES, ModelConfig
+from strikeline.config import MODEL_FEATURES, ModelConfig, RunConfig
+from strikeline.jobs.signal_run import forecast
 from strikeline.jobs.training import split_rows, store_models
 from strikeline.models import validation
 from strikeline.models.scoring import score
 from strikeline.models.splits import TEST, TRAIN, part
 from strikeline.models.storage import load_models, tree_nodes
-from strikeline.models.training import fit_models
+from strikeline.models.training import draw, fit_models, log_failures
+from strikeline.operators.features import feature_series
 from strikeline.plans.models import holdout_scores, pooled_model_scores, strategy_backtest
 from strikeline.plans.sql import statement
+from strikeline.sources.inputs import read_tables
 from tests.support import (
     add_file,
     arrow_table,
@@ -33,7 +37,7 @@ QUICK = ModelConfig(n_trees=30)
 
 @pytest.fixture(scope="module")
 def rows(spark, small_dir):
-    return split_rows(*(spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("bars", "vol_index")))
+    return split_rows(feature_series(*read_tables(spark, small_dir, "bars", "vol_index")))
 
 
 @pytest.fixture(scope="module")
@@ -158,29 +162,46 @@ def test_settings_search_validates_inside_the_training_rows(rows):
     assert trial.valid_log_loss == pytest.approx(mean_log_loss(valid["prob_up"], valid["target"]))
 
 
-def test_large_training_sets_are_fitted_across_tasks_and_failures_stay_apart(rows, set_conf):
+def test_scores_do_not_depend_on_the_size_of_a_task_and_failures_stay_apart(rows, set_conf):
     sizes = frame(rows.groupBy("symbol").count(), "count")["symbol"]
     small, broken_small, large, broken_large = sizes[8], sizes[9], sizes.iloc[-1], sizes.iloc[-2]
     spoilt = F.col("symbol").isin(broken_small, broken_large) & (F.col("position") == 7)
     train = part(rows, TRAIN).where(F.col("symbol").isin(small, broken_small, large, broken_large))
     train = train.withColumn("features", F.when(spoilt, F.lit([float("nan")] * 9)).otherwise(F.col("features")))
-    in_one_task = frame(fit_models(train, config=QUICK)).set_index("symbol")
+    in_large_tasks = frame(score(train, fit_models(train, config=QUICK)), "symbol", "ts")
 
-    set_conf(MAX_GROUP_ROWS, 1500)
-    models = checkpoint(fit_models(train, config=QUICK))
-    spread = frame(models).set_index("symbol")
-    assert set(spread.index[spread["error"].notna()]) == {broken_small, broken_large} and len(spread) == 4
-    assert spread["train_log_loss"][small] == in_one_task["train_log_loss"][small]
-    assert spread["train_log_loss"][large] == pytest.approx(in_one_task["train_log_loss"][large], abs=0.01)
-
-    rescored = frame(score(train, models))
+    set_conf(MAX_GROUP_ROWS, 300)
+    models = checkpoint(fit_models(train.orderBy(F.xxhash64("ts")), config=QUICK))
+    fitted = frame(models).set_index("symbol")
+    assert set(fitted.index[fitted["error"].notna()]) == {broken_small, broken_large} and len(fitted) == 4
+    rescored = frame(score(train, models), "symbol", "ts")
     assert set(rescored["symbol"]) == {small, large}
+    np.testing.assert_array_equal(rescored["prob_up"], in_large_tasks["prob_up"])
     own = rescored[rescored["symbol"] == large]
-    assert spread["train_log_loss"][large] == pytest.approx(mean_log_loss(own["prob_up"], own["target"]), abs=1e-7)
+    assert fitted["train_log_loss"][large] == pytest.approx(mean_log_loss(own["prob_up"], own["target"]), abs=1e-12)
+
+
+def test_a_bound_on_training_rows_takes_the_lowest_draws_of_every_model(rows):
+    train, bounded = part(rows, TRAIN), ModelConfig(n_trees=30, max_train_rows=500)
+    rank = F.row_number().over(Window.partitionBy("symbol").orderBy("draw"))
+    drawn = train.select("*", draw()).withColumn("rank", rank).where("rank <= 500").drop("draw")
+    models = fit_models(train, config=bounded).toArrow()
+    assert min(models["n_train"].to_pylist()) < max(models["n_train"].to_pylist()) == 500
+    assert_same_rows(models, fit_models(drawn, config=QUICK))
+
+
+@pytest.mark.parametrize("max_train_rows", [None, 500])
+def test_a_run_asks_the_same_models_as_are_stored(spark, small_dir, rows, max_train_rows):
+    config = ModelConfig(n_trees=30, max_train_rows=max_train_rows)
+    last_rows = rows.where("position = series_rows - 1").select("symbol", "ts", "features")
+    forecasts = forecast(*read_tables(spark, small_dir, "bars", "vol_index"), RunConfig(model=config))
+    expected = score(last_rows, fit_models(part(rows, TRAIN), config=config))
+    assert_same_rows(forecasts.select(expected.columns).dropna(), expected)
+
 
-    set_conf(MAX_GROUP_ROWS, 900)
-    again = fit_models(train.where(F.col("symbol") == large).orderBy(F.xxhash64("ts")), config=QUICK)
-    assert_same_rows(again, models.where(F.col("symbol") == large))
+def test_the_failure_log_gives_the_total(spark, caplog):
+    log_failures(spark.range(10, 35).selectExpr("concat('S', id) AS symbol"), n_named=2)
+    assert "25 symbols" in caplog.text and "S10, S11\n" in caplog.text
 
 
 def test_pooled_model_scores_the_later_rows_of_all_symbols(spark, small_dir, rows, tmp_path):

@@ -5,8 +5,13 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from strikeline.cli import QUERIES
+from strikeline.jobs.signal_run import forecast
+from strikeline.operators.scans import Ewma
+from strikeline.operators.series import Series
+from strikeline.sources.inputs import read_tables
 
 
 @pytest.fixture
@@ -26,6 +31,18 @@ def test_all_features_and_the_split_share_one_shuffle_and_one_sort(plan_of):
     assert "Python" not in plan
 
 
+def test_a_run_shuffles_its_bars_once_from_scan_to_forecast(spark, tiny_dir, capsys):
+    forecast(*read_tables(spark, tiny_dir, "bars", "vol_index")).explain()
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"\bExchange ", plan)) == plan.count("bars.parquet") == 1
+
+
+def test_averages_over_long_series_build_no_lists(spark, capsys):
+    rows = spark.range(20_000).selectExpr("'A' AS symbol", "id AS ts", "double(id) AS x")
+    Series.of(rows).with_scans(mean=Ewma(F.col("x"), 0.5), slow=Ewma(F.col("x"), 0.01)).df.explain()
+    assert "collect_list" not in capsys.readouterr().out
+
+
 def test_unused_averages_are_not_computed(plan_of):
     assert "POWER(" in plan_of("purged_split")
     assert "POWER(" not in plan_of("rolling_realized_vol")

@@ -90,13 +90,8 @@ def test_the_document_holds_the_ranked_signals(output):
 
 
 def test_a_failed_fit_stops_no_other_symbol_and_the_newest_bar_can_be_scored(spark, data_dir, monkeypatch):
-    fit_models = signal_run.fit_models
-
-    def fit_with_one_broken(train, **settings):
-        broken = F.when(F.col("symbol") == WALKS[0], F.lit([float("nan")] * 9)).otherwise(F.col("features"))
-        return fit_models(train.withColumn("features", broken), **settings)
-
-    monkeypatch.setattr(signal_run, "fit_models", fit_with_one_broken)
+    broken = F.when(F.col("symbol") == WALKS[0], F.lit([float("nan")] * 9)).otherwise(signal_run.feature_vector())
+    monkeypatch.setattr(signal_run, "feature_vector", lambda _: broken)
     decided = decide(Market.read(spark, data_dir), TIMES[-1], RunConfig(score_newest=True))
     failed, *others = decided.where(F.col("symbol").isin(WALKS)).orderBy("symbol").collect()
     assert (failed.status, failed.prob_up) == ("model_error", None)

@@ -85,3 +85,7 @@ def test_bins_are_few_enough_and_evenly_filled():
     edges = trees.bin_edges(values, np.ones(len(values)), 255)
     assert len(edges) == 254
     assert np.ptp(np.bincount(trees.to_bins(values[:, None], [edges])[0])) <= 1
+
+
+def test_a_short_series_gets_all_the_bins_that_it_can_fill():
+    assert [len(trees.bin_edges(np.arange(float(n)), np.ones(n), 255)) + 1 for n in (60, 255, 400)] == [60, 255, 255]
