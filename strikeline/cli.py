@@ -15,13 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strikeline.config import RunConfig, with_overrides
 from strikeline.functions.clock import exchange_time
+from strikeline.jobs.importing import ImportedData
 from strikeline.jobs.signal_run import DOCUMENT_NAME, backfill, month_ends, run_signals
 from strikeline.plans import features, forecasts, indicators, market_data, models, options, snapshots
 from strikeline.session import build_session
-from strikeline.sources.inputs import Market
-from strikeline.sources.provider import LAYOUTS, read_provider_files
-from strikeline.sources.schemas import TABLES
-from strikeline.sources.tables import StoredTable
+from strikeline.sources.inputs import VOL_INDEX_SYMBOL, Market
 from strikeline.streaming.bars import ClosedBars, IndexAlignment, NewestBars, TickBars
 from strikeline.streaming.indicators import BarScoring, CurrentIndicators
 from strikeline.streaming.signals import BoardStatus, LiveSignals, SignalRefresh
@@ -47,7 +45,11 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    output = run_signals(Market.read(spark, args.input), args.output, args.as_of, args.config)
+    _publish(Market.read(spark, args.input), args)
+
+
+def _publish(market: Market, args: argparse.Namespace) -> None:
+    output = run_signals(market, args.output, args.as_of, args.config)
     output.decisions().groupBy("status").count().orderBy("status").show(truncate=False)
     print(f"Published {args.output}/{DOCUMENT_NAME}")
 
@@ -69,14 +71,17 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _import_files(spark: SparkSession, args: argparse.Namespace) -> None:
-    bars = read_provider_files(spark, {args.layout: args.input}).dropna(subset=["symbol", "ts"])
-    StoredTable(spark, f"{args.output}/bars.parquet", TABLES["bars"]).upsert(bars.distinct(), ["symbol", "ts"])
+    data = ImportedData(spark, args.output)
+    data.add_files(args.input, args.index_symbol, args.multi_line)
+    print(f"{data.bars.read().count()} bars are stored, and {data.quarantine.read().count()} rows in quarantine")
+    if args.run:
+        _publish(Market.read(spark, args.output), args)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     query = QUERIES[args.name]
-    stores_tables = "output_dir" in inspect.signature(query).parameters
-    result = query(spark, args.input, **({"output_dir": args.output} if stores_tables else {}))
+    options, takes = {"output_dir": args.output, "config": args.config}, inspect.signature(query).parameters
+    result = query(spark, args.input, **{name: value for name, value in options.items() if name in takes})
     if args.output:
         result.write.mode("overwrite").parquet(f"{args.output}/{args.name}")
     else:
@@ -127,14 +132,17 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", default="5 minutes", help="refresh interval (default: %(default)s)")
     stream.add_argument("--once", action="store_true", help="catch up with what is there, then stop")
 
-    for configurable in (run, past, stream):
-        configurable.add_argument("--config", type=_config, default=RunConfig(), help="TOML file of changed settings")
-
-    files = command("import", _import_files, "merge provider files into a data folder's bars table")
-    files.add_argument("--layout", required=True, choices=LAYOUTS)
+    files = command("import", _import_files, "merge CSV and JSON provider files into a data folder")
+    files.add_argument("--index-symbol", default=VOL_INDEX_SYMBOL, help="the volatility index (default: %(default)s)")
+    files.add_argument("--multi-line", action="store_true", help="quoted CSV fields may span lines; a task per file")
+    files.add_argument("--run", action="store_true", help="then publish signals into the same folder")
+    files.set_defaults(as_of=None)
 
     query = command("query", _query, "run a ready-made query and store or show its result", QUERIES)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of those listed below")
+
+    for configurable in (run, past, stream, files, query):
+        configurable.add_argument("--config", type=_config, default=RunConfig(), help="TOML file of changed settings")
     return parser
 
 

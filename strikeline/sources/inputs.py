@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikeline.functions.clock import in_lookback
@@ -49,7 +49,11 @@ class Market(NamedTuple):
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Market:
-        return cls(*read_tables(spark, data_dir, *cls._fields))
+        """The tables of a data folder. If it has no instruments, the standard universe stands in."""
+        bars, vol_index = read_tables(spark, data_dir, "bars", "vol_index")
+        has_universe = Files(spark).exists(f"{data_dir}/instruments.parquet")
+        instruments = read_table(spark, data_dir, "instruments") if has_universe else standard_instruments(spark)
+        return cls(bars, vol_index, instruments)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 32 * 2**30) -> DataFrame:
@@ -78,10 +82,10 @@ def scan_bars(
     return bars if symbols is None else bars.where(F.col("symbol").isin(list(symbols)))
 
 
-def vol_index_from_bars(bars: DataFrame, index_symbol: str = VOL_INDEX_SYMBOL) -> DataFrame:
-    """The ``vol_index`` table for a provider that serves the index as one more bar series."""
-    closes = bars.where(F.col("symbol") == index_symbol).select("ts", F.col("close").alias("vix_close")).distinct()
-    return closes.select(F.lit(0).cast("long").alias("seq"), "ts", "vix_close")
+def vol_index_from_bars(bars: DataFrame, index_symbol: str = VOL_INDEX_SYMBOL, seq: Column | int = 0) -> DataFrame:
+    """For a provider that serves the index as one more bar series: its rows, with ``vol_index``'s columns added."""
+    readings = bars.where(F.col("symbol") == index_symbol)
+    return readings.withColumns({"seq": F.lit(seq).cast("long"), "vix_close": F.col("close")}).distinct()
 
 
 def standard_instruments(spark: SparkSession) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import csv
+import re
+from collections.abc import Mapping, Sequence
 from functools import reduce
-from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikeline.functions.clock import parse_provider_time
@@ -16,59 +18,93 @@ from strikeline.sources.schemas import BAR_VALUES, TEXT, record
 
 OK = "ok"
 
+# The fields that a provider file may have. The last two, a download's time and number, tell versions of a bar apart.
+FIELDS = ("Symbol", "Datetime", "Date", "Open", "High", "Low", "Close", "Volume", "Fetched", "Row")
+# The word that fills the second line of a two-level header.
+SUBHEADER = "Ticker"
 
-class Layout(NamedTuple):
-    """A kind of provider file. ``subheader`` is the word that fills a second header line, if it has one."""
+_JSON_LINES = "{"
+_MAX_HEADERS = 200
+# RFC 4180: quotes are doubled. With a null marker that never occurs, only an unquoted empty field is null.
+_CSV_OPTIONS = {"header": "true", "escape": '"', "nullValue": "\0"}
 
-    file_format: str
-    columns: tuple[str, ...]
-    subheader: str | None = None
 
-
-LAYOUTS = {
-    "flat_csv": Layout("csv", ("Symbol", "Datetime", "Open", "High", "Low", "Close", "Volume")),
-    "two_level_csv": Layout("csv", ("Symbol", "Date", "Close", "High", "Low", "Open", "Volume"), "Ticker"),
-    "json": Layout("json", ("Symbol", "Datetime", "Date", "Open", "High", "Low", "Close", "Volume")),
-}
-
-# RFC 4180: quotes are doubled, and a quoted field may span lines. A header that differs is an error.
-# With a null marker that never occurs, only an unquoted empty field is null.
-_READER_OPTIONS = {
-    "csv": {"header": "true", "enforceSchema": "false", "escape": '"', "multiLine": "true", "nullValue": "\0"},
-}
-
-
-def check_downloads(raw_bars: DataFrame) -> DataFrame:
-    """Add each download's ``ts`` and its ``status``: ``ok``, or the first reason to set it aside."""
-    timed = with_finite_prices(raw_bars).withColumn("ts", parse_provider_time(F.coalesce("datetime_text", "date_text")))
-    status = (
+def bar_status() -> Column:
+    """``ok``, or the first reason to set a row of the bar schema aside."""
+    return (
         F.when(F.col("symbol").isNull(), "no_symbol")
         .when(F.col("ts").isNull(), "bad_time")
         .when(fails(has_valid_prices()), "bad_price")
         .when(fails(F.col("volume") >= 0), "bad_volume")
         .otherwise(OK)
     )
-    return timed.withColumn("status", status)
 
 
-def normalize_columns(provided: DataFrame) -> DataFrame:
-    """Rename and convert a provider's text columns. The time is ``Datetime``, else ``Date``."""
-    time_text = F.coalesce(*(name for name in ("Datetime", "Date") if name in provided.columns))
-    values = [F.col(name.capitalize()).try_cast(kind).alias(name) for name, kind in BAR_VALUES.items()]
-    ts = parse_provider_time(time_text, fractions=True)
-    return with_finite_prices(provided.select(F.col("Symbol").alias("symbol"), ts.alias("ts"), *values))
+def check_downloads(raw_bars: DataFrame) -> DataFrame:
+    """Add each download's ``ts`` and its ``status``."""
+    timed = with_finite_prices(raw_bars).withColumn("ts", parse_provider_time(F.coalesce("datetime_text", "date_text")))
+    return timed.withColumn("status", bar_status())
 
 
-def read_layout(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Read the files of one layout as bars. Fields are declared as text, so a bad one spoils no other."""
-    reader = spark.read.schema(record(**dict.fromkeys(layout.columns, TEXT))).format(layout.file_format)
-    provided = reader.options(**_READER_OPTIONS.get(layout.file_format, {})).load(path)
-    if layout.subheader:
-        provided = provided.where(fails(all_of(*(F.col(name) == layout.subheader for name in layout.columns))))
-    return normalize_columns(provided)
+def read_fields(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """The ``FIELDS`` of all CSV and JSON lines files under a path as text, and each row's ``place`` among the files.
 
+    Each file's columns are found by name and in any order; others are ignored, and missing ones are null. Text never
+    fails to parse, so a bad field spoils no other. ``multi_line`` lets quoted CSV fields span lines, at the price of
+    reading each file in one task.
+    """
+    tables = [_read_alike(spark, header, paths, multi_line) for header, paths in _files_by_header(spark, path).items()]
+    return reduce(DataFrame.unionByName, tables or [_read_alike(spark, _JSON_LINES, [], multi_line)])
 
-def read_provider_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """Read files of several ``LAYOUTS``, given by name, into one table of bars with their ``layout``."""
-    tables = [read_layout(spark, path, LAYOUTS[name]).withColumn("layout", F.lit(name)) for name, path in paths.items()]
+
+def normalize_columns(provided: DataFrame, *also: Column | str) -> DataFrame:
+    """Rename and convert a provider's text fields. The time is ``Datetime``, else ``Date``."""
+    values = [F.col(name.capitalize()).try_cast(kind).alias(name) for name, kind in BAR_VALUES.items()]
+    ts = parse_provider_time(F.coalesce("Datetime", "Date"), fractions=True)
+    return with_finite_prices(provided.select(F.col("Symbol").alias("symbol"), ts.alias("ts"), *values, *also))
+
+
+def read_provider_files(spark: SparkSession, paths: Mapping[str, str], multi_line: bool = False) -> DataFrame:
+    """Read the files under several named paths into one table of bars, with that name as their ``layout``."""
+    tables = [
+        normalize_columns(read_fields(spark, path, multi_line), F.lit(name).alias("layout"))
+        for name, path in paths.items()
+    ]
     return reduce(DataFrame.unionByName, tables)
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files' paths by their first line. Spark holds that listing anyway, to plan any scan of them."""
+    lines = spark.read.text(path, recursiveFileLookup=True).where(
+        "_metadata.file_block_start = 0 AND trim(value) != ''"
+    )
+    lines = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("number"))
+    first = F.min_by("value", "number")
+    header = F.when(first.rlike(r"^\ufeff?\s*\{"), _JSON_LINES).otherwise(first).alias("header")
+    found = lines.groupBy("file_path").agg(header).groupBy("header").agg(F.collect_list("file_path")).take(
+        _MAX_HEADERS + 1
+    )
+    if len(found) > _MAX_HEADERS:
+        raise ValueError(
+            f"the files under {path} start with over {_MAX_HEADERS} different lines; do they lack headers?"
+        )
+    return {header: [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in files] for header, files in found}
+
+
+def _read_alike(spark: SparkSession, header: str, paths: Sequence[str], multi_line: bool) -> DataFrame:
+    if header == _JSON_LINES:
+        rows = spark.read.schema(record(**dict.fromkeys(FIELDS, TEXT))).json(list(paths))
+    else:
+        unclaimed = {field.lower(): field for field in FIELDS}
+        titles = next(csv.reader([header.removeprefix("\ufeff")]))
+        names = [unclaimed.pop(title.strip().lower(), f"other_{index}") for index, title in enumerate(titles)]
+        reader = spark.read.schema(record(**dict.fromkeys(names, TEXT))).options(**_CSV_OPTIONS, multiLine=multi_line)
+        rows = reader.csv(list(paths)).where(fails(all_of(*(F.col(name) == SUBHEADER for name in names))))
+    place = F.struct(
+        F.unix_micros("_metadata.file_modification_time").alias("file_time"),
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("number"),
+    )
+    fields = [F.col(name) if name in rows.columns else F.lit(None).cast(TEXT).alias(name) for name in FIELDS]
+    return rows.select(*fields, place.alias("place"))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 
 import pytest
 
 from strikeline.cli import QUERIES, main
 from strikeline.config import FeeSchedule, RunConfig, with_overrides
-from strikeline.sources.inputs import read_table
+from strikeline.jobs.importing import ImportedData
+from strikeline.jobs.signal_run import RunOutput
+from strikeline.sources.inputs import STANDARD_UNIVERSE, read_table
+from tests.support import bar_times, bars_of, trending_closes
 
 
 def test_the_catalogue_lists_every_query():
@@ -53,11 +57,51 @@ def test_imported_files_can_be_queried_and_streamed(spark, tmp_path):
     (tmp_path / "bars.csv").write_text("\n".join(lines))
     data_dir = str(tmp_path / "data")
     for _ in range(2):
-        main(["import", "--layout", "flat_csv", "--input", str(tmp_path / "bars.csv"), "--output", data_dir], spark)
+        main(["import", "--input", str(tmp_path / "bars.csv"), "--output", data_dir], spark)
     assert read_table(spark, data_dir, "bars").count() == 2
 
     main(["query", "on_balance_volume", "--input", data_dir, "--output", str(tmp_path)], spark)
     assert sorted(row.obv for row in spark.read.parquet(str(tmp_path / "on_balance_volume")).collect()) == [0, 7]
 
-    main(["stream", "indicators", "--once", "--input", data_dir, "--output", str(tmp_path / "live")], spark)
-    assert [row.obv for row in spark.read.parquet(str(tmp_path / "live" / "indicators")).collect()] == [7]
+    settings = tmp_path / "settings.toml"
+    settings.write_text("[features]\nfast_span = 3")
+    main(["query", "ema_trend", "--input", data_dir, "--output", str(tmp_path), "--config", str(settings)], spark)
+    assert sorted(row.ema_fast for row in spark.read.parquet(str(tmp_path / "ema_trend")).collect()) == [1, 1.5]
+
+    def streamed() -> list[tuple]:
+        live = str(tmp_path / "live")
+        main(
+            ["stream", "indicators", "--once", "--input", data_dir, "--output", live, "--config", str(settings)], spark
+        )
+        return spark.read.parquet(f"{live}/indicators").select("obv", "ema_fast").collect()
+
+    assert streamed() == [(7, 1.5)]
+    (tmp_path / "more.csv").write_text(f"{lines[0]}\nA,2025-11-04 09:20:00,3,3,3,3,1")
+    main(["import", "--input", str(tmp_path / "more.csv"), "--output", data_dir], spark)
+    assert streamed() == [(8, 2.25)]
+
+
+def test_provider_files_lead_to_published_signals(spark, tmp_path):
+    """The prices are made up, and so are the damaged rows."""
+    symbols, times = [symbol for symbol, *_ in STANDARD_UNIVERSE[2:]], bar_times(300)
+    bars = [bar for seed, symbol in enumerate(symbols) for bar in bars_of(symbol, trending_closes(300, seed))]
+    revised, broken = (symbols[0], times[5], 901, 902, 900, 901.5, 7), (symbols[0], times[6], 1, 1, 1, "NaN", 7)
+    undated = (symbols[1], "soon", 1, 1, 1, 1, 7)
+    files, data_dir = tmp_path / "files", str(tmp_path / "data")
+    files.mkdir()
+    lines = [",".join(map(str, row)) for row in (*bars, revised, broken, undated)]
+    (files / "bars.csv").write_text("\n".join(["Symbol,Date,Open,High,Low,Close,Volume", *lines]))
+    readings = [json.dumps({"Symbol": "FEAR", "Datetime": str(ts), "Close": 14 + n % 7}) for n, ts in enumerate(times)]
+    (files / "index.json").write_text("\n".join(readings))
+
+    arguments = ["import", "--input", str(files), "--output", data_dir, "--index-symbol", "FEAR"]
+    main(arguments, spark)
+    main([*arguments, "--run"], spark)
+
+    assert sorted(read_table(spark, data_dir, "bars").collect()) == sorted([*bars[:5], revised, *bars[6:]])
+    assert read_table(spark, data_dir, "vol_index").count() == 300
+    rejected = ImportedData(spark, data_dir).quarantine.read().select("status", "time_text")
+    assert sorted(rejected.collect()) == [("bad_price", str(times[6])), ("bad_time", "soon")]
+    statuses = [row.status for row in RunOutput(spark, data_dir).decisions().collect()]
+    assert len(statuses) == 9 and statuses.count("no_data") == 2
+    assert len(json.loads(Path(data_dir, "signals.json").read_text())["signals"]) == statuses.count("signal") > 0

@@ -6,7 +6,6 @@ import json
 from datetime import UTC, datetime, timedelta
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from strikeline.functions.labels import rupee_text
@@ -44,10 +43,34 @@ def test_three_file_layouts_become_one_table(spark, tmp_path):
     ]
 
 
-def test_a_file_in_another_layout_is_refused_rather_than_misread(spark, tmp_path):
-    (tmp_path / "bars.csv").write_text("Symbol,Date,Close,High,Low,Open,Volume\nA,2025-11-04,2,4,0.5,1,9\n")
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
-        read_provider_files(spark, {"flat_csv": str(tmp_path)}).collect()
+def test_each_file_of_a_folder_is_read_by_its_own_column_names(spark, tmp_path):
+    (tmp_path / "a [1].csv").write_text("Symbol,Date,Close,High,Low,Open,Volume\nA,2025-11-04,2,4,0.5,1,9\n")
+    (tmp_path / "b.csv").write_text(
+        "\ufeffvolume,Adj Close, close,low,high,open,Datetime,Symbol\n9,7,2,0.5,4,1,2025-11-04,B"
+    )
+    (tmp_path / "c.csv").write_text('Symbol,Open,High,Low,Close,Volume,Date\n"C\nD",1,4,0.5,2,9,2025-11-04\n')
+    bars = read_provider_files(spark, {"any": str(tmp_path)}, multi_line=True)
+    assert sorted(bars.collect()) == [
+        (name, datetime(2025, 11, 4), 1, 4, 0.5, 2, 9, "any") for name in ("A", "B", "C\nD")
+    ]
+
+
+def test_a_document_is_complete_exactly_if_it_is_one_json_object(spark):
+    sound = json.dumps({"meta": {"timestamp_ist": "now"}, "signals": [signal("A")], "seal": [1], "note": "]}"})
+    tails = ['],"x":[1', '],"closed":true}', "]", "}", ",", ",{}", ',{"seal":"0"}]', "][", " \n", "x", "//", sound]
+    bodies = [sound[:cut] for cut in range(len(sound) + 1)] + [sound[cut:] for cut in range(1, 60)]
+    bodies += [sound + tail for tail in tails] + [f"[{sound}]", f"{{}},{sound}", "null", "1", '"a"', '{"a":[', '{"a":"']
+    bodies += [sound[:at] + sound[at + 1 :] for at, character in enumerate(sound) if character in '{}[]",:']
+
+    def is_object(body: str) -> bool:
+        try:
+            return isinstance(json.loads(body), dict)
+        except ValueError:
+            return False
+
+    parsed = parse_documents(spark.createDataFrame([(body, body) for body in bodies], "text string, body string"))
+    assert dict(parsed.select("text", "complete").collect()) == {body: is_object(body) for body in bodies}
+    assert {row.text for row in flatten(parsed).collect()} == set(filter(is_object, bodies))
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
