@@ -69,6 +69,26 @@ def price_options(contracts: DataFrame, floor: float = TradeConfig.premium_floor
     return valued.withColumns(_quote(option, F.col("_value"), floor)).drop("_value")
 
 
+def screen_quotes(quotes: DataFrame, config: TradeConfig = TradeConfig(), tolerance: float = 1e-9) -> DataFrame:
+    """Apply the buy limit to contracts with a ``market_premium`` and their underlying's ``realized_vol``.
+
+    ``fair_value`` is the premium at that volatility and the strategy's rate, and the most that is worth paying.
+    ``edge`` is how far below it the contract trades. ``status`` is ``within_limit``, ``above_limit``, or what is
+    missing.
+    """
+    assumed = {"sigma": F.col("realized_vol"), "risk_free_rate": F.lit(float(config.risk_free_rate))}
+    priced = price_options(quotes.withColumns(assumed), config.premium_floor).withColumnRenamed("premium", "fair_value")
+    fair_value, quote = F.col("fair_value"), F.when(is_positive("market_premium"), F.col("market_premium"))
+    status = (
+        F.when(F.col("realized_vol").isNull(), "no_volatility")
+        .when(fair_value.isNull(), "invalid_contract")
+        .when(quote.isNull(), "no_quote")
+        .when(quote <= fair_value + tolerance, "within_limit")
+        .otherwise("above_limit")
+    )
+    return priced.withColumns({"edge": fair_value - quote, "status": status})
+
+
 def price_both_sides(rows: DataFrame, config: TradeConfig = TradeConfig()) -> DataFrame:
     """Add ``call_premium`` and ``put_premium`` on the standard terms to rows of spot, strike and sigma."""
     call, put = (_option_terms()._replace(side=F.lit(side)) for side in (1.0, -1.0))

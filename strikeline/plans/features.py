@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikeline.cluster import checkpoint, concurrently, new_work_folder
-from strikeline.config import MODEL_FEATURES
+from strikeline.config import MODEL_FEATURES, RunConfig
 from strikeline.jobs.feature_store import FeatureStore, feature_table
 from strikeline.jobs.history import BarHistory, Intake
+from strikeline.jobs.training import split_rows
 from strikeline.models import splits
+from strikeline.models.drift import drift
 from strikeline.operators import features
 from strikeline.operators.series import Series
 from strikeline.operators.ticks import market_hours, to_bars
@@ -17,21 +19,25 @@ from strikeline.sources.inputs import read_tables
 from strikeline.sources.schemas import BAR_KEY
 
 
-def _feature_series(spark: SparkSession, data_dir: str) -> Series:
-    return features.feature_series(*read_tables(spark, data_dir, "bars", "vol_index"))
+def _feature_series(spark: SparkSession, data_dir: str, config: RunConfig) -> Series:
+    return features.feature_series(*read_tables(spark, data_dir, "bars", "vol_index"), config.features)
 
 
-def feature_table_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_table_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: RunConfig = RunConfig()
+) -> DataFrame:
     """Build and store the labelled indicator table that the models train on, replacing an earlier one."""
     table = feature_table(spark, output_dir or new_work_folder(spark, "features"))
-    return table.replace(_feature_series(spark, data_dir).df).read()
+    return table.replace(_feature_series(spark, data_dir, config).df).read()
 
 
-def feature_table_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_table_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: RunConfig = RunConfig()
+) -> DataFrame:
     """Merge downloads into the history and update just the feature rows they affect; build both if missing."""
     folder = output_dir or new_work_folder(spark, "features")
     bars, raw_bars, vol_index = read_tables(spark, data_dir, "bars", "raw_bars", "vol_index")
-    history, store = BarHistory(spark, folder), FeatureStore(folder, vol_index)
+    history, store = BarHistory(spark, folder), FeatureStore(folder, vol_index, config.features)
     starting_bars = history.bars() if history.is_seeded() else bars
     downloads, *_ = concurrently(
         spark,
@@ -44,52 +50,60 @@ def feature_table_refresh(spark: SparkSession, data_dir: str, output_dir: str |
     return store.table.read()
 
 
-def tick_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tick_feature_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: RunConfig = RunConfig()
+) -> DataFrame:
     """Build and store the feature table straight from prints, without a bar provider."""
     ticks, vol_index = read_tables(spark, data_dir, "ticks", "vol_index")
     bars = checkpoint(market_hours(to_bars(ticks)))
     table = feature_table(spark, output_dir or new_work_folder(spark, "tick-features"))
-    return table.replace(features.build_features(bars, vol_index)).read()
+    return table.replace(features.build_features(bars, vol_index, config.features)).read()
 
 
-def feature_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_drop_report(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """Account for every bar that the feature table loses, by symbol and cause."""
-    return features.drop_report(*read_tables(spark, data_dir, "bars", "vol_index"))
+    return features.drop_report(*read_tables(spark, data_dir, "bars", "vol_index"), config.features)
 
 
-def purged_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def purged_split(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """The models' feature vectors, with each series split in time into train, purged and test rows."""
-    rows = splits.purged_split(_feature_series(spark, data_dir))
+    rows = splits.purged_split(_feature_series(spark, data_dir, config), config.model)
     return rows.select(*BAR_KEY, "position", "split", "features", "target")
 
 
-def training_class_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_class_check(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """Which symbols have both classes among their training labels, so that a model can be fitted."""
-    return splits.class_balance(purged_split(spark, data_dir))
+    return splits.class_balance(purged_split(spark, data_dir, config))
 
 
-def latest_scoring_row(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_scoring_row(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """What a run scores and prices for each symbol: its last clean row, spot and realised volatility."""
-    last = features.last_rows(_feature_series(spark, data_dir).numbered().df)
+    last = features.last_rows(_feature_series(spark, data_dir, config).numbered().df, config.features)
     return last.select(*BAR_KEY, F.col("close").alias("spot"), *MODEL_FEATURES, "n_returns", "sigma")
 
 
-def newest_bar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def newest_bar_features(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """Each symbol's features at its newest complete bar, without the delay that waiting for a label causes."""
-    return features.newest_features(*read_tables(spark, data_dir, "bars", "vol_index"))
+    return features.newest_features(*read_tables(spark, data_dir, "bars", "vol_index"), config.features)
 
 
-def rolling_realized_vol(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_realized_vol(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """The annualised realised volatility that pricing would use at every feature row."""
-    return features.with_volatility(_feature_series(spark, data_dir)).select(*BAR_KEY, "n_returns", "sigma")
+    rows = features.with_volatility(_feature_series(spark, data_dir, config), config.features)
+    return rows.select(*BAR_KEY, "n_returns", "sigma")
 
 
-def feature_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_return_correlation(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """Per symbol, each feature's mean, deviation and correlation with the forward return."""
-    return features.feature_profile(_feature_series(spark, data_dir).df)
+    return features.feature_profile(_feature_series(spark, data_dir, config).df)
 
 
-def feature_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_bin_edges(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """The edges of 255 equally filled bins per feature, over the whole market's training rows."""
-    rows = splits.purged_split(_feature_series(spark, data_dir))
+    rows = splits.purged_split(_feature_series(spark, data_dir, config), config.model)
     return features.quantile_edges(splits.part(rows, splits.TRAIN))
+
+
+def feature_drift(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
+    """How far each symbol's newest features, which its model never trains on, lie from those it learnt from."""
+    return drift(split_rows(_feature_series(spark, data_dir, config), config.model), config.model)

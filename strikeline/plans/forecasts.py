@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strikeline.cluster import new_work_folder
+from strikeline.cluster import broadcast_if_small, checkpoint, new_work_folder
+from strikeline.config import RunConfig
 from strikeline.functions.calls import against_trend
+from strikeline.functions.clock import BAR_MINUTES
 from strikeline.operators import episodes, forecast_quality, indicators, signals
 from strikeline.operators.bars import bar_series, valid_bars
-from strikeline.operators.exits import HELD_COLUMNS, profit_curve, with_exit
+from strikeline.operators.exits import HELD_COLUMNS, capital_in_use, profit_curve, with_exit
 from strikeline.operators.universe import with_contract
 from strikeline.sources.inputs import read_table, read_tables
 from strikeline.sources.schemas import BAR_KEY, SIGNAL_COLUMNS
@@ -18,94 +20,110 @@ from strikeline.sources.tables import save_table
 _SCORE_KEY = ("score_id", "desk_id", *BAR_KEY)
 
 
-def _gate_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    scores, bars, vol_index, instruments = read_tables(spark, data_dir, "scores", "bars", "vol_index", "instruments")
-    return scores, signals.market_states(bars, vol_index), instruments
+def _watched_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    scores, bars = read_tables(spark, data_dir, "scores", "bars")
+    watched = checkpoint(scores.select("symbol").distinct())
+    return bars.join(broadcast_if_small(watched, watched.count()), "symbol", "left_semi")
 
 
-def _checked_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast_quality.with_outcome(*read_tables(spark, data_dir, "scores", "bars"))
+def _gate_inputs(spark: SparkSession, data_dir: str, config: RunConfig) -> tuple[DataFrame, DataFrame, DataFrame]:
+    scores, vol_index, instruments = read_tables(spark, data_dir, "scores", "vol_index", "instruments")
+    return scores, signals.market_states(_watched_bars(spark, data_dir), vol_index, config.features), instruments
 
 
-def _closed_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    passed = signals.passed(signals.judge_scores(*_gate_inputs(spark, data_dir)))
+def _checked_scores(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
+    return forecast_quality.with_outcome(*read_tables(spark, data_dir, "scores", "bars"), config.features.horizon_bars)
+
+
+def _closed_signals(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
+    passed = signals.passed(signals.judge_scores(*_gate_inputs(spark, data_dir, config), config.trade))
     bars = bar_series(read_table(spark, data_dir, "bars"))
-    return with_exit(passed.select("score_id", "desk_id", *HELD_COLUMNS), bars)
+    return with_exit(passed.select("score_id", "desk_id", *HELD_COLUMNS), bars, config.trade)
 
 
-def direction_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def direction_calls(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """The forecasts outside the noise band, as a direction and a confidence."""
-    calls = signals.directional_calls(read_table(spark, data_dir, "scores"))
+    calls = signals.directional_calls(read_table(spark, data_dir, "scores"), config.trade)
     return calls.select(*_SCORE_KEY, "direction", "confidence")
 
 
-def trend_veto(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_veto(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """Every call with its bar's trend, marked if it runs against it."""
-    trends = indicators.with_indicators(bar_series(read_table(spark, data_dir, "bars")), indicators.ema_trend())
-    calls = direction_calls(spark, data_dir).join(trends.df, list(BAR_KEY))
+    trend = indicators.ema_trend(config.features.fast_span, config.features.slow_span)
+    trends = indicators.with_indicators(bar_series(_watched_bars(spark, data_dir)), trend)
+    calls = direction_calls(spark, data_dir, config).join(trends.df, list(BAR_KEY))
     return calls.select(*_SCORE_KEY, "direction", "trend_alignment", against_trend().alias("vetoed"))
 
 
-def contract_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_selection(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """The at-the-money option, display name and lot size for every call."""
     bars, instruments = read_tables(spark, data_dir, "bars", "instruments")
     spots = valid_bars(bars).select(*BAR_KEY, F.col("close").alias("spot")).distinct()
-    chosen = with_contract(direction_calls(spark, data_dir).join(spots, list(BAR_KEY)), instruments)
+    calls = direction_calls(spark, data_dir, config).join(spots, list(BAR_KEY))
+    chosen = with_contract(calls, instruments, config.trade)
     return chosen.select(
         "score_id", "symbol", "ticker", "spot", "strike_step", "strike", "option_type", "contract", "lot_size"
     )
 
 
-def signals_from_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def signals_from_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: RunConfig = RunConfig()
+) -> DataFrame:
     """Turn forecasts into priced and sized signals, rank them per desk and bar time, and store them."""
-    scores, states, instruments = _gate_inputs(spark, data_dir)
-    passed = signals.to_signals(signals.judge_scores(scores, states, instruments))
+    scores, states, instruments = _gate_inputs(spark, data_dir, config)
+    passed = signals.to_signals(signals.judge_scores(scores, states, instruments, config.trade), config.trade)
     ranked = signals.rank_signals(passed, ["desk_id", "ts"], "score_id", sized_by=scores)
     folder = output_dir or new_work_folder(spark, "signals")
     return save_table(ranked.select(*_SCORE_KEY, "signal_rank", *SIGNAL_COLUMNS), f"{folder}/signals")
 
 
-def gate_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def gate_funnel(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """Per desk and day, how many forecasts each gate stops and how many become signals."""
-    return signals.gate_counts(*_gate_inputs(spark, data_dir))
+    return signals.gate_counts(*_gate_inputs(spark, data_dir, config), config.trade)
 
 
-def signal_exit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_exit_outcomes(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """Whether each signal's option reached its target or its stop first before the session ended."""
-    closed = _closed_signals(spark, data_dir).withColumnRenamed("premium", "entry_premium")
+    closed = _closed_signals(spark, data_dir, config).withColumnRenamed("premium", "entry_premium")
     return closed.select("score_id", "entry_premium", "outcome", "exit_ts", "exit_premium", "bars_held")
 
 
-def desk_profit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def desk_profit_curve(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """What each desk would have earned per session, after charges, by trading all its signals to their exits."""
-    return profit_curve(_closed_signals(spark, data_dir))
+    return profit_curve(_closed_signals(spark, data_dir, config), config.trade)
+
+
+def desk_capital_in_use(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
+    """How many positions each desk holds at once through the day, and the capital that they tie up."""
+    return capital_in_use(_closed_signals(spark, data_dir, config))
 
 
-def direction_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def direction_streaks(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """The episodes during which a desk held one direction on a symbol."""
-    return episodes.streaks(read_table(spark, data_dir, "scores"))
+    return episodes.streaks(read_table(spark, data_dir, "scores"), config.trade)
 
 
-def non_overlapping_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def non_overlapping_entries(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """The calls a desk can act on if it holds each position for the 15 minutes of the forecast."""
-    return episodes.spaced_entries(read_table(spark, data_dir, "scores"))
+    hold_minutes = BAR_MINUTES * config.features.horizon_bars
+    return episodes.spaced_entries(read_table(spark, data_dir, "scores"), hold_minutes, config.trade)
 
 
-def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_quality(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """The forecasts of each desk, and of all together, measured against what prices then did."""
-    return forecast_quality.quality_by_desk(_checked_scores(spark, data_dir))
+    return forecast_quality.quality_by_desk(_checked_scores(spark, data_dir, config))
 
 
-def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_calibration(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """Per desk, whether stated probabilities match how often prices rose."""
-    return forecast_quality.calibration_bins(_checked_scores(spark, data_dir))
+    return forecast_quality.calibration_bins(_checked_scores(spark, data_dir, config))
 
 
-def noise_band_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def noise_band_sweep(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """Widths of the noise band, compared by how many calls survive and how often they are right."""
-    return forecast_quality.sweep_noise_band(_checked_scores(spark, data_dir))
+    return forecast_quality.sweep_noise_band(_checked_scores(spark, data_dir, config))
 
 
-def score_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_recalibration(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """Per desk, the correction that turns its stated probabilities into calibrated ones."""
-    return forecast_quality.fit_recalibration(_checked_scores(spark, data_dir))
+    return forecast_quality.fit_recalibration(_checked_scores(spark, data_dir, config))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strikeline.config import RunConfig
 from strikeline.operators import indicators, market_views
 from strikeline.operators.asof import with_vol_index
 from strikeline.operators.bars import bar_series
@@ -32,24 +33,28 @@ def vix_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_indicators(aligned, indicators.vix_change()).select(*BAR_KEY, "vix_level", "vix_change")
 
 
-def average_true_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def average_true_range(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """Each bar's true range and its 14-bar Wilder average."""
-    return _bars_with(spark, data_dir, indicators.atr()).select(*BAR_KEY, "true_range", "atr_14")
+    bars = _bars_with(spark, data_dir, indicators.atr(config.features.wilder_bars))
+    return bars.select(*BAR_KEY, "true_range", "atr_14")
 
 
-def relative_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+def relative_strength(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """The 14-bar relative strength index with the average gain and loss behind it."""
-    return _bars_with(spark, data_dir, indicators.rsi()).select(*BAR_KEY, "avg_gain", "avg_loss", "rsi_14")
+    bars = _bars_with(spark, data_dir, indicators.rsi(config.features.wilder_bars))
+    return bars.select(*BAR_KEY, "avg_gain", "avg_loss", "rsi_14")
 
 
-def volatility_squeeze(spark: SparkSession, data_dir: str) -> DataFrame:
+def volatility_squeeze(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """Price compression: the 20-bar deviation of the close relative to its mean."""
-    return _bars_with(spark, data_dir, indicators.squeeze()).select(*BAR_KEY, "bb_mid", "bb_std", "squeeze_factor")
+    bars = _bars_with(spark, data_dir, indicators.squeeze(config.features.band_bars))
+    return bars.select(*BAR_KEY, "bb_mid", "bb_std", "squeeze_factor")
 
 
-def on_balance_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def on_balance_volume(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """On-balance volume and its five-bar change, which track accumulation."""
-    return _bars_with(spark, data_dir, indicators.obv(), indicators.obv_slope()).select(*BAR_KEY, "obv", "obv_slope")
+    bars = _bars_with(spark, data_dir, indicators.obv(), indicators.obv_slope(config.features.obv_bars))
+    return bars.select(*BAR_KEY, "obv", "obv_slope")
 
 
 def session_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,15 +63,16 @@ def session_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.select(*BAR_KEY, "session_volume", "vwap", "dist_to_vwap")
 
 
-def ema_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def ema_trend(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """Each bar's trend from a one-hour and a one-session exponential average."""
-    bars = _bars_with(spark, data_dir, indicators.ema_trend())
+    bars = _bars_with(spark, data_dir, indicators.ema_trend(config.features.fast_span, config.features.slow_span))
     return bars.select(*BAR_KEY, "ema_fast", "ema_slow", "trend_alignment")
 
 
-def forward_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def forward_labels(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """Each bar's return over the next three, and whether it was positive."""
-    return _bars_with(spark, data_dir, indicators.forward_label()).select(*BAR_KEY, "forward_return", "target")
+    bars = _bars_with(spark, data_dir, indicators.forward_label(config.features.horizon_bars))
+    return bars.select(*BAR_KEY, "forward_return", "target")
 
 
 def relative_volume(spark: SparkSession, data_dir: str) -> DataFrame:

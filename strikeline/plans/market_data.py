@@ -49,15 +49,15 @@ def bar_revision_history(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def lookback_scan(
-    spark: SparkSession, data_dir: str, as_of: datetime | None = None, lookback_days: int = RunConfig.lookback_days
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, config: RunConfig = RunConfig()
 ) -> DataFrame:
     """The universe's trailing history as of a time, by default the newest bar's."""
-    return universe_history(*read_tables(spark, data_dir, "bars", "instruments"), as_of, lookback_days)
+    return universe_history(*read_tables(spark, data_dir, "bars", "instruments"), as_of, config.lookback_days)
 
 
-def universe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def universe_coverage(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """Each symbol's name, lot size and extent of history, and whether a run has what it needs for it."""
-    return coverage(*read_tables(spark, data_dir, "instruments", "bars", "vol_index"))
+    return coverage(*read_tables(spark, data_dir, "instruments", "bars", "vol_index"), config.trade)
 
 
 def ticks_to_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikeline.cluster import spread
-from strikeline.config import TradeConfig
+from strikeline.config import RunConfig
 from strikeline.operators import pricing, sizing
+from strikeline.operators.asof import asof_join
 from strikeline.operators.rows import keep_rows
 from strikeline.operators.signals import market_states
 from strikeline.operators.universe import with_atm_strike, with_instrument
@@ -21,14 +22,14 @@ def _chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "option_contracts"))
 
 
-def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
+def _trades(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     trades, instruments = read_tables(spark, data_dir, "trades", "instruments")
-    return with_instrument(trades.distinct(), instruments)
+    return with_instrument(trades.distinct(), instruments, config.trade)
 
 
-def option_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
+def option_premiums(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """The theoretical premium of every option, and what it rests on."""
-    priced = pricing.price_options(read_table(spark, data_dir, "option_contracts"))
+    priced = pricing.price_options(read_table(spark, data_dir, "option_contracts"), config.trade.premium_floor)
     return priced.select("contract_id", "basis", "premium")
 
 
@@ -38,45 +39,51 @@ def implied_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return solved.select("contract_id", "status", "implied_vol", "vol_ratio")
 
 
-def exit_spot_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def exit_spot_levels(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """The prices of the underlying at which each option reaches its target and its stop."""
-    solved = pricing.with_exit_spots(_chains(spark, data_dir))
+    solved = pricing.with_exit_spots(_chains(spark, data_dir), config.trade)
     return solved.select("contract_id", "premium", "target_spot", "stop_spot")
 
 
-def contract_trade_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_trade_plans(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """Whole option chains as trade tickets, with entry, target, stop and position size."""
-    priced = keep_rows(pricing.price_options(_chains(spark, data_dir)), F.col("premium").isNotNull())
-    sized = sizing.size_positions(with_instrument(priced, read_table(spark, data_dir, "instruments")))
-    tickets = sizing.with_trade_levels(sized)
+    priced = pricing.price_options(_chains(spark, data_dir), config.trade.premium_floor)
+    valid, instruments = keep_rows(priced, F.col("premium").isNotNull()), read_table(spark, data_dir, "instruments")
+    sized = sizing.size_positions(with_instrument(valid, instruments, config.trade), config.trade)
+    tickets = sizing.with_trade_levels(sized, config.trade)
     return tickets.select("contract_id", "option_entry", "option_target", "option_stop", "lot_size", *PLAN_FIELDS)
 
 
-def atm_premium_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def atm_premium_history(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """The at-the-money call and put, priced at every feature row of the history."""
     bars, vol_index, instruments = read_tables(spark, data_dir, "bars", "vol_index", "instruments")
-    states = market_states(bars, vol_index).where(F.col("sigma").isNotNull())
-    priced = pricing.price_both_sides(with_atm_strike(with_instrument(states, instruments)))
+    states = market_states(bars, vol_index, config.features).where(F.col("sigma").isNotNull())
+    priced = pricing.price_both_sides(with_atm_strike(with_instrument(states, instruments, config.trade)), config.trade)
     return priced.select(*BAR_KEY, "spot", "sigma", "strike", "call_premium", "put_premium")
 
 
-def trade_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+def buy_limit_screen(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
+    """Which quoted options trade at or below their fair value at the underlying's realised volatility."""
+    contracts, bars, vol_index = read_tables(spark, data_dir, "option_contracts", "bars", "vol_index")
+    matched = [F.col("ts").alias("vol_ts"), F.col("sigma").alias("realized_vol")]
+    states = market_states(bars, vol_index, config.features)
+    quotes = asof_join(contracts, states, matched, by=["symbol"], left_id=["contract_id"], right_sized_by=bars)
+    screened = pricing.screen_quotes(quotes, config.trade)
+    return screened.select("contract_id", "vol_ts", "realized_vol", "fair_value", "edge", "status")
+
+
+def trade_costs(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """The itemised charges and the profit of every proposed trade, if it reaches its target."""
-    costed = sizing.with_trade_costs(_trades(spark, data_dir))
+    costed = sizing.with_trade_costs(_trades(spark, data_dir, config), config.trade)
     return costed.select("trade_id", "qty", "buy_turnover", "sell_turnover", *_CHARGES, "gross_profit", "net_profit")
 
 
-def daily_fee_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_fee_totals(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """Capital, charges and net profit of the proposed trades per desk and day, per day, and overall."""
-    return sizing.fee_totals(sizing.with_trade_costs(_trades(spark, data_dir)))
+    return sizing.fee_totals(sizing.with_trade_costs(_trades(spark, data_dir, config), config.trade))
 
 
-def position_sizing(
-    spark: SparkSession,
-    data_dir: str,
-    profit_goal: float = TradeConfig.profit_goal,
-    target_move: float = TradeConfig.target_move,
-) -> DataFrame:
+def position_sizing(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """The fewest lots with which each proposed trade nets the goal after all charges."""
-    config = TradeConfig(profit_goal=profit_goal, target_move=target_move)
-    return sizing.size_positions(_trades(spark, data_dir), config).select("trade_id", "lot_size", *PLAN_FIELDS)
+    sized = sizing.size_positions(_trades(spark, data_dir, config), config.trade)
+    return sized.select("trade_id", "lot_size", *PLAN_FIELDS)

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from strikeline.cluster import checkpoint, new_work_folder
+from strikeline.config import RunConfig
 from strikeline.operators import snapshots
 from strikeline.sources.inputs import read_table, read_tables
 from strikeline.sources.schemas import SIGNAL_COLUMNS
@@ -44,9 +45,9 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.board_changes(snapshots.read_archive(published), sized_by=published)
 
 
-def snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_audit(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """Published signals that break the rules which should have produced them."""
-    return snapshots.audit(_archive(spark, data_dir))
+    return snapshots.audit(_archive(spark, data_dir), config.trade)
 
 
 def combined_signal_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +55,7 @@ def combined_signal_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.market_ranking(_archive(spark, data_dir))
 
 
-def published_signal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def published_signal_outcomes(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """Every published signal against the underlying's move over the three bars after publication."""
-    return snapshots.published_outcomes(_archive(spark, data_dir), *read_tables(spark, data_dir, "instruments", "bars"))
+    instruments, bars = read_tables(spark, data_dir, "instruments", "bars")
+    return snapshots.published_outcomes(_archive(spark, data_dir), instruments, bars, config.features.horizon_bars)
