@@ -7,5 +7,6 @@ Operators take and return DataFrames with an integer ``doc_id`` and a string ``t
 - texts are processed whole, however long;
 - other columns pass through, except that a result column replaces an input column of the same name.
 
+Some operators read their input more than once, so it must give the same rows each time.
 Nothing else in the library depends on this package.
 """

@@ -212,7 +212,7 @@ def _with_chains(tuples: np.ndarray, heads: np.ndarray, lengths: np.ndarray, pri
 
 
 def _streaks(most: np.ndarray, holds: Callable, enough: float = np.inf) -> np.ndarray:
-    """For how many steps from 0 ``holds(item, step)`` is true, up to ``most``. Gives up once the sum is over ``enough``."""
+    """For how many steps from 0 ``holds(item, step)`` is true, up to ``most``. Stops at a sum over ``enough``."""
     lengths, active, done = np.zeros(len(most), np.int32), np.flatnonzero(most > 0), 0
     while len(active) and len(active) * done <= enough:
         width = 1 if done < 4 and len(active) > 256 else max(1, min(done + 4, _MAX_CELLS // len(active)))

@@ -16,7 +16,8 @@ from strikeline.llm import arrays
 _WORD_BYTES = arrays.byte_class([*(string.ascii_lowercase + string.digits).encode(), *range(0x80, 0x100)])
 _SENTENCE_ENDS = arrays.byte_class(b".!?")
 _LONGEST_NGRAM = 3
-_WRAP_COLUMNS = 100
+# A line no longer than the first, such as a lone comment mark, is blank; one beyond the second was not wrapped.
+_BLANK_COLUMNS, _WRAP_COLUMNS = 3, 100
 
 
 class Paragraphs(NamedTuple):
@@ -34,14 +35,15 @@ def split_paragraphs(texts: pa.Array) -> Paragraphs:
     line_starts = np.union1d(offsets, feed + 1)
     end = feed - (data[feed - 1] == ord("\r"))
     length = end - line_starts[line_starts.searchsorted(feed, "right") - 1]
-    wrapped = (length > 3) & (length <= _WRAP_COLUMNS) & ~arrays.in_class(data.take(end - 1, mode="clip"), _SENTENCE_ENDS)
+    ends_sentence = arrays.in_class(data.take(end - 1, mode="clip"), _SENTENCE_ENDS)
+    wrapped = (length > _BLANK_COLUMNS) & (length <= _WRAP_COLUMNS) & ~ends_sentence
     borders = np.union1d(offsets, feed[~wrapped] + 1)
     first = borders.searchsorted(offsets)
     return Paragraphs(arrays.as_strings(data, borders), first, borders[:-1] - offsets[arrays.owners(first)])
 
 
 class NgramSpace:
-    """The runs of up to three words that occur in some phrases, each with a number. Case and punctuation don't count."""
+    """Numbers for the runs of up to three words that occur in some phrases. Case and punctuation don't count."""
 
     def __init__(self, phrases: Sequence[str]):
         words = _words(pa.array(phrases))

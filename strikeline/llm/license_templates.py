@@ -1,4 +1,4 @@
-"""The wording by which licences are recognised: their names, the sentences that cite them, and their standard notices."""
+"""The wording by which licences are recognised: their names, sentences that cite them, and standard notices."""
 
 from __future__ import annotations
 

@@ -22,10 +22,13 @@ from strikeline.llm.tasks import Columns, on_texts, per_worker, valid_text, with
 
 UNKNOWN = "unknown"
 
-_FINDING = "start int, stop int, family string, probability double, spdx_id string, similarity double, confirmed boolean"
+_FINDING = """start int, stop int, family string, probability double, spdx_id string, similarity double,
+    confirmed boolean"""
 _SCAN = f"n_paragraphs long, unknown_probability double, findings array<struct<{_FINDING}>>"
 # Sampled paragraphs that might be notices are not taught as ordinary text.
-_NOTICE_CUES = ("licen", "copyright", "rights", "public domain", "permission", "redistribut", "spdx", "under the", "cc by")
+_NOTICE_CUES = (
+    "licen", "copyright", "rights", "public domain", "permission", "redistribut", "spdx", "under the", "cc by"
+)
 _EXAMPLES_PER_FAMILY = 200
 _MAX_BACKGROUND_PARAGRAPHS = 2000
 _CALIBRATION_SHARE = 0.25
@@ -202,4 +205,6 @@ def _scan(texts: pa.Array, model: LicenseModel, min_similarity: float) -> Column
                 "confirmed": bool(similarity[nearest] >= min_similarity),
             }
         )
-    return {"n_paragraphs": np.diff(paragraphs.offsets), "unknown_probability": unknown_probability, "findings": findings}
+    return {
+        "n_paragraphs": np.diff(paragraphs.offsets), "unknown_probability": unknown_probability, "findings": findings
+    }

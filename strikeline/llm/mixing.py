@@ -127,7 +127,9 @@ def schedule_mix(
     return scheduled.select(*passed_on, *(place.alias(name) for name, place in places.items()))
 
 
-def mix_sources(docs: DataFrame, weights: Mapping[str | None, float], block_docs: int = 1, epochs: int = 1) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: Mapping[str | None, float], block_docs: int = 1, epochs: int = 1
+) -> DataFrame:
     """The rows that ``schedule_mix`` puts in the mix, with their own columns, in the order of the mix."""
     packed = docs.select(F.struct("*").alias("row"), "source")
     scheduled = schedule_mix(packed, weights, block_docs, epochs, shuffle_by=("row.doc_id", "row.text"))

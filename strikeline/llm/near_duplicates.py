@@ -80,7 +80,9 @@ def _classes(docs: DataFrame, search: NearSearch) -> DataFrame:
     signed = stage(signed, "signatures")
 
     precedence = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key", "row")
-    nodes = signed.groupBy("text_key", "buckets", "load").agg(F.min(precedence).alias("first"), F.count("*").alias("n_rows"))
+    nodes = signed.groupBy("text_key", "buckets", "load").agg(
+        F.min(precedence).alias("first"), F.count("*").alias("n_rows")
+    )
     nodes = stage(nodes.withColumn("node", F.col("first.row")), "distinct-texts")
 
     members = _shared_buckets(nodes)

@@ -59,7 +59,9 @@ class PieceLattice:
         """Each chunk's matrix, up to a constant: a row is one forward pass from that row's state."""
         reach, shortened = self.vocabulary.max_length, [self._without_interior(chunk) for chunk in chunks]
         matrices: dict[Chunk, Matrix] = {chunk: {} for chunk in shortened}
-        rows = [(chunk, state) for chunk, states in zip(matrices, self._entry_states(list(matrices))) for state in states]
+        rows = [
+            (chunk, state) for chunk, states in zip(matrices, self._entry_states(list(matrices))) for state in states
+        ]
         for portion in arrays.portions(arrays.offsets_of([len(chunk.body) for chunk, _ in rows]), _LATTICE_BYTES):
             lanes = pa.array([(chunk.body + chunk.after)[state % reach :] for chunk, state in rows[portion]])
             entry, overhang = np.divmod([state for _, state in rows[portion]], reach)
@@ -97,7 +99,9 @@ class PieceLattice:
             crossing = zip(earlier[start, column].tolist(), (start + column + 1 - len(chunk.before)).tolist())
             yield sorted({self._state(*edge) for edge in crossing if edge[1] >= 0}) or [self.start_state]
 
-    def _forward(self, texts: pa.Array, entry: np.ndarray | int, cuts: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    def _forward(
+        self, texts: pa.Array, entry: np.ndarray | int, cuts: np.ndarray | None = None
+    ) -> tuple[np.ndarray, ...]:
         """The best score of reaching each position and the last piece on the way, for all texts in step.
 
         Paths follow the piece ``entry``, and use only pieces that start before ``cuts``.
@@ -147,7 +151,8 @@ class PieceLattice:
         counts = np.ones(len(ids), np.int64)
         n_bytes = counts[unknown] = first_byte[character + 1] - first_byte[character]
         ids, places = np.repeat(ids, counts), arrays.offsets_of(counts)
-        ids[arrays.ranges(places[unknown], n_bytes)] = vocabulary.byte_ids[data[arrays.ranges(first_byte[character], n_bytes)]]
+        spelt_out = data[arrays.ranges(first_byte[character], n_bytes)]
+        ids[arrays.ranges(places[unknown], n_bytes)] = vocabulary.byte_ids[spelt_out]
         return arrays.as_lists(ids, places[id_offsets])
 
 

@@ -154,7 +154,7 @@ class PieceVocabulary:
         return formed
 
     def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Replay the merges of two pieces, best and then leftmost first, to see if one across them ever gets its turn."""
+        """Replay the merges of two pieces, best and then leftmost first, to see if one across them gets a turn."""
         apart, pair = np.ones(len(left), bool), np.arange(len(left))
         left, right = left * self.max_length, right * self.max_length
         while len(pair):

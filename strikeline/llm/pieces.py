@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -32,9 +31,9 @@ def encode_pieces(
     own. For a byte-pair model the ids are exactly SentencePiece's, whatever the two sizes. For a unigram model they are
     too, except that a tie between equally good paths may fall the other way.
 
-    With ``verify``, the ids are also decoded, and ``round_trip`` says if that gave the text back. It doesn't if the model
-    normalises the text, or the text holds the model's own space mark. Null and empty texts have no ids. Ids and repeated
-    rows don't matter. Result columns replace their namesakes.
+    With ``verify``, the ids are also decoded, and ``round_trip`` says if that gave the text back. It doesn't if the
+    model normalises the text, or the text holds the model's own space mark. Null and empty texts have no ids. Ids and
+    repeated rows don't matter. Result columns replace their namesakes.
     """
     if chunk_chars < 1:
         raise ValueError("chunk_chars must be positive")
@@ -103,7 +102,9 @@ def _encode_in_chunks(docs: DataFrame, lattice: Callable[[], PieceLattice], chun
     texts = docs.select(F.col(key).alias("document"), valid_text().alias("text"))
     chunks = map_batches(texts, split, "document long, number int, before string, body string, after string")
     chunks = chunks.repartition(*place)
-    matrices = map_batches(chunks, weigh, "document long, number int, matrix array<struct<enter int, leave int, score double>>")
+    matrices = map_batches(
+        chunks, weigh, "document long, number int, matrix array<struct<enter int, leave int, score double>>"
+    )
     states = matrices.groupBy("document").applyInArrow(_scan, "document long, number int, enter long, leave long")
     parts = map_batches(chunks.join(states, place), backtrace, "document long, number int, ids array<int>")
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("number", "ids")))["ids"])

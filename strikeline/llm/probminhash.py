@@ -1,4 +1,4 @@
-"""Weighted word shingles, their ProbMinHash signatures (Ertl, 2020), and the probability Jaccard that these estimate."""
+"""Weighted word shingles, their ProbMinHash signatures (Ertl, 2020), and the probability Jaccard these estimate."""
 
 from __future__ import annotations
 
@@ -93,7 +93,9 @@ def probability_jaccard(ours: np.ndarray, theirs: np.ndarray) -> float:
     return float(np.sum(1 / (ours_from_here / ours + theirs_before / theirs)))
 
 
-def verified_links(shingles: Shingles, probes: np.ndarray, groups: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+def verified_links(
+    shingles: Shingles, probes: np.ndarray, groups: np.ndarray, threshold: float
+) -> list[tuple[int, int]]:
     """Links that connect each of the texts ``probes`` with every text at ``threshold`` or above.
 
     Texts with equal ``groups``, or already connected by the links found so far, are not compared.

@@ -37,10 +37,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in strings of 400 bytes that occur twice, where, and a digest of the rest."""
+    n_removed = F.aggregate("spans", F.lit(0), lambda n, span: n + (span["stop"] - span["start"]))
     return find_repeats(read_documents(spark, data_dir)).select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        F.aggregate("spans", F.lit(0), lambda n, span: n + span["stop"] - span["start"]).cast("long").alias("n_removed"),
+        n_removed.cast("long").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2(kept_bytes(F.col("spans")), 256).alias("kept_sha256"),
         "spans",

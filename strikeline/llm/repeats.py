@@ -24,7 +24,7 @@ from strikeline.llm.disk_queue import Workspace
 from strikeline.llm.expressions import bind, merge_runs
 from strikeline.llm.induced_sort import sorted_suffixes
 from strikeline.llm.minimizers import anchor_segments
-from strikeline.llm.staging import mounted_path, row_key, shuffle_partitions, stage
+from strikeline.llm.staging import mounted_path, qualified, row_key, shuffle_partitions, stage
 from strikeline.llm.tasks import Columns, map_batches, unused_name
 
 _KEY = "struct<scope: long, content: long>"
@@ -141,7 +141,7 @@ def _repeated_starts(texts: DataFrame, search: RepeatSearch, anchor_lengths: Seq
 
     busy = min(shuffle_partitions(spark), math.ceil(n_bytes / _MIN_SHARD_BYTES))
     shards = distinct_passages(False).repartition(max(busy, math.ceil(n_bytes / search.shard_bytes), 1), "key.scope")
-    workspace = Workspace(search.spill_dir or mounted_path(shared_folder(spark)), search.spill_bytes)
+    workspace = Workspace(search.spill_dir or mounted_path(qualified(spark, shared_folder(spark))), search.spill_bytes)
     sort_shard = partial(_search_shard, window=search.min_bytes, workspace=workspace)
     found = map_batches(shards, sort_shard, f"key {_KEY}, first int, last int")
     if most_segments > hot_above:
@@ -197,7 +197,7 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int, k: int) -> Iterator[Col
 
 
 def _search_shard(batches: Iterator[pa.RecordBatch], window: int, workspace: Workspace) -> Iterator[Columns]:
-    """Sort the suffixes of all passages of a task, and report the runs of starts that share a window with a neighbour."""
+    """Sort the suffixes of a task's passages, and report the runs of starts that share a window with a neighbour."""
     passages = []
 
     def symbols() -> Iterator[np.ndarray]:
@@ -224,4 +224,6 @@ def _search_shard(batches: Iterator[pa.RecordBatch], window: int, workspace: Wor
             marked[stop - window : stop] = False
         first, stop = np.flatnonzero(np.diff(marked, prepend=False)).reshape(-1, 2).T
         passage = offsets.searchsorted(first, "right") - 1
-        yield {"key": narrow["key"].take(passage), "first": first - offsets[passage], "last": stop - 1 - offsets[passage]}
+        yield {
+            "key": narrow["key"].take(passage), "first": first - offsets[passage], "last": stop - 1 - offsets[passage]
+        }

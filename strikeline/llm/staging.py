@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from urllib.parse import urlsplit
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikeline.cluster import new_work_folder
+from strikeline.sources.files import Files
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -43,8 +45,14 @@ def row_key(scope: str = "doc_id", content: str = "text") -> Column:
     return F.struct(F.xxhash64(scope).alias("scope"), F.xxhash64(content).alias("content"))
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location as tasks must name it. Without a scheme it lies on the session's default file system."""
+    location = Files(spark).qualified(location)
+    return mounted_path(location) or location
+
+
 def mounted_path(location: str) -> str | None:
-    """The operating system's path of a location on a mounted file system; None for any other store."""
+    """The operating system's path of a qualified location on a mounted file system; None for any other store."""
     scheme = urlsplit(location).scheme
     if scheme == "file":
         return "/" + location.removeprefix("file:").lstrip("/")

@@ -79,7 +79,9 @@ def likeness(left: Column, right: Column) -> Column:
         shared = F.size(F.array_intersect(ours, theirs))
         return bind(shared, lambda shared: shared / (F.size(ours) + F.size(theirs) - shared))
 
-    return bind(_distinct_hashes(left), lambda ours: bind(_distinct_hashes(right), lambda theirs: compare(ours, theirs)))
+    return bind(
+        _distinct_hashes(left), lambda ours: bind(_distinct_hashes(right), lambda theirs: compare(ours, theirs))
+    )
 
 
 def positional_matches(left: Column, right: Column) -> Column:

@@ -60,7 +60,9 @@ class TextEncoder:
         word_ends = np.flatnonzero(self._ends_word[ids]) + 1
         if len(word_ends) != len(words):
             return self._ask_library(units)
-        both = pa.concat_arrays([arrays.as_lists(ids, np.append(0, word_ends)), self._ask_library(units.filter(~plain))])
+        both = pa.concat_arrays(
+            [arrays.as_lists(ids, np.append(0, word_ends)), self._ask_library(units.filter(~plain))]
+        )
         return both.take(np.where(plain, np.cumsum(plain), len(words) + np.cumsum(~plain)) - 1)
 
     def _ask_library(self, texts: pa.Array) -> pa.ListArray:

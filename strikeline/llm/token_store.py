@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from strikeline.cluster import join_totals, task_count
 from strikeline.llm import arrays
 from strikeline.llm.perfect_hash import ENTRY, build_index, look_up
-from strikeline.llm.staging import create_file, open_file, shuffle_partitions, store
+from strikeline.llm.staging import create_file, open_file, qualified, shuffle_partitions, store
 from strikeline.llm.tasks import Columns, map_batches, per_worker, valid_text
 from strikeline.llm.text_encoder import TextEncoder
 
@@ -46,6 +46,7 @@ def write_token_store(
     There is a shard per shuffle partition unless ``n_shards`` says otherwise. A folder that holds a store is refused.
     """
     spark, encoder = docs.sparkSession, TextEncoder(tokenizer_path)
+    folder = qualified(spark, folder)
     if not 0 <= end_id < 1 << 31:
         raise ValueError("end_id must fit a 32-bit integer and not be negative")
     id_bytes, shipped = 2 if max(encoder.n_ids - 1, end_id) < 1 << 16 else 4, per_worker(spark, encoder)
@@ -83,7 +84,9 @@ def write_token_store(
         return F.sum(column).over(Window.orderBy("shard")) - F.col(column)
 
     shards = documents.groupBy("shard", "file").agg(F.count("*").alias("n_rows"), F.sum("n_tokens").alias("n_ids"))
-    shards = shards.withColumns({"first_row": before("n_rows"), "first_id": before("n_ids"), "id_bytes": F.lit(id_bytes)})
+    shards = shards.withColumns(
+        {"first_row": before("n_rows"), "first_id": before("n_ids"), "id_bytes": F.lit(id_bytes)}
+    )
     shards = store(shards, f"{folder}/shards")
     _write_index(store(_with_occurrence(documents, shards), f"{folder}/keys"), folder)
     return TokenStore(spark, folder)
@@ -93,7 +96,7 @@ class TokenStore:
     """Reads the store in ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self.folder = spark, folder
+        self._spark, self.folder = spark, qualified(spark, folder)
 
     def keys(self) -> DataFrame:
         """The ``doc_id`` and ``occurrence`` of every stored document."""
@@ -141,7 +144,9 @@ class TokenStore:
         # Rows here are small but stand for many ids, so the number of tasks is not left to adaptive execution.
         region = F.coalesce(F.shiftright("start", _TOKENS_PER_REGION_BITS), F.xxhash64("doc_id", "occurrence"))
         places = places.repartition(shuffle_partitions(self._spark), region).sortWithinPartitions("start")
-        return map_batches(places, read, f"{_KEY}, start long, n_tokens long, token_ids {'binary' if packed else 'array<int>'}")
+        return map_batches(
+            places, read, f"{_KEY}, start long, n_tokens long, token_ids {'binary' if packed else 'array<int>'}"
+        )
 
     def _table(self, name: str) -> DataFrame:
         return self._spark.read.parquet(f"{self.folder}/{name}")

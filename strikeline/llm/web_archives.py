@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from strikeline.cluster import join_totals, task_count
 from strikeline.llm import warc_records
 from strikeline.llm.arc import ArcReader, open_archive
-from strikeline.llm.staging import create_file, file_system, stage, store
+from strikeline.llm.staging import create_file, file_system, qualified, stage, store
 from strikeline.llm.tasks import arrow_schema
 from strikeline.llm.warc_records import Original
 
@@ -63,15 +63,15 @@ def convert_arc_to_warc(
 ) -> DataFrame:
     """Write a ``.warc.gz`` file to ``folder`` for each ARC file named by ``path``, and return the ``manifest`` table.
 
-    Among captures with equal payloads of at least ``min_revisit_bytes``, the first by ``precedence``, an expression over
-    the columns of ``scan_arc``, keeps the payload, and the others become revisits of it. Nulls come last, and ties go by
-    file and offset. Shorter payloads, empty ones included, are always kept, and long ones are kept whole.
+    Among captures with equal payloads of at least ``min_revisit_bytes``, the first by ``precedence``, an expression
+    over the columns of ``scan_arc``, keeps the payload, and the others become revisits of it. Nulls come last, and ties
+    go by file and offset. Shorter payloads, empty ones included, are always kept, and long ones are kept whole.
 
     A damaged file stops nothing: its manifest row counts truncated records and skipped bytes, and names any error. Null
     and repeated paths, and other columns, are ignored. No files give an empty manifest. A file appears only once it is
     complete, and a retried task writes the same bytes. A folder that already has a manifest is refused.
     """
-    files = _distinct_paths(files)
+    files, folder = _distinct_paths(files), qualified(files.sparkSession, folder)
     captures = scan_arc(files).where(F.col("payload_bytes") >= min_revisit_bytes)
     rank = F.col(precedence) if isinstance(precedence, str) else precedence
     capture = F.struct(rank.isNull().alias("unranked"), rank.alias("rank"), "path", "offset", *Original._fields)
@@ -121,7 +121,8 @@ def read_warc(files: DataFrame, with_payload: bool = True) -> DataFrame:
 def _convert_file(source: str, folder: str, originals: dict[int, Original], compression_level: int) -> Row:
     stem = re.sub(r"(\.arc)?(\.gz)?$", "", source.rpartition("/")[2])
     name = f"{stem}-{hashlib.sha256(source.encode()).hexdigest()[:16]}.warc.gz"
-    draft, counts, info = f"{folder}/.{uuid.uuid4().hex}", Counter(), {}
+    draft, info = f"{folder}/.{uuid.uuid4().hex}", {}
+    counts = Counter(n_captures=0, n_revisits=0, n_truncated=0)
     with open_archive(source) as stream, create_file(draft) as out:
         reader = ArcReader(stream)
         for record in reader:
@@ -136,7 +137,7 @@ def _convert_file(source: str, folder: str, originals: dict[int, Original], comp
     system, path = file_system(draft)
     system.move(path, f"{path.rpartition('/')[0]}/{name}")
     report = {"path": f"{folder}/{name}", "arc_path": source, "n_skipped_bytes": reader.n_skipped_bytes}
-    return report | {key: int(counts[key]) for key in ("n_captures", "n_revisits", "n_truncated")} | {"error": reader.error}
+    return {**report, **counts, "error": reader.error}
 
 
 def _describe(head: bytes, payload: bytes) -> Row:

@@ -50,7 +50,9 @@ ODD_ROWS = [
 def as_table(rows: Iterable[tuple]) -> pa.Table:
     """Rows of id, text and optionally language and source, with their ``n_chars``."""
     table = pa.Table.from_pylist([dict(zip(DOCUMENTS.names, row)) for row in rows], DOCUMENTS)
-    return table.append_column("n_chars", pa.array([text and len(text) or 0 for text in table["text"].to_pylist()], pa.int64()))
+    return table.append_column(
+        "n_chars", pa.array([text and len(text) or 0 for text in table["text"].to_pylist()], pa.int64())
+    )
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], *clashing: str) -> DataFrame:

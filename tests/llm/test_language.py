@@ -22,7 +22,9 @@ LANGUAGES = {"aa": SYLLABLES, "bb": (*SYLLABLES[:7], "sch", "ung", "ei"), "cc":
 
 
 @settings(max_examples=60, deadline=None, database=None)
-@given(st.text("abé", min_size=1, max_size=60), st.lists(st.text("abcé", min_size=1, max_size=40), min_size=1, max_size=4))
+@given(
+    st.text("abé", min_size=1, max_size=60), st.lists(st.text("abcé", min_size=1, max_size=40), min_size=1, max_size=4)
+)
 def test_phrases_are_the_longest_matches(reference, texts):
     def greedy(text: bytes) -> int:
         longest = max(size for size in range(len(text) + 1) if text[:size] in reference.encode())
@@ -47,7 +49,9 @@ def test_unseen_texts_are_identified_from_their_whole_length(spark):
 
 
 def test_without_models_nothing_is_determined(spark):
-    assert identify_languages(documents(spark, [(1, "words")]), []).select("lang_pred", "score").collect() == [("und", 0)]
+    assert identify_languages(
+        documents(spark, [(1, "words")]), []
+    ).select("lang_pred", "score").collect() == [("und", 0)]
 
 
 def test_held_out_accuracy(spark, small_dir):

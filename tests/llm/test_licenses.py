@@ -16,7 +16,7 @@ NOTICES = {
     "Photos are licensed under CC BY 4.0.": "CC-BY-4.0",
     "Photos are licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
     "Photos are licensed under CC BY-NC-SA 3.0.": "CC-BY-NC-SA-3.0",
-    "This article is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+    "It is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
     "© 2019 Example Ltd. All Rights Reserved.": "LicenseRef-Proprietary",
     " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided "
     "that the following\n * conditions are met.": "BSD-2-Clause",
@@ -54,6 +54,8 @@ def test_other_licences_mere_talk_and_odd_rows_are_unknown(spark, model):
 def test_a_grant_at_the_end_of_a_long_text_outranks_reserved_rights(spark, model):
     text = f"All rights reserved.\n{prose(50_000, 1)}\nReleased under the MIT License."
     docs = documents(spark, [(1, text)])
-    assert scan_licenses(docs, model).select("license_id", "license_families").collect() == [("MIT", ["mit", "proprietary"])]
+    assert scan_licenses(docs, model).select("license_id", "license_families").collect() == [
+        ("MIT", ["mit", "proprietary"])
+    ]
     [strict] = scan_licenses(docs, model, min_similarity=1.1).collect()
     assert strict.license_family == UNKNOWN and [finding.confirmed for finding in strict.findings] == [False, False]

@@ -33,7 +33,9 @@ def unigram_model() -> bytes:
     """A made-up model file: an unknown piece, and a few pieces with arbitrary scores."""
 
     def entry(piece: str, score: float, kind: int = 1) -> bytes:
-        body = bytes([10, len(piece.encode())]) + piece.encode() + b"\x15" + struct.pack("<f", score) + bytes([24, kind])
+        body = bytes(
+            [10, len(piece.encode())]
+        ) + piece.encode() + b"\x15" + struct.pack("<f", score) + bytes([24, kind])
         return bytes([10, len(body)]) + body
 
     rng, pieces = random.Random(0), ["▁", "a", "b", "c", "ab", "bc", "ca", "abc", "▁a", "▁ab", "cab", "bcab", "c▁a"]
@@ -84,5 +86,9 @@ def test_decoding_takes_any_list_of_ids(spark):
     library = byte_pair_model()[1]
     cases = [(library.encode(" two  spaces\n𝕏"), " two  spaces\n𝕏"), ([1, *library.encode("hi"), 2], "hi"), (None, "")]
     cases += [([], ""), ([library.piece_to_id("<0xF0>")], "�"), ([*library.encode("a"), 10**6, None], "a ⁇  ⁇ ")]
-    encoded = spark.createDataFrame([(*case, "old") for case in cases], "token_ids array<int>, wanted string, text string")
-    assert [row for row in decode_pieces(encoded, tokenizer_file(PIECE_MODEL)).collect() if row.text != row.wanted] == []
+    encoded = spark.createDataFrame(
+        [(*case, "old") for case in cases], "token_ids array<int>, wanted string, text string"
+    )
+    assert [
+        row for row in decode_pieces(encoded, tokenizer_file(PIECE_MODEL)).collect() if row.text != row.wanted
+    ] == []

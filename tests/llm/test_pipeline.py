@@ -49,7 +49,9 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest_alone(spark):
     assert shares["small"] == 3 and shares["large"] < 60
 
     decoded = decode_pieces(docs, queries.tokenizer_file(queries.PIECE_MODEL)).select("doc_id", "text", "round_trip")
-    assert in_any_order(decoded.collect()) == in_any_order((row.doc_id, row.text, True) for row in after["source_mixing"])
+    assert in_any_order(decoded.collect()) == in_any_order(
+        (row.doc_id, row.text, True) for row in after["source_mixing"]
+    )
 
 
 def test_an_empty_corpus_gives_empty_results(spark, tmp_path):

@@ -26,7 +26,9 @@ def test_statistics_equal_a_plain_count(spark):
     rng, bits = random.Random(0), ["a", "b", "é#", "\n", "\n", " ", " ", "\x0b", "\r", "<|>", " ", "a b c d e f\n"]
     rows = [*ODD_ROWS, *enumerate("".join(rng.choices(bits, k=size)) for size in range(150))]
     judged = judge_quality(documents(spark, rows, "n_words", "KEPT", "line"))
-    result = judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+    result = judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
+    )
     assert in_any_order(result.collect()) == in_any_order((doc_id, *statistics(text or "")) for doc_id, text in rows)
     assert judged.where("kept AND base_failed OR line != 'theirs'").isEmpty()
 

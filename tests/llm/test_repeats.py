@@ -19,7 +19,9 @@ from strikeline.llm.induced_sort import sorted_suffixes
 from strikeline.llm.repeats import RepeatSearch, find_repeats, kept_bytes, remove_repeats
 from tests.llm.corpus import ODD_ROWS, documents, edited, in_any_order, prose
 
-RUNS = st.lists(st.tuples(st.lists(st.integers(1, 3), min_size=1, max_size=6), st.integers(1, 12)), min_size=1, max_size=8)
+RUNS = st.lists(
+    st.tuples(st.lists(st.integers(1, 3), min_size=1, max_size=6), st.integers(1, 12)), min_size=1, max_size=8
+)
 
 
 @settings(max_examples=60, deadline=None, database=None)

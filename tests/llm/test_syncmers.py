@@ -23,11 +23,15 @@ def test_anchors_are_exactly_the_closed_syncmers(spark, capsys, k, s):
     rows = [*ODD_ROWS, *((size, prose(2000, 1)[:size]) for size in (39, 40, 41, 71, 4000, 9000))]
     texts = {(text or "").encode() for _, text in rows}
     inner = {text[start : start + s] for text in texts for start in range(len(text) - s + 1)}
-    rank = dict(spark.createDataFrame([(part,) for part in inner], "part binary").select("part", F.hash("part")).collect())
+    rank = dict(
+        spark.createDataFrame([(part,) for part in inner], "part binary").select("part", F.hash("part")).collect()
+    )
 
     def anchors(text: bytes) -> list[int]:
         ranks = [rank[text[start : start + s]] for start in range(len(text) - s + 1)]
-        closed = [at for at in range(len(text) - k + 1) if min(ranks[at : at + k - s + 1]) in (ranks[at], ranks[at + k - s])]
+        closed = [
+            at for at in range(len(text) - k + 1) if min(ranks[at : at + k - s + 1]) in (ranks[at], ranks[at + k - s])
+        ]
         assert np.diff(closed).max(initial=0) <= k - s
         pieces = [(at, text[at : at + k]) for at in closed] or [(0, text)]
         return [at << 32 | xxhash.xxh64_intdigest(piece, 42) & 0xFFFFFFFF for at, piece in pieces]
@@ -44,7 +48,9 @@ def test_a_moved_passage_is_matched_at_its_new_position(spark):
     passage, before = prose(300, "passage"), prose(100, "before")
     pairs = [(passage, before + passage), (passage, passage), (passage, before), (None, ""), ("short", "shirt")]
     left, right = (closed_syncmers(F.col(name)) for name in "ab")
-    compared = spark.createDataFrame(pairs, "a string, b string").select(likeness(left, right), positional_matches(left, right))
+    compared = spark.createDataFrame(pairs, "a string, b string").select(
+        likeness(left, right), positional_matches(left, right)
+    )
     likenesses, (moved, _, unrelated, *_) = zip(*compared.collect())
     assert likenesses == (pytest.approx(0.75, abs=0.06), 1, 0, 1, 0) and unrelated == []
     assert len(moved) > 100 and {match.right_offset - match.left_offset for match in moved} == {len(before.encode())}
@@ -52,7 +58,9 @@ def test_a_moved_passage_is_matched_at_its_new_position(spark):
 
 def test_updating_after_an_edit_equals_starting_afresh(spark):
     text, cuts = prose(60, "old"), range(0, 400, 7)
-    edits = [(text[: cut + more], text[:cut], text[:cut] + tail) for cut in cuts for more in (0, 90) for tail in ("", text)]
+    edits = [
+        (text[: cut + more], text[:cut], text[:cut] + tail) for cut in cuts for more in (0, 90) for tail in ("", text)
+    ]
     edits = spark.createDataFrame(edits, "old string, same string, new string")
     updated = updated_syncmers(F.col("new"), closed_syncmers(F.col("old")), F.octet_length("same"))
     assert edits.where(~updated.eqNullSafe(closed_syncmers(F.col("new")))).isEmpty()
