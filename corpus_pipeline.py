@@ -16,8 +16,8 @@ from strikeline.llm.queries import PIECE_MODEL, read_documents, tokenizer_file
 from strikeline.llm.repeats import RepeatSearch, remove_repeats
 from strikeline.llm.staging import stage
 
-# Fifty short words with their spaces: any passage longer than that is cut if it repeats.
-MIN_REPEAT_BYTES = 200
+# Fifty four-letter words with their spaces, so that a repeated passage of over fifty ordinary words is cut.
+MIN_REPEAT_BYTES = 250
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
