@@ -80,13 +80,21 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
+def unused_name(purpose: str, *tables: DataFrame) -> str:
+    """A name for a helper column that none of the tables has."""
+    name, taken = f"_{purpose}", {column.lower() for table in tables for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to an aggregate by the same ``keys``, so that a hot key is split over many tasks.
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle, and an aggregate
     would bring its own partitioning along. A salt derived from the keys makes Spark deal out both sides afresh.
     """
-    salt = f"_salt_{uuid.uuid4().hex[:8]}"
+    salt = unused_name("salt", rows, totals)
     left, right = (side.withColumn(salt, F.xxhash64(*keys)) for side in (rows, totals))
     return left.join(right, [*keys, salt], how).drop(salt)
 
