@@ -21,12 +21,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strikeline.cluster import join_totals
+from strikeline.cluster import join_totals, unused_name
 from strikeline.llm import arrays
 from strikeline.llm.components import connect, with_root
 from strikeline.llm.probminhash import ROUNDING, band_keys, signatures, verified_links, weighted_shingles
 from strikeline.llm.staging import row_key, stage
-from strikeline.llm.tasks import Columns, map_batches, on_texts, unused_name, valid_text
+from strikeline.llm.tasks import Columns, map_batches, on_texts, valid_text
 
 # In filling a tile, a text counts once for every so many bytes.
 _BYTES_PER_LOAD = 1 << 14
@@ -64,7 +64,7 @@ def near_duplicate_classes(docs: DataFrame, search: NearSearch = NearSearch()) -
 
 def drop_near_duplicates(docs: DataFrame, search: NearSearch = NearSearch()) -> DataFrame:
     """The one row of each class that ``near_duplicate_classes`` keeps, with all its columns."""
-    key, rank = unused_name(), unused_name()
+    key, rank = unused_name("key", docs), unused_name("rank", docs)
     keepers = stage(_classes(docs, search).where("keep").select(F.col("key").alias(key)), "keepers")
     # Spark cuts repeated rows down to one ahead of the shuffle, which then serves the join as well.
     first = F.row_number().over(Window.partitionBy(key).orderBy(F.lit(0)))

@@ -11,12 +11,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strikeline.cluster import unused_name
 from strikeline.llm import arrays
 from strikeline.llm.expressions import bind
 from strikeline.llm.piece_lattice import Chunk, Matrix, PieceLattice, boundary_states
 from strikeline.llm.piece_vocabulary import PieceVocabulary
 from strikeline.llm.staging import stage
-from strikeline.llm.tasks import Columns, map_batches, on_texts, per_worker, unused_name, valid_text, with_fields
+from strikeline.llm.tasks import Columns, map_batches, on_texts, per_worker, valid_text, with_fields
 
 _CHUNKS_PER_BATCH = 512
 
@@ -97,7 +98,7 @@ def _encode_in_chunks(docs: DataFrame, lattice: Callable[[], PieceLattice], chun
             ids = arrays.as_lists(*lattice().encode(pa.array(list(texts))))
             yield {"document": batch["document"], "number": batch["number"], "ids": ids}
 
-    key, place = unused_name(), ["document", "number"]
+    key, place = unused_name("document", docs), ["document", "number"]
     docs = stage(docs.withColumn(key, F.monotonically_increasing_id()), "giant-documents")
     texts = docs.select(F.col(key).alias("document"), valid_text().alias("text"))
     chunks = map_batches(texts, split, "document long, number int, before string, body string, after string")
@@ -108,7 +109,7 @@ def _encode_in_chunks(docs: DataFrame, lattice: Callable[[], PieceLattice], chun
     states = matrices.groupBy("document").applyInArrow(_scan, "document long, number int, enter long, leave long")
     parts = map_batches(chunks.join(states, place), backtrace, "document long, number int, ids array<int>")
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("number", "ids")))["ids"])
-    ids = unused_name()
+    ids = unused_name("ids", docs)
     joined = docs.join(parts.groupBy(F.col("document").alias(key)).agg(in_order.alias(ids)), key)
     return joined.withColumn("token_ids", F.col(ids)).drop(key, ids)
 

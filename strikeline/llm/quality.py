@@ -11,8 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strikeline.cluster import unused_name
 from strikeline.llm import arrays
-from strikeline.llm.tasks import Columns, on_texts, unused_name, valid_text, with_fields
+from strikeline.llm.tasks import Columns, on_texts, valid_text, with_fields
 
 _REPORT = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     base_failed boolean, kept boolean, n_navigation_lines long, n_boilerplate_lines long, n_punctuation_lines long,
@@ -75,7 +76,7 @@ def judge_quality(docs: DataFrame, rules: LineRules = LineRules(), with_text: bo
 
 def clean_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with the same columns and their failing lines removed from ``text``."""
-    name = unused_name()
+    name = unused_name("verdict", docs)
     verdict = on_texts(partial(_judge, rules=rules), "kept boolean, clean_text string", valid_text())
     kept = docs.withColumn(name, verdict).where(F.col(name)["kept"])
     return kept.withColumn("text", F.col(name)["clean_text"]).drop(name)

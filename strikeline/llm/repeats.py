@@ -18,14 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strikeline.cluster import join_totals, shared_folder
+from strikeline.cluster import join_totals, shared_folder, unused_name
 from strikeline.llm import arrays
 from strikeline.llm.disk_queue import Workspace
 from strikeline.llm.expressions import bind, merge_runs
 from strikeline.llm.induced_sort import sorted_suffixes
 from strikeline.llm.minimizers import anchor_segments
 from strikeline.llm.staging import mounted_path, qualified, row_key, shuffle_partitions, stage
-from strikeline.llm.tasks import Columns, map_batches, unused_name
+from strikeline.llm.tasks import Columns, map_batches
 
 _KEY = "struct<scope: long, content: long>"
 # An anchor with up to so many hits goes to the shard of a stretch of text that holds it, as its neighbours do, so a
@@ -70,7 +70,7 @@ def find_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch(), column:
     texts = docs.select(row_key().alias("key"), _utf8().alias("data"))
     n = search.min_bytes
     starts = _repeated_starts(texts, search, sorted({max(n // 4, 1), n - n // 16, n}))
-    key, found = unused_name(), unused_name()
+    key, found = unused_name("key", docs), unused_name("found", docs)
     spans = _merged_spans(starts, n).toDF(key, found)
     joined = docs.withColumn(key, row_key()).join(spans, key, "left")
     return joined.withColumn(column, F.coalesce(found, F.array())).drop(key, found)
@@ -81,7 +81,7 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
 
     A character that a span covers in part goes altogether, so the text stays valid UTF-8. Null stays null.
     """
-    spans = unused_name()
+    spans = unused_name("spans", docs)
     remainder = kept_bytes(F.col(spans), whole_characters=True).cast("string")
     text = F.when(F.size(spans) > 0, remainder).otherwise(F.col("text"))
     return find_repeats(docs, search, spans).withColumn("text", text).drop(spans)

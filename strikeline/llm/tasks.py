@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pickle
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 from typing import Any, TypeVar
 
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from strikeline.cluster import unused_name
 from strikeline.llm.arrays import flat_bytes, portions
 
 T = TypeVar("T")
@@ -50,7 +50,7 @@ def on_texts(kernel: Callable[[pa.Array], Columns], ddl: str, text: Column, port
 
 def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any of the same name."""
-    name = unused_name()
+    name = unused_name("fields", df)
     df = df.withColumn(name, struct)
     return df.withColumns({field: F.col(name)[field] for field in df.schema[name].dataType.names}).drop(name)
 
@@ -61,11 +61,6 @@ def map_batches(df: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterat
     return df.mapInArrow(lambda batches: (as_batch(columns, schema) for columns in task(batches)), ddl)
 
 
-def unused_name() -> str:
-    """A name for a helper column that no caller's table has."""
-    return f"_{uuid.uuid4().hex}"
-
-
 def per_worker(spark: SparkSession, model: T) -> Callable[[], T]:
     """Ship a model of bounded size once. A Python worker keeps its copy, and what that caches, from task to task."""
     shipped = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(model)})
