@@ -9,8 +9,6 @@ import numpy as np
 from strikeline.llm.arrays import GOLDEN, run_starts
 
 _BLOCK = 1 << 16
-# A text that repeats itself has one anchor throughout. Cutting it this often keeps its segments short, and alike.
-_MAX_PERIODIC_WINDOWS = 1024
 
 
 def anchor_segments(data: np.ndarray, offsets: np.ndarray, window: int, k: int) -> Iterator[dict[str, np.ndarray]]:
@@ -45,7 +43,8 @@ def anchor_segments(data: np.ndarray, offsets: np.ndarray, window: int, k: int)
         text, anchor = text[whole], hashes[least[start[whole]] & ((np.uint64(1) << place_bits) - np.uint64(1))]
         first, last = origin + start[whole] - offsets[text], origin + stop[whole] - 1 - offsets[text]
 
-        opens = np.flatnonzero(run_starts(text) | run_starts(anchor) | run_starts(first // _MAX_PERIODIC_WINDOWS))
+        # A text that repeats itself has one anchor throughout. It is cut as often as any other, into pieces all alike.
+        opens = np.flatnonzero(run_starts(text) | run_starts(anchor) | run_starts(first // (window - k + 1)))
         hits = np.diff(opens, append=len(text))
         yield {
             "text": text[opens],

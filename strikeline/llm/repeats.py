@@ -2,8 +2,8 @@
 
 Shards are chosen by content, so that all occurrences of a string meet in the same one and none is compared with
 another. Each window of ``min_bytes`` has an anchor that depends on its bytes alone. A window whose anchor is unique in
-the corpus cannot repeat. The others travel as passages to their anchor's shard, where neighbours in the suffix array
-reveal which of them do repeat.
+the corpus cannot repeat. The others travel as passages, by a route that their anchor decides, to a shard where
+neighbours in the suffix array reveal which of them do repeat.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strikeline.cluster import join_totals, shared_folder, unused_name
+from strikeline.cluster import broadcast_if_small, join_totals, shared_folder, unused_name
 from strikeline.llm import arrays
 from strikeline.llm.disk_queue import Workspace
 from strikeline.llm.expressions import bind, merge_runs
@@ -28,11 +28,11 @@ from strikeline.llm.staging import mounted_path, qualified, row_key, shuffle_par
 from strikeline.llm.tasks import Columns, map_batches
 
 _KEY = "struct<scope: long, content: long>"
-# An anchor with up to so many hits goes to the shard of a stretch of text that holds it, as its neighbours do, so a
-# copied stretch travels in one piece. More frequent anchors are dealt out one by one.
+# An anchor with up to so many hits takes the route of a stretch of text that holds it, as its neighbours do, so a
+# copied stretch travels in one piece. A more frequent anchor has a route of its own.
 _FEW_HITS = 64
 _STRETCH_BITS = 13
-_MIN_HOT_SEGMENTS = 256
+_MIN_HOT_PASSAGES = 256
 _MIN_SHARD_BYTES = 1 << 18
 _END, _SEPARATOR, _FIRST_BYTE = 0, 1, 2
 
@@ -41,15 +41,15 @@ _END, _SEPARATOR, _FIRST_BYTE = 0, 1, 2
 class RepeatSearch:
     """What counts as a repeat, and how the work is divided. Only ``min_bytes`` affects the result.
 
-    A task sorts about ``shard_bytes`` at most. An anchor with more than a task's fair share of segments, or more than
-    ``max_anchor_segments``, is split up. Any array or queue that outgrows ``spill_bytes`` moves to ``spill_dir``, a
+    A task sorts about ``shard_bytes`` at most. A route with more than a task's fair share of passages, or more than
+    ``max_route_passages``, is split up. Any array or queue that outgrows ``spill_bytes`` moves to ``spill_dir``, a
     mounted folder. That defaults to the shared folder; if this is no mounted one, tasks sort in memory, which takes
     about 25 times their shard.
     """
 
     min_bytes: int = 400
     shard_bytes: int = 16 << 20
-    max_anchor_segments: int = 20_000
+    max_route_passages: int = 20_000
     spill_bytes: int = 8 << 20
     spill_dir: str | None = None
 
@@ -115,44 +115,43 @@ def _utf8() -> Column:
 def _repeated_starts(texts: DataFrame, search: RepeatSearch, anchor_lengths: Sequence[int]) -> DataFrame:
     """For rows of ``key`` and ``data``, the runs ``first`` to ``last`` of offsets at which a repeated window starts.
 
-    The passages of an anchor that would overload its shard are searched again as texts of their own, under the next
-    longer anchors. The longest is the window itself, under which such passages are copies and collapse into one.
+    Copies of a passage collapse into one. If a route would still overload its shard, its passages are searched again as
+    texts of their own, under the next longer anchors. The longest is the window itself; a route then holds only pieces
+    of one short text, of which there are few however often they occur.
     """
     spark, (anchor_length, *longer) = texts.sparkSession, anchor_lengths
-    cut = partial(_cut, window=search.min_bytes, k=anchor_length)
-    segments = stage(map_batches(texts, cut, f"key {_KEY}, anchor long, first int, last int, hits int"), "segments")
-    anchors = segments.groupBy("anchor").agg(
-        F.sum("hits").alias("n_hits"),
-        F.count("*").alias("n_segments"),
-        F.sum(F.col("last") - F.col("first") + search.min_bytes).alias("n_bytes"),
-        F.min(F.xxhash64("key", F.shiftright("first", _STRETCH_BITS))).alias("stretch"),
-    )
-    anchors = stage(anchors.where(F.col("n_hits") > 1), "anchors")
-    totals = anchors.agg(F.sum("n_bytes"), F.sum("n_segments"), F.max("n_segments")).first()
-    n_bytes, n_segments, most_segments = (total or 0 for total in totals)
-    fair_share = max(_MIN_HOT_SEGMENTS, n_segments // shuffle_partitions(spark))
-    hot_above = min(fair_share, search.max_anchor_segments) if longer else most_segments
+    occurrences = stage(_passages(texts, search.min_bytes, anchor_length), "passages")
+    routes = occurrences.select("passage", "n_bytes").distinct().groupBy(F.col("passage.scope").alias("route"))
+    routes = stage(routes.agg(F.count("*").alias("n_passages"), F.sum("n_bytes").alias("n_bytes")), "routes")
+    totals = routes.agg(F.sum("n_bytes"), F.sum("n_passages"), F.max("n_passages")).first()
+    n_bytes, n_passages, busiest = (total or 0 for total in totals)
+    hot_above = min(max(_MIN_HOT_PASSAGES, n_passages // shuffle_partitions(spark)), search.max_route_passages)
+
+    passages = occurrences.groupBy(F.col("passage").alias("key"), "data").agg((F.count("*") > 1).alias("copied"))
+    if longer and busiest > hot_above:
+        hot_routes = broadcast_if_small(routes.where(F.col("n_passages") > hot_above), n_passages // hot_above)
+        on_hot_route = F.col("key.scope") == F.col("route")
+        hot, cold = (passages.join(hot_routes, on_hot_route, how) for how in ("left_semi", "left_anti"))
+        # Two copies of a passage say as much as any number.
+        copies = F.explode(F.array_repeat("data", 1 + F.col("copied").cast("int")))
+        deeper = _repeated_starts(stage(hot.select("key", copies.alias("data")), "hot-passages"), search, longer)
+        runs = _merged_spans(deeper, 1).select("key", F.inline("spans")).select("key", "start", F.col("stop") - 1)
+        found = _search_shards(cold, n_bytes, search).union(runs)
+    else:
+        found = _search_shards(passages, n_bytes, search)
 
-    occurrences = stage(_passages(texts, segments.join(anchors, "anchor"), search.min_bytes, hot_above), "passages")
+    located = occurrences.select("key", "passage", "offset").join(found.withColumnRenamed("key", "passage"), "passage")
+    return located.select("key", *((F.col("offset") + F.col(end)).alias(end) for end in ("first", "last")))
 
-    def distinct_passages(hot: bool) -> DataFrame:
-        chosen = occurrences.where(F.col("hot") == hot)
-        return chosen.groupBy(F.col("passage").alias("key"), "data").agg((F.count("*") > 1).alias("copied"))
 
+def _search_shards(passages: DataFrame, n_bytes: int, search: RepeatSearch) -> DataFrame:
+    """Deal passages into shards by their route, and sort the suffixes of each shard in a task."""
+    spark = passages.sparkSession
     busy = min(shuffle_partitions(spark), math.ceil(n_bytes / _MIN_SHARD_BYTES))
-    shards = distinct_passages(False).repartition(max(busy, math.ceil(n_bytes / search.shard_bytes), 1), "key.scope")
+    shards = passages.repartition(max(busy, math.ceil(n_bytes / search.shard_bytes), 1), "key.scope")
     workspace = Workspace(search.spill_dir or mounted_path(qualified(spark, shared_folder(spark))), search.spill_bytes)
     sort_shard = partial(_search_shard, window=search.min_bytes, workspace=workspace)
-    found = map_batches(shards, sort_shard, f"key {_KEY}, first int, last int")
-    if most_segments > hot_above:
-        # Two copies of a passage say as much as any number.
-        copies = F.explode(F.array_repeat("data", 1 + F.col("copied").cast("int")))
-        hot = stage(distinct_passages(True).select("key", copies.alias("data")), "hot-passages")
-        runs = _merged_spans(_repeated_starts(hot, search, longer), 1).select("key", F.inline("spans"))
-        found = found.union(runs.select("key", "start", F.col("stop") - 1))
-
-    located = occurrences.select("key", "passage", "offset").join(found.withColumnRenamed("key", "passage"), "passage")
-    return located.select("key", *((F.col("offset") + F.col(end)).alias(end) for end in ("first", "last")))
+    return map_batches(shards, sort_shard, f"key {_KEY}, first int, last int")
 
 
 def _merged_spans(starts: DataFrame, length: int) -> DataFrame:
@@ -166,26 +165,35 @@ def _merged_spans(starts: DataFrame, length: int) -> DataFrame:
     return stage(starts.groupBy("key").agg(merged.alias("spans")), "repeat-spans")
 
 
-def _passages(texts: DataFrame, segments: DataFrame, window: int, hot_above: int) -> DataFrame:
-    """The bytes of the segments, joined up where neighbours take the same route. Copies share a ``passage`` key."""
-    hot = F.col("n_segments") > hot_above
-    alone = hot | (F.col("n_hits") > _FEW_HITS)
+def _passages(texts: DataFrame, window: int, k: int) -> DataFrame:
+    """The bytes of all windows whose anchor is not unique, joined up where neighbours take the same route.
+
+    The ``passage`` key holds the route as its scope, and is the same for copies.
+    """
+    cut = map_batches(
+        texts, partial(_cut, window=window, k=k), f"key {_KEY}, anchor long, first int, last int, hits int"
+    )
+    segments = stage(cut, "segments")
+    anchors = segments.groupBy("anchor").agg(
+        F.sum("hits").alias("n_hits"), F.min(F.xxhash64("key", F.shiftright("first", _STRETCH_BITS))).alias("stretch")
+    )
+    candidates = join_totals(segments, anchors.where(F.col("n_hits") > 1), ["anchor"])
+    alone = (F.col("n_hits") > _FEW_HITS) & F.lit(k < window)
     route = F.when(alone, F.col("anchor")).otherwise(F.col("stretch"))
-    segment = F.struct("first", "last", route.alias("route"), alone.alias("alone"), hot.alias("hot"))
 
     def continues(before: Column, after: Column) -> Column:
         return ~after["alone"] & (after["route"] == before["route"]) & (after["first"] == before["last"] + 1)
 
     def extract(piece: Column) -> Column:
         data = F.substring("data", piece["first"] + 1, piece["last"] - piece["first"] + window)
-        fields = {"offset": piece["first"], "route": piece["route"], "hot": piece["hot"], "data": data}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
+        return F.struct(piece["first"].alias("offset"), piece["route"].alias("route"), data.alias("data"))
 
-    in_order = F.sort_array(F.collect_set(segment))
+    in_order = F.sort_array(F.collect_set(F.struct("first", "last", route.alias("route"), alone.alias("alone"))))
     pieces = merge_runs(in_order, continues, lambda first, last: first.withField("last", last["last"]))
-    wanted = segments.groupBy("key").agg(pieces.alias("pieces"))
+    wanted = candidates.groupBy("key").agg(pieces.alias("pieces"))
     extracted = join_totals(texts, wanted, ["key"]).select("key", F.inline(F.transform("pieces", extract)))
-    return extracted.select("key", "offset", "hot", row_key("route", "data").alias("passage"), "data")
+    passage, n_bytes = row_key("route", "data").alias("passage"), F.length("data").alias("n_bytes")
+    return extracted.select("key", "offset", passage, n_bytes, "data")
 
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int, k: int) -> Iterator[Columns]:

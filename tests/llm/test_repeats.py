@@ -89,7 +89,7 @@ def test_a_passage_in_most_documents_is_split_up_without_changing_the_result(spa
     passage, base = prose(12, "everywhere"), prose(40, "base")
     texts = [f"{prose(9, n)} {passage} {prose(9, -n)}" for n in range(1, 60)] + [base] * 30
     rows = list(enumerate([*texts, *(edited(base, 2, n) for n in range(40)), *("=" * n for n in range(38, 70))]))
-    hot_above_ten = RepeatSearch(min_bytes=48, max_anchor_segments=10)
+    hot_above_ten = RepeatSearch(min_bytes=48, max_route_passages=10)
     assert in_any_order(found(documents(spark, rows), hot_above_ten)) == in_any_order(brute_force(rows, 48))
 
 
