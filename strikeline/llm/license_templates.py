@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+PROPRIETARY = "proprietary"
+
 
 class License(NamedTuple):
     """An SPDX identifier, its family, the names that it goes by, and paragraphs of its own text or notice."""
@@ -89,6 +91,7 @@ LICENSES = (
     ),
     _gnu("gpl", "GNU General Public License", "2.0"),
     _gnu("gpl", "GNU General Public License", "3.0"),
+    _gnu("lgpl", "GNU Library General Public License", "2.0"),
     _gnu("lgpl", "GNU Lesser General Public License", "2.1"),
     _gnu("lgpl", "GNU Lesser General Public License", "3.0"),
     _gnu("agpl", "GNU Affero General Public License", "3.0"),
@@ -101,6 +104,7 @@ LICENSES = (
             "Documentation License",
         ),
     ),
+    License("MPL-1.1", "mpl", ("Mozilla Public License Version 1.1", "MPL 1.1")),
     License(
         "MPL-2.0",
         "mpl",
@@ -125,7 +129,7 @@ LICENSES = (
         "CC0-1.0",
         "public-domain",
         ("CC0 1.0", "Creative Commons Zero Public Domain Dedication"),
-        ("has waived all copyright and related or neighboring rights to this work.",),
+        ("CC0 1.0 Universal", "has waived all copyright and related or neighboring rights to this work."),
     ),
     License(
         "Unlicense",
@@ -141,7 +145,7 @@ LICENSES = (
     ),
     License(
         "LicenseRef-Proprietary",
-        "proprietary",
+        PROPRIETARY,
         (),
         (
             "All rights reserved.",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strikeline.llm import arrays
 from strikeline.llm.license_features import NgramSpace, split_paragraphs
-from strikeline.llm.license_templates import GRANTS, LICENSES, MERE_MENTIONS, OTHER_LICENSES, License
+from strikeline.llm.license_templates import GRANTS, LICENSES, MERE_MENTIONS, OTHER_LICENSES, PROPRIETARY, License
 from strikeline.llm.sampling import sample_texts
 from strikeline.llm.tasks import Columns, on_texts, per_worker, valid_text, with_fields
 
@@ -24,7 +25,8 @@ UNKNOWN = "unknown"
 
 _FINDING = """start int, stop int, family string, probability double, spdx_id string, similarity double,
     confirmed boolean"""
-_SCAN = f"n_paragraphs long, unknown_probability double, findings array<struct<{_FINDING}>>"
+_SCAN = f"""license_family string, license_id string, license_probability double, license_families array<string>,
+    n_paragraphs long, findings array<struct<{_FINDING}>>"""
 # Sampled paragraphs that might be notices are not taught as ordinary text.
 _NOTICE_CUES = (
     "licen", "copyright", "rights", "public domain", "permission", "redistribut", "spdx", "under the", "cc by"
@@ -34,6 +36,18 @@ _MAX_BACKGROUND_PARAGRAPHS = 2000
 _CALIBRATION_SHARE = 0.25
 
 
+class Finding(NamedTuple):
+    """A paragraph that the classifier takes for a notice."""
+
+    start: int
+    stop: int
+    family: str
+    probability: float
+    spdx_id: str
+    similarity: float
+    confirmed: bool
+
+
 class LicenseModel(NamedTuple):
     """A calibrated multinomial logistic regression over n-grams, and the templates that confirm it.
 
@@ -96,27 +110,14 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float =
     ``similarity`` is the weighted share that it holds of the nearest template of that family, which also gives the
     ``spdx_id``. It is ``confirmed`` from ``min_similarity`` on.
 
-    ``license_families`` lists the confirmed families. ``license_family``, ``license_id`` and ``license_probability``
-    describe the likeliest confirmed finding, the last one on a tie; a grant outranks a mere reservation of rights.
-    With none, the family is ``unknown``, with the probability that even the most suspicious paragraph is. So it is
-    for null and empty texts. Rows are scanned alone and whole. Result columns replace their namesakes.
+    ``license_families`` lists the confirmed families. ``license_family`` is the one with the most support, which is the
+    sum of probability times similarity; a grant outranks a mere reservation of rights. ``license_id`` and
+    ``license_probability`` are those of its closest finding, the last on a tie. With none confirmed the family is
+    ``unknown``, with the probability that even the most suspicious paragraph is; so it is for null and empty texts.
+    Rows are scanned alone and whole. Result columns replace their namesakes.
     """
     shipped = per_worker(docs.sparkSession, model)
-    scanned = with_fields(docs, on_texts(lambda texts: _scan(texts, shipped(), min_similarity), _SCAN, valid_text()))
-    confirmed = F.filter("findings", lambda finding: finding["confirmed"])
-
-    def ranked(finding):
-        return F.struct(finding["family"] != "proprietary", finding["probability"], finding.alias("finding"))
-
-    best = F.array_max(F.transform(confirmed, ranked))["finding"]
-    return scanned.withColumns(
-        {
-            "license_family": F.coalesce(best["family"], F.lit(UNKNOWN)),
-            "license_id": best["spdx_id"],
-            "license_probability": F.coalesce(best["probability"], "unknown_probability"),
-            "license_families": F.sort_array(F.array_distinct(confirmed["family"])),
-        }
-    )
+    return with_fields(docs, on_texts(lambda texts: _scan(texts, shipped(), min_similarity), _SCAN, valid_text()))
 
 
 def _templates(license: License) -> Iterator[str]:
@@ -194,17 +195,20 @@ def _scan(texts: pa.Array, model: LicenseModel, min_similarity: float) -> Column
         held = model.evidence[features[offsets[at] : offsets[at + 1]]].sum(axis=0)
         similarity = np.where(model.template_family == label, np.round(held / template_weight, 4), -1)
         nearest = np.lexsort([held, similarity])[-1]
-        findings[text_of[at]].append(
-            {
-                "start": start,
-                "stop": start + paragraphs.texts[at].as_buffer().size,
-                "family": model.families[label],
-                "probability": probabilities[at, label],
-                "spdx_id": model.template_spdx_id[nearest],
-                "similarity": float(similarity[nearest]),
-                "confirmed": bool(similarity[nearest] >= min_similarity),
-            }
-        )
-    return {
-        "n_paragraphs": np.diff(paragraphs.offsets), "unknown_probability": unknown_probability, "findings": findings
-    }
+        stop, closeness = start + paragraphs.texts[at].as_buffer().size, float(similarity[nearest])
+        named = (model.families[label], probabilities[at, label], model.template_spdx_id[nearest])
+        findings[text_of[at]].append(Finding(start, stop, *named, closeness, closeness >= min_similarity))
+
+    verdicts = zip(*map(_verdict, findings, unknown_probability))
+    names = ("license_family", "license_id", "license_probability", "license_families")
+    return {**dict(zip(names, verdicts)), "n_paragraphs": np.diff(paragraphs.offsets), "findings": findings}
+
+
+def _verdict(findings: list[Finding], unknown_probability: float) -> tuple[str, str | None, float, list[str]]:
+    confirmed, support = [finding for finding in findings if finding.confirmed], Counter()
+    if not confirmed:
+        return UNKNOWN, None, unknown_probability, []
+    for finding in confirmed:
+        support[finding.family] += finding.probability * finding.similarity
+    best = max(confirmed, key=lambda f: (f.family != PROPRIETARY, support[f.family], f.similarity, f.start))
+    return best.family, best.spdx_id, best.probability, sorted(support)
