@@ -69,8 +69,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in a mix that holds large sources back to the square root of their size."""
-    docs = read_documents(spark, data_dir).select("doc_id", "source", "text")
-    return schedule_mix(docs, tempered_weights(docs)).drop("text")
+    docs = read_documents(spark, data_dir).select("doc_id", "source", F.xxhash64("text").alias("digest"))
+    return schedule_mix(docs, tempered_weights(docs), shuffle_by=("doc_id", "digest")).drop("digest")
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
