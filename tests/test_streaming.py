@@ -175,11 +175,12 @@ def test_a_stop_between_the_status_and_its_seen_ids_counts_no_document_twice(spa
 
 
 def test_a_refresh_neither_reads_nor_rewrites_the_old_sessions_of_other_buckets(spark, small_dir, tmp_path, set_conf):
-    """Downloads of daily bars reach back to the first session, but only for a few symbols."""
+    """The history holds the last hour of the liquid symbols. One symbol's daily downloads reach back to its start."""
     bars, vol_index, _ = Market.read(spark, small_dir)
-    bars = bars.where("hour(ts) = 15")
+    liquid = bars.groupBy("symbol").count().where("count > 3000")
+    bars = bars.where("hour(ts) = 15").join(liquid, "symbol", "left_semi")
     history, store = BarHistory(spark, str(tmp_path)), FeatureStore(str(tmp_path), vol_index)
-    set_conf(BUCKET_ROWS, 30)
+    set_conf(BUCKET_ROWS, 15)
     history.seed(bars)
     store.build(bars)
     set_conf(BUCKET_ROWS, 10_000)
@@ -187,12 +188,12 @@ def test_a_refresh_neither_reads_nor_rewrites_the_old_sessions_of_other_buckets(
     history.merge(downloads)
     expected = build_features(history.bars(), vol_index).toArrow()
 
-    reaching_back = {row.symbol for row in downloads.where("ts < '2025-11-01'").collect()}
-    assert reaching_back
+    reaching_back = downloads.where("ts < '2025-11-01'")
+    assert not reaching_back.where("ts < '2025-09-04'").isEmpty()
 
     def old_files_of_other_buckets(stored: KeyedTable) -> set[Path]:
         bucket = F.pmod(F.xxhash64("symbol"), F.lit(stored.recover())).cast("string")
-        busy = {row[0] for row in downloads.where(F.col("symbol").isin(*reaching_back)).select(bucket).collect()}
+        busy = {row[0] for row in reaching_back.select(bucket).collect()}
         old = (file for file in rows_by_file(stored.path) if file.parent.name < "session=2025-10-01")
         return {file for file in old if file.name.partition("-")[0] not in busy}
 
