@@ -1,13 +1,14 @@
 """Classes of near-duplicate documents: ProbMinHash banding proposes, exact probability Jaccard decides.
 
-Two texts are linked if they share a bucket and reach the threshold, and classes are the connected components. They are
-found without listing the pairs of any bucket:
+Two texts are linked if they reach the threshold, and classes are the connected components. Every link between texts
+that share a bucket counts, yet the pairs of a bucket are never listed:
 
 1. Exact copies collapse into one node.
-2. Every member of a bucket is compared with its leader. That connects most groups, however large, in linear work.
-3. Where a bucket still holds several classes, texts are ruled out that share too little weight with all other classes
-   together. This clears the buckets that form around a common passage.
-4. What remains outside a bucket's largest class is compared with the rest of the bucket, in tiles of bounded size.
+2. The least node of a bucket leads it, and is compared with each of its followers, once for all their buckets. That
+   connects most groups, however large, in linear work.
+3. Where a leader's followers still form several classes, texts are ruled out that share too little weight with all
+   other classes together. This clears the crowds that gather around a common passage.
+4. What remains outside a crowd's largest class is compared with the rest of the crowd, in tiles of bounded size.
 """
 
 from __future__ import annotations
@@ -85,14 +86,15 @@ def _classes(docs: DataFrame, search: NearSearch) -> DataFrame:
     )
     nodes = stage(nodes.withColumn("node", F.col("first.row")), "distinct-texts")
 
-    members = _shared_buckets(nodes)
-    wanted = nodes.join(members.select("node").distinct(), "node").select("node", "first.key")
+    followers = _followers(nodes)
+    candidates = followers.select(F.explode(F.array("leader", "node")).alias("node")).distinct()
+    wanted = nodes.join(candidates, "node").select("node", "first.key")
     texts = docs.select(row_key().alias("key"), valid_text().alias("text")).join(wanted, "key")
     texts = stage(texts.select("node", "text").distinct(), "candidate-texts")
 
-    roots = connect(_verify(_leader_tiles(members, search.tile_size), texts, search))
+    roots = connect(_verify(_leader_tiles(followers, search.tile_size), texts, search))
     nodes = with_root(nodes.drop("buckets", "load"), roots)
-    unsettled = _unsettled(with_root(members.where("n_members > 2 AND node != leader"), roots))
+    unsettled = _unsettled(with_root(followers.where("has_company"), roots))
     if not unsettled.isEmpty():
         unsettled = _unsettled(unsettled.join(_contenders(unsettled, texts, search), "node"))
     if not unsettled.isEmpty():
@@ -114,32 +116,35 @@ def _sign(texts: pa.Array, search: NearSearch) -> Columns:
     return {"buckets": arrays.as_lists(keys.ravel(), np.arange(len(texts) + 1) * search.n_bands)}
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` of each ``bucket`` with several, and that bucket's ``leader`` and size."""
+def _followers(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` with each ``leader`` of its buckets, their greatest load, and whether one of them holds a third."""
     members = nodes.select(F.explode("buckets").alias("bucket"), "node", "load")
     buckets = members.groupBy("bucket").agg(
         F.min("node").alias("leader"), F.count("*").alias("n_members"), F.sum("load").alias("bucket_load")
     )
-    return stage(join_totals(members, buckets.where("n_members > 1"), ["bucket"]), "bucket-members")
+    led = join_totals(members, buckets.where("n_members > 1"), ["bucket"]).where("node != leader")
+    pairs = led.groupBy("leader", "node", "load").agg(
+        F.max("bucket_load").alias("bucket_load"), (F.max("n_members") > 2).alias("has_company")
+    )
+    return stage(pairs, "followers")
 
 
-def _leader_tiles(members: DataFrame, tile_size: int) -> DataFrame:
-    """Each leader with the distinct members of its buckets. A large bucket is dealt out over many tiles."""
-    pairs = members.where("node != leader").groupBy("leader", "node").agg(F.max("bucket_load").alias("load"))
-    n_parts = F.ceil(F.col("load") / tile_size)
-    pairs = pairs.withColumn("tile", F.xxhash64("leader", n_parts, _part(n_parts)))
+def _leader_tiles(followers: DataFrame, tile_size: int) -> DataFrame:
+    """Tiles of a leader and its followers. Those of a large bucket are dealt out over many."""
+    n_parts = F.ceil(F.col("bucket_load") / tile_size)
+    pairs = followers.withColumn("tile", F.xxhash64("leader", n_parts, _part(n_parts)))
     seats = pairs.select("tile", F.posexplode(F.array("leader", "node")).alias("seat", "node")).distinct()
     return seats.select("tile", "node", F.col("node").alias("root"), (F.col("seat") == 0).alias("probe"))
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of buckets with several classes, with each bucket's ``main`` class and the load outside that."""
-    members = members.select("bucket", "node", "root", "load")
-    classes = members.groupBy("bucket", "root").agg(F.sum("load").alias("load"))
-    buckets = classes.groupBy("bucket").agg(
+def _unsettled(followers: DataFrame) -> DataFrame:
+    """The crowds of one leader's followers that hold several classes, with the ``main`` one and the load outside it."""
+    members = followers.select("leader", "node", "root", "load")
+    classes = members.groupBy("leader", "root").agg(F.sum("load").alias("load"))
+    crowds = classes.groupBy("leader").agg(
         F.max(F.struct("load", "root")).alias("main"), (F.sum("load") - F.max("load")).alias("outside_load")
     )
-    return stage(join_totals(members, buckets.where("outside_load > 0"), ["bucket"]), "unsettled")
+    return stage(join_totals(members, crowds.where("outside_load > 0"), ["leader"]), "unsettled")
 
 
 def _contenders(members: DataFrame, texts: DataFrame, search: NearSearch) -> DataFrame:
@@ -160,13 +165,13 @@ def _contenders(members: DataFrame, texts: DataFrame, search: NearSearch) -> Dat
 
 
 def _cross_tiles(members: DataFrame, tile_size: int) -> DataFrame:
-    """Tiles in which each block of texts outside a bucket's main class meets itself and every later block."""
+    """Tiles in which each block of texts outside a crowd's main class meets itself and every later block."""
     n_outside, n_main = F.ceil(F.col("outside_load") / tile_size), F.ceil(F.col("main.load") / tile_size)
     outside = F.col("root") != F.col("main.root")
     block = F.when(outside, _part(n_outside)).otherwise(n_outside + _part(n_main))
     last_partner = F.when(outside, n_outside + n_main).otherwise(n_outside) - 1
     seats = members.withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
-    tile = F.xxhash64("bucket", F.least(block, "partner"), F.greatest(block, "partner"))
+    tile = F.xxhash64("leader", F.least(block, "partner"), F.greatest(block, "partner"))
     return seats.select(tile.alias("tile"), "node", "root", (block <= F.col("partner")).alias("probe"))
 
 
