@@ -23,8 +23,8 @@ from strikeline.llm.tasks import Columns, on_texts, per_worker, valid_text, with
 
 UNDETERMINED = "und"
 
-# Texts are parsed in lanes of this many bytes side by side. A phrase ends with its lane, in every language alike.
-_LANE_BYTES = 512
+# Texts are parsed in lanes side by side, each from the state that a run-up suggests. Neither size affects the result.
+_LANE_BYTES, _RUN_UP_BYTES = 512, 64
 _MAX_REFERENCE_BYTES = 1 << 20
 _SPACE = ord(" ")
 # Digits, ASCII punctuation and control characters say little about a language, and become spaces.
@@ -153,28 +153,60 @@ def pack_transitions(moves: list[dict[int, int]]) -> tuple[int, np.ndarray]:
 
 
 def count_phrases(data: np.ndarray, offsets: np.ndarray, models: Sequence[LanguageModel]) -> np.ndarray:
-    """The phrases of each text (rows) under each model (columns). A byte that a reference lacks is a phrase."""
+    """The phrases of each text (rows) under each model (columns). A byte that a reference lacks is a phrase.
+
+    Greedy parses that start at different places soon fall into step, so the end of the lane before nearly always
+    reveals the state in which a lane is entered. The few lanes that were guessed wrongly are parsed again in order.
+    """
     lengths = np.diff(offsets)
     lane_offsets = arrays.offsets_of(-(-lengths // _LANE_BYTES))
     padded = np.zeros(lane_offsets[-1] * _LANE_BYTES, np.uint8)
     for lane, start, length in zip(lane_offsets.tolist(), offsets.tolist(), lengths.tolist()):
         padded[lane * _LANE_BYTES : lane * _LANE_BYTES + length] = data[start : start + length]
-    steps = np.ascontiguousarray(padded.reshape(-1, _LANE_BYTES).T[: lengths.max()])
+    lanes = padded.reshape(-1, _LANE_BYTES)
+    steps = np.ascontiguousarray(lanes.T[: lengths.max()])
+    continues = np.ones(len(lanes) + 1, bool)
+    continues[lane_offsets] = False
 
     phrases = np.empty((len(lengths), len(models)), np.int64)
     for column, model in enumerate(models):
-        from_root = model.cells[model.root : model.root + 256]
-        restart = np.where(from_root & 0xFF == np.arange(256), from_root, 0)
-        state, extended = np.zeros(steps.shape[1], np.uint32), np.zeros(steps.shape[1], np.int16)
-        for byte in steps:
-            cell = model.cells.take(state + byte)
-            extends = cell.astype(np.uint8) == byte
-            extended += extends
-            state = (cell * extends + restart.take(byte) * ~extends) >> 8
+        guessed, _ = _parse_lanes(model, steps[-_RUN_UP_BYTES:], np.zeros(len(lanes), np.uint32))
+        entered = np.roll(guessed, 1) * continues[:-1]
+        left, extended = _parse_lanes(model, steps, entered)
+        for lane in np.flatnonzero(continues[:-1] & (entered != np.roll(left, 1))).tolist():
+            while continues[lane] and entered[lane] != left[lane - 1]:
+                entered[lane] = left[lane - 1]
+                left[lane], extended[lane] = _parse_lane(model, lanes[lane].tobytes(), int(entered[lane]))
+                lane += 1
         phrases[:, column] = lengths - arrays.piece_sums(extended, lane_offsets)
     return phrases
 
 
+def _parse_lanes(model: LanguageModel, steps: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Given a row of bytes per step, each lane's last state and how many of its bytes extended a phrase."""
+    from_root = model.cells[model.root : model.root + 256]
+    restart = np.where(from_root & 0xFF == np.arange(256), from_root, 0)
+    extended = np.zeros(len(state), np.int16)
+    for byte in steps:
+        cell = model.cells.take(state + byte)
+        extends = cell.astype(np.uint8) == byte
+        extended += extends
+        state = (cell * extends + restart.take(byte) * ~extends) >> 8
+    return state, extended
+
+
+def _parse_lane(model: LanguageModel, lane: bytes, state: int) -> tuple[int, int]:
+    """``_parse_lanes`` for a single lane, where arrays would cost more than they save."""
+    cells, root, extended = model.cells.data, model.root, 0
+    for byte in lane:
+        if (cell := cells[state + byte]) & 0xFF == byte:
+            extended += 1
+        elif (cell := cells[root + byte]) & 0xFF != byte:
+            cell = 0
+        state = cell >> 8
+    return state, extended
+
+
 def _identify(texts: pa.Array, models: list[LanguageModel]) -> Columns:
     if not models:
         n = len(texts)

@@ -34,6 +34,24 @@ def test_phrases_are_the_longest_matches(reference, texts):
     assert count_phrases(*flat_bytes(pa.array(texts)), [model])[:, 0].tolist() == [greedy(t.encode()) for t in texts]
 
 
+def test_phrases_run_on_through_long_texts():
+    """A copy of the reference is one long phrase, and parses of a run of one letter never fall into step."""
+    reference = f"{prose(600, 'reference')} zzzzzzz "
+    texts = [prose(3000, 1), reference, "z" * 9000, "z" * 512, "z" * 513, "?", f"{'z' * 2001}{prose(500, 2)}"]
+
+    def greedy(text: bytes) -> int:
+        count, start, known = 0, 0, reference.encode()
+        while start < len(text):
+            stop = start + 1
+            while stop < len(text) and text[start : stop + 1] in known:
+                stop += 1
+            count, start = count + 1, stop
+        return count
+
+    model = LanguageModel("any", len(reference), *pack_transitions(suffix_automaton(reference.encode())))
+    assert count_phrases(*flat_bytes(pa.array(texts)), [model])[:, 0].tolist() == [greedy(t.encode()) for t in texts]
+
+
 def test_unseen_texts_are_identified_from_their_whole_length(spark):
     labelled = [(n, prose(200, n, LANGUAGES[lang]), lang) for n, lang in enumerate(["aa"] * 30 + ["bb", "cc"] * 6)]
     labelled += [*ODD_ROWS, (1, None, "dd"), (2, "1234 !", "ee")]
