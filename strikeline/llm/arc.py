@@ -6,7 +6,6 @@ A record is a header line of fields between spaces, and as many bytes as its las
 
 from __future__ import annotations
 
-import gzip
 import io
 import re
 import zlib
@@ -15,6 +14,7 @@ from contextlib import contextmanager
 from datetime import datetime
 from typing import BinaryIO, NamedTuple
 
+from strikeline.llm.gzip_members import GzipMembers
 from strikeline.llm.staging import open_file
 
 # Crawlers left spaces in URLs and content types, and wrote 12 or 17 digits of time, so those are accepted.
@@ -52,31 +52,36 @@ class ArcReader:
     """Yields the records of a stream one at a time, and afterwards tells what could not be read.
 
     Lines that should be headers but are not, as after a wrongly declared length, are passed over until one is, and are
-    counted in ``n_skipped_bytes``. A last record that falls short is kept as it is. Broken compression ends the file,
-    and is reported in ``error``. Concatenated files may differ in version.
+    counted in ``n_skipped_bytes``. A last record that falls short is kept as it is. A broken gzip member is left out
+    and counted in ``n_broken_members``; ``error`` describes the first. Concatenated files may differ in version.
     """
 
     def __init__(self, stream: BinaryIO):
-        self._stream = stream
-        self.n_skipped_bytes = 0
+        self._stream, self._offset, self._versions = stream, 0, (2, 1)
+        self.n_skipped_bytes = self.n_broken_members = 0
         self.error: str | None = None
 
     def __iter__(self) -> Iterator[ArcRecord]:
-        offset, versions = 0, (2, 1)
-        try:
-            while line := self._stream.readline(_MAX_LINE_BYTES):
-                header = _parse_header(line, (2, 1) if line.startswith(_VERSION_BLOCK) else versions)
-                if header:
-                    record = ArcRecord(offset, *header, self._read(int(header[-1]["length"])))
-                    if record.is_version_block:
-                        versions = ({b"1": 1, b"2": 2}.get(record.block[:1], record.version),)
-                    yield record
-                    offset += len(record.block)
-                elif line.strip():
-                    self.n_skipped_bytes += len(line)
-                offset += len(line)
-        except (EOFError, gzip.BadGzipFile, zlib.error) as error:
-            self.error = str(error)
+        while True:
+            try:
+                yield from self._records()
+                return
+            except zlib.error as error:
+                self.n_broken_members += 1
+                self.error = self.error or str(error)
+
+    def _records(self) -> Iterator[ArcRecord]:
+        while line := self._stream.readline(_MAX_LINE_BYTES):
+            header = _parse_header(line, (2, 1) if line.startswith(_VERSION_BLOCK) else self._versions)
+            if header:
+                record = ArcRecord(self._offset, *header, self._read(int(header[-1]["length"])))
+                if record.is_version_block:
+                    self._versions = ({b"1": 1, b"2": 2}.get(record.block[:1], record.version),)
+                yield record
+                self._offset += len(record.block)
+            elif line.strip():
+                self.n_skipped_bytes += len(line)
+            self._offset += len(line)
 
     def _read(self, length: int) -> bytes:
         """Read in steps, so that an absurd length costs no more memory than the file has bytes."""
@@ -92,7 +97,7 @@ def open_archive(location: str) -> Iterator[BinaryIO]:
     """Stream an archive's uncompressed bytes, whether or not it is made of gzip members."""
     with open_file(location) as file:
         stream = io.BufferedReader(file, _READ_BYTES)
-        yield gzip.GzipFile(fileobj=stream, mode="rb") if stream.peek(2)[:2] == b"\x1f\x8b" else stream
+        yield io.BufferedReader(GzipMembers(stream)) if stream.peek(2)[:2] == b"\x1f\x8b" else stream
 
 
 def _parse_header(line: bytes, versions: tuple[int, ...]) -> tuple[int, datetime, dict[str, bytes]] | None:

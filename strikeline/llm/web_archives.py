@@ -30,7 +30,7 @@ _PAYLOAD = "http_headers map<string, string>, payload_bytes long, payload_digest
 _CAPTURES = f"path string, offset long, arc_version int, record_id string, url string, date string, {_PAYLOAD}"
 _RECORDS = f"path string, record_id string, record_type string, url string, date string, refers_to string, {_PAYLOAD}"
 _MANIFEST = """path string, arc_path string, n_captures long, n_revisits long, n_truncated long, n_skipped_bytes long,
-    error string"""
+    n_broken_members long, error string"""
 _BATCH_ROWS, _BATCH_BYTES = 2000, 8 << 20
 
 
@@ -67,9 +67,10 @@ def convert_arc_to_warc(
     over the columns of ``scan_arc``, keeps the payload, and the others become revisits of it. Nulls come last, and ties
     go by file and offset. Shorter payloads, empty ones included, are always kept, and long ones are kept whole.
 
-    A damaged file stops nothing: its manifest row counts truncated records and skipped bytes, and names any error. Null
-    and repeated paths, and other columns, are ignored. No files give an empty manifest. A file appears only once it is
-    complete, and a retried task writes the same bytes. A folder that already has a manifest is refused.
+    Of a damaged file every intact record is converted: its manifest row counts truncated records, skipped bytes and
+    broken gzip members, and names the first error. Null and repeated paths, and other columns, are ignored. No files
+    give an empty manifest. A file appears only once it is complete, and a retried task writes the same bytes. A folder
+    that already has a manifest is refused.
     """
     files, folder = _distinct_paths(files), qualified(files.sparkSession, folder)
     captures = scan_arc(files).where(F.col("payload_bytes") >= min_revisit_bytes)
@@ -137,7 +138,7 @@ def _convert_file(source: str, folder: str, originals: dict[int, Original], comp
     system, path = file_system(draft)
     system.move(path, f"{path.rpartition('/')[0]}/{name}")
     report = {"path": f"{folder}/{name}", "arc_path": source, "n_skipped_bytes": reader.n_skipped_bytes}
-    return {**report, **counts, "error": reader.error}
+    return {**report, **counts, "n_broken_members": reader.n_broken_members, "error": reader.error}
 
 
 def _describe(head: bytes, payload: bytes) -> Row:

@@ -5,13 +5,14 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import random
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from strikeline.llm import warc_records
-from strikeline.llm.arc import ArcReader
+from strikeline.llm.arc import ArcReader, open_archive
 from strikeline.llm.web_archives import convert_arc_to_warc, list_archives, read_warc
 
 HEAD = b"HTTP/1.0 200 OK\r\nServer: test\r\n\r\n"
@@ -57,6 +58,43 @@ def test_reading_goes_on_after_a_wrong_length_or_date():
     assert reader.n_skipped_bytes == len(b"45678\n") + len(parts[1]) - 1
 
 
+def read_back(path: Path, content: bytes) -> tuple[list[bytes], ArcReader]:
+    path.write_bytes(content)
+    with open_archive(str(path)) as stream:
+        reader = ArcReader(stream)
+        return [found.block for found in reader if not found.is_version_block], reader
+
+
+DAMAGE = {
+    "flipped": lambda member, at: member[:at] + bytes([member[at] ^ 0xFF]) + member[at + 1 :],
+    "cut": lambda member, at: member[:at],
+    "beheaded": lambda member, at: member[at:],
+}
+
+
+@pytest.mark.parametrize("damage", DAMAGE)
+@pytest.mark.parametrize("size", [300, 40_000])
+def test_a_broken_gzip_member_costs_only_its_own_record(tmp_path, damage, size):
+    rng = random.Random(size)
+    blocks = [rng.randbytes(size) if n % 2 else rng.randbytes(size).hex().encode() for n in range(5)]
+    members = [gzip.compress(record(1, f"http://{n}/", block), mtime=0) for n, block in enumerate(blocks)]
+    for broken in [*range(5)] * 10:
+        parts = [*members]
+        parts[broken] = DAMAGE[damage](parts[broken], rng.randrange(10, len(parts[broken]) - 12))
+        found, reader = read_back(tmp_path / "a.arc.gz", b"".join([gzip.compress(version_block(1)), *parts]))
+        assert found == blocks[:broken] + blocks[broken + 1 :]
+        assert reader.n_broken_members == 1 and "gzip member at byte" in reader.error
+
+
+def test_a_file_compressed_as_a_whole_is_read_up_to_a_cut(tmp_path):
+    blocks = [random.Random(n).randbytes(1_000_000) for n in range(7)]
+    whole = gzip.compress(version_block(1) + b"".join(record(1, "http://a/", block) for block in blocks), 1)
+    found, reader = read_back(tmp_path / "padded.arc.gz", whole + bytes(20_000))
+    assert found == blocks and reader.error is None
+    found, reader = read_back(tmp_path / "cut.arc.gz", whole[:-500])
+    assert found == blocks[:-1] and "cut off" in reader.error
+
+
 def test_a_changed_block_is_noticed():
     stored = gzip.decompress(warc_records.serialize(warc_records.WarcRecord({"WARC-Type": "resource"}, b"abc!"), 1))
     assert stored.startswith(b"WARC/1.1\r\n") and stored.endswith(b"Content-Length: 4\r\n\r\nabc!\r\n\r\n")
