@@ -5,16 +5,19 @@ Each stage is a function of ``(spark, docs, sf_dir)``. Its result is written as
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strikeline.cluster import new_work_folder
 from strikeline.llm.mixing import mix_sources, tempered_weights
 from strikeline.llm.near_duplicates import drop_near_duplicates
 from strikeline.llm.pieces import encode_pieces
 from strikeline.llm.quality import clean_documents
 from strikeline.llm.queries import PIECE_MODEL, read_documents, tokenizer_file
 from strikeline.llm.repeats import RepeatSearch, remove_repeats
-from strikeline.llm.staging import stage
+from strikeline.llm.staging import claim_folder, stage_once
 
 # Fifty four-letter words with their spaces, so that a repeated passage of over fifty ordinary words is cut.
 MIN_REPEAT_BYTES = 250
@@ -56,11 +59,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a data folder. An empty table gives an empty result."""
-    docs = read_documents(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table of a data folder. An empty table gives an empty result.
+
+    Stages are stored under ``work_dir``, by default a new folder in the shared one. Given the folder of a run that was
+    stopped, this goes on after the last stage that finished. A folder that was used for other data is refused.
+    """
+    docs, work_dir = read_documents(spark, sf_dir), work_dir or new_work_folder(spark, "corpus-pipeline")
+    claim_folder(spark, work_dir, sf_dir)
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+        docs = stage_once(spark, f"{work_dir}/{name}", partial(apply, spark, docs, sf_dir))
     return docs
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -35,6 +37,30 @@ def store(df: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def stage_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table that an earlier call finished under ``folder``, or else the result of ``build``, stored there.
+
+    Each attempt writes a subfolder of its own, and the note ``finished`` names the one that got through.
+    """
+    files, note = Files(spark), f"{folder}/finished"
+    if finished := files.read_note(note):
+        return spark.read.parquet(f"{folder}/{finished}")
+    attempt = f"attempt-{uuid.uuid4().hex}"
+    stored = store(build(), f"{folder}/{attempt}")
+    files.write_note(note, attempt)
+    return stored
+
+
+def claim_folder(spark: SparkSession, folder: str, input_dir: str) -> None:
+    """Tie a work folder to its input, so that the stages of one corpus are never taken for those of another."""
+    files, note = Files(spark), f"{folder}/input"
+    claimed, wanted = files.read_note(note), files.qualified(input_dir)
+    if claimed is None:
+        files.write_note(note, wanted)
+    elif claimed != wanted:
+        raise ValueError(f"{folder} holds work on {claimed}, not on {wanted}")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

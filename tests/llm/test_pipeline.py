@@ -6,6 +6,8 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from strikeline.llm import queries
@@ -54,6 +56,50 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest_alone(spark):
     )
 
 
+def test_each_stage_takes_odd_rows_that_no_earlier_stage_has_sifted(spark):
+    docs = documents(spark, ODD_ROWS, "row", "_key", "stream").withColumn("n_chars", F.lit(None).cast("long"))
+    docs = stage(docs, "odd")
+    with ThreadPoolExecutor(5) as pool:
+        results = pool.map(lambda named: named[1](spark, docs, "unused").collect(), corpus_pipeline.STAGES)
+        cleaned, distinct, cut, mixed, encoded = results
+
+    def ids(rows: list) -> Counter:
+        assert all(row["row"] == row["_key"] == row["stream"] == row["odd.name"] == "theirs" for row in rows)
+        return Counter(row.doc_id for row in rows)
+
+    longest, one_word = 2**63 - 1, -(2**63)
+    assert ids(cleaned) == {None: 1, -4: 3, longest: 1}
+    assert ids(distinct) == {None: 1, -3: 1, -4: 2, -5: 1, longest: 1, one_word: 1}
+    assert ids(cut) == {None: 1, -4: 1, -5: 1, longest: 1}
+    assert ids(mixed) == ids(encoded) == Counter(doc_id for doc_id, _ in ODD_ROWS)
+    assert all(row.round_trip for row in encoded) and sum(row.n_tokens == 0 for row in encoded) == 3
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    for name in ("data", "other"):
+        (tmp_path / name).mkdir()
+        pq.write_table(as_table([(1, "a"), (2, "b")]), tmp_path / name / "documents.parquet")
+    calls = []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("doc_id = 2")
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.withColumn("text", F.upper("text") if len(calls) > 2 else F.raise_error("lost").cast("string"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    data, other, work = (str(tmp_path / name) for name in ("data", "other", "work"))
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.run(spark, data, work)
+    for _ in range(2):
+        assert [row.text for row in corpus_pipeline.run(spark, data, work).collect()] == ["B"]
+    assert calls == ["first", "second", "second"]
+    with pytest.raises(ValueError, match="holds work on"):
+        corpus_pipeline.run(spark, other, work)
+
+
 def test_an_empty_corpus_gives_empty_results(spark, tmp_path):
     pq.write_table(as_table([]), tmp_path / "documents.parquet")
     jobs = [
