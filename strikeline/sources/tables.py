@@ -91,12 +91,19 @@ class _Table:
     def _folder(self, value: str) -> str:
         return f"{self.path}/{self.partitioning.name}={value}"
 
+    def _refuse_other_data(self) -> None:
+        """Writing a table whole replaces its folder, so that must hold nothing but the table."""
+        own = (f"{self.partitioning.name}=", "_", ".")
+        if others := [name for name in self._files.names(self.path) if not name.startswith(own)]:
+            raise ValueError(f"{self.path} is not a table partitioned by {self.partitioning.name}: it has {others[0]}")
+
 
 class StoredTable(_Table):
     """A partitioned table that is written whole or added to."""
 
     def replace(self, rows: DataFrame) -> StoredTable:
-        """Make these rows the whole table."""
+        """Make these rows the whole table. A folder that holds anything else is refused."""
+        self._refuse_other_data()
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
         return self
 
@@ -178,8 +185,6 @@ class KeyedTable(_Table):
         """
         changed, n_buckets = rows if replacing is None else replacing, self.recover()
         if not self.partitions():
-            if any(not name.startswith(("_", ".")) for name in self._files.names(self.path)):
-                raise ValueError(f"{self.path} holds data, but is not a table partitioned by {self.partitioning.name}")
             self.replace(rows, changed)
             return
         touched = self._rows_per_cell(changed, n_buckets or 1)
@@ -218,6 +223,8 @@ class KeyedTable(_Table):
 
     def _commit(self, rows: DataFrame, n_buckets: int, old_files: dict[_Cell, str] | None) -> None:
         """Stage ``rows`` as the new content of ``old_files``, or of the whole table, and put them in their place."""
+        if old_files is None:
+            self._refuse_other_data()
         rows, staged, version = rows.select(self.schema.names), f"{self._staging}/rows", uuid.uuid4().hex
         dealt = rows.withColumn("cell", F.concat_ws("_", *self._cell(n_buckets))).repartition("cell")
         writer = dealt.write.mode("overwrite").options(partitionOverwriteMode="static", maxRecordsPerFile=0)

@@ -117,6 +117,16 @@ def test_a_folder_of_other_files_is_not_written_over(spark, tmp_path):
     assert spark.read.parquet(path).count() == 1
 
 
+def test_no_whole_write_takes_other_files_with_it(spark, stored, tmp_path, set_conf):
+    notes, new = tmp_path / "table" / "notes.txt", rows(spark, ("A", 0, 6), ("C", 0, 1))
+    notes.write_text("keep me")
+    set_conf(BUCKET_ROWS, 1)
+    for write in (stored.replace, StoredTable(spark, stored.path, SCHEMA).replace, lambda new: stored.upsert(new, KEY)):
+        with pytest.raises(ValueError, match="it has notes.txt"):
+            write(new)
+    assert notes.read_text() == "keep me" and content(stored) == [("A", 0, 5), ("A", 1, 5), ("B", 0, 5)]
+
+
 def download(row_id: int, minute: int, close: float, text: str = "2025-11-03T03:45:00Z") -> tuple:
     return (row_id, "A", text, None, 9.0, 9.0, 9.0, close, 1, OPENING + timedelta(minutes=minute))
 
