@@ -17,6 +17,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strikeline.cluster import max_group_rows
 from strikeline.llm.expressions import bind, div
 from strikeline.llm.staging import shuffle_partitions, stage
 
@@ -25,6 +26,8 @@ MAX_SOURCES = 1000
 _RESOLUTION = 10_000
 # Sources times hash ranges: the bound on the broadcast table of each range's first rank.
 _MAX_RANGES = 500_000
+# A tie is split if it holds over one row in so many, and into so many parts at most. This bounds what it adds to that.
+_MAX_TIES = 500
 
 
 def tempered_weights(docs: DataFrame, temperature: float = 2.0, epochs: int = 1) -> dict[str | None, int]:
@@ -68,6 +71,7 @@ def schedule_mix(
     take neighbouring ranks. Texts are only hashed, so any will do. Result columns replace their namesakes.
 
     Ranks come from counts per hash range and a window within each range, so a large source is spread over all tasks.
+    So is a tie of more rows than a task should take.
     """
     if block_docs < 1 or epochs < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("block_docs and epochs must be positive, and weights finite and not negative")
@@ -84,7 +88,13 @@ def schedule_mix(
         draw.alias("draw"),
     )
     counts = stage(rows.groupBy("stream", "hash_range").count(), "mix-counts")
-    sizes = dict(counts.groupBy("stream").agg(F.sum("count")).collect())
+    totals = counts.groupBy("stream").agg(F.sum("count"), F.max("count")).collect()
+    sizes = {stream: n_rows for stream, n_rows, _ in totals}
+    n_parts = min(shuffle_partitions(spark), _MAX_TIES)
+    limit = max(max_group_rows(spark), sum(sizes.values()) // n_parts)
+    if any(fullest > limit for _, _, fullest in totals):
+        rows = _split_large_ties(rows, limit, n_parts)
+        counts = stage(rows.groupBy("stream", "hash_range").count(), "mix-counts")
     tickets = as_tickets([weights.get(name, 0) if stream in sizes else 0 for stream, name in enumerate(names)])
     period = stage(one_period(spark, tickets), "mix-period")
 
@@ -169,6 +179,21 @@ def one_period(spark: SparkSession, tickets: Sequence[int]) -> DataFrame:
     return slots.withColumn("turn", F.row_number().over(Window.partitionBy("stream").orderBy("phase")) - 1)
 
 
+def _split_large_ties(rows: DataFrame, limit: int, n_parts: int) -> DataFrame:
+    """Refine ``hash_range`` so that each tie of over ``limit`` rows fills ranges of its own. All keep their order.
+
+    Nothing in tied rows tells them apart, so they are stored with the part that they were dealt.
+    """
+    tie = F.struct("stream", "draw")
+    large = rows.groupBy("stream", "draw").count().where(F.col("count") > limit).collect()
+    listed = F.array(*(F.struct(F.lit(row.stream), F.lit(row.draw).cast("long")) for row in large))
+    listed = listed.cast("array<struct<stream: int, draw: long>>")
+    n_passed = F.size(F.filter(listed, lambda other: other < tie))
+    part = F.when(F.array_contains(listed, tie), F.monotonically_increasing_id() % n_parts).otherwise(-1)
+    refined = F.struct("hash_range", n_passed.alias("n_passed"), part.alias("part"))
+    return stage(rows.withColumn("hash_range", refined), "mix-rows")
+
+
 def _stream_number(names: Sequence[str | None]) -> Column:
     """The index of a row's source among ``names``, of which the last stands for all that are not listed."""
     listed = F.array(*(F.lit(name) for name in names[:-1])).cast("array<string>")

@@ -7,7 +7,9 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
+from strikeline.cluster import MAX_GROUP_ROWS
 from strikeline.llm.mixing import as_tickets, mix_sources, schedule_mix, tempered_weights
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order
 
@@ -52,6 +54,21 @@ def test_odd_rows_and_unlisted_sources_all_come_back(spark):
     assert len({row.mix_position for row in scheduled}) == 43 + 1
 
 
+def test_a_much_repeated_row_is_spread_over_tasks_without_changing_the_mix(spark, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    repeated = [(None, None, None, "a")] * 900 + [(7, "again", None, "b")] * 300
+    docs, weights = documents(spark, [*from_sources(a=400, b=200), *repeated]), {"a": 2, "b": 1}
+
+    def schedule() -> tuple[list[str], int]:
+        rows = schedule_mix(docs, weights).withColumn("task", F.spark_partition_id()).collect()
+        return in_any_order(row[:-1] for row in rows), max(Counter(row.task for row in rows).values())
+
+    whole, busiest_whole = schedule()
+    set_conf(MAX_GROUP_ROWS, 10)
+    split, busiest_split = schedule()
+    assert split == whole and busiest_split < 700 < 900 < busiest_whole
+
+
 def test_a_small_source_is_read_again_for_more_epochs(spark):
     docs = documents(spark, from_sources(large=50, small=2), "in_mix", "row")
     mixed = mix_sources(docs, {"large": 2 / 3, "small": 1 / 3}, epochs=2)
