@@ -75,7 +75,10 @@ def write_token_store(
 
     order = [F.col("doc_id"), F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
-    texts = texts.repartitionByRange(n_shards or shuffle_partitions(spark), *order).sortWithinPartitions(*order)
+    # Repeated rows differ only in the partition that they come from, which lets a border fall among them.
+    texts = texts.withColumn("origin", F.spark_partition_id())
+    texts = texts.repartitionByRange(n_shards or shuffle_partitions(spark), *order, "origin")
+    texts = texts.sortWithinPartitions(*order).drop("origin")
     written = "doc_id long, shard int, file string, row long, offset long, n_tokens long"
     documents = map_batches(texts.withColumn("shard", F.spark_partition_id()), write_shard, written)
     documents = store(documents, f"{folder}/documents")

@@ -85,6 +85,16 @@ def test_keys_may_be_repeated_or_absent(spark, store):
     assert fetched.orderBy("doc_id").select("token_ids").collect() == [(packed.get(n),) for n in (70, 70, 71, 700)]
 
 
+def test_a_much_repeated_row_is_spread_over_shards(spark, tmp_path):
+    docs = documents(spark, [(1, "first"), *[(5, "again")] * 600, (9, "last")]).repartition(12)
+    spread = write_token_store(docs, str(tmp_path / "store"), tokenizer_file(WORD_VOCABULARY), 2, 4)
+    sizes = [file.stat().st_size for file in Path(spread.folder, "ids").iterdir()]
+    assert max(sizes) < sum(sizes) / 2
+    rows = spread.fetch(spread.keys()).orderBy("start").collect()
+    assert [row[:2] for row in rows] == [(1, 0), *((5, n) for n in range(600)), (9, 0)]
+    assert all(row.token_ids == [*library_ids("again"), 2] for row in rows[1:-1])
+
+
 def test_a_store_is_never_written_over(spark, store):
     with pytest.raises(AnalysisException, match="already exists"):
         write_token_store(documents(spark, [(1, "a")]), store.folder, tokenizer_file(WORD_VOCABULARY), 2)
