@@ -6,6 +6,7 @@ import itertools
 import random
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.ml.linalg import SparseVector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strikeline.cluster import concurrently
 from strikeline.llm import arrays
 from strikeline.llm.license_features import NgramSpace, split_paragraphs
 from strikeline.llm.license_templates import GRANTS, LICENSES, MERE_MENTIONS, OTHER_LICENSES, PROPRIETARY, License
@@ -69,8 +71,10 @@ def train_license_model(
     """Fit the classifier on the licences' templates, as they are, with words lost, and amid ordinary text.
 
     The unknown class learns from grants of other licences, from mere talk about licences, and from the paragraphs of a
-    hash sample of ``max_background_docs`` texts of ``docs``, which may be empty. A quarter of the examples is held out,
-    to fit a temperature and the unknown class's bias.
+    hash sample of ``max_background_docs`` texts of ``docs``, which may be empty.
+
+    A twin of the classifier never sees a quarter of the wordings, in any variant. How it fares on them sets the
+    temperature and the unknown class's bias. The licences' own paragraphs don't vary, and are never held out.
     """
     templates = [(license, text) for license in licenses for text in _templates(license)]
     near_misses = [*MERE_MENTIONS * 4, *(grant.format(name) for name in OTHER_LICENSES for grant in GRANTS)]
@@ -78,21 +82,22 @@ def train_license_model(
     space = NgramSpace([text for _, text in templates] + near_misses)
 
     rng, background = random.Random(seed), _background(docs, max_background_docs)
-    examples = [(0, text) for text in [*background, *near_misses]]
-    examples += [(0, _in_context(text, background, rng)) for text in near_misses]
+    examples = [(0, text, text) for text in [*background, *near_misses]]
+    examples += [(0, text, _in_context(text, background, rng)) for text in near_misses]
     for label, family in enumerate(families[1:], 1):
         own = [text for license, text in templates if license.family == family]
         for text in itertools.islice(itertools.cycle(own), max(_EXAMPLES_PER_FAMILY, 3 * len(own))):
-            examples.append((label, _in_context(_worn(text, rng), background, rng)))
-    rng.shuffle(examples)
-    labels = np.array([label for label, _ in examples])
-    features, offsets = space.features(pa.array([text for _, text in examples]))
-
-    n_held = int(len(examples) * _CALIBRATION_SHARE)
-    shape = (len(space), len(families))
-    coefficients, intercepts = _fit(docs.sparkSession, features, offsets[n_held:], labels[n_held:], shape)
-    held_logits = _logits(coefficients, intercepts, features[: offsets[n_held]], offsets[: n_held + 1])
-    sharpness, unknown_bias = _calibrate(held_logits, labels[:n_held])
+            examples.append((label, text, _in_context(_worn(text, rng), background, rng)))
+    labels, wordings, texts = zip(*examples)
+    labels, (features, offsets) = np.array(labels), space.features(pa.array(texts))
+
+    free_wordings = sorted(set(wordings).difference(*(license.paragraphs for license in licenses)))
+    unseen = set(rng.sample(free_wordings, int(len(free_wordings) * _CALIBRATION_SHARE)))
+    held = np.array([wording in unseen for wording in wordings])
+    fit = partial(_fit, docs.sparkSession, features, offsets, labels, (len(space), len(families)))
+    fits = partial(fit, np.ones_like(held)), partial(fit, ~held)
+    (coefficients, intercepts), twin = concurrently(docs.sparkSession, *fits)
+    sharpness, unknown_bias = _calibrate(_logits(*twin, features, offsets)[held], labels[held])
     intercepts = intercepts * sharpness + unknown_bias * (np.arange(len(families)) == 0)
 
     features, offsets = space.features(pa.array([text for _, text in templates]))
@@ -146,11 +151,16 @@ def _in_context(text: str, background: Sequence[str], rng: random.Random) -> str
 
 
 def _fit(
-    spark: SparkSession, features: np.ndarray, offsets: np.ndarray, labels: np.ndarray, shape: tuple[int, int]
+    spark: SparkSession,
+    features: np.ndarray,
+    offsets: np.ndarray,
+    labels: np.ndarray,
+    shape: tuple[int, int],
+    taught: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     rows = [
         (float(label), SparseVector(shape[0], features[start:stop], np.ones(stop - start)))
-        for label, start, stop in zip(labels, offsets, offsets[1:])
+        for label, start, stop in itertools.compress(zip(labels, offsets, offsets[1:]), taught)
     ]
     learner = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=60, tol=1e-4)
     fitted = learner.fit(spark.createDataFrame(rows, ["label", "features"]).coalesce(1))
