@@ -16,8 +16,8 @@ from strikeline.operators.pricing import price_options, with_standard_terms
 from strikeline.operators.scans import PeriodSum, RunningSum
 from strikeline.operators.series import Series
 
-# A session's bars are searched in pages of this many.
-_PAGE_BARS = 16
+# A session's bars are searched in pages of 2 ** _PAGE_BITS, and if there are many, in pages of as many such pages.
+_PAGE_BITS = 4
 
 # Signals that agree in these columns hold the same option, whichever desks they belong to.
 _POSITION = ["symbol", "ts", "option_type"]
@@ -38,19 +38,32 @@ def _repriced(rows: DataFrame, config: TradeConfig) -> DataFrame:
 def _pages_to_read(positions: DataFrame, closes: DataFrame, config: TradeConfig) -> DataFrame:
     """At most two rows per position: the ``page`` of its next bar, and the first later one that ends the trade.
 
+    The search narrows from the whole session down, so a position's work grows with the logarithm of its bars.
+    """
+    [last_page] = closes.agg(F.max("page")).first()
+    chosen = positions.withColumn("page", F.lit(0))
+    for shift in reversed(range(0, (last_page or 1).bit_length(), _PAGE_BITS)):
+        chosen = _narrowed(chosen, closes.withColumn("page", F.shiftright("page", shift)), config)
+    return chosen
+
+
+def _narrowed(chosen: DataFrame, closes: DataFrame, config: TradeConfig) -> DataFrame:
+    """Replace each position's two pages by two of the smaller ones within them, by which ``closes`` is numbered.
+
     A premium moves one way with the spot, so a page holds an exit exactly if its lowest or highest close is one.
     """
     pages = closes.groupBy("symbol", "session", "page").agg(
         F.min("exit_ts").alias("first_ts"),
         F.max("exit_ts").alias("last_ts"),
         F.array(F.min("spot"), F.max("spot")).alias("extremes"),
+        F.shiftright("page", _PAGE_BITS).alias("within"),
     )
-    ahead = positions.join(pages, ["symbol", "session"]).where(F.col("last_ts") > F.col("ts"))
-    tested = _repriced(ahead.withColumn("spot", F.explode("extremes")), config)
+    ahead = chosen.withColumnRenamed("page", "within").join(pages, ["symbol", "session", "within"])
+    tested = _repriced(ahead.where(F.col("last_ts") > F.col("ts")).withColumn("spot", F.explode("extremes")), config)
     ends_trade = F.col("trigger").isNotNull() & (F.col("first_ts") > F.col("ts"))
     final_page = F.coalesce(F.min(F.when(ends_trade, F.col("page"))), F.max("page"))
-    chosen = tested.groupBy(*positions.columns).agg(F.array_distinct(F.array(F.min("page"), final_page)).alias("page"))
-    return chosen.withColumn("page", F.explode("page"))
+    both = F.array_distinct(F.array(F.min("page"), final_page)).alias("page")
+    return tested.groupBy(*chosen.drop("page").columns).agg(both).withColumn("page", F.explode("page"))
 
 
 def with_exit(signals: DataFrame, bars: Series, config: TradeConfig = TradeConfig()) -> DataFrame:
@@ -65,7 +78,7 @@ def with_exit(signals: DataFrame, bars: Series, config: TradeConfig = TradeConfi
     closes = bars.with_scans(number=PeriodSum(F.lit(1), "session")).select(
         "symbol",
         "session",
-        F.floor(number / _PAGE_BARS).alias("page"),
+        F.shiftright(number, _PAGE_BITS).alias("page"),
         number,
         F.col("ts").alias("exit_ts"),
         F.col("close").alias("spot"),
