@@ -20,6 +20,7 @@ from strikeline.jobs.signal_run import DOCUMENT_NAME, backfill, month_ends, run_
 from strikeline.plans import features, forecasts, indicators, market_data, models, options, snapshots
 from strikeline.session import build_session
 from strikeline.sources.inputs import VOL_INDEX_SYMBOL, Market
+from strikeline.sources.tables import save_table
 from strikeline.streaming.bars import ClosedBars, IndexAlignment, NewestBars, TickBars
 from strikeline.streaming.indicators import BarScoring, CurrentIndicators
 from strikeline.streaming.signals import BoardStatus, LiveSignals, SignalRefresh
@@ -83,7 +84,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     options, takes = {"output_dir": args.output, "config": args.config}, inspect.signature(query).parameters
     result = query(spark, args.input, **{name: value for name, value in options.items() if name in takes})
     if args.output:
-        result.write.mode("overwrite").parquet(f"{args.output}/{args.name}")
+        save_table(result, f"{args.output}/{args.name}")
     else:
         result.show(truncate=False)
 

@@ -32,11 +32,11 @@ def write_snapshot(signals: DataFrame, path: str, as_of: datetime | None) -> Non
     frame = spark.range(1, numPartitions=1).select(F.stack(*map(F.lit, (2, 0, 0, opening, 2, 0, "]}"))))
     lines = entries.union(frame).repartition(1).sortWithinPartitions("part", "signal_rank").select("line")
 
-    staging = f"{path}.staging"
-    lines.write.mode("overwrite").text(staging, compression="none")
     files = Files(spark)
-    [written] = [name for name in files.names(staging) if name.startswith("part-")]
-    files.move_over(f"{staging}/{written}", path)
+    with files.draft_folder(path) as draft:
+        lines.write.text(draft, compression="none")
+        [written] = [name for name in files.names(draft) if name.startswith("part-")]
+        files.move_over(f"{draft}/{written}", path)
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
@@ -52,15 +52,15 @@ def parse_documents(bodies: DataFrame) -> DataFrame:
     as the first of a list of two. The second, a seal, is reached only if neither happened, and as it is the body's own
     digest no body can forge it. The parser also steps over a missing bracket, which counting the list does not.
     """
-    seal = F.sha2("body", 256)
-    sealed = F.concat(F.lit("["), "body", F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    values = F.when(F.json_array_length(sealed) == 2, F.from_json(sealed, _SEALED, _STRICT_JSON))
-    envelope = F.struct(values.alias("values"), seal.alias("seal"))
+    as_list = F.concat(F.lit("["), "body", F.lit(',{"seal":"'), "_seal", F.lit('"}]'))
+    sealed = bodies.withColumn("_seal", F.sha2("body", 256)).withColumn("body", as_list)
+    values = F.when(F.json_array_length("body") == 2, F.from_json("body", _SEALED, _STRICT_JSON))
+    envelope = F.struct(values.alias("values"), F.col("_seal").alias("seal"))
     intact = F.get("_parsed.values", 1)["seal"] == F.col("_parsed.seal")
     document = F.when(intact, F.get("_parsed.values", 0))
     others = [column for column in bodies.columns if column != "body"]
     # Exploding a one-element list keeps later filters from parsing the body again.
-    return bodies.select(*others, F.explode(F.array(envelope)).alias("_parsed")).select(
+    return sealed.select(*others, F.explode(F.array(envelope)).alias("_parsed")).select(
         *others,
         document.isNotNull().alias("complete"),
         document["meta"].alias("meta"),

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -42,6 +46,24 @@ class Files:
         system, located = self._locate(pattern)
         return [entry.getPath().toString() for entry in system.globStatus(located) or []]
 
+    @contextmanager
+    def draft_folder(self, path: str) -> Iterator[str]:
+        """An unused folder beside ``path``, in which to prepare what is then renamed into place.
+
+        What remains of it is removed afterwards. After an error it stays, so that the write can be finished from it.
+        """
+        draft = f"{path}.staging/{uuid.uuid4().hex}"
+        yield draft
+        system, located = self._locate(draft)
+        system.delete(located, True)
+
+    def move_folder(self, source: str, target: str) -> None:
+        """Give a folder a name that nothing has yet."""
+        system, located = self._locate(target)
+        system.mkdirs(located.getParent())
+        if system.exists(located) or not system.rename(self._path(source), located):
+            raise OSError(f"cannot rename {source} to {target}")
+
     def move_over(self, source: str, target: str) -> None:
         """Rename a file onto another, atomically wherever the file system can."""
         system, located = self._locate(target)

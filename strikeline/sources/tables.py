@@ -1,4 +1,7 @@
-"""Stored tables: plain Parquet that any tool can read, with upserts that cost what they change and survive a stop."""
+"""Stored tables: plain Parquet that any tool can read, with upserts that cost what they change and survive a stop.
+
+Writing a table whole never deletes the one that was there. That is kept under ``<path>.earlier``, by the time it ended.
+"""
 
 from __future__ import annotations
 
@@ -6,9 +9,9 @@ import json
 import math
 import uuid
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence, Set
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -49,11 +52,35 @@ def undated() -> Partitioning:
 
 
 def save_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace an unpartitioned table and return what was stored."""
-    df.write.mode("overwrite").parquet(path)
+    """Replace an unpartitioned table and return what was stored. A path that holds anything else is refused."""
+    _write_whole(Files(df.sparkSession), df.write, path.rstrip("/"))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _write_whole(files: Files, writer: DataFrameWriter, path: str, partitioned_by: str | None = None) -> None:
+    """An existing table stays in place until its successor is complete, so a failed job leaves it as it was."""
+    if not files.exists(path):
+        writer.parquet(path)
+        return
+    _refuse_other_data(files, path, partitioned_by)
+    with files.draft_folder(path) as draft:
+        writer.parquet(draft)
+        files.move_folder(path, _earlier_version(path))
+        files.move_folder(draft, path)
+
+
+def _refuse_other_data(files: Files, path: str, partitioned_by: str | None) -> None:
+    """Writing a table whole replaces its folder, so that must hold nothing but the table."""
+    own = (f"{partitioned_by}=" if partitioned_by else "part-", "_", ".")
+    if others := [name for name in files.names(path) if not name.startswith(own)]:
+        kind = f"partitioned by {partitioned_by}" if partitioned_by else "without partitions"
+        raise ValueError(f"{path} is not a table {kind}: it has {others[0]}")
+
+
+def _earlier_version(path: str) -> str:
+    return f"{path}.earlier/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
+
+
 class _Table:
     """Reading a table that has one folder per partition."""
 
@@ -91,20 +118,13 @@ class _Table:
     def _folder(self, value: str) -> str:
         return f"{self.path}/{self.partitioning.name}={value}"
 
-    def _refuse_other_data(self) -> None:
-        """Writing a table whole replaces its folder, so that must hold nothing but the table."""
-        own = (f"{self.partitioning.name}=", "_", ".")
-        if others := [name for name in self._files.names(self.path) if not name.startswith(own)]:
-            raise ValueError(f"{self.path} is not a table partitioned by {self.partitioning.name}: it has {others[0]}")
-
 
 class StoredTable(_Table):
     """A partitioned table that is written whole or added to."""
 
     def replace(self, rows: DataFrame) -> StoredTable:
         """Make these rows the whole table. A folder that holds anything else is refused."""
-        self._refuse_other_data()
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        _write_whole(self._files, self._writer(rows), self.path, self.partitioning.name)
         return self
 
     def append(self, rows: DataFrame) -> None:
@@ -143,8 +163,8 @@ class KeyedTable(_Table):
         bucket_by: Column | str = "symbol",
     ):
         super().__init__(spark, path, schema, partitioning)
-        self._bucket_by, self._staging = bucket_by, f"{self.path}.staging"
-        self._layout_note, self._pending_note = f"{self.path}/_layout", f"{self._staging}/pending"
+        self._bucket_by = bucket_by
+        self._layout_note, self._pending_note = f"{self.path}/_layout", f"{self.path}.staging/pending"
 
     def matching(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The stored rows that share a key with any of ``rows``, read from just their files."""
@@ -207,10 +227,9 @@ class KeyedTable(_Table):
         """Finish a write that was stopped midway, if any, and return the number of buckets, if written."""
         if noted := self._files.read_note(self._pending_note):
             pending = json.loads(noted)
-            if pending.pop("replaces_all", False):
-                nothing = self.spark.range(0).withColumn(self.partitioning.name, F.lit(0))
-                writer = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static")
-                writer.partitionBy(self.partitioning.name).parquet(self.path)
+            if earlier := pending.pop("earlier", None):
+                if self._files.exists(self.path):
+                    self._files.move_folder(self.path, earlier)
                 self._files.write_note(self._pending_note, json.dumps(pending))
             with ThreadPoolExecutor(16) as pool:
                 list(pool.map(self._move_along, pending["routes"]))
@@ -223,29 +242,33 @@ class KeyedTable(_Table):
 
     def _commit(self, rows: DataFrame, n_buckets: int, old_files: dict[_Cell, str] | None) -> None:
         """Stage ``rows`` as the new content of ``old_files``, or of the whole table, and put them in their place."""
-        if old_files is None:
-            self._refuse_other_data()
-        rows, staged, version = rows.select(self.schema.names), f"{self._staging}/rows", uuid.uuid4().hex
-        dealt = rows.withColumn("cell", F.concat_ws("_", *self._cell(n_buckets))).repartition("cell")
-        writer = dealt.write.mode("overwrite").options(partitionOverwriteMode="static", maxRecordsPerFile=0)
-        writer.partitionBy("cell").parquet(staged)
-        written = self._files.glob(f"{staged}/cell=*/part-*")
-        new_files = {_parse_cell(*path.split("/")[-2].removeprefix("cell=").split("_")): path for path in written}
-        for number, emptied in enumerate((old_files or {}).keys() - new_files.keys()):
-            self._load([]).write.parquet(f"{staged}/empty-{number}")
-            [new_files[emptied]] = self._files.glob(f"{staged}/empty-{number}/part-*")
-
-        # A file replaces its predecessor in one step, and then takes a new name so that file streams notice it.
-        routes = [
-            [path, *([old_files[cell]] if cell in (old_files or {}) else []), self._file_name(cell, version)]
-            for cell, path in new_files.items()
-        ]
-        layout = {"n_buckets": n_buckets, "schema": self.schema.jsonValue()}
-        pending = {
-            "replaces_all": old_files is None and self._files.exists(self.path), "routes": routes, "layout": layout
-        }
-        self._files.write_note(self._pending_note, json.dumps(pending))
-        self.recover()
+        replaces_table = old_files is None and self._files.exists(self.path)
+        if replaces_table:
+            _refuse_other_data(self._files, self.path, self.partitioning.name)
+        old_files, version = old_files or {}, uuid.uuid4().hex
+        with self._files.draft_folder(self.path) as draft:
+            # A file replaces its predecessor in one step, and then takes a new name so that file streams notice it.
+            routes = [
+                [path, *([old_files[cell]] if cell in old_files else []), self._file_name(cell, version)]
+                for cell, path in self._write_cells(rows, n_buckets, old_files.keys(), draft).items()
+            ]
+            layout = {"n_buckets": n_buckets, "schema": self.schema.jsonValue()}
+            earlier = _earlier_version(self.path) if replaces_table else None
+            pending = {"earlier": earlier, "routes": routes, "layout": layout}
+            self._files.write_note(self._pending_note, json.dumps(pending))
+            self.recover()
+
+    def _write_cells(self, rows: DataFrame, n_buckets: int, wanted: Set[_Cell], folder: str) -> dict[_Cell, str]:
+        """A new file for each cell of ``rows``, and an empty one for every other ``wanted`` cell."""
+        cell = F.concat_ws("_", *self._cell(n_buckets))
+        dealt = rows.select(self.schema.names).withColumn("cell", cell).repartition("cell")
+        dealt.write.option("maxRecordsPerFile", 0).partitionBy("cell").parquet(folder)
+        written = self._files.glob(f"{folder}/cell=*/part-*")
+        files = {_parse_cell(*path.split("/")[-2].removeprefix("cell=").split("_")): path for path in written}
+        for number, emptied in enumerate(wanted - files.keys()):
+            self._load([]).write.parquet(f"{folder}/empty-{number}")
+            [files[emptied]] = self._files.glob(f"{folder}/empty-{number}/part-*")
+        return files
 
     def _move_along(self, route: Sequence[str]) -> None:
         for source, target in zip(route, route[1:]):

@@ -6,11 +6,12 @@ from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from strikeline.jobs.history import BarHistory, Intake
 from strikeline.sources.files import Files
 from strikeline.sources.schemas import INTEGER, TEXT, TIME, record
-from strikeline.sources.tables import BUCKET_ROWS, KeyedTable, StoredTable
+from strikeline.sources.tables import BUCKET_ROWS, KeyedTable, StoredTable, save_table
 from tests.support import OPENING, bars_of, rows_by_file, table
 
 SCHEMA = record(symbol=TEXT, ts=TIME, version=INTEGER)
@@ -127,6 +128,32 @@ def test_no_whole_write_takes_other_files_with_it(spark, stored, tmp_path, set_c
     assert notes.read_text() == "keep me" and content(stored) == [("A", 0, 5), ("A", 1, 5), ("B", 0, 5)]
 
 
+def test_a_plain_table_is_not_saved_over_other_files(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for path in (tmp_path, notes):
+        with pytest.raises(ValueError, match="it has notes.txt"):
+            save_table(rows(spark, ("A", 0, 5)), str(path))
+    assert notes.read_text() == "keep me"
+
+
+@pytest.mark.parametrize("kind", [None, StoredTable, KeyedTable])
+def test_a_table_outlives_a_failed_write_and_is_kept_when_replaced(spark, tmp_path, kind):
+    path = str(tmp_path / "table")
+    write = kind(spark, path, SCHEMA).replace if kind else lambda new: save_table(new, path)
+
+    def versions(folder: object) -> list[int]:
+        return [row.version for row in spark.read.parquet(str(folder)).collect()]
+
+    write(rows(spark, ("A", 0, 1)))
+    with pytest.raises(Exception, match="lost"):
+        write(rows(spark, ("A", 0, 2)).withColumn("version", F.raise_error("lost").cast("long")))
+    assert versions(path) == [1]
+    write(spark.read.parquet(path).withColumn("version", F.col("version") + 2))
+    assert versions(path) == [3]
+    assert [versions(folder) for folder in (tmp_path / "table.earlier").iterdir()] == [[1]]
+
+
 def download(row_id: int, minute: int, close: float, text: str = "2025-11-03T03:45:00Z") -> tuple:
     return (row_id, "A", text, None, 9.0, 9.0, 9.0, close, 1, OPENING + timedelta(minutes=minute))
 
