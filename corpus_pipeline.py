@@ -17,7 +17,7 @@ from strikeline.llm.pieces import encode_pieces
 from strikeline.llm.quality import clean_documents
 from strikeline.llm.queries import PIECE_MODEL, read_documents, tokenizer_file
 from strikeline.llm.repeats import RepeatSearch, remove_repeats
-from strikeline.llm.staging import claim_folder, stage_once
+from strikeline.llm.staging import claim_folder, stage_once, with_position
 
 # Fifty four-letter words with their spaces, so that a repeated passage of over fifty ordinary words is cut.
 MIN_REPEAT_BYTES = 250
@@ -45,8 +45,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids, and say whether they decode to it. A null text has no ids."""
-    encoded = encode_pieces(docs, tokenizer_file(PIECE_MODEL), verify=True)
+    """Replace each text by its SentencePiece ids, and say whether they decode to it. A null text has no ids.
+
+    Encoding moves long texts about, so each row carries its ``position`` in the mix, by which a trainer reads them.
+    """
+    encoded = encode_pieces(with_position(docs), tokenizer_file(PIECE_MODEL), verify=True)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 

@@ -8,10 +8,11 @@ from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strikeline.cluster import new_work_folder
+from strikeline.cluster import broadcast_if_small, new_work_folder, unused_name
 from strikeline.sources.files import Files
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -61,6 +62,29 @@ def claim_folder(spark: SparkSession, folder: str, input_dir: str) -> None:
         raise ValueError(f"{folder} holds work on {claimed}, not on {wanted}")
 
 
+def with_position(df: DataFrame, column: str = "position") -> DataFrame:
+    """Number a Parquet table's rows from 0 in the order in which they were written, which a scan doesn't keep.
+
+    Only a row count per file is shuffled. Rows that don't come from such a table are stored first. The result column
+    replaces its namesake.
+    """
+    file, row, first = (unused_name(purpose, df) for purpose in ("file", "row", "first"))
+
+    def with_origin(table: DataFrame) -> DataFrame:
+        origin = table.metadataColumn("_metadata")
+        return table.withColumns({file: origin["file_path"], row: origin["row_index"]})
+
+    try:
+        rows = with_origin(df)
+    except AnalysisException:
+        rows = with_origin(stage(df, "ordered"))
+    task = F.regexp_extract(file, r"/part-(\d+)[^/]*$", 1).try_cast("long")
+    sizes = rows.groupBy(file).agg((F.max(row) + 1).alias("n_rows"))
+    before = F.sum("n_rows").over(Window.orderBy(task, F.length(file), file)) - F.col("n_rows")
+    starts = broadcast_if_small(stage(sizes.select(file, before.alias(first)), "file-starts"), len(rows.inputFiles()))
+    return rows.join(starts, file).withColumn(column, F.col(first) + F.col(row)).drop(file, row, first)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from strikeline.llm import queries
+from strikeline.llm.mixing import schedule_mix, tempered_weights
 from strikeline.llm.pieces import decode_pieces
-from strikeline.llm.staging import stage
+from strikeline.llm.staging import stage, with_position
 from strikeline.llm.syncmers import with_fingerprint
 from strikeline.llm.web_archives import convert_arc_to_warc, list_archives, read_warc
 from tests.llm.corpus import ODD_ROWS, as_table, documents, edited, in_any_order, prose, words
@@ -75,6 +76,21 @@ def test_each_stage_takes_odd_rows_that_no_earlier_stage_has_sifted(spark):
     assert all(row.round_trip for row in encoded) and sum(row.n_tokens == 0 for row in encoded) == 3
 
 
+def test_the_encoded_rows_carry_the_order_of_the_mix(spark, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    set_conf("spark.sql.files.maxRecordsPerFile", 4)
+    rows = [(n, prose(8000 if n % 20 == 0 else 10 + n, n), "xx", "aabac"[n % 5]) for n in range(60)]
+    docs = documents(spark, rows, "position", "_metadata", "_file", "n_rows")
+    planned = schedule_mix(docs, tempered_weights(docs)).where("in_mix").select("doc_id", "mix_position")
+    encoded = corpus_pipeline.encode(spark, stage(corpus_pipeline.mix(spark, docs, "unused"), "mixed"), "unused")
+    assert sorted(encoded.select("doc_id", "position").collect()) == sorted(planned.collect())
+
+
+def test_rows_that_were_never_stored_are_numbered_too(spark):
+    numbered = with_position(spark.range(0, 40, numPartitions=12))
+    assert sorted(numbered.collect()) == [(n, n) for n in range(40)]
+
+
 def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
     for name in ("data", "other"):
         (tmp_path / name).mkdir()
