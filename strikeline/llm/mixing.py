@@ -28,6 +28,7 @@ _RESOLUTION = 10_000
 _MAX_RANGES = 500_000
 # A tie is split if it holds over one row in so many, and into so many parts at most. This bounds what it adds to that.
 _MAX_TIES = 500
+_SLOTS_PER_STRETCH = 100
 
 
 def tempered_weights(docs: DataFrame, temperature: float = 2.0, epochs: int = 1) -> dict[str | None, int]:
@@ -35,6 +36,7 @@ def tempered_weights(docs: DataFrame, temperature: float = 2.0, epochs: int = 1)
 
     A source is allotted a share of the corpus in proportion to ``size ** (1 / temperature)``, or all that it can
     supply if that is less. Null sources and those with under a thousandth of the rows are pooled under the key None.
+    Weights are whole ten-thousandths of the corpus, so rounding costs a source less than one of those.
     """
     sizes = stage(docs.groupBy(F.col("source").cast("string").alias("source")).count(), "source-sizes")
     total = sizes.agg(F.sum("count")).first()[0] or 0
@@ -42,7 +44,7 @@ def tempered_weights(docs: DataFrame, temperature: float = 2.0, epochs: int = 1)
     pooled = dict(sizes.groupBy(named).agg(F.sum("count")).collect())
     scale = math.fsum(size ** (1 / temperature) for size in pooled.values())
     return {
-        source: min(round(MAX_SOURCES * size ** (1 / temperature) / scale), MAX_SOURCES * epochs * size // total)
+        source: min(int(_RESOLUTION * size ** (1 / temperature) / scale), _RESOLUTION * epochs * size // total)
         for source, size in pooled.items()
     }
 
@@ -172,9 +174,17 @@ def one_period(spark: SparkSession, tickets: Sequence[int]) -> DataFrame:
 
         return bind((F.array_min(F.transform(state["served"], urgency)) % n_streams).cast("int"), record)
 
-    nothing_served = F.array_repeat(F.lit(0).cast("long"), n_streams)
-    start = F.struct(nothing_served.alias("served"), F.array().cast("array<int>").alias("order"))
-    order = F.aggregate(F.slice(F.sequence(F.lit(0), F.lit(length)), 1, length), start, serve)["order"]
+    def starting_from(served: Column) -> Column:
+        return F.struct(served.alias("served"), F.array().cast("array<int>").alias("order"))
+
+    # Appending copies an array, so the whole order grows by a stretch at a time.
+    def serve_stretch(state: Column, first: Column) -> Column:
+        slots = F.filter(F.sequence(first, first + (_SLOTS_PER_STRETCH - 1)), lambda slot: slot < length)
+        stretch = F.aggregate(slots, starting_from(state["served"]), serve)
+        return bind(stretch, lambda end: end.withField("order", F.concat(state["order"], end["order"])))
+
+    start = starting_from(F.array_repeat(F.lit(0).cast("long"), n_streams))
+    order = F.aggregate(F.sequence(F.lit(0), F.lit(length), F.lit(_SLOTS_PER_STRETCH)), start, serve_stretch)["order"]
     slots = spark.range(0, 1, numPartitions=1).select(F.posexplode(order).alias("phase", "stream"))
     return slots.withColumn("turn", F.row_number().over(Window.partitionBy("stream").orderBy("phase")) - 1)
 

@@ -80,7 +80,7 @@ def test_a_small_source_is_read_again_for_more_epochs(spark):
 
 def test_tempering_holds_back_the_large_source_and_pools_the_tiny(spark):
     docs = documents(spark, [*from_sources(large=1600, small=396, one=1, two=1), (1, "a"), (2, "b")])
-    assert tempered_weights(docs) == {"large": 646, "small": 198, None: 2}
+    assert tempered_weights(docs) == {"large": 6462, "small": 1980, None: 20}
 
 
 @pytest.mark.parametrize(
@@ -89,3 +89,12 @@ def test_tempering_holds_back_the_large_source_and_pools_the_tiny(spark):
 )
 def test_tickets_are_exact_where_they_can_be(weights, tickets):
     assert as_tickets(weights) == tickets
+
+
+def test_tempering_uses_up_the_smallest_sources(spark):
+    source = F.when(F.col("id") < 8, "tiny").when(F.col("id") < 46, "small").otherwise("large")
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("").alias("text"), source.alias("source"))
+    mixed = dict(mix_sources(docs, tempered_weights(docs)).groupBy("source").count().collect())
+    assert mixed["tiny"] == 8 and mixed["small"] == 38
+    # Two periods of 9,401 + 19 + 4 slots, and what comes before the small source is due once more.
+    assert 0 <= mixed["large"] - 2 * 9401 < 9424 / 19
