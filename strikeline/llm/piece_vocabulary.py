@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -102,6 +104,11 @@ class PieceVocabulary:
             texts = pa.array([raw.decode(errors="replace") for raw in texts.view(pa.large_binary()).to_pylist()])
         return pc.replace_substring_regex(texts, "^ ", "") if self._dummy_prefix else texts
 
+    @cached_property
+    def _pair_cache(self) -> np.ndarray:
+        """Made on first use, so that it isn't shipped with the model."""
+        return np.full(_PAIR_CACHE_SIZE, -1, np.int64)
+
     def _surface(self, piece: int, spelling: str) -> bytes:
         if self._processor.is_byte(piece):
             return bytes([int(spelling[1:-1], 16)])
@@ -150,7 +157,6 @@ class PieceVocabulary:
         }
         self._joins = pd.Index(np.fromiter(joins, np.int64))
         self._join_scores = np.array([*joins.values(), -np.inf], np.float32)
-        self._pair_cache = np.full(_PAIR_CACHE_SIZE, -1, np.int64)
         return formed
 
     def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:

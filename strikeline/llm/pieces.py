@@ -17,7 +17,7 @@ from strikeline.llm.expressions import bind
 from strikeline.llm.piece_lattice import Chunk, Matrix, PieceLattice, boundary_states
 from strikeline.llm.piece_vocabulary import PieceVocabulary
 from strikeline.llm.staging import stage
-from strikeline.llm.tasks import Columns, map_batches, on_texts, per_worker, valid_text, with_fields
+from strikeline.llm.tasks import Columns, map_batches, on_texts, per_worker, release_memory, valid_text, with_fields
 
 _CHUNKS_PER_BATCH = 512
 
@@ -141,6 +141,7 @@ def _decoded(lattice: Callable[[], PieceLattice]) -> Column:
                 ids = lists[portion].flatten().fill_null(-1).to_numpy()
                 own_offsets = offsets[portion.start : portion.stop + 1] - offsets[portion.start]
                 yield lattice().vocabulary.decode(ids, own_offsets).cast(pa.string())
+        release_memory()
 
     return F.arrow_udf(decode, "string")(F.col("token_ids").try_cast("array<int>"))
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from typing import Any, TypeVar
 
@@ -43,6 +45,7 @@ def on_texts(kernel: Callable[[pa.Array], Columns], ddl: str, text: Column, port
         for texts in batches:
             for portion in portions(flat_bytes(texts)[1], portion_bytes):
                 yield as_batch(kernel(texts[portion]), schema).to_struct_array()
+        release_memory()
 
     # Left deterministic, the function would be evaluated once more for every filter on its result.
     return F.arrow_udf(run, StructType.fromDDL(ddl)).asNondeterministic()(text)
@@ -58,7 +61,19 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
 def map_batches(df: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], ddl: str) -> DataFrame:
     """``mapInArrow`` for a task that yields plain columns."""
     schema = arrow_schema(ddl)
-    return df.mapInArrow(lambda batches: (as_batch(columns, schema) for columns in task(batches)), ddl)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (as_batch(columns, schema) for columns in task(batches))
+        release_memory()
+
+    return df.mapInArrow(run, ddl)
+
+
+def release_memory() -> None:
+    """Hand back what Arrow and NumPy have freed. An idle Python worker would otherwise stay at its peak size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
 
 
 def per_worker(spark: SparkSession, model: T) -> Callable[[], T]:
@@ -68,7 +83,7 @@ def per_worker(spark: SparkSession, model: T) -> Callable[[], T]:
     def get() -> T:
         box = shipped.value
         if "model" not in box:
-            box["model"] = pickle.loads(box["pickled"])
+            box["model"] = pickle.loads(box.pop("pickled"))
         return box["model"]
 
     return get
