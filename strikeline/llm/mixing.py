@@ -4,8 +4,8 @@ Block ``j`` (from 0) of a source with weight ``w`` is released at slot ``floor(j
 ``ceil((j + 1) / w)``. Each slot goes to the released block with the earliest deadline. No deadline is ever missed, so
 after any ``t`` slots every source has had ``w * t`` blocks, give or take less than one.
 
-With weights as whole tickets out of a period, the schedule repeats exactly. Only one period is therefore worked out
-in sequence, and every block finds its slot by arithmetic.
+With weights as whole tickets out of a period, the schedule repeats exactly. Only one period is therefore worked out,
+by all tasks together, and every block finds its slot by arithmetic. There may be any number of sources.
 """
 
 from __future__ import annotations
@@ -14,44 +14,45 @@ import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from strikeline.cluster import max_group_rows
-from strikeline.llm.expressions import bind, div
+from strikeline.cluster import broadcast_if_small, max_group_rows
+from strikeline.llm.deadlines import earliest_deadline_first
+from strikeline.llm.expressions import div
 from strikeline.llm.staging import shuffle_partitions, stage
 
-MAX_SOURCES = 1000
-# Weights are honoured exactly if they are fractions of a period up to this long, and rounded to it otherwise.
+Weights = Mapping[str | None, float] | DataFrame
+
+# Weights that are no fractions of a period up to this long, or as long as the corpus, are rounded to the longer one.
 _RESOLUTION = 10_000
-# Sources times hash ranges: the bound on the broadcast table of each range's first rank.
-_MAX_RANGES = 500_000
-# A tie is split if it holds over one row in so many, and into so many parts at most. This bounds what it adds to that.
+# A tie is split if it holds over one row in so many, and into so many parts at most.
 _MAX_TIES = 500
-_SLOTS_PER_STRETCH = 100
+_TURNS_PER_ROW = 10_000
+# A listed source's stream is its name behind a prefix, so that the stream of all others is distinct and sorts last.
+_LISTED, _OTHERS = "0", "1"
 
 
-def tempered_weights(docs: DataFrame, temperature: float = 2.0, epochs: int = 1) -> dict[str | None, int]:
-    """Target weights that hold back large sources, and that the others can meet within ``epochs`` passes.
+def tempered_weights(docs: DataFrame, temperature: float = 2.0, epochs: int = 1) -> DataFrame:
+    """A ``weight`` per ``source`` that holds back large sources, and that the others can meet in ``epochs`` passes.
 
     A source is allotted a share of the corpus in proportion to ``size ** (1 / temperature)``, or all that it can
-    supply if that is less. Null sources and those with under a thousandth of the rows are pooled under the key None.
-    Weights are whole ten-thousandths of the corpus, so rounding costs a source less than one of those.
+    supply if that is less. Its weight is that share in whole rows, at least one. Null is one more source.
     """
     sizes = stage(docs.groupBy(F.col("source").cast("string").alias("source")).count(), "source-sizes")
-    total = sizes.agg(F.sum("count")).first()[0] or 0
-    named = F.when(F.col("count") * MAX_SOURCES >= total, F.col("source"))
-    pooled = dict(sizes.groupBy(named).agg(F.sum("count")).collect())
-    scale = math.fsum(size ** (1 / temperature) for size in pooled.values())
-    return {
-        source: min(int(_RESOLUTION * size ** (1 / temperature) / scale), _RESOLUTION * epochs * size // total)
-        for source, size in pooled.items()
-    }
+    total, largest = (n_rows or 1 for n_rows in sizes.agg(F.sum("count"), F.max("count")).first())
+    tempered = (F.col("count") / largest) ** (1 / temperature)
+    # Decimals add up to the same in any order.
+    scale = float(sizes.agg(F.sum(tempered.cast("decimal(28, 20)"))).first()[0] or 1)
+    allotted = F.greatest(F.round(tempered * total / scale).cast("long"), F.lit(1))
+    return sizes.select("source", F.least(allotted, F.col("count") * epochs).alias("weight"))
 
 
 def schedule_mix(
     docs: DataFrame,
-    weights: Mapping[str | None, float],
+    weights: Weights,
     block_docs: int = 1,
     epochs: int = 1,
     shuffle_by: Sequence[str] = ("doc_id", "text"),
@@ -67,6 +68,7 @@ def schedule_mix(
     - ``mix_position``, by which to order the rows;
     - ``in_mix``, true until the first slot whose source has run out. Later rows are surplus.
 
+    ``weights`` is a mapping, or a table of ``source`` and a whole ``weight``: the source's slots in each period.
     The weight under the key None is shared by null and unlisted sources. Rows without a positive weight come back
     once, with null places and ``in_mix`` false. Sources without rows are left out, and the others keep their
     proportions. Equal deadlines go to the source that sorts first. Rows that tie in the hash, such as repeated ones,
@@ -75,51 +77,52 @@ def schedule_mix(
     Ranks come from counts per hash range and a window within each range, so a large source is spread over all tasks.
     So is a tie of more rows than a task should take.
     """
-    if block_docs < 1 or epochs < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError("block_docs and epochs must be positive, and weights finite and not negative")
-    if len(weights) > MAX_SOURCES:
-        raise ValueError(f"at most {MAX_SOURCES} weights; pool the smallest sources under the key None")
+    if block_docs < 1 or epochs < 1:
+        raise ValueError("block_docs and epochs must be positive")
     spark = docs.sparkSession
-    names = [*sorted(name for name in weights if name is not None), None]
-    range_bits = min(8 * shuffle_partitions(spark), _MAX_RANGES // len(names)).bit_length() - 1
+    listed = _listed_weights(spark, weights)
+    n_listed = listed.count()
+    range_bits = (8 * shuffle_partitions(spark)).bit_length() - 1
     draw = F.xxhash64(F.lit(seed), *shuffle_by)
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        _stream_number(names).alias("stream"),
-        F.shiftright(draw, 64 - range_bits).alias("hash_range"),
-        draw.alias("draw"),
+    rows = (
+        docs.select(F.struct("*").alias("row"), _stream().alias("own"), draw.alias("draw"))
+        .join(broadcast_if_small(listed, n_listed), F.col("own") == F.col("stream"), "left")
+        .select("row", F.coalesce("stream", F.lit(_OTHERS)).alias("stream"), "draw")
+        .withColumn("hash_range", F.shiftright("draw", 64 - range_bits))
     )
     counts = stage(rows.groupBy("stream", "hash_range").count(), "mix-counts")
-    totals = counts.groupBy("stream").agg(F.sum("count"), F.max("count")).collect()
-    sizes = {stream: n_rows for stream, n_rows, _ in totals}
+    n_rows, fullest = (count or 0 for count in counts.agg(F.sum("count"), F.max("count")).first())
     n_parts = min(shuffle_partitions(spark), _MAX_TIES)
-    limit = max(max_group_rows(spark), sum(sizes.values()) // n_parts)
-    if any(fullest > limit for _, _, fullest in totals):
+    limit = max(max_group_rows(spark), n_rows // n_parts)
+    if fullest > limit:
         rows = _split_large_ties(rows, limit, n_parts)
         counts = stage(rows.groupBy("stream", "hash_range").count(), "mix-counts")
-    tickets = as_tickets([weights.get(name, 0) if stream in sizes else 0 for stream, name in enumerate(names)])
-    period = stage(one_period(spark, tickets), "mix-period")
-
-    def of_stream(values: list[int]) -> Column:
-        return F.array(*(F.lit(value).cast("long") for value in values))[F.col("stream")]
 
-    length, own_tickets = sum(tickets), F.nullif(of_stream(tickets), F.lit(0))
-    size = of_stream([sizes.get(stream, 0) for stream in range(len(names))])
+    sizes = counts.groupBy("stream").agg(F.sum("count").alias("size"))
+    weighted = sizes.join(listed.where(F.col("weight") > 0), "stream")
+    if isinstance(weights, DataFrame):
+        streams = stage(weighted.withColumnRenamed("weight", "tickets"), "mix-streams")
+    else:
+        given = weighted.toArrow()
+        tickets = as_tickets(given["weight"].to_pylist(), max(_RESOLUTION, n_rows * epochs))
+        streams = spark.createDataFrame(given.append_column("tickets", pa.array(tickets, pa.int64()))).drop("weight")
+    length, own_tickets, size = streams.agg(F.sum("tickets")).first()[0] or 0, F.col("tickets"), F.col("size")
+    period = stage(one_period(streams, length), "mix-period")
 
     def with_slot(blocks: DataFrame) -> DataFrame:
         turns = blocks.withColumn("turn", F.col("block") % own_tickets)
-        placed = turns.join(F.broadcast(period), ["stream", "turn"], "left")
+        # Only in a short period do so many rows share a turn that a shuffle by it would be uneven.
+        placed = turns.join(F.broadcast(period) if length <= _RESOLUTION else period, ["stream", "turn"], "left")
         return placed.withColumn("slot", div(F.col("block"), own_tickets) * length + F.col("phase"))
 
-    streams = spark.range(0, len(names), numPartitions=1).select(F.col("id").cast("int").alias("stream"))
     first_missing = streams.withColumn("block", div(size * epochs + block_docs - 1, block_docs))
     horizon = with_slot(first_missing).agg(F.min("slot")).first()[0] or 0
 
     earlier = F.sum("count").over(Window.partitionBy("stream").orderBy("hash_range")) - F.col("count")
-    first_ranks = counts.select("stream", "hash_range", earlier.alias("first_rank"))
+    first_ranks = counts.select("stream", "hash_range", earlier.alias("first_rank")).join(streams, "stream", "left")
     ranked = (
         rows.withColumn("in_range", F.row_number().over(Window.partitionBy("stream", "hash_range").orderBy("draw")) - 1)
-        .join(F.broadcast(first_ranks), ["stream", "hash_range"])
+        .join(broadcast_if_small(first_ranks, counts.count()), ["stream", "hash_range"])
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.when(own_tickets.isNull(), 0).otherwise(epochs - 1))))
         .withColumn("rank", F.col("epoch") * size + F.col("first_rank") + F.col("in_range"))
     )
@@ -139,54 +142,34 @@ def schedule_mix(
     return scheduled.select(*passed_on, *(place.alias(name) for name, place in places.items()))
 
 
-def mix_sources(
-    docs: DataFrame, weights: Mapping[str | None, float], block_docs: int = 1, epochs: int = 1
-) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Weights, block_docs: int = 1, epochs: int = 1) -> DataFrame:
     """The rows that ``schedule_mix`` puts in the mix, with their own columns, in the order of the mix."""
     packed = docs.select(F.struct("*").alias("row"), "source")
     scheduled = schedule_mix(packed, weights, block_docs, epochs, shuffle_by=("row.doc_id", "row.text"))
     return scheduled.where("in_mix").orderBy("mix_position").select("row.*")
 
 
-def as_tickets(weights: Sequence[float]) -> list[int]:
+def as_tickets(weights: Sequence[float], resolution: int = _RESOLUTION) -> list[int]:
     """The smallest whole numbers in the proportions of ``weights``. A positive weight gets at least one."""
     total = math.fsum(weights) or 1
     shares = [weight / total for weight in weights]
-    period = min(math.lcm(*(Fraction(share).limit_denominator(10**6).denominator for share in shares)), _RESOLUTION)
+    period = 1
+    for share in shares:
+        period = min(math.lcm(period, Fraction(share).limit_denominator(10**6).denominator), resolution)
     if any(0 < share * period < 0.5 for share in shares):
-        period = _RESOLUTION
+        period = resolution
     return [max(1, round(share * period)) if share else 0 for share in shares]
 
 
-def one_period(spark: SparkSession, tickets: Sequence[int]) -> DataFrame:
-    """Earliest-deadline-first over one period: the ``phase`` at which each ``stream`` has each ``turn``."""
-    length, n_streams = sum(tickets), len(tickets)
-    held = F.array(*(F.lit(count or None).cast("long") for count in tickets))
-
-    def serve(state: Column, slot: Column) -> Column:
-        def urgency(block: Column, stream: Column) -> Column:
-            released = _release(block, held[stream], length) <= slot
-            return F.when(released, _deadline(block, held[stream], length) * n_streams + stream)
-
-        def record(chosen: Column) -> Column:
-            served = F.transform(state["served"], lambda count, stream: count + (stream == chosen).cast("long"))
-            return F.struct(served.alias("served"), F.concat(state["order"], F.array(chosen)).alias("order"))
-
-        return bind((F.array_min(F.transform(state["served"], urgency)) % n_streams).cast("int"), record)
-
-    def starting_from(served: Column) -> Column:
-        return F.struct(served.alias("served"), F.array().cast("array<int>").alias("order"))
-
-    # Appending copies an array, so the whole order grows by a stretch at a time.
-    def serve_stretch(state: Column, first: Column) -> Column:
-        slots = F.filter(F.sequence(first, first + (_SLOTS_PER_STRETCH - 1)), lambda slot: slot < length)
-        stretch = F.aggregate(slots, starting_from(state["served"]), serve)
-        return bind(stretch, lambda end: end.withField("order", F.concat(state["order"], end["order"])))
-
-    start = starting_from(F.array_repeat(F.lit(0).cast("long"), n_streams))
-    order = F.aggregate(F.sequence(F.lit(0), F.lit(length), F.lit(_SLOTS_PER_STRETCH)), start, serve_stretch)["order"]
-    slots = spark.range(0, 1, numPartitions=1).select(F.posexplode(order).alias("phase", "stream"))
-    return slots.withColumn("turn", F.row_number().over(Window.partitionBy("stream").orderBy("phase")) - 1)
+def one_period(streams: DataFrame, length: int) -> DataFrame:
+    """The ``phase`` at which each ``stream`` has each ``turn``, given its ``tickets`` out of ``length``."""
+    tickets, first, turn = F.col("tickets"), F.col("first"), F.col("turn")
+    runs = streams.withColumn("first", F.explode(F.sequence(F.lit(0), tickets - 1, F.lit(_TURNS_PER_ROW))))
+    runs = runs.repartition(shuffle_partitions(streams.sparkSession), "stream", "first")
+    turns = runs.withColumn("turn", F.explode(F.sequence(first, F.least(first + _TURNS_PER_ROW, tickets) - 1)))
+    release, deadline = _release(turn, tickets, length), _deadline(turn, tickets, length)
+    jobs = turns.select("stream", "turn", release.alias("release"), deadline.alias("deadline"))
+    return earliest_deadline_first(jobs, length).select("stream", "turn", "phase")
 
 
 def _split_large_ties(rows: DataFrame, limit: int, n_parts: int) -> DataFrame:
@@ -197,23 +180,34 @@ def _split_large_ties(rows: DataFrame, limit: int, n_parts: int) -> DataFrame:
     tie = F.struct("stream", "draw")
     large = rows.groupBy("stream", "draw").count().where(F.col("count") > limit).collect()
     listed = F.array(*(F.struct(F.lit(row.stream), F.lit(row.draw).cast("long")) for row in large))
-    listed = listed.cast("array<struct<stream: int, draw: long>>")
+    listed = listed.cast("array<struct<stream: string, draw: long>>")
     n_passed = F.size(F.filter(listed, lambda other: other < tie))
     part = F.when(F.array_contains(listed, tie), F.monotonically_increasing_id() % n_parts).otherwise(-1)
     refined = F.struct("hash_range", n_passed.alias("n_passed"), part.alias("part"))
     return stage(rows.withColumn("hash_range", refined), "mix-rows")
 
 
-def _stream_number(names: Sequence[str | None]) -> Column:
-    """The index of a row's source among ``names``, of which the last stands for all that are not listed."""
-    listed = F.array(*(F.lit(name) for name in names[:-1])).cast("array<string>")
-    found = F.nullif(F.array_position(listed, F.col("source").cast("string")), F.lit(0))
-    return (F.coalesce(found, F.lit(len(names))) - 1).cast("int")
+def _listed_weights(spark: SparkSession, weights: Weights) -> DataFrame:
+    """The ``weight`` of each ``stream`` that is given one."""
+    if isinstance(weights, DataFrame):
+        if not isinstance(weights.schema["weight"].dataType, IntegralType) or not weights.where("weight < 0").isEmpty():
+            raise ValueError("weights in a table must be whole and not negative")
+        return weights.groupBy(_stream().alias("stream")).agg(F.sum("weight").alias("weight"))
+    if not all(0 <= weight < math.inf for weight in weights.values()):
+        raise ValueError("weights must be finite and not negative")
+    columns = {"source": list(weights), "weight": [float(weight) for weight in weights.values()]}
+    table = pa.table(columns, pa.schema({"source": pa.string(), "weight": pa.float64()}))
+    return spark.createDataFrame(table).select(_stream().alias("stream"), "weight")
+
+
+def _stream() -> Column:
+    """The stream of a row's source if that is listed; never null."""
+    return F.coalesce(F.concat(F.lit(_LISTED), F.col("source").cast("string")), F.lit(_OTHERS))
 
 
 def _release(block: Column, tickets: Column, period: int) -> Column:
-    return div(block * period, tickets)
+    return div(block.cast("decimal(19, 0)") * period, tickets)
 
 
 def _deadline(block: Column, tickets: Column, period: int) -> Column:
-    return div((block + 1) * period + tickets - 1, tickets)
+    return div((block + 1).cast("decimal(19, 0)") * period + tickets - 1, tickets)

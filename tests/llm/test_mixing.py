@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import heapq
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
@@ -78,9 +79,35 @@ def test_a_small_source_is_read_again_for_more_epochs(spark):
     assert Counter(Counter(row.doc_id for row in rows).values()) == {1: 10, 2: 2}
 
 
-def test_tempering_holds_back_the_large_source_and_pools_the_tiny(spark):
+def test_tempering_holds_back_the_large_source_and_weighs_each_tiny_one(spark):
     docs = documents(spark, [*from_sources(large=1600, small=396, one=1, two=1), (1, "a"), (2, "b")])
-    assert tempered_weights(docs) == {"large": 6462, "small": 1980, None: 20}
+    # 2,000 rows times 40 / (40 + 19.9 + 1 + 1 + 1.41) for the large source.
+    assert dict(tempered_weights(docs).collect()) == {"large": 1264, "small": 396, "one": 1, "two": 1, None: 2}
+
+
+def test_a_long_tail_is_kept_whole_and_the_hot_source_held_to_its_square_root(spark):
+    tail = {f"site{n}": 2 for n in range(1100)}
+    docs = documents(spark, from_sources(hot=1100, **tail))
+    mixed = Counter(row.source for row in mix_sources(docs, tempered_weights(docs)).collect())
+    assert abs(mixed.pop("hot") - 3300 * 1100**0.5 / (1100**0.5 + 1100 * 2**0.5)) < 2
+    assert mixed == tail
+
+
+def test_many_sources_in_a_long_period_are_served_as_if_slot_by_slot(spark, set_conf):
+    set_conf(MAX_GROUP_ROWS, 2048)
+    weights = {"heavy": 5003, "middle": 701, **{f"site{n}": 1 + n * n % 13 for n in range(1200)}}
+    length, released, waiting, expected = sum(weights.values()), defaultdict(list), [], []
+    for name, weight in weights.items():
+        for block in range(weight):
+            released[block * length // weight].append((math.ceil(Fraction((block + 1) * length, weight)), name))
+    for slot in range(length):
+        for job in released[slot]:
+            heapq.heappush(waiting, job)
+        expected.append((slot, *heapq.heappop(waiting)))
+
+    rows = schedule_mix(documents(spark, from_sources(**weights)), weights).collect()
+    assert sorted((row.mix_slot, row.mix_deadline, row.source) for row in rows) == expected
+    assert all(row.in_mix and row.mix_release <= row.mix_slot < row.mix_deadline for row in rows)
 
 
 @pytest.mark.parametrize(
