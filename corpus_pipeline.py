@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikeline.cluster import new_work_folder
@@ -19,8 +19,10 @@ from strikeline.llm.queries import PIECE_MODEL, read_documents, tokenizer_file
 from strikeline.llm.repeats import RepeatSearch, remove_repeats
 from strikeline.llm.staging import claim_folder, stage_once, with_position
 
-# Fifty four-letter words with their spaces, so that a repeated passage of over fifty ordinary words is cut.
-MIN_REPEAT_BYTES = 250
+# Fifty three-letter words with their spaces, so that a repeated passage of over fifty short words is found.
+MIN_REPEAT_BYTES = 200
+# A repeat within both of these bounds is a notice rather than a passage, and stays.
+MAX_NOTICE_BYTES, MAX_NOTICE_WORDS = 249, 50
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +37,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every occurrence of the passages that still repeat. Documents with no word left, or null, go."""
-    remaining = remove_repeats(docs, RepeatSearch(MIN_REPEAT_BYTES))
+    remaining = remove_repeats(docs, RepeatSearch(MIN_REPEAT_BYTES), only_if=_is_passage)
     return _recounted(remaining.where(F.col("text").rlike(r"\S")))
 
 
@@ -75,5 +77,10 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     return docs
 
 
+def _is_passage(repeat: Column) -> Column:
+    n_words = F.regexp_count(repeat.cast("string"), F.lit(r"(?U)\S+"))
+    return (F.length(repeat) > MAX_NOTICE_BYTES) | (n_words > MAX_NOTICE_WORDS)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))

@@ -9,7 +9,7 @@ neighbours in the suffix array reveal which of them do repeat.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -76,15 +76,25 @@ def find_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch(), column:
     return joined.withColumn(column, F.coalesce(found, F.array())).drop(key, found)
 
 
-def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, search: RepeatSearch = RepeatSearch(), only_if: Callable[[Column], Column] | None = None
+) -> DataFrame:
     """The same rows and columns with the spans of ``find_repeats`` cut from ``text``, which may leave it empty.
 
     A character that a span covers in part goes altogether, so the text stays valid UTF-8. Null stays null.
+    With ``only_if``, a span is cut only if that holds for its bytes.
     """
     spans = unused_name("spans", docs)
     remainder = kept_bytes(F.col(spans), whole_characters=True).cast("string")
     text = F.when(F.size(spans) > 0, remainder).otherwise(F.col("text"))
-    return find_repeats(docs, search, spans).withColumn("text", text).drop(spans)
+
+    def chosen(data: Column) -> Column:
+        return F.filter(spans, lambda span: only_if(F.substring(data, span["start"] + 1, span["stop"] - span["start"])))
+
+    found = find_repeats(docs, search, spans)
+    if only_if:
+        found = found.withColumn(spans, bind(_utf8(), chosen))
+    return found.withColumn("text", text).drop(spans)
 
 
 def kept_bytes(spans: Column, whole_characters: bool = False) -> Column:

@@ -57,6 +57,16 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest_alone(spark):
     )
 
 
+def test_a_repeat_of_over_fifty_short_words_is_cut_and_a_notice_of_that_length_stays(spark):
+    # Made-up words. The letters around the passage share a byte, so its span covers them in part and they go too.
+    passage, notice = (" ".join(f"{letter}{n:02}" for n in range(count)) for letter, count in (("p", 51), ("n", 50)))
+    notice += " " * 4
+    assert len(passage) == len(notice) == 203
+    texts = {1: f"één é{passage}éup", 2: f"two ĩ{passage}èdown", 3: f"a{notice}", 4: f"b{notice}"}
+    cut = corpus_pipeline.cut_repeats(spark, documents(spark, texts.items()), "unused")
+    assert dict(cut.select("doc_id", "text").collect()) == texts | {1: "één up", 2: "two down"}
+
+
 def test_each_stage_takes_odd_rows_that_no_earlier_stage_has_sifted(spark):
     docs = documents(spark, ODD_ROWS, "row", "_key", "stream").withColumn("n_chars", F.lit(None).cast("long"))
     docs = stage(docs, "odd")
