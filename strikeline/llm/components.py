@@ -17,7 +17,7 @@ def connect(links: DataFrame) -> DataFrame:
     edges, roots = stage(_downhill(links), "edges"), None
     while True:
         hooks = edges.groupBy("node").agg(F.min("other").alias("root"))
-        roots = _flatten(hooks if roots is None else roots.union(hooks))
+        roots = point_at_roots(hooks if roots is None else roots.union(hooks))
         ends = with_root(edges, roots).select(F.col("other").alias("node"), F.col("root").alias("other"))
         crossing = _downhill(with_root(ends, roots).select(F.col("root").alias("node"), "other"))
         edges = stage(crossing.distinct(), "edges")
@@ -35,8 +35,8 @@ def _downhill(links: DataFrame) -> DataFrame:
     return apart.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
 
 
-def _flatten(parents: DataFrame) -> DataFrame:
-    """Point every node of a forest straight at its root."""
+def point_at_roots(parents: DataFrame) -> DataFrame:
+    """Given each ``node`` of a forest with its parent as ``root``, point it straight at the top of its tree."""
     while True:
         jumped = parents.join(parents.toDF("root", "above"), "root", "left")
         jumped = stage(jumped.select("node", F.coalesce("above", "root").alias("root"), "above"), "roots")
