@@ -18,6 +18,9 @@ REPORTS = {
     "repeats": queries.repeated_bytes,
     "mix": queries.source_mix,
     "pieces": queries.piece_ids,
+    "proofs": queries.membership_proofs,
+    "spellings": queries.spelling_variants,
+    "perplexity": queries.language_model_scores,
 }
 
 

@@ -78,6 +78,22 @@ def stable_order(keys: np.ndarray) -> np.ndarray:
     return packed & ((1 << bits) - 1)
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different values in order, one place of each, and each place's value as an index among them."""
+    order = np.argsort(values)
+    opens = run_starts(values[order])
+    index = np.empty(len(values), np.int32)
+    index[order] = np.cumsum(opens, dtype=np.int32) - 1
+    places = order[opens]
+    return values[places], places, index
+
+
+def index_among(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Where each value stands in a sorted array, or that array's length if it is not there."""
+    index = ordered.searchsorted(values)
+    return np.where(np.append(ordered, 0)[index] == values, index, len(ordered))
+
+
 def portions(offsets: np.ndarray, max_size: int, max_pieces: int = 4096) -> Iterator[slice]:
     """Runs of consecutive pieces of at most ``max_size`` in all. A larger piece comes alone."""
     first, n_pieces = 0, len(offsets) - 1

@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from strikeline.cluster import new_work_folder
 from strikeline.llm.language import identify_languages, train_languages
 from strikeline.llm.licenses import scan_licenses, train_license_model
+from strikeline.llm.merkle import write_manifest
 from strikeline.llm.mixing import schedule_mix, tempered_weights
 from strikeline.llm.near_duplicates import near_duplicate_classes
+from strikeline.llm.perplexity import score_texts
 from strikeline.llm.pieces import encode_pieces
+from strikeline.llm.pitman_yor import train_language_model
 from strikeline.llm.quality import judge_quality
 from strikeline.llm.repeats import find_repeats, kept_bytes
+from strikeline.llm.spelling import VariantRules, document_words, group_variants
 from strikeline.llm.token_store import write_token_store
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -90,3 +94,24 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, at a probability Jaccard of 0.8 over five-word shingles."""
     return near_duplicate_classes(read_documents(spark, data_dir))
+
+
+def membership_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle root of the corpus, and each document's leaf with the proof that leads from it to that root."""
+    return write_manifest(read_documents(spark, data_dir), new_work_folder(spark, "manifest")).proofs()
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of the corpus with the far commoner spelling, one edit away, that it is a variant of."""
+    rules = VariantRules()
+    return group_variants(document_words(read_documents(spark, data_dir), rules.min_length), rules)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a Pitman-Yor model of four fifths of the corpus; the rest is held out."""
+    docs, held_out = read_documents(spark, data_dir), (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )

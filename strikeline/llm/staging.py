@@ -23,7 +23,7 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return store(df, new_work_folder(df.sparkSession, name))
 
 
-def store(df: DataFrame, folder: str) -> DataFrame:
+def store(df: DataFrame, folder: str, partitioned_by: str | None = None) -> DataFrame:
     """Write ``df`` to a folder that must not exist yet, and read it back.
 
     The table replaces the shuffles that led to it, so Spark is told to free their disk space straight away.
@@ -32,7 +32,7 @@ def store(df: DataFrame, folder: str) -> DataFrame:
     before = spark.conf.get(_DROP_SHUFFLE_FILES, "false")
     spark.conf.set(_DROP_SHUFFLE_FILES, "true")
     try:
-        df.write.option("compression", "zstd").parquet(folder)
+        df.write.parquet(folder, partitionBy=partitioned_by, compression="zstd")
     finally:
         spark.conf.set(_DROP_SHUFFLE_FILES, before)
     return spark.read.schema(df.schema).parquet(folder)
