@@ -119,7 +119,7 @@ def train_language_model(
 
     with files.draft_folder(new_work_folder(spark, "seatings")) as draft:
         counts = map_batches(texts, partial(_count, settings=settings, n_shards=n_shards), PARCEL)
-        menus = store(deliver([counts], n_shards, partial(_merge, order, n_shards)), f"{draft}/menus", "kind")
+        menus = store(deliver([counts], n_shards, partial(_merge, settings, n_shards)), f"{draft}/menus", "kind")
         sums = totals(menus)
         # The tables of one length are the customers of the next shorter, and the tokens are those of the longest.
         n_tables = {n: sums[f"lone-{n}"] + sums[f"tables-{n}"] for n in lengths} | {order + 1: sums["tokens"]}
@@ -180,16 +180,16 @@ def _count(batches: Iterator[pa.RecordBatch], settings: PitmanYor, n_shards: int
             shorter_keys = grams.keys
 
 
-def _merge(order: int, n_shards: int, inbox: Inbox) -> Iterator[Columns]:
+def _merge(settings: PitmanYor, n_shards: int, inbox: Inbox) -> Iterator[Columns]:
     """Add up a shard's counts, set the lone n-grams apart, and tally the seating from which the chain starts."""
     shard = inbox.shard
-    for length in range(1, order + 1):
+    for length in range(1, settings.order + 1):
         counted, _ = inbox.records(f"counts-{length}", _COUNTED)
         own_keys = joined(counted["context"], counted["parent"]) if length > 1 else counted["parent"]
         keys, places, index = arrays.distinct(own_keys)
         counts = _sums(index, counted["count"], len(keys))
-        # The chain starts between its two extremes, one table per dish and one per customer.
-        lone, tables = counts == 1, np.sqrt(counts).astype(np.int64)
+        # The chain starts from the power law by which tables grow with their customers (Huang and Renals, 2010).
+        lone, tables = counts == 1, (counts**settings.discount).astype(np.int64)
         yield bundle(f"tables-{length}", shard, tables[~lone].sum())
         yield bundle(f"lone-{length}", shard, lone.sum(), keys=keys[lone])
         yield bundle(f"repeated-{length}", shard, keys=keys[~lone], counts=counts[~lone])
