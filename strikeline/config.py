@@ -43,11 +43,11 @@ class FeatureConfig:
 
 @dataclass(frozen=True)
 class ModelConfig:
-    """How a series is split in time and how its trees are grown. Fitting draws no random numbers.
+    """How a series is split in time and how its trees are grown.
 
-    A model is fitted within one task, which needs about 500 bytes per training row. By default that is all of a
-    symbol's rows: 19,000 for a year of five-minute bars. ``max_train_rows`` instead fits every model on at most so
-    many, chosen by a hash of symbol and time. The pooled model always has such a bound.
+    A symbol's model learns from all of its training rows, and draws no random numbers. ``max_train_rows`` instead fits
+    it on at most so many, chosen by a hash of symbol and time. The pooled model always takes all rows, has no ``l2``,
+    and is the only one to use ``seed``.
     """
 
     features: tuple[str, ...] = MODEL_FEATURES
@@ -60,6 +60,7 @@ class ModelConfig:
     max_bins: int = 255
     min_leaf_rows: int = 20
     max_train_rows: int | None = None
+    seed: int = 42
 
     def __post_init__(self) -> None:
         if not 2 <= self.max_bins <= 256:

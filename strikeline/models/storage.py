@@ -25,6 +25,7 @@ MODEL_FIELDS = {
     "split_feature": ArrayType(ShortType()),
     "threshold": ArrayType(NUMBER),
     "leaf_value": ArrayType(NUMBER),
+    "leaf_rows": ArrayType(INTEGER),
 }
 
 
@@ -60,9 +61,9 @@ def feature_matrix(rows: pa.Table) -> np.ndarray:
     return rows["features"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(rows.num_rows, -1)
 
 
-def load_models(spark: SparkSession, path: str, key: str = "symbol") -> DataFrame:
-    """Read a stored model table that is keyed by one text column."""
-    return spark.read.schema(record(**{key: TEXT}, **MODEL_FIELDS)).parquet(path)
+def load_models(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored model table that is keyed by symbol."""
+    return spark.read.schema(record(symbol=TEXT, **MODEL_FIELDS)).parquet(path)
 
 
 def split_counts(models: DataFrame, feature_names: Sequence[str], keys: Sequence[str] = ("symbol",)) -> DataFrame:

@@ -17,6 +17,7 @@ from strikeline.cluster import Extent, join_null_safe, measure, oversized_groups
 from strikeline.config import ModelConfig
 from strikeline.models import trees
 from strikeline.models.shards import model_tasks
+from strikeline.models.spread import fit_across_tasks, most_task_rows
 from strikeline.models.storage import MODEL_FIELDS, feature_matrix, key_values, keyed_schema, prior_of, tree_columns
 
 log = logging.getLogger(__name__)
@@ -31,7 +32,8 @@ def fit_models(
 ) -> DataFrame:
     """Fit a model to each key's rows of ``symbol``, ``ts``, ``features`` and ``target``, and return the model table.
 
-    Keys are fitted side by side, each within a task. Those without both classes get no row.
+    Keys are fitted side by side, each within a task. One that is too large for that is spread over many, which gives
+    the same model. Those without both classes get no row.
 
     :param tuned: key columns that override the setting of the same name in ``config``.
     :param extent: a known bound on the rows, which saves measuring them.
@@ -51,9 +53,15 @@ def fit_models(
             model.update(tree_columns(model.pop("trees")))
         return pa.Table.from_pylist([key | model] if model else [], arrow_schema)
 
-    return train.repartition(
-        model_tasks(train.sparkSession, extent), *keys
-    ).groupBy(*keys).applyInArrow(fit_one, schema)
+    def fit_within_tasks(rows: DataFrame) -> DataFrame:
+        dealt = rows.repartition(model_tasks(rows.sparkSession, extent), *keys)
+        return dealt.groupBy(*keys).applyInArrow(fit_one, schema)
+
+    if extent.largest <= (limit := most_task_rows(train, config)):
+        return fit_within_tasks(train)
+    oversized = oversized_groups(train, keys, limit)
+    large, others = (join_null_safe(train, oversized, keys, how) for how in ("left_semi", "left_anti"))
+    return fit_within_tasks(others).union(fit_across_tasks(large, keys, config, tuned, extent))
 
 
 def draw() -> Column:

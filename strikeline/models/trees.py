@@ -1,6 +1,7 @@
 """The arithmetic of histogram gradient boosting (Friedman 2001; Chen and Guestrin 2016), run inside tasks.
 
-Spark decides what a task holds: the training sets of some keys, one after another.
+Spark decides what a task holds: the training sets of some keys, one after another, or a part of one (see ``spread``).
+A gradient and its Hessian travel as the two parts of a complex number, so that one pass sums both.
 """
 
 from __future__ import annotations
@@ -17,17 +18,22 @@ NO_SPLIT = -1
 
 _MEMO_BYTES = 64 * 2**20
 _SCORING_SLAB_ROWS = 256
+# Adding this and taking it away again rounds to a multiple of 2 ** -28. Sums of those are exact in any order, up to
+# a hundred million rows.
+_ROUNDER = 1.5 * 2**24 * (1 + 1j)
 
 
 class Trees(NamedTuple):
     """Complete binary trees, one per array row. Node i has the children 2i + 1 and 2i + 2.
 
     A row goes right if its feature exceeds the threshold. A node with ``NO_SPLIT`` sends all rows left.
+    ``leaf_rows`` counts the training rows that reached each leaf.
     """
 
     split_feature: np.ndarray
     threshold: np.ndarray
     leaf_value: np.ndarray
+    leaf_rows: np.ndarray
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The sum of the leaves that each row of ``features`` reaches."""
@@ -45,7 +51,7 @@ class Trees(NamedTuple):
             total[start : start + len(slab)] = leaf_value.ravel()[node + (tree * (n_inner + 1) - n_inner)].sum(axis=1)
         return total
 
-    def _merged(self) -> Trees:
+    def _merged(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The same function with fewer trees: those with equal splits become one, their leaves added."""
         numbers: dict[bytes, int] = {}
         shapes = np.hstack([self.split_feature, self.threshold])
@@ -53,7 +59,7 @@ class Trees(NamedTuple):
         first = np.unique(shape_of_tree, return_index=True)[1]
         leaf_value = np.zeros((len(first), self.leaf_value.shape[1]))
         np.add.at(leaf_value, shape_of_tree, self.leaf_value)
-        return Trees(self.split_feature[first].astype(np.intp), self.threshold[first], leaf_value)
+        return self.split_feature[first].astype(np.intp), self.threshold[first], leaf_value
 
 
 def probability(log_odds: np.ndarray) -> np.ndarray:
@@ -66,10 +72,11 @@ def log_losses(log_odds: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.logaddexp(0.0, log_odds) - target * log_odds
 
 
-def loss_derivatives(log_odds: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def loss_derivatives(log_odds: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Each row's gradient and Hessian of the log loss."""
-    prob_up = probability(log_odds)
-    return prob_up - target, prob_up * (1.0 - prob_up)
+    prob_up, derivatives = probability(log_odds), np.empty(len(target), complex)
+    derivatives.real, derivatives.imag = prob_up - target, prob_up * (1.0 - prob_up)
+    return derivatives + _ROUNDER - _ROUNDER
 
 
 def bin_edges(values: np.ndarray, counts: np.ndarray, max_bins: int) -> np.ndarray:
@@ -78,7 +85,7 @@ def bin_edges(values: np.ndarray, counts: np.ndarray, max_bins: int) -> np.ndarr
     if len(values) <= max_bins:
         last_in_bin = np.arange(len(values) - 1)
     else:
-        reached = np.searchsorted(so_far, np.arange(1, max_bins) * (so_far[-1] / max_bins))
+        reached = np.searchsorted(so_far * max_bins, np.arange(1, max_bins) * so_far[-1])
         last_in_bin = np.unique(np.minimum(reached, len(values) - 2))
     return values[last_in_bin] / 2 + values[last_in_bin + 1] / 2
 
@@ -88,62 +95,138 @@ def to_bins(features: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
     return np.array([np.searchsorted(cuts, column) for cuts, column in zip(edges, features.T)], np.uint8)
 
 
-@dataclass(slots=True)
-class _Node:
-    """The training rows that some splits lead to, and what a search among them needs besides gradients.
+class Boosting:
+    """The trees of one model as they are found.
 
     A candidate split is numbered ``feature * n_slots + bins sent left``; number 0 is no split at all.
     """
 
+    def __init__(self, edges: Sequence[np.ndarray], config: ModelConfig):
+        self.edges, self.config, self.n_slots = edges, config, max(map(len, edges)) + 2
+        shape = config.n_trees, 2**config.max_depth
+        self.splits = np.zeros((shape[0], shape[1] - 1), np.intp)
+        self._leaf_values, self._leaf_rows = np.zeros(shape), np.zeros(shape, np.int64)
+        self._n_grown, self.finished = 0, False
+
+    def add_tree(self, splits: np.ndarray, leaf_sums: np.ndarray, leaf_rows: np.ndarray) -> np.ndarray:
+        """Give each leaf a Newton step, and return those. If the first tree has no split none will, so it ends the fit."""
+        tree, is_stuck = self._n_grown, not (self._n_grown or splits.any())
+        if not is_stuck:
+            self.splits[tree], self._leaf_rows[tree] = splits, leaf_rows
+            self._leaf_values[tree] = leaf_sums.real / (leaf_sums.imag + self.config.l2) * -self.config.learning_rate
+        self._n_grown, self.finished = tree + 1, is_stuck or tree + 1 == self.config.n_trees
+        return self._leaf_values[tree]
+
+    def trees(self) -> Trees:
+        """The model, with thresholds in place of bins."""
+        thresholds = np.full((len(self.edges), self.n_slots), np.inf)
+        for feature, cuts in enumerate(self.edges):
+            thresholds[feature, 1 : len(cuts) + 1] = cuts
+        split_feature = np.where(self.splits == 0, NO_SPLIT, self.splits // self.n_slots).astype(np.int16)
+        return Trees(split_feature, thresholds.ravel()[self.splits], self._leaf_values, self._leaf_rows)
+
+
+def _candidates(rows_sent_left: np.ndarray, config: ModelConfig) -> np.ndarray:
+    """No split, and those that leave enough rows on both sides. Of any that differ only by empty bins, the first."""
+    allowed = np.minimum(rows_sent_left, rows_sent_left[-1] - rows_sent_left) >= config.min_leaf_rows
+    allowed[1:] &= rows_sent_left[1:] > rows_sent_left[:-1]
+    allowed[0] = True
+    return allowed.nonzero()[0]
+
+
+def _best(candidates: np.ndarray, sent_left: np.ndarray, config: ModelConfig) -> int:
+    """The candidate with the greatest ``G ** 2 / (H + l2)`` over both sides. The last slot holds the node's totals."""
+    left, total = sent_left.take(candidates), sent_left.item(-1)
+    gradient, hessian = left.real.copy(), left.imag + config.l2
+    right_gradient, right_hessian = total.real - gradient, (total.imag + 2 * config.l2) - hessian
+    gradient *= gradient
+    gradient /= hessian
+    right_gradient *= right_gradient
+    right_gradient /= right_hessian
+    gradient += right_gradient
+    return candidates.item(gradient.argmax())
+
+
+def descend(bins: np.ndarray, splits: np.ndarray, n_slots: int) -> np.ndarray:
+    """Where each binned row ends up among the nodes below some whole levels of splits."""
+    (feature, bins_left), rows = np.divmod(splits, n_slots), np.arange(bins.shape[1])
+    bins_left[splits == 0], node = n_slots, np.zeros(len(rows), np.intp)
+    for _ in range(len(splits).bit_length()):
+        node = 2 * node + 1 + (bins[feature[node], rows] >= bins_left[node])
+    return node - len(splits)
+
+
+def histograms(bins: np.ndarray, derivatives: np.ndarray, splits: np.ndarray, n_slots: int) -> np.ndarray:
+    """Gradients, Hessians and rows, summed by lowest inner node of a tree, feature and slot."""
+    n_nodes = len(splits) // 2 + 1
+    first_slot = descend(bins, splits[: n_nodes - 1], n_slots) * n_slots + 1
+    parts = derivatives.real.copy(), derivatives.imag.copy(), None
+    sums = [[np.bincount(first_slot + own, part, n_nodes * n_slots) for own in bins] for part in parts]
+    return np.reshape(sums, (3, len(bins), n_nodes, n_slots)).swapaxes(1, 2)
+
+
+def best_splits(lowest: np.ndarray, config: ModelConfig) -> tuple[np.ndarray, np.ndarray]:
+    """From ``histograms`` of all rows: the best split of each inner node, and the three sums at the leaves."""
+    level = lowest = lowest.cumsum(axis=3).reshape(*lowest.shape[:2], -1)
+    splits: list[int] = []
+    while level.size:
+        splits[:0] = [_best(_candidates(rows, config), g + 1j * h, config) for g, h, rows in level.swapaxes(0, 1)]
+        level = level[:, :-1:2] + level[:, 1::2]
+    nodes = np.arange(lowest.shape[1])
+    left = lowest[:, nodes, [candidate or -1 for candidate in splits[-len(nodes) :]]]
+    return np.array(splits), np.stack([left, lowest[:, :, -1] - left], axis=2).reshape(3, -1)
+
+
+@dataclass(slots=True)
+class _Node:
+    """The training rows that some splits lead to, and what a search among them needs besides derivatives."""
+
     rows: np.ndarray
     # Each row once per feature, and the histogram slot that it falls into. Only the smaller sibling has them.
     entries: tuple[np.ndarray, np.ndarray] | None = None
     rows_sent_left: np.ndarray | None = None
-    # Per candidate, the weight of either side's squared gradient in the gain. None for a certain leaf.
-    gain_weights: tuple[np.ndarray, np.ndarray] | None = None
+    # None for a certain leaf.
+    candidates: np.ndarray | None = None
     children: dict[int, tuple[_Node, _Node]] = field(default_factory=dict)
 
-    def best_candidate(self, gradient_sent_left: np.ndarray) -> int:
-        gain, of_right = np.square(gradient_sent_left), gradient_sent_left - gradient_sent_left.item(-1)
-        of_right *= of_right
-        gain *= self.gain_weights[0]
-        of_right *= self.gain_weights[1]
-        gain += of_right
-        return int(gain.argmax())
-
 
 class _Grower:
-    """Finds one greedy tree after another on the same binned rows.
+    """Finds one greedy tree after another on binned rows that one task holds whole.
 
     At a low learning rate most trees share splits with earlier ones, so nodes are remembered and reused.
     Of two siblings only the smaller is summed; the other's sums are the parent's less those.
     """
 
-    def __init__(self, bins: np.ndarray, n_slots: int, row_hessian: float, config: ModelConfig):
-        self._bins, self._n_slots, self._ones = bins, n_slots, np.ones(bins.shape[1])
-        self._row_hessian, self._config = row_hessian, config
+    def __init__(self, bins: np.ndarray, n_slots: int, config: ModelConfig):
+        self._bins, self._n_slots, self._ones, self._config = bins, n_slots, np.ones(bins.shape[1], np.int64), config
         self._slots = np.ascontiguousarray(bins.T + (np.arange(len(bins)) * n_slots + 1))
         self._remembered_bytes = 0
         self._root = _Node(np.arange(bins.shape[1]))
         self._enter(self._root)
         self._prepare(self._root, self._sent_left(self._root, self._ones))
 
-    def grow(self, gradient: np.ndarray, splits: np.ndarray, leaf_of_row: np.ndarray) -> None:
-        """Fill in the candidate chosen at each inner node, and the leaf that each row reaches."""
+    def grow(self, derivatives: np.ndarray, leaf_of_row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The candidate chosen at each inner node, and each leaf's sums and rows. Also fills in ``leaf_of_row``."""
         if self._remembered_bytes > _MEMO_BYTES:
             self._root.children.clear()
             self._remembered_bytes = 0
-        pending = [(self._root, 0, self._config.max_depth, self._sent_left(self._root, gradient))]
+        n_leaves = 2**self._config.max_depth
+        splits, leaf_sums, leaf_rows = np.zeros(n_leaves - 1, np.intp), np.zeros(n_leaves, complex), np.zeros(n_leaves)
+        pending = [(self._root, 0, self._config.max_depth, self._sent_left(self._root, derivatives))]
         while pending:
             node, index, levels_below, left = pending.pop()
-            candidate = node.best_candidate(left) if node.gain_weights else 0
+            candidate = 0 if node.candidates is None else _best(node.candidates, left, self._config)
             if not candidate:
-                leaf_of_row[node.rows] = ((index + 1) << levels_below) - len(splits) - 1
+                leaf_of_row[node.rows] = leaf = ((index + 1) << levels_below) - n_leaves
+                leaf_rows[leaf] = len(node.rows)
                 continue
             splits[index] = candidate
             low, high = node.children.get(candidate) or self._split(node, candidate, levels_below)
-            sums = self._divide(low, high, left, gradient) if low.gain_weights or high.gain_weights else (None, None)
+            are_leaves = low.candidates is None and high.candidates is None
+            sums = (None, None) if are_leaves else self._divide(low, high, left, derivatives)
             pending += (low, 2 * index + 1, levels_below - 1, sums[0]), (high, 2 * index + 2, levels_below - 1, sums[1])
+        np.add.at(leaf_sums, leaf_of_row, derivatives)
+        return splits, leaf_sums, leaf_rows
 
     def _enter(self, node: _Node) -> None:
         node.entries = node.rows.repeat(len(self._bins)), self._slots.take(node.rows, axis=0).ravel()
@@ -151,8 +234,8 @@ class _Grower:
 
     def _sent_left(self, node: _Node, values: np.ndarray) -> np.ndarray:
         """Per candidate, the sum over the rows it sends left. The last sends all, so it holds the total."""
-        rows, slots = node.entries
-        histogram = np.bincount(slots, values[rows], len(self._bins) * self._n_slots)
+        (rows, slots), histogram = node.entries, np.zeros(len(self._bins) * self._n_slots, values.dtype)
+        np.add.at(histogram, slots, values.take(rows))
         return np.add.accumulate(histogram.reshape(-1, self._n_slots), 1).ravel()
 
     def _divide(self, low: _Node, high: _Node, of_parent: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -171,40 +254,16 @@ class _Grower:
         return pair
 
     def _prepare(self, node: _Node, rows_sent_left: np.ndarray) -> None:
-        if rows_sent_left[-1] < 2 * self._config.min_leaf_rows:
-            return
-        sides = rows_sent_left, rows_sent_left[-1] - rows_sent_left
-        allowed = np.minimum(*sides) >= self._config.min_leaf_rows
-        # Of candidates that differ only by bins which are empty here, the first stands for all.
-        allowed[1:] &= rows_sent_left[1:] > rows_sent_left[:-1]
-        allowed[0] = True
-        node.rows_sent_left = rows_sent_left
-        node.gain_weights = tuple(allowed / (rows * self._row_hessian + self._config.l2) for rows in sides)
-        self._remembered_bytes += 3 * rows_sent_left.nbytes
+        if rows_sent_left[-1] >= 2 * self._config.min_leaf_rows:
+            node.rows_sent_left, node.candidates = rows_sent_left, _candidates(rows_sent_left, self._config)
+            self._remembered_bytes += rows_sent_left.nbytes + node.candidates.nbytes
 
 
 def fit(features: np.ndarray, target: np.ndarray, prior: float, config: ModelConfig) -> tuple[Trees, float]:
-    """Fit a classifier for log loss, starting from the log-odds ``prior``; also return its mean training loss.
-
-    Splits fit the gradients by penalised least squares, and leaves take a Newton step.
-    """
+    """Fit a classifier for log loss, starting from the log-odds ``prior``; also return its mean training loss."""
     edges = [bin_edges(*np.unique(column, return_counts=True), config.max_bins) for column in features.T]
-    n_slots, n_leaves = max(map(len, edges)) + 2, 2**config.max_depth
-    log_odds, leaf = np.full(len(target), prior), np.zeros(len(target), np.intp)
-    grower = _Grower(to_bins(features, edges), n_slots, loss_derivatives(log_odds, target)[1].mean(), config)
-    chosen, leaf_values = np.zeros((config.n_trees, n_leaves - 1), np.intp), np.zeros((config.n_trees, n_leaves))
-    for splits, values in zip(chosen, leaf_values):
-        gradient, hessian = loss_derivatives(log_odds, target)
-        grower.grow(gradient, splits, leaf)
-        if not chosen[0].any():
-            # If the first tree finds no split, none will; the model stays exactly as it was.
-            break
-        values[:] = np.bincount(leaf, gradient, n_leaves) / (np.bincount(leaf, hessian, n_leaves) + config.l2)
-        values *= -config.learning_rate
-        log_odds += values[leaf]
-
-    thresholds = np.full((len(edges), n_slots), np.inf)
-    for feature, cuts in enumerate(edges):
-        thresholds[feature, 1 : len(cuts) + 1] = cuts
-    split_feature = np.where(chosen == 0, NO_SPLIT, chosen // n_slots).astype(np.int16)
-    return Trees(split_feature, thresholds.ravel()[chosen], leaf_values), float(log_losses(log_odds, target).mean())
+    boosting, log_odds, leaf = Boosting(edges, config), np.full(len(target), prior), np.zeros(len(target), np.intp)
+    grower = _Grower(to_bins(features, edges), boosting.n_slots, config)
+    while not boosting.finished:
+        log_odds += boosting.add_tree(*grower.grow(loss_derivatives(log_odds, target), leaf))[leaf]
+    return boosting.trees(), float(log_losses(log_odds, target).mean())

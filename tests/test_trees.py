@@ -32,6 +32,23 @@ def test_one_split_by_hand():
     assert model.leaf_value[0] == pytest.approx([-0.015 * 10 / 25, 0.015 * 10 / 25])
 
 
+def test_a_second_split_weighs_each_row_by_its_own_hessian():
+    """The first tree gives the 40 rows on the left -20 / 10.01, and leaves the 80 on the right at 0.
+
+    Each row on the left then has the gradient 0.119 and the Hessian 0.105, so splitting there again gains
+    4.78 ** 2 / 4.22 = 5.41. The other feature sets apart 40 rows with gradient -4 and Hessian 10, and gains
+    4 ** 2 / 10.01 + 8.78 ** 2 / 14.22 = 7.02 if 24 of them rose, but 2 ** 2 / 10.01 + 6.78 ** 2 / 14.22 = 3.63 if 22 did.
+    With a Hessian of 0.25 for every row it would win even then, by 2.70 to 2.28.
+    """
+    features = np.repeat([[0.0, 0.0], [1.0, 0.0], [1.0, 1.0]], 40, axis=0)
+    config = ModelConfig(n_trees=2, max_depth=1, learning_rate=1.0, l2=0.01)
+    for n_rose, second_feature in ((24, 1), (22, 0)):
+        target = np.repeat([0.0, 1.0, 0.0, 1.0], [40 + n_rose, 40 - n_rose, 40 - n_rose, n_rose])
+        model, _ = trees.fit(features, target, 0.0, config)
+        assert model.split_feature.ravel().tolist() == [0, second_feature]
+    np.testing.assert_allclose(model.leaf_value, [[-20 / 10.01, 0], [-4.78 / 4.22, 0]], atol=0.002)
+
+
 @pytest.mark.parametrize("memo_bytes", [2**30, 0], ids=["remembering", "forgetting"])
 def test_every_split_is_the_best_and_every_leaf_a_newton_step(monkeypatch, memo_bytes):
     monkeypatch.setattr(trees, "_MEMO_BYTES", memo_bytes)
@@ -40,14 +57,14 @@ def test_every_split_is_the_best_and_every_leaf_a_newton_step(monkeypatch, memo_
     prior, model, loss = fitted(features, target, config)
     edges = [trees.bin_edges(*np.unique(column, return_counts=True), config.max_bins) for column in features.T]
     cuts = np.array([column <= edge for column, own in zip(features.T, edges) for edge in own])
-    row_hessian, log_odds = target.var(), np.full(len(target), prior)
+    log_odds = np.full(len(target), prior)
 
-    for split_feature, threshold, leaf_value in zip(*model):
+    for split_feature, threshold, leaf_value, leaf_rows in zip(*model):
         prob_up = 1 / (1 + np.exp(-log_odds))
         gradient, hessian = prob_up - target, prob_up * (1 - prob_up)
 
-        def merit(*sides, gradient=gradient):
-            return sum(gradient[side].sum() ** 2 / (side.sum() * row_hessian + config.l2) for side in sides)
+        def merit(*sides, gradient=gradient, hessian=hessian):
+            return sum(gradient[side].sum() ** 2 / (hessian[side].sum() + config.l2) for side in sides)
 
         nodes = [np.ones(len(target), bool)]
         for feature, edge, rows in zip(split_feature, threshold, nodes):
@@ -56,8 +73,8 @@ def test_every_split_is_the_best_and_every_leaf_a_newton_step(monkeypatch, memo_
             left = features[:, feature] <= edge
             nodes += [rows & left, rows & ~left]
             assert merit(*nodes[-2:]) == pytest.approx(best)
-        for value, rows in zip(leaf_value, nodes[len(threshold) :]):
-            assert rows.sum() == 0 or rows.sum() >= config.min_leaf_rows
+        for value, n_rows, rows in zip(leaf_value, leaf_rows, nodes[len(threshold) :]):
+            assert n_rows == rows.sum() and (n_rows == 0 or n_rows >= config.min_leaf_rows)
             assert value == pytest.approx(-0.1 * gradient[rows].sum() / (hessian[rows].sum() + config.l2))
             log_odds[rows] += value
 
