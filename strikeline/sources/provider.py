@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-import csv
-import re
-from collections.abc import Mapping, Sequence
+import io
+import logging
+from collections.abc import Iterator, Mapping
 from functools import reduce
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strikeline.cluster import broadcast_if_small, checkpoint
 from strikeline.functions.clock import parse_provider_time
 from strikeline.functions.numeric import all_of, fails
 from strikeline.operators.bars import has_valid_prices, with_finite_prices
 from strikeline.sources.schemas import BAR_VALUES, TEXT, record
 
+log = logging.getLogger(__name__)
+
 OK = "ok"
 
 # The fields that a provider file may have. The last two, a download's time and number, tell versions of a bar apart.
@@ -23,8 +28,10 @@ FIELDS = ("Symbol", "Datetime", "Date", "Open", "High", "Low", "Close", "Volume"
 # The word that fills the second line of a two-level header.
 SUBHEADER = "Ticker"
 
-_JSON_LINES = "{"
-_MAX_HEADERS = 200
+_JSON_NAME = r"(?i)\.(nd)?jsonl?(\.[^/]*)?$"
+_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# Compressed files that only Hadoop can read.
+_HADOOP_CODECS = (".deflate", ".lz4", ".snappy")
 # RFC 4180: quotes are doubled. With a null marker that never occurs, only an unquoted empty field is null.
 _CSV_OPTIONS = {"header": "true", "escape": '"', "nullValue": "\0"}
 
@@ -51,10 +58,62 @@ def read_fields(spark: SparkSession, path: str, multi_line: bool = False) -> Dat
 
     Each file's columns are found by name and in any order; others are ignored, and missing ones are null. Text never
     fails to parse, so a bad field spoils no other. ``multi_line`` lets quoted CSV fields span lines, at the price of
-    reading each file in one task.
+    reading each file in one task. All CSV files are one scan, however many different headers they have.
+    """
+    headers, is_json = find_columns(spark, path), F.col("is_json")
+    kinds = headers.groupBy(is_json, F.col("file_path").rlike(_JSON_NAME).alias("named_json")).agg(
+        F.count("*").alias("n_files"),
+        F.max(F.greatest(F.lit(0), *FIELDS)).alias("width"),
+        F.count_if(~is_json & F.col("Symbol").isNull()).alias("n_untitled"),
+    )
+    kinds = kinds.collect()
+    if n_untitled := sum(kind.n_untitled for kind in kinds):
+        log.warning("%d files under %s have no Symbol column; do they lack headers?", n_untitled, path)
+    headers = broadcast_if_small(headers, sum(kind.n_files for kind in kinds))
+
+    def scan(file_format: str, names: list[str], **options: object) -> DataFrame:
+        """Files are passed over by name where that tells their format, and else by what their first line said."""
+        reader = spark.read.schema(record(**dict.fromkeys(names, TEXT))).options(recursiveFileLookup=True, **options)
+        file_path, wants_json = F.col("_metadata.file_path"), file_format == "json"
+        may_match = file_path.rlike(_JSON_NAME).isin([kind.named_json for kind in kinds if kind.is_json == wants_json])
+        place = F.struct(
+            F.unix_micros("_metadata.file_modification_time").alias("file_time"),
+            file_path,
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id().alias("number"),
+        )
+        rows = reader.format(file_format).load(path).where(may_match)
+        rows = rows.select(F.struct(*names).alias("line"), file_path, place.alias("place"))
+        return rows.join(headers.where(is_json == wants_json), "file_path")
+
+    # With a spare column that is never read, the parser takes lines of any length as they are.
+    *columns, _ = names = [f"column_{index}" for index in range(max([1, *(kind.width for kind in kinds)]) + 1)]
+    by_position = [F.elt(field, *(f"line.{name}" for name in columns)).alias(field) for field in FIELDS]
+    from_csv = scan("csv", names, **_CSV_OPTIONS, multiLine=multi_line).select(*by_position, "place")
+    is_subheader = all_of(*(F.coalesce(field, *FIELDS) == SUBHEADER for field in FIELDS))
+    return from_csv.where(fails(is_subheader)).union(scan("json", list(FIELDS)).select("line.*", "place"))
+
+
+def find_columns(spark: SparkSession, path: str) -> DataFrame:
+    """Per ``file_path``: whether it ``is_json``, and else the column of each of the ``FIELDS``, counted from 1.
+
+    Tasks fetch just the first line of each file that isn't blank, so the cost doesn't grow with the files' size. A scan
+    cannot stop early in every file, and is used only for a store or a codec that tasks can't open by themselves.
     """
-    tables = [_read_alike(spark, header, paths, multi_line) for header, paths in _files_by_header(spark, path).items()]
-    return reduce(DataFrame.unionByName, tables or [_read_alike(spark, _JSON_LINES, [], multi_line)])
+    listed = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("_metadata.file_path")
+    lines = checkpoint(listed.mapInArrow(_first_lines, "file_path string, line string"))
+    if not lines.where(F.col("line").isNull()).isEmpty():
+        lines = spark.read.text(path, recursiveFileLookup=True).where("_metadata.file_block_start = 0")
+        lines = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("number"))
+        first = F.min_by("value", "number").alias("line")
+        lines = checkpoint(lines.where(F.trim("value") != "").groupBy("file_path").agg(first))
+
+    is_json = F.col("line").rlike(r"^\ufeff?\s*\{")
+    titles = F.split(F.when(~is_json, F.lower("line")), _COMMA_OUTSIDE_QUOTES)
+    titles = F.transform(titles, lambda title: F.btrim(title, F.lit('\ufeff" \t')))
+    headers = lines.where(F.col("line") != "").select("file_path", is_json.alias("is_json"), titles.alias("titles"))
+    columns = [F.nullifzero(F.array_position("titles", field.lower())).cast("int").alias(field) for field in FIELDS]
+    return headers.select("file_path", "is_json", *columns)
 
 
 def normalize_columns(provided: DataFrame, *also: Column | str) -> DataFrame:
@@ -73,38 +132,21 @@ def read_provider_files(spark: SparkSession, paths: Mapping[str, str], multi_lin
     return reduce(DataFrame.unionByName, tables)
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The files' paths by their first line. Spark holds that listing anyway, to plan any scan of them."""
-    lines = spark.read.text(path, recursiveFileLookup=True).where(
-        "_metadata.file_block_start = 0 AND trim(value) != ''"
-    )
-    lines = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("number"))
-    first = F.min_by("value", "number")
-    header = F.when(first.rlike(r"^\ufeff?\s*\{"), _JSON_LINES).otherwise(first).alias("header")
-    found = lines.groupBy("file_path").agg(header).groupBy("header").agg(F.collect_list("file_path")).take(
-        _MAX_HEADERS + 1
-    )
-    if len(found) > _MAX_HEADERS:
-        raise ValueError(
-            f"the files under {path} start with over {_MAX_HEADERS} different lines; do they lack headers?"
-        )
-    return {header: [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in files] for header, files in found}
-
-
-def _read_alike(spark: SparkSession, header: str, paths: Sequence[str], multi_line: bool) -> DataFrame:
-    if header == _JSON_LINES:
-        rows = spark.read.schema(record(**dict.fromkeys(FIELDS, TEXT))).json(list(paths))
-    else:
-        unclaimed = {field.lower(): field for field in FIELDS}
-        titles = next(csv.reader([header.removeprefix("\ufeff")]))
-        names = [unclaimed.pop(title.strip().lower(), f"other_{index}") for index, title in enumerate(titles)]
-        reader = spark.read.schema(record(**dict.fromkeys(names, TEXT))).options(**_CSV_OPTIONS, multiLine=multi_line)
-        rows = reader.csv(list(paths)).where(fails(all_of(*(F.col(name) == SUBHEADER for name in names))))
-    place = F.struct(
-        F.unix_micros("_metadata.file_modification_time").alias("file_time"),
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("number"),
-    )
-    fields = [F.col(name) if name in rows.columns else F.lit(None).cast(TEXT).alias(name) for name in FIELDS]
-    return rows.select(*fields, place.alias("place"))
+def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.append_column("line", pa.array(map(_first_line, batch["file_path"].to_pylist()), pa.string()))
+
+
+def _first_line(uri: str) -> str | None:
+    """Empty for a blank file, and None if the file can't be opened from here."""
+    if uri.endswith(_HADOOP_CODECS):
+        return None
+    try:
+        if uri.startswith("file:"):
+            system, path = fs.LocalFileSystem(), unquote(urlsplit(uri).path)
+        else:
+            system, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+        with io.TextIOWrapper(system.open_input_stream(path), "utf-8-sig", "replace") as text:
+            return next(filter(str.strip, text), "").rstrip("\n")
+    except (OSError, pa.ArrowException):
+        return None
