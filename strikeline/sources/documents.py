@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import secrets
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,7 @@ from strikeline.functions.clock import format_run_stamp
 from strikeline.sources.files import Files
 from strikeline.sources.schemas import DOCUMENT, PLAN_FIELDS, SIGNAL_FIELDS, TEXT, record
 
+_SEAL = secrets.token_hex(16)
 _SEALED = ArrayType(StructType([*DOCUMENT, *record(seal=TEXT)]))
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -49,18 +51,15 @@ def parse_documents(bodies: DataFrame) -> DataFrame:
     """Replace ``body`` by ``meta``, ``signals`` and ``complete``, which says if it is exactly one JSON object.
 
     Spark's parser returns what it got through before a cut and ignores text after the object. So each body is parsed
-    as the first of a list of two. The second, a seal, is reached only if neither happened, and as it is the body's own
-    digest no body can forge it. The parser also steps over a missing bracket, which counting the list does not.
+    as the first of a list of two. The second, a seal, is reached only if neither happened, and as it is a secret of this
+    process no body can forge it. The parser also steps over a missing bracket, which counting the list does not.
     """
-    as_list = F.concat(F.lit("["), "body", F.lit(',{"seal":"'), "_seal", F.lit('"}]'))
-    sealed = bodies.withColumn("_seal", F.sha2("body", 256)).withColumn("body", as_list)
+    sealed = bodies.withColumn("body", F.concat(F.lit("["), "body", F.lit(f',{{"seal":"{_SEAL}"}}]')))
     values = F.when(F.json_array_length("body") == 2, F.from_json("body", _SEALED, _STRICT_JSON))
-    envelope = F.struct(values.alias("values"), F.col("_seal").alias("seal"))
-    intact = F.get("_parsed.values", 1)["seal"] == F.col("_parsed.seal")
-    document = F.when(intact, F.get("_parsed.values", 0))
+    document = F.when(F.get("_parsed", 1)["seal"] == _SEAL, F.get("_parsed", 0))
     others = [column for column in bodies.columns if column != "body"]
     # Exploding a one-element list keeps later filters from parsing the body again.
-    return sealed.select(*others, F.explode(F.array(envelope)).alias("_parsed")).select(
+    return sealed.select(*others, F.explode(F.array(values)).alias("_parsed")).select(
         *others,
         document.isNotNull().alias("complete"),
         document["meta"].alias("meta"),
