@@ -1,20 +1,20 @@
-"""Checks on the bar history: its holes, its revisions, and its agreement with the prints."""
+"""Checks on the bar history: its holes, its suspect bars, its revisions, and its agreement with the prints."""
 
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strikeline.cluster import checkpoint
+from strikeline.cluster import checkpoint, join_totals
 from strikeline.functions.clock import BAR_MINUTES, MARKET_CLOSE, MARKET_OPEN, minutes, on_session, session_of
 from strikeline.operators.bars import bar_series, valid_bars
-from strikeline.operators.frames import lag, lead
+from strikeline.operators.frames import lag, lead, rolling
 from strikeline.operators.scans import RunningSum
 from strikeline.operators.series import Series
 from strikeline.operators.ticks import to_bars, valid_ticks
-from strikeline.sources.schemas import BAR_KEY, BAR_VALUES
+from strikeline.sources.schemas import BAR_KEY, BAR_VALUES, PRICES
 
 _SESSION_LENGTH = datetime.combine(date.min, MARKET_CLOSE) - datetime.combine(date.min, MARKET_OPEN)
 SLOTS_PER_SESSION = _SESSION_LENGTH // timedelta(minutes=BAR_MINUTES)
@@ -25,6 +25,40 @@ def _sessions(rows: DataFrame) -> DataFrame:
     return rows.select(session_of().alias("session")).distinct()
 
 
+def _slot_in_session() -> Column:
+    """The number of the session's five-minute slot that starts exactly at ``ts``; null if none does."""
+    opening = on_session(session_of(), MARKET_OPEN)
+    slot = ((F.col("ts") - opening) / (BAR_MINUTES * 60)).cast("long")
+    return F.when((F.col("ts") == opening + minutes(slot * BAR_MINUTES)) & slot.between(0, SLOTS_PER_SESSION - 1), slot)
+
+
+def suspect_bars(bars: DataFrame, n_around: int = 10, spike_ratio: float = 2.0, frozen_bars: int = 20) -> DataFrame:
+    """One row per valid bar and ``rule`` that it breaks, with its ``usual_close`` and ``run_length``.
+
+    The usual close is the lower median over the bar and ``n_around`` on either side, and a run is an unbroken one of
+    equal closes. The rules are ``bad_range``, for a high and low that don't enclose the prices; ``spike``, for a price
+    beyond ``spike_ratio`` from the usual close; ``frozen``, for a run of ``frozen_bars``; and ``off_grid``.
+    """
+    close, usual_close = F.col("close"), F.col("usual_close")
+    framed = bar_series(bars).with_frames(around=rolling(F.collect_list(close), -n_around, n_around), before=lag(close))
+    framed = framed.with_columns({"usual_close": F.get(F.sort_array("around"), F.shiftright(F.size("around") - 1, 1))})
+    numbered = framed.drop("around").with_scans(run=RunningSum((~close.eqNullSafe(F.col("before"))).cast("int")))
+    rows = checkpoint(numbered.select(*BAR_KEY, *PRICES, "usual_close", "run"))
+    runs = rows.groupBy("symbol", "run").agg(F.count("*").alias("run_length"))
+
+    highest, lowest = F.greatest(*PRICES), F.least(*PRICES)
+    rules = {
+        "bad_range": (F.col("high") < highest) | (F.col("low") > lowest),
+        "spike": (highest > usual_close * spike_ratio) | (lowest < usual_close / spike_ratio),
+        "frozen": F.col("run_length") >= frozen_bars,
+        "off_grid": _slot_in_session().isNull(),
+    }
+    broken = F.array_compact(F.array(*(F.when(is_broken, rule) for rule, is_broken in rules.items())))
+    # Most runs are single bars, and leaving those out makes this a join with a small table.
+    measured = join_totals(rows, runs.where("run_length > 1"), ["symbol", "run"], "left").fillna(1, ["run_length"])
+    return measured.select(*BAR_KEY, F.explode(broken).alias("rule"), "usual_close", "run_length")
+
+
 def find_gaps(bars: DataFrame) -> DataFrame:
     """Each run of consecutive trading slots that a symbol misses between two that it has.
 
@@ -34,13 +68,10 @@ def find_gaps(bars: DataFrame) -> DataFrame:
     dates = _sessions(valid_bars(bars)).agg(F.sort_array(F.collect_list("session")).alias("dates"))
     calendar = checkpoint(dates.select(F.posexplode("dates").alias("day", "session")))
 
-    in_session = (F.col("ts") - on_session(session_of(), MARKET_OPEN)) / (BAR_MINUTES * 60)
-    in_session = in_session.cast("long")
-    on_grid = F.col("ts") == on_session(session_of(), MARKET_OPEN) + minutes(in_session * BAR_MINUTES)
-    slot = F.col("day").cast("long") * SLOTS_PER_SESSION + in_session
+    slot = F.col("day").cast("long") * SLOTS_PER_SESSION + _slot_in_session()
     filled = (
         bar_series(bars)
-        .where(on_grid & in_session.between(0, SLOTS_PER_SESSION - 1))
+        .where(_slot_in_session().isNotNull())
         .transform(lambda rows: rows.join(F.broadcast(calendar), "session").withColumn("slot", slot))
         .with_frames(previous=lag("slot"))
     )

@@ -14,13 +14,15 @@ from strikeline.functions.clock import session_of
 from strikeline.functions.numeric import fails
 from strikeline.operators.features import feature_series, with_volatility
 from strikeline.operators.pricing import price_options, with_standard_terms
-from strikeline.operators.rows import keep_rows
+from strikeline.operators.rows import keep_rows, latest_per_key
 from strikeline.operators.series import with_rank
 from strikeline.operators.sizing import size_positions, with_trade_levels
 from strikeline.operators.universe import with_contract
 from strikeline.sources.schemas import BAR_KEY
 
 SIGNAL = "signal"
+# A desk has one current forecast per symbol: that for the latest bar, and of those the last sent.
+WATCH, RECENCY = ("desk_id", "symbol"), ("ts", "score_id")
 
 
 def directional_calls(scores: DataFrame, config: TradeConfig = TradeConfig()) -> DataFrame:
@@ -29,10 +31,17 @@ def directional_calls(scores: DataFrame, config: TradeConfig = TradeConfig()) ->
     return called.withColumn("confidence", confidence_of())
 
 
-def market_states(bars: DataFrame, vol_index: DataFrame, config: FeatureConfig = FeatureConfig()) -> DataFrame:
+def market_states(
+    bars: DataFrame, vol_index: DataFrame, config: FeatureConfig = FeatureConfig(), *also: str
+) -> DataFrame:
     """What judging a forecast needs to know of its bar: ``spot``, ``trend_alignment`` and ``sigma``."""
     states = with_volatility(feature_series(bars, vol_index, config), config)
-    return states.select(*BAR_KEY, F.col("close").alias("spot"), "trend_alignment", "sigma")
+    return states.select(*BAR_KEY, F.col("close").alias("spot"), "trend_alignment", "sigma", *also)
+
+
+def current_forecasts(scores: DataFrame, states: DataFrame) -> DataFrame:
+    """Per desk and symbol, the most recent valid forecast whose bar has a market state, with that state."""
+    return latest_per_key(scores.where(is_probability()).join(states, list(BAR_KEY)), WATCH, RECENCY)
 
 
 def judge(forecasts: DataFrame, instruments: DataFrame, config: TradeConfig = TradeConfig()) -> DataFrame:

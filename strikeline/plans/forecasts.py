@@ -12,6 +12,7 @@ from strikeline.functions.clock import BAR_MINUTES
 from strikeline.operators import episodes, forecast_quality, indicators, signals
 from strikeline.operators.bars import bar_series, valid_bars
 from strikeline.operators.exits import HELD_COLUMNS, capital_in_use, profit_curve, with_exit
+from strikeline.operators.risk import value_at_risk
 from strikeline.operators.universe import with_contract
 from strikeline.sources.inputs import read_table, read_tables
 from strikeline.sources.schemas import BAR_KEY, SIGNAL_COLUMNS
@@ -98,6 +99,15 @@ def desk_capital_in_use(spark: SparkSession, data_dir: str, config: RunConfig =
     return capital_in_use(_closed_signals(spark, data_dir, config))
 
 
+def desk_value_at_risk(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
+    """What each desk's live signals could lose together, under every past move over the forecast horizon."""
+    scores, vol_index, instruments = read_tables(spark, data_dir, "scores", "vol_index", "instruments")
+    bars = _watched_bars(spark, data_dir)
+    states = checkpoint(signals.market_states(bars, vol_index, config.features, "forward_return"))
+    current = checkpoint(signals.current_forecasts(scores, states))
+    return value_at_risk(signals.passed(signals.judge(current, instruments, config.trade)), states, config.trade)
+
+
 def direction_streaks(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """The episodes during which a desk held one direction on a symbol."""
     return episodes.streaks(read_table(spark, data_dir, "scores"), config.trade)
