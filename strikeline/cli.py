@@ -1,4 +1,4 @@
-"""The command line: signal runs, backfills, streaming jobs and the ready-made queries."""
+"""The command line: signal runs, backfills, streaming jobs, compaction and the ready-made queries."""
 
 from __future__ import annotations
 
@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strikeline.config import RunConfig, with_overrides
 from strikeline.functions.clock import exchange_time
+from strikeline.jobs.compaction import compact_folder
 from strikeline.jobs.importing import ImportedData
-from strikeline.jobs.signal_run import DOCUMENT_NAME, backfill, month_ends, run_signals
+from strikeline.jobs.signal_run import DOCUMENT_NAME, backfill, month_ends, run_on_folder
 from strikeline.plans import features, forecasts, indicators, market_data, models, options, snapshots
 from strikeline.session import build_session
 from strikeline.sources.inputs import VOL_INDEX_SYMBOL, Market
@@ -46,11 +47,11 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    _publish(Market.read(spark, args.input), args)
+    _publish(spark, args.input, args)
 
 
-def _publish(market: Market, args: argparse.Namespace) -> None:
-    output = run_signals(market, args.output, args.as_of, args.config)
+def _publish(spark: SparkSession, data_dir: str, args: argparse.Namespace) -> None:
+    output = run_on_folder(spark, data_dir, args.output, args.as_of, args.config)
     output.decisions().groupBy("status").count().orderBy("status").show(truncate=False)
     print(f"Published {args.output}/{DOCUMENT_NAME}")
 
@@ -76,7 +77,12 @@ def _import_files(spark: SparkSession, args: argparse.Namespace) -> None:
     data.add_files(args.input, args.index_symbol, args.multi_line)
     print(f"{data.bars.read().count()} bars are stored, and {data.quarantine.read().count()} rows in quarantine")
     if args.run:
-        _publish(Market.read(spark, args.output), args)
+        _publish(spark, args.output, args)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    retired = compact_folder(spark, args.input, args.as_of, args.config.lookback_days)
+    print(f"The tables under {args.input} are compact. {len(retired)} folders are no longer read:", *retired, sep="\n")
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,7 +123,8 @@ def _parser() -> argparse.ArgumentParser:
         layout = argparse.RawDescriptionHelpFormatter
         sub = commands.add_parser(name, help=purpose, description=purpose, epilog=listing, formatter_class=layout)
         sub.add_argument("--input", required=True, help="folder to read from")
-        sub.add_argument("--output", required=action is not _query, help="folder to write to")
+        if action is not _compact:
+            sub.add_argument("--output", required=action is not _query, help="folder to write to")
         sub.set_defaults(action=action)
         return sub
 
@@ -139,10 +146,13 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--run", action="store_true", help="then publish signals into the same folder")
     files.set_defaults(as_of=None)
 
+    compact = command("compact", _compact, "drop superseded versions from a job's tables, and archive its old bars")
+    compact.add_argument("--as-of", type=_moment, help="end of the lookback that stays live (default: the newest bar)")
+
     query = command("query", _query, "run a ready-made query and store or show its result", QUERIES)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of those listed below")
 
-    for configurable in (run, past, stream, files, query):
+    for configurable in (run, past, stream, files, compact, query):
         configurable.add_argument("--config", type=_config, default=RunConfig(), help="TOML file of changed settings")
     return parser
 

@@ -68,6 +68,12 @@ def in_lookback(as_of: datetime | None, days: int, ts: Column | str = "ts") -> C
     return (as_column(ts) > end - F.make_dt_interval(F.lit(days))) & (as_column(ts) <= end)
 
 
+def lookback_start(as_of: datetime, days: int) -> datetime:
+    """The first microsecond of the ``days`` that end at ``as_of``."""
+    end = exchange_time(as_of)
+    return end - min(timedelta(days=days, microseconds=-1), end - datetime.min)
+
+
 def parse_provider_time(text: Column, *, fractions: bool = False) -> Column:
     """Read ``yyyy-MM-dd[( |T)HH:mm:ss[Z|+HH:mm]]`` as exchange time; any other text gives null.
 

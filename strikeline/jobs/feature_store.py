@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from strikeline.config import FeatureConfig
+from strikeline.functions.numeric import fails
+from strikeline.jobs.history import BarHistory
 from strikeline.jobs.incremental import STATE, SessionStates
 from strikeline.operators import indicators
 from strikeline.operators.bars import bar_series
@@ -16,7 +18,8 @@ from strikeline.operators.features import FEATURE_COLUMNS, is_clean, with_featur
 from strikeline.operators.series import Series
 from strikeline.sources.files import Files
 from strikeline.sources.schemas import BAR_KEY, NUMBER, TABLES, TEXT, TIME, record
-from strikeline.sources.tables import KeyedTable, StoredTable, undated
+from strikeline.sources.tables import StoredTable, undated
+from strikeline.sources.versions import VersionedTable
 
 _NOT_NUMBERS = {"symbol": TEXT, "ts": TIME, "trend_alignment": IntegerType(), "target": IntegerType()}
 FEATURE_SCHEMA = record(**{name: _NOT_NUMBERS.get(name, NUMBER) for name in FEATURE_COLUMNS})
@@ -48,7 +51,7 @@ class FeatureStates:
         self._seen.replace(self._index)
         return self._states.start(bar_series(bars))
 
-    def advance(self, history: KeyedTable, changed_bars: DataFrame, store: Callable[[DataFrame], None]) -> None:
+    def advance(self, history: BarHistory, changed_bars: DataFrame, store: Callable[[DataFrame], None]) -> None:
         """Hand ``store`` the rows affected by changed readings, and by changed bars that ``history`` already holds."""
         seen, changed = self._seen.read(), changed_bars.select(*BAR_KEY)
         [since] = self._index.subtract(seen).union(seen.subtract(self._index)).agg(F.min("ts")).first()
@@ -63,7 +66,7 @@ class FeatureStore:
     """A feature table that follows a bar history and the volatility index, corrections included."""
 
     def __init__(self, folder: str, vol_index: DataFrame, config: FeatureConfig = FeatureConfig()) -> None:
-        self.table = KeyedTable(vol_index.sparkSession, f"{folder}/features", FEATURE_SCHEMA)
+        self.table = VersionedTable(vol_index.sparkSession, f"{folder}/features", FEATURE_SCHEMA, BAR_KEY)
         self._states = FeatureStates(folder, vol_index, config)
         self._files = Files(vol_index.sparkSession)
         self._built_note = f"{folder}/features.built"
@@ -78,10 +81,10 @@ class FeatureStore:
         self.table.replace(self._states.start(bars).where(is_clean()))
         self._files.write_note(self._built_note, "yes")
 
-    def refresh(self, history: KeyedTable, changed_bars: DataFrame) -> None:
+    def refresh(self, history: BarHistory, changed_bars: DataFrame) -> None:
         """Insert, update and delete the rows affected by changes that ``history`` already holds, or to the index."""
 
         def store(affected: DataFrame) -> None:
-            self.table.upsert(affected.where(is_clean()), BAR_KEY, replacing=affected)
+            self.table.upsert(affected.where(is_clean()), withdrawn=affected.where(fails(is_clean())))
 
         self._states.advance(history, changed_bars, store)

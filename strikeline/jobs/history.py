@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikeline.cluster import broadcast_if_small, checkpoint
-from strikeline.operators.bars import valid_bars
-from strikeline.operators.rows import latest_per_key
-from strikeline.sources.files import Files
+from strikeline.operators.bars import is_valid_bar, valid_bars
+from strikeline.operators.rows import overlay
 from strikeline.sources.provider import OK, check_downloads
 from strikeline.sources.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES, INTEGER, TEXT, TIME, record
-from strikeline.sources.tables import KeyedTable, by_date
+from strikeline.sources.tables import by_date
+from strikeline.sources.versions import REVISION, VersionedTable
 
 # Of several downloads of one bar, the one that is greatest in these columns is the newest.
 VERSION = ("fetched_at", "row_id")
@@ -24,62 +27,74 @@ class Intake:
     """Validates downloads. Under its folder, ``accepted`` holds every good version and ``quarantine`` the rest."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.accepted = KeyedTable(spark, f"{folder}/accepted", record(**VERSIONED_BAR))
-        self.quarantine = KeyedTable(
-            spark, f"{folder}/quarantine", _REJECTED_BAR, by_date("fetched_at", "day"), "row_id"
-        )
+        by_day_fetched = by_date("fetched_at", "day")
+        self.accepted = VersionedTable(spark, f"{folder}/accepted", record(**VERSIONED_BAR), ["row_id"])
+        self.quarantine = VersionedTable(spark, f"{folder}/quarantine", _REJECTED_BAR, ["row_id"], by_day_fetched)
 
     def screen(self, raw_bars: DataFrame) -> DataFrame:
         """Quarantine the bad downloads with their reason and time text, and return the distinct good ones."""
         checked = checkpoint(check_downloads(raw_bars.distinct()))
-        self.quarantine.upsert(checked.where(F.col("status") != OK), ["row_id"])
+        self.quarantine.merge(checked.where(F.col("status") != OK))
         return checked.where(F.col("status") == OK).select(*VERSIONED_BAR)
 
     def ingest(self, raw_bars: DataFrame) -> DataFrame:
         """Screen downloads and also store the good ones. Ingesting a download again adds nothing."""
         good = self.screen(raw_bars)
-        self.accepted.upsert(good, ["row_id"])
+        self.accepted.merge(good)
         return good
 
 
 class BarHistory:
-    """The table ``history`` under a folder: every valid bar once, in its newest good version.
+    """Every valid bar once, in its newest good version. Updates may arrive in any order and any number of times.
 
-    Each bar keeps the version it came from, so updates may arrive in any order and any number of times.
+    Versions are appended to the table ``history`` under a folder. Compaction drops the superseded ones and moves old
+    bars to ``history_archive``; the reading methods cover both tables.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = KeyedTable(spark, f"{folder}/history", record(**VERSIONED_BAR))
-        self._files = Files(spark)
-        self._seeded_note = f"{folder}/history.seeded"
+        self.table, self.archive = (
+            VersionedTable(spark, f"{folder}/{name}", record(**VERSIONED_BAR), BAR_KEY, newest_by=VERSION)
+            for name in ("history", "history_archive")
+        )
 
     def is_seeded(self) -> bool:
         """Whether the history has been started."""
-        return self._files.exists(self._seeded_note)
+        return self.table.exists()
 
     def seed(self, bars: DataFrame) -> None:
         """Start the history from existing bars, unless an earlier run has done so."""
         if not self.is_seeded():
-            self.add(bars)
-            self._files.write_note(self._seeded_note)
+            self.table.replace(_as_versions(bars).distinct())
 
     def add(self, bars: DataFrame) -> None:
-        """Store the valid ones among bars that carry no version. Any download outranks them."""
-        unversioned = valid_bars(bars).withColumns({name: F.lit(None).cast(VERSIONED_BAR[name]) for name in VERSION})
-        self.table.upsert(unversioned.distinct(), BAR_KEY, newest_by=VERSION, replacing=unversioned)
+        """Append the valid ones among bars that are no downloads. Any download outranks them."""
+        self.table.append(_as_versions(bars))
 
     def merge(self, downloads: DataFrame) -> None:
-        """Upsert screened downloads. Nothing is ever deleted."""
-        self.table.upsert(latest_per_key(downloads, BAR_KEY, VERSION), BAR_KEY, newest_by=VERSION, replacing=downloads)
+        """Append screened downloads. No bar is ever deleted."""
+        self.table.append(downloads)
 
     def bars(self) -> DataFrame:
-        """The history without its version columns."""
-        return self.table.read().select(*BAR_COLUMNS)
+        """The whole history."""
+        return self._combined(VersionedTable.read).select(*BAR_COLUMNS)
+
+    def between(self, start: datetime | None, end: datetime | None) -> DataFrame:
+        """The bars from ``start`` up to ``end``; None leaves an end open."""
+        return self._combined(lambda table: table.between(start, end)).select(*BAR_COLUMNS)
+
+    def onwards(self, starts: DataFrame) -> DataFrame:
+        """At least the bars of each ``symbol`` of ``starts`` from its ``ts`` on."""
+        return self._combined(lambda table: table.onwards(starts)).select(*BAR_COLUMNS)
+
+    def newest_time(self) -> datetime | None:
+        """The time of the newest bar, if there is any."""
+        return max(filter(None, (self.table.newest_time(), self.archive.newest_time())), default=None)
 
     def outcomes(self, original: DataFrame) -> DataFrame:
         """Every bar with what downloads did to the ``original``: kept, inserted, confirmed or revised."""
-        stored, updated = self.table.read(), F.col("row_id").isNotNull()
-        keys = stored.where(updated).select(*BAR_KEY)
+        stored, updated = self._combined(VersionedTable.read), F.col("row_id").isNotNull()
+        downloaded = checkpoint(stored.where(updated))
+        keys = downloaded.select(*BAR_KEY)
         before = valid_bars(original).join(broadcast_if_small(keys, keys.count()), list(BAR_KEY), "left_semi")
         before = before.select(*BAR_KEY, F.struct(*BAR_VALUES).alias("before"))
         outcome = (
@@ -87,6 +102,17 @@ class BarHistory:
             .when(F.col("before") == F.struct(*BAR_VALUES), "confirmed")
             .otherwise("revised")
         )
-        compared = stored.where(updated).join(before.distinct(), list(BAR_KEY), "left")
+        compared = downloaded.join(before.distinct(), list(BAR_KEY), "left")
         kept = stored.where(~updated).select(*BAR_COLUMNS, F.lit("kept").alias("outcome"))
         return kept.unionByName(compared.select(*BAR_COLUMNS, outcome.alias("outcome")))
+
+    def _combined(self, read: Callable[[VersionedTable], DataFrame]) -> DataFrame:
+        live = read(self.table)
+        return overlay(live, read(self.archive), BAR_KEY, VERSION) if self.archive.partitions() else live
+
+
+def _as_versions(bars: DataFrame) -> DataFrame:
+    """Bars that come from a versioned table keep their order, with its revision in place of a row id."""
+    row_id = F.col(REVISION) if REVISION in bars.columns else F.lit(None).cast(INTEGER)
+    version = F.lit(None).cast(TIME).alias("fetched_at"), row_id.alias("row_id")
+    return bars.where(is_valid_bar()).select(*BAR_COLUMNS, *version)

@@ -9,13 +9,15 @@ from strikeline.cluster import checkpoint, concurrently
 from strikeline.config import RunConfig
 from strikeline.functions.clock import parse_provider_time
 from strikeline.jobs.history import VERSION, VERSIONED_BAR
-from strikeline.jobs.signal_run import run_signals
+from strikeline.jobs.signal_run import run_on_folder
 from strikeline.operators.rows import latest_per_key
-from strikeline.sources.inputs import VOL_INDEX_SYMBOL, Market, vol_index_from_bars
+from strikeline.sources.inputs import VOL_INDEX_SYMBOL, vol_index_from_bars
 from strikeline.sources.provider import OK, bar_status, normalize_columns, read_fields
 from strikeline.sources.schemas import BAR_KEY, INTEGER, NUMBER, TEXT, TIME, record
-from strikeline.sources.tables import KeyedTable, by_month, undated
+from strikeline.sources.tables import by_month, undated
+from strikeline.sources.versions import VersionedTable
 
+_NEWEST_BY = (*VERSION, "file_time")
 _BAR = record(**VERSIONED_BAR, file_time=INTEGER)
 _READING = record(seq=INTEGER, ts=TIME, vix_close=NUMBER, fetched_at=TIME, row_id=INTEGER, file_time=INTEGER)
 _REJECTED = record(digest=TEXT, **VERSIONED_BAR, time_text=TEXT, status=TEXT)
@@ -26,9 +28,11 @@ class ImportedData:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self.bars = KeyedTable(spark, f"{folder}/bars.parquet", _BAR)
-        self.vol_index = KeyedTable(spark, f"{folder}/vol_index.parquet", _READING, by_month(), bucket_by="ts")
-        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", _REJECTED, undated(), bucket_by="digest")
+        self.bars = VersionedTable(spark, f"{folder}/bars.parquet", _BAR, BAR_KEY, newest_by=_NEWEST_BY)
+        self.vol_index = VersionedTable(
+            spark, f"{folder}/vol_index.parquet", _READING, ["ts", "seq"], by_month(), _NEWEST_BY
+        )
+        self.quarantine = VersionedTable(spark, f"{folder}/quarantine", _REJECTED, ["digest"], undated())
 
     def add_files(self, files_dir: str, index_symbol: str = VOL_INDEX_SYMBOL, multi_line: bool = False) -> None:
         """Merge provider files into the tables. Importing the same files again changes nothing.
@@ -51,17 +55,16 @@ class ImportedData:
         is_reading = F.col("symbol").eqNullSafe(index_symbol) & F.col("ts").isNotNull()
         rejected = rows.where(~is_reading & (F.col("status") != OK)).drop("file_time", "place").distinct()
 
-        def merge(table: KeyedTable, good: DataFrame, key: list[str]) -> None:
-            newest = latest_per_key(good, key, [*VERSION, "place"])
-            table.upsert(newest, key, newest_by=[*VERSION, "file_time"], replacing=good)
+        def merge(table: VersionedTable, good: DataFrame) -> None:
+            table.merge(latest_per_key(good, table.key, [*VERSION, "place"]))
 
         readings = vol_index_from_bars(rows.where(is_reading), index_symbol, F.coalesce("row_id", F.lit(0)))
         digest = F.sha2(F.to_json(F.struct(F.col("fetched_at").cast(TEXT), *rejected.drop("fetched_at").columns)), 256)
         concurrently(
             self._spark,
-            lambda: merge(self.bars, rows.where(~is_reading & (F.col("status") == OK)), list(BAR_KEY)),
-            lambda: merge(self.vol_index, readings, ["ts", "seq"]),
-            lambda: self.quarantine.upsert(rejected.withColumn("digest", digest), ["digest"]),
+            lambda: merge(self.bars, rows.where(~is_reading & (F.col("status") == OK))),
+            lambda: merge(self.vol_index, readings),
+            lambda: self.quarantine.merge(rejected.withColumn("digest", digest)),
         )
 
 
@@ -81,10 +84,8 @@ def run_provider_files(
     """
     data = ImportedData(spark, output_dir)
     data.add_files(files_dir, index_symbol, multi_line)
-    market = Market.read(spark, output_dir)
-    if instruments is not None:
-        market = market._replace(instruments=instruments)
-    report = run_signals(market, output_dir, config=config).decisions(with_market=True)
+    run = run_on_folder(spark, output_dir, output_dir, config=config, instruments=instruments)
+    report = run.decisions(with_market=True)
     for name, table in (("n_stored", data.bars), ("n_rejected", data.quarantine)):
         counts = table.read().groupBy("symbol").agg(F.count("*").alias(name))
         report = report.join(counts, "symbol", "left").fillna(0, [name])

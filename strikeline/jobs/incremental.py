@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from strikeline.cluster import broadcast_if_small, checkpoint
 from strikeline.functions.clock import session_of
+from strikeline.jobs.history import BarHistory
 from strikeline.operators.bars import BAR_ORDER
 from strikeline.operators.frames import lead
 from strikeline.operators.series import Series
 from strikeline.sources.schemas import BAR_COLUMNS
-from strikeline.sources.tables import KeyedTable, by_month
+from strikeline.sources.tables import by_month
+from strikeline.sources.versions import VersionedTable
 
 STATE = "state"
 # A state to resume from is looked for within so many days of a change first.
@@ -25,7 +27,7 @@ class SessionStates:
     """The running values of some indicators at the end of each symbol's every session.
 
     Indicators remember their whole past, so a revised bar changes all later values. Resuming from the last
-    state before the change gives the same numbers, and reads only the sessions since then, of its symbol's bucket.
+    state before the change gives the same numbers, and reads only the sessions since then.
 
     :param compute: adds the indicators to a series; it includes ``bar_count`` and passes ``state=STATE``.
     :param looks_back: how many earlier bars the indicators' frames read.
@@ -35,7 +37,7 @@ class SessionStates:
     def __init__(
         self, spark: SparkSession, path: str, compute: Callable[[Series], Series], looks_back: int, looks_ahead: int
     ) -> None:
-        self._table = KeyedTable(spark, path, partitioning=by_month())
+        self._table = VersionedTable(spark, path, None, ["symbol", "day"], by_month())
         self._compute, self._looks_back, self._looks_ahead = compute, looks_back, looks_ahead
 
     def start(self, bars: Series) -> DataFrame:
@@ -44,7 +46,7 @@ class SessionStates:
         self._table.replace(self._session_ends(computed))
         return computed
 
-    def advance(self, history: KeyedTable, changed_bars: DataFrame) -> DataFrame:
+    def advance(self, history: BarHistory, changed_bars: DataFrame) -> DataFrame:
         """Return the rows whose values the changed bars can affect, and store their states.
 
         ``history`` already holds the changes. Repeating a call, also after a stop, gives the same rows.
@@ -56,9 +58,9 @@ class SessionStates:
         if "resumed" in rows.columns:
             rows = rows.where(F.col("resumed").isNull() | (F.col("ts") >= F.col("resumed.ts")))
             rows = rows.withColumn(STATE, F.when(F.col("ts") == F.col("resumed.ts"), F.col("resumed")[STATE]))
-        series = Series.of(rows.drop("resumed", "read_from"), ["symbol"], BAR_ORDER, sized_by=recent)
+        series = Series.of(checkpoint(rows.drop("resumed", "read_from")), ["symbol"], BAR_ORDER)
         affected = checkpoint(self._run(series).where(F.col("n_bars") > F.col("unchanged") - self._looks_ahead))
-        self._table.upsert(self._session_ends(affected), ["symbol", "day"])
+        self._table.upsert(self._session_ends(affected))
         return affected
 
     def _run(self, bars: Series) -> DataFrame:
@@ -75,7 +77,7 @@ class SessionStates:
         Older months of states are read only for symbols that are too new or too thinly traded to have one nearby.
         """
         changes = changed_bars.groupBy("symbol").agg(F.min(session_of()).alias("since"))
-        if not self._table.recover():
+        if not self._table.partitions():
             return changes.select("symbol", F.col("since").alias("read_from"), F.lit(0).alias("unchanged"))
         nearby = checkpoint(self._search(changes, F.date_sub("since", _NEARBY_DAYS)))
         found = F.col("resumed").isNotNull()

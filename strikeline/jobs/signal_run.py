@@ -17,20 +17,23 @@ from pyspark.sql.types import BooleanType, IntegerType, StructType
 
 from strikeline.cluster import checkpoint, concurrently
 from strikeline.config import RunConfig
-from strikeline.functions.clock import in_lookback, time_literal
+from strikeline.functions.clock import time_literal
+from strikeline.models.scoring import score
 from strikeline.models.shards import model_tasks
 from strikeline.models.splits import feature_vector, leading_rows
+from strikeline.models.spread import most_task_rows
 from strikeline.models.storage import feature_matrix, prior_of
-from strikeline.models.training import draw, fit_rows, log_failures, may_be_drawn
+from strikeline.models.training import draw, fit_models, fit_rows, log_failures, may_be_drawn
 from strikeline.models.trees import probability
-from strikeline.operators.bars import bar_series, newest_time
+from strikeline.operators.bars import bar_series, newest_time, trailing
 from strikeline.operators.features import has_features, is_clean, with_features
+from strikeline.operators.rows import latest_per_key
 from strikeline.operators.scans import RunningSum, SeriesSum
 from strikeline.operators.series import Series
 from strikeline.operators.signals import judge, rank_signals, to_signals
 from strikeline.sources.documents import write_snapshot
 from strikeline.sources.files import Files
-from strikeline.sources.inputs import Market
+from strikeline.sources.inputs import Market, StoredBars
 from strikeline.sources.schemas import INTEGER, NUMBER, PLAN_FIELDS, SIGNAL_FIELDS, TEXT, TIME, record
 from strikeline.sources.tables import save_table
 
@@ -97,6 +100,7 @@ def forecast(bars: DataFrame, vol_index: DataFrame, config: RunConfig = RunConfi
     """Per symbol with a valid bar: its row counts, its last market state and, given a model, ``prob_up``.
 
     One shuffle brings a symbol's bars together. The task that computes its features also fits and asks its model.
+    Only a symbol with too many training rows for a task is fitted apart, by many.
     """
     schema = to_arrow_schema(_FORECAST)
 
@@ -114,16 +118,27 @@ def forecast(bars: DataFrame, vol_index: DataFrame, config: RunConfig = RunConfi
                 )
         return pa.Table.from_pylist([facts], schema)
 
-    rows = _rows_to_forecast(bar_series(bars, tasks_for=model_tasks), vol_index, config)
-    return rows.groupBy("symbol").applyInArrow(forecast_one, _FORECAST)
+    series = bar_series(bars, tasks_for=model_tasks)
+    rows, limit = _rows_to_forecast(series, vol_index, config), most_task_rows(bars, config.model)
+    if series.extent.largest <= limit:
+        return rows.groupBy("symbol").applyInArrow(forecast_one, _FORECAST)
+
+    rows, is_large = checkpoint(rows), F.col("n_train") > limit
+    models = checkpoint(fit_models(rows.where(is_large & F.col("trains")), config=config.model))
+    last = latest_per_key(rows.where(is_large & F.col("recent")).select("symbol", "ts", "features"), ["symbol"], ["ts"])
+    answers = score(last, models).select("symbol", F.col("prob_up").alias("answer"))
+    answers = models.select("symbol", F.lit(True).alias("fitted")).join(answers, "symbol", "left")
+    rest = rows.where(~is_large | F.col("recent")).withColumn("trains", F.col("trains") & ~is_large)
+    dealt = rest.repartition(model_tasks(bars.sparkSession, series.extent), "symbol")
+    forecasts = dealt.groupBy("symbol").applyInArrow(forecast_one, _FORECAST).join(answers, "symbol", "left")
+    completed = {"trainable": F.coalesce("fitted", "trainable"), "prob_up": F.coalesce("answer", "prob_up")}
+    return forecasts.withColumns(completed).select(_FORECAST.names)
 
 
 def decide(market: Market, as_of: datetime | None, config: RunConfig = RunConfig()) -> DataFrame:
     """Fit, score and judge every instrument on the trailing days that end at ``as_of``; one row each."""
-    recent = in_lookback(as_of, config.lookback_days)
-    bars = market.bars.where(recent).join(market.instruments, "symbol", "left_semi")
-    vol_index = market.vol_index.where(recent)
-    forecasts = forecast(bars, vol_index, config)
+    bars, vol_index = (trailing(rows, as_of, config.lookback_days) for rows in (market.bars, market.vol_index))
+    forecasts = forecast(bars.join(market.instruments, "symbol", "left_semi"), vol_index, config)
     facts = market.instruments.select("symbol").join(forecasts, "symbol", "left").fillna(0, list(_COUNTS))
     status = (
         F.when((F.col("n_bars") == 0) | F.lit(vol_index.isEmpty()), "no_data")
@@ -158,6 +173,23 @@ def run_signals(
     return RunOutput(spark, output_dir)
 
 
+def run_on_folder(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    as_of: datetime | None = None,
+    config: RunConfig = RunConfig(),
+    instruments: DataFrame | None = None,
+) -> RunOutput:
+    """Perform a run on a data folder, for its own universe or another. Sessions outside the lookback aren't listed."""
+    stored = StoredBars.of(spark, data_dir)
+    as_of = as_of or stored.newest_time()
+    market = Market.read(spark, data_dir, stored.trailing(as_of, config.lookback_days))
+    if instruments is not None:
+        market = market._replace(instruments=instruments)
+    return run_signals(market, output_dir, as_of, config)
+
+
 def month_ends(bars: DataFrame) -> list[datetime]:
     """The time of the last bar of each calendar month."""
     last_times = bars.groupBy(F.trunc(F.col("ts").cast("date"), "month")).agg(F.max("ts").alias("last"))

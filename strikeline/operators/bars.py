@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strikeline.functions.clock import MARKET_OPEN, bucket_start, in_lookback, session_of
+from strikeline.functions.clock import MARKET_OPEN, bucket_start, exchange_time, in_lookback, lookback_start, session_of
 from strikeline.functions.numeric import all_of, finite_or_null, is_positive
 from strikeline.operators.series import Series
 from strikeline.sources.schemas import BAR_COLUMNS, PRICES
@@ -50,12 +50,17 @@ def newest_time(bars: DataFrame) -> datetime | None:
     return bars.agg(F.max("ts")).first()[0]
 
 
-def universe_history(
-    bars: DataFrame, instruments: DataFrame, as_of: datetime | None = None, lookback_days: int = 60
-) -> DataFrame:
-    """The listed symbols' distinct bars, valid or not, in the days ending at ``as_of`` (default: the newest bar)."""
-    recent = bars.where(in_lookback(as_of or newest_time(bars), lookback_days))
-    listed = recent.join(instruments.select("symbol", "universe_order"), "symbol")
+def trailing(rows: DataFrame, as_of: datetime | None, lookback_days: int) -> DataFrame:
+    """The rows of the days that end at ``as_of``. If ``session`` partitions them, Spark opens no other sessions."""
+    if as_of and "session" in rows.columns:
+        first, last = lookback_start(as_of, lookback_days), exchange_time(as_of)
+        rows = rows.where(F.col("session").between(first.date().isoformat(), last.date().isoformat()))
+    return rows.where(in_lookback(as_of, lookback_days))
+
+
+def universe_history(bars: DataFrame, instruments: DataFrame) -> DataFrame:
+    """The listed symbols' distinct bars, valid or not, with their place in the universe."""
+    listed = bars.join(instruments.select("symbol", "universe_order"), "symbol")
     return with_finite_prices(listed.select(*BAR_COLUMNS, "universe_order")).distinct()
 
 

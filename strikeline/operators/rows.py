@@ -1,4 +1,4 @@
-"""Two row-selection idioms that many jobs share."""
+"""Row-selection idioms that many jobs share."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
     return df.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *aggregates: Column) -> DataFrame:
     """The row with the greatest ``order`` per key, plus any aggregates over all of the key's rows.
 
     Rows are reduced before the shuffle, so a busy key costs no more than a quiet one.
@@ -25,3 +25,12 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], *ag
     others = [column for column in df.columns if column not in keys]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_latest"), *aggregates)
     return latest.select(*("_latest.*" if column == "_latest" else column for column in latest.columns))
+
+
+def overlay(base: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """``latest_per_key`` of both tables, where ``base`` has each key once.
+
+    While Spark finds the changes small enough to broadcast, only the rows of ``base`` that they touch are shuffled.
+    """
+    untouched, touched = (base.join(changes.select(*keys), list(keys), how) for how in ("left_anti", "left_semi"))
+    return untouched.unionByName(latest_per_key(touched.unionByName(changes), keys, order)).select(base.columns)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strikeline.functions.clock import (
@@ -45,23 +45,23 @@ def on_time(ticks: DataFrame, wait_minutes: int = 10, bar_minutes: int = BAR_MIN
     return ticks.withColumn("_deadline", deadline).where(F.col("received_at") <= F.col("_deadline")).drop("_deadline")
 
 
-def summarize_bars(distinct_ticks: DataFrame, bar_minutes: int = BAR_MINUTES) -> DataFrame:
-    """Aggregate a table or stream of distinct valid prints into bars, stamped with their start."""
+def bar_values() -> list[Column]:
+    """The aggregates that make a bar of distinct valid prints, in a table or a stream."""
     place = F.struct("ts", "seq")
-    bars = distinct_ticks.groupBy("symbol", F.window("ts", f"{bar_minutes} minutes")).agg(
+    return [
         F.min_by("price", place).alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
         F.max_by("price", place).alias("close"),
         F.sum("size").alias("volume"),
         F.count("*").alias("n_ticks"),
-    )
-    return bars.select("symbol", F.col("window.start").alias("ts"), "open", "high", "low", "close", "volume", "n_ticks")
+    ]
 
 
 def to_bars(ticks: DataFrame, bar_minutes: int = BAR_MINUTES) -> DataFrame:
     """Open, high, low, close and volume per symbol and bucket. Buckets without a valid print have no row."""
-    return summarize_bars(valid_ticks(ticks).distinct(), bar_minutes)
+    bars = valid_ticks(ticks).distinct().groupBy("symbol", bucket_start("ts", bar_minutes).alias("start"))
+    return bars.agg(*bar_values()).withColumnRenamed("start", "ts")
 
 
 def with_last_price(trades: DataFrame, ticks: DataFrame) -> DataFrame:

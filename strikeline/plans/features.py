@@ -46,7 +46,7 @@ def feature_table_refresh(
         lambda: store.is_built() or store.build(starting_bars),
     )
     history.merge(downloads)
-    store.refresh(history.table, downloads)
+    store.refresh(history, downloads)
     return store.table.read()
 
 

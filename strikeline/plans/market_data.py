@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from strikeline.cluster import checkpoint, concurrently, new_work_folder
 from strikeline.config import RunConfig
+from strikeline.jobs.compaction import compact_history
 from strikeline.jobs.history import BarHistory, Intake
 from strikeline.operators import bar_quality, ticks
 from strikeline.operators.asof import with_vol_index
 from strikeline.operators.bars import bar_series, roll_up, universe_history
 from strikeline.operators.series import tail
 from strikeline.operators.universe import coverage
-from strikeline.sources.inputs import read_table, read_tables
+from strikeline.sources.inputs import read_table, read_tables, scan_bars
 from strikeline.sources.provider import OK, check_downloads
 from strikeline.sources.schemas import BAR_COLUMNS, BAR_KEY, TICK_BAR
 from strikeline.sources.tables import StoredTable
@@ -40,6 +41,17 @@ def bar_history_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     return history.outcomes(bars)
 
 
+def bar_history_compaction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: RunConfig = RunConfig()
+) -> DataFrame:
+    """Append all bars and downloads as versions, drop the superseded, archive the old, and account per session."""
+    history = BarHistory(spark, output_dir or new_work_folder(spark, "history"))
+    bars, raw_bars = read_tables(spark, data_dir, "bars", "raw_bars")
+    history.add(bars)
+    history.merge(check_downloads(raw_bars).where(F.col("status") == OK))
+    return compact_history(history, lookback_days=config.lookback_days)
+
+
 def bar_revision_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every version of a downloaded bar with its period of validity, to see what a past run saw."""
     downloads = check_downloads(read_table(spark, data_dir, "raw_bars").distinct())
@@ -52,7 +64,8 @@ def lookback_scan(
     spark: SparkSession, data_dir: str, as_of: datetime | None = None, config: RunConfig = RunConfig()
 ) -> DataFrame:
     """The universe's trailing history as of a time, by default the newest bar's."""
-    return universe_history(*read_tables(spark, data_dir, "bars", "instruments"), as_of, config.lookback_days)
+    recent = scan_bars(spark, f"{data_dir}/bars.parquet", as_of, lookback_days=config.lookback_days)
+    return universe_history(recent, read_table(spark, data_dir, "instruments"))
 
 
 def universe_coverage(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
@@ -100,6 +113,11 @@ def bar_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return bar_quality.find_gaps(read_table(spark, data_dir, "bars"))
 
 
+def suspect_bar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid bars that distort indicators: impossible ranges, spikes, frozen closes and times off the grid."""
+    return bar_quality.suspect_bars(read_table(spark, data_dir, "bars"))
+
+
 def tick_bar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well bars made from prints agree with the provider's, per symbol and session."""
     return bar_quality.reconcile(*read_tables(spark, data_dir, "ticks", "bars"))

@@ -8,12 +8,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from strikeline.cluster import new_work_folder
-from strikeline.jobs.signal_run import RunOutput, backfill, month_ends, run_signals
+from strikeline.jobs.signal_run import RunOutput, backfill, month_ends, run_on_folder
 from strikeline.sources.inputs import Market
 
 
 def _run(spark: SparkSession, data_dir: str, output_dir: str | None, as_of: datetime | None) -> RunOutput:
-    return run_signals(Market.read(spark, data_dir), output_dir or new_work_folder(spark, "run"), as_of)
+    return run_on_folder(spark, data_dir, output_dir or new_work_folder(spark, "run"), as_of)
 
 
 def signal_run(

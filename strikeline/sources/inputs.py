@@ -1,17 +1,20 @@
-"""Reading the input tables, each ``<name>.parquet`` (a file or a folder) under one data folder."""
+"""Reading the input tables, each ``<name>.parquet`` under one data folder: a file, a folder or a versioned table."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strikeline.functions.clock import in_lookback
+from strikeline.functions.clock import exchange_time, lookback_start
+from strikeline.operators.bars import newest_time, trailing
 from strikeline.sources.files import Files
-from strikeline.sources.schemas import TABLES
+from strikeline.sources.schemas import BAR_COLUMNS, TABLES
+from strikeline.sources.tables import PartitionedTable, partition_values
+from strikeline.sources.versions import REVISION, VersionedTable
 
 # The provider's symbol for the market's volatility index.
 VOL_INDEX_SYMBOL = "^INDIAVIX"
@@ -32,7 +35,11 @@ STANDARD_UNIVERSE = (
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet").select(TABLES[name].names)
+    path, reader = f"{data_dir}/{name}.parquet", spark.read.schema(TABLES[name])
+    if not VersionedTable.is_at(spark, path):
+        return reader.parquet(path).select(TABLES[name].names)
+    table = VersionedTable.open(spark, path)
+    return table.read().select(TABLES[name].names) if table else reader.parquet()
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -40,6 +47,47 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+class StoredBars(PartitionedTable):
+    """A bar history in any file format. Where it is partitioned by ``session``, a lookback costs only its own days."""
+
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", **options: str) -> None:
+        super().__init__(spark, path, TABLES["bars"])
+        self._format, self._options = file_format, options
+        self._is_versioned = VersionedTable.is_at(spark, self.path)
+        self._versions = VersionedTable.open(spark, self.path) if self._is_versioned else None
+
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str) -> StoredBars:
+        """The ``bars`` of a data folder."""
+        return cls(spark, f"{data_dir}/bars.parquet")
+
+    def partitions(self) -> list[str]:
+        if self._versions:
+            return self._versions.partitions()
+        folders = self._files.glob(f"{self.path}/session=*")
+        return sorted(partition_values([folder.rpartition("/")[2] for folder in folders], "session"))
+
+    def scan(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """A history without partitions is read whole, and has no ``session``."""
+        reader = self.spark.read.schema(self.schema).format(self._format).options(**self._options)
+        if self._is_versioned:
+            return self._versions.scan(partitions).select(*BAR_COLUMNS, "session") if self._versions else reader.load([])
+        if partitions is None or not (stored := self.partitions()):
+            return reader.load(self.path)
+        folders = [f"{self.path}/session={session}" for session in stored if session in partitions]
+        return reader.option("basePath", self.path).load(folders)
+
+    def newest_time(self) -> datetime | None:
+        return super().newest_time() if self.partitions() else newest_time(self.scan())
+
+    def trailing(self, as_of: datetime | None, lookback_days: int) -> DataFrame:
+        """The bars of the days that end at ``as_of``; none without a time."""
+        ends = (lookback_start(as_of, lookback_days), exchange_time(as_of)) if as_of else (datetime.max, datetime.min)
+        first, last = (end.date().isoformat() for end in ends)
+        sessions = [session for session in self.partitions() if first <= session <= last]
+        return trailing(self.scan(sessions), as_of, lookback_days).select(*BAR_COLUMNS)
+
+
 class Market(NamedTuple):
     """The three inputs of a signal run."""
 
@@ -48,37 +96,45 @@ class Market(NamedTuple):
     instruments: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> Market:
-        """The tables of a data folder. If it has no instruments, the standard universe stands in."""
-        bars, vol_index = read_tables(spark, data_dir, "bars", "vol_index")
+    def read(cls, spark: SparkSession, data_dir: str, bars: DataFrame | None = None) -> Market:
+        """The tables of a data folder, or ``bars`` with its other two. If it has no universe, the standard one serves.
+
+        Partitioned bars keep their ``session``, by which each run prunes them to its own lookback.
+        """
+        bars = StoredBars.of(spark, data_dir).scan() if bars is None else bars
+        vol_index = read_table(spark, data_dir, "vol_index")
         has_universe = Files(spark).exists(f"{data_dir}/instruments.parquet")
         instruments = read_table(spark, data_dir, "instruments") if has_universe else standard_instruments(spark)
         return cls(bars, vol_index, instruments)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 32 * 2**30) -> DataFrame:
-    """One input table as a stream of its files. A backlog is worked off ``batch_bytes`` at a time."""
+    """One input table as a stream of its files. A backlog is worked off ``batch_bytes`` at a time.
+
+    A versioned table delivers every version of a row, with its ``revision``.
+    """
     path = f"{data_dir}/{name}.parquet"
-    if Files(spark).is_file(path):
-        # A file stream accepts a single file only through a pattern; this one matches just that file.
-        path = f"{data_dir}/{{{name}}}.parquet"
+    # A file stream accepts a single file only through a pattern; this one matches just that file.
+    pattern = f"{data_dir}/{{{name}}}.parquet" if Files(spark).is_file(path) else path
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.option("recursiveFileLookup", True).parquet(path)
+    rows = reader.option("recursiveFileLookup", True).parquet(pattern)
+    revision = F.regexp_extract("_metadata.file_path", rf".*/{REVISION}=(\d+)/", 1).cast("long")
+    return rows.withColumn(REVISION, revision) if VersionedTable.is_at(spark, path) else rows
 
 
 def scan_bars(
     spark: SparkSession,
     path: str,
-    as_of: datetime,
+    as_of: datetime | None = None,
     *,
     file_format: str = "parquet",
     symbols: Sequence[str] | None = None,
     lookback_days: int = 60,
     **options: str,
 ) -> DataFrame:
-    """The trailing history of some or all symbols from any file format; both filters reach the scan."""
-    bars = spark.read.schema(TABLES["bars"]).format(file_format).options(**options).load(path)
-    bars = bars.where(in_lookback(as_of, lookback_days))
+    """The trailing history of some or all symbols, by default up to the newest bar. Both filters reach the scan."""
+    stored = StoredBars(spark, path, file_format, **options)
+    bars = stored.trailing(as_of or stored.newest_time(), lookback_days)
     return bars if symbols is None else bars.where(F.col("symbol").isin(list(symbols)))
 
 

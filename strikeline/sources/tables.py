@@ -1,16 +1,12 @@
-"""Stored tables: plain Parquet that any tool can read, with upserts that cost what they change and survive a stop.
+"""Stored tables: plain Parquet that any tool can read. Those whose rows change by key are in ``versions``.
 
 Writing a table whole never deletes the one that was there. That is kept under ``<path>.earlier``, by the time it ended.
 """
 
 from __future__ import annotations
 
-import json
-import math
-import uuid
-from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Sequence, Set
-from concurrent.futures import ThreadPoolExecutor
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Collection
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -18,27 +14,21 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strikeline.cluster import broadcast_if_small
 from strikeline.functions.clock import session_of, time_literal
-from strikeline.operators.rows import latest_per_key
+from strikeline.operators.bars import newest_time
 from strikeline.sources.files import Files
 
-BUCKET_ROWS = "spark.strikeline.bucketRows"
-_MAX_BUCKETS = 4096
-
 
 class Partitioning(NamedTuple):
-    """A table's partition column: its name, a row's value for it, and how a keyed table divides a partition further."""
+    """A table's partition column: its name, and a row's value for it."""
 
     name: str
     value: Callable[[], Column]
-    bucket_rows: int = 100_000
-    period: Callable[[], Column] = lambda: F.lit(0)
 
 
 def by_date(column: str = "ts", name: str = "session") -> Partitioning:
-    """One partition per calendar date. A large one is divided by hour too, so new rows leave the morning alone."""
-    return Partitioning(name, lambda: session_of(column), period=lambda: F.hour(column))
+    """One partition per calendar date."""
+    return Partitioning(name, lambda: session_of(column))
 
 
 def by_month(column: str = "ts") -> Partitioning:
@@ -46,43 +36,41 @@ def by_month(column: str = "ts") -> Partitioning:
     return Partitioning("month", lambda: F.trunc(session_of(column), "month"))
 
 
+def by_id_range(column: str) -> Partitioning:
+    """Ranges of about a million ids take turns among 1,024 partitions, so that recent ids lie in few of them."""
+    return Partitioning("id_range", lambda: F.pmod(F.shiftright(column, 20), F.lit(1024)))
+
+
 def undated() -> Partitioning:
-    """A single partition of small buckets, for tables of current state."""
-    return Partitioning("part", lambda: F.lit("all"), bucket_rows=1_000)
+    """A single partition, for tables of current state."""
+    return Partitioning("part", lambda: F.lit("all"))
 
 
 def save_table(df: DataFrame, path: str) -> DataFrame:
     """Replace an unpartitioned table and return what was stored. A path that holds anything else is refused."""
-    _write_whole(Files(df.sparkSession), df.write, path.rstrip("/"))
+    write_whole(df.sparkSession, df.write.parquet, path, "a table without partitions", "part-")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _write_whole(files: Files, writer: DataFrameWriter, path: str, partitioned_by: str | None = None) -> None:
-    """An existing table stays in place until its successor is complete, so a failed job leaves it as it was."""
+def write_whole(spark: SparkSession, write: Callable[[str], None], path: str, kind: str, *own_prefixes: str) -> None:
+    """Let ``write`` fill a folder. An existing one stays until its successor is complete, so a failure leaves it as is.
+
+    That must hold nothing but the same ``kind`` of thing, whose entries start with one of ``own_prefixes``.
+    """
+    files, path = Files(spark), path.rstrip("/")
     if not files.exists(path):
-        writer.parquet(path)
+        write(path)
         return
-    _refuse_other_data(files, path, partitioned_by)
+    if others := [name for name in files.names(path) if not name.startswith((*own_prefixes, "_", "."))]:
+        raise ValueError(f"{path} is not {kind}: it has {others[0]}")
     with files.draft_folder(path) as draft:
-        writer.parquet(draft)
-        files.move_folder(path, _earlier_version(path))
+        write(draft)
+        files.move_folder(path, f"{path}.earlier/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}")
         files.move_folder(draft, path)
 
 
-def _refuse_other_data(files: Files, path: str, partitioned_by: str | None) -> None:
-    """Writing a table whole replaces its folder, so that must hold nothing but the table."""
-    own = (f"{partitioned_by}=" if partitioned_by else "part-", "_", ".")
-    if others := [name for name in files.names(path) if not name.startswith(own)]:
-        kind = f"partitioned by {partitioned_by}" if partitioned_by else "without partitions"
-        raise ValueError(f"{path} is not a table {kind}: it has {others[0]}")
-
-
-def _earlier_version(path: str) -> str:
-    return f"{path}.earlier/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
-
-
-class _Table:
-    """Reading a table that has one folder per partition."""
+class PartitionedTable(ABC):
+    """A table of which a read lists and opens only the partitions that it asks for."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | None, partitioning: Partitioning = by_date()
@@ -90,20 +78,21 @@ class _Table:
         self.spark, self.path, self.schema, self.partitioning = spark, path.rstrip("/"), schema, partitioning
         self._files = Files(spark)
 
+    @abstractmethod
     def partitions(self) -> list[str]:
-        """The values of the stored partitions, as text."""
-        prefix = f"{self.partitioning.name}="
-        return [name.removeprefix(prefix) for name in self._files.names(self.path) if name.startswith(prefix)]
+        """The values of the stored partitions, as text and in order."""
 
-    def rows_per_partition(self, rows: DataFrame) -> dict[str, int]:
-        """Count rows by the partition they belong to. The calendar bounds the result."""
-        return dict(rows.groupBy(self.partitioning.value().cast("string")).count().collect())
+    @abstractmethod
+    def scan(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """Like ``read``, with the partition column too. Spark prunes by any filter on that."""
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The stored rows of some or all partitions; empty if nothing has been written."""
-        return self._load(
-            self._folder(value) for value in self.partitions() if partitions is None or value in partitions
-        )
+        """The rows of some or all partitions; none if nothing has been written."""
+        return self.scan(partitions).select(self.schema.names)
+
+    def rows_per_partition(self, rows: DataFrame) -> dict[str, int]:
+        """Count rows by the partition they belong to. The number of partitions bounds the result."""
+        return dict(rows.groupBy(self.partitioning.value().cast("string")).count().collect())
 
     def between(self, start: datetime | None, end: datetime | None) -> DataFrame:
         """The rows of a table by session whose ``ts`` lies from ``start`` up to ``end``; None leaves an end open."""
@@ -112,19 +101,28 @@ class _Table:
         rows = rows.where(F.col("ts") >= time_literal(start)) if start else rows
         return rows.where(F.col("ts") < time_literal(end)) if end else rows
 
-    def _load(self, paths: Iterable[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def newest_time(self) -> datetime | None:
+        """The greatest ``ts`` of a table by session, from the last session that has any rows."""
+        return next(filter(None, (newest_time(self.read([session])) for session in reversed(self.partitions()))), None)
+
 
-    def _folder(self, value: str) -> str:
-        return f"{self.path}/{self.partitioning.name}={value}"
+class StoredTable(PartitionedTable):
+    """A table with one folder per partition, which is written whole or added to."""
 
+    def partitions(self) -> list[str]:
+        return sorted(partition_values(self._files.names(self.path), self.partitioning.name))
 
-class StoredTable(_Table):
-    """A partitioned table that is written whole or added to."""
+    def scan(self, partitions: Collection[str] | None = None) -> DataFrame:
+        name, reader = self.partitioning.name, self.spark.read.schema(self.schema)
+        wanted = [value for value in self.partitions() if partitions is None or value in partitions]
+        if not wanted:
+            return reader.parquet().withColumn(name, self.partitioning.value())
+        return reader.option("basePath", self.path).parquet(*(f"{self.path}/{name}={value}" for value in wanted))
 
     def replace(self, rows: DataFrame) -> StoredTable:
         """Make these rows the whole table. A folder that holds anything else is refused."""
-        _write_whole(self._files, self._writer(rows), self.path, self.partitioning.name)
+        name = self.partitioning.name
+        write_whole(self.spark, self._writer(rows).parquet, self.path, f"a table partitioned by {name}", f"{name}=")
         return self
 
     def append(self, rows: DataFrame) -> None:
@@ -137,182 +135,6 @@ class StoredTable(_Table):
         return rows.select(*self.schema.names, value.alias(name)).hint("rebalance", name).write.partitionBy(name)
 
 
-class _Cell(NamedTuple):
-    """What one file of a keyed table holds."""
-
-    partition: str
-    bucket: int
-    period: int
-
-
-class KeyedTable(_Table):
-    """A partitioned table with one writer at a time, whose rows are replaced by key.
-
-    Each partition is dealt into buckets by a hash of ``bucket_by``, a file each. Their number doubles as partitions
-    grow, so a file stays about the same size however large the table is. An upsert writes the files that it touches
-    once, beside the table, notes where each belongs, and renames them into place; ``recover`` finishes that after a
-    stop. Without a declared ``schema`` the table takes that of its first rows.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | None = None,
-        partitioning: Partitioning = by_date(),
-        bucket_by: Column | str = "symbol",
-    ):
-        super().__init__(spark, path, schema, partitioning)
-        self._bucket_by = bucket_by
-        self._layout_note, self._pending_note = f"{self.path}/_layout", f"{self.path}.staging/pending"
-
-    def matching(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The stored rows that share a key with any of ``rows``, read from just their files."""
-        touched = self._rows_per_cell(rows, self.recover() or 1)
-        keys = broadcast_if_small(rows.select(*key).distinct(), sum(touched.values()))
-        return self._load(self._files_of(touched).values()).join(keys, list(key), "left_semi")
-
-    def onwards(self, rows: DataFrame) -> DataFrame:
-        """The buckets of ``rows``, each from the partition of its own earliest row on."""
-        bucket, partition = self._bucket(self.recover() or 1), self.partitioning.value()
-        first = dict(rows.groupBy(bucket).agg(F.min(partition).cast("string")).collect())
-        stored = self._listing(value for value in self.partitions() if first and value >= min(first.values()))
-        wanted = (cell for cell in stored if cell.bucket in first and cell.partition >= first[cell.bucket])
-        return self._load(stored[cell] for cell in wanted)
-
-    def replace(self, rows: DataFrame, sized_by: DataFrame | None = None) -> KeyedTable:
-        """Make these rows the whole table. ``sized_by`` is cheaper to count, and has about as many per partition."""
-        self.recover()
-        self.schema = self.schema or rows.schema
-        largest = max(self.rows_per_partition(rows if sized_by is None else sized_by).values(), default=0)
-        self._commit(rows, self._buckets_for(largest), None)
-        return self
-
-    def upsert(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        *,
-        newest_by: Sequence[str] = (),
-        replacing: DataFrame | None = None,
-    ) -> None:
-        """Store rows in place of those with the same key. Repeating a call changes nothing.
-
-        ``rows`` is read several times, so checkpoint it if it is costly.
-
-        :param newest_by: version columns; a stored row then gives way only to a newer one.
-        :param replacing: all keys whose stored rows go, if that is more than the keys of ``rows`` or cheaper to read.
-        """
-        changed, n_buckets = rows if replacing is None else replacing, self.recover()
-        if not self.partitions():
-            self.replace(rows, changed)
-            return
-        touched = self._rows_per_cell(changed, n_buckets or 1)
-        if not touched:
-            return
-        old_files = self._files_of(touched) if n_buckets else {}
-        stored = self._load(old_files.values())
-        needed = self._buckets_needed(touched, stored.count() if old_files else 0)
-        # A table that has outgrown its buckets, or that another writer left, is dealt out afresh.
-        if needed > (n_buckets or 0):
-            n_buckets, old_files, stored = needed, None, self.read()
-
-        rows = rows.select(self.schema.names)
-        keys = broadcast_if_small(changed.select(*key).distinct(), sum(touched.values()))
-        if newest_by:
-            rows = latest_per_key(stored.join(keys, list(key), "left_semi").unionByName(rows), key, newest_by)
-        self._commit(stored.join(keys, list(key), "left_anti").unionByName(rows), n_buckets, old_files)
-
-    def recover(self) -> int | None:
-        """Finish a write that was stopped midway, if any, and return the number of buckets, if written."""
-        if noted := self._files.read_note(self._pending_note):
-            pending = json.loads(noted)
-            if earlier := pending.pop("earlier", None):
-                if self._files.exists(self.path):
-                    self._files.move_folder(self.path, earlier)
-                self._files.write_note(self._pending_note, json.dumps(pending))
-            with ThreadPoolExecutor(16) as pool:
-                list(pool.map(self._move_along, pending["routes"]))
-            self._files.write_note(self._layout_note, json.dumps(pending["layout"]))
-            self._files.write_note(self._pending_note)
-        layout = json.loads(self._files.read_note(self._layout_note) or "{}")
-        if layout and self.schema is None:
-            self.schema = StructType.fromJson(layout["schema"])
-        return layout.get("n_buckets")
-
-    def _commit(self, rows: DataFrame, n_buckets: int, old_files: dict[_Cell, str] | None) -> None:
-        """Stage ``rows`` as the new content of ``old_files``, or of the whole table, and put them in their place."""
-        replaces_table = old_files is None and self._files.exists(self.path)
-        if replaces_table:
-            _refuse_other_data(self._files, self.path, self.partitioning.name)
-        old_files, version = old_files or {}, uuid.uuid4().hex
-        with self._files.draft_folder(self.path) as draft:
-            # A file replaces its predecessor in one step, and then takes a new name so that file streams notice it.
-            routes = [
-                [path, *([old_files[cell]] if cell in old_files else []), self._file_name(cell, version)]
-                for cell, path in self._write_cells(rows, n_buckets, old_files.keys(), draft).items()
-            ]
-            layout = {"n_buckets": n_buckets, "schema": self.schema.jsonValue()}
-            earlier = _earlier_version(self.path) if replaces_table else None
-            pending = {"earlier": earlier, "routes": routes, "layout": layout}
-            self._files.write_note(self._pending_note, json.dumps(pending))
-            self.recover()
-
-    def _write_cells(self, rows: DataFrame, n_buckets: int, wanted: Set[_Cell], folder: str) -> dict[_Cell, str]:
-        """A new file for each cell of ``rows``, and an empty one for every other ``wanted`` cell."""
-        cell = F.concat_ws("_", *self._cell(n_buckets))
-        dealt = rows.select(self.schema.names).withColumn("cell", cell).repartition("cell")
-        dealt.write.option("maxRecordsPerFile", 0).partitionBy("cell").parquet(folder)
-        written = self._files.glob(f"{folder}/cell=*/part-*")
-        files = {_parse_cell(*path.split("/")[-2].removeprefix("cell=").split("_")): path for path in written}
-        for number, emptied in enumerate(wanted - files.keys()):
-            self._load([]).write.parquet(f"{folder}/empty-{number}")
-            [files[emptied]] = self._files.glob(f"{folder}/empty-{number}/part-*")
-        return files
-
-    def _move_along(self, route: Sequence[str]) -> None:
-        for source, target in zip(route, route[1:]):
-            if self._files.exists(source):
-                self._files.move_over(source, target)
-
-    def _buckets_needed(self, arriving: dict[_Cell, int], n_stored: int) -> int:
-        """Whole partitions are counted only if the touched files are too full, as one busy key can make them."""
-        if self._buckets_for(max(n_stored, sum(arriving.values())) // len(arriving)) == 1:
-            return 1
-        sizes = Counter()
-        for cell, n_rows in arriving.items():
-            sizes[cell.partition] += n_rows
-        return self._buckets_for(max([*sizes.values(), *self.rows_per_partition(self.read(sizes)).values()]))
-
-    def _buckets_for(self, partition_rows: int) -> int:
-        bucket_rows = int(self.spark.conf.get(BUCKET_ROWS, str(self.partitioning.bucket_rows)))
-        return min(1 << (max(math.ceil(partition_rows / bucket_rows), 1) - 1).bit_length(), _MAX_BUCKETS)
-
-    def _bucket(self, n_buckets: int) -> Column:
-        return F.pmod(F.xxhash64(self._bucket_by), F.lit(n_buckets))
-
-    def _cell(self, n_buckets: int) -> list[Column]:
-        period = self.partitioning.period() if n_buckets > 1 else F.lit(0)
-        return [part.cast("string") for part in (self.partitioning.value(), self._bucket(n_buckets), period)]
-
-    def _rows_per_cell(self, rows: DataFrame, n_buckets: int) -> dict[_Cell, int]:
-        """The calendar and the most buckets bound the result."""
-        return {_parse_cell(*cell): count for *cell, count in rows.groupBy(*self._cell(n_buckets)).count().collect()}
-
-    def _file_name(self, cell: _Cell, version: str) -> str:
-        return f"{self._folder(cell.partition)}/{cell.bucket}-{cell.period}-{version}.parquet"
-
-    def _listing(self, partitions: Iterable[str]) -> dict[_Cell, str]:
-        return {
-            _parse_cell(value, *name.split("-")[:2]): f"{self._folder(value)}/{name}"
-            for value in partitions
-            for name in self._files.names(self._folder(value))
-            if name.endswith(".parquet")
-        }
-
-    def _files_of(self, cells: Collection[_Cell]) -> dict[_Cell, str]:
-        return {cell: path for cell, path in self._listing({cell.partition for cell in cells}).items() if cell in cells}
-
-
-def _parse_cell(partition: str, bucket: str, period: str) -> _Cell:
-    return _Cell(partition, int(bucket), int(period))
+def partition_values(names: Collection[str], column: str) -> list[str]:
+    """The values of those folder names that read ``column=value``."""
+    return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]

@@ -1,7 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Their results don't depend on batch boundaries, reading order, repeated rows or restarts. A watermark
-would drop late rows, and state without one would grow for ever on the executors. So each job keeps what
-it must remember in keyed tables, reads only the files that a batch touches, and writes in a
-way that a replayed batch cannot spoil.
+Their results don't depend on batch boundaries, reading order, repeated rows or restarts. Jobs append each batch's
+own rows to versioned tables, in a way that a replayed batch cannot spoil, and read back only the partitions that
+it touches. Where Spark's state store is used, what falls behind its watermark is made good from a log.
 """

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +13,12 @@ from strikeline.config import RunConfig
 from strikeline.functions.clock import BAR_MINUTES, bucket_start, minutes, session_of, time_literal
 from strikeline.jobs.history import VERSION, VERSIONED_BAR, Intake
 from strikeline.operators.asof import with_vol_index
-from strikeline.operators.bars import newest_time
 from strikeline.operators.rows import latest_per_key
-from strikeline.operators.ticks import TICK_COLUMNS, on_time, summarize_bars, to_bars, valid_ticks
-from strikeline.sources.files import Files
+from strikeline.operators.ticks import TICK_COLUMNS, bar_values, on_time, to_bars, valid_ticks
 from strikeline.sources.inputs import stream_table
 from strikeline.sources.schemas import BAR_KEY, INTEGER, NUMBER, TABLES, TEXT, TICK_BAR, TIME, record
-from strikeline.sources.tables import KeyedTable, StoredTable, by_month
+from strikeline.sources.tables import StoredTable, by_month
+from strikeline.sources.versions import REVISION, VersionedTable
 from strikeline.streaming.runner import StreamJob
 
 log = logging.getLogger(__name__)
@@ -29,84 +26,70 @@ log = logging.getLogger(__name__)
 _TICK = record(**{name: TABLES["ticks"][name].dataType for name in TICK_COLUMNS})
 
 
-def closed_bars(tick_stream: DataFrame, lateness: str = "10 minutes", bar_minutes: int = BAR_MINUTES) -> DataFrame:
-    """A stream of bars for append mode, each emitted once when the watermark passes its end.
+def live_bars(tick_stream: DataFrame, memory_minutes: int, bar_minutes: int = BAR_MINUTES) -> DataFrame:
+    """A stream of bars for update mode: Spark's state store emits a bar again whenever a print, late or not, joins it.
 
-    This is the light way for a feed that is read in order. Prints behind the watermark may be dropped,
-    and the newest bars wait for later prints; ``TickBars`` has neither limit.
+    The store forgets a bar, and ignores its further prints, once another has begun ``memory_minutes`` after it.
     """
-    # Watermarks need zoned timestamps. Treating the wall clock as UTC keeps buckets aligned in any session.
-    zoned = valid_ticks(tick_stream).withColumn("ts", F.expr("timestamp(string(ts) || 'Z')"))
-    bars = summarize_bars(zoned.withWatermark("ts", lateness).dropDuplicates(["seq", "ts"]), bar_minutes)
-    return bars.withColumn("ts", time_literal(datetime(1970, 1, 1)) + minutes(F.unix_seconds("ts") / 60))
+    prints = valid_ticks(tick_stream).withColumn("start", bucket_start("ts", bar_minutes))
+    # The watermark is on the bar's start, so that a bar and the ids of its prints are forgotten together. It needs a
+    # zoned time, and taking the wall clock for UTC gives the same one in any session.
+    prints = prints.withColumn("instant", F.expr("timestamp(string(start) || 'Z')"))
+    distinct = prints.withWatermark("instant", f"{memory_minutes} minutes").dropDuplicates(["seq", "instant"])
+    bars = distinct.groupBy("symbol", "start", "instant").agg(*bar_values())
+    return bars.drop("instant").withColumnRenamed("start", "ts")
 
 
 class ClosedBars(StreamJob):
-    """Five-minute bars from a feed of prints that is read in order, stored once the watermark closes them.
+    """Five-minute bars from all prints, corrected in the very batch in which a late one arrives.
 
-    Every valid print is also logged, so that none is lost behind the watermark: ``accounts`` says where each one is,
-    and ``repair``, with which catching up ends, makes the bars that missed some again.
+    Corrections come from the state store, which remembers ``memory_minutes`` and reads no earlier print. Prints are
+    also logged, and a bar that the store may have forgotten is made again from the log, so none is ever left out.
     """
 
     input_table = "ticks"
-    lateness_minutes = 10
+    # A bar counts as closed once the feed is so far past its end.
+    closing_minutes = 10
 
-    def __init__(self, spark: SparkSession, output_dir: str, config: RunConfig = RunConfig()) -> None:
+    def __init__(
+        self, spark: SparkSession, output_dir: str, config: RunConfig = RunConfig(), memory_minutes: int = 25 * 60
+    ) -> None:
         super().__init__(spark, output_dir, config)
+        self._memory_minutes = memory_minutes
         self._log = StoredTable(spark, f"{output_dir}/ticks", _TICK)
-        self._bars = KeyedTable(spark, f"{output_dir}/bars", TICK_BAR)
-        self._files, self._unchecked_note = Files(spark), f"{output_dir}/bars.unchecked"
+        self._bars = VersionedTable(spark, f"{output_dir}/bars", TICK_BAR, BAR_KEY, newest_by=["n_ticks"])
 
     def start(self, stream: DataFrame, every: str | None = "5 minutes") -> StreamingQuery:
-        bars = closed_bars(stream, f"{self.lateness_minutes} minutes")
+        bars = live_bars(stream, self._memory_minutes)
         return super().start(bars.unionByName(valid_ticks(stream), allowMissingColumns=True), every)
 
     def apply(self, batch: DataFrame) -> None:
-        batch = checkpoint(batch)
-        prints = batch.where(F.col("n_ticks").isNull())
-        if sessions := set(self._log.rows_per_partition(prints)):
-            self._files.write_note(self._unchecked_note, " ".join(sorted(sessions | self._unchecked())))
-            self._log.append(prints)
-        self._bars.upsert(batch.where(F.col("n_ticks").isNotNull()), BAR_KEY)
-
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        self.start(stream, every=None).awaitTermination()
-        self.repair()
-        return self.result()
-
-    def accounts(self, sessions: Collection[str] | None = None) -> DataFrame:
-        """Per symbol and bar of an idle stream, its distinct valid prints: ``n_stored``, ``n_open`` or ``n_late``."""
-        newest = newest_time(self._log.read(sorted(self._log.partitions())[-1:]))
-        closed = F.col("ts") + minutes(BAR_MINUTES + self.lateness_minutes) <= time_literal(newest)
-        logged = self._log.read(sessions).groupBy("symbol", bucket_start("ts").alias("ts"))
-        logged = logged.agg(F.count_distinct("seq").alias("n_logged"))
-        n_stored = F.coalesce("n_ticks", F.lit(0))
-        return logged.join(self._bars.read(sessions), list(BAR_KEY), "left").select(
-            *BAR_KEY,
-            n_stored.alias("n_stored"),
-            F.when(closed, 0).otherwise(F.col("n_logged") - n_stored).alias("n_open"),
-            F.when(closed, F.col("n_logged") - n_stored).otherwise(0).alias("n_late"),
-        )
-
-    def repair(self) -> int:
-        """Complete the closed bars of sessions with prints since the last repair, and count the late prints."""
-        sessions = self._unchecked()
-        accounts = checkpoint(self.accounts(sessions).where("n_late + n_open > 0"))
-        still_open = F.collect_set(F.when(F.col("n_open") > 0, session_of().cast("string")))
-        n_late, open_sessions = accounts.agg(F.sum("n_late"), still_open).first()
-        if n_late:
-            log.warning("%d prints came behind the watermark; their bars are made again", n_late)
-            incomplete = accounts.where("n_late > 0")
-            remade = to_bars(self._log.read(self._log.rows_per_partition(incomplete)))
-            self._bars.upsert(remade.join(incomplete, list(BAR_KEY), "left_semi"), BAR_KEY, replacing=incomplete)
-        self._files.write_note(self._unchecked_note, " ".join(open_sessions))
-        return n_late or 0
+        batch, is_print = checkpoint(batch), F.col("n_ticks").isNull()
+        remembered_from = time_literal(self._log.newest_time()) - minutes(self._memory_minutes - BAR_MINUTES)
+        is_overdue = is_print & (F.col("ts") < remembered_from)
+        n_rows, n_overdue = batch.agg(F.count("*"), F.count_if(is_overdue)).first()
+        if not n_rows:
+            return
+        self._log.append(batch.where(is_print))
+        bars = batch.where(~is_print).select(TICK_BAR.names)
+        if n_overdue:
+            log.warning("%d prints came too late for the state store; their bars are made from the log", n_overdue)
+            bars = latest_per_key(bars.union(self._from_log(batch.where(is_overdue))), BAR_KEY, ["n_ticks"])
+        self._bars.upsert(bars)
+
+    def bars(self) -> DataFrame:
+        """All bars, with those that are still forming."""
+        return self._bars.read()
 
     def result(self) -> DataFrame:
-        return self._bars.read()
+        """The closed bars."""
+        closes_at = F.col("ts") + minutes(BAR_MINUTES + self.closing_minutes)
+        return self.bars().where(closes_at <= time_literal(self._bars.newest_time()))
 
-    def _unchecked(self) -> set[str]:
-        return set((self._files.read_note(self._unchecked_note) or "").split())
+    def _from_log(self, prints: DataFrame) -> DataFrame:
+        start = bucket_start("ts").alias("start")
+        logged = self._log.read(self._log.rows_per_partition(prints)).select("*", start)
+        return to_bars(logged.join(prints.select("symbol", start).distinct(), ["symbol", "start"], "left_semi"))
 
 
 class TickBars(StreamJob):
@@ -123,7 +106,7 @@ class TickBars(StreamJob):
         super().__init__(spark, output_dir, config)
         self._wait_minutes = wait_minutes
         self._log = StoredTable(spark, f"{output_dir}/ticks", _TICK)
-        self._bars = KeyedTable(spark, f"{output_dir}/bars", TICK_BAR)
+        self._bars = VersionedTable(spark, f"{output_dir}/bars", TICK_BAR, BAR_KEY)
 
     def apply(self, batch: DataFrame) -> None:
         accepted = valid_ticks(on_time(batch, self._wait_minutes))
@@ -134,7 +117,7 @@ class TickBars(StreamJob):
         self._log.append(accepted)
         # Files are logged batch by batch, so their statistics let this range skip nearly all earlier ones.
         touched = (F.col("ts") >= time_literal(first)) & (F.col("ts") < time_literal(last) + minutes(BAR_MINUTES))
-        self._bars.upsert(checkpoint(to_bars(self._log.read(sessions).where(touched))), BAR_KEY)
+        self._bars.upsert(to_bars(self._log.read(sessions).where(touched)))
 
     def result(self) -> DataFrame:
         return self._bars.read()
@@ -148,12 +131,11 @@ class NewestBars(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, config: RunConfig = RunConfig()) -> None:
         super().__init__(spark, output_dir, config)
         self._intake = Intake(spark, output_dir)
-        self._bars = KeyedTable(spark, f"{output_dir}/bars", record(**VERSIONED_BAR, n_versions=INTEGER))
+        self._bars = VersionedTable(spark, f"{output_dir}/bars", record(**VERSIONED_BAR, n_versions=INTEGER), BAR_KEY)
 
     def apply(self, batch: DataFrame) -> None:
         versions = self._intake.accepted.matching(self._intake.ingest(batch), BAR_KEY)
-        newest = latest_per_key(versions, BAR_KEY, VERSION, F.count("*").alias("n_versions"))
-        self._bars.upsert(checkpoint(newest), BAR_KEY)
+        self._bars.upsert(latest_per_key(versions, BAR_KEY, VERSION, F.count("*").alias("n_versions")))
 
     def result(self) -> DataFrame:
         return self._bars.read()
@@ -167,9 +149,9 @@ class IndexAlignment(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str, config: RunConfig = RunConfig()) -> None:
         super().__init__(spark, output_dir, config)
-        self._index = KeyedTable(spark, f"{output_dir}/vol_index", TABLES["vol_index"], by_month(), "seq")
+        self._index = VersionedTable(spark, f"{output_dir}/vol_index", TABLES["vol_index"], ["ts", "seq"], by_month())
         aligned = record(symbol=TEXT, ts=TIME, vix_seq=INTEGER, vix_ts=TIME, vix_close=NUMBER)
-        self._aligned = KeyedTable(spark, f"{output_dir}/aligned", aligned)
+        self._aligned = VersionedTable(spark, f"{output_dir}/aligned", aligned, BAR_KEY)
 
     def source(self, data_dir: str) -> DataFrame:
         return self.interleave(*(stream_table(self.spark, data_dir, name) for name in ("bars", "vol_index")))
@@ -180,16 +162,16 @@ class IndexAlignment(StreamJob):
         return bars.select(*BAR_KEY).unionByName(vol_index, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame) -> None:
-        self._aligned.recover()
         is_reading = F.col("symbol").isNull()
         bars, readings = batch.where(~is_reading).select(*BAR_KEY), checkpoint(batch.where(is_reading).distinct())
         first, last = readings.agg(F.min("ts"), F.max("ts")).first()
         if first is not None:
-            self._index.upsert(readings, ["seq"])
+            is_versioned = REVISION in readings.columns
+            self._index.upsert(latest_per_key(readings, self._index.key, [REVISION]) if is_versioned else readings)
             # New readings can only matter to the stored bars from the first of them to the next older one.
             [until] = self._index.read().where(F.col("ts") > time_literal(last)).agg(F.min("ts")).first()
             bars = bars.unionByName(self._aligned.between(first, until).select(*BAR_KEY))
-        self._aligned.upsert(checkpoint(with_vol_index(bars.distinct(), self._index.read())), BAR_KEY)
+        self._aligned.upsert(with_vol_index(bars.distinct(), self._index.read()))
 
     def result(self) -> DataFrame:
         return self._aligned.read()

@@ -12,6 +12,7 @@ from pyspark.sql.types import IntegerType
 from strikeline.cluster import checkpoint, concurrently
 from strikeline.config import FeatureConfig, RunConfig
 from strikeline.functions.clock import time_literal
+from strikeline.functions.numeric import fails
 from strikeline.jobs.feature_store import FeatureStates
 from strikeline.jobs.history import BarHistory, Intake
 from strikeline.jobs.incremental import STATE, SessionStates
@@ -25,7 +26,8 @@ from strikeline.operators.features import has_features, is_clean
 from strikeline.operators.series import Series
 from strikeline.sources.files import Files
 from strikeline.sources.schemas import BAR_KEY, INTEGER, NUMBER, TEXT, TIME, record
-from strikeline.sources.tables import KeyedTable, undated
+from strikeline.sources.tables import undated
+from strikeline.sources.versions import VersionedTable
 from strikeline.streaming.runner import MarketJob, StreamJob
 
 _CURRENT_INDICATORS = record(
@@ -67,12 +69,12 @@ class CurrentIndicators(StreamJob):
         self._history = BarHistory(spark, output_dir)
         compute = partial(_with_live_indicators, config=config.features)
         self._states = SessionStates(spark, f"{output_dir}/states", compute, looks_back=1, looks_ahead=0)
-        self._current = KeyedTable(spark, f"{output_dir}/indicators", _CURRENT_INDICATORS, undated())
+        self._current = VersionedTable(spark, f"{output_dir}/indicators", _CURRENT_INDICATORS, ["symbol"], undated())
 
     def apply(self, batch: DataFrame) -> None:
         self._history.add(batch)
-        affected = self._states.advance(self._history.table, valid_bars(batch))
-        self._current.upsert(affected.where(F.col("next_session").isNull()), ["symbol"])
+        affected = self._states.advance(self._history, valid_bars(batch))
+        self._current.upsert(affected.where(F.col("next_session").isNull()))
 
     def result(self) -> DataFrame:
         return self._current.read()
@@ -89,7 +91,7 @@ class BarScoring(MarketJob):
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, config: RunConfig = RunConfig()) -> None:
         super().__init__(spark, data_dir, output_dir, config)
         self._intake, self._history = Intake(spark, output_dir), BarHistory(spark, output_dir)
-        self._scores = KeyedTable(spark, f"{output_dir}/scores", _BAR_SCORES)
+        self._scores = VersionedTable(spark, f"{output_dir}/scores", _BAR_SCORES, BAR_KEY)
         self._files, self._fitted_note = Files(spark), f"{output_dir}/models.fitted_until"
 
     def prepare(self) -> None:
@@ -110,7 +112,7 @@ class BarScoring(MarketJob):
     def apply(self, batch: DataFrame) -> None:
         downloads = self._intake.screen(batch)
         self._history.merge(downloads)
-        self._states().advance(self._history.table, downloads, self._score)
+        self._states().advance(self._history, downloads, self._score)
 
     def _score(self, affected: DataFrame) -> None:
         fitted_until = datetime.fromisoformat(self._files.read_note(self._fitted_note))
@@ -118,8 +120,8 @@ class BarScoring(MarketJob):
         complete = affected.where(has_features()).select(
             *BAR_KEY, F.col("close").alias("spot"), "trend_alignment", feature_vector(self.config.model)
         )
-        scored = checkpoint(score(complete, load_models(self.spark, f"{self.output_dir}/models")))
-        self._scores.upsert(scored, BAR_KEY, replacing=affected)
+        scored = score(complete, load_models(self.spark, f"{self.output_dir}/models"))
+        self._scores.upsert(scored, withdrawn=affected.where(fails(has_features())))
 
     def result(self) -> DataFrame:
         return self._scores.read()

@@ -43,7 +43,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = "5 minutes") -> StreamingQuery:
         """Process the stream at an interval or, with ``every=None``, until all that is there now is done."""
         self.prepare()
-        writer = stream.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
+        writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: self.apply(batch))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.output_dir}/progress").start()
 

@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from strikeline.cluster import checkpoint
 from strikeline.config import RunConfig
-from strikeline.functions.calls import is_probability
+from strikeline.functions.clock import lookback_start
 from strikeline.jobs.history import BarHistory, Intake
 from strikeline.jobs.signal_run import DOCUMENT_NAME, RunOutput, run_signals
-from strikeline.operators.bars import newest_time
-from strikeline.operators.rows import latest_per_key
-from strikeline.operators.signals import judge, market_states, rank_signals, to_signals
+from strikeline.operators.signals import (
+    RECENCY,
+    WATCH,
+    current_forecasts,
+    judge,
+    market_states,
+    rank_signals,
+    to_signals,
+)
 from strikeline.operators.snapshots import board_state
 from strikeline.sources.documents import parse_documents, signal_count
 from strikeline.sources.files import Files
 from strikeline.sources.schemas import BAR_KEY, INTEGER, NUMBER, PLAN_FIELDS, SIGNAL_FIELDS, TEXT, TIME, record
-from strikeline.sources.tables import KeyedTable, StoredTable, undated
+from strikeline.sources.tables import StoredTable, by_id_range, undated
+from strikeline.sources.versions import VersionedTable
 from strikeline.streaming.runner import MarketJob, StreamJob
 
 _MARKET_STATE = {"symbol": TEXT, "ts": TIME, "spot": NUMBER, "trend_alignment": IntegerType(), "sigma": NUMBER}
@@ -62,9 +67,8 @@ class SignalRefresh(MarketJob):
         self._publish()
 
     def _publish(self) -> None:
-        table = self._history.table
-        as_of = newest_time(table.read(sorted(table.partitions())[-1:]))
-        recent = table.between(as_of and as_of - timedelta(days=self.config.lookback_days), None)
+        as_of = self._history.newest_time()
+        recent = self._history.between(as_of and lookback_start(as_of, self.config.lookback_days), None)
         run_signals(self.market()._replace(bars=recent), self.output_dir, as_of, self.config)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -92,24 +96,21 @@ class LiveSignals(MarketJob):
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, config: RunConfig = RunConfig()) -> None:
         super().__init__(spark, data_dir, output_dir, config)
         self._states = StoredTable(spark, f"{output_dir}/market_states", record(**_MARKET_STATE))
-        self._current = KeyedTable(spark, f"{output_dir}/current_scores", _CURRENT_SCORE, undated(), "desk_id")
-        self._live = KeyedTable(spark, f"{output_dir}/signals", _LIVE_SIGNAL, undated(), "desk_id")
+        self._current = VersionedTable(spark, f"{output_dir}/scores", _CURRENT_SCORE, WATCH, undated(), RECENCY)
+        self._live = VersionedTable(spark, f"{output_dir}/signals", _LIVE_SIGNAL, WATCH, undated())
 
     def prepare(self) -> None:
         bars, vol_index, _ = self.market()
         self._states.replace(market_states(bars, vol_index, self.config.features))
 
     def apply(self, batch: DataFrame) -> None:
-        watch, recency = ["desk_id", "symbol"], ["ts", "score_id"]
-        scores = batch.where(is_probability())
-        counted = scores.join(self._states.read(self._states.rows_per_partition(scores)), list(BAR_KEY))
-        newest = checkpoint(latest_per_key(counted, watch, recency))
-        self._current.upsert(newest, watch, newest_by=recency)
+        newest = checkpoint(current_forecasts(batch, self._states.read(self._states.rows_per_partition(batch))))
+        self._current.upsert(newest)
 
-        boards = self._current.matching(newest, ["desk_id"])
+        boards = checkpoint(self._current.matching(newest, ["desk_id"]))
         signals = to_signals(judge(boards, self.market().instruments, self.config.trade), self.config.trade)
         ranked = rank_signals(signals, ["desk_id"], "score_id", sized_by=boards)
-        self._live.upsert(ranked, ["desk_id"], replacing=newest)
+        self._live.upsert(ranked, withdrawn=boards)
 
     def result(self) -> DataFrame:
         return self._live.read()
@@ -125,10 +126,9 @@ class BoardStatus(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str, config: RunConfig = RunConfig()) -> None:
         super().__init__(spark, output_dir, config)
-        # Ids rise with time, so keeping runs of them together confines a batch to a few files.
-        run_of_ids = F.shiftright("snapshot_id", 8)
-        self._seen = KeyedTable(spark, f"{output_dir}/seen", record(snapshot_id=INTEGER), undated(), run_of_ids)
-        self._status = KeyedTable(spark, f"{output_dir}/status", _BOARD_STATUS, undated(), "desk_id")
+        ids = record(snapshot_id=INTEGER)
+        self._seen = VersionedTable(spark, f"{output_dir}/seen", ids, ids.names, by_id_range("snapshot_id"))
+        self._status = VersionedTable(spark, f"{output_dir}/status", _BOARD_STATUS, ["desk_id"], undated())
 
     def apply(self, batch: DataFrame) -> None:
         readable = board_state() != "error"
@@ -152,8 +152,8 @@ class BoardStatus(StreamJob):
         stored = self._status.matching(unseen, ["desk_id"])
         additions = additions.join(stored, ["desk_id", "last_merged_id"], "left_anti")
         both = stored.withColumn("is_new", F.lit(False)).unionByName(additions.withColumn("is_new", F.lit(True)))
-        self._status.upsert(_combined_status(both, F.max_by("last_merged_id", "is_new")), ["desk_id"], replacing=unseen)
-        self._seen.upsert(unseen, ["snapshot_id"])
+        self._status.upsert(_combined_status(both, F.max_by("last_merged_id", "is_new")))
+        self._seen.upsert(unseen)
 
     def result(self) -> DataFrame:
         return self._status.read().drop("last_id", "last_merged_id")

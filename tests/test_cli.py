@@ -12,6 +12,7 @@ from strikeline.config import FeeSchedule, RunConfig, with_overrides
 from strikeline.jobs.importing import ImportedData
 from strikeline.jobs.signal_run import RunOutput
 from strikeline.sources.inputs import STANDARD_UNIVERSE, read_table
+from strikeline.sources.versions import VersionedTable
 from tests.support import bar_times, bars_of, trending_closes
 
 
@@ -73,11 +74,14 @@ def test_imported_files_can_be_queried_and_streamed(spark, tmp_path):
         main(
             ["stream", "indicators", "--once", "--input", data_dir, "--output", live, "--config", str(settings)], spark
         )
-        return spark.read.parquet(f"{live}/indicators").select("obv", "ema_fast").collect()
+        return VersionedTable.open(spark, f"{live}/indicators").read().select("obv", "ema_fast").collect()
 
     assert streamed() == [(7, 1.5)]
-    (tmp_path / "more.csv").write_text(f"{lines[0]}\nA,2025-11-04 09:20:00,3,3,3,3,1")
+    (tmp_path / "more.csv").write_text(f"{lines[0]}\nA,2025-11-04 09:20:00,9,9,9,9,9")
     main(["import", "--input", str(tmp_path / "more.csv"), "--output", data_dir], spark)
+    (tmp_path / "revised.csv").write_text(f"{lines[0]}\nA,2025-11-04 09:20:00,3,3,3,3,1")
+    main(["import", "--input", str(tmp_path / "revised.csv"), "--output", data_dir], spark)
+    main(["compact", "--input", data_dir], spark)
     assert streamed() == [(8, 2.25)]
 
 

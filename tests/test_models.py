@@ -12,24 +12,29 @@ from strikeline.cluster import MAX_GROUP_ROWS, checkpoint
 from strikeline.config import MODEL_FEATURES, ModelConfig, RunConfig
 from strikeline.jobs.signal_run import forecast
 from strikeline.jobs.training import split_rows, store_models
-from strikeline.models import validation
+from strikeline.models import spread, training, validation
+from strikeline.models.explanation import explain
 from strikeline.models.scoring import score
 from strikeline.models.splits import TEST, TRAIN, part
-from strikeline.models.storage import load_models, tree_nodes
+from strikeline.models.storage import tree_nodes
 from strikeline.models.training import draw, fit_models, log_failures
 from strikeline.operators.features import feature_series
-from strikeline.plans.models import holdout_scores, pooled_model_scores, strategy_backtest
+from strikeline.plans.models import holdout_scores, strategy_backtest
 from strikeline.plans.sql import statement
 from strikeline.sources.inputs import read_tables
 from tests.support import (
     add_file,
     arrow_table,
     assert_same_rows,
+    bar_times,
+    bars_of,
     frame,
     mean_log_loss,
     pairwise_auc,
     read_input,
     run_sql,
+    table,
+    trending_closes,
 )
 
 QUICK = ModelConfig(n_trees=30)
@@ -162,7 +167,7 @@ def test_settings_search_validates_inside_the_training_rows(rows):
     assert trial.valid_log_loss == pytest.approx(mean_log_loss(valid["prob_up"], valid["target"]))
 
 
-def test_scores_do_not_depend_on_the_size_of_a_task_and_failures_stay_apart(rows, set_conf):
+def test_scores_do_not_depend_on_the_size_of_a_task_and_failures_stay_apart(rows, set_conf, monkeypatch):
     sizes = frame(rows.groupBy("symbol").count(), "count")["symbol"]
     small, broken_small, large, broken_large = sizes[8], sizes[9], sizes.iloc[-1], sizes.iloc[-2]
     spoilt = F.col("symbol").isin(broken_small, broken_large) & (F.col("position") == 7)
@@ -170,7 +175,12 @@ def test_scores_do_not_depend_on_the_size_of_a_task_and_failures_stay_apart(rows
     train = train.withColumn("features", F.when(spoilt, F.lit([float("nan")] * 9)).otherwise(F.col("features")))
     in_large_tasks = frame(score(train, fit_models(train, config=QUICK)), "symbol", "ts")
 
+    def fit_rows(own, config, fit=training.fit_rows):
+        assert len(own) <= 300
+        return fit(own, config)
+
     set_conf(MAX_GROUP_ROWS, 300)
+    monkeypatch.setattr(training, "fit_rows", fit_rows)
     models = checkpoint(fit_models(train.orderBy(F.xxhash64("ts")), config=QUICK))
     fitted = frame(models).set_index("symbol")
     assert set(fitted.index[fitted["error"].notna()]) == {broken_small, broken_large} and len(fitted) == 4
@@ -181,6 +191,30 @@ def test_scores_do_not_depend_on_the_size_of_a_task_and_failures_stay_apart(rows
     assert fitted["train_log_loss"][large] == pytest.approx(mean_log_loss(own["prob_up"], own["target"]), abs=1e-12)
 
 
+def test_a_run_spreads_the_fit_of_a_long_series_and_forecasts_the_same(spark, set_conf, monkeypatch):
+    series = {"LONG": trending_closes(900, 1), "SHORT": trending_closes(200, 2), "FLAT": [5.0] * 900}
+    bars = table(spark, "bars", [bar for symbol, closes in series.items() for bar in bars_of(symbol, closes)])
+    vol_index = table(spark, "vol_index", [(seq, ts, 14.0 + min(seq, 400)) for seq, ts in enumerate(bar_times(900))])
+    config = RunConfig(model=ModelConfig(n_trees=3, max_depth=3, max_bins=16))
+    within_tasks = forecast(bars, vol_index, config).toArrow()
+    set_conf(MAX_GROUP_ROWS, 700)
+    monkeypatch.setattr(spread, "_PASSES_PER_CHECKPOINT", 4)
+    assert_same_rows(forecast(bars, vol_index, config), within_tasks)
+
+
+def test_explanations_add_up_to_the_scores(rows, models, scored, nodes):
+    explained = frame(explain(part(rows, TEST), models), "symbol", "ts")
+    prob_up, contributions = explained["prob_up"], np.stack(explained["contributions"])
+    np.testing.assert_array_equal(prob_up, scored[scored["split"] == TEST]["prob_up"])
+    np.testing.assert_allclose(explained["baseline"] + contributions.sum(axis=1), np.log(prob_up / (1 - prob_up)), 0, 1e-12)
+    assert (explained.groupby("symbol")["baseline"].nunique() == 1).all()
+    tops = [MODEL_FEATURES[np.abs(own).argmax()] if own.any() else None for own in contributions]
+    assert list(explained["top_feature"]) == tops
+    used = set(zip(nodes["symbol"], nodes["feature"]))
+    unused = np.array([[(symbol, name) not in used for name in MODEL_FEATURES] for symbol in explained["symbol"]])
+    assert unused.any() and not contributions[unused].any()
+
+
 def test_a_bound_on_training_rows_takes_the_lowest_draws_of_every_model(rows):
     train, bounded = part(rows, TRAIN), ModelConfig(n_trees=30, max_train_rows=500)
     rank = F.row_number().over(Window.partitionBy("symbol").orderBy("draw"))
@@ -204,17 +238,6 @@ def test_the_failure_log_gives_the_total(spark, caplog):
     assert "25 symbols" in caplog.text and "S10, S11\n" in caplog.text
 
 
-def test_pooled_model_scores_the_later_rows_of_all_symbols(spark, small_dir, rows, tmp_path):
-    scored = frame(pooled_model_scores(spark, small_dir, str(tmp_path)), "symbol", "ts")
-    everything = frame(rows.select("symbol", "ts", "target"), "symbol", "ts")
-    times = np.unique(everything["ts"])
-    later = everything[everything["ts"] >= times[len(times) * 85 // 100 + 3]].reset_index(drop=True)
-    pd.testing.assert_frame_equal(scored.drop(columns="prob_up"), later)
-    assert pairwise_auc(scored["prob_up"], scored["target"]) > 0.6
-    [model] = load_models(spark, str(tmp_path / "pooled_model"), "pool").collect()
-    assert len(model.leaf_value) == 200 * 16 and model.train_end == times[len(times) * 85 // 100 - 1]
-
-
 def test_backtest_equals_the_sql_given_the_same_scores(spark, tiny_dir, tmp_path):
     forecasts = holdout_scores(spark, tiny_dir).collect()
     symbols = sorted({row.symbol for row in forecasts})

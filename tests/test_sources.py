@@ -2,20 +2,31 @@
 
 from __future__ import annotations
 
+import gzip
 import json
+import random
+import re
+import zlib
 from datetime import UTC, datetime, timedelta
+from itertools import islice, permutations
 
 import pytest
 from pyspark.sql import functions as F
 
+from strikeline.config import ModelConfig, RunConfig
 from strikeline.functions.labels import rupee_text
+from strikeline.jobs.signal_run import run_on_folder
+from strikeline.operators.bars import trailing
 from strikeline.operators.snapshots import flatten
+from strikeline.plans.market_data import lookback_scan
 from strikeline.sources.documents import parse_documents, read_snapshots, write_snapshot
-from strikeline.sources.inputs import VOL_INDEX_SYMBOL, scan_bars, vol_index_from_bars
-from strikeline.sources.provider import read_provider_files
-from strikeline.sources.schemas import INTEGER, PLAN_FIELDS, SIGNAL_FIELDS, record
+from strikeline.sources.inputs import VOL_INDEX_SYMBOL, Market, scan_bars, vol_index_from_bars
+from strikeline.sources.provider import find_columns, read_provider_files
+from strikeline.sources.schemas import BAR_KEY, INTEGER, PLAN_FIELDS, SIGNAL_FIELDS, TABLES, record
+from strikeline.sources.tables import StoredTable
+from strikeline.sources.versions import VersionedTable
 from tests.awkward import signal
-from tests.support import OPENING, bars_of, table
+from tests.support import OPENING, add_file, arrow_table, bars_of, rows_by_file, table, trending_closes
 
 
 def test_three_file_layouts_become_one_table(spark, tmp_path):
@@ -55,6 +66,56 @@ def test_each_file_of_a_folder_is_read_by_its_own_column_names(spark, tmp_path):
     ]
 
 
+def test_three_hundred_different_headers_are_one_scan(spark, tmp_path, capsys):
+    values = {"Date": "2025-11-04", "Open": "1", "High": "4", "Low": "0.5", "Close": "2", "Volume": "9"}
+    for number, titles in enumerate(islice(permutations(values), 300)):
+        padding = ",other" * (number % 5)
+        text = f"\n{','.join(titles)}{padding},Symbol\n{','.join(map(values.get, titles))}{padding},S{number:03}\n"
+        (tmp_path / f"{number}.{'json' if number == 7 else 'csv'}").write_text(text)
+    (tmp_path / "misnamed.csv").write_text(json.dumps(values | {"Symbol": "S300"}))
+    (tmp_path / "empty.csv").write_text("")
+    bars = read_provider_files(spark, {"any": str(tmp_path)})
+    bars.explain()
+    assert capsys.readouterr().out.count("FileScan csv") == 1
+    assert sorted(bars.collect()) == [(f"S{n:03}", datetime(2025, 11, 4), 1, 4, 0.5, 2, 9, "any") for n in range(301)]
+
+
+def test_finding_the_columns_reads_only_the_start_of_a_file(spark, tmp_path):
+    """The file is cut off on purpose after 200 KB, so reading on to its end would fail."""
+    text = 'Close,"Low, adjusted",Symbol\n' + random.Random(0).randbytes(1_000_000).hex("\n", 20)
+    (tmp_path / "large 100%.csv.gz").write_bytes(gzip.compress(text.encode(), 1)[:200_000])
+    assert find_columns(spark, str(tmp_path)).select("Symbol", "Close", "Low").collect() == [(3, 1, None)]
+
+
+def test_a_file_that_only_spark_can_open_is_scanned_for_its_header(spark, tmp_path):
+    (tmp_path / "bars.csv.deflate").write_bytes(zlib.compress(b"Close,Symbol\n2,A\n"))
+    assert read_provider_files(spark, {"any": str(tmp_path)}).select("symbol", "close").collect() == [("A", 2.0)]
+
+
+@pytest.mark.parametrize("versioned", [False, True])
+def test_a_lookback_opens_only_its_own_sessions(spark, tmp_path, capsys, set_conf, versioned):
+    """All other files are spoilt on purpose, so opening one would fail."""
+    series, path = bars_of("A", trending_closes(46 * 75, 1)), str(tmp_path / "bars.parquet")
+    stored = VersionedTable(spark, path, TABLES["bars"], BAR_KEY) if versioned else StoredTable(spark, path, TABLES["bars"])
+    stored.replace(table(spark, "bars", series[:-100]))
+    stored.append(table(spark, "bars", series[-100:-10]))
+    add_file(tmp_path, "vol_index", arrow_table("vol_index", [(1, series[-150][1], 14.0)]))
+    add_file(tmp_path, "instruments", arrow_table("instruments", [("A", 1, 500, None, None)]))
+    for file in rows_by_file(path):
+        if file.parent.name.removeprefix("session=") not in stored.partitions()[-3:]:
+            file.write_bytes(b"unreadable")
+
+    config = RunConfig(lookback_days=2, model=ModelConfig(n_trees=2))
+    scans = lookback_scan(spark, str(tmp_path), config=config), Market.read(spark, str(tmp_path)).bars
+    set_conf("spark.sql.maxMetadataStringLength", 2000)
+    for scan in (scans[0], trailing(scans[1], series[-11][1], 2)):
+        scan.explain()
+        assert re.search(r"PartitionFilters: \[[^]]*session#\d+ >= ", capsys.readouterr().out)
+        assert sorted(row[:7] for row in scan.collect()) == series[-160:-10]
+    run = run_on_folder(spark, str(tmp_path), str(tmp_path / "run"), config=config)
+    assert [row.n_bars for row in run.decisions().collect()] == [150]
+
+
 def test_a_document_is_complete_exactly_if_it_is_one_json_object(spark):
     sound = json.dumps({"meta": {"timestamp_ist": "now"}, "signals": [signal("A")], "seal": [1], "note": "]}"})
     tails = ['],"x":[1', '],"closed":true}', "]", "}", ",", ",{}", ',{"seal":"0"}]', "][", " \n", "x", "//", sound]

@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -25,11 +26,12 @@ from strikeline.models.splits import feature_vector
 from strikeline.models.storage import load_models
 from strikeline.operators.bars import bar_series, newest_time
 from strikeline.operators.features import build_features, has_features, with_features
+from strikeline.operators.ticks import to_bars
 from strikeline.plans.sql import statement
 from strikeline.plans.streams import stream_closed_bars
 from strikeline.sources.inputs import Market, read_table
 from strikeline.sources.schemas import TABLES
-from strikeline.sources.tables import BUCKET_ROWS, KeyedTable
+from strikeline.sources.versions import VersionedTable
 from strikeline.streaming.bars import ClosedBars, IndexAlignment, NewestBars, TickBars
 from strikeline.streaming.indicators import BarScoring, CurrentIndicators
 from strikeline.streaming.runner import StreamJob
@@ -86,6 +88,7 @@ def replay(spark, kind: type[StreamJob], names: list[str], data_dir: str, folder
     ("kind", "names", "expected"),
     [
         (TickBars, ["ticks"], "stream_tick_bars"),
+        (ClosedBars, ["ticks"], "stream_closed_bars"),
         (NewestBars, ["raw_bars"], "stream_bar_upsert"),
         (IndexAlignment, ["bars", "vol_index"], "stream_vix_join"),
         (CurrentIndicators, ["bars"], "stream_indicator_state"),
@@ -129,24 +132,24 @@ def test_watermarked_bars_are_emitted_once_they_are_closed(spark, tiny_dir, tmp_
     assert_same_rows(bars, run_sql(tiny_dir, statement("stream_closed_bars")))
 
 
-def test_prints_behind_the_watermark_are_accounted_for_and_repaired(spark, tiny_dir, tmp_path):
-    job = ClosedBars(spark, str(tmp_path / "output"))
-    for arriving in deliveries(tiny_dir, "ticks"):
-        add_file(tmp_path, "ticks", arriving)
-        job.start(job.source(str(tmp_path)), every=None).awaitTermination()
-    complete = run_sql(tiny_dir, statement("stream_closed_bars"))
-    n_valid, n_closed = run_sql(tiny_dir, statement("valid_ticks")).num_rows, sum(complete["n_ticks"].to_pylist())
-
-    n_stored, n_open, n_late = job.accounts().groupBy().sum("n_stored", "n_open", "n_late").first()
-    assert n_stored == job.result().groupBy().sum("n_ticks").first()[0]
-    assert (n_stored + n_late, n_open) == (n_closed, n_valid - n_closed)
-    assert job.repair() == n_late > 0
-    assert_same_rows(job.result(), complete)
-
-
-def test_a_small_batch_writes_as_little_into_a_status_table_ten_times_as_large(spark, tmp_path, set_conf):
-    set_conf(BUCKET_ROWS, 256)
-
+@pytest.mark.parametrize("memory_minutes", [10 * 24 * 60, 10], ids=["from the state store", "from the log"])
+def test_a_stream_that_never_stops_corrects_its_bars_for_late_prints(spark, tiny_dir, tmp_path, caplog, memory_minutes):
+    job, parts = ClosedBars(spark, str(tmp_path / "output"), memory_minutes=memory_minutes), deliveries(tiny_dir, "ticks")
+    (tmp_path / "ticks.parquet").mkdir()
+    running = job.start(job.source(str(tmp_path)), every="0 seconds")
+    try:
+        for number, arriving in enumerate([parts[0][::2], parts[1], parts[0][1::2]]):
+            pq.write_table(arriving, tmp_path / "download")
+            (tmp_path / "download").rename(tmp_path / "ticks.parquet" / f"part-{number}.parquet")
+            running.processAllAvailable()
+        assert running.isActive
+        assert_same_rows(job.bars(), to_bars(read_table(spark, tiny_dir, "ticks")))
+    finally:
+        running.stop()
+    assert ("too late for the state store" in caplog.text) == (memory_minutes == 10)
+
+
+def test_a_small_batch_writes_only_its_own_rows_into_a_status_table_of_any_size(spark, tmp_path):
     def rows_written(n_desks: int) -> int:
         job = BoardStatus(spark, str(tmp_path / str(n_desks)))
         job.apply(table(spark, "signal_snapshots", [(desk, desk, '{"meta": {}}') for desk in range(n_desks)]))
@@ -155,11 +158,11 @@ def test_a_small_batch_writes_as_little_into_a_status_table_ten_times_as_large(s
         assert job.result().where("n_snapshots = 2 AND n_errors = 1 AND last_good_id = desk_id").count() == 2
         return sum(n_rows for file, n_rows in rows_by_file(job.output_dir).items() if file not in before)
 
-    assert rows_written(8_000) < 2 * rows_written(800)
+    assert rows_written(8_000) == rows_written(800) == 4
 
 
 def test_a_stop_between_the_status_and_its_seen_ids_counts_no_document_twice(spark, tmp_path, monkeypatch):
-    job, upsert = BoardStatus(spark, str(tmp_path)), KeyedTable.upsert
+    job, upsert = BoardStatus(spark, str(tmp_path)), VersionedTable.upsert
     job.apply(table(spark, "signal_snapshots", [(5, 1, '{"meta": {}}')]))
     older = table(spark, "signal_snapshots", [(3, 1, "oops"), (5, 1, '{"meta": {}}')])
 
@@ -168,22 +171,20 @@ def test_a_stop_between_the_status_and_its_seen_ids_counts_no_document_twice(spa
             upsert(stored, *arguments, **options)
 
     with monkeypatch.context() as patched:
-        patched.setattr(KeyedTable, "upsert", only_the_status)
+        patched.setattr(VersionedTable, "upsert", only_the_status)
         job.apply(older)
     job.apply(older)
     assert job.result().collect() == [(1, 2, 1, "empty", 5, None, 0, None)]
 
 
-def test_a_refresh_neither_reads_nor_rewrites_the_old_sessions_of_other_buckets(spark, small_dir, tmp_path, set_conf):
+def test_a_refresh_neither_reads_nor_writes_the_old_rows_of_other_symbols(spark, small_dir, tmp_path, monkeypatch):
     """The history holds the last hour of the liquid symbols. One symbol's daily downloads reach back to its start."""
     bars, vol_index, _ = Market.read(spark, small_dir)
     liquid = bars.groupBy("symbol").count().where("count > 3000")
     bars = bars.where("hour(ts) = 15").join(liquid, "symbol", "left_semi")
     history, store = BarHistory(spark, str(tmp_path)), FeatureStore(str(tmp_path), vol_index)
-    set_conf(BUCKET_ROWS, 15)
     history.seed(bars)
     store.build(bars)
-    set_conf(BUCKET_ROWS, 10_000)
     downloads = Intake(spark, str(tmp_path)).screen(read_table(spark, small_dir, "raw_bars"))
     history.merge(downloads)
     expected = build_features(history.bars(), vol_index).toArrow()
@@ -191,17 +192,12 @@ def test_a_refresh_neither_reads_nor_rewrites_the_old_sessions_of_other_buckets(
     reaching_back = downloads.where("ts < '2025-11-01'")
     assert not reaching_back.where("ts < '2025-09-04'").isEmpty()
 
-    def old_files_of_other_buckets(stored: KeyedTable) -> set[Path]:
-        bucket = F.pmod(F.xxhash64("symbol"), F.lit(stored.recover())).cast("string")
-        busy = {row[0] for row in reaching_back.select(bucket).collect()}
-        old = (file for file in rows_by_file(stored.path) if file.parent.name < "session=2025-10-01")
-        return {file for file in old if file.name.partition("-")[0] not in busy}
-
-    unread, untouched = old_files_of_other_buckets(history.table), old_files_of_other_buckets(store.table)
-    for file in unread:
-        file.write_bytes(b"unreadable on purpose")
-    store.refresh(history.table, downloads)
-    assert unread and untouched and untouched <= rows_by_file(store.table.path).keys()
+    files, onwards, reads = rows_by_file(store.table.path), history.onwards, []
+    monkeypatch.setattr(history, "onwards", lambda starts: reads.append(onwards(starts)) or reads[-1])
+    store.refresh(history, downloads)
+    for touched in (*reads, store.table.versions().where("revision > 1")):
+        assert touched.where("ts < '2025-10-01'").join(reaching_back, "symbol", "left_anti").isEmpty()
+    assert reads and files.items() < rows_by_file(store.table.path).items()
     assert_same_rows(store.table.read(), expected)
 
 
@@ -213,7 +209,7 @@ def test_a_feature_refresh_follows_a_late_correction_of_the_index(spark, tmp_pat
 
     corrected = table(spark, "vol_index", [*readings, (2, OPENING + timedelta(days=3), 19.0)])
     store = FeatureStore(str(tmp_path), corrected)
-    store.refresh(history.table, bars.limit(0))
+    store.refresh(history, bars.limit(0))
     assert_same_rows(store.table.read(), build_features(bars, corrected))
 
 
@@ -234,5 +230,5 @@ def test_a_feature_refresh_resumes_without_the_old_history(spark, tmp_path):
     history.merge(downloads)
     expected = build_features(table(spark, "bars", series), vol_index).toArrow()
     for _ in range(2):
-        store.refresh(history.table, downloads)
+        store.refresh(history, downloads)
         assert_same_rows(store.table.read(), expected)

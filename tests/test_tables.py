@@ -1,17 +1,15 @@
-"""Stored tables: upserts, deletions, and what a stop midway leaves behind."""
+"""Stored tables: what writing one whole may replace, and the intake and history built on them."""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from strikeline.jobs.history import BarHistory, Intake
-from strikeline.sources.files import Files
 from strikeline.sources.schemas import INTEGER, TEXT, TIME, record
-from strikeline.sources.tables import BUCKET_ROWS, KeyedTable, StoredTable, save_table
+from strikeline.sources.tables import PartitionedTable, StoredTable, save_table
 from tests.support import OPENING, bars_of, rows_by_file, table
 
 SCHEMA = record(symbol=TEXT, ts=TIME, version=INTEGER)
@@ -25,107 +23,27 @@ def rows(spark, *entries: tuple[str, int, int]):
     )
 
 
-def content(stored: KeyedTable) -> list[tuple[str, int, int]]:
+def content(stored: PartitionedTable) -> list[tuple[str, int, int]]:
     return sorted((row.symbol, (row.ts - OPENING).days, row.version) for row in stored.read().collect())
 
 
-@pytest.fixture
-def stored(spark, tmp_path) -> KeyedTable:
-    return KeyedTable(spark, str(tmp_path / "table"), SCHEMA).replace(
-        rows(spark, ("A", 0, 5), ("B", 0, 5), ("A", 1, 5))
-    )
-
-
-def test_an_unwritten_table_is_empty(spark, tmp_path):
-    unwritten = KeyedTable(spark, str(tmp_path / "nothing"), SCHEMA).read()
-    assert unwritten.schema == SCHEMA and unwritten.isEmpty()
-
-
-def test_upsert_keeps_the_newest_and_leaves_other_partitions_alone(spark, stored, tmp_path):
-    untouched = sorted((tmp_path / "table" / "session=2025-11-04").iterdir())
-    for _ in range(2):
-        stored.upsert(rows(spark, ("A", 0, 6), ("B", 0, 4), ("C", 2, 1)), KEY, newest_by=["version"])
-        assert content(stored) == [("A", 0, 6), ("A", 1, 5), ("B", 0, 5), ("C", 2, 1)]
-    assert sorted((tmp_path / "table" / "session=2025-11-04").iterdir()) == untouched
-    assert spark.read.parquet(stored.path).count() == 4
-
-
-def test_upsert_can_delete_the_last_row_of_a_partition(spark, stored):
-    stored.upsert(rows(spark, ("B", 0, 1)), KEY, replacing=rows(spark, ("A", 1, 0), ("B", 0, 0)))
-    assert content(stored) == [("A", 0, 5), ("B", 0, 1)]
-
-
-@pytest.mark.parametrize("n_renames", [0, 2, 4])
-@pytest.mark.parametrize("bucket_rows", [100, 1], ids=["in place", "growing"])
-def test_a_write_that_stops_between_two_renames_is_finished_later(
-    spark, stored, monkeypatch, set_conf, bucket_rows, n_renames
-):
-    move_over, allowance = Files.move_over, iter(range(n_renames + 1))
-
-    def move_or_stop(files, source, target):
-        if next(allowance, None) is None:
-            raise InterruptedError
-        move_over(files, source, target)
-
-    set_conf(BUCKET_ROWS, bucket_rows)
-    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(Files, "move_over", move_or_stop)
-        stored.upsert(rows(spark, ("A", 0, 6), ("A", 1, 7)), KEY)
-
-    reopened = KeyedTable(spark, stored.path, SCHEMA)
-    reopened.upsert(rows(spark, ("C", 1, 1)), KEY)
-    assert content(reopened) == [("A", 0, 6), ("A", 1, 7), ("B", 0, 5), ("C", 1, 1)]
-
-
-def test_one_symbol_on_every_date_rewrites_only_its_bucket_and_only_once(spark, tmp_path, set_conf, monkeypatch):
-    set_conf(BUCKET_ROWS, 10)
-    market = [(f"S{number}", day, 1) for number in range(80) for day in range(3)]
-    stored = KeyedTable(spark, str(tmp_path / "table"), SCHEMA).replace(rows(spark, *market))
-    before, writes, parquet = rows_by_file(stored.path), [], DataFrameWriter.parquet
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: writes.append(path) or parquet(writer, path))
-
-    stored.upsert(rows(spark, *(("S7", day, 2) for day in range(3))), KEY)
-    after = rows_by_file(stored.path)
-    assert len(before) == len(after) == 3 * 8 and len(after.keys() - before.keys()) == 3
-    assert len(writes) == 1 and rows_by_file(f"{stored.path}.staging") == {}
-    assert content(stored) == sorted((symbol, day, 1 + (symbol == "S7")) for symbol, day, _ in market)
-
-
-def test_new_bars_of_all_symbols_leave_the_earlier_hours_alone(spark, tmp_path, set_conf):
-    set_conf(BUCKET_ROWS, 100)
+def test_new_bars_leave_the_stored_ones_alone(spark, tmp_path):
     history = BarHistory(spark, str(tmp_path))
     day = [bars_of(symbol, [5.0] * 47) for symbol in "ABCD"]
-    history.add(table(spark, "bars", [bar for series in day for bar in series[:-1]]))
+    history.seed(table(spark, "bars", [bar for series in day for bar in series[:-1]]))
     before = rows_by_file(history.table.path)
     history.add(table(spark, "bars", [series[-1] for series in day]))
-    assert sum(n for file, n in rows_by_file(history.table.path).items() if file not in before) == 4 * 2
+    assert sum(n for file, n in rows_by_file(history.table.path).items() if file not in before) == 4
     assert history.bars().count() == 4 * 47
 
 
-def test_a_table_of_another_writer_is_taken_over(spark, tmp_path):
-    path = str(tmp_path / "table")
-    StoredTable(spark, path, SCHEMA).replace(rows(spark, ("A", 0, 5), ("A", 1, 5)))
-    stored = KeyedTable(spark, path, SCHEMA)
-    stored.upsert(rows(spark, ("A", 1, 6)), KEY)
-    assert content(stored) == [("A", 0, 5), ("A", 1, 6)]
-
-
-def test_a_folder_of_other_files_is_not_written_over(spark, tmp_path):
-    path = str(tmp_path / "table")
-    rows(spark, ("A", 0, 5)).write.parquet(path)
-    with pytest.raises(ValueError, match="not a table partitioned by session"):
-        KeyedTable(spark, path, SCHEMA).upsert(rows(spark, ("A", 1, 6)), KEY)
-    assert spark.read.parquet(path).count() == 1
-
-
-def test_no_whole_write_takes_other_files_with_it(spark, stored, tmp_path, set_conf):
-    notes, new = tmp_path / "table" / "notes.txt", rows(spark, ("A", 0, 6), ("C", 0, 1))
+def test_no_whole_write_takes_other_files_with_it(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path / "table"), SCHEMA).replace(rows(spark, ("A", 0, 5)))
+    notes = tmp_path / "table" / "notes.txt"
     notes.write_text("keep me")
-    set_conf(BUCKET_ROWS, 1)
-    for write in (stored.replace, StoredTable(spark, stored.path, SCHEMA).replace, lambda new: stored.upsert(new, KEY)):
-        with pytest.raises(ValueError, match="it has notes.txt"):
-            write(new)
-    assert notes.read_text() == "keep me" and content(stored) == [("A", 0, 5), ("A", 1, 5), ("B", 0, 5)]
+    with pytest.raises(ValueError, match="not a table partitioned by session: it has notes.txt"):
+        stored.replace(rows(spark, ("A", 0, 6)))
+    assert notes.read_text() == "keep me" and content(stored) == [("A", 0, 5)]
 
 
 def test_a_plain_table_is_not_saved_over_other_files(spark, tmp_path):
@@ -137,7 +55,7 @@ def test_a_plain_table_is_not_saved_over_other_files(spark, tmp_path):
     assert notes.read_text() == "keep me"
 
 
-@pytest.mark.parametrize("kind", [None, StoredTable, KeyedTable])
+@pytest.mark.parametrize("kind", [None, StoredTable])
 def test_a_table_outlives_a_failed_write_and_is_kept_when_replaced(spark, tmp_path, kind):
     path = str(tmp_path / "table")
     write = kind(spark, path, SCHEMA).replace if kind else lambda new: save_table(new, path)
