@@ -5,7 +5,8 @@ Block ``j`` (from 0) of a source with weight ``w`` is released at slot ``floor(j
 after any ``t`` slots every source has had ``w * t`` blocks, give or take less than one.
 
 With weights as whole tickets out of a period, the schedule repeats exactly. Only one period is therefore worked out,
-by all tasks together, and every block finds its slot by arithmetic. There may be any number of sources.
+by all tasks together, and every block finds its slot by arithmetic. Of a period that outlasts the corpus, only the start
+is needed. There may be any number of sources.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ from strikeline.llm.staging import shuffle_partitions, stage
 
 Weights = Mapping[str | None, float] | DataFrame
 
-# Weights that are no fractions of a period up to this long, or as long as the corpus, are rounded to the longer one.
-_RESOLUTION = 10_000
+# A period up to this long is always worked out whole, and is broadcast.
+_SHORT_PERIOD = 10_000
+# Tickets out of so many are as fine as floating-point weights themselves.
+_LONGEST_PERIOD = 2**53
 # A tie is split if it holds over one row in so many, and into so many parts at most.
 _MAX_TIES = 500
 _TURNS_PER_ROW = 10_000
@@ -66,7 +69,8 @@ def schedule_mix(
     - ``mix_epoch``, and ``mix_weight``, its source's share;
     - ``mix_block``, and that block's ``mix_release``, ``mix_deadline`` and ``mix_slot``;
     - ``mix_position``, by which to order the rows;
-    - ``in_mix``, true until the first slot whose source has run out. Later rows are surplus.
+    - ``in_mix``, true until the first slot whose source has run out. Later rows are surplus, and those whose turn
+      lies beyond the slots that all rows together could fill may have no slot or position.
 
     ``weights`` is a mapping, or a table of ``source`` and a whole ``weight``: the source's slots in each period.
     The weight under the key None is shared by null and unlisted sources. Rows without a positive weight come back
@@ -104,16 +108,17 @@ def schedule_mix(
         streams = stage(weighted.withColumnRenamed("weight", "tickets"), "mix-streams")
     else:
         given = weighted.toArrow()
-        tickets = as_tickets(given["weight"].to_pylist(), max(_RESOLUTION, n_rows * epochs))
+        tickets = as_tickets(given["weight"].to_pylist())
         streams = spark.createDataFrame(given.append_column("tickets", pa.array(tickets, pa.int64()))).drop("weight")
     length, own_tickets, size = streams.agg(F.sum("tickets")).first()[0] or 0, F.col("tickets"), F.col("size")
-    period = stage(one_period(streams, length), "mix-period")
+    period = stage(one_period(streams, length, max(_SHORT_PERIOD, n_rows * epochs + 1)), "mix-period")
 
     def with_slot(blocks: DataFrame) -> DataFrame:
         turns = blocks.withColumn("turn", F.col("block") % own_tickets)
         # Only in a short period do so many rows share a turn that a shuffle by it would be uneven.
-        placed = turns.join(F.broadcast(period) if length <= _RESOLUTION else period, ["stream", "turn"], "left")
-        return placed.withColumn("slot", div(F.col("block"), own_tickets) * length + F.col("phase"))
+        placed = turns.join(F.broadcast(period) if length <= _SHORT_PERIOD else period, ["stream", "turn"], "left")
+        period_start = F.try_multiply(div(F.col("block"), own_tickets), F.lit(length))
+        return placed.withColumn("slot", F.try_add(period_start, "phase"))
 
     first_missing = streams.withColumn("block", div(size * epochs + block_docs - 1, block_docs))
     horizon = with_slot(first_missing).agg(F.min("slot")).first()[0] or 0
@@ -149,27 +154,33 @@ def mix_sources(docs: DataFrame, weights: Weights, block_docs: int = 1, epochs:
     return scheduled.where("in_mix").orderBy("mix_position").select("row.*")
 
 
-def as_tickets(weights: Sequence[float], resolution: int = _RESOLUTION) -> list[int]:
-    """The smallest whole numbers in the proportions of ``weights``. A positive weight gets at least one."""
-    total = math.fsum(weights) or 1
-    shares = [weight / total for weight in weights]
-    period = 1
-    for share in shares:
-        period = min(math.lcm(period, Fraction(share).limit_denominator(10**6).denominator), resolution)
-    if any(0 < share * period < 0.5 for share in shares):
-        period = resolution
-    return [max(1, round(share * period)) if share else 0 for share in shares]
+def as_tickets(weights: Sequence[float]) -> list[int]:
+    """The smallest whole numbers in the proportions of ``weights``, each taken for the simple fraction it stands for.
+
+    If there are none below 2 ** 53, the shares are kept to that precision. A positive weight gets at least one ticket.
+    """
+    simple = [Fraction(weight).limit_denominator(10**9) for weight in weights]
+    exact = [fraction if float(fraction) == weight else Fraction(weight) for fraction, weight in zip(simple, weights)]
+    largest, denominator = max(exact, default=0) or 1, 1
+    for fraction in exact:
+        denominator = min(math.lcm(denominator, (fraction / largest).denominator), _LONGEST_PERIOD)
+    scale = min(denominator, int(_LONGEST_PERIOD / max(math.fsum(weight / largest for weight in weights), 1)))
+    return [max(1, round(fraction / largest * scale)) if fraction else 0 for fraction in exact]
 
 
-def one_period(streams: DataFrame, length: int) -> DataFrame:
-    """The ``phase`` at which each ``stream`` has each ``turn``, given its ``tickets`` out of ``length``."""
+def one_period(streams: DataFrame, length: int, n_slots: int) -> DataFrame:
+    """The ``phase`` of each ``stream``'s every ``turn`` within ``n_slots``, given its ``tickets`` out of ``length``."""
     tickets, first, turn = F.col("tickets"), F.col("first"), F.col("turn")
-    runs = streams.withColumn("first", F.explode(F.sequence(F.lit(0), tickets - 1, F.lit(_TURNS_PER_ROW))))
+    # Turns that are released later cannot affect these slots. Of the others, at most one per stream is served after them.
+    n_slots = min(n_slots, length)
+    n_turns = div(tickets.cast("decimal(19, 0)") * n_slots + (length - 1), max(length, 1))
+    runs = streams.withColumn("first", F.explode(F.sequence(F.lit(0), n_turns - 1, F.lit(_TURNS_PER_ROW))))
     runs = runs.repartition(shuffle_partitions(streams.sparkSession), "stream", "first")
-    turns = runs.withColumn("turn", F.explode(F.sequence(first, F.least(first + _TURNS_PER_ROW, tickets) - 1)))
+    turns = runs.withColumn("turn", F.explode(F.sequence(first, F.least(first + _TURNS_PER_ROW, n_turns) - 1)))
     release, deadline = _release(turn, tickets, length), _deadline(turn, tickets, length)
     jobs = turns.select("stream", "turn", release.alias("release"), deadline.alias("deadline"))
-    return earliest_deadline_first(jobs, length).select("stream", "turn", "phase")
+    served = earliest_deadline_first(jobs, length if n_slots == length else n_slots + streams.count())
+    return served.where(F.col("phase") < n_slots).select("stream", "turn", "phase")
 
 
 def _split_large_ties(rows: DataFrame, limit: int, n_parts: int) -> DataFrame:
@@ -206,8 +217,13 @@ def _stream() -> Column:
 
 
 def _release(block: Column, tickets: Column, period: int) -> Column:
-    return div(block.cast("decimal(19, 0)") * period, tickets)
+    return _in_slots(block.cast("decimal(19, 0)") * period, tickets)
 
 
 def _deadline(block: Column, tickets: Column, period: int) -> Column:
-    return div((block + 1).cast("decimal(19, 0)") * period + tickets - 1, tickets)
+    return _in_slots((block + 1).cast("decimal(19, 0)") * period + tickets - 1, tickets)
+
+
+def _in_slots(time: Column, tickets: Column) -> Column:
+    """Null beyond 64 bits, which only the surplus of a source with next to no weight can reach."""
+    return F.when(time.cast("double") / tickets < 2.0**62, div(time, tickets))

@@ -6,6 +6,7 @@ import heapq
 import math
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -110,11 +111,23 @@ def test_many_sources_in_a_long_period_are_served_as_if_slot_by_slot(spark, set_
     assert all(row.in_mix and row.mix_release <= row.mix_slot < row.mix_deadline for row in rows)
 
 
+@pytest.mark.parametrize("small_weight", [0.000005, math.pi / 500_000], ids=["a long period", "no period"])
+def test_a_small_corpus_keeps_to_the_requested_weights(spark, small_weight):
+    weights = {"large": 0.99, "faint": 1e-30, **{f"site{n}": small_weight for n in range(2_000)}}
+    sizes = dict.fromkeys(weights, 1) | {"large": 8_000, "faint": 0 if small_weight == 0.000005 else 2_000}
+    rows = schedule_mix(documents(spark, from_sources(**sizes)), weights).collect()
+    mix, share = sorted((row for row in rows if row.in_mix), key=lambda row: row.mix_slot), 0.99 / sum(weights.values())
+    served = list(accumulate(row.source == "large" for row in mix))
+    assert len(rows) == sum(sizes.values()) and [row.mix_slot for row in mix] == list(range(len(mix)))
+    assert served[-1] == 8_000 and all(abs(n - share * slots) < 1 for slots, n in enumerate(served, 1))
+    assert mix[0].mix_weight == pytest.approx(share, rel=1e-12)
+
+
 @pytest.mark.parametrize(
     ("weights", "tickets"),
-    [([0.5, 0.3, 0.2, 0], [5, 3, 2, 0]), ([1, 1, 1], [1, 1, 1]), ([1, 1e-9], [10_000, 1]), ([0], [0])],
+    [([0.5, 0.3, 0.2, 0], [5, 3, 2, 0]), ([1, 1, 1], [1, 1, 1]), ([1, 1e-9], [10**9, 1]), ([0], [0])],
 )
-def test_tickets_are_exact_where_they_can_be(weights, tickets):
+def test_tickets_are_exact(weights, tickets):
     assert as_tickets(weights) == tickets
 
 
