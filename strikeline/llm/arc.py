@@ -26,7 +26,6 @@ _HEADER_LINES = {
     2: re.compile(_SHARED_FIELDS + _VERSION_2_FIELDS + _LENGTH),
 }
 _VERSION_BLOCK = b"filedesc:"
-_MAX_LINE_BYTES = 1 << 16
 _READ_BYTES = 1 << 20
 
 
@@ -71,7 +70,7 @@ class ArcReader:
                 self.error = self.error or str(error)
 
     def _records(self) -> Iterator[ArcRecord]:
-        while line := self._stream.readline(_MAX_LINE_BYTES):
+        while line := self._stream.readline():
             header = _parse_header(line, (2, 1) if line.startswith(_VERSION_BLOCK) else self._versions)
             if header:
                 record = ArcRecord(self._offset, *header, self._read(int(header[-1]["length"])))

@@ -50,6 +50,13 @@ def test_each_version_has_its_own_header_fields():
     }
 
 
+def test_a_very_long_url_survives_conversion(spark, tmp_path):
+    url = "http://a.example/" + "x" * 70_000
+    (tmp_path / "crawl.arc").write_bytes(version_block(2) + record(2, url, HEAD + PAGE))
+    converted = read_warc(convert_arc_to_warc(list_archives(spark, str(tmp_path)), str(tmp_path / "warc")))
+    assert [row.url for row in converted.where("record_type = 'response'").collect()] == [url]
+
+
 def test_reading_goes_on_after_a_wrong_length_or_date():
     parts = [record(1, "http://a/", b"12345678", length=3), record(1, "http://b/", b"", date="19961399000000")]
     parts += [record(1, "http://c/", b"fine", date="199611041421"), record(1, "http://d/", b"cut", length=10**15)]
