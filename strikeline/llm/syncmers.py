@@ -63,8 +63,15 @@ def updated_syncmers(text: Column, old_anchors: Column, unchanged_bytes: Column,
 
 
 def as_fingerprint(anchors: Column) -> Column:
-    """Anchors as one string of hexadecimal numbers between spaces."""
-    return F.array_join(F.transform(anchors, lambda anchor: F.hex(anchor)), " ")
+    """Anchors as one string of hexadecimal numbers between spaces. Of a run of equal syncmers, only the first is spelt."""
+
+    def firsts(anchors: Column) -> Column:
+        def is_new(anchor: Column, index: Column) -> Column:
+            return ~anchor.bitwiseXOR(F.get(anchors, index - 1)).bitwiseAND(_LOW_32_BITS).eqNullSafe(0)
+
+        return F.filter(anchors, is_new)
+
+    return F.array_join(F.transform(bind(anchors, firsts), lambda anchor: F.hex(anchor)), " ")
 
 
 def from_fingerprint(fingerprint: Column) -> Column:

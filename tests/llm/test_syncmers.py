@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+
 import numpy as np
 import pytest
 import xxhash
@@ -39,7 +41,10 @@ def test_anchors_are_exactly_the_closed_syncmers(spark, capsys, k, s):
     result = with_fingerprint(documents(spark, rows, "anchors", "fingerprint"), k, s)
     collected = result.withColumn("parsed", from_fingerprint(F.col("fingerprint"))).collect()
     assert len(collected) == len(rows)
-    assert all(row.anchors == row.parsed == anchors((row.text or "").encode()) for row in collected)
+    for row in collected:
+        assert row.anchors == anchors((row.text or "").encode())
+        assert row.parsed == [next(run) for _, run in groupby(row.anchors, lambda anchor: anchor & 0xFFFFFFFF)]
+        assert set(row.text or "") != {"z"} or len(row.fingerprint) <= 8
     result.explain()
     assert "Python" not in capsys.readouterr().out
 
