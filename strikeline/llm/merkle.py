@@ -113,7 +113,7 @@ class Manifest:
     def _with_proof(self, leaves: DataFrame) -> DataFrame:
         """A whole proof exists only after the last join. What is shuffled is its upper part, once per run of leaves."""
         no_steps = F.array().cast("array<struct<left: string, right: string>>").alias("proof")
-        apex = self._spark.range(1, numPartitions=1).select(F.lit(b"").alias("group"), no_steps)
+        apex = self._table(f"root-levels/level={self._summary['root_levels'] - 1}").select("group", no_steps)
         sources = self._descend(apex, "root", self._table("sources"))
         subroots = sources.select(F.col("source").alias("group"), F.col("digest").alias("subroot"), "proof")
         proven = self._descend(subroots, "source", leaves)
