@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strikeline.cluster import unused_name
+
 
 def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
     """Like ``where``, for a condition on columns that were expensive to compute.
@@ -14,7 +16,8 @@ def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
     Spark pushes a filter below a projection by pasting the projection's formulas into it, once per
     mention. Exploding a list of one or no elements keeps the same rows and computes each formula once.
     """
-    return df.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+    kept = unused_name("kept", df)
+    return df.withColumn(kept, F.explode(F.when(condition, F.array(F.lit(True))))).drop(kept)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *aggregates: Column) -> DataFrame:
