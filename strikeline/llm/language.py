@@ -46,12 +46,15 @@ class LanguageModel(NamedTuple):
     cells: np.ndarray
 
 
-def train_languages(labelled: DataFrame, max_docs: int = 200, reference_bytes: int = 1 << 17) -> list[LanguageModel]:
+def train_languages(
+    labelled: DataFrame, max_docs: int = 200, reference_bytes: int = 1 << 17, max_languages: int = 1000
+) -> list[LanguageModel]:
     """Build one automaton per value of ``lang``, each in a task of its own.
 
     The reference of a language comes from a hash sample of ``max_docs`` distinct texts, shortest first for variety,
     and is at most ``reference_bytes`` long. A model takes about 12 bytes per reference byte. Rows without a language
-    or without a letter teach nothing; ids, row order and repeated rows have no effect.
+    or without a letter teach nothing; ids, row order and repeated rows have no effect. Every worker holds all models,
+    so more than ``max_languages`` are refused; raise it if they have the memory.
     """
     if not 0 < reference_bytes <= _MAX_REFERENCE_BYTES:
         raise ValueError(f"reference_bytes must be between 1 and {_MAX_REFERENCE_BYTES}")
@@ -65,7 +68,7 @@ def train_languages(labelled: DataFrame, max_docs: int = 200, reference_bytes: i
 
     usable = labelled.select(F.col("lang").cast("string").alias("label"), valid_text().alias("text"))
     usable = usable.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    by_language = sample_texts(usable, max_docs).groupBy("label")
+    by_language = sample_texts(usable, max_docs, max_languages).groupBy("label")
     built = by_language.applyInArrow(build, "lang string, size long, root long, cells binary").collect()
     return [LanguageModel(*row[:3], np.frombuffer(row.cells, np.uint32)) for row in sorted(built)]
 

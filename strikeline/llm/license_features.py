@@ -16,6 +16,8 @@ from strikeline.llm import arrays
 _WORD_BYTES = arrays.byte_class([*(string.ascii_lowercase + string.digits).encode(), *range(0x80, 0x100)])
 _SENTENCE_ENDS = arrays.byte_class(b".!?")
 _LONGEST_NGRAM = 3
+# Noncharacters, which stand as words at either end of a paragraph.
+_OPENING, _CLOSING = "\ufdd0", "\ufdd1"
 # A line no longer than the first, such as a lone comment mark, is blank; one beyond the second was not wrapped.
 _BLANK_COLUMNS, _WRAP_COLUMNS = 3, 100
 
@@ -42,6 +44,12 @@ def split_paragraphs(texts: pa.Array) -> Paragraphs:
     return Paragraphs(arrays.as_strings(data, borders), first, borders[:-1] - offsets[arrays.owners(first)])
 
 
+def framed(paragraphs: pa.Array) -> pa.Array:
+    """Mark where each paragraph starts and ends, so that n-grams can tell a licence's title from a mention of it."""
+    opening, closing, space = (pa.scalar(text, paragraphs.type) for text in (_OPENING, _CLOSING, " "))
+    return pc.binary_join_element_wise(opening, paragraphs, closing, space)
+
+
 class NgramSpace:
     """Numbers for the runs of up to three words that occur in some phrases. Case and punctuation don't count."""
 

@@ -23,7 +23,7 @@ def _gnu(family: str, title: str, version: str) -> License:
         f"the Free Software Foundation, either version {number} of the License, or (at your option) any later version."
     )
     names = (f"{title}, version {number}", f"{title} v{version}", f"GNU {short} v{number}", f"{short}v{number}")
-    return License(f"{short}-{version}", family, names, (notice,))
+    return License(f"{short}-{version}", family, (*names, f"{short}-{number}"), (notice,))
 
 
 def _creative_commons(terms: str, title: str, version: str) -> License:
@@ -44,7 +44,7 @@ LICENSES = (
     License(
         "MIT",
         "mit",
-        ("MIT License", "Expat License"),
+        ("MIT License", "Expat License", "MIT"),
         (
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             'associated documentation files (the "Software"), to deal in the Software without restriction',
@@ -55,7 +55,7 @@ LICENSES = (
     License(
         "Apache-2.0",
         "apache",
-        ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"),
+        ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0"),
         (
             'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
             "compliance with the License.",
@@ -65,7 +65,7 @@ LICENSES = (
     License(
         "BSD-2-Clause",
         "bsd",
-        ("BSD 2-Clause License", "2-clause BSD License", "Simplified BSD License"),
+        ("BSD 2-Clause License", "2-clause BSD License", "Simplified BSD License", "BSD-2-Clause"),
         (
             "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met:",
@@ -74,7 +74,7 @@ LICENSES = (
     License(
         "BSD-3-Clause",
         "bsd",
-        ("BSD 3-Clause License", "3-clause BSD License", "New BSD License"),
+        ("BSD 3-Clause License", "3-clause BSD License", "New BSD License", "BSD-3-Clause"),
         (
             "nor the names of its contributors may be used to endorse or promote products derived from this software "
             "without specific prior written permission.",
@@ -83,7 +83,7 @@ LICENSES = (
     License(
         "ISC",
         "isc",
-        ("ISC License",),
+        ("ISC License", "ISC"),
         (
             "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted",
@@ -125,6 +125,7 @@ LICENSES = (
         for terms, title in _CREATIVE_COMMONS_TERMS.items()
         for version in ("3.0", "4.0")
     ),
+    *(License(f"LicenseRef-CC-{terms}", f"cc-{terms.lower()}", (f"CC {terms}",)) for terms in _CREATIVE_COMMONS_TERMS),
     License(
         "CC0-1.0",
         "public-domain",
@@ -166,19 +167,32 @@ GRANTS = (
     "Released under the {}.",
     "Distributed under the terms of the {}.",
     "Text is available under the {}.",
+    "Available under {}.",
+    "This code is {}.",
     "License: {}",
 )
 
+# A grant that leaves the choice between two licences, and sentences that deny a grant.
+DUAL_GRANT = "Dual licensed under {} or {}."
+DENIALS = (
+    "This work is not licensed under the {}.",
+    "It is no longer available under {}.",
+    "The files were never released under the {}.",
+    "It may not be distributed under the terms of the {}.",
+    "This code is not {}.",
+)
+
 # Licences of no listed family. Granting one of these teaches the unknown class that the wording alone proves nothing.
 OTHER_LICENSES = (
     "Artistic License 2.0", "Boost Software License, Version 1.0", "zlib License", "Open Font License, Version 1.1",
     "European Union Public License 1.2", "Open Government Licence v3.0", "Business Source License 1.1",
     "Server Side Public License, version 1", "Python Software Foundation License Version 2", "Open Database License",
     "Academic Free License 3.0", "LaTeX Project Public License, version 1.3", "Common Public License 1.0",
+    "Apple Public Source License, Version 2.0", "Eiffel Forum License, Version 2.0", "OpenLDAP 2.0 License",
     "Free Art License 1.3", "Zope Public License 2.1", "same license", "end user license agreement", "Gaming Act",
 )
 
-# Talk of licences, rights and their stewards that grants nothing.
+# Talk of licences, rights and their stewards that grants nothing, and a clause that many licences have.
 MERE_MENTIONS = (
     "You need a driving license to rent a car.",
     "The restaurant is licensed to sell wine to the general public.",
@@ -199,4 +213,6 @@ MERE_MENTIONS = (
     "The domain name was sold at a public auction.",
     "The source code is available on request.",
     "This work is the first of its kind.",
+    "The name of the Copyright Holder may not be used to endorse or promote products derived from this software "
+    "without specific prior written permission.",
 )

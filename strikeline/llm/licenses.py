@@ -18,8 +18,17 @@ from pyspark.sql import functions as F
 
 from strikeline.cluster import concurrently
 from strikeline.llm import arrays
-from strikeline.llm.license_features import NgramSpace, split_paragraphs
-from strikeline.llm.license_templates import GRANTS, LICENSES, MERE_MENTIONS, OTHER_LICENSES, PROPRIETARY, License
+from strikeline.llm.license_features import NgramSpace, framed, split_paragraphs
+from strikeline.llm.license_templates import (
+    DENIALS,
+    DUAL_GRANT,
+    GRANTS,
+    LICENSES,
+    MERE_MENTIONS,
+    OTHER_LICENSES,
+    PROPRIETARY,
+    License,
+)
 from strikeline.llm.sampling import sample_texts
 from strikeline.llm.tasks import Columns, on_texts, per_worker, valid_text, with_fields
 
@@ -34,7 +43,6 @@ _NOTICE_CUES = (
     "licen", "copyright", "rights", "public domain", "permission", "redistribut", "spdx", "under the", "cc by"
 )
 _EXAMPLES_PER_FAMILY = 200
-_MAX_BACKGROUND_PARAGRAPHS = 2000
 _CALIBRATION_SHARE = 0.25
 
 
@@ -66,30 +74,44 @@ class LicenseModel(NamedTuple):
 
 
 def train_license_model(
-    docs: DataFrame, licenses: Sequence[License] = LICENSES, max_background_docs: int = 200, seed: int = 0
+    docs: DataFrame,
+    licenses: Sequence[License] = LICENSES,
+    max_background_docs: int = 200,
+    max_background_paragraphs: int = 2000,
+    seed: int = 0,
 ) -> LicenseModel:
     """Fit the classifier on the licences' templates, as they are, with words lost, and amid ordinary text.
 
-    The unknown class learns from grants of other licences, from mere talk about licences, and from the paragraphs of a
-    hash sample of ``max_background_docs`` texts of ``docs``, which may be empty.
+    The unknown class learns from grants of other licences, from denials, from mere talk about licences, and from a hash
+    sample of ``max_background_paragraphs`` among those of ``max_background_docs`` texts of ``docs``, which may be empty.
+    A grant of two licences is taught as one of the first.
 
     A twin of the classifier never sees a quarter of the wordings, in any variant. How it fares on them sets the
     temperature and the unknown class's bias. The licences' own paragraphs don't vary, and are never held out.
     """
     templates = [(license, text) for license in licenses for text in _templates(license)]
-    near_misses = [*MERE_MENTIONS * 4, *(grant.format(name) for name in OTHER_LICENSES for grant in GRANTS)]
+    names = [(license, name) for license in licenses for name in license.names]
+    # A dual grant is confirmed for its second licence too, if that is the one that the classifier names.
+    seconds = [(license, DUAL_GRANT.format("", name)) for license, name in names]
+    titles = [(license, name) for license, name in names if "License" in name]
+    near_misses = [*MERE_MENTIONS * 4, *(grant.format(name) for name in OTHER_LICENSES for grant in (*GRANTS, "{}"))]
+    near_misses += [denial.format(name) for _, name in names for denial in DENIALS]
     families = [UNKNOWN, *sorted({license.family for license in licenses})]
-    space = NgramSpace([text for _, text in templates] + near_misses)
+    plain, headings = (pa.array([text for _, text in some], pa.string()) for some in (templates + seconds, titles))
+    template_texts = pa.concat_arrays([plain, framed(headings)])
+    space = NgramSpace(template_texts.to_pylist() + near_misses)
 
-    rng, background = random.Random(seed), _background(docs, max_background_docs)
+    rng, background = random.Random(seed), _background(docs, max_background_docs, max_background_paragraphs)
     examples = [(0, text, text) for text in [*background, *near_misses]]
     examples += [(0, text, _in_context(text, background, rng)) for text in near_misses]
     for label, family in enumerate(families[1:], 1):
         own = [text for license, text in templates if license.family == family]
         for text in itertools.islice(itertools.cycle(own), max(_EXAMPLES_PER_FAMILY, 3 * len(own))):
             examples.append((label, text, _in_context(_worn(text, rng), background, rng)))
+    dual = [(license, DUAL_GRANT.format(name, rng.choice(names)[1])) for license, name in names * 3]
+    examples += [(families.index(license.family), text, text) for license, text in titles * 4 + dual]
     labels, wordings, texts = zip(*examples)
-    labels, (features, offsets) = np.array(labels), space.features(pa.array(texts))
+    labels, (features, offsets) = np.array(labels), space.features(framed(pa.array(texts)))
 
     free_wordings = sorted(set(wordings).difference(*(license.paragraphs for license in licenses)))
     unseen = set(rng.sample(free_wordings, int(len(free_wordings) * _CALIBRATION_SHARE)))
@@ -100,7 +122,7 @@ def train_license_model(
     sharpness, unknown_bias = _calibrate(_logits(*twin, features, offsets)[held], labels[held])
     intercepts = intercepts * sharpness + unknown_bias * (np.arange(len(families)) == 0)
 
-    features, offsets = space.features(pa.array([text for _, text in templates]))
+    templates, (features, offsets) = templates + seconds + titles, space.features(template_texts)
     evidence = np.zeros((len(space), len(templates)), np.float32)
     evidence[features, arrays.owners(offsets)] = np.log1p(len(templates) / np.bincount(features)[features])
     template_family = np.array([families.index(license.family) for license, _ in templates])
@@ -132,11 +154,11 @@ def _templates(license: License) -> Iterator[str]:
         yield f"SPDX-License-Identifier: {license.spdx_id}"
 
 
-def _background(docs: DataFrame, max_docs: int) -> list[str]:
-    sample = sample_texts(docs.select(F.lit(UNKNOWN).alias("label"), valid_text().alias("text")), max_docs)
+def _background(docs: DataFrame, max_docs: int, max_paragraphs: int) -> list[str]:
+    sample = sample_texts(docs.select(F.lit(UNKNOWN).alias("label"), valid_text().alias("text")), max_docs, 1)
     lines = sample.select(F.explode(F.split("text", "\n")).alias("line")).distinct()
-    ordinary = lines.where((F.length("line") <= 4000) & ~F.lower("line").rlike("|".join(_NOTICE_CUES)))
-    return ["", *(row.line for row in ordinary.orderBy(F.xxhash64("line")).take(_MAX_BACKGROUND_PARAGRAPHS))]
+    ordinary = lines.where(~F.lower("line").rlike("|".join(_NOTICE_CUES)))
+    return ["", *(row.line for row in ordinary.orderBy(F.xxhash64("line")).take(max_paragraphs))]
 
 
 def _worn(text: str, rng: random.Random) -> str:
@@ -193,7 +215,7 @@ def _log_softmax(logits: np.ndarray) -> np.ndarray:
 
 def _scan(texts: pa.Array, model: LicenseModel, min_similarity: float) -> Columns:
     paragraphs = split_paragraphs(texts)
-    features, offsets = model.space.features(paragraphs.texts)
+    features, offsets = model.space.features(framed(paragraphs.texts))
     probabilities = np.exp(_log_softmax(_logits(model.coefficients, model.intercepts, features, offsets)))
     predicted, text_of = probabilities.argmax(axis=1), arrays.owners(paragraphs.offsets)
     unknown_probability = np.ones(len(texts))

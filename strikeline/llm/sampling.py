@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_MAX_LABELS = 1000
 _OVERSAMPLING = 4
 
 
-def sample_texts(labelled: DataFrame, per_label: int) -> DataFrame:
+def sample_texts(labelled: DataFrame, per_label: int, max_labels: int) -> DataFrame:
     """For each non-null ``label``, the ``per_label`` distinct values of ``text`` with the lowest hashes.
 
-    A hash threshold thins the scan first, so that only a few times the sample is ever shuffled.
+    A hash threshold thins the scan first, so that only a few times the sample is ever shuffled. More than
+    ``max_labels`` are refused, since together the two numbers bound the sample.
     """
     digest = F.xxhash64("text")
-    counts = labelled.groupBy("label").agg(F.approx_count_distinct(digest)).take(_MAX_LABELS + 1)
-    if len(counts) > _MAX_LABELS:
-        raise ValueError(f"more than {_MAX_LABELS} distinct labels")
+    counts = labelled.groupBy("label").agg(F.approx_count_distinct(digest)).take(max_labels + 1)
+    if len(counts) > max_labels:
+        raise ValueError(f"more than {max_labels} distinct labels")
     if not counts:
         return labelled.select("label", "text")
     expected = _OVERSAMPLING * max(per_label, 10)

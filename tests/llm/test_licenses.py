@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+import re
+
+import pyarrow as pa
 import pytest
 
 from strikeline.llm.licenses import UNKNOWN, scan_licenses, train_license_model
@@ -21,7 +25,15 @@ NOTICES = {
     " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided "
     "that the following\n * conditions are met.": "BSD-2-Clause",
 }
+SHORT_NOTICES = {
+    "License: MIT": "mit",
+    "MIT License": "mit",
+    "License: GPL-2+": "gpl",
+    "This code is GPLv3.": "gpl",
+    "Text is available under CC-BY-SA.": "cc-by-sa",
+}
 OTHERS = [
+    "This project is not licensed under the MIT License.",
     "Licensed under the Frobnitz Community License, Version 2.0.",
     "Her licence to practise was suspended, and all her rights with it.",
     "Researchers at MIT released a study of the general public.",
@@ -44,6 +56,30 @@ def test_notices_are_found_named_and_located(spark, model):
         assert row.license_families == [row.license_family] and row.license_probability == finding.probability > 0.5
 
 
+def test_tags_titles_and_dual_grants_are_notices(spark, model):
+    dual = "Dual licensed under MIT or Apache-2.0."
+    scanned = scan_licenses(documents(spark, enumerate([*SHORT_NOTICES, dual])), model)
+    families = dict(scanned.select("text", "license_family").collect())
+    assert families.pop(dual) in ("mit", "apache") and families == SHORT_NOTICES
+
+
+def test_probabilities_and_similarities_equal_sums_over_each_ngram_in_turn(spark, model):
+    def numbers(words: list[str]) -> set[int]:
+        return set(model.space.features(pa.array([" ".join(words)]))[0].tolist())
+
+    texts = [*NOTICES, *SHORT_NOTICES]
+    for text, [finding] in scan_licenses(documents(spark, enumerate(texts)), model).select("text", "findings").collect():
+        words = ["\ufdd0", *re.findall(r"[a-z0-9\x80-\uffff]+", text.lower().replace("licenc", "licens")), "\ufdd1"]
+        ngrams = [words[start : start + n] for n in (1, 2, 3) for start in range(len(words) - n + 1)]
+        held = {number for ngram in ngrams for number in numbers(ngram) - numbers(ngram[1:]) - numbers(ngram[:-1])}
+        odds = [math.exp(bias + sum(model.coefficients[n, c] for n in held)) for c, bias in enumerate(model.intercepts)]
+        label = odds.index(max(odds))
+        templates = [weights.tolist() for weights in model.evidence.T[model.template_family == label]]
+        similarity = max(sum(weights[n] for n in held) / sum(weights) for weights in templates)
+        assert finding.family == model.families[label] and finding.probability == pytest.approx(odds[label] / sum(odds))
+        assert finding.similarity == pytest.approx(similarity, abs=1e-4)
+
+
 def test_other_licences_mere_talk_and_odd_rows_are_unknown(spark, model):
     rows = [*ODD_ROWS, *enumerate(OTHERS), *((n, prose(60, n)) for n in range(500, 600))]
     scanned = scan_licenses(documents(spark, rows, "findings", "license_id"), model).collect()
