@@ -1,10 +1,10 @@
-"""Preparing text corpora for language-model training: cleaning, deduplication, mixing, tokenising and storage.
+"""Preparing text corpora for language-model training: cleaning, deduplication, mixing, scoring, tokenising, storage.
 
 Operators take and return DataFrames with an integer ``doc_id`` and a string ``text``. Unless one says otherwise:
 
 - every input row gives one output row, so repeated rows stay repeated and an empty table stays empty;
 - ids may be null or repeated, and a null text counts as an empty one;
-- texts are processed whole, however long;
+- texts are processed whole, for which a task needs up to about 25 times the size of the longest;
 - other columns pass through, except that a result column replaces an input column of the same name.
 
 Some operators read their input more than once, so it must give the same rows each time.

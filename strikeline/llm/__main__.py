@@ -28,7 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Write one report on a corpus as a new Parquet table."""
     parser = argparse.ArgumentParser(
         prog="python -m strikeline.llm",
-        description="\n".join(f"{name:16} {report.__doc__}" for name, report in REPORTS.items()),
+        description="\n".join(f"{name:16} {report.__doc__.splitlines()[0]}" for name, report in REPORTS.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("report", choices=REPORTS)

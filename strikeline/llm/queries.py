@@ -13,6 +13,7 @@ from strikeline.llm.licenses import scan_licenses, train_license_model
 from strikeline.llm.merkle import write_manifest
 from strikeline.llm.mixing import schedule_mix, tempered_weights
 from strikeline.llm.near_duplicates import near_duplicate_classes
+from strikeline.llm.passages import MIN_PASSAGE_BYTES, without_passages
 from strikeline.llm.perplexity import score_texts
 from strikeline.llm.pieces import encode_pieces
 from strikeline.llm.pitman_yor import train_language_model
@@ -40,15 +41,19 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in strings of 400 bytes that occur twice, where, and a digest of the rest."""
+    """How much of each document lies in strings of 400 bytes that occur twice, where, and a digest of the rest.
+
+    A passage of over fifty words can be shorter than that, so ``text`` is the document with all of those cut as well.
+    """
     n_removed = F.aggregate("spans", F.lit(0), lambda n, span: n + (span["stop"] - span["start"]))
-    return find_repeats(read_documents(spark, data_dir)).select(
+    return find_repeats(read_documents(spark, data_dir), passages=MIN_PASSAGE_BYTES).select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         n_removed.cast("long").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2(kept_bytes(F.col("spans")), 256).alias("kept_sha256"),
         "spans",
+        without_passages(F.col("passages")).alias("text"),
     )
 
 

@@ -3,15 +3,17 @@
 Shards are chosen by content, so that all occurrences of a string meet in the same one and none is compared with
 another. Each window of ``min_bytes`` has an anchor that depends on its bytes alone. A window whose anchor is unique in
 the corpus cannot repeat. The others travel as passages, by a route that their anchor decides, to a shard where
-neighbours in the suffix array reveal which of them do repeat.
+neighbours in the suffix array reveal which of them do repeat. Longer windows follow the short one that they start with,
+as an overhang on its passage, so one sort serves several lengths.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from strikeline.cluster import broadcast_if_small, join_totals, shared_folder, u
 from strikeline.llm import arrays
 from strikeline.llm.disk_queue import Workspace
 from strikeline.llm.expressions import bind, merge_runs
-from strikeline.llm.induced_sort import sorted_suffixes
+from strikeline.llm.induced_sort import Suffixes, sorted_suffixes
 from strikeline.llm.minimizers import anchor_segments
 from strikeline.llm.staging import mounted_path, qualified, row_key, shuffle_partitions, stage
 from strikeline.llm.tasks import Columns, map_batches
@@ -32,14 +34,14 @@ _KEY = "struct<scope: long, content: long>"
 # copied stretch travels in one piece. A more frequent anchor has a route of its own.
 _FEW_HITS = 64
 _STRETCH_BITS = 13
-_MIN_HOT_PASSAGES = 256
+_MIN_HOT_PASSAGES = 128
 _MIN_SHARD_BYTES = 1 << 18
 _END, _SEPARATOR, _FIRST_BYTE = 0, 1, 2
 
 
 @dataclass(frozen=True)
 class RepeatSearch:
-    """What counts as a repeat, and how the work is divided. Only ``min_bytes`` affects the result.
+    """What counts as a repeat, and how the work is divided. Only ``min_bytes`` and ``keep_first`` affect the result.
 
     A task sorts about ``shard_bytes`` at most. A route with more than a task's fair share of passages, or more than
     ``max_route_passages``, is split up. Any array or queue that outgrows ``spill_bytes`` moves to ``spill_dir``, a
@@ -52,53 +54,60 @@ class RepeatSearch:
     max_route_passages: int = 20_000
     spill_bytes: int = 8 << 20
     spill_dir: str | None = None
+    keep_first: bool = False
 
     def __post_init__(self) -> None:
         if self.min_bytes < 1 or self.shard_bytes < 1:
             raise ValueError("min_bytes and shard_bytes must be positive")
 
 
-def find_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch(), column: str = "spans") -> DataFrame:
+def find_repeats(
+    docs: DataFrame, search: RepeatSearch = RepeatSearch(), column: str = "spans", **other_lengths: int
+) -> DataFrame:
     """Add ``spans``: the maximal runs of bytes covered by a string of ``min_bytes`` that also starts somewhere else.
 
     A span is a ``start`` and an exclusive ``stop`` in the UTF-8 bytes of ``text``. The other occurrence may be in the
-    same text and may overlap, but no string reaches across texts. All occurrences are marked, the first included.
+    same text and may overlap, but no string reaches across texts. All occurrences are marked, or with ``keep_first``
+    all but the earliest in the text with the least id. ``other_lengths`` name more such columns, with their own lengths.
 
     Null, empty and short texts have no spans, and long ones are searched whole. A repeated row is one more occurrence
-    of its text. Ids may be null or shared. The result column replaces its namesake.
+    of its text, except that with ``keep_first`` it shares its twin's spans. Ids may be shared, or null, which comes
+    last. Result columns replace their namesakes.
     """
-    texts = docs.select(row_key().alias("key"), _utf8().alias("data"))
-    n = search.min_bytes
-    starts = _repeated_starts(texts, search, sorted({max(n // 4, 1), n - n // 16, n}))
+    lengths = {column: search.min_bytes, **other_lengths}
+    n, *_ = windows = sorted(set(lengths.values()))
+    if n < 1:
+        raise ValueError("all lengths must be positive")
+    texts = docs.select(row_key(), utf8_text(), F.lit(0), _place(search.keep_first))
+    texts = texts.toDF("key", "data", "overhang", "place")
+    starts = _repeated_starts(texts, search, windows, sorted({max(n // 4, 1), n - n // 16, n}))
+    by_window = F.map_from_entries(F.collect_list(F.struct("window", "spans")))
     key, found = unused_name("key", docs), unused_name("found", docs)
-    spans = _merged_spans(starts, n).toDF(key, found)
+    spans = stage(_merged_spans(starts, F.col("window")).groupBy("key").agg(by_window).toDF(key, found), "repeat-spans")
     joined = docs.withColumn(key, row_key()).join(spans, key, "left")
-    return joined.withColumn(column, F.coalesce(found, F.array())).drop(key, found)
+    columns = {name: F.coalesce(F.col(found)[length], F.array()) for name, length in lengths.items()}
+    return joined.withColumns(columns).drop(key, found)
 
 
-def remove_repeats(
-    docs: DataFrame, search: RepeatSearch = RepeatSearch(), only_if: Callable[[Column], Column] | None = None
-) -> DataFrame:
+def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
     """The same rows and columns with the spans of ``find_repeats`` cut from ``text``, which may leave it empty.
 
-    A character that a span covers in part goes altogether, so the text stays valid UTF-8. Null stays null.
-    With ``only_if``, a span is cut only if that holds for its bytes.
+    A character that a span covers in part goes altogether, so the text stays valid UTF-8. Null stays null. For prose,
+    ``passages.cut_passages`` also keeps words whole and apart.
     """
     spans = unused_name("spans", docs)
-    remainder = kept_bytes(F.col(spans), whole_characters=True).cast("string")
+    remainder = F.array_join(kept_pieces(F.col(spans), whole_characters=True), "")
     text = F.when(F.size(spans) > 0, remainder).otherwise(F.col("text"))
+    return find_repeats(docs, search, spans).withColumn("text", text).drop(spans)
 
-    def chosen(data: Column) -> Column:
-        return F.filter(spans, lambda span: only_if(F.substring(data, span["start"] + 1, span["stop"] - span["start"])))
 
-    found = find_repeats(docs, search, spans)
-    if only_if:
-        found = found.withColumn(spans, bind(_utf8(), chosen))
-    return found.withColumn("text", text).drop(spans)
+def kept_bytes(spans: Column) -> Column:
+    """The bytes of ``text`` outside its spans, joined up."""
+    return F.array_join(kept_pieces(spans), "").cast("binary")
 
 
-def kept_bytes(spans: Column, whole_characters: bool = False) -> Column:
-    """The bytes of ``text`` outside its spans, joined up."""
+def kept_pieces(spans: Column, whole_characters: bool = False) -> Column:
+    """The pieces of ``text`` before, between and after its spans, if wanted without characters that are cut through."""
 
     def cut(data: Column) -> Column:
         def character_border(offset: Column, direction: int) -> Column:
@@ -113,76 +122,116 @@ def kept_bytes(spans: Column, whole_characters: bool = False) -> Column:
             return F.substring(data, start + 1, F.greatest(stop - start, F.lit(0))).cast("string")
 
         starts, stops = F.concat(F.array(F.lit(0)), spans["stop"]), F.concat(spans["start"], F.array(F.length(data)))
-        return F.array_join(F.zip_with(starts, stops, gap), "").cast("binary")
+        return F.zip_with(starts, stops, gap)
 
-    return bind(_utf8(), cut)
+    return bind(utf8_text(), cut)
 
 
-def _utf8() -> Column:
+def utf8_text() -> Column:
+    """The bytes of ``text``; none for null."""
     return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
 
 
-def _repeated_starts(texts: DataFrame, search: RepeatSearch, anchor_lengths: Sequence[int]) -> DataFrame:
-    """For rows of ``key`` and ``data``, the runs ``first`` to ``last`` of offsets at which a repeated window starts.
+def _place(matters: bool) -> Column:
+    """What orders a text's start among all occurrences. It is the same for all texts unless their order matters."""
+    text = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("tie"))
+    return F.struct(*([text.alias("text")] if matters else []), F.lit(0).alias("offset"))
+
+
+def _repeated_starts(
+    texts: DataFrame, search: RepeatSearch, windows: Sequence[int], anchor_lengths: Sequence[int]
+) -> DataFrame:
+    """Per ``key`` and ``window``, the runs ``first`` to ``last`` of offsets in ``data`` at which a repeat starts.
+
+    The last ``overhang`` bytes only complete the longer windows, and ``place`` orders occurrences.
 
     Copies of a passage collapse into one. If a route would still overload its shard, its passages are searched again as
-    texts of their own, under the next longer anchors. The longest is the window itself; a route then holds only pieces
-    of one short text, of which there are few however often they occur.
+    texts of their own, under the next longer anchors.
     """
     spark, (anchor_length, *longer) = texts.sparkSession, anchor_lengths
-    occurrences = stage(_passages(texts, search.min_bytes, anchor_length), "passages")
+    occurrences = stage(_passages(texts, windows, anchor_length), "passages")
     routes = occurrences.select("passage", "n_bytes").distinct().groupBy(F.col("passage.scope").alias("route"))
     routes = stage(routes.agg(F.count("*").alias("n_passages"), F.sum("n_bytes").alias("n_bytes")), "routes")
     totals = routes.agg(F.sum("n_bytes"), F.sum("n_passages"), F.max("n_passages")).first()
     n_bytes, n_passages, busiest = (total or 0 for total in totals)
     hot_above = min(max(_MIN_HOT_PASSAGES, n_passages // shuffle_partitions(spark)), search.max_route_passages)
 
-    passages = occurrences.groupBy(F.col("passage").alias("key"), "data").agg((F.count("*") > 1).alias("copied"))
+    earliest, copied = (F.min("place"), F.lit(False)) if search.keep_first else (_place(False), F.count("*") > 1)
+    passages = occurrences.groupBy(F.col("passage").alias("key"), "data", "overhang")
+    passages = passages.agg(earliest.alias("place"), copied.alias("copied"))
     if longer and busiest > hot_above:
         hot_routes = broadcast_if_small(routes.where(F.col("n_passages") > hot_above), n_passages // hot_above)
         on_hot_route = F.col("key.scope") == F.col("route")
         hot, cold = (passages.join(hot_routes, on_hot_route, how) for how in ("left_semi", "left_anti"))
         # Two copies of a passage say as much as any number.
-        copies = F.explode(F.array_repeat("data", 1 + F.col("copied").cast("int")))
-        deeper = _repeated_starts(stage(hot.select("key", copies.alias("data")), "hot-passages"), search, longer)
-        runs = _merged_spans(deeper, 1).select("key", F.inline("spans")).select("key", "start", F.col("stop") - 1)
-        found = _search_shards(cold, n_bytes, search).union(runs)
+        hot = hot.withColumn("data", F.explode(F.array_repeat("data", 1 + F.col("copied").cast("int"))))
+        deeper = _search_again(stage(hot, "hot-passages"), search, windows, longer)
+        runs = stage(_merged_spans(deeper, F.lit(1)), "repeat-spans").select("key", "window", F.inline("spans"))
+        found = _search_shards(cold, n_bytes, search, windows).union(runs.withColumn("stop", F.col("stop") - 1))
     else:
-        found = _search_shards(passages, n_bytes, search)
+        found = _search_shards(passages, n_bytes, search, windows)
 
     located = occurrences.select("key", "passage", "offset").join(found.withColumnRenamed("key", "passage"), "passage")
-    return located.select("key", *((F.col("offset") + F.col(end)).alias(end) for end in ("first", "last")))
+    located = located.select("key", "window", *((F.col("offset") + F.col(end)).alias(end) for end in ("first", "last")))
+    if not search.keep_first:
+        return located
+    originals = occurrences.groupBy("passage").agg(earliest.alias("original"))
+    later = join_totals(occurrences.drop("data"), originals, ["passage"]).where(F.col("place") > F.col("original"))
+    later = later.withColumn("window", F.explode(F.lit(windows))).where("n_bytes >= window")
+    return located.union(later.selectExpr("key", "window", "offset", "offset + n_bytes - window"))
+
+
+def _search_again(hot: DataFrame, search: RepeatSearch, windows: Sequence[int], anchor_lengths: list[int]) -> DataFrame:
+    """The last resort is to search each window apart, as its own anchor.
+
+    A route then holds only pieces of one short text, of which there are few however often they occur.
+    """
+    if len(anchor_lengths) > 1:
+        return _repeated_starts(hot, search, windows, anchor_lengths)
 
+    def of_one(window: int) -> DataFrame:
+        data = F.substring("data", 1, F.length("data") - F.col("overhang") + (window - windows[0]))
+        return _repeated_starts(hot.withColumns({"data": data, "overhang": F.lit(0)}), search, [window], [window])
 
-def _search_shards(passages: DataFrame, n_bytes: int, search: RepeatSearch) -> DataFrame:
+    return reduce(DataFrame.union, map(of_one, windows))
+
+
+def _search_shards(passages: DataFrame, n_bytes: int, search: RepeatSearch, windows: Sequence[int]) -> DataFrame:
     """Deal passages into shards by their route, and sort the suffixes of each shard in a task."""
     spark = passages.sparkSession
     busy = min(shuffle_partitions(spark), math.ceil(n_bytes / _MIN_SHARD_BYTES))
     shards = passages.repartition(max(busy, math.ceil(n_bytes / search.shard_bytes), 1), "key.scope")
+    shards = (shards.sortWithinPartitions("place") if search.keep_first else shards).drop("place")
     workspace = Workspace(search.spill_dir or mounted_path(qualified(spark, shared_folder(spark))), search.spill_bytes)
-    sort_shard = partial(_search_shard, window=search.min_bytes, workspace=workspace)
-    return map_batches(shards, sort_shard, f"key {_KEY}, first int, last int")
+    sort_shard = partial(_search_shard, windows=windows, keep_first=search.keep_first, workspace=workspace)
+    return map_batches(shards, sort_shard, f"key {_KEY}, window int, first int, last int")
+
 
+def _merged_spans(starts: DataFrame, length: Column) -> DataFrame:
+    """Per ``key`` and ``window``, the maximal ``spans`` that are covered if each start covers ``length`` bytes."""
+
+    def merged(spans: Column) -> Column:
+        # A run may lie within another. Sorting starts and stops apart covers the same bytes with none that do.
+        paired = F.arrays_zip(*(F.sort_array(spans[end]).alias(end) for end in ("start", "stop")))
+        return merge_runs(
+            paired,
+            lambda before, after: after["start"] <= before["stop"],
+            lambda first, last: first.withField("stop", last["stop"]),
+        )
 
-def _merged_spans(starts: DataFrame, length: int) -> DataFrame:
-    """Per ``key``, the maximal ``spans`` that are covered if each offset of its runs covers ``length`` bytes."""
     covered = F.struct(F.col("first").alias("start"), (F.col("last") + length).alias("stop"))
-    merged = merge_runs(
-        F.sort_array(F.collect_set(covered)),
-        lambda before, after: after["start"] <= before["stop"],
-        lambda first, last: first.withField("stop", last["stop"]),
-    )
-    return stage(starts.groupBy("key").agg(merged.alias("spans")), "repeat-spans")
+    gathered = starts.groupBy("key", "window").agg(F.collect_set(covered).alias("spans"))
+    return gathered.withColumn("spans", merged(F.col("spans")))
 
 
-def _passages(texts: DataFrame, window: int, k: int) -> DataFrame:
+def _passages(texts: DataFrame, windows: Sequence[int], k: int) -> DataFrame:
     """The bytes of all windows whose anchor is not unique, joined up where neighbours take the same route.
 
     The ``passage`` key holds the route as its scope, and is the same for copies.
     """
-    cut = map_batches(
-        texts, partial(_cut, window=window, k=k), f"key {_KEY}, anchor long, first int, last int, hits int"
-    )
+    window, most_overhang, n_own = windows[0], windows[-1] - windows[0], F.length("data") - F.col("overhang")
+    own = texts.select("key", F.substring("data", 1, n_own).alias("data"))
+    cut = map_batches(own, partial(_cut, window=window, k=k), f"key {_KEY}, anchor long, first int, last int, hits int")
     segments = stage(cut, "segments")
     anchors = segments.groupBy("anchor").agg(
         F.sum("hits").alias("n_hits"), F.min(F.xxhash64("key", F.shiftright("first", _STRETCH_BITS))).alias("stretch")
@@ -194,16 +243,29 @@ def _passages(texts: DataFrame, window: int, k: int) -> DataFrame:
     def continues(before: Column, after: Column) -> Column:
         return ~after["alone"] & (after["route"] == before["route"]) & (after["first"] == before["last"] + 1)
 
-    def extract(piece: Column) -> Column:
-        data = F.substring("data", piece["first"] + 1, piece["last"] - piece["first"] + window)
-        return F.struct(piece["first"].alias("offset"), piece["route"].alias("route"), data.alias("data"))
+    def overhang_of(piece: Column, index: Column) -> Column:
+        """A longer window can repeat only if all short ones within it can, so it ends where the pieces break off."""
+        reach = F.aggregate(
+            F.slice("pieces", index + 2, most_overhang),
+            piece["last"],
+            lambda reach, later: F.when(later["first"] == reach + 1, later["last"]).otherwise(reach),
+            lambda reach: F.when(reach + window == n_own, reach + F.col("overhang")).otherwise(reach),
+        )
+        return F.least(reach - piece["last"], F.lit(most_overhang))
+
+    def extract(piece: Column, overhang: Column) -> Column:
+        data = F.substring("data", piece["first"] + 1, piece["last"] - piece["first"] + window + overhang)
+        fields = {"offset": piece["first"], "route": piece["route"], "data": data, "overhang": overhang}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     in_order = F.sort_array(F.collect_set(F.struct("first", "last", route.alias("route"), alone.alias("alone"))))
     pieces = merge_runs(in_order, continues, lambda first, last: first.withField("last", last["last"]))
     wanted = candidates.groupBy("key").agg(pieces.alias("pieces"))
-    extracted = join_totals(texts, wanted, ["key"]).select("key", F.inline(F.transform("pieces", extract)))
-    passage, n_bytes = row_key("route", "data").alias("passage"), F.length("data").alias("n_bytes")
-    return extracted.select("key", "offset", passage, n_bytes, "data")
+    extracted = F.inline(F.zip_with("pieces", F.transform("pieces", overhang_of), extract))
+    extracted = join_totals(texts, wanted, ["key"]).select("key", "place", extracted)
+    passage = F.struct(F.xxhash64("route").alias("scope"), F.xxhash64("data", "overhang").alias("content"))
+    place = F.col("place").withField("offset", F.col("place.offset") + F.col("offset"))
+    return extracted.withColumns({"place": place, "passage": passage, "n_bytes": F.length("data")}).drop("route")
 
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int, k: int) -> Iterator[Columns]:
@@ -214,34 +276,59 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int, k: int) -> Iterator[Col
             yield {**segments, "key": batch["key"].take(segments["text"])}
 
 
-def _search_shard(batches: Iterator[pa.RecordBatch], window: int, workspace: Workspace) -> Iterator[Columns]:
-    """Sort the suffixes of a task's passages, and report the runs of starts that share a window with a neighbour."""
+class _Repeats:
+    """Marks the starts of equal windows, whose suffixes follow one another in the suffix array as it streams by."""
+
+    def __init__(self, window: int, keep_first: bool, is_start: np.ndarray, workspace: Workspace) -> None:
+        self.window, self.marks = window, workspace.zeros(len(is_start), np.bool_)
+        self._keep_first, self._is_start = keep_first, is_start
+        # The earliest start so far of the run that the last batch ended in.
+        self._open = np.zeros(0, np.int32)
+
+    def add(self, suffixes: Suffixes) -> None:
+        runs, counted = np.cumsum(suffixes.common < self.window), self._is_start[suffixes.position]
+        start, run = np.append(self._open, suffixes.position[counted]), np.append(0 * self._open, runs[counted])
+        if len(start):
+            opens = np.flatnonzero(arrays.run_starts(run))
+            sizes, earliest = np.diff(opens, append=len(run)), np.minimum.reduceat(start, opens)
+            self.marks[start[start != earliest.repeat(sizes) if self._keep_first else (sizes > 1).repeat(sizes)]] = True
+            self._open = earliest[run[opens] == runs[-1]]
+
+
+def _search_shard(
+    batches: Iterator[pa.RecordBatch], windows: Sequence[int], keep_first: bool, workspace: Workspace
+) -> Iterator[Columns]:
+    """Sort the suffixes of a task's passages, and report the runs of starts that share a window with another."""
     passages = []
 
     def symbols() -> Iterator[np.ndarray]:
         for batch in batches:
             data, offsets = arrays.flat_bytes(batch["data"])
             # Taking copies the narrow columns, so that they don't hold the batch's bytes in memory.
-            narrow = batch.select(["key", "copied"]).take(np.arange(len(batch)))
+            narrow = batch.select(["key", "copied", "overhang"]).take(np.arange(len(batch)))
             passages.append((narrow, offsets + np.arange(len(offsets))))
             yield np.insert(data.astype(np.uint16) + _FIRST_BYTE, offsets[1:], _SEPARATOR)
         yield np.array([_END], np.uint16)
 
+    def starts(narrow: pa.RecordBatch, offsets: np.ndarray, window: int) -> np.ndarray:
+        sizes = np.diff(offsets)
+        n_others = np.minimum(np.maximum(narrow["overhang"].to_numpy() + windows[0], window), sizes)
+        return np.tile([True, False], len(sizes)).repeat(np.column_stack([sizes - n_others, n_others]).ravel())
+
     text = workspace.gather(symbols())
     if len(text) == 1:
         return
-    repeated = workspace.zeros(len(text), np.bool_)
-    for suffixes in sorted_suffixes(text, _FIRST_BYTE + 256, window, workspace):
-        shared = np.flatnonzero(suffixes.common >= window)
-        repeated[suffixes.position[shared]] = repeated[suffixes.neighbour[shared]] = True
-
-    for narrow, offsets in passages:
-        copied = np.repeat(narrow["copied"].to_numpy(zero_copy_only=False), np.diff(offsets))
-        marked, repeated = repeated[: offsets[-1]] | copied, repeated[offsets[-1] :]
-        for stop in offsets[1:].tolist():
-            marked[stop - window : stop] = False
-        first, stop = np.flatnonzero(np.diff(marked, prepend=False)).reshape(-1, 2).T
-        passage = offsets.searchsorted(first, "right") - 1
-        yield {
-            "key": narrow["key"].take(passage), "first": first - offsets[passage], "last": stop - 1 - offsets[passage]
-        }
+    is_start = workspace.gather(chain((starts(*some, windows[0]) for some in passages), [np.zeros(1, np.bool_)]))
+    by_window = [_Repeats(window, keep_first, is_start, workspace) for window in windows]
+    for suffixes in sorted_suffixes(text, _FIRST_BYTE + 256, windows[-1], workspace):
+        for repeats in by_window:
+            repeats.add(suffixes)
+
+    for window, marks in ((repeats.window, repeats.marks) for repeats in by_window):
+        for narrow, offsets in passages:
+            copied = np.repeat(narrow["copied"].to_numpy(zero_copy_only=False), np.diff(offsets))
+            marked, marks = (marks[: offsets[-1]] | copied) & starts(narrow, offsets, window), marks[offsets[-1] :]
+            first, stop = np.flatnonzero(np.diff(marked, prepend=False)).reshape(-1, 2).T
+            passage = offsets.searchsorted(first, "right") - 1
+            first, last = first - offsets[passage], stop - 1 - offsets[passage]
+            yield {"key": narrow["key"].take(passage), "window": np.full(len(first), window), "first": first, "last": last}

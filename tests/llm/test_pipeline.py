@@ -46,7 +46,7 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest_alone(spark):
     expected = {n: text for n, text in expected.items() if n < 80}
     assert texts("near_dedup") == expected
     assert [sum(row.source is None for row in after[name]) for name in ("quality_rules", "near_dedup")] == [5, 4]
-    assert texts("suffix_array_dedup") == {n: text.replace(f"\n{passage}\n", "") for n, text in expected.items()}
+    assert texts("suffix_array_dedup") == expected | {4: expected[4].replace(f"\n{passage}", "")}
     assert texts("source_mixing").items() < texts("suffix_array_dedup").items()
     shares = Counter(row.source for row in after["source_mixing"])
     assert shares["small"] == 3 and shares["large"] < 60
@@ -58,30 +58,30 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest_alone(spark):
 
 
 def test_a_repeat_of_over_fifty_short_words_is_cut_and_a_notice_of_that_length_stays(spark):
-    # Made-up words. The letters around the passage share a byte, so its span covers them in part and they go too.
+    # Made-up words. The first and last of the passage run on into other letters, so they stay.
     passage, notice = (" ".join(f"{letter}{n:02}" for n in range(count)) for letter, count in (("p", 51), ("n", 50)))
     notice += " " * 4
     assert len(passage) == len(notice) == 203
     texts = {1: f"één é{passage}éup", 2: f"two ĩ{passage}èdown", 3: f"a{notice}", 4: f"b{notice}"}
     cut = corpus_pipeline.cut_repeats(spark, documents(spark, texts.items()), "unused")
-    assert dict(cut.select("doc_id", "text").collect()) == texts | {1: "één up", 2: "two down"}
+    assert dict(cut.select("doc_id", "text").collect()) == texts | {2: "two ĩp00\np50èdown"}
 
 
 def test_each_stage_takes_odd_rows_that_no_earlier_stage_has_sifted(spark):
-    docs = documents(spark, ODD_ROWS, "row", "_key", "stream").withColumn("n_chars", F.lit(None).cast("long"))
+    docs = documents(spark, ODD_ROWS, "row", "_key", "_kept", "stream").withColumn("n_chars", F.lit(None).cast("long"))
     docs = stage(docs, "odd")
     with ThreadPoolExecutor(5) as pool:
         results = pool.map(lambda named: named[1](spark, docs, "unused").collect(), corpus_pipeline.STAGES)
         cleaned, distinct, cut, mixed, encoded = results
 
     def ids(rows: list) -> Counter:
-        assert all(row["row"] == row["_key"] == row["stream"] == row["odd.name"] == "theirs" for row in rows)
+        assert all(row["row"] == row["_key"] == row["_kept"] == row["stream"] == row["odd.name"] == "theirs" for row in rows)
         return Counter(row.doc_id for row in rows)
 
     longest, one_word = 2**63 - 1, -(2**63)
     assert ids(cleaned) == {None: 1, -4: 3, longest: 1}
     assert ids(distinct) == {None: 1, -3: 1, -4: 2, -5: 1, longest: 1, one_word: 1}
-    assert ids(cut) == {None: 1, -4: 1, -5: 1, longest: 1}
+    assert ids(cut) == {None: 1, -4: 3, -5: 1, longest: 1, one_word: 1}
     assert ids(mixed) == ids(encoded) == Counter(doc_id for doc_id, _ in ODD_ROWS)
     assert all(row.round_trip for row in encoded) and sum(row.n_tokens == 0 for row in encoded) == 3
 

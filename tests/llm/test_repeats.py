@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -9,6 +10,7 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,8 +18,10 @@ from pyspark.sql import functions as F
 
 from strikeline.llm.disk_queue import DiskQueue, Workspace
 from strikeline.llm.induced_sort import sorted_suffixes
+from strikeline.llm.passages import cut_passages
+from strikeline.llm.queries import repeated_bytes
 from strikeline.llm.repeats import RepeatSearch, find_repeats, kept_bytes, remove_repeats
-from tests.llm.corpus import ODD_ROWS, documents, edited, in_any_order, prose
+from tests.llm.corpus import ODD_ROWS, as_table, documents, edited, in_any_order, prose
 
 RUNS = st.lists(
     st.tuples(st.lists(st.integers(1, 3), min_size=1, max_size=6), st.integers(1, 12)), min_size=1, max_size=8
@@ -56,13 +60,15 @@ def test_a_shard_is_sorted_in_far_less_memory_than_its_suffix_array_takes(tmp_pa
     assert repeated == 1 and peak < 8 * len(text) / 2
 
 
-def brute_force(rows: list[tuple], n: int) -> list[tuple]:
+def brute_force(rows: list[tuple], n: int, keep_first: bool = False) -> list[tuple]:
+    """To keep the first occurrences, the rows must be in order."""
     texts = [(text or "").encode() for _, text in rows]
-    counts = Counter(text[start : start + n] for text in texts for start in range(len(text) - n + 1))
+    counts = Counter(text[start : start + n] for text in texts for start in range(len(text) - n + 1) if not keep_first)
     results = []
     for (doc_id, _), text in zip(rows, texts):
         covered = bytearray(len(text))
         for start in range(len(text) - n + 1):
+            counts[text[start : start + n]] += keep_first
             if counts[text[start : start + n]] > 1:
                 covered[start : start + n] = b"\1" * n
         spans = [run.span() for run in re.finditer(b"\1+", covered)]
@@ -85,12 +91,41 @@ def test_spans_are_exact_at_the_threshold_and_on_odd_rows(spark):
     assert in_any_order(found(docs, RepeatSearch(spill_bytes=1000))) == in_any_order(brute_force(rows, 400))
 
 
-def test_a_passage_in_most_documents_is_split_up_without_changing_the_result(spark):
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_a_passage_in_most_documents_is_split_up_without_changing_the_result_at_any_length(spark, keep_first):
     passage, base = prose(12, "everywhere"), prose(40, "base")
     texts = [f"{prose(9, n)} {passage} {prose(9, -n)}" for n in range(1, 60)] + [base] * 30
     rows = list(enumerate([*texts, *(edited(base, 2, n) for n in range(40)), *("=" * n for n in range(38, 70))]))
-    hot_above_ten = RepeatSearch(min_bytes=48, max_route_passages=10)
-    assert in_any_order(found(documents(spark, rows), hot_above_ten)) == in_any_order(brute_force(rows, 48))
+    hot_above_ten = RepeatSearch(min_bytes=48, max_route_passages=10, keep_first=keep_first)
+    searched = find_repeats(documents(spark, rows[::-1]), hot_above_ten, longer=60, longest=130).orderBy("doc_id").collect()
+    for column, n in (("spans", 48), ("longer", 60), ("longest", 130)):
+        assert [row[column] for row in searched] == [spans for _, spans, _ in brute_force(rows, n, keep_first)]
+
+
+def test_the_report_counts_and_digests_what_is_left(spark, tmp_path):
+    base, passage = prose(900, "base"), " ".join(f"p{n:03}" for n in range(55))
+    rows = [(1, base), (2, edited(base, 12, 1)), (3, f"Before {passage} after."), (4, f"{passage}\nAlone."), *ODD_ROWS]
+    pq.write_table(as_table(rows), tmp_path / "documents.parquet")
+    report = repeated_bytes(spark, str(tmp_path)).collect()
+    sizes = [len((text or "").encode()) for _, text in rows]
+    assert in_any_order(row[:5] for row in report) == in_any_order(
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for size, (doc_id, spans, kept) in zip(sizes, brute_force(rows, 400))
+    )
+    assert sorted((row.n_removed, row.text) for row in report if row.doc_id in (3, 4)) == [
+        (0, "Alone."),
+        (0, "Before\nafter."),
+    ]
+
+
+def test_a_shared_passage_is_left_exactly_once_and_no_word_is_broken(spark):
+    passage, base, unspaced = prose(60, "passage"), prose(400, "base"), "".join(map(chr, range(0x4E00, 0x4E70)))
+    texts = {n: f"{prose(20, n)} {n}x{passage}y{n} {prose(20, -n)}" for n in (3, 1, 2)}
+    texts |= {4: base, 5: base.replace("dorne", "dorxe"), 6: f"一{unspaced}", 7: f"двa{unspaced}три", 8: None}
+    cut = dict(cut_passages(documents(spark, texts.items(), "_spans")).select("doc_id", "text").collect())
+    assert [n for n, text in cut.items() if " ".join(passage.split()[1:-1]) in (text or "")] == [1]
+    assert all(cut[n] == texts[n] for n in (1, 4, 6, 8)) and len(cut[5]) < len(base) / 2 and cut[7] == "двa\nтри"
+    assert all(set(cut[n].split()) < set(texts[n].split()) for n in (2, 3, 5))
 
 
 def test_removal_takes_whole_characters_and_keeps_every_column(spark):
