@@ -7,42 +7,50 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikeline.cluster import new_work_folder
 from strikeline.llm.mixing import mix_sources, tempered_weights
 from strikeline.llm.near_duplicates import drop_near_duplicates
+from strikeline.llm.passages import cut_passages
 from strikeline.llm.pieces import encode_pieces
 from strikeline.llm.quality import clean_documents
 from strikeline.llm.queries import PIECE_MODEL, read_documents, tokenizer_file
-from strikeline.llm.repeats import RepeatSearch, remove_repeats
 from strikeline.llm.staging import claim_folder, stage_once, with_position
-
-# Fifty three-letter words with their spaces, so that a repeated passage of over fifty short words is found.
-MIN_REPEAT_BYTES = 200
-# A repeat within both of these bounds is a notice rather than a passage, and stays.
-MAX_NOTICE_BYTES, MAX_NOTICE_WORDS = 249, 50
+from strikeline.operators.rows import keep_rows
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove failing lines. Documents that the quality rules reject go, among them null and empty ones."""
+    """Remove failing lines. Documents that the quality rules reject go, among them null and empty ones.
+
+    Long texts are judged whole, and repeated rows alike. ``n_chars`` is counted afresh; other columns pass through.
+    """
     return _recounted(clean_documents(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each class of exact and near copies. Repeated rows are copies too."""
+    """Keep the document with the least id of each class of exact and near copies. Repeated rows are copies too.
+
+    So are all null and empty texts. Long ones are compared whole, a null id comes last, and all columns pass through.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every occurrence of the passages that still repeat. Documents with no word left, or null, go."""
-    remaining = remove_repeats(docs, RepeatSearch(MIN_REPEAT_BYTES), only_if=_is_passage)
-    return _recounted(remaining.where(F.col("text").rlike(r"\S")))
+    """Leave each passage that still repeats only in the document with the least id, cutting it out between words.
+
+    Documents with no word left, or null, go. Long ones are searched whole, and repeated rows are cut alike. ``n_chars``
+    is counted afresh; other columns pass through.
+    """
+    return _recounted(keep_rows(cut_passages(docs), F.col("text").rlike(r"\S")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources at tempered weights, with null as one more source. A source's surplus goes."""
+    """Interleave the sources at tempered weights, with null as one more source. A source's surplus goes.
+
+    Null, empty and long texts and repeated rows count as one document each, and all columns pass through.
+    """
     return mix_sources(docs, tempered_weights(docs))
 
 
@@ -50,6 +58,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its SentencePiece ids, and say whether they decode to it. A null text has no ids.
 
     Encoding moves long texts about, so each row carries its ``position`` in the mix, by which a trainer reads them.
+    Repeated rows stay. ``position``, ``token_ids``, ``round_trip`` and ``n_tokens`` replace columns of those names.
     """
     encoded = encode_pieces(with_position(docs), tokenizer_file(PIECE_MODEL), verify=True)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
@@ -77,10 +86,5 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     return docs
 
 
-def _is_passage(repeat: Column) -> Column:
-    n_words = F.regexp_count(repeat.cast("string"), F.lit(r"(?U)\S+"))
-    return (F.length(repeat) > MAX_NOTICE_BYTES) | (n_words > MAX_NOTICE_WORDS)
-
-
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
