@@ -30,7 +30,7 @@ def stream_tick_bars(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def stream_closed_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each five-minute bar when a ten-minute watermark has passed its end, then add any late prints."""
+    """Keep five-minute bars from all prints, corrected as late ones arrive, and give those that have closed."""
     return _catch_up(ClosedBars, spark, data_dir, output_dir)
 
 
