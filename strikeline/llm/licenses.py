@@ -83,8 +83,8 @@ def train_license_model(
     """Fit the classifier on the licences' templates, as they are, with words lost, and amid ordinary text.
 
     The unknown class learns from grants of other licences, from denials, from mere talk about licences, and from a hash
-    sample of ``max_background_paragraphs`` among those of ``max_background_docs`` texts of ``docs``, which may be empty.
-    A grant of two licences is taught as one of the first.
+    sample of ``max_background_paragraphs`` among those of ``max_background_docs`` texts of ``docs``, which may be
+    empty. A grant of two licences is taught as one of the first.
 
     A twin of the classifier never sees a quarter of the wordings, in any variant. How it fares on them sets the
     temperature and the unknown class's bias. The licences' own paragraphs don't vary, and are never held out.

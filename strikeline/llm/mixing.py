@@ -5,8 +5,8 @@ Block ``j`` (from 0) of a source with weight ``w`` is released at slot ``floor(j
 after any ``t`` slots every source has had ``w * t`` blocks, give or take less than one.
 
 With weights as whole tickets out of a period, the schedule repeats exactly. Only one period is therefore worked out,
-by all tasks together, and every block finds its slot by arithmetic. Of a period that outlasts the corpus, only the start
-is needed. There may be any number of sources.
+by all tasks together, and every block finds its slot by arithmetic. Of a period that outlasts the corpus, only the
+start is needed. There may be any number of sources.
 """
 
 from __future__ import annotations
@@ -171,7 +171,7 @@ def as_tickets(weights: Sequence[float]) -> list[int]:
 def one_period(streams: DataFrame, length: int, n_slots: int) -> DataFrame:
     """The ``phase`` of each ``stream``'s every ``turn`` within ``n_slots``, given its ``tickets`` out of ``length``."""
     tickets, first, turn = F.col("tickets"), F.col("first"), F.col("turn")
-    # Turns that are released later cannot affect these slots. Of the others, at most one per stream is served after them.
+    # Turns released later cannot affect these slots. Of the others, at most one per stream is served after them.
     n_slots = min(n_slots, length)
     n_turns = div(tickets.cast("decimal(19, 0)") * n_slots + (length - 1), max(length, 1))
     runs = streams.withColumn("first", F.explode(F.sequence(F.lit(0), n_turns - 1, F.lit(_TURNS_PER_ROW))))

@@ -22,7 +22,7 @@ def cut_passages(docs: DataFrame, keep_first: bool = True) -> DataFrame:
     """The same rows and columns, with each repeated passage left only at its first occurrence, or nowhere.
 
     The first is the earliest in the document with the least id. Null and empty texts stay as they are, long ones are
-    searched whole, and a text may end up empty. Repeated rows are one occurrence if the first is kept, and else several.
+    searched whole, and a text may end up empty. Repeated rows are one occurrence if the first is kept.
     """
     spans = unused_name("spans", docs)
     found = find_repeats(docs, RepeatSearch(MIN_PASSAGE_BYTES, keep_first=keep_first), spans)

@@ -68,7 +68,7 @@ def find_repeats(
 
     A span is a ``start`` and an exclusive ``stop`` in the UTF-8 bytes of ``text``. The other occurrence may be in the
     same text and may overlap, but no string reaches across texts. All occurrences are marked, or with ``keep_first``
-    all but the earliest in the text with the least id. ``other_lengths`` name more such columns, with their own lengths.
+    all but the earliest in the text with the least id. ``other_lengths`` name more such columns and their lengths.
 
     Null, empty and short texts have no spans, and long ones are searched whole. A repeated row is one more occurrence
     of its text, except that with ``keep_first`` it shares its twin's spans. Ids may be shared, or null, which comes
@@ -331,4 +331,5 @@ def _search_shard(
             first, stop = np.flatnonzero(np.diff(marked, prepend=False)).reshape(-1, 2).T
             passage = offsets.searchsorted(first, "right") - 1
             first, last = first - offsets[passage], stop - 1 - offsets[passage]
-            yield {"key": narrow["key"].take(passage), "window": np.full(len(first), window), "first": first, "last": last}
+            found = {"key": narrow["key"].take(passage), "first": first, "last": last}
+            yield found | {"window": np.full(len(first), window)}

@@ -63,7 +63,7 @@ def updated_syncmers(text: Column, old_anchors: Column, unchanged_bytes: Column,
 
 
 def as_fingerprint(anchors: Column) -> Column:
-    """Anchors as one string of hexadecimal numbers between spaces. Of a run of equal syncmers, only the first is spelt."""
+    """Anchors as one string of hexadecimal numbers between spaces. A run of equal syncmers is spelt once."""
 
     def firsts(anchors: Column) -> Column:
         def is_new(anchor: Column, index: Column) -> Column:

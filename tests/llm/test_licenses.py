@@ -67,8 +67,8 @@ def test_probabilities_and_similarities_equal_sums_over_each_ngram_in_turn(spark
     def numbers(words: list[str]) -> set[int]:
         return set(model.space.features(pa.array([" ".join(words)]))[0].tolist())
 
-    texts = [*NOTICES, *SHORT_NOTICES]
-    for text, [finding] in scan_licenses(documents(spark, enumerate(texts)), model).select("text", "findings").collect():
+    scanned = scan_licenses(documents(spark, enumerate([*NOTICES, *SHORT_NOTICES])), model)
+    for text, [finding] in scanned.select("text", "findings").collect():
         words = ["\ufdd0", *re.findall(r"[a-z0-9\x80-\uffff]+", text.lower().replace("licenc", "licens")), "\ufdd1"]
         ngrams = [words[start : start + n] for n in (1, 2, 3) for start in range(len(words) - n + 1)]
         held = {number for ngram in ngrams for number in numbers(ngram) - numbers(ngram[1:]) - numbers(ngram[:-1])}

@@ -20,7 +20,8 @@ def sha256(*parts: str) -> str:
 
 
 def leaf_of(row: dict) -> str:
-    return sha256(*("-" if row[name] is None else f"{len(str(row[name]).encode())}:{row[name]}" for name in LEAF_FIELDS))
+    values = map(row.get, LEAF_FIELDS)
+    return sha256(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in values))
 
 
 def tree(nodes: list[str]) -> tuple[str, list[list[tuple[str, str]]]]:

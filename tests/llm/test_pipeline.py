@@ -75,7 +75,7 @@ def test_each_stage_takes_odd_rows_that_no_earlier_stage_has_sifted(spark):
         cleaned, distinct, cut, mixed, encoded = results
 
     def ids(rows: list) -> Counter:
-        assert all(row["row"] == row["_key"] == row["_kept"] == row["stream"] == row["odd.name"] == "theirs" for row in rows)
+        assert all(row[name] == "theirs" for row in rows for name in ("row", "_key", "_kept", "stream", "odd.name"))
         return Counter(row.doc_id for row in rows)
 
     longest, one_word = 2**63 - 1, -(2**63)
@@ -138,6 +138,8 @@ def test_an_empty_corpus_gives_empty_results(spark, tmp_path):
         queries.predicted_languages,
         queries.source_mix,
         queries.stored_token_ids,
+        queries.membership_proofs,
+        queries.spelling_variants,
         lambda spark, folder: with_fingerprint(queries.read_documents(spark, folder)),
         lambda spark, folder: read_warc(convert_arc_to_warc(list_archives(spark, folder), f"{folder}/warc")),
     ]

@@ -97,7 +97,8 @@ def test_a_passage_in_most_documents_is_split_up_without_changing_the_result_at_
     texts = [f"{prose(9, n)} {passage} {prose(9, -n)}" for n in range(1, 60)] + [base] * 30
     rows = list(enumerate([*texts, *(edited(base, 2, n) for n in range(40)), *("=" * n for n in range(38, 70))]))
     hot_above_ten = RepeatSearch(min_bytes=48, max_route_passages=10, keep_first=keep_first)
-    searched = find_repeats(documents(spark, rows[::-1]), hot_above_ten, longer=60, longest=130).orderBy("doc_id").collect()
+    searched = find_repeats(documents(spark, rows[::-1]), hot_above_ten, longer=60, longest=130)
+    searched = searched.orderBy("doc_id").collect()
     for column, n in (("spans", 48), ("longer", 60), ("longest", 130)):
         assert [row[column] for row in searched] == [spans for _, spans, _ in brute_force(rows, n, keep_first)]
 

@@ -67,7 +67,7 @@ def test_a_dense_vocabulary_equals_the_plain_search(spark, group_words, block_wo
 
 
 def test_words_with_a_long_common_stem_are_not_compared_pair_by_pair(spark):
-    words = spark.range(10_000).selectExpr("concat('internationalisation', lpad(string(id), 4, '0')) AS word", "1L AS n")
+    words = spark.range(10_000).selectExpr("concat('international', lpad(string(id), 4, '0')) AS word", "1L AS n")
     sizes = spelling._groups(words, 64).groupBy("width", "start", "stop", "outside").count()
     assert sizes.agg(F.max("count")).first()[0] <= 64
 
