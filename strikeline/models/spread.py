@@ -52,7 +52,7 @@ def most_task_rows(train: DataFrame, config: ModelConfig) -> float:
 def fit_across_tasks(
     train: DataFrame, keys: Sequence[str], config: ModelConfig, tuned: Sequence[str], extent: Extent
 ) -> DataFrame:
-    """The model table of ``fit_models``, for rows whose keys all exceed ``most_task_rows`` and lie within ``extent``."""
+    """The model table of ``fit_models``, for keys that all exceed ``most_task_rows`` and lie within ``extent``."""
     n_keys = min(extent.n_groups, extent.total // most_task_rows(train, config))
     n_turns = math.ceil(n_keys / _KEYS_AT_ONCE)
     turns = (train.where(F.pmod(F.xxhash64(*keys), F.lit(n_turns)) == turn) for turn in range(n_turns))
@@ -149,7 +149,8 @@ def _replayed(batches: Iterator[pa.RecordBatch], progress: Mapping[int, _Progres
     """The model, bins, targets and present log-odds of each block whose model is in ``progress``."""
     for block in (block for batch in batches for block in batch.to_pylist() if block["model"] in progress):
         own, target = progress[block["model"]], np.frombuffer(block["target"], np.uint8)
-        bins, log_odds = np.frombuffer(block["bins"], np.uint8).reshape(-1, len(target)), np.frombuffer(block["log_odds"])
+        bins = np.frombuffer(block["bins"], np.uint8).reshape(-1, len(target))
+        log_odds = np.frombuffer(block["log_odds"])
         for splits, leaf_values in own.recent:
             log_odds = log_odds + leaf_values[trees.descend(bins, splits, own.n_slots)]
         yield block["model"], bins, target, log_odds

@@ -109,7 +109,7 @@ class Boosting:
         self._n_grown, self.finished = 0, False
 
     def add_tree(self, splits: np.ndarray, leaf_sums: np.ndarray, leaf_rows: np.ndarray) -> np.ndarray:
-        """Give each leaf a Newton step, and return those. If the first tree has no split none will, so it ends the fit."""
+        """Give each leaf a Newton step, and return those. A first tree without a split ends the fit."""
         tree, is_stuck = self._n_grown, not (self._n_grown or splits.any())
         if not is_stuck:
             self.splits[tree], self._leaf_rows[tree] = splits, leaf_rows

@@ -17,7 +17,7 @@ _LANE_POSITIONS = 20
 def value_at_risk(
     positions: DataFrame, moves: DataFrame, config: TradeConfig = TradeConfig(), tail_percent: int = 1
 ) -> DataFrame:
-    """Historical simulation per desk, from one position per desk and symbol and each symbol's ``forward_return`` by ``ts``.
+    """Each desk's tail losses, from one position per desk and symbol and the symbols' ``forward_return`` by ``ts``.
 
     A desk's scenarios are the times at which any of its symbols has a move; the others then stand still. Of the worst
     ``tail_percent`` of them, rounded up, ``value_at_risk`` is the mildest loss and ``expected_shortfall`` the mean.

@@ -51,8 +51,8 @@ def parse_documents(bodies: DataFrame) -> DataFrame:
     """Replace ``body`` by ``meta``, ``signals`` and ``complete``, which says if it is exactly one JSON object.
 
     Spark's parser returns what it got through before a cut and ignores text after the object. So each body is parsed
-    as the first of a list of two. The second, a seal, is reached only if neither happened, and as it is a secret of this
-    process no body can forge it. The parser also steps over a missing bracket, which counting the list does not.
+    as the first of a list of two. The second, a seal, is reached only if neither happened, and as it is a secret of
+    this process no body can forge it. The parser also steps over a missing bracket, which counting the list does not.
     """
     sealed = bodies.withColumn("body", F.concat(F.lit("["), "body", F.lit(f',{{"seal":"{_SEAL}"}}]')))
     values = F.when(F.json_array_length("body") == 2, F.from_json("body", _SEALED, _STRICT_JSON))

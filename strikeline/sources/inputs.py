@@ -70,8 +70,10 @@ class StoredBars(PartitionedTable):
     def scan(self, partitions: Collection[str] | None = None) -> DataFrame:
         """A history without partitions is read whole, and has no ``session``."""
         reader = self.spark.read.schema(self.schema).format(self._format).options(**self._options)
+        if self._versions:
+            return self._versions.scan(partitions).select(*BAR_COLUMNS, "session")
         if self._is_versioned:
-            return self._versions.scan(partitions).select(*BAR_COLUMNS, "session") if self._versions else reader.load([])
+            return reader.load([])
         if partitions is None or not (stored := self.partitions()):
             return reader.load(self.path)
         folders = [f"{self.path}/session={session}" for session in stored if session in partitions]

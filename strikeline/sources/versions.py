@@ -1,8 +1,8 @@
 """Tables whose rows change by key, kept as Parquet that is only ever added to.
 
-Each write is one Spark job into a new folder, ``revision=<n>/kind=changes`` or ``kind=whole-<attempt>``, and counts once
-Spark has marked it successful. A read lays the later changes over the last whole copy. No file is rewritten, renamed or
-deleted, so a stopped write leaves no trace in the rows, and a DataFrame keeps showing the table as it was when read.
+Each write is one Spark job into a new folder, ``revision=<n>/kind=changes`` or ``kind=whole-<attempt>``, and counts
+once Spark has marked it successful. A read lays the later changes over the last whole copy. No file is rewritten,
+renamed or deleted, so a stopped write leaves no trace in the rows, and a DataFrame shows the table as it was when read.
 """
 
 from __future__ import annotations
@@ -89,7 +89,7 @@ class VersionedTable(PartitionedTable):
         return self._load(self._writes(), None)
 
     def matching(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The stored rows that equal any of ``rows`` in some columns that the key decides, from just their partitions."""
+        """The stored rows that equal any of ``rows`` in some columns that the key decides, from their partitions."""
         touched = self.rows_per_partition(rows)
         wanted = broadcast_if_small(rows.select(*columns).distinct(), sum(touched.values()))
         found = self._current(list(self._writes()), touched, lambda part: part.join(wanted, list(columns), "left_semi"))
@@ -98,7 +98,7 @@ class VersionedTable(PartitionedTable):
     def onwards(self, starts: DataFrame) -> DataFrame:
         """At least the rows of each ``symbol`` of ``starts`` from its ``ts`` on.
 
-        Files are sorted by key, so in partitions that only a few symbols need, a filter on those skips nearly all pages.
+        Files are sorted by key, so in partitions that only a few symbols need, a filter on those skips most pages.
         """
         first_partition = self.partitioning.value().cast("string").alias("first")
         earliest = starts.orderBy("ts").limit(_STRAGGLERS).groupBy(first_partition).agg(F.collect_list("symbol"))

@@ -42,10 +42,8 @@ def test_contributions_are_the_shapley_values(max_depth):
     sets = [frozenset(known) for size in range(n + 1) for known in combinations(range(n), size)]
     for row, own in zip(rows, contributions):
         value = {known: expected_sum(model, features, row, known) for known in sets}
-        expected = [
-            sum((value[known | {f}] - value[known]) / n / math.comb(n - 1, len(known)) for known in sets if f not in known)
-            for f in range(n)
-        ]
+        gains = [{known: value[known | {f}] - value[known] for known in sets if f not in known} for f in range(n)]
+        expected = [sum(gain / n / math.comb(n - 1, len(known)) for known, gain in one.items()) for one in gains]
         np.testing.assert_allclose([baseline, *own], [value[frozenset()], *expected], atol=1e-13)
     assert not contributions[:, -1].any()
 

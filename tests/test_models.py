@@ -206,7 +206,8 @@ def test_explanations_add_up_to_the_scores(rows, models, scored, nodes):
     explained = frame(explain(part(rows, TEST), models), "symbol", "ts")
     prob_up, contributions = explained["prob_up"], np.stack(explained["contributions"])
     np.testing.assert_array_equal(prob_up, scored[scored["split"] == TEST]["prob_up"])
-    np.testing.assert_allclose(explained["baseline"] + contributions.sum(axis=1), np.log(prob_up / (1 - prob_up)), 0, 1e-12)
+    log_odds = np.log(prob_up / (1 - prob_up))
+    np.testing.assert_allclose(explained["baseline"] + contributions.sum(axis=1), log_odds, rtol=0, atol=1e-12)
     assert (explained.groupby("symbol")["baseline"].nunique() == 1).all()
     tops = [MODEL_FEATURES[np.abs(own).argmax()] if own.any() else None for own in contributions]
     assert list(explained["top_feature"]) == tops

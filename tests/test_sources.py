@@ -96,7 +96,8 @@ def test_a_file_that_only_spark_can_open_is_scanned_for_its_header(spark, tmp_pa
 def test_a_lookback_opens_only_its_own_sessions(spark, tmp_path, capsys, set_conf, versioned):
     """All other files are spoilt on purpose, so opening one would fail."""
     series, path = bars_of("A", trending_closes(46 * 75, 1)), str(tmp_path / "bars.parquet")
-    stored = VersionedTable(spark, path, TABLES["bars"], BAR_KEY) if versioned else StoredTable(spark, path, TABLES["bars"])
+    schema = TABLES["bars"]
+    stored = VersionedTable(spark, path, schema, BAR_KEY) if versioned else StoredTable(spark, path, schema)
     stored.replace(table(spark, "bars", series[:-100]))
     stored.append(table(spark, "bars", series[-100:-10]))
     add_file(tmp_path, "vol_index", arrow_table("vol_index", [(1, series[-150][1], 14.0)]))

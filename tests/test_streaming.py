@@ -134,7 +134,8 @@ def test_watermarked_bars_are_emitted_once_they_are_closed(spark, tiny_dir, tmp_
 
 @pytest.mark.parametrize("memory_minutes", [10 * 24 * 60, 10], ids=["from the state store", "from the log"])
 def test_a_stream_that_never_stops_corrects_its_bars_for_late_prints(spark, tiny_dir, tmp_path, caplog, memory_minutes):
-    job, parts = ClosedBars(spark, str(tmp_path / "output"), memory_minutes=memory_minutes), deliveries(tiny_dir, "ticks")
+    job = ClosedBars(spark, str(tmp_path / "output"), memory_minutes=memory_minutes)
+    parts = deliveries(tiny_dir, "ticks")
     (tmp_path / "ticks.parquet").mkdir()
     running = job.start(job.source(str(tmp_path)), every="0 seconds")
     try:

@@ -37,8 +37,8 @@ def test_a_second_split_weighs_each_row_by_its_own_hessian():
 
     Each row on the left then has the gradient 0.119 and the Hessian 0.105, so splitting there again gains
     4.78 ** 2 / 4.22 = 5.41. The other feature sets apart 40 rows with gradient -4 and Hessian 10, and gains
-    4 ** 2 / 10.01 + 8.78 ** 2 / 14.22 = 7.02 if 24 of them rose, but 2 ** 2 / 10.01 + 6.78 ** 2 / 14.22 = 3.63 if 22 did.
-    With a Hessian of 0.25 for every row it would win even then, by 2.70 to 2.28.
+    4 ** 2 / 10.01 + 8.78 ** 2 / 14.22 = 7.02 if 24 of them rose, but 2 ** 2 / 10.01 + 6.78 ** 2 / 14.22 = 3.63
+    if 22 did. With a Hessian of 0.25 for every row it would win even then, by 2.70 to 2.28.
     """
     features = np.repeat([[0.0, 0.0], [1.0, 0.0], [1.0, 1.0]], 40, axis=0)
     config = ModelConfig(n_trees=2, max_depth=1, learning_rate=1.0, l2=0.01)

@@ -84,7 +84,7 @@ def test_a_stopped_write_leaves_no_trace(spark, stored, monkeypatch, step):
     stored.upsert(rows(spark, ("A", 0, 6)))
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         stop_in_write(patched)
-        stored.compact(lambda own: own.limit(1)) if step == "compact" else getattr(stored, step)(rows(spark, ("A", 1, 7)))
+        getattr(stored, step)((lambda current: current.limit(1)) if step == "compact" else rows(spark, ("A", 1, 7)))
     assert content(stored) == [("A", 0, 6), ("A", 1, 5), ("B", 0, 5)]
     stored.compact()
     stored.upsert(rows(spark, ("C", 1, 1)))
@@ -96,7 +96,7 @@ def test_a_change_that_arrives_during_a_compaction_counts(spark, stored):
     assert content(stored) == [("A", 0, 5), ("A", 1, 5), ("B", 0, 6)]
 
 
-def test_unchanged_sessions_need_no_shuffle_and_old_ones_are_read_for_stragglers_only(spark, stored, capsys, monkeypatch):
+def test_unchanged_sessions_need_no_shuffle_and_old_ones_serve_only_stragglers(spark, stored, capsys, monkeypatch):
     stored.upsert(rows(spark, ("B", 1, 6), ("C", 1, 6), ("C", 2, 6)))
     stored.read(["2025-11-03"]).explain()
     assert "Exchange" not in capsys.readouterr().out
@@ -123,7 +123,8 @@ def deliver(spark, folder: Path, *downloads: tuple[int, int, float]) -> BarHisto
 
 def closes(history: BarHistory) -> tuple[list[float], ...]:
     """The live and the archived closes, in time order."""
-    return tuple([row.close for row in part.read().orderBy("ts").collect()] for part in (history.table, history.archive))
+    tables = history.table.read(), history.archive.read()
+    return tuple([row.close for row in bars.orderBy("ts").collect()] for bars in tables)
 
 
 DOWNLOADS = [(0, 5, 1.0), (1, 6, 2.0), (2, 7, 3.0), (2, 8, 3.5), (3, 9, 4.0)]
