@@ -1,7 +1,7 @@
 """Shuffling hashed keys by the thousand: a row holds all that one sender has for one range of keys.
 
 A row per n-gram would spend several times the n-gram's bytes on the row itself. Packed this way a key costs eight
-bytes, and sending or receiving any number of parcels takes a few array operations.
+bytes. Any number of small parcels are sent or received by a few array operations, and large ones are also compressed.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from strikeline.llm.tasks import Columns, arrow_schema, as_batch, release_memory
 
 PARCEL = "kind string, shard long, sender long, number long, data binary"
 KEY_BITS = 63
+_WORTH_COMPRESSING = 1 << 15
 _GAPS = ".gaps"
 
 
@@ -35,19 +36,23 @@ def parcels(kind: str, sender: int, shards: np.ndarray, records: np.ndarray) ->
     starts = np.flatnonzero(run_starts(shards))
     offsets = np.append(starts, len(records)) * records.itemsize
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(records).view(np.uint8))]
+    data = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
+    if records.nbytes > _WORTH_COMPRESSING * len(starts):
+        packed = (min(plain, pa.compress(plain, "zstd", asbytes=True), key=len) for plain in map(bytes, data))
+        data = pa.array(packed, pa.large_binary())
     return {
         "kind": pa.repeat(kind, len(starts)),
         "shard": shards[starts],
         "sender": np.full(len(starts), sender),
         "number": np.diff(offsets) // records.itemsize,
-        "data": pa.Array.from_buffers(pa.large_binary(), len(starts), buffers),
+        "data": data,
     }
 
 
 def bundle(kind: str, shard: int, number: int = 0, **arrays: np.ndarray) -> Columns:
     """One compressed parcel of arrays of non-negative integers, with a ``number`` that Spark can add up.
 
-    Ascending arrays are stored as gaps, and all of them byte plane by byte plane, which compresses several times better.
+    Ascending arrays are stored as gaps, and all of them byte plane by byte plane, which compresses far better.
     """
     planes = {}
     for name, values in arrays.items():
@@ -70,8 +75,12 @@ class Inbox:
     def records(self, kind: str, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
         """The records of a kind in the order of their senders, and the sender of each."""
         found = self._of(kind).sort_by("sender")
-        data, _ = flat_bytes(found["data"].combine_chunks())
-        return data.view(dtype), np.repeat(found["sender"].to_numpy(), found["number"].to_numpy())
+        (data, offsets), numbers = flat_bytes(found["data"].combine_chunks()), found["number"].to_numpy()
+        if len(data) < numbers.sum() * dtype.itemsize:
+            parts = zip(np.split(data, offsets[1:-1]), (numbers * dtype.itemsize).tolist())
+            plain = (part if len(part) == size else pa.decompress(part, size, "zstd") for part, size in parts)
+            data = np.frombuffer(b"".join(plain), np.uint8)
+        return data.view(dtype), np.repeat(found["sender"].to_numpy(), numbers)
 
     def arrays(self, kind: str) -> Mapping[str, np.ndarray]:
         """The arrays of the one ``bundle`` of a kind. Without one, every array is empty."""

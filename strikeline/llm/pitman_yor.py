@@ -176,7 +176,10 @@ def _count(batches: Iterator[pa.RecordBatch], settings: PitmanYor, n_shards: int
                 counted["parent"] = grams.keys
             else:
                 counted["context"], counted["parent"] = shorter_keys[grams.context], shorter_keys[grams.parent]
-            yield parcels(f"counts-{length}", 0, shard_of(grams.keys, n_shards), counted)
+            # Within a parcel, runs of equal contexts compress to next to nothing.
+            shards = shard_of(grams.keys, n_shards)
+            by_context = np.argsort(shards << 32 | grams.context)
+            yield parcels(f"counts-{length}", 0, shards, counted.take(by_context))
             shorter_keys = grams.keys
 
 

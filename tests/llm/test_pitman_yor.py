@@ -4,17 +4,23 @@ from __future__ import annotations
 
 import math
 import random
+import zlib
 from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from strikeline.llm.arrays import mix64
+from strikeline.llm.parcels import PARCEL, Inbox, parcels
 from strikeline.llm.perplexity import score_texts
 from strikeline.llm.pitman_yor import LanguageModel, PitmanYor, train_language_model
+from strikeline.llm.queries import language_model_scores
 from strikeline.llm.seating import EXACT_CUSTOMERS, draw_tables, log_stirling
-from tests.llm.corpus import ODD_ROWS, documents
+from strikeline.llm.tasks import arrow_schema, as_batch
+from tests.llm.corpus import ODD_ROWS, as_table, documents
 
 TRIGRAMS = PitmanYor(order=3, discount=0.7, strength=2.0, burn_in=2, n_samples=2, task_tokens=4_000)
 VOCABULARY = [f"w{number}" for number in range(150)]
@@ -96,12 +102,14 @@ def drawn_shares(n_customers: int, weight: float, discount: float, n_draws: int)
     return np.bincount(tables, minlength=n_customers + 1) / n_draws
 
 
-@pytest.mark.parametrize(("n_customers", "weight", "discount"), [(0, 1, 0.5), (1, 9, 0.5), (2, 0.1, 0.8), (7, 1.5, 0.3)])
+@pytest.mark.parametrize("discount", [0.3, 0.8])
+@pytest.mark.parametrize(("n_customers", "weight"), [(0, 1), (1, 9), (2, 0.1), (7, 1.5)])
 def test_tables_are_drawn_as_all_seatings_weigh(n_customers, weight, discount):
     expected = np.zeros(n_customers + 1)
     for sizes in seatings(n_customers):
         expected[len(sizes)] += math.prod(weight * math.prod(n - discount for n in range(1, size)) for size in sizes)
-    np.testing.assert_allclose(drawn_shares(n_customers, weight, discount, 50_000), expected / expected.sum(), atol=0.01)
+    drawn = drawn_shares(n_customers, weight, discount, 50_000)
+    np.testing.assert_allclose(drawn, expected / expected.sum(), atol=0.01)
 
 
 @pytest.mark.parametrize("discount", [0.3, 0.8])
@@ -113,6 +121,14 @@ def test_popular_dishes_are_drawn_close_to_the_exact_law(weight, discount):
     assert np.abs(np.cumsum(drawn_shares(n_customers, weight, discount, 4_000) - exact)).max() < 0.08
 
 
+def test_small_compressible_and_incompressible_parcels_arrive_in_the_order_of_their_senders(spark):
+    sent = {2: np.arange(3), 0: np.arange(50_000), 1: mix64(np.arange(50_000, dtype=np.uint64)).view(np.int64)}
+    rows = [as_batch(parcels("keys", sender, 0 * keys, keys), arrow_schema(PARCEL)) for sender, keys in sent.items()]
+    assert rows[1].nbytes < sent[0].nbytes / 2
+    keys, senders = Inbox(pa.Table.from_batches(rows)).records("keys", np.dtype("<i8"))
+    assert list(zip(senders, keys)) == [(sender, key) for sender in sorted(sent) for key in sent[sender]]
+
+
 @pytest.fixture(scope="module")
 def model(spark, tmp_path_factory) -> LanguageModel:
     folder = str(tmp_path_factory.mktemp("language") / "model")
@@ -176,6 +192,13 @@ def test_counts_and_base_scores_of_odd_rows(spark):
     assert all(row.score < 0 and row.perplexity == pytest.approx(10 ** (-row.score / row.n_tokens)) for row in scored)
 
 
+def test_the_report_learns_nothing_from_its_held_out_fifth(spark, tmp_path):
+    pq.write_table(as_table((n, f"common own{n}") for n in range(40)), tmp_path / "documents.parquet")
+    held_out = [zlib.crc32(str(n).encode()) % 5 == 1 for n in range(40)]
+    expected = [(n, held, 3, 3 - held, 3 * held_out.count(False)) for n, held in enumerate(held_out)]
+    assert sorted(row[:5] for row in language_model_scores(spark, str(tmp_path)).collect()) == expected
+
+
 def test_empty_tables(spark, model):
     assert score_texts(documents(spark, []), model).isEmpty()
     ignorant = train_language_model(documents(spark, []), settings=PitmanYor(burn_in=0, n_samples=1))
