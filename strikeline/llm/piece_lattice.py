@@ -2,13 +2,15 @@
 
 The state at a cut is the piece that covers the last character before it, and how far that piece overhangs. A chunk's
 transfer matrix holds the best score from each state at its start to each at its end. Max-plus products of such matrices
-are associative, so they combine in a balanced tree; going down that tree fixes the state at every cut.
+are associative, so they combine in a balanced tree, and the best entry at its top names the state at every cut.
+
+Of equally good paths the one with the longest last piece wins, then the one with the longest piece before that, and so
+on. Entries carry their rank under that rule, so the path is the same wherever a text is cut.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -19,14 +21,25 @@ from strikeline.llm import arrays
 from strikeline.llm.piece_vocabulary import PieceVocabulary
 from strikeline.llm.unit_memo import UnitMemo
 
-# Sparse: matrix[state at the start][state at the end] is a score, and absent entries are minus infinity.
-Matrix = dict[int, dict[int, float]]
-
 _LATTICE_BYTES = 1 << 18
 # A noncharacter, which no piece reaches across.
 _GAP = "\U0010ffff"
 
 
+class Route(NamedTuple):
+    """The best way through some chunks between two states. Of two routes to one state the greater is taken.
+
+    ``steps`` runs from the last chunk to the first, with the route's rank at ties and its entry state in each.
+    """
+
+    score: float
+    steps: tuple[tuple[int, int], ...]
+
+
+# Sparse: matrix[state at the start][state at the end] is a route, and absent entries score minus infinity.
+Matrix = dict[int, dict[int, Route]]
+
+
 class Chunk(NamedTuple):
     """A part of a normalised text, with as much of either side as a piece across its ends could cover."""
 
@@ -58,18 +71,22 @@ class PieceLattice:
     def transfer_matrices(self, chunks: Sequence[Chunk]) -> list[Matrix]:
         """Each chunk's matrix, up to a constant: a row is one forward pass from that row's state."""
         reach, shortened = self.vocabulary.max_length, [self._without_interior(chunk) for chunk in chunks]
-        matrices: dict[Chunk, Matrix] = {chunk: {} for chunk in shortened}
-        rows = [
-            (chunk, state) for chunk, states in zip(matrices, self._entry_states(list(matrices))) for state in states
-        ]
+        paths: dict[Chunk, list[tuple]] = {chunk: [] for chunk in shortened}
+        rows = [(chunk, state) for chunk, states in zip(paths, self._entry_states(list(paths))) for state in states]
         for portion in arrays.portions(arrays.offsets_of([len(chunk.body) for chunk, _ in rows]), _LATTICE_BYTES):
             lanes = pa.array([(chunk.body + chunk.after)[state % reach :] for chunk, state in rows[portion]])
             entry, overhang = np.divmod([state for _, state in rows[portion]], reach)
             cuts = np.array([len(chunk.body) for chunk, _ in rows[portion]]) - overhang
             score, last, offsets = self._forward(lanes, entry, cuts)
             for (chunk, state), start, cut, stop in zip(rows[portion], offsets, offsets[:-1] + cuts, offsets[1:]):
-                exits = (at for at in range(max(start, cut), stop) if score[at] > -np.inf)
-                matrices[chunk][state] = {self._state(last[at], at - cut): float(score[at]) for at in exits}
+                paths[chunk] += [
+                    (self._tie_order(last, start, at), state, self._state(last[at], at - cut), float(score[at]))
+                    for at in range(max(start, cut), stop)
+                    if score[at] > -np.inf
+                ]
+        matrices = {
+            chunk: as_matrix((*path[1:], rank) for rank, path in enumerate(sorted(own))) for chunk, own in paths.items()
+        }
         return [matrices[chunk] for chunk in shortened]
 
     def between(self, chunk: Chunk, enter: int, leave: int) -> str:
@@ -81,6 +98,17 @@ class PieceLattice:
         """Under a unigram model, what follows doesn't depend on the piece."""
         return int(piece * self.vocabulary.max_length if self.vocabulary.is_bpe else self.start_state) + int(overhang)
 
+    def _tie_order(self, last: np.ndarray, start: int, at: int) -> list[int]:
+        """The lengths of a path's pieces from its end, and last the piece across the cut, which outreaches any within.
+
+        A byte-pair model has only one path, and so no ties.
+        """
+        lengths = []
+        while at > start and not self.vocabulary.is_bpe:
+            lengths.append(self.vocabulary.lengths.item(last[at]))
+            at -= lengths[-1]
+        return [*lengths, self.vocabulary.max_length + 1]
+
     def _without_interior(self, chunk: Chunk) -> Chunk:
         """What lies between a chunk's first and last barrier adds the same to every entry, and can be left out."""
         encoded = chunk.body.encode()
@@ -156,33 +184,38 @@ class PieceLattice:
         return arrays.as_lists(ids, places[id_offsets])
 
 
+def as_matrix(entries: Iterable[Iterable]) -> Matrix:
+    """One chunk's matrix from its entries: the state at the start and at the end, the score, and the rank at ties."""
+    matrix: Matrix = {}
+    for enter, leave, score, rank in entries:
+        matrix.setdefault(enter, {})[leave] = Route(score, ((rank, enter),))
+    return matrix
+
+
+def as_entries(matrix: Matrix) -> list[tuple[int, int, float, int]]:
+    """The inverse of ``as_matrix``."""
+    return [(enter, leave, score, rank) for row in matrix.values() for leave, (score, [(rank, enter)]) in row.items()]
+
+
 def max_plus(first: Matrix, second: Matrix) -> Matrix:
     """The matrix of two neighbouring stretches together."""
     product: Matrix = {}
     for enter, row in first.items():
         best = product[enter] = {}
-        for middle, score in row.items():
-            for leave, further in second.get(middle, {}).items():
-                if score + further > best.get(leave, -math.inf):
-                    best[leave] = score + further
+        for middle, earlier in row.items():
+            for leave, later in second.get(middle, {}).items():
+                route = Route(earlier.score + later.score, later.steps + earlier.steps)
+                best[leave] = max(route, best.get(leave, route))
     return product
 
 
 def boundary_states(matrices: Sequence[Matrix]) -> list[int]:
     """The state of the best path at the start of every chunk of a text, and at its end."""
-    levels = [list(matrices)]
-    while len(levels[-1]) > 1:
-        level = levels[-1]
-        levels.append([*map(max_plus, level[::2], level[1::2]), *level[len(level) // 2 * 2 :]])
-    [(start, row)] = levels.pop()[0].items()
-    states = [start, max(row, key=row.get)]
-    for level in reversed(levels):
-        finer = []
-        for first, second, enter, leave in zip(level[::2], level[1::2], states, states[1:]):
-            through = {at: score + second.get(at, {}).get(leave, -math.inf) for at, score in first[enter].items()}
-            finer += [enter, max(through, key=through.get)]
-        states = finer + states[len(level) // 2 :]
-    return states
+    while len(matrices) > 1:
+        matrices = [*map(max_plus, matrices[::2], matrices[1::2]), *matrices[len(matrices) // 2 * 2 :]]
+    [row] = matrices[0].values()
+    end = max(row, key=row.get)
+    return [*(enter for _, enter in reversed(row[end].steps)), end]
 
 
 def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

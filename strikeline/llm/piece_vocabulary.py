@@ -18,6 +18,8 @@ _PIECES, _TRAINER, _NORMALIZER, _PIECE_TYPE, _MODEL_TYPE, _DUMMY_PREFIX = 1, 2,
 _UNIGRAM, _BPE = 1, 2
 _NORMAL, _USER_DEFINED, _UNUSED = 1, 4, 5
 _UNKNOWN_PENALTY = 10.0
+# Multiples of this add up exactly in any order. Single-precision scores of a half or more in size are such already.
+_WEIGHT_STEP = 2.0**-24
 _PAIR_CACHE_SIZE = 2_097_143
 
 
@@ -51,8 +53,8 @@ class PieceVocabulary:
         if self.is_bpe:
             self.weights, pieces = np.zeros(self.size), self._record_merges(pieces, scores.tolist())
         else:
-            self.weights = scores
-            self.weights[self.unknown] = scores[list(pieces.values())].min() - _UNKNOWN_PENALTY
+            scores[self.unknown] = scores[list(pieces.values())].min() - _UNKNOWN_PENALTY
+            self.weights = np.round(scores / _WEIGHT_STEP) * _WEIGHT_STEP
         self._build_trie(pieces)
 
     def normalize(self, texts: pa.Array) -> pa.Array:

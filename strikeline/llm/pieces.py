@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from strikeline.cluster import unused_name
 from strikeline.llm import arrays
 from strikeline.llm.expressions import bind
-from strikeline.llm.piece_lattice import Chunk, Matrix, PieceLattice, boundary_states
+from strikeline.llm.piece_lattice import Chunk, PieceLattice, as_entries, as_matrix, boundary_states
 from strikeline.llm.piece_vocabulary import PieceVocabulary
 from strikeline.llm.staging import stage
 from strikeline.llm.tasks import Columns, map_batches, on_texts, per_worker, release_memory, valid_text, with_fields
@@ -29,8 +29,8 @@ def encode_pieces(
 
     A text of up to ``giant_chars`` is a single chunk, and is encoded where it is read. A longer one is cut into chunks
     that are dealt out to all tasks; only their small transfer matrices meet, and each chunk is then backtraced on its
-    own. For a byte-pair model the ids are exactly SentencePiece's, whatever the two sizes. For a unigram model they are
-    too, except that a tie between equally good paths may fall the other way.
+    own. The ids never depend on the two sizes. For a byte-pair model they are exactly SentencePiece's. For a unigram
+    model they are too, except at ties, which SentencePiece leaves to rounding: here the longest last piece wins.
 
     With ``verify``, the ids are also decoded, and ``round_trip`` says if that gave the text back. It doesn't if the
     model normalises the text, or the text holds the model's own space mark. Null and empty texts have no ids. Ids and
@@ -88,8 +88,7 @@ def _encode_in_chunks(docs: DataFrame, lattice: Callable[[], PieceLattice], chun
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch, chunks in _with_chunks(batches):
-            matrices = lattice().transfer_matrices(chunks)
-            entries = [[(enter, *exit) for enter, row in matrix.items() for exit in row.items()] for matrix in matrices]
+            entries = list(map(as_entries, lattice().transfer_matrices(chunks)))
             yield {"document": batch["document"], "number": batch["number"], "matrix": entries}
 
     def backtrace(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -104,7 +103,7 @@ def _encode_in_chunks(docs: DataFrame, lattice: Callable[[], PieceLattice], chun
     chunks = map_batches(texts, split, "document long, number int, before string, body string, after string")
     chunks = chunks.repartition(*place)
     matrices = map_batches(
-        chunks, weigh, "document long, number int, matrix array<struct<enter int, leave int, score double>>"
+        chunks, weigh, "document long, number int, matrix array<struct<enter int, leave int, score double, rank int>>"
     )
     states = matrices.groupBy("document").applyInArrow(_scan, "document long, number int, enter long, leave long")
     parts = map_batches(chunks.join(states, place), backtrace, "document long, number int, ids array<int>")
@@ -123,12 +122,8 @@ def _with_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
 
 def _scan(chunks: pa.Table) -> pa.Table:
     """The states between which each chunk of one document lies on the best path."""
-    chunks, matrices = chunks.sort_by("number"), []
-    for entries in chunks["matrix"]:
-        matrix: Matrix = {}
-        for entry in entries.as_py():
-            matrix.setdefault(entry["enter"], {})[entry["leave"]] = entry["score"]
-        matrices.append(matrix)
+    chunks = chunks.sort_by("number")
+    matrices = [as_matrix(entry.values() for entry in entries) for entries in chunks["matrix"].to_pylist()]
     states = pa.array(boundary_states(matrices))
     return chunks.drop_columns("matrix").append_column("enter", states[:-1]).append_column("leave", states[1:])
 

@@ -29,17 +29,24 @@ def byte_pair_model() -> tuple[PieceLattice, SentencePieceProcessor]:
     return PieceLattice(PieceVocabulary(model)), SentencePieceProcessor(model_proto=model)
 
 
-def unigram_model() -> bytes:
-    """A made-up model file: an unknown piece, and a few pieces with arbitrary scores."""
+def unigram_model(tied: bool = False) -> bytes:
+    """A made-up model file: an unknown piece, and a few pieces with arbitrary scores or with whole ones that tie."""
 
     def entry(piece: str, score: float, kind: int = 1) -> bytes:
-        body = bytes(
-            [10, len(piece.encode())]
-        ) + piece.encode() + b"\x15" + struct.pack("<f", score) + bytes([24, kind])
+        spelling = bytes([10, len(piece.encode())]) + piece.encode()
+        body = spelling + b"\x15" + struct.pack("<f", score) + bytes([24, kind])
         return bytes([10, len(body)]) + body
 
     rng, pieces = random.Random(0), ["▁", "a", "b", "c", "ab", "bc", "ca", "abc", "▁a", "▁ab", "cab", "bcab", "c▁a"]
-    return entry("<unk>", 0, 2) + b"".join(entry(piece, -1 - 4 * rng.random()) for piece in pieces)
+    scores = {piece: -1 - 4 * rng.random() for piece in pieces}
+    if tied:
+        scores = {piece: -1 - len(piece) // 3 for piece in (*pieces, "aa", "aaa", "aaaaa", "ba", "aba")}
+    return entry("<unk>", 0, 2) + b"".join(entry(*scored) for scored in scores.items())
+
+
+@cache
+def tied_lattice() -> PieceLattice:
+    return PieceLattice(PieceVocabulary(unigram_model(tied=True)))
 
 
 def in_chunks(lattice: PieceLattice, text: str, chunk_chars: int) -> list[int]:
@@ -55,6 +62,22 @@ def test_any_chunking_gives_the_librarys_byte_pair_ids(text, chunk_chars):
     assert in_chunks(lattice, text, chunk_chars) == library.encode(text)
 
 
+@settings(max_examples=400, deadline=None, database=None)
+@given(st.text("aaabbc ?", max_size=40), st.integers(1, 12))
+def test_any_chunking_settles_unigram_ties_as_the_whole_text_does(text, chunk_chars):
+    lattice = tied_lattice()
+    whole = lattice.encode(lattice.vocabulary.normalize(pa.array([text])))[0].tolist()
+    assert in_chunks(lattice, text, chunk_chars) == whole
+
+
+def test_unigram_ids_do_not_depend_on_which_texts_are_giants(spark, tmp_path):
+    (model := tmp_path / "tied.model").write_bytes(unigram_model(tied=True))
+    rng = random.Random(2)
+    docs = documents(spark, enumerate(["a" * 103, *("".join(rng.choices("aaabbc", k=90)) for _ in range(20))]))
+    whole, chunked = (encode_pieces(docs, str(model), False, giant_chars, 7).collect() for giant_chars in (1000, 10))
+    assert in_any_order(chunked) == in_any_order(whole)
+
+
 def test_transfer_matrices_combine_associatively():
     lattice = byte_pair_model()[0]
     matrices = lattice.transfer_matrices(list(lattice.split(" internationalisation" + "=" * 40, 6)))[1:]
