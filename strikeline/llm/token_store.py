@@ -30,12 +30,18 @@ from strikeline.llm.text_encoder import TextEncoder
 
 _KEY = "doc_id long, occurrence long"
 _FEWEST_KEYS_PER_FILE, _MOST_KEYS_PER_FILE = 10_000, 1_000_000
+_FEWEST_SHARD_BYTES = 1 << 21
 _TOKENS_PER_READ = 1 << 21
 _TOKENS_PER_REGION_BITS = 20
 
 
 def write_token_store(
-    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, n_shards: int | None = None
+    docs: DataFrame,
+    folder: str,
+    tokenizer_path: str,
+    end_id: int,
+    n_shards: int | None = None,
+    shard_bytes: int = 1 << 27,
 ) -> TokenStore:
     """Encode every text, append ``end_id``, and write all ids to a new store in ascending order of ``doc_id``.
 
@@ -43,7 +49,8 @@ def write_token_store(
     order of their texts' hashes. Null is an id like any other, and comes first. A null or empty text is just the end
     id, and long texts are stored whole. An empty table gives an empty store. Other columns are not read.
 
-    There is a shard per shuffle partition unless ``n_shards`` says otherwise. A folder that holds a store is refused.
+    Unless ``n_shards`` is given, a shard takes ``shard_bytes`` of text on average, or less if cores would else be idle.
+    A folder that holds a store is refused.
     """
     spark, encoder = docs.sparkSession, TextEncoder(tokenizer_path)
     folder = qualified(spark, folder)
@@ -77,7 +84,7 @@ def write_token_store(
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
     # Repeated rows differ only in the partition that they come from, which lets a border fall among them.
     texts = texts.withColumn("origin", F.spark_partition_id())
-    texts = texts.repartitionByRange(n_shards or shuffle_partitions(spark), *order, "origin")
+    texts = texts.repartitionByRange(n_shards or _shard_count(texts, shard_bytes), *order, "origin")
     texts = texts.sortWithinPartitions(*order).drop("origin")
     written = "doc_id long, shard int, file string, row long, offset long, n_tokens long"
     documents = map_batches(texts.withColumn("shard", F.spark_partition_id()), write_shard, written)
@@ -124,7 +131,10 @@ class TokenStore:
 
         occurrence = F.col("occurrence") if "occurrence" in keys.columns else F.lit(0)
         asked = _hashed(keys.select(F.col("doc_id").cast("long"), occurrence.cast("long").alias("occurrence")), n_files)
-        asked = asked.join(files, "part", "left").sortWithinPartitions("part")
+        # In ranges, each task opens few index files, and a key that is asked for very often is still split.
+        asked = asked.withColumn("origin", F.spark_partition_id()).join(files, "part", "left")
+        n_tasks = max(n_files, shuffle_partitions(self._spark))
+        asked = asked.repartitionByRange(n_tasks, "part", "hash", "origin").sortWithinPartitions("part")
         return map_batches(asked, probe, f"{_KEY}, shard int, offset long, n_tokens long")
 
     def fetch(self, keys: DataFrame, packed: bool = False) -> DataFrame:
@@ -155,6 +165,12 @@ class TokenStore:
         return self._spark.read.parquet(f"{self.folder}/{name}")
 
 
+def _shard_count(texts: DataFrame, shard_bytes: int) -> int:
+    [n_bytes] = texts.agg(F.sum(F.octet_length("text") + 1)).first()
+    fewest = min(_FEWEST_SHARD_BYTES, shard_bytes)
+    return task_count(texts.sparkSession, n_bytes or 0, fewest, shard_bytes, tasks_per_core=4)
+
+
 def _with_occurrence(documents: DataFrame, shards: DataFrame) -> DataFrame:
     """Rows of one id are stored one after another, so their distance from the first numbers them."""
     numbered = documents.join(shards.select("shard", "first_row"), "shard")

@@ -98,3 +98,12 @@ def test_a_much_repeated_row_is_spread_over_shards(spark, tmp_path):
 def test_a_store_is_never_written_over(spark, store):
     with pytest.raises(AnalysisException, match="already exists"):
         write_token_store(documents(spark, [(1, "a")]), store.folder, tokenizer_file(WORD_VOCABULARY), 2)
+
+
+def test_shards_follow_the_bytes_of_the_corpus_and_not_the_shuffle_setting(spark, tmp_path, set_conf):
+    set_conf("spark.sql.shuffle.partitions", 2)
+    docs = documents(spark, [(n, prose(40, n).encode("ascii", "replace").decode()[:99]) for n in range(120)])
+    tokens = write_token_store(docs, str(tmp_path), tokenizer_file(WORD_VOCABULARY), 2, shard_bytes=2000)
+    assert len(list(tmp_path.glob("ids/*.bin"))) == 120 * 100 // 2000
+    fetched = {row.doc_id: row.token_ids for row in tokens.fetch(tokens.keys()).collect()}
+    assert fetched == {row.doc_id: [*library_ids(row.text), 2] for row in docs.collect()}
