@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strikeline.cluster import join_totals
+from strikeline.cluster import broadcast_if_small, join_totals
 from strikeline.llm.bitmap_rank import with_positions
 from strikeline.llm.expressions import div
 from strikeline.llm.staging import stage, store
@@ -110,6 +110,31 @@ class Manifest:
         leaves = self._table("leaves").select("doc_id", F.col("digest").alias("leaf"))
         return join_totals(leaves, found, ["leaf"], "left_anti").select("doc_id", "leaf")
 
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """Each ``doc_id`` that differs between two releases, from their manifests alone. No text is read.
+
+        ``n_added`` and ``n_removed`` count its leaves, so a row that is repeated more or less often shows too, and null
+        is one more id. ``change`` is ``added``, ``removed`` or, with leaves of both kinds, ``changed``. The leaves of a
+        source whose subroot is the same are not compared. Manifests of different fields are refused.
+        """
+        if self._summary["fields"] != earlier._summary["fields"]:
+            raise ValueError(f"{self._folder} and {earlier._folder} commit to different fields")
+
+        def signed(name: str) -> DataFrame:
+            now, then = self._table(name), earlier._table(name)
+            return now.withColumn("net", F.lit(1)).unionByName(then.withColumn("net", F.lit(-1)))
+
+        def unmatched(nodes: DataFrame, *keys: str) -> DataFrame:
+            return nodes.groupBy(*keys, "digest").agg(F.sum("net").alias("net")).where(F.col("net") != 0)
+
+        sources = unmatched(signed("sources"), "source").select(F.col("source").alias("group"))
+        sources = stage(sources.distinct(), "changed-sources")
+        leaves = signed("leaves").join(broadcast_if_small(sources, sources.count()), "group", "left_semi")
+        n_added, n_removed = (F.sum(F.greatest(sign * F.col("net"), F.lit(0))) for sign in (1, -1))
+        change = F.when(n_removed == 0, "added").when(n_added == 0, "removed").otherwise("changed")
+        per_id = unmatched(leaves, "group", "doc_id").groupBy("doc_id")
+        return per_id.agg(change.alias("change"), n_added.alias("n_added"), n_removed.alias("n_removed"))
+
     def _with_proof(self, leaves: DataFrame) -> DataFrame:
         """A whole proof exists only after the last join. What is shuffled is its upper part, once per run of leaves."""
         no_steps = F.array().cast("array<struct<left: string, right: string>>").alias("proof")

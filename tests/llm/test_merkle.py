@@ -123,3 +123,17 @@ def test_ranks_equal_a_sort_even_where_one_id_fills_many_tasks(spark, set_conf):
         own = sorted((row for row in rows if row[0] == group), key=lambda row: (row[1] is not None, *row[1:]))
         expected += [(*row, position, len(own)) for position, row in enumerate(own)]
     assert in_any_order(placed.collect()) == in_any_order(expected) and largest == len(ids)
+
+
+def test_two_manifests_name_what_changed_between_releases(spark, tmp_path):
+    same = [(1, "kept", "en", "a"), (2, "kept too", "en", "untouched"), (3, "twice", "en", None)]
+    old = [*same, (4, "gone", "en", "closed"), (5, "", "en", "a"), (6, "moved", "en", "a")]
+    new = [*same, same[2], (5, None, "en", "a"), (6, "moved", "en", "b"), (None, "no id", "en", "a")]
+    empty, earlier, later = (
+        write_manifest(documents(spark, rows, "net"), str(tmp_path / name))
+        for name, rows in {"empty": [], "old": old, "new": new}.items()
+    )
+    expected = [(3, "added", 1, 0), (4, "removed", 0, 1), (5, "changed", 1, 1), (6, "changed", 1, 1)]
+    assert in_any_order(later.changes_since(earlier).collect()) == in_any_order([*expected, (None, "added", 1, 0)])
+    assert later.changes_since(later).isEmpty()
+    assert sorted(empty.changes_since(earlier).collect()) == [(row[0], "removed", 0, 1) for row in old]
