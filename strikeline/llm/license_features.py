@@ -54,6 +54,7 @@ class NgramSpace:
     """Numbers for the runs of up to three words that occur in some phrases. Case and punctuation don't count."""
 
     def __init__(self, phrases: Sequence[str]):
+        self.phrases = list(phrases)
         words = _words(pa.array(phrases))
         self._words = pd.Index(np.unique(words.hashes))
         ngrams = [arrays.hash_ngrams(words, n)[0] for n in range(1, _LONGEST_NGRAM + 1)]

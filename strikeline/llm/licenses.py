@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import itertools
 import random
 from collections import Counter
@@ -30,7 +31,9 @@ from strikeline.llm.license_templates import (
     License,
 )
 from strikeline.llm.sampling import sample_texts
+from strikeline.llm.staging import create_file, open_file, qualified
 from strikeline.llm.tasks import Columns, on_texts, per_worker, valid_text, with_fields
+from strikeline.sources.files import Files
 
 UNKNOWN = "unknown"
 
@@ -72,6 +75,21 @@ class LicenseModel(NamedTuple):
     template_family: np.ndarray
     template_spdx_id: list[str]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one new file of plain arrays, so that later scans need no fit and all judge alike."""
+        if Files(spark).exists(path):
+            raise FileExistsError(path)
+        np.savez_compressed(packed := io.BytesIO(), **self._replace(space=self.space.phrases)._asdict())
+        with create_file(qualified(spark, path)) as file:
+            file.write(packed.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LicenseModel:
+        """The model that ``save`` wrote."""
+        with open_file(qualified(spark, path)) as file, np.load(io.BytesIO(file.read())) as stored:
+            parts = {name: part.tolist() if part.dtype.kind == "U" else part for name, part in stored.items()}
+        return cls(NgramSpace(parts.pop("space")), **parts)
+
 
 def train_license_model(
     docs: DataFrame,

@@ -8,7 +8,7 @@ import re
 import pyarrow as pa
 import pytest
 
-from strikeline.llm.licenses import UNKNOWN, scan_licenses, train_license_model
+from strikeline.llm.licenses import UNKNOWN, LicenseModel, scan_licenses, train_license_model
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
 NOTICES = {
@@ -95,3 +95,12 @@ def test_a_grant_at_the_end_of_a_long_text_outranks_reserved_rights(spark, model
     ]
     [strict] = scan_licenses(docs, model, min_similarity=1.1).collect()
     assert strict.license_family == UNKNOWN and [finding.confirmed for finding in strict.findings] == [False, False]
+
+
+def test_a_stored_model_scans_as_the_fitted_one_does(spark, model, tmp_path):
+    model.save(spark, path := str(tmp_path / "licenses.npz"))
+    docs = documents(spark, enumerate([*NOTICES, *SHORT_NOTICES, *OTHERS, None]))
+    fitted, stored = (scan_licenses(docs, one).orderBy("doc_id") for one in (model, LicenseModel.load(spark, path)))
+    assert stored.collect() == fitted.collect()
+    with pytest.raises(FileExistsError):
+        model.save(spark, path)
