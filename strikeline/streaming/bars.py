@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strikeline.cluster import checkpoint
+from strikeline.cluster import broadcast_if_small, checkpoint
 from strikeline.config import RunConfig
 from strikeline.functions.clock import BAR_MINUTES, bucket_start, minutes, session_of, time_literal
 from strikeline.jobs.history import VERSION, VERSIONED_BAR, Intake
@@ -83,8 +83,28 @@ class ClosedBars(StreamJob):
 
     def result(self) -> DataFrame:
         """The closed bars."""
-        closes_at = F.col("ts") + minutes(BAR_MINUTES + self.closing_minutes)
-        return self.bars().where(closes_at <= time_literal(self._bars.newest_time()))
+        return self.bars().where(self._closes_at() <= time_literal(self._bars.newest_time()))
+
+    def corrections(self) -> DataFrame:
+        """What late prints did to bars that had closed, and that a reader may therefore have acted on.
+
+        There is a row per bar and batch since the last compaction, and none for a replay. ``feed_time`` is the newest
+        bar ahead of that batch. The values before are null for a bar that consists of late prints alone.
+        """
+        versions, prices = self._bars.versions(), ("open", "high", "low", "close")
+        batches = checkpoint(versions.groupBy(REVISION).agg(F.max("ts").alias("newest")))
+        feed_time = F.max("newest").over(Window.orderBy(REVISION).rowsBetween(Window.unboundedPreceding, -1))
+        feed = broadcast_if_small(batches.select(REVISION, feed_time.alias("feed_time")), batches.count())
+
+        as_it_grew = Window.partitionBy(*BAR_KEY).orderBy("n_ticks", REVISION)
+        before = {f"{name}_before": F.lag(name).over(as_it_grew) for name in (*prices, "volume")}
+        n_late = F.col("n_ticks") - F.lag("n_ticks", default=0).over(as_it_grew)
+        steps = versions.withColumns({**before, "n_late": n_late}).join(feed, REVISION)
+        late = steps.where((F.col("n_late") > 0) & (self._closes_at() <= F.col("feed_time")))
+        return late.select(*BAR_KEY, "feed_time", "n_ticks", "n_late", *prices, "volume", *before)
+
+    def _closes_at(self) -> Column:
+        return F.col("ts") + minutes(BAR_MINUTES + self.closing_minutes)
 
     def _from_log(self, prints: DataFrame) -> DataFrame:
         start = bucket_start("ts").alias("start")

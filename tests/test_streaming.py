@@ -6,7 +6,7 @@ batch that fails once after doing its work.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +17,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strikeline.cluster import checkpoint
 from strikeline.functions.clock import time_literal
 from strikeline.jobs.feature_store import FeatureStore
 from strikeline.jobs.history import BarHistory, Intake
@@ -39,6 +40,7 @@ from strikeline.streaming.signals import BoardStatus, LiveSignals, SignalRefresh
 from tests.support import (
     OPENING,
     add_file,
+    arrow_table,
     assert_same_rows,
     bars_of,
     read_input,
@@ -150,6 +152,30 @@ def test_a_stream_that_never_stops_corrects_its_bars_for_late_prints(spark, tiny
     assert ("too late for the state store" in caplog.text) == (memory_minutes == 10)
 
 
+def test_only_changes_to_closed_bars_are_corrections(spark, tmp_path):
+    def at(minute: int) -> datetime:
+        return OPENING + timedelta(minutes=minute)
+
+    job = ClosedBars(spark, str(tmp_path / "output"))
+    assert job.corrections().isEmpty()
+
+    def apply_twice(batch: DataFrame) -> None:
+        for same in [checkpoint(batch)] * 2:
+            ClosedBars.apply(job, same)
+
+    job.apply = apply_twice
+    on_time = [(1, "A", 1, 10.0), (2, "A", 6, 11.0), (3, "A", 16, 12.0)]
+    late = [on_time[0], (4, "A", 0, 9.0), (5, "B", 2, 5.0), (6, "A", 7, 13.0), (7, "A", 60, 14.0)]
+    for prints in (on_time, late):
+        rows = [(seq, symbol, at(minute), price, 1, at(minute)) for seq, symbol, minute, price in prints]
+        add_file(tmp_path, "ticks", arrow_table("ticks", rows))
+        job.catch_up(job.source(str(tmp_path)))
+    assert job.corrections().orderBy("symbol").collect() == [
+        ("A", OPENING, at(15), 2, 1, 9.0, 10.0, 9.0, 10.0, 2, 10.0, 10.0, 10.0, 10.0, 1),
+        ("B", OPENING, at(15), 1, 1, 5.0, 5.0, 5.0, 5.0, 1, None, None, None, None, None),
+    ]
+
+
 def test_a_small_batch_writes_only_its_own_rows_into_a_status_table_of_any_size(spark, tmp_path):
     def rows_written(n_desks: int) -> int:
         job = BoardStatus(spark, str(tmp_path / str(n_desks)))
