@@ -23,7 +23,7 @@ from strikeline.session import build_session
 from strikeline.sources.inputs import VOL_INDEX_SYMBOL, Market
 from strikeline.sources.tables import save_table
 from strikeline.streaming.bars import ClosedBars, IndexAlignment, NewestBars, TickBars
-from strikeline.streaming.indicators import BarScoring, CurrentIndicators
+from strikeline.streaming.indicators import BarScoring, ChampionScoring, CurrentIndicators
 from strikeline.streaming.signals import BoardStatus, LiveSignals, SignalRefresh
 
 STREAM_JOBS = {
@@ -34,6 +34,7 @@ STREAM_JOBS = {
     "index-alignment": IndexAlignment,
     "indicators": CurrentIndicators,
     "bar-scores": BarScoring,
+    "champion-scores": ChampionScoring,
     "live-signals": LiveSignals,
     "board-status": BoardStatus,
 }

@@ -7,12 +7,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import IntegerType, StructType
 
 from strikeline.cluster import checkpoint, concurrently
 from strikeline.config import FeatureConfig, RunConfig
 from strikeline.functions.clock import time_literal
 from strikeline.functions.numeric import fails
+from strikeline.jobs.champions import Champions
 from strikeline.jobs.feature_store import FeatureStates
 from strikeline.jobs.history import BarHistory, Intake
 from strikeline.jobs.incremental import STATE, SessionStates
@@ -87,25 +88,28 @@ class BarScoring(MarketJob):
     """
 
     input_table = "raw_bars"
+    _schema = _BAR_SCORES
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, config: RunConfig = RunConfig()) -> None:
         super().__init__(spark, data_dir, output_dir, config)
         self._intake, self._history = Intake(spark, output_dir), BarHistory(spark, output_dir)
-        self._scores = VersionedTable(spark, f"{output_dir}/scores", _BAR_SCORES, BAR_KEY)
+        self._scores = VersionedTable(spark, f"{output_dir}/scores", self._schema, BAR_KEY)
         self._files, self._fitted_note = Files(spark), f"{output_dir}/models.fitted_until"
 
     def prepare(self) -> None:
         if not self._files.exists(self._fitted_note):
             bars = self.market().bars
-            concurrently(self.spark, lambda: self._fit(bars), lambda: self._history.seed(bars))
+            concurrently(self.spark, lambda: self._fit(self._first_features(bars)), lambda: self._history.seed(bars))
             self._files.write_note(self._fitted_note, (newest_time(bars) or datetime.max).isoformat())
 
     def _states(self) -> FeatureStates:
         return FeatureStates(self.output_dir, self.market().vol_index, self.config.features)
 
-    def _fit(self, bars: DataFrame) -> None:
-        clean = self._states().start(bars).where(is_clean())
-        rows = purged_split(Series.of(clean, ["symbol"], BAR_ORDER), self.config.model)
+    def _first_features(self, bars: DataFrame) -> DataFrame:
+        return self._states().start(bars).where(is_clean())
+
+    def _fit(self, features: DataFrame) -> None:
+        rows = purged_split(Series.of(features, ["symbol"], BAR_ORDER), self.config.model)
         rows = checkpoint(rows.select(*BAR_KEY, "split", "features", "target"))
         store_models(rows, self.output_dir, self.config.model)
 
@@ -117,11 +121,31 @@ class BarScoring(MarketJob):
     def _score(self, affected: DataFrame) -> None:
         fitted_until = datetime.fromisoformat(self._files.read_note(self._fitted_note))
         affected = affected.where(F.col("ts") > time_literal(fitted_until))
-        complete = affected.where(has_features()).select(
-            *BAR_KEY, F.col("close").alias("spot"), "trend_alignment", feature_vector(self.config.model)
-        )
-        scored = score(complete, load_models(self.spark, f"{self.output_dir}/models"))
+        scored = self._forecast(affected.where(has_features()).withColumn("spot", F.col("close")))
         self._scores.upsert(scored, withdrawn=affected.where(fails(has_features())))
 
+    def _forecast(self, complete: DataFrame) -> DataFrame:
+        rows = complete.select(*BAR_KEY, "spot", "trend_alignment", feature_vector(self.config.model))
+        return score(rows, load_models(self.spark, f"{self.output_dir}/models"))
+
     def result(self) -> DataFrame:
         return self._scores.read()
+
+
+class ChampionScoring(BarScoring):
+    """Scores each new bar with its symbol's own model or the pooled one, whichever won on held-out bars.
+
+    Symbols that are too young for a model of their own, or were listed after the fit, are scored as well.
+    """
+
+    _schema = StructType([*_BAR_SCORES, *record(model=TEXT)])
+
+    def _champions(self) -> Champions:
+        return Champions(self.spark, self.output_dir, self.config.model)
+
+    def _fit(self, features: DataFrame) -> None:
+        self._champions().fit(features)
+
+    def _forecast(self, complete: DataFrame) -> DataFrame:
+        needed = dict.fromkeys((*BAR_KEY, "spot", "trend_alignment", *self.config.model.features))
+        return self._champions().score(complete.select(*needed))
