@@ -65,7 +65,7 @@ class ClosedBars(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         batch, is_print = checkpoint(batch), F.col("n_ticks").isNull()
-        remembered_from = time_literal(self._log.newest_time()) - minutes(self._memory_minutes - BAR_MINUTES)
+        remembered_from = time_literal(self._bars.newest_time()) - minutes(self._memory_minutes - BAR_MINUTES)
         is_overdue = is_print & (F.col("ts") < remembered_from)
         n_rows, n_overdue = batch.agg(F.count("*"), F.count_if(is_overdue)).first()
         if not n_rows:

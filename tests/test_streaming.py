@@ -152,6 +152,17 @@ def test_a_stream_that_never_stops_corrects_its_bars_for_late_prints(spark, tiny
     assert ("too late for the state store" in caplog.text) == (memory_minutes == 10)
 
 
+def test_a_correction_from_the_state_store_opens_no_logged_print(spark, tmp_path):
+    job = ClosedBars(spark, str(tmp_path / "output"))
+    for prints in ([(1, 0, 10.0), (2, 90, 11.0)], [(3, 1, 12.0)]):
+        rows = [(seq, "A", OPENING + timedelta(minutes=minute), price, 1, OPENING) for seq, minute, price in prints]
+        add_file(tmp_path, "ticks", arrow_table("ticks", rows))
+        closed = job.catch_up(job.source(str(tmp_path)))
+        for file in (tmp_path / "output/ticks").rglob("*.parquet"):
+            file.write_text("spoilt for this test")
+    assert closed.select("ts", "open", "close", "n_ticks").collect() == [(OPENING, 10.0, 12.0, 2)]
+
+
 def test_only_changes_to_closed_bars_are_corrections(spark, tmp_path):
     def at(minute: int) -> datetime:
         return OPENING + timedelta(minutes=minute)
