@@ -88,6 +88,32 @@ class VersionedTable(PartitionedTable):
         """All that a read has to go through: superseded versions and tombstones too, with their ``revision``."""
         return self._load(self._writes(), None)
 
+    def revision(self) -> int:
+        """The number of the last finished write, or 0."""
+        return next((write.revision for write in self._writes()), 0)
+
+    def changes(self, since: int, until: int) -> DataFrame:
+        """The key of each row that differs between two revisions, with the row ``before`` and ``after``, or null.
+
+        Only the keys that were written meanwhile are compared, in their partitions, unless a whole copy lies between.
+        A revision whose folders have been expired is refused.
+        """
+        then, now = self._writes_until(since), self._writes_until(until)
+        later = [write for write in now if write.revision > since]
+        if any(write.is_whole for write in later):
+            before, after = self._current(then, None), self._current(now, None)
+        else:
+            touched = {value for write in later for value in self._values(write, None)}
+            keys = self._load(later, None).select(*self.key)
+            keys = broadcast_if_small(keys, keys.count())
+            before, after = (
+                self._current(writes, touched, lambda part: part.join(keys, self.key, "left_semi"))
+                for writes in (then, now)
+            )
+        row = F.struct(*self.schema.names)
+        before, after = before.select(*self.key, row.alias("before")), after.select(*self.key, row.alias("after"))
+        return before.join(after, self.key, "full").where(~F.col("before").eqNullSafe(F.col("after")))
+
     def matching(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The stored rows that equal any of ``rows`` in some columns that the key decides, from their partitions."""
         touched = self.rows_per_partition(rows)
@@ -151,9 +177,17 @@ class VersionedTable(PartitionedTable):
     def _revisions(self) -> list[int]:
         return sorted(map(int, partition_values(self._files.names(self.path), REVISION)))
 
-    def _writes(self) -> Iterator[_Write]:
+    def _writes_until(self, last: int) -> list[_Write]:
+        revisions = [revision for revision in self._revisions() if revision <= last]
+        writes = list(self._writes(revisions))
+        first = next((write.revision for write in writes if write.is_whole), 1)
+        if missing := set(range(first, last + 1)).difference(revisions):
+            raise ValueError(f"{self.path} cannot be read at revision {last}: it lacks revision {max(missing)}")
+        return writes
+
+    def _writes(self, revisions: Sequence[int] | None = None) -> Iterator[_Write]:
         """The finished writes that make up the table, from the newest back to the last whole one."""
-        for revision in reversed(self._revisions()):
+        for revision in reversed(self._revisions() if revisions is None else revisions):
             parent = f"{self.path}/{REVISION}={revision}"
             for kind in sorted(partition_values(self._files.names(parent), "kind"), reverse=True):
                 entries = self._files.names(f"{parent}/kind={kind}")

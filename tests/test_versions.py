@@ -74,6 +74,40 @@ def test_any_run_of_upserts_deletions_and_compactions_equals_a_dictionary(spark,
         assert content(stored) == sorted((*key, n) for key, n in expected.items())
 
 
+def test_the_changes_between_revisions_are_those_between_dictionaries(spark, tmp_path):
+    stored, states, rng = VersionedTable(spark, str(tmp_path), SCHEMA, KEY), [{}], random.Random(5)
+    keys = [(symbol, day) for symbol in "ABC" for day in range(2)]
+    for step in range(5):
+        written, withdrawn = {key: rng.randrange(2) for key in rng.sample(keys, 3)}, rng.sample(keys, 2)
+        upserted = rows(spark, *((*key, n) for key, n in written.items()))
+        stored.upsert(upserted, rows(spark, *((*key, 0) for key in withdrawn)))
+        states.append({key: n for key, n in states[-1].items() if key not in withdrawn} | written)
+        if step == 2:
+            stored.compact()
+    assert stored.revision() == 5
+    for since, until in [(0, 2), (1, 2), (2, 4), (3, 5), (5, 5)]:
+        found = stored.changes(since, until).select(*KEY, "before.version", "after.version").collect()
+        pairs = [(*key, states[since].get(key), states[until].get(key)) for key in keys]
+        differing = [pair for pair in pairs if pair[2] != pair[3]]
+        assert sorted((symbol, (ts - OPENING).days, *both) for symbol, ts, *both in found) == differing
+
+
+def test_changes_open_no_untouched_session_and_ignore_an_outdated_version(spark, stored):
+    stored.upsert(rows(spark, ("A", 0, 6), ("B", 0, 4)))
+    for file in Path(stored.path).glob("*/*/session=2025-11-04/*.parquet"):
+        file.write_text("spoilt for this test")
+    assert stored.changes(1, 2).select("symbol", "before.version", "after.version").collect() == [("A", 5, 6)]
+
+
+def test_changes_since_an_expired_revision_are_refused(spark, stored, monkeypatch):
+    stored.upsert(rows(spark, ("A", 0, 6)))
+    stored.compact()
+    monkeypatch.setattr(stored, "_revisions", lambda: [2])
+    assert stored.changes(2, 2).isEmpty()
+    with pytest.raises(ValueError, match="lacks revision 1"):
+        stored.changes(1, 2)
+
+
 def test_the_newest_time_skips_a_session_whose_rows_are_all_withdrawn(spark, stored):
     stored.upsert(rows(spark), withdrawn=rows(spark, ("A", 1, 5)))
     assert stored.newest_time() == OPENING
