@@ -22,6 +22,7 @@ from strikeline.plans import features, forecasts, indicators, market_data, model
 from strikeline.session import build_session
 from strikeline.sources.inputs import VOL_INDEX_SYMBOL, Market
 from strikeline.sources.tables import save_table
+from strikeline.streaming.alerts import SignalAlerts
 from strikeline.streaming.bars import ClosedBars, IndexAlignment, NewestBars, TickBars
 from strikeline.streaming.indicators import BarScoring, ChampionScoring, CurrentIndicators
 from strikeline.streaming.signals import BoardStatus, LiveSignals, SignalRefresh
@@ -36,6 +37,7 @@ STREAM_JOBS = {
     "bar-scores": BarScoring,
     "champion-scores": ChampionScoring,
     "live-signals": LiveSignals,
+    "signal-alerts": SignalAlerts,
     "board-status": BoardStatus,
 }
 
