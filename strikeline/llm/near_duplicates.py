@@ -26,6 +26,7 @@ from strikeline.cluster import join_totals, unused_name
 from strikeline.llm import arrays
 from strikeline.llm.components import connect, with_root
 from strikeline.llm.probminhash import ROUNDING, band_keys, signatures, verified_links, weighted_shingles
+from strikeline.llm.sieve import sift
 from strikeline.llm.staging import row_key, stage
 from strikeline.llm.tasks import Columns, map_batches, on_texts, valid_text
 
@@ -64,13 +65,17 @@ def near_duplicate_classes(docs: DataFrame, search: NearSearch = NearSearch()) -
 
 
 def drop_near_duplicates(docs: DataFrame, search: NearSearch = NearSearch()) -> DataFrame:
-    """The one row of each class that ``near_duplicate_classes`` keeps, with all its columns."""
+    """The one row of each class that ``near_duplicate_classes`` keeps, with all its columns.
+
+    Only the rows that may have to go are shuffled.
+    """
     key, rank = unused_name("key", docs), unused_name("rank", docs)
-    keepers = stage(_classes(docs, search).where("keep").select(F.col("key").alias(key)), "keepers")
-    # Spark cuts repeated rows down to one ahead of the shuffle, which then serves the join as well.
+    verdicts = stage(_classes(docs, search).select(F.col("key").alias(key), "keep"), "verdicts")
+    doubtful, safe = sift(docs.withColumn(key, row_key()), verdicts.where("NOT keep"), key)
+    # Spark cuts repeated rows down to one ahead of the shuffle.
     first = F.row_number().over(Window.partitionBy(key).orderBy(F.lit(0)))
-    distinct = docs.withColumn(key, row_key()).withColumn(rank, first).where(F.col(rank) == 1)
-    return distinct.join(keepers, key, "left_semi").drop(key, rank)
+    distinct = doubtful.withColumn(rank, first).where(F.col(rank) == 1).drop(rank)
+    return safe.unionByName(distinct.join(verdicts.where("keep"), key, "left_semi")).drop(key)
 
 
 def _classes(docs: DataFrame, search: NearSearch) -> DataFrame:
@@ -88,9 +93,9 @@ def _classes(docs: DataFrame, search: NearSearch) -> DataFrame:
 
     followers = _followers(nodes)
     candidates = followers.select(F.explode(F.array("leader", "node")).alias("node")).distinct()
-    wanted = nodes.join(candidates, "node").select("node", "first.key")
-    texts = docs.select(row_key().alias("key"), valid_text().alias("text")).join(wanted, "key")
-    texts = stage(texts.select("node", "text").distinct(), "candidate-texts")
+    wanted = stage(nodes.join(candidates, "node").select("node", "first.key"), "candidates")
+    texts = sift(docs.select(row_key().alias("key"), valid_text().alias("text")), wanted, "key").candidates
+    texts = stage(texts.join(wanted, "key").select("node", "text").distinct(), "candidate-texts")
 
     roots = connect(_verify(_leader_tiles(followers, search.tile_size), texts, search))
     nodes = with_root(nodes.drop("buckets", "load"), roots)
