@@ -26,6 +26,7 @@ from strikeline.llm.disk_queue import Workspace
 from strikeline.llm.expressions import bind, merge_runs
 from strikeline.llm.induced_sort import Suffixes, sorted_suffixes
 from strikeline.llm.minimizers import anchor_segments
+from strikeline.llm.sieve import sift
 from strikeline.llm.staging import mounted_path, qualified, row_key, shuffle_partitions, stage
 from strikeline.llm.tasks import Columns, map_batches
 
@@ -84,7 +85,8 @@ def find_repeats(
     by_window = F.map_from_entries(F.collect_list(F.struct("window", "spans")))
     key, found = unused_name("key", docs), unused_name("found", docs)
     spans = stage(_merged_spans(starts, F.col("window")).groupBy("key").agg(by_window).toDF(key, found), "repeat-spans")
-    joined = docs.withColumn(key, row_key()).join(spans, key, "left")
+    marked, clean = sift(docs.withColumn(key, row_key()), spans, key)
+    joined = marked.join(spans, key, "left").unionByName(clean, allowMissingColumns=True)
     columns = {name: F.coalesce(F.col(found)[length], F.array()) for name, length in lengths.items()}
     return joined.withColumns(columns).drop(key, found)
 
@@ -236,7 +238,8 @@ def _passages(texts: DataFrame, windows: Sequence[int], k: int) -> DataFrame:
     anchors = segments.groupBy("anchor").agg(
         F.sum("hits").alias("n_hits"), F.min(F.xxhash64("key", F.shiftright("first", _STRETCH_BITS))).alias("stretch")
     )
-    candidates = join_totals(segments, anchors.where(F.col("n_hits") > 1), ["anchor"])
+    shared = stage(anchors.where(F.col("n_hits") > 1), "shared-anchors")
+    candidates = sift(segments, shared, "anchor").candidates.join(shared, "anchor")
     alone = (F.col("n_hits") > _FEW_HITS) & F.lit(k < window)
     route = F.when(alone, F.col("anchor")).otherwise(F.col("stretch"))
 
@@ -260,9 +263,9 @@ def _passages(texts: DataFrame, windows: Sequence[int], k: int) -> DataFrame:
 
     in_order = F.sort_array(F.collect_set(F.struct("first", "last", route.alias("route"), alone.alias("alone"))))
     pieces = merge_runs(in_order, continues, lambda first, last: first.withField("last", last["last"]))
-    wanted = candidates.groupBy("key").agg(pieces.alias("pieces"))
+    wanted = stage(candidates.groupBy("key").agg(pieces.alias("pieces")), "wanted-pieces")
     extracted = F.inline(F.zip_with("pieces", F.transform("pieces", overhang_of), extract))
-    extracted = join_totals(texts, wanted, ["key"]).select("key", "place", extracted)
+    extracted = sift(texts, wanted, "key").candidates.join(wanted, "key").select("key", "place", extracted)
     passage = F.struct(F.xxhash64("route").alias("scope"), F.xxhash64("data", "overhang").alias("content"))
     place = F.col("place").withField("offset", F.col("place.offset") + F.col("offset"))
     return extracted.withColumns({"place": place, "passage": passage, "n_bytes": F.length("data")}).drop("route")
