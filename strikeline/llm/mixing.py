@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,6 +24,7 @@ from pyspark.sql.types import IntegralType
 from strikeline.cluster import broadcast_if_small, max_group_rows
 from strikeline.llm.deadlines import earliest_deadline_first
 from strikeline.llm.expressions import div
+from strikeline.llm.sieve import sift
 from strikeline.llm.staging import shuffle_partitions, stage
 
 Weights = Mapping[str | None, float] | DataFrame
@@ -36,6 +38,8 @@ _MAX_TIES = 500
 _TURNS_PER_ROW = 10_000
 # A listed source's stream is its name behind a prefix, so that the stream of all others is distinct and sorts last.
 _LISTED, _OTHERS = "0", "1"
+_RANGE = ("stream", "hash_range")
+_SHUFFLE_BY = ("doc_id", "text")
 
 
 def tempered_weights(docs: DataFrame, temperature: float = 2.0, epochs: int = 1) -> DataFrame:
@@ -58,7 +62,7 @@ def schedule_mix(
     weights: Weights,
     block_docs: int = 1,
     epochs: int = 1,
-    shuffle_by: Sequence[str] = ("doc_id", "text"),
+    shuffle_by: Sequence[str] = _SHUFFLE_BY,
     seed: int = 0,
 ) -> DataFrame:
     """Give every row its place in a mix in which each ``source`` keeps to its share of ``weights``.
@@ -81,6 +85,38 @@ def schedule_mix(
     Ranks come from counts per hash range and a window within each range, so a large source is spread over all tasks.
     So is a tie of more rows than a task should take.
     """
+    _, scheduled, places = _schedule(docs, weights, block_docs, epochs, shuffle_by, seed)
+    passed_on = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in places]
+    return scheduled.select(*passed_on, *(place.alias(name) for name, place in places.items()))
+
+
+def mix_sources(docs: DataFrame, weights: Weights, block_docs: int = 1, epochs: int = 1, seed: int = 0) -> DataFrame:
+    """The rows that ``schedule_mix`` puts in the mix, with their own columns, in the order of the mix.
+
+    The schedule is worked out on hashes alone. Whole rows are shuffled once to meet their seats, by their number in a
+    hash range, and once into order. A range without any seat is left behind before that.
+    """
+    rows, scheduled, places = _schedule(docs, weights, block_docs, epochs, _SHUFFLE_BY, seed)
+    seats = scheduled.where(places["in_mix"]).select(*_RANGE, "in_range", places["mix_position"].alias("position"))
+    seats = stage(seats, "mix-seats")
+    both = sift(rows, seats.select(*_RANGE).distinct(), *_RANGE).candidates.unionByName(seats, allowMissingColumns=True)
+    positions = F.collect_list("position").over(Window.partitionBy(*_RANGE, "in_range"))
+    met = both.withColumn("in_range", F.coalesce("in_range", _number_in_range())).withColumn("positions", positions)
+    seated = met.where(F.col("draw").isNotNull()).select("row", F.explode("positions").alias("position"))
+    return seated.orderBy("position").select("row.*")
+
+
+class _Schedule(NamedTuple):
+    """The ``rows`` with their draws and ranges, the same ``scheduled`` per epoch, and the ``places`` of the latter."""
+
+    rows: DataFrame
+    scheduled: DataFrame
+    places: dict[str, Column]
+
+
+def _schedule(
+    docs: DataFrame, weights: Weights, block_docs: int, epochs: int, shuffle_by: Sequence[str], seed: int
+) -> _Schedule:
     if block_docs < 1 or epochs < 1:
         raise ValueError("block_docs and epochs must be positive")
     spark = docs.sparkSession
@@ -126,7 +162,7 @@ def schedule_mix(
     earlier = F.sum("count").over(Window.partitionBy("stream").orderBy("hash_range")) - F.col("count")
     first_ranks = counts.select("stream", "hash_range", earlier.alias("first_rank")).join(streams, "stream", "left")
     ranked = (
-        rows.withColumn("in_range", F.row_number().over(Window.partitionBy("stream", "hash_range").orderBy("draw")) - 1)
+        rows.withColumn("in_range", _number_in_range())
         .join(broadcast_if_small(first_ranks, counts.count()), ["stream", "hash_range"])
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.when(own_tickets.isNull(), 0).otherwise(epochs - 1))))
         .withColumn("rank", F.col("epoch") * size + F.col("first_rank") + F.col("in_range"))
@@ -142,16 +178,11 @@ def schedule_mix(
         "mix_position": slot * block_docs + F.col("rank") % block_docs,
         "in_mix": F.coalesce(slot < horizon, F.lit(False)),
     }
-    passed_on = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in places]
-    scheduled = with_slot(ranked.withColumn("block", div(F.col("rank"), block_docs)))
-    return scheduled.select(*passed_on, *(place.alias(name) for name, place in places.items()))
+    return _Schedule(rows, with_slot(ranked.withColumn("block", div(F.col("rank"), block_docs))), places)
 
 
-def mix_sources(docs: DataFrame, weights: Weights, block_docs: int = 1, epochs: int = 1) -> DataFrame:
-    """The rows that ``schedule_mix`` puts in the mix, with their own columns, in the order of the mix."""
-    packed = docs.select(F.struct("*").alias("row"), "source")
-    scheduled = schedule_mix(packed, weights, block_docs, epochs, shuffle_by=("row.doc_id", "row.text"))
-    return scheduled.where("in_mix").orderBy("mix_position").select("row.*")
+def _number_in_range() -> Column:
+    return F.row_number().over(Window.partitionBy(*_RANGE).orderBy(F.asc_nulls_last("draw"))) - 1
 
 
 def as_tickets(weights: Sequence[float]) -> list[int]:

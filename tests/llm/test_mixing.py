@@ -80,6 +80,17 @@ def test_a_small_source_is_read_again_for_more_epochs(spark):
     assert Counter(Counter(row.doc_id for row in rows).values()) == {1: 10, 2: 2}
 
 
+def test_whole_rows_take_the_scheduled_places_even_in_a_split_tie(spark, set_conf):
+    set_conf(MAX_GROUP_ROWS, 10)
+    odd = [(doc_id, text, None, "theirs") for doc_id, text in ODD_ROWS]
+    rows = [*odd, *[(1, "same", "twins", "theirs")] * 120, *((n, "web", "web", str(n)) for n in range(400))]
+    docs, weights = spark.createDataFrame(rows, "doc_id long, text string, source string, position string"), {None: 1}
+    weights |= {"twins": 10, "web": 3}
+    scheduled = schedule_mix(docs, weights, block_docs=2, epochs=2).where("in_mix").orderBy("mix_position")
+    mixed = mix_sources(docs, weights, block_docs=2, epochs=2).collect()
+    assert len(mixed) > 200 and mixed == scheduled.select(docs.columns).collect()
+
+
 def test_tempering_holds_back_the_large_source_and_weighs_each_tiny_one(spark):
     docs = documents(spark, [*from_sources(large=1600, small=396, one=1, two=1), (1, "a"), (2, "b")])
     # 2,000 rows times 40 / (40 + 19.9 + 1 + 1 + 1.41) for the large source.
