@@ -27,7 +27,7 @@ from strikeline.llm import arrays
 from strikeline.llm.components import connect, with_root
 from strikeline.llm.probminhash import ROUNDING, band_keys, signatures, verified_links, weighted_shingles
 from strikeline.llm.sieve import sift
-from strikeline.llm.staging import row_key, stage
+from strikeline.llm.staging import row_key, shuffle_partitions, stage
 from strikeline.llm.tasks import Columns, map_batches, on_texts, valid_text
 
 # In filling a tile, a text counts once for every so many bytes.
@@ -137,7 +137,7 @@ def _followers(nodes: DataFrame) -> DataFrame:
 def _leader_tiles(followers: DataFrame, tile_size: int) -> DataFrame:
     """Tiles of a leader and its followers. Those of a large bucket are dealt out over many."""
     n_parts = F.ceil(F.col("bucket_load") / tile_size)
-    pairs = followers.withColumn("tile", F.xxhash64("leader", n_parts, _part(n_parts)))
+    pairs = followers.withColumn("tile", _tile(n_parts, _part(n_parts)))
     seats = pairs.select("tile", F.posexplode(F.array("leader", "node")).alias("seat", "node")).distinct()
     return seats.select("tile", "node", F.col("node").alias("root"), (F.col("seat") == 0).alias("probe"))
 
@@ -176,7 +176,7 @@ def _cross_tiles(members: DataFrame, tile_size: int) -> DataFrame:
     block = F.when(outside, _part(n_outside)).otherwise(n_outside + _part(n_main))
     last_partner = F.when(outside, n_outside + n_main).otherwise(n_outside) - 1
     seats = members.withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
-    tile = F.xxhash64("leader", F.least(block, "partner"), F.greatest(block, "partner"))
+    tile = _tile(n_outside, F.greatest(block, "partner") * n_outside + F.least(block, "partner"))
     return seats.select(tile.alias("tile"), "node", "root", (block <= F.col("partner")).alias("probe"))
 
 
@@ -184,6 +184,11 @@ def _part(n_parts: Column) -> Column:
     return F.pmod(F.xxhash64("node"), n_parts)
 
 
+def _tile(tiling: Column, index: Column) -> Column:
+    """A leader's tiles have consecutive numbers, so they go to the tasks in turn instead of piling up by chance."""
+    return F.shiftright(F.xxhash64("leader", tiling), 1) + index
+
+
 def _verify(seats: DataFrame, texts: DataFrame, search: NearSearch) -> DataFrame:
     """Compare each tile's probes with its other texts exactly, and link the roots of those that are alike."""
 
@@ -193,4 +198,6 @@ def _verify(seats: DataFrame, texts: DataFrame, search: NearSearch) -> DataFrame
         ends = roots[np.array(verified_links(shingles, probes, roots, search.threshold), np.int64)]
         return pa.table({"node": ends.ravel()[::2], "other": ends.ravel()[1::2]})
 
-    return seats.join(texts, "node").groupBy("tile").applyInArrow(link, "node long, other long")
+    n_tasks = shuffle_partitions(seats.sparkSession)
+    seated = seats.join(texts, "node").withColumn("task", F.pmod("tile", F.lit(n_tasks)).cast("int"))
+    return seated.repartitionById(n_tasks, "task").groupBy("task", "tile").applyInArrow(link, "node long, other long")
