@@ -38,7 +38,7 @@ def parcels(kind: str, sender: int, shards: np.ndarray, records: np.ndarray) ->
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(records).view(np.uint8))]
     data = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
     if records.nbytes > _WORTH_COMPRESSING * len(starts):
-        packed = (min(plain, pa.compress(plain, "zstd", asbytes=True), key=len) for plain in map(bytes, data))
+        packed = (min(part.tobytes(), _compressed(part), key=len) for part in np.split(records, starts[1:]))
         data = pa.array(packed, pa.large_binary())
     return {
         "kind": pa.repeat(kind, len(starts)),
@@ -49,6 +49,18 @@ def parcels(kind: str, sender: int, shards: np.ndarray, records: np.ndarray) ->
     }
 
 
+def _compressed(records: np.ndarray) -> bytes:
+    """Bare keys tend to be sorted, so they go as gaps, whose upper byte planes are next to empty."""
+    if records.dtype == np.int64:
+        records = np.diff(records, prepend=0).view(np.uint8).reshape(-1, 8).T.copy()
+    return pa.compress(records.tobytes(), "zstd", asbytes=True)
+
+
+def _decompressed(packed: np.ndarray, n_bytes: int, dtype: np.dtype) -> np.ndarray:
+    data = np.frombuffer(pa.decompress(packed, n_bytes, "zstd"), np.uint8)
+    return data.reshape(8, -1).T.copy().view(np.int64).cumsum() if dtype == np.int64 else data
+
+
 def bundle(kind: str, shard: int, number: int = 0, **arrays: np.ndarray) -> Columns:
     """One compressed parcel of arrays of non-negative integers, with a ``number`` that Spark can add up.
 
@@ -78,7 +90,7 @@ class Inbox:
         (data, offsets), numbers = flat_bytes(found["data"].combine_chunks()), found["number"].to_numpy()
         if len(data) < numbers.sum() * dtype.itemsize:
             parts = zip(np.split(data, offsets[1:-1]), (numbers * dtype.itemsize).tolist())
-            plain = (part if len(part) == size else pa.decompress(part, size, "zstd") for part, size in parts)
+            plain = (part if len(part) == size else _decompressed(part, size, dtype) for part, size in parts)
             data = np.frombuffer(b"".join(plain), np.uint8)
         return data.view(dtype), np.repeat(found["sender"].to_numpy(), numbers)
 

@@ -129,6 +129,13 @@ def test_small_compressible_and_incompressible_parcels_arrive_in_the_order_of_th
     assert list(zip(senders, keys)) == [(sender, key) for sender in sorted(sent) for key in sent[sender]]
 
 
+def test_sorted_keys_travel_as_gaps(spark):
+    sent = np.sort(np.random.default_rng(0).integers(2**62, 2**62 + 2**56, 100_000))
+    rows = as_batch(parcels("keys", 0, 0 * sent, sent), arrow_schema(PARCEL))
+    assert rows.nbytes < 0.7 * sent.nbytes
+    np.testing.assert_array_equal(Inbox(pa.table(rows)).records("keys", sent.dtype)[0], sent)
+
+
 @pytest.fixture(scope="module")
 def model(spark, tmp_path_factory) -> LanguageModel:
     folder = str(tmp_path_factory.mktemp("language") / "model")
