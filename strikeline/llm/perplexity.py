@@ -7,7 +7,7 @@ The answers come back in the order asked, and the block works out every token's
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import partial
 
 import numpy as np
@@ -70,16 +70,29 @@ def _answer_type(length: int, settings: PitmanYor) -> np.dtype:
 def _as_blocks(batches: Iterator[pa.RecordBatch], settings: PitmanYor) -> Iterator[Columns]:
     first = TaskContext.get().partitionId() * _BLOCKS_PER_PARTITION
     for block, (ids, tokens) in enumerate(token_blocks(batches, settings.task_tokens), first):
-        word_keys, _, words = arrays.distinct(tokens)
         id_halves = ids.fill_null(0).to_numpy().view(np.uint32).astype(np.int64)
         unnamed = np.flatnonzero(ids.is_null().to_numpy(zero_copy_only=False))
-        yield bundle("block", block, len(tokens), keys=word_keys, words=words, id_halves=id_halves, unnamed=unnamed)
+        yield bundle("block", block, len(tokens), **_coded(tokens), id_halves=id_halves, unnamed=unnamed)
+
+
+def _coded(tokens: np.ndarray) -> dict[str, np.ndarray]:
+    """A block's sorted ``keys`` and each token's code. Common words get small codes, which compress better."""
+    keys, _, words = arrays.distinct(tokens)
+    rarity = np.log2(len(tokens) / np.bincount(words)).astype(np.uint8)
+    codes = np.empty(len(keys), np.int32)
+    codes[rarity.argsort(kind="stable")] = np.arange(len(keys))
+    return {"keys": keys, "rarity": rarity.astype(np.int32), "codes": codes[words]}
+
+
+def _words(block: Mapping[str, np.ndarray]) -> np.ndarray:
+    """Each token of a coded block as an index of its keys."""
+    return block["rarity"].astype(np.uint8).argsort(kind="stable")[block["codes"]]
 
 
 def _ask(batches: Iterator[pa.RecordBatch], length: int, n_shards: int) -> Iterator[Columns]:
     for inbox in (Inbox(pa.table(batch[row : row + 1])) for batch in batches for row in range(len(batch))):
         block = inbox.arrays("block")
-        keys = ngrams_up_to(length, block["keys"], block["words"])[-1].keys
+        keys = ngrams_up_to(length, block["keys"], _words(block))[-1].keys
         yield parcels("questions", inbox.shard, shard_of(keys, n_shards), keys)
 
 
@@ -107,7 +120,8 @@ def _answer(length: int, settings: PitmanYor, inbox: Inbox) -> Iterator[Columns]
 
 def _score(model: LanguageModel, inbox: Inbox) -> Iterator[Columns]:
     settings, block = model.settings, inbox.arrays("block")
-    words, levels = block["words"], ngrams_up_to(settings.order, block["keys"], block["words"])
+    words = _words(block)
+    levels = ngrams_up_to(settings.order, block["keys"], words)
     answers = [inbox.records(f"answers-{n}", _answer_type(n, settings))[0] for n in range(1, settings.order + 1)]
 
     mean = np.zeros(len(levels[-1].keys))
