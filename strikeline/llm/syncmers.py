@@ -20,6 +20,8 @@ _MAX_BLOCK = 8
 # Blocks examined at a time, which bounds the arrays of hashes for a text of any length.
 _BLOCKS_PER_STRETCH = 512
 _LOW_32_BITS = 0xFFFFFFFF
+# Seven Base64 digits hold an anchor's hash and its offset within a page of 1,024 bytes.
+_DIGITS, _SPELT_BITS = 7, 42
 
 
 def with_fingerprint(docs: DataFrame, k: int = K, s: int = S) -> DataFrame:
@@ -63,7 +65,10 @@ def updated_syncmers(text: Column, old_anchors: Column, unchanged_bytes: Column,
 
 
 def as_fingerprint(anchors: Column) -> Column:
-    """Anchors as one string of hexadecimal numbers between spaces. A run of equal syncmers is spelt once."""
+    """Anchors as one string, of seven Base64 digits each. A run of equal syncmers is spelt once.
+
+    The first anchor on any later page of the text follows a space, that page's number and a colon.
+    """
 
     def firsts(anchors: Column) -> Column:
         def is_new(anchor: Column, index: Column) -> Column:
@@ -71,12 +76,32 @@ def as_fingerprint(anchors: Column) -> Column:
 
         return F.filter(anchors, is_new)
 
-    return F.array_join(F.transform(bind(anchors, firsts), lambda anchor: F.hex(anchor)), " ")
+    def spelt(anchors: Column) -> Column:
+        def spell(anchor: Column, index: Column) -> Column:
+            page, last_page = (F.shiftright(one, _SPELT_BITS) for one in (anchor, F.get(anchors, index - 1)))
+            heading = F.concat(F.lit(" "), page.cast("string"), F.lit(":"))
+            # Of the eight digits for the lowest six bytes, the first lies within the page's number.
+            six_bytes = F.unhex(F.lpad(F.hex(anchor.bitwiseAND((1 << 48) - 1)), 12, "0"))
+            digits = F.substring(F.base64(six_bytes), 2, _DIGITS)
+            return F.when(page > F.coalesce(last_page, F.lit(0)), F.concat(heading, digits)).otherwise(digits)
+
+        return F.array_join(F.transform(anchors, spell), "")
+
+    return bind(bind(anchors, firsts), spelt)
 
 
 def from_fingerprint(fingerprint: Column) -> Column:
     """The anchors that ``as_fingerprint`` spelt out."""
-    return F.transform(F.split(fingerprint, " "), lambda digits: F.conv(digits, 16, 10).cast("long"))
+
+    def on_page(page: Column) -> Column:
+        def anchor(digits: Column) -> Column:
+            spelt = F.conv(F.hex(F.unbase64(F.concat(F.lit("A"), digits))), 16, 10).cast("long")
+            return F.shiftleft(page[0].cast("long"), _SPELT_BITS) + spelt
+
+        return F.transform(F.regexp_extract_all(page[1], F.lit("." * _DIGITS), 0), anchor)
+
+    pages = F.transform(F.split(F.concat(F.lit("0:"), fingerprint), " "), lambda page: F.split(page, ":"))
+    return F.flatten(F.transform(pages, on_page))
 
 
 def likeness(left: Column, right: Column) -> Column:

@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from strikeline.llm.syncmers import (
+    as_fingerprint,
     closed_syncmers,
     from_fingerprint,
     likeness,
@@ -49,6 +50,15 @@ def test_anchors_are_exactly_the_closed_syncmers(spark, capsys, k, s):
     assert "Python" not in capsys.readouterr().out
 
 
+def test_a_fingerprint_is_under_half_its_text_and_holds_any_offset(spark):
+    [row] = with_fingerprint(documents(spark, [(1, prose(5000, 1))])).collect()
+    assert len(row.fingerprint) < 0.46 * len(row.text.encode())
+
+    anchors = [1024 << 32, 2047 << 32 | 0xFFFFFFFF, 2048 << 32 | 1, (2**31 - 1) << 32 | 0xFFFFFFFE]
+    spelt = as_fingerprint(F.lit(anchors))
+    assert spark.range(1).select(from_fingerprint(spelt)).collect() == [(anchors,)]
+
+
 def test_a_moved_passage_is_matched_at_its_new_position(spark):
     passage, before = prose(300, "passage"), prose(100, "before")
     pairs = [(passage, before + passage), (passage, passage), (passage, before), (None, ""), ("short", "shirt")]
