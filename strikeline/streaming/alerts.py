@@ -35,10 +35,10 @@ _ALERT = record(
 
 
 def to_alerts(changes: DataFrame) -> DataFrame:
-    """For each signal whose terms differ ``before`` and ``after``, both sets of terms and the first ``alert`` that fits.
+    """For each signal whose terms differ ``before`` and ``after``, both sets and the first ``alert`` that fits.
 
-    A signal is ``opened``, ``withdrawn``, ``reversed`` in direction, ``rolled`` to another strike, or ``repriced`` in its
-    levels or lots. ``ts`` and ``score_id`` name the forecast behind the new terms, and are null for a withdrawal.
+    A signal is ``opened``, ``withdrawn``, ``reversed`` in direction, ``rolled`` to another strike, or ``repriced`` in
+    its levels or lots. ``ts`` and ``score_id`` name the forecast behind the new terms, and are null for a withdrawal.
     """
     before, after = F.col("before"), F.col("after")
 

@@ -20,8 +20,8 @@ def board(job: SignalAlerts, **signals: tuple[str, float, int] | None) -> DataFr
     ddl = "symbol string, contract string, option_entry double, signal_rank long, ts timestamp_ntz"
     direction = F.when(F.col("contract").endswith("CE"), "BULLISH").otherwise("BEARISH")
     given = job.spark.createDataFrame(rows, ddl).withColumn("direction", direction)
-    others = {field.name: F.lit(1).cast(field.dataType) for field in job._live.schema if field.name not in given.columns}
-    return given.withColumns(others)
+    others = [field for field in job._live.schema if field.name not in given.columns]
+    return given.withColumns({field.name: F.lit(1).cast(field.dataType) for field in others})
 
 
 def announced(job: SignalAlerts, *more: str) -> list[tuple]:
