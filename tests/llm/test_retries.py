@@ -46,4 +46,5 @@ def test_retried_tasks_change_no_result(tmp_path):
         calm, retried = process.submit(run_calmly_and_with_failures, str(tmp_path)).result()
     assert retried == calm and all(len(rows) == len(texts) for rows in calm)
     shard_files = sorted(len(list(ids.glob("*.bin"))) for ids in tmp_path.glob("shared/token-store-*/ids"))
-    assert shard_files == [3, 6]
+    # So few bytes make the least number of shards, and each failed attempt leaves one more file.
+    assert shard_files == [2, 4]
