@@ -2,13 +2,29 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BooleanType, IntegerType
 
+from strikeline.cluster import max_group_rows, task_count
 from strikeline.config import ModelConfig
 from strikeline.models.splits import PURGED, TRAIN
+from strikeline.models.storage import feature_matrix, key_values, keyed_schema
 from strikeline.operators.scans import RunningSum
 from strikeline.operators.series import Series
+from strikeline.sources.schemas import INTEGER, NUMBER
+
+_REPORT = {
+    "slot": IntegerType(),
+    "n_train": INTEGER,
+    "n_test": INTEGER,
+    "distance": NUMBER,
+    "n_outside": INTEGER,
+    "latest_outside": BooleanType(),
+}
 
 
 def drift(rows: DataFrame, config: ModelConfig = ModelConfig(), tolerance: float = 1e-9) -> DataFrame:
@@ -17,20 +33,57 @@ def drift(rows: DataFrame, config: ModelConfig = ModelConfig(), tolerance: float
     ``n_outside`` counts the test values beyond the range of the training ones, where trees can only extrapolate flatly,
     and ``latest_outside`` says if the newest is. Values within ``tolerance`` of each other count as equal.
 
-    Each value enters one sorted sweep twice: as itself, and as an echo ``tolerance`` higher. The distance is the most
-    by which one side's share of echoes ever leads the other side's share of values.
+    Each value counts twice: as itself, and as an echo ``tolerance`` higher. The distance is the most by which one
+    side's share of echoes ever leads the other side's share of values. A symbol's vectors are shuffled whole, and
+    compared within a task unless they are too many for one.
     """
     n_test = F.col("series_rows") - F.col("n_train") - config.purge_rows
     compared = rows.where((F.col("split") != PURGED) & (F.col("n_train") > 0) & (n_test > 0))
-    points = compared.select(
+    compared = compared.select(
         "symbol",
         "position",
         "n_train",
         n_test.alias("n_test"),
         (F.col("split") == TRAIN).alias("trains"),
         (F.col("position") == F.col("series_rows") - 1).alias("latest"),
-        F.posexplode("features").alias("slot", "value"),
+        "features",
     )
+    spark = rows.sparkSession
+    is_long = F.col("n_train") + F.col("n_test") > max_group_rows(spark)
+    n_short, n_long = compared.agg(F.count_if(~is_long), F.count_if(is_long)).first()
+    short = compared.where(~is_long).repartition(task_count(spark, n_short, 10_000, 500_000), "symbol")
+    report = _compare_within_tasks(short, tolerance)
+    if n_long:
+        # Each row is about to become two per feature, so a task is given few.
+        long = compared.where(is_long).repartition(task_count(spark, n_long, 10_000, 100_000), "symbol", "position")
+        report = report.unionByName(_sweep_across_tasks(long, tolerance))
+    return report.withColumn("slot", F.get(F.lit(list(config.features)), "slot")).withColumnRenamed("slot", "feature")
+
+
+def _compare_within_tasks(compared: DataFrame, tolerance: float) -> DataFrame:
+    schema = keyed_schema(compared, ["symbol"], _REPORT)
+    arrow_schema = to_arrow_schema(schema)
+
+    def lead(own: np.ndarray, other: np.ndarray) -> float:
+        reached = np.searchsorted(other, own + tolerance, side="right")
+        return (np.arange(1, len(own) + 1) / len(own) - reached / len(other)).max()
+
+    def compare(rows: pa.Table) -> pa.Table:
+        facts, report = key_values(rows, ["symbol", "n_train", "n_test"]), []
+        trains, latest = rows["trains"].to_numpy(), rows["latest"].to_numpy()
+        for slot, values in enumerate(feature_matrix(rows).T):
+            train, test = np.sort(values[trains]), np.sort(values[~trains])
+            outside = ~trains & ((values + tolerance < train[0]) | (values > train[-1] + tolerance))
+            strays = {"n_outside": int(outside.sum()), "latest_outside": bool(outside[latest].any())}
+            report.append({**facts, "slot": slot, "distance": max(lead(train, test), lead(test, train)), **strays})
+        return pa.Table.from_pylist(report, arrow_schema)
+
+    return compared.drop("position").groupBy("symbol").applyInArrow(compare, schema)
+
+
+def _sweep_across_tasks(compared: DataFrame, tolerance: float) -> DataFrame:
+    """The same report from running counts over sorted values and echoes, which can be cut into chunks."""
+    points = compared.select("*", F.posexplode("features").alias("slot", "value")).drop("features")
     trains, echo = F.col("trains"), F.col("echo")
     points = points.withColumn("echo", F.explode(F.lit([False, True])))
     points = points.withColumn("value", F.col("value") + F.when(echo, tolerance).otherwise(0.0))
@@ -46,9 +99,8 @@ def drift(rows: DataFrame, config: ModelConfig = ModelConfig(), tolerance: float
     train_leads = F.col("train_echoes") / F.col("n_train") - F.col("test_values") / F.col("n_test")
     test_leads = F.col("test_echoes") / F.col("n_test") - F.col("train_values") / F.col("n_train")
     outside = ~trains & F.when(echo, F.col("train_values") == 0).otherwise(F.col("train_echoes") == F.col("n_train"))
-    report = swept.groupBy("symbol", "slot", "n_train", "n_test").agg(
+    return swept.groupBy("symbol", "slot", "n_train", "n_test").agg(
         F.max(F.greatest(train_leads, test_leads)).alias("distance"),
         F.count_if(outside).alias("n_outside"),
         F.bool_or(outside & F.col("latest")).alias("latest_outside"),
     )
-    return report.withColumn("slot", F.get(F.lit(list(config.features)), "slot")).withColumnRenamed("slot", "feature")

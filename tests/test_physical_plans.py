@@ -37,6 +37,11 @@ def test_a_run_shuffles_its_bars_once_from_scan_to_forecast(spark, tiny_dir, cap
     assert len(re.findall(r"\bExchange ", plan)) == plan.count("bars.parquet") == 1
 
 
+def test_drift_shuffles_whole_vectors_once(plan_of):
+    plan = plan_of("feature_drift")
+    assert "Generate" not in plan and len(re.findall(r"\bExchange ", plan)) == 1
+
+
 def test_averages_over_long_series_build_no_lists(spark, capsys):
     rows = spark.range(20_000).selectExpr("'A' AS symbol", "id AS ts", "double(id) AS x")
     Series.of(rows).with_scans(mean=Ewma(F.col("x"), 0.5), slow=Ewma(F.col("x"), 0.01)).df.explain()
