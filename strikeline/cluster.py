@@ -39,6 +39,12 @@ def broadcast_if_small(df: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(df) if n_rows <= max_broadcast_rows(df.sparkSession) else df
 
 
+def is_broadcast_by_spark(df: DataFrame) -> bool:
+    """Whether Spark estimates ``df`` to be small enough for a join to broadcast it unasked. No job runs."""
+    threshold = df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def group_sizes(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key with its ``group_rows``. Only the key columns are read, and counted before the shuffle."""
     return df.groupBy(*keys).agg(F.count("*").alias("group_rows"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from strikeline.config import FeatureConfig
+from strikeline.functions.clock import session_of
 from strikeline.functions.numeric import fails
 from strikeline.jobs.history import BarHistory
 from strikeline.jobs.incremental import STATE, SessionStates
@@ -23,6 +24,8 @@ from strikeline.sources.versions import VersionedTable
 
 _NOT_NUMBERS = {"symbol": TEXT, "ts": TIME, "trend_alignment": IntegerType(), "target": IntegerType()}
 FEATURE_SCHEMA = record(**{name: _NOT_NUMBERS.get(name, NUMBER) for name in FEATURE_COLUMNS})
+# Files of so many rows on average are not worth a shuffle of the whole table to merge them.
+_FILE_ROWS = 5_000
 
 
 def feature_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -76,9 +79,12 @@ class FeatureStore:
         return self._files.read_note(self._built_note) == "yes"
 
     def build(self, bars: DataFrame) -> None:
-        """Compute the whole table, replacing an earlier one."""
+        """Compute the whole table, replacing an earlier one. It is shuffled again only to avoid small files."""
         self._files.write_note(self._built_note, "no")
-        self.table.replace(self._states.start(bars).where(is_clean()))
+        rows = self._states.start(bars).where(is_clean())
+        files = rows.select(F.spark_partition_id().alias("task"), session_of().alias("day")).groupBy("task", "day")
+        [rows_per_file] = files.count().agg(F.avg("count")).first()
+        self.table.replace(rows, as_dealt=(rows_per_file or 0) >= _FILE_ROWS)
         self._files.write_note(self._built_note, "yes")
 
     def refresh(self, history: BarHistory, changed_bars: DataFrame) -> None:

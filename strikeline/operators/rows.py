@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strikeline.cluster import unused_name
+from strikeline.cluster import is_broadcast_by_spark, max_broadcast_rows, unused_name
 
 
 def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
@@ -30,10 +31,28 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return latest.select(*("_latest.*" if column == "_latest" else column for column in latest.columns))
 
 
+def near_and_far(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling them, the rows that may have one of the ``wanted`` keys, and those that cannot.
+
+    The leading key columns are hashed to a bounded number of buckets, and each bucket's span of the last column is
+    broadcast. That rules out most rows of series that change near their ends, however many the changes are.
+    """
+    *leading, last = wanted.columns
+    bucket = F.pmod(F.xxhash64(F.lit(0), *leading), F.lit(max(max_broadcast_rows(rows.sparkSession), 1)))
+    own, lowest, highest = (unused_name(purpose, rows) for purpose in ("bucket", "lowest", "highest"))
+    spans = F.broadcast(wanted.groupBy(bucket.alias(own)).agg(F.min(last).alias(lowest), F.max(last).alias(highest)))
+    is_near = (bucket == F.col(own)) & F.col(last).between(F.col(lowest), F.col(highest))
+    return rows.join(spans, is_near, "left_semi"), rows.join(spans, is_near, "left_anti")
+
+
 def overlay(base: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """``latest_per_key`` of both tables, where ``base`` has each key once.
 
     While Spark finds the changes small enough to broadcast, only the rows of ``base`` that they touch are shuffled.
+    Beyond that, only those that are near them in the last two keys.
     """
-    untouched, touched = (base.join(changes.select(*keys), list(keys), how) for how in ("left_anti", "left_semi"))
-    return untouched.unionByName(latest_per_key(touched.unionByName(changes), keys, order)).select(base.columns)
+    changed = changes.select(*keys)
+    near, *far = [base] if is_broadcast_by_spark(changed) else near_and_far(base, changed.select(*keys[-2:]))
+    untouched, touched = (near.join(changed, list(keys), how) for how in ("left_anti", "left_semi"))
+    newest = latest_per_key(touched.unionByName(changes), keys, order)
+    return reduce(DataFrame.unionByName, [untouched, newest, *far]).select(base.columns)

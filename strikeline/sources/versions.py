@@ -154,9 +154,12 @@ class VersionedTable(PartitionedTable):
             rows = latest_per_key(both, self.key, [*self.newest_by, REVISION]).select(stored.columns).subtract(stored)
         self.upsert(rows)
 
-    def replace(self, rows: DataFrame) -> VersionedTable:
-        """Make these rows, which have distinct keys, the whole table."""
-        self._write_next(rows.withColumn(WITHDRAWN, F.lit(False)), whole=True)
+    def replace(self, rows: DataFrame, *, as_dealt: bool = False) -> VersionedTable:
+        """Make these rows, which have distinct keys, the whole table.
+
+        ``as_dealt`` saves the shuffle by partition: every task writes a file into each partition that it has rows of.
+        """
+        self._write_next(rows.withColumn(WITHDRAWN, F.lit(False)), whole=True, as_dealt=as_dealt)
         return self
 
     def compact(self, keep: Callable[[DataFrame], DataFrame] | None = None) -> None:
@@ -227,17 +230,18 @@ class VersionedTable(PartitionedTable):
             return self.spark.read.schema(schema).parquet().limit(0)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(schema.names)
 
-    def _write_next(self, versions: DataFrame, whole: bool) -> None:
+    def _write_next(self, versions: DataFrame, whole: bool, as_dealt: bool = False) -> None:
         if others := [name for name in self._files.names(self.path) if not name.startswith((f"{REVISION}=", "_", "."))]:
             raise ValueError(f"{self.path} is not a versioned table: it has {others[0]}")
         self.schema = self.schema or versions.drop(WITHDRAWN).schema
         placed = versions.withColumn(self.partitioning.name, self.partitioning.value())
-        self._write(placed, max(self._revisions(), default=0) + 1, whole)
+        self._write(placed, max(self._revisions(), default=0) + 1, whole, as_dealt)
 
-    def _write(self, versions: DataFrame, revision: int, whole: bool) -> None:
+    def _write(self, versions: DataFrame, revision: int, whole: bool, as_dealt: bool = False) -> None:
         name, parent = self.partitioning.name, f"{self.path}/{REVISION}={revision}"
         kind = f"{_WHOLE}{len(self._files.names(parent)):04}" if whole else _CHANGES
         flag = F.col(WITHDRAWN).alias(WITHDRAWN, metadata={"key": self.key, "newest_by": self.newest_by})
-        rows = versions.select(*self.schema.names, flag, name).hint("rebalance", name)
+        rows = versions.select(*self.schema.names, flag, name)
+        rows = rows if as_dealt else rows.hint("rebalance", name)
         writer = rows.sortWithinPartitions(name, *self.key).write.option(_MARK_SUCCESS, True)
         writer.partitionBy(name).parquet(f"{parent}/kind={kind}")
