@@ -8,9 +8,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strikeline.cluster import broadcast_if_small, checkpoint
+from strikeline.cluster import broadcast_if_small, checkpoint, task_count
 from strikeline.operators.bars import is_valid_bar, valid_bars
-from strikeline.operators.rows import overlay
+from strikeline.operators.rows import near_and_far, overlay
 from strikeline.sources.provider import OK, check_downloads
 from strikeline.sources.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES, INTEGER, TEXT, TIME, record
 from strikeline.sources.tables import by_date
@@ -62,9 +62,13 @@ class BarHistory:
         return self.table.exists()
 
     def seed(self, bars: DataFrame) -> None:
-        """Start the history from existing bars, unless an earlier run has done so."""
+        """Start the history from existing bars, unless an earlier run has done so.
+
+        One shuffle by ranges of time brings together both the copies of a bar and the bars of a session.
+        """
         if not self.is_seeded():
-            self.table.replace(_as_versions(bars).distinct())
+            n_tasks = task_count(bars.sparkSession, bars.count(), fewest_rows=20_000, most_rows=1_000_000)
+            self.table.replace(_as_versions(bars).repartitionByRange(n_tasks, "ts", "symbol").distinct(), as_dealt=True)
 
     def add(self, bars: DataFrame) -> None:
         """Append the valid ones among bars that are no downloads. Any download outranks them."""
@@ -95,7 +99,8 @@ class BarHistory:
         stored, updated = self._combined(VersionedTable.read), F.col("row_id").isNotNull()
         downloaded = checkpoint(stored.where(updated))
         keys = downloaded.select(*BAR_KEY)
-        before = valid_bars(original).join(broadcast_if_small(keys, keys.count()), list(BAR_KEY), "left_semi")
+        near, _ = near_and_far(valid_bars(original), keys)
+        before = near.join(broadcast_if_small(keys, keys.count()), list(BAR_KEY), "left_semi")
         before = before.select(*BAR_KEY, F.struct(*BAR_VALUES).alias("before"))
         outcome = (
             F.when(F.col("before").isNull(), "inserted")

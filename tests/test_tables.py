@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from strikeline.jobs.history import BarHistory, Intake
 from strikeline.sources.schemas import INTEGER, TEXT, TIME, record
 from strikeline.sources.tables import PartitionedTable, StoredTable, save_table
-from tests.support import OPENING, bars_of, rows_by_file, table
+from tests.support import OPENING, bars_of, rows_by_file, shuffled_rows, table
 
 SCHEMA = record(symbol=TEXT, ts=TIME, version=INTEGER)
 KEY = ["symbol", "ts"]
@@ -37,6 +37,19 @@ def test_new_bars_leave_the_stored_ones_alone(spark, tmp_path):
     assert history.bars().count() == 4 * 47
 
 
+def test_a_history_is_shuffled_once_even_if_its_changes_cannot_be_broadcast(spark, tmp_path, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    history, series = BarHistory(spark, str(tmp_path)), [bars_of(symbol, [5.0] * 150) for symbol in "ABCDEFGH"]
+    bars = table(spark, "bars", [bar for own in series for bar in own] + series[0][:3])
+    assert shuffled_rows(spark, lambda: history.seed(bars)) < 1300
+
+    downloads = table(spark, "bars", [series[0][0], *(own[-1] for own in series[1:])])
+    history.merge(downloads.withColumns({"close": F.lit(6.0), "fetched_at": F.col("ts"), "row_id": F.xxhash64("ts")}))
+    outcomes = []
+    assert shuffled_rows(spark, lambda: outcomes.extend(history.outcomes(bars).collect())) < 300
+    assert sorted((bar.outcome, bar.close) for bar in outcomes) == [("kept", 5.0)] * 1192 + [("revised", 6.0)] * 8
+
+
 def test_no_whole_write_takes_other_files_with_it(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path / "table"), SCHEMA).replace(rows(spark, ("A", 0, 5)))
     notes = tmp_path / "table" / "notes.txt"
