@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -46,6 +47,18 @@ class Files:
         system, located = self._locate(pattern)
         return [entry.getPath().toString() for entry in system.globStatus(located) or []]
 
+    def stamp(self, path: str) -> str:
+        """A digest of the name, size and time of every file at or under a path, which changes whenever they do."""
+        (system, located), files = self._locate(path), []
+        pending = [located]
+        while pending:
+            for entry in system.listStatus(pending.pop()):
+                if entry.isDirectory():
+                    pending.append(entry.getPath())
+                else:
+                    files.append((entry.getPath().toString(), entry.getLen(), entry.getModificationTime()))
+        return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
+
     @contextmanager
     def draft_folder(self, path: str) -> Iterator[str]:
         """An unused folder beside ``path``, in which to prepare what is then renamed into place.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from strikeline import __version__
 from strikeline.cluster import checkpoint
 from strikeline.config import RunConfig
 from strikeline.functions.clock import lookback_start
@@ -88,7 +89,8 @@ class SignalRefresh(MarketJob):
 class LiveSignals(MarketJob):
     """Each desk's ranked signals from its current forecasts. A newer forecast that fails a gate withdraws one.
 
-    Forecasts are judged against the bars that exist when the job starts.
+    Forecasts are judged against the bars that exist when the job starts. A restart keeps the stored market states
+    unless a file of the bars or the index, or a feature setting, has changed.
     """
 
     input_table = "scores"
@@ -100,8 +102,14 @@ class LiveSignals(MarketJob):
         self._live = VersionedTable(spark, f"{output_dir}/signals", _LIVE_SIGNAL, WATCH, undated())
 
     def prepare(self) -> None:
-        bars, vol_index, _ = self.market()
-        self._states.replace(market_states(bars, vol_index, self.config.features))
+        files, note = Files(self.spark), f"{self.output_dir}/market_states.made_from"
+        stamps = [files.stamp(f"{self.data_dir}/{name}.parquet") for name in ("bars", "vol_index")]
+        made_from = repr((__version__, self.config.features, *stamps))
+        if files.read_note(note) != made_from or not files.exists(self._states.path):
+            bars, vol_index, _ = self.market()
+            files.write_note(note, "")
+            self._states.replace(market_states(bars, vol_index, self.config.features))
+            files.write_note(note, made_from)
 
     def apply(self, batch: DataFrame) -> None:
         newest = checkpoint(current_forecasts(batch, self._states.read(self._states.rows_per_partition(batch))))

@@ -10,7 +10,7 @@ from strikeline.jobs.compaction import compact_folder
 from strikeline.sources.files import Files
 from strikeline.streaming.alerts import SignalAlerts
 from strikeline.streaming.signals import LiveSignals
-from tests.support import OPENING
+from tests.support import OPENING, add_file, arrow_table, bars_of, rows_by_file, trending_closes
 from tests.test_versions import stop_in_write
 
 
@@ -68,3 +68,17 @@ def test_stops_at_every_step_and_a_compaction_lose_and_double_no_alert(spark, jo
     compact_folder(spark, job.output_dir)
     job.apply(batch)
     assert announced(job) == [(1, "A", "opened"), (4, "A", "withdrawn"), (4, "B", "opened")]
+
+
+def test_a_restart_computes_the_market_states_again_only_if_the_market_changed(spark, tmp_path):
+    def states_after_a_start() -> dict:
+        SignalAlerts(spark, str(tmp_path), str(tmp_path / "output")).prepare()
+        return rows_by_file(tmp_path / "output" / "market_states")
+
+    bars = bars_of("A", trending_closes(60, 0))
+    add_file(tmp_path, "bars", arrow_table("bars", bars[:50]))
+    add_file(tmp_path, "vol_index", arrow_table("vol_index", [(1, OPENING, 14.0)]))
+    first = states_after_a_start()
+    assert first and states_after_a_start() == first
+    add_file(tmp_path, "bars", arrow_table("bars", bars[50:]))
+    assert sum(states_after_a_start().values()) == sum(first.values()) + 10
