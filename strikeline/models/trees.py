@@ -18,6 +18,8 @@ NO_SPLIT = -1
 
 _MEMO_BYTES = 64 * 2**20
 _SCORING_SLAB_ROWS = 256
+# Beyond so many rows, it pays to add up each bin's rows ahead of the running sum.
+_UNSTACKED_ROWS = 1800
 # Adding this and taking it away again rounds to a multiple of 2 ** -28. Sums of those are exact in any order, up to
 # a hundred million rows.
 _ROUNDER = 1.5 * 2**24 * (1 + 1j)
@@ -75,8 +77,11 @@ def log_losses(log_odds: np.ndarray, target: np.ndarray) -> np.ndarray:
 def loss_derivatives(log_odds: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Each row's gradient and Hessian of the log loss."""
     prob_up, derivatives = probability(log_odds), np.empty(len(target), complex)
-    derivatives.real, derivatives.imag = prob_up - target, prob_up * (1.0 - prob_up)
-    return derivatives + _ROUNDER - _ROUNDER
+    np.subtract(prob_up, target, derivatives.real)
+    np.multiply(prob_up, 1.0 - prob_up, derivatives.imag)
+    derivatives += _ROUNDER
+    derivatives -= _ROUNDER
+    return derivatives
 
 
 def bin_edges(values: np.ndarray, counts: np.ndarray, max_bins: int) -> np.ndarray:
@@ -126,25 +131,42 @@ class Boosting:
         return Trees(split_feature, thresholds.ravel()[self.splits], self._leaf_values, self._leaf_rows)
 
 
-def _candidates(rows_sent_left: np.ndarray, config: ModelConfig) -> np.ndarray:
-    """No split, and those that leave enough rows on both sides. Of any that differ only by empty bins, the first."""
-    allowed = np.minimum(rows_sent_left, rows_sent_left[-1] - rows_sent_left) >= config.min_leaf_rows
-    allowed[1:] &= rows_sent_left[1:] > rows_sent_left[:-1]
+def _allowed(rows_sent_left: np.ndarray, cuts: np.ndarray, n_rows: int, min_leaf_rows: int) -> np.ndarray:
+    """No split, and those that leave enough rows on both sides. Of neighbours with equal ``cuts``, the first."""
+    allowed = (rows_sent_left >= min_leaf_rows) & (rows_sent_left <= n_rows - min_leaf_rows)
+    allowed[1:] &= cuts[1:] != cuts[:-1]
     allowed[0] = True
     return allowed.nonzero()[0]
 
 
-def _best(candidates: np.ndarray, sent_left: np.ndarray, config: ModelConfig) -> int:
-    """The candidate with the greatest ``G ** 2 / (H + l2)`` over both sides. The last slot holds the node's totals."""
-    left, total = sent_left.take(candidates), sent_left.item(-1)
-    gradient, hessian = left.real.copy(), left.imag + config.l2
-    right_gradient, right_hessian = total.real - gradient, (total.imag + 2 * config.l2) - hessian
-    gradient *= gradient
-    gradient /= hessian
-    right_gradient *= right_gradient
-    right_gradient /= right_hessian
-    gradient += right_gradient
-    return candidates.item(gradient.argmax())
+def _penalty(config: ModelConfig) -> complex:
+    """``l2`` as an addition to a sum of Hessians, rounded as they are so that the sum stays exact."""
+    return 1j * max(round(config.l2 * 2**28), 1) / 2**28
+
+
+class _Sides:
+    """The penalised sums on both sides of a node's candidates, in borrowed arrays of twice their number."""
+
+    __slots__ = ("_views", "left")
+
+    def __init__(self, sums: np.ndarray, gains: np.ndarray):
+        n = len(sums) // 2
+        self.left, self._views = sums[:n], (sums[n:], sums.real, sums.imag, gains, gains[:n], gains[n:])
+
+    def best(self, of_both: complex) -> int:
+        """Once ``left`` is filled in: the place of the greatest ``G ** 2 / (H + l2)`` over both sides."""
+        right, gradients, hessians, gains, left_gains, right_gains = self._views
+        np.subtract(of_both, self.left, right)
+        np.divide(np.square(gradients, gains), hessians, gains)
+        return int(np.add(left_gains, right_gains, left_gains).argmax())
+
+
+def _best(sent_left: np.ndarray, rows_sent_left: np.ndarray, config: ModelConfig) -> int:
+    """The best of all candidates, given what each sends left. The last slot holds the node's totals."""
+    candidates = _allowed(rows_sent_left, rows_sent_left, rows_sent_left[-1], config.min_leaf_rows)
+    sides, penalty = _Sides(np.empty(2 * len(candidates), complex), np.empty(2 * len(candidates))), _penalty(config)
+    np.add(sent_left.take(candidates), penalty, sides.left)
+    return candidates.item(sides.best(sent_left.item(-1) + 2 * penalty))
 
 
 def descend(bins: np.ndarray, splits: np.ndarray, n_slots: int) -> np.ndarray:
@@ -170,7 +192,7 @@ def best_splits(lowest: np.ndarray, config: ModelConfig) -> tuple[np.ndarray, np
     level = lowest = lowest.cumsum(axis=3).reshape(*lowest.shape[:2], -1)
     splits: list[int] = []
     while level.size:
-        splits[:0] = [_best(_candidates(rows, config), g + 1j * h, config) for g, h, rows in level.swapaxes(0, 1)]
+        splits[:0] = [_best(g + 1j * h, rows, config) for g, h, rows in level.swapaxes(0, 1)]
         level = level[:, :-1:2] + level[:, 1::2]
     nodes = np.arange(lowest.shape[1])
     left = lowest[:, nodes, [candidate or -1 for candidate in splits[-len(nodes) :]]]
@@ -182,81 +204,140 @@ class _Node:
     """The training rows that some splits lead to, and what a search among them needs besides derivatives."""
 
     rows: np.ndarray
-    # Each row once per feature, and the histogram slot that it falls into. Only the smaller sibling has them.
-    entries: tuple[np.ndarray, np.ndarray] | None = None
-    rows_sent_left: np.ndarray | None = None
-    # None for a certain leaf.
+    level: int
+    # None for a certain leaf. The arrays that follow have an item per candidate.
     candidates: np.ndarray | None = None
-    children: dict[int, tuple[_Node, _Node]] = field(default_factory=dict)
+    rows_sent_left: np.ndarray | None = None
+    # Those rows, plus an amount per earlier feature that keeps the candidates of different features apart.
+    entries_passed: np.ndarray | None = None
+    # The place in the smaller sibling's running sums and, in the larger sibling, among the parent's candidates.
+    in_sums: np.ndarray | None = None
+    in_parent: np.ndarray | None = None
+    sides: _Sides | None = None
+    splits: dict[int, _Split] = field(default_factory=dict)
+
+
+class _Split(NamedTuple):
+    """A candidate that was chosen, its two nodes and, if either is searched, the entries of the smaller."""
+
+    candidate: int
+    low: _Node
+    high: _Node
+    entries: np.ndarray | None
+
+
+def _stacked(entries: np.ndarray, in_slot: np.ndarray, height: int, filler: int) -> tuple[np.ndarray, np.ndarray]:
+    """Give each slot's entries array columns of their own, and count the columns up to each slot."""
+    n_stacks = (in_slot + (height - 1)) // height
+    spare, stacks_so_far = n_stacks * height - in_slot, n_stacks.cumsum()
+    stacks = np.full(stacks_so_far[-1] * height, filler)
+    stacks[np.arange(len(entries)) + (spare.cumsum() - spare).repeat(in_slot)] = entries
+    return stacks.reshape(-1, height).T.copy(), stacks_so_far
 
 
 class _Grower:
     """Finds one greedy tree after another on binned rows that one task holds whole.
 
     At a low learning rate most trees share splits with earlier ones, so nodes are remembered and reused.
-    Of two siblings only the smaller is summed; the other's sums are the parent's less those.
+    Of two siblings only the smaller is summed; the other's sums are the parent's less those. A node's candidates are
+    among its parent's, and sums are kept for those alone.
+
+    The entries of a node list its rows once per feature, in the order of their bins. One running sum covers them all,
+    because a closing row in the last bin of each feature takes the total away again.
     """
 
     def __init__(self, bins: np.ndarray, n_slots: int, config: ModelConfig):
-        self._bins, self._n_slots, self._ones, self._config = bins, n_slots, np.ones(bins.shape[1], np.int64), config
-        self._slots = np.ascontiguousarray(bins.T + (np.arange(len(bins)) * n_slots + 1))
-        self._remembered_bytes = 0
-        self._root = _Node(np.arange(bins.shape[1]))
-        self._enter(self._root)
-        self._prepare(self._root, self._sent_left(self._root, self._ones))
+        n_features, n_rows = bins.shape
+        self._n_slots, self._n_cells, self._config = n_slots, n_features * n_slots, config
+        self._bins = np.hstack([bins, np.full((n_features, 1), n_slots - 2, np.uint8)])
+        self._first_slots = np.arange(n_features)[:, None] * n_slots + 1
+        # The closing row comes after the real ones, and last a row that is always zero.
+        self._closing_row, self._derivatives = np.array([n_rows]), np.zeros(n_rows + 2, complex)
+        self._sums, self._gains = np.empty((config.max_depth, 2 * self._n_cells), complex), np.empty(2 * self._n_cells)
+        self._penalty, self._remembered_bytes = _penalty(config), 0
+        self._root, candidates = _Node(np.arange(n_rows), 0), np.arange(self._n_cells)
+        self._all_rows, *places = self._enter(self._root.rows, candidates)
+        self._prepare(self._root, candidates, *places)
 
     def grow(self, derivatives: np.ndarray, leaf_of_row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The candidate chosen at each inner node, and each leaf's sums and rows. Also fills in ``leaf_of_row``."""
         if self._remembered_bytes > _MEMO_BYTES:
-            self._root.children.clear()
+            self._root.splits.clear()
             self._remembered_bytes = 0
-        n_leaves = 2**self._config.max_depth
+        depth, n_leaves, penalty = self._config.max_depth, 2**self._config.max_depth, self._penalty
         splits, leaf_sums, leaf_rows = np.zeros(n_leaves - 1, np.intp), np.zeros(n_leaves, complex), np.zeros(n_leaves)
-        pending = [(self._root, 0, self._config.max_depth, self._sent_left(self._root, derivatives))]
+        self._derivatives[:-2], total = derivatives, complex(np.add.reduce(derivatives))
+        # Depth first, so that the nodes of a level can take turns with the same arrays.
+        pending = [(self._root, 0, total, self._running_sums(self._all_rows, total), None)]
         while pending:
-            node, index, levels_below, left = pending.pop()
-            candidate = 0 if node.candidates is None else _best(node.candidates, left, self._config)
-            if not candidate:
-                leaf_of_row[node.rows] = leaf = ((index + 1) << levels_below) - n_leaves
-                leaf_rows[leaf] = len(node.rows)
+            node, index, total, running, of_parent = pending.pop()
+            best = 0
+            if sides := node.sides:
+                if node.in_parent is None:
+                    np.add(running.take(node.in_sums), penalty, sides.left)
+                else:
+                    np.subtract(of_parent.take(node.in_parent), running.take(node.in_sums), sides.left)
+                best = sides.best(total + 2 * penalty)
+            if not best:
+                leaf_of_row[node.rows] = leaf = ((index + 1) << (depth - node.level)) - n_leaves
+                leaf_sums[leaf], leaf_rows[leaf] = total, len(node.rows)
                 continue
-            splits[index] = candidate
-            low, high = node.children.get(candidate) or self._split(node, candidate, levels_below)
-            are_leaves = low.candidates is None and high.candidates is None
-            sums = (None, None) if are_leaves else self._divide(low, high, left, derivatives)
-            pending += (low, 2 * index + 1, levels_below - 1, sums[0]), (high, 2 * index + 2, levels_below - 1, sums[1])
-        np.add.at(leaf_sums, leaf_of_row, derivatives)
+            splits[index], low, high, entries = node.splits.get(best) or self._split(node, best)
+            of_low = sides.left.item(best) - penalty
+            of_high = total - of_low
+            if entries is not None:
+                running = self._running_sums(entries, of_low if len(low.rows) <= len(high.rows) else of_high)
+            pending.append((low, 2 * index + 1, of_low, running, sides.left))
+            pending.append((high, 2 * index + 2, of_high, running, sides.left))
         return splits, leaf_sums, leaf_rows
 
-    def _enter(self, node: _Node) -> None:
-        node.entries = node.rows.repeat(len(self._bins)), self._slots.take(node.rows, axis=0).ravel()
-        self._remembered_bytes += 2 * node.entries[0].nbytes
-
-    def _sent_left(self, node: _Node, values: np.ndarray) -> np.ndarray:
-        """Per candidate, the sum over the rows it sends left. The last sends all, so it holds the total."""
-        (rows, slots), histogram = node.entries, np.zeros(len(self._bins) * self._n_slots, values.dtype)
-        np.add.at(histogram, slots, values.take(rows))
-        return np.add.accumulate(histogram.reshape(-1, self._n_slots), 1).ravel()
-
-    def _divide(self, low: _Node, high: _Node, of_parent: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
-        of_smaller = self._sent_left(low if low.entries else high, values)
-        return (of_smaller, of_parent - of_smaller) if low.entries else (of_parent - of_smaller, of_smaller)
+    def _running_sums(self, entries: np.ndarray, total: complex) -> np.ndarray:
+        self._derivatives[-2] = -total
+        values = self._derivatives.take(entries)
+        return np.add.accumulate(values if entries.ndim == 1 else np.add.reduce(values))
 
-    def _split(self, node: _Node, candidate: int, levels_below: int) -> tuple[_Node, _Node]:
+    def _split(self, node: _Node, place: int) -> _Split:
+        candidate, level, entries = node.candidates.item(place), node.level + 1, None
         feature, bins_left = divmod(candidate, self._n_slots)
-        goes_left = self._bins[feature][node.rows] < bins_left
-        pair = node.children[candidate] = _Node(node.rows[goes_left]), _Node(node.rows[~goes_left])
+        goes_left = self._bins[feature].take(node.rows) < bins_left
+        low, high = _Node(node.rows.compress(goes_left), level), _Node(node.rows.compress(~goes_left), level)
+        smaller, larger = (low, high) if len(low.rows) <= len(high.rows) else (high, low)
         self._remembered_bytes += node.rows.nbytes
-        if levels_below > 1:
-            self._enter(min(pair, key=lambda child: len(child.rows)))
-            for child, rows_sent_left in zip(pair, self._divide(*pair, node.rows_sent_left, self._ones)):
-                self._prepare(child, rows_sent_left)
-        return pair
-
-    def _prepare(self, node: _Node, rows_sent_left: np.ndarray) -> None:
-        if rows_sent_left[-1] >= 2 * self._config.min_leaf_rows:
-            node.rows_sent_left, node.candidates = rows_sent_left, _candidates(rows_sent_left, self._config)
-            self._remembered_bytes += rows_sent_left.nbytes + node.candidates.nbytes
+        if level < self._config.max_depth and len(larger.rows) >= 2 * self._config.min_leaf_rows:
+            entries, sent_left, passed, in_sums = self._enter(smaller.rows, node.candidates)
+            self._prepare(smaller, node.candidates, sent_left, passed, in_sums)
+            rest = node.rows_sent_left - sent_left, node.entries_passed - passed
+            larger.in_parent = self._prepare(larger, node.candidates, *rest, in_sums)
+        split = node.splits[place] = _Split(candidate, low, high, entries)
+        return split
+
+    def _enter(self, rows: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The entries of some rows, and each candidate's ``rows_sent_left``, ``entries_passed`` and ``in_sums``."""
+        rows = np.concatenate([rows, self._closing_row])
+        bins = self._bins.take(rows, axis=1)
+        in_slot = np.bincount((bins + self._first_slots).ravel())
+        entries, passed = rows[bins.argsort(kind="stable").ravel()], np.add.accumulate(in_slot)[candidates]
+        sums_passed = passed
+        if len(rows) > _UNSTACKED_ROWS:
+            height, zero_row = len(rows) // (self._n_slots - 1) + 1, len(self._derivatives) - 1
+            entries, stacks_so_far = _stacked(entries, in_slot, height, zero_row)
+            sums_passed = stacks_so_far[candidates]
+        self._remembered_bytes += entries.nbytes
+        return entries, passed - candidates // self._n_slots * len(rows), passed, sums_passed - 1
+
+    def _prepare(
+        self, node: _Node, candidates: np.ndarray, sent_left: np.ndarray, passed: np.ndarray, in_sums: np.ndarray
+    ) -> np.ndarray | None:
+        """Give a node those of the candidates that it allows, and return their places."""
+        if len(node.rows) < 2 * self._config.min_leaf_rows:
+            return None
+        kept = _allowed(sent_left, passed, len(node.rows), self._config.min_leaf_rows)
+        node.candidates, node.in_sums = candidates[kept], in_sums[kept]
+        if node.level + 1 < self._config.max_depth:
+            node.rows_sent_left, node.entries_passed = sent_left[kept], passed[kept]
+        node.sides = _Sides(self._sums[node.level, : 2 * len(kept)], self._gains[: 2 * len(kept)])
+        self._remembered_bytes += 5 * kept.nbytes
+        return kept
 
 
 def fit(features: np.ndarray, target: np.ndarray, prior: float, config: ModelConfig) -> tuple[Trees, float]:

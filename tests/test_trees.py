@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -106,3 +107,28 @@ def test_bins_are_few_enough_and_evenly_filled():
 
 def test_a_short_series_gets_all_the_bins_that_it_can_fill():
     assert [len(trees.bin_edges(np.arange(float(n)), np.ones(n), 255)) + 1 for n in (60, 255, 400)] == [60, 255, 255]
+
+
+def test_small_nodes_are_summed_over_their_rows_and_not_over_all_bins(monkeypatch):
+    features, target = planted(300)
+    monkeypatch.setattr(np, "add", add := Mock(wraps=np.add))
+    fitted(features, target, ModelConfig(n_trees=20))
+    summed = [call.args[0].size for call in add.accumulate.call_args_list]
+    assert np.median(summed) < features.shape[1] * 256 / 2
+
+
+@pytest.mark.parametrize("n_rows, max_bins, l2", [(90, 255, 0.01), (700, 256, 20), (6000, 256, 0.3), (4000, 3, 1)])
+def test_one_task_finds_the_very_trees_that_histograms_give(n_rows, max_bins, l2):
+    config = ModelConfig(n_trees=8, learning_rate=0.2, max_bins=max_bins, l2=l2)
+    features, target = planted(n_rows)
+    # A copied and a mirrored feature make ties, which must fall the same way.
+    features = np.column_stack([features, features[:, 3], features[:, 3], -features[:, 0]])
+    edges = [trees.bin_edges(*np.unique(column, return_counts=True), max_bins) for column in features.T]
+    bins, expected, log_odds = trees.to_bins(features, edges), trees.Boosting(edges, config), np.zeros(n_rows)
+    while not expected.finished:
+        splits, derivatives = np.zeros(15, np.intp), trees.loss_derivatives(log_odds, target)
+        for _ in range(config.max_depth):
+            splits, sums = trees.best_splits(trees.histograms(bins, derivatives, splits, expected.n_slots), config)
+        steps = expected.add_tree(splits, sums[0] + 1j * sums[1], sums[2])
+        log_odds += steps[trees.descend(bins, splits, expected.n_slots)]
+    np.testing.assert_equal(trees.fit(features, target, 0.0, config)[0], expected.trees())
