@@ -21,7 +21,7 @@ from strikeline.models.scoring import ask_models
 from strikeline.models.trees import NO_SPLIT, Trees, probability
 from strikeline.sources.schemas import NUMBER
 
-_SLAB_CELLS = 1 << 17
+_SLAB_CELLS = 1 << 15
 
 
 class _Paths(NamedTuple):
@@ -59,19 +59,20 @@ def shapley_values(trees: Trees, features: np.ndarray) -> tuple[float, np.ndarra
     feature, above, at_most, share, value = _paths(trees)
     points, weights = np.polynomial.legendre.leggauss((len(feature) + 1) // 2)
     of_feature = feature[:, :, None] == np.arange(features.shape[1])
-    contributions, slab_rows = np.zeros(features.shape), max(_SLAB_CELLS // max(feature.size, 1), 1)
+    terms = []
     for known, weight in zip((points + 1) / 2, weights / 2):
         # Each feature is known with this chance. These are its factor, and its effect per unit of the whole product.
         if_outside = (1 - known) * share
-        if_inside = if_outside + known
         outside_effect = -weight * value / (1 - known)
-        inside_effect = (weight * value * (1 - share) / if_inside - outside_effect)[:, :, None] * of_feature
-        outside_effect = outside_effect[:, None] * of_feature.any(axis=0)
-        for start in range(0, len(features), slab_rows):
-            values = features[start : start + slab_rows].T[feature]
-            inside = (values > above[:, :, None]) & (values <= at_most[:, :, None])
-            product = np.where(inside, if_inside[:, :, None], if_outside[:, :, None]).prod(axis=0)
-            effects = np.tensordot(inside * product, inside_effect, ((0, 1), (0, 1))) + product.T @ outside_effect
+        inside_effect = (weight * value * (1 - share) / (if_outside + known) - outside_effect)[:, :, None] * of_feature
+        terms.append((known, if_outside, np.vstack(inside_effect), outside_effect[:, None] * of_feature.any(axis=0)))
+    contributions, slab_rows = np.zeros(features.shape), max(_SLAB_CELLS // max(feature.size, 1), 1)
+    for start in range(0, len(features), slab_rows):
+        values = features[start : start + slab_rows].take(feature, axis=1, mode="wrap")
+        inside = ((values > above) & (values <= at_most)).astype(float)
+        for known, if_outside, inside_effect, outside_effect in terms:
+            product = (inside * known + if_outside).prod(axis=1)
+            effects = (inside * product[:, None]).reshape(len(values), -1) @ inside_effect + product @ outside_effect
             contributions[start : start + slab_rows] += effects
     return float(value @ share.prod(axis=0)), contributions
 
@@ -95,6 +96,7 @@ def _paths(trees: Trees) -> _Paths:
             at_most[earlier, again] = at_most[[earlier, level]].min(axis=0)[again]
             share[earlier, again] *= share[level, again]
             steps[:, level, again] = [[NO_SPLIT], [-np.inf], [np.inf], [1.0]]
-    distinct, same_as = np.unique(steps.reshape(4 * depth, -1), axis=1, return_inverse=True)
-    feature, *ranges = distinct.reshape(4, depth, -1)
-    return _Paths(feature.astype(np.intp), *ranges, np.bincount(same_as.ravel(), trees.leaf_value[tree, leaf]))
+    as_bytes = steps.transpose(2, 0, 1).flatten().view(f"V{4 * depth * steps.itemsize}")
+    _, first, same_as = np.unique(as_bytes, return_index=True, return_inverse=True)
+    feature, *ranges = steps.take(first, axis=2)
+    return _Paths(feature.astype(np.intp), *ranges, np.bincount(same_as, trees.leaf_value[tree, leaf]))

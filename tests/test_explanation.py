@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from strikeline.config import ModelConfig
-from strikeline.models.explanation import shapley_values
+from strikeline.models.explanation import _paths, shapley_values
 from strikeline.models.trees import NO_SPLIT, Trees
 from tests.test_trees import fitted, planted
 
@@ -52,3 +52,18 @@ def test_a_model_without_splits_explains_nothing():
     features, target = planted(39)
     baseline, contributions = shapley_values(fitted(features, target)[1], features)
     assert baseline == 0 and contributions.shape == features.shape and not contributions.any()
+
+
+def test_a_row_is_held_against_each_distinct_path_only_once():
+    compared = []
+
+    class Counting(np.ndarray):
+        def __gt__(self, bounds):
+            compared.append(self.size)
+            return np.asarray(self) > bounds
+
+    features, target = planted(400)
+    _, model, _ = fitted(features, target, ModelConfig(n_trees=12))
+    steps = _paths(model).feature
+    shapley_values(model, features.view(Counting))
+    assert steps.shape[1] < np.count_nonzero(model.leaf_rows) and sum(compared) == len(features) * steps.size
