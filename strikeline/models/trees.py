@@ -140,34 +140,38 @@ def _allowed(rows_sent_left: np.ndarray, cuts: np.ndarray, n_rows: int, min_leaf
     return allowed.nonzero()[0]
 
 
-def _penalty(config: ModelConfig) -> complex:
+def _penalty(config: ModelConfig) -> float:
     """``l2`` as an addition to a sum of Hessians, rounded as they are so that the sum stays exact."""
-    return 1j * max(round(config.l2 * 2**28), 1) / 2**28
+    return max(round(config.l2 * 2**28), 1) / 2**28
 
 
-class _Sides:
-    """The penalised sums on both sides of a node's candidates, in borrowed arrays of twice their number."""
+class _Search:
+    """Compares a node's candidates, in borrowed arrays of their number.
 
-    __slots__ = ("_views", "left")
+    A candidate's ``excess`` is what it sends left, less half of the node's total. With x and y for its two parts, and
+    g and h for those of that half and the penalty, ``G ** 2 / (H + l2)`` over both sides grows with
+    ``(x - y * g / h) ** 2 / (h ** 2 - y ** 2)``. So one side is enough, and mirrored splits still tie exactly.
+    """
+
+    __slots__ = ("_views", "excess", "spare")
 
-    def __init__(self, sums: np.ndarray, gains: np.ndarray):
-        n = len(sums) // 2
-        self.left, self._views = sums[:n], (sums[n:], sums.real, sums.imag, gains, gains[:n], gains[n:])
+    def __init__(self, excess: np.ndarray, spare: np.ndarray, gains: np.ndarray, weights: np.ndarray):
+        self.excess, self.spare, self._views = excess, spare, (excess.imag, spare.real, gains, weights)
 
-    def best(self, of_both: complex) -> int:
-        """Once ``left`` is filled in: the place of the greatest ``G ** 2 / (H + l2)`` over both sides."""
-        right, gradients, hessians, gains, left_gains, right_gains = self._views
-        np.subtract(of_both, self.left, right)
-        np.divide(np.square(gradients, gains), hessians, gains)
-        return int(np.add(left_gains, right_gains, left_gains).argmax())
+    def best(self, half: complex, penalty: float) -> int:
+        """Once ``excess`` is filled in: the place of the greatest gain."""
+        (hessians, surprises, gains, weights), weight = self._views, half.imag + penalty
+        np.multiply(self.excess, complex(1.0, half.real / weight), self.spare)
+        np.subtract(weight * weight, np.square(hessians, weights), weights)
+        return int(np.divide(np.square(surprises, gains), weights, gains).argmax())
 
 
 def _best(sent_left: np.ndarray, rows_sent_left: np.ndarray, config: ModelConfig) -> int:
     """The best of all candidates, given what each sends left. The last slot holds the node's totals."""
     candidates = _allowed(rows_sent_left, rows_sent_left, rows_sent_left[-1], config.min_leaf_rows)
-    sides, penalty = _Sides(np.empty(2 * len(candidates), complex), np.empty(2 * len(candidates))), _penalty(config)
-    np.add(sent_left.take(candidates), penalty, sides.left)
-    return candidates.item(sides.best(sent_left.item(-1) + 2 * penalty))
+    half, n = sent_left.item(-1) * 0.5, len(candidates)
+    search = _Search(sent_left.take(candidates) - half, np.empty(n, complex), *np.empty((2, n)))
+    return candidates.item(search.best(half, _penalty(config)))
 
 
 def descend(bins: np.ndarray, splits: np.ndarray, n_slots: int) -> np.ndarray:
@@ -202,29 +206,31 @@ def best_splits(lowest: np.ndarray, config: ModelConfig) -> tuple[np.ndarray, np
 
 @dataclass(slots=True)
 class _Node:
-    """The training rows that some splits lead to, and what a search among them needs besides derivatives."""
+    """Some training rows, by whichever splits they are reached, and what a search among them needs."""
 
     rows: np.ndarray
-    level: int
-    # None for a certain leaf. The arrays that follow have an item per candidate.
+    # None until the node is first searched. The arrays that follow have an item per candidate.
     candidates: np.ndarray | None = None
     rows_sent_left: np.ndarray | None = None
     # Those rows, plus an amount per earlier feature that keeps the candidates of different features apart.
     entries_passed: np.ndarray | None = None
-    # The place in the smaller sibling's running sums and, in the larger sibling, among the parent's candidates.
-    in_sums: np.ndarray | None = None
-    in_parent: np.ndarray | None = None
-    sides: _Sides | None = None
     splits: dict[int, _Split] = field(default_factory=dict)
 
 
-class _Split(NamedTuple):
-    """A candidate that was chosen, its two nodes and, if either is searched, the entries of the smaller."""
+@dataclass(slots=True)
+class _Split:
+    """A candidate that was chosen and its two nodes. The rest is filled in once either of them is searched."""
 
     candidate: int
-    low: _Node
-    high: _Node
-    entries: np.ndarray | None
+    smaller: _Node
+    larger: _Node
+    smaller_is_high: bool
+    # The entries of the smaller node.
+    entries: np.ndarray | None = None
+    # Where each node's candidates lie in the running sums of those, and the larger's among the parent's candidates.
+    smaller_in_sums: np.ndarray | None = None
+    larger_in_sums: np.ndarray | None = None
+    larger_in_parent: np.ndarray | None = None
 
 
 def _stacked(entries: np.ndarray, in_slot: np.ndarray, height: int, filler: int) -> tuple[np.ndarray, np.ndarray]:
@@ -239,7 +245,8 @@ def _stacked(entries: np.ndarray, in_slot: np.ndarray, height: int, filler: int)
 class _Grower:
     """Finds one greedy tree after another on binned rows that one task holds whole.
 
-    At a low learning rate most trees share splits with earlier ones, so nodes are remembered and reused.
+    At a low learning rate most trees use the splits of earlier ones, in the same or another order. So nodes are
+    remembered by their rows, and reused at any level.
     Of two siblings only the smaller is summed; the other's sums are the parent's less those. A node's candidates are
     among its parent's, and sums are kept for those alone.
 
@@ -249,95 +256,120 @@ class _Grower:
 
     def __init__(self, bins: np.ndarray, n_slots: int, config: ModelConfig):
         n_features, n_rows = bins.shape
-        self._n_slots, self._n_cells, self._config = n_slots, n_features * n_slots, config
+        self._n_slots, self._config, self._penalty, n_cells = n_slots, config, _penalty(config), n_features * n_slots
         self._bins = np.hstack([bins, np.full((n_features, 1), n_slots - 2, np.uint8)])
         self._first_slots = np.arange(n_features)[:, None] * n_slots + 1
+        self._count_type = np.min_scalar_type(-max(self._bins.size, n_cells) - 1)
         # The closing row comes after the real ones, and last a row that is always zero.
         self._closing_row, self._derivatives = np.array([n_rows]), np.zeros(n_rows + 2, complex)
-        self._sums, self._gains = np.empty((config.max_depth, 2 * self._n_cells), complex), np.empty(2 * self._n_cells)
-        self._penalty, self._remembered_bytes = _penalty(config), 0
-        self._root, candidates = _Node(np.arange(n_rows), 0), np.arange(self._n_cells)
-        self._all_rows, *places = self._enter(self._root.rows, candidates)
-        self._prepare(self._root, candidates, *places)
+        self._sums, self._gains = np.empty((config.max_depth + 1, n_cells), complex), np.empty((2, n_cells))
+        self._searches: list[dict[int, _Search]] = [{} for _ in range(config.max_depth)]
+        self._root = _Node(np.arange(n_rows))
+        self._forget()
+        candidates = np.arange(n_cells, dtype=self._count_type)
+        self._all_rows, sent_left, passed, in_sums = self._enter(self._root.rows, candidates)
+        self._root_in_sums = in_sums[self._prepare(self._root, candidates, sent_left, passed)]
 
     def grow(self, derivatives: np.ndarray, leaf_of_row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The candidate chosen at each inner node, and each leaf's sums and rows. Also fills in ``leaf_of_row``."""
         if self._remembered_bytes > _MEMO_BYTES:
-            self._root.splits.clear()
-            self._remembered_bytes = 0
-        depth, n_leaves, penalty = self._config.max_depth, 2**self._config.max_depth, self._penalty
+            self._forget()
+        depth, n_leaves, fewest_rows = self._config.max_depth, 2**self._config.max_depth, 2 * self._config.min_leaf_rows
         splits, leaf_sums, leaf_rows = np.zeros(n_leaves - 1, np.intp), np.zeros(n_leaves, complex), np.zeros(n_leaves)
-        self._derivatives[:-2], total = derivatives, complex(np.add.reduce(derivatives))
+        self._derivatives[:-2], half = derivatives, complex(np.add.reduce(derivatives)) * 0.5
         # Depth first, so that the nodes of a level can take turns with the same arrays.
-        pending = [(self._root, 0, total, self._running_sums(self._all_rows, total), None)]
+        pending = [(self._root, 0, 0, half, self._running_sums(self._all_rows, half), self._root_in_sums, None, None)]
         while pending:
-            node, index, total, running, of_parent = pending.pop()
+            node, index, level, half, running, in_sums, of_parent, in_parent = pending.pop()
             best = 0
-            if sides := node.sides:
-                if node.in_parent is None:
-                    np.add(running.take(node.in_sums), penalty, sides.left)
-                else:
-                    np.subtract(of_parent.take(node.in_parent), running.take(node.in_sums), sides.left)
-                best = sides.best(total + 2 * penalty)
+            if in_sums is not None and level < depth:
+                search = self._searches[level].get(len(in_sums)) or self._search(level, len(in_sums))
+                excess = running.take(in_sums, None, search.excess, "wrap")
+                if in_parent is not None:
+                    np.subtract(of_parent.take(in_parent, None, search.spare, "wrap"), excess, excess)
+                best = search.best(half, self._penalty)
             if not best:
-                leaf_of_row[node.rows] = leaf = ((index + 1) << (depth - node.level)) - n_leaves
-                leaf_sums[leaf], leaf_rows[leaf] = total, len(node.rows)
+                leaf_of_row[node.rows] = leaf = ((index + 1) << (depth - level)) - n_leaves
+                leaf_sums[leaf], leaf_rows[leaf] = half + half, len(node.rows)
                 continue
-            splits[index], low, high, entries = node.splits.get(best) or self._split(node, best)
-            of_low = sides.left.item(best) - penalty
-            of_high = total - of_low
-            if entries is not None:
-                running = self._running_sums(entries, of_low if len(low.rows) <= len(high.rows) else of_high)
-            pending.append((low, 2 * index + 1, of_low, running, sides.left))
-            pending.append((high, 2 * index + 2, of_high, running, sides.left))
+            split = node.splits.get(best) or self._split(node, best)
+            splits[index], is_high, level = split.candidate, split.smaller_is_high, level + 1
+            of_smaller = (half - excess.item(best) if is_high else half + excess.item(best)) * 0.5
+            smaller, larger, of_larger = 2 * index + 1 + is_high, 2 * index + 2 - is_high, half - of_smaller
+            if level < depth and len(split.larger.rows) >= fewest_rows:
+                if split.entries is None:
+                    self._open(node, split)
+                running = self._running_sums(split.entries, of_smaller)
+            pending += (
+                (split.smaller, smaller, level, of_smaller, running, split.smaller_in_sums, None, None),
+                (split.larger, larger, level, of_larger, running, split.larger_in_sums, excess, split.larger_in_parent),
+            )
         return splits, leaf_sums, leaf_rows
 
-    def _running_sums(self, entries: np.ndarray, total: complex) -> np.ndarray:
-        self._derivatives[-2] = -total
-        values = self._derivatives.take(entries)
-        return np.add.accumulate(values if entries.ndim == 1 else np.add.reduce(values))
+    def _forget(self) -> None:
+        self._nodes: dict[bytes, _Node] = {}
+        self._root.splits.clear()
+        self._remembered_bytes = 0
+
+    def _running_sums(self, entries: np.ndarray, half: complex) -> np.ndarray:
+        """The excess over ``half`` of their total that the entries reach, one after another."""
+        self._derivatives[-2] = -2 * half
+        values = self._derivatives.take(entries, None, None, "wrap")
+        values = values if entries.ndim == 1 else np.add.reduce(values)
+        values[0] = values.item(0) - half
+        return np.add.accumulate(values)
+
+    def _search(self, level: int, n: int) -> _Search:
+        sums, gains = self._sums, self._gains
+        search = self._searches[level][n] = _Search(sums[level, :n], sums[-1, :n], gains[0, :n], gains[1, :n])
+        return search
+
+    def _node(self, rows: np.ndarray) -> _Node:
+        if (node := self._nodes.get(key := rows.astype(self._count_type).tobytes())) is None:
+            node = self._nodes[key] = _Node(rows)
+            self._remembered_bytes += rows.nbytes + len(key)
+        return node
 
     def _split(self, node: _Node, place: int) -> _Split:
-        candidate, level, entries = node.candidates.item(place), node.level + 1, None
-        feature, bins_left = divmod(candidate, self._n_slots)
-        goes_left = self._bins[feature].take(node.rows) < bins_left
-        low, high = _Node(node.rows.compress(goes_left), level), _Node(node.rows.compress(~goes_left), level)
-        smaller, larger = (low, high) if len(low.rows) <= len(high.rows) else (high, low)
-        self._remembered_bytes += node.rows.nbytes
-        if level < self._config.max_depth and len(larger.rows) >= 2 * self._config.min_leaf_rows:
-            entries, sent_left, passed, in_sums = self._enter(smaller.rows, node.candidates)
-            self._prepare(smaller, node.candidates, sent_left, passed, in_sums)
-            rest = node.rows_sent_left - sent_left, node.entries_passed - passed
-            larger.in_parent = self._prepare(larger, node.candidates, *rest, in_sums)
-        split = node.splits[place] = _Split(candidate, low, high, entries)
+        feature, bins_left = divmod(candidate := node.candidates.item(place), self._n_slots)
+        goes_left = self._bins[feature].take(node.rows, mode="wrap") < bins_left
+        low, high = self._node(node.rows.compress(goes_left)), self._node(node.rows.compress(~goes_left))
+        is_high = len(high.rows) < len(low.rows)
+        split = node.splits[place] = _Split(candidate, *((high, low) if is_high else (low, high)), is_high)
         return split
 
+    def _open(self, node: _Node, split: _Split) -> None:
+        """Make both nodes of a split ready to be searched, the smaller only if it can be split at all."""
+        split.entries, sent_left, passed, in_sums = self._enter(split.smaller.rows, node.candidates)
+        if len(split.smaller.rows) >= 2 * self._config.min_leaf_rows:
+            split.smaller_in_sums = in_sums.take(self._prepare(split.smaller, node.candidates, sent_left, passed))
+        rest = node.rows_sent_left - sent_left, node.entries_passed - sent_left
+        split.larger_in_parent = self._prepare(split.larger, node.candidates, *rest)
+        split.larger_in_sums = in_sums.take(split.larger_in_parent)
+
     def _enter(self, rows: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The entries of some rows, and each candidate's ``rows_sent_left``, ``entries_passed`` and ``in_sums``."""
+        """The entries of some rows, and each candidate's ``rows_sent_left``, ``entries_passed`` and place in sums."""
         rows = np.concatenate([rows, self._closing_row])
-        bins = self._bins.take(rows, axis=1)
+        bins = self._bins.take(rows, axis=1, mode="wrap")
         in_slot = np.bincount((bins + self._first_slots).ravel())
-        entries, passed = rows[bins.argsort(kind="stable").ravel()], np.add.accumulate(in_slot)[candidates]
-        sums_passed = passed
+        entries = rows.take(bins.argsort(kind="stable").ravel(), mode="wrap")
+        sums_passed = np.add.accumulate(in_slot).take(candidates, mode="wrap")
+        passed = sums_passed.astype(self._count_type)
         if len(rows) > _UNSTACKED_ROWS:
             height, zero_row = len(rows) // (self._n_slots - 1) + 1, len(self._derivatives) - 1
             entries, stacks_so_far = _stacked(entries, in_slot, height, zero_row)
-            sums_passed = stacks_so_far[candidates]
+            sums_passed = stacks_so_far.take(candidates)
         self._remembered_bytes += entries.nbytes
         return entries, passed - candidates // self._n_slots * len(rows), passed, sums_passed - 1
 
-    def _prepare(
-        self, node: _Node, candidates: np.ndarray, sent_left: np.ndarray, passed: np.ndarray, in_sums: np.ndarray
-    ) -> np.ndarray | None:
-        """Give a node those of the candidates that it allows, and return their places."""
-        if len(node.rows) < 2 * self._config.min_leaf_rows:
-            return None
+    def _prepare(self, node: _Node, candidates: np.ndarray, sent_left: np.ndarray, passed: np.ndarray) -> np.ndarray:
+        """The places of those candidates that a node allows. They are the same ones under any parent."""
         kept = _allowed(sent_left, passed, len(node.rows), self._config.min_leaf_rows)
-        node.candidates, node.in_sums = candidates[kept], in_sums[kept]
-        if node.level + 1 < self._config.max_depth:
-            node.rows_sent_left, node.entries_passed = sent_left[kept], passed[kept]
-        node.sides = _Sides(self._sums[node.level, : 2 * len(kept)], self._gains[: 2 * len(kept)])
-        self._remembered_bytes += 5 * kept.nbytes
+        if node.candidates is None:
+            node.candidates, node.rows_sent_left = candidates.take(kept), sent_left.take(kept)
+            node.entries_passed = passed.take(kept)
+            self._remembered_bytes += 3 * node.candidates.nbytes
+        self._remembered_bytes += 2 * kept.nbytes
         return kept
 
 

@@ -132,3 +132,11 @@ def test_one_task_finds_the_very_trees_that_histograms_give(n_rows, max_bins, l2
         steps = expected.add_tree(splits, sums[0] + 1j * sums[1], sums[2])
         log_odds += steps[trees.descend(bins, splits, expected.n_slots)]
     np.testing.assert_equal(trees.fit(features, target, 0.0, config)[0], expected.trees())
+
+
+def test_rows_reached_by_splits_in_another_order_are_one_node(monkeypatch):
+    features, target = planted(600)
+    monkeypatch.setattr(trees, "_Node", made := Mock(wraps=trees._Node))
+    fitted(features, target)
+    row_sets = [tuple(call.args[0]) for call in made.call_args_list]
+    assert len(row_sets) == len(set(row_sets)) > 100
