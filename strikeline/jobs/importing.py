@@ -51,12 +51,13 @@ class ImportedData:
         )
         # As in any intake, a download is stamped in whole seconds. Only exported history may be finer.
         ts = F.when(F.col("fetched_at").isNull() | ~F.col("time_text").contains("."), F.col("ts"))
-        rows = checkpoint(rows.withColumn("ts", ts).withColumn("status", bar_status()))
+        rows = rows.withColumn("ts", ts).withColumn("status", bar_status())
+        rows = checkpoint(rows.withColumn("time_text", F.when(F.col("status") != OK, F.col("time_text"))))
         is_reading = F.col("symbol").eqNullSafe(index_symbol) & F.col("ts").isNotNull()
         rejected = rows.where(~is_reading & (F.col("status") != OK)).drop("file_time", "place").distinct()
 
         def merge(table: VersionedTable, good: DataFrame) -> None:
-            table.merge(latest_per_key(good, table.key, [*VERSION, "place"]))
+            table.merge(latest_per_key(good, table.key, [*VERSION, "place"], columns=table.schema.names))
 
         readings = vol_index_from_bars(rows.where(is_reading), index_symbol, F.coalesce("row_id", F.lit(0)))
         digest = F.sha2(F.to_json(F.struct(F.col("fetched_at").cast(TEXT), *rejected.drop("fetched_at").columns)), 256)

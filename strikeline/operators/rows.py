@@ -21,12 +21,20 @@ def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
     return df.withColumn(kept, F.explode(F.when(condition, F.array(F.lit(True))))).drop(kept)
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *aggregates: Column) -> DataFrame:
+def latest_per_key(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    *aggregates: Column,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
     """The row with the greatest ``order`` per key, plus any aggregates over all of the key's rows.
 
     Rows are reduced before the shuffle, so a busy key costs no more than a quiet one.
+
+    :param columns: keep only these. Spark cannot tell from later steps which ones need not be shuffled.
     """
-    others = [column for column in df.columns if column not in keys]
+    others = [column for column in columns or df.columns if column not in keys]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_latest"), *aggregates)
     return latest.select(*("_latest.*" if column == "_latest" else column for column in latest.columns))
 

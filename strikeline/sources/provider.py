@@ -17,6 +17,7 @@ from strikeline.cluster import broadcast_if_small, checkpoint
 from strikeline.functions.clock import parse_provider_time
 from strikeline.functions.numeric import all_of, fails
 from strikeline.operators.bars import has_valid_prices, with_finite_prices
+from strikeline.operators.series import with_rank
 from strikeline.sources.schemas import BAR_VALUES, TEXT, record
 
 log = logging.getLogger(__name__)
@@ -69,6 +70,8 @@ def read_fields(spark: SparkSession, path: str, multi_line: bool = False) -> Dat
     kinds = kinds.collect()
     if n_untitled := sum(kind.n_untitled for kind in kinds):
         log.warning("%d files under %s have no Symbol column; do they lack headers?", n_untitled, path)
+    # Every row carries its place, so a file's rank stands in for its long path.
+    headers = with_rank(headers, "file_rank", [F.col("file_path")])
     headers = broadcast_if_small(headers, sum(kind.n_files for kind in kinds))
 
     def scan(file_format: str, names: list[str], **options: object) -> DataFrame:
@@ -76,15 +79,16 @@ def read_fields(spark: SparkSession, path: str, multi_line: bool = False) -> Dat
         reader = spark.read.schema(record(**dict.fromkeys(names, TEXT))).options(recursiveFileLookup=True, **options)
         file_path, wants_json = F.col("_metadata.file_path"), file_format == "json"
         may_match = file_path.rlike(_JSON_NAME).isin([kind.named_json for kind in kinds if kind.is_json == wants_json])
-        place = F.struct(
-            F.unix_micros("_metadata.file_modification_time").alias("file_time"),
+        rows = reader.format(file_format).load(path).where(may_match)
+        rows = rows.select(
+            F.struct(*names).alias("line"),
             file_path,
+            F.unix_micros("_metadata.file_modification_time").alias("file_time"),
             "_metadata.file_block_start",
             F.monotonically_increasing_id().alias("number"),
         )
-        rows = reader.format(file_format).load(path).where(may_match)
-        rows = rows.select(F.struct(*names).alias("line"), file_path, place.alias("place"))
-        return rows.join(headers.where(is_json == wants_json), "file_path")
+        place = F.struct("file_time", "file_rank", "file_block_start", "number")
+        return rows.join(headers.where(is_json == wants_json), "file_path").withColumn("place", place)
 
     # With a spare column that is never read, the parser takes lines of any length as they are.
     *columns, _ = names = [f"column_{index}" for index in range(max([1, *(kind.width for kind in kinds)]) + 1)]
