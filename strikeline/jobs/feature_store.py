@@ -52,7 +52,7 @@ class FeatureStates:
     def start(self, bars: DataFrame) -> DataFrame:
         """Compute and return the features of whole series, complete or not."""
         self._seen.replace(self._index)
-        return self._states.start(bar_series(bars))
+        return self._states.start(bar_series(bars), FEATURE_COLUMNS)
 
     def advance(self, history: BarHistory, changed_bars: DataFrame, store: Callable[[DataFrame], None]) -> None:
         """Hand ``store`` the rows affected by changed readings, and by changed bars that ``history`` already holds."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,6 +23,10 @@ STATE = "state"
 _NEARBY_DAYS = 10
 
 
+def _ends_session() -> Column:
+    return ~F.col("next_session").eqNullSafe(F.col("session"))
+
+
 class SessionStates:
     """The running values of some indicators at the end of each symbol's every session.
 
@@ -40,11 +44,12 @@ class SessionStates:
         self._table = VersionedTable(spark, path, None, ["symbol", "day"], by_month())
         self._compute, self._looks_back, self._looks_ahead = compute, looks_back, looks_ahead
 
-    def start(self, bars: Series) -> DataFrame:
-        """Compute whole series, replace all stored states, and return the computed rows."""
-        computed = checkpoint(self._run(bars))
+    def start(self, bars: Series, columns: Sequence[str]) -> DataFrame:
+        """Compute whole series, replace all stored states, and return the computed rows with at least ``columns``."""
+        kept = dict.fromkeys(("symbol", *BAR_ORDER, "next_session", *columns))
+        computed = checkpoint(self._run(bars).select(*kept, F.when(_ends_session(), F.col(STATE)).alias(STATE)))
         self._table.replace(self._session_ends(computed))
-        return computed
+        return computed.drop(STATE)
 
     def advance(self, history: BarHistory, changed_bars: DataFrame) -> DataFrame:
         """Return the rows whose values the changed bars can affect, and store their states.
@@ -68,7 +73,7 @@ class SessionStates:
 
     @staticmethod
     def _session_ends(computed: DataFrame) -> DataFrame:
-        last_bars = computed.where(~F.col("next_session").eqNullSafe(F.col("session")))
+        last_bars = computed.where(_ends_session())
         return last_bars.select("symbol", F.col("session").alias("day"), "ts", STATE)
 
     def _starting_points(self, changed_bars: DataFrame) -> DataFrame:

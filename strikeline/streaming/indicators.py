@@ -17,9 +17,10 @@ from strikeline.jobs.champions import Champions
 from strikeline.jobs.feature_store import FeatureStates
 from strikeline.jobs.history import BarHistory, Intake
 from strikeline.jobs.incremental import STATE, SessionStates
-from strikeline.jobs.training import store_models
+from strikeline.jobs.training import train_models
 from strikeline.models.scoring import score
-from strikeline.models.splits import feature_vector, purged_split
+from strikeline.models.shards import model_tasks
+from strikeline.models.splits import feature_vector
 from strikeline.models.storage import load_models
 from strikeline.operators import indicators
 from strikeline.operators.bars import BAR_ORDER, newest_time, valid_bars
@@ -109,9 +110,8 @@ class BarScoring(MarketJob):
         return self._states().start(bars).where(is_clean())
 
     def _fit(self, features: DataFrame) -> None:
-        rows = purged_split(Series.of(features, ["symbol"], BAR_ORDER), self.config.model)
-        rows = checkpoint(rows.select(*BAR_KEY, "split", "features", "target"))
-        store_models(rows, self.output_dir, self.config.model)
+        series = Series.of(features, ["symbol"], BAR_ORDER, sized_by=self.market().bars, tasks_for=model_tasks)
+        train_models(series, self.output_dir, self.config.model)
 
     def apply(self, batch: DataFrame) -> None:
         downloads = self._intake.screen(batch)

@@ -4,11 +4,28 @@ from __future__ import annotations
 
 from unittest.mock import Mock
 
+import pytest
+
+from strikeline.config import ModelConfig, RunConfig
 from strikeline.jobs.importing import ImportedData
+from strikeline.models.storage import load_models
 from strikeline.sources.provider import read_fields
-from tests.support import bar_times
+from strikeline.streaming.indicators import BarScoring
+from tests.support import add_file, arrow_table, bar_times, bars_of, shuffled_rows, trending_closes
+
+N_BARS, N_SYMBOLS = 400, 20
+N_ROWS = N_BARS * N_SYMBOLS
+QUICK = RunConfig(model=ModelConfig(n_trees=10, learning_rate=0.3))
+
 
-N_BARS = 2000
+@pytest.fixture(scope="module")
+def data_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("market")
+    bars = [bar for seed in range(N_SYMBOLS) for bar in bars_of(f"WALK{seed}", trending_closes(N_BARS, seed))]
+    readings = [(seq, ts, 14 + seq % 11 / 10) for seq, ts in enumerate(bar_times(N_BARS)[::20])]
+    for name, rows in {"bars": bars, "vol_index": readings}.items():
+        add_file(folder, name, arrow_table(name, rows))
+    return str(folder)
 
 
 def test_an_import_shuffles_no_file_paths_with_its_bars(spark, tmp_path):
@@ -21,3 +38,8 @@ def test_an_import_shuffles_no_file_paths_with_its_bars(spark, tmp_path):
     assert data.bars.read().count() == N_BARS
     assert merge.call_args.args[0].columns == data.bars.schema.names
     assert "string" not in dict(read_fields(spark, str(folder)).dtypes)["place"]
+
+
+def test_scoring_shuffles_the_first_bars_once_each_for_history_features_and_models(spark, data_dir, tmp_path):
+    assert shuffled_rows(spark, BarScoring(spark, data_dir, str(tmp_path), QUICK).prepare) < 3.2 * N_ROWS
+    assert load_models(spark, f"{tmp_path}/models").count() == N_SYMBOLS
