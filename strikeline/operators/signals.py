@@ -15,12 +15,13 @@ from strikeline.functions.numeric import fails
 from strikeline.operators.features import feature_series, with_volatility
 from strikeline.operators.pricing import price_options, with_standard_terms
 from strikeline.operators.rows import keep_rows, latest_per_key
-from strikeline.operators.series import with_rank
+from strikeline.operators.series import Series, with_rank
 from strikeline.operators.sizing import size_positions, with_trade_levels
 from strikeline.operators.universe import with_contract
 from strikeline.sources.schemas import BAR_KEY
 
 SIGNAL = "signal"
+MARKET_STATE = ("spot", "trend_alignment", "sigma")
 # A desk has one current forecast per symbol: that for the latest bar, and of those the last sent.
 WATCH, RECENCY = ("desk_id", "symbol"), ("ts", "score_id")
 
@@ -35,8 +36,12 @@ def market_states(
     bars: DataFrame, vol_index: DataFrame, config: FeatureConfig = FeatureConfig(), *also: str
 ) -> DataFrame:
     """What judging a forecast needs to know of its bar: ``spot``, ``trend_alignment`` and ``sigma``."""
-    states = with_volatility(feature_series(bars, vol_index, config), config)
-    return states.select(*BAR_KEY, F.col("close").alias("spot"), "trend_alignment", "sigma", *also)
+    return with_market_state(feature_series(bars, vol_index, config), config).select(*BAR_KEY, *MARKET_STATE, *also)
+
+
+def with_market_state(features: Series, config: FeatureConfig = FeatureConfig()) -> Series:
+    """Complete the columns of ``MARKET_STATE`` on feature rows."""
+    return with_volatility(features, config).with_columns({"spot": F.col("close")})
 
 
 def current_forecasts(scores: DataFrame, states: DataFrame) -> DataFrame:

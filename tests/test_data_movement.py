@@ -9,9 +9,15 @@ import pytest
 from strikeline.config import ModelConfig, RunConfig
 from strikeline.jobs.importing import ImportedData
 from strikeline.models.storage import load_models
+from strikeline.operators import features
+from strikeline.operators.bars import bar_series
+from strikeline.operators.exits import HELD_COLUMNS, realized_totals, with_exit
+from strikeline.operators.signals import judge_scores, market_states, passed
+from strikeline.plans import models as plans
+from strikeline.sources.inputs import Market
 from strikeline.sources.provider import read_fields
 from strikeline.streaming.indicators import BarScoring
-from tests.support import add_file, arrow_table, bar_times, bars_of, shuffled_rows, trending_closes
+from tests.support import add_file, arrow_table, assert_same_rows, bar_times, bars_of, shuffled_rows, trending_closes
 
 N_BARS, N_SYMBOLS = 400, 20
 N_ROWS = N_BARS * N_SYMBOLS
@@ -43,3 +49,14 @@ def test_an_import_shuffles_no_file_paths_with_its_bars(spark, tmp_path):
 def test_scoring_shuffles_the_first_bars_once_each_for_history_features_and_models(spark, data_dir, tmp_path):
     assert shuffled_rows(spark, BarScoring(spark, data_dir, str(tmp_path), QUICK).prepare) < 3.2 * N_ROWS
     assert load_models(spark, f"{tmp_path}/models").count() == N_SYMBOLS
+
+
+def test_a_backtest_computes_its_features_once_and_trades_the_held_out_scores(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(features, "with_features", computed := Mock(wraps=features.with_features))
+    totals = plans.strategy_backtest(spark, data_dir, config=QUICK).toArrow()
+    assert computed.call_count == 1 and len(totals) > N_SYMBOLS / 2
+
+    bars, vol_index, instruments = Market.read(spark, data_dir)
+    scores = plans.holdout_scores(spark, data_dir, config=QUICK)
+    signals = passed(judge_scores(scores, market_states(bars, vol_index), instruments))
+    assert_same_rows(totals, realized_totals(with_exit(signals.select(*HELD_COLUMNS), bar_series(bars)), ["symbol"]))
