@@ -6,8 +6,11 @@ from unittest.mock import Mock
 
 import pytest
 
+from strikeline.cluster import MAX_GROUP_ROWS, new_work_folder
 from strikeline.config import ModelConfig, RunConfig
 from strikeline.jobs.importing import ImportedData
+from strikeline.jobs.training import train_and_hold_out
+from strikeline.models.scoring import score
 from strikeline.models.storage import load_models
 from strikeline.operators import features
 from strikeline.operators.bars import bar_series
@@ -60,3 +63,16 @@ def test_a_backtest_computes_its_features_once_and_trades_the_held_out_scores(sp
     scores = plans.holdout_scores(spark, data_dir, config=QUICK)
     signals = passed(judge_scores(scores, market_states(bars, vol_index), instruments))
     assert_same_rows(totals, realized_totals(with_exit(signals.select(*HELD_COLUMNS), bar_series(bars)), ["symbol"]))
+
+
+def test_only_held_out_rows_are_shuffled_again_to_be_scored(spark, data_dir):
+    assert shuffled_rows(spark, lambda: plans.holdout_scores(spark, data_dir, config=QUICK).collect()) < 1.3 * N_ROWS
+
+
+def test_long_series_are_held_out_and_scored_like_short_ones(spark, data_dir, set_conf):
+    config = RunConfig(model=ModelConfig(n_trees=3, max_train_rows=200))
+    short = plans.holdout_scores(spark, data_dir, config=config).toArrow()
+    series = features.feature_series(*Market.read(spark, data_dir)[:2])
+    set_conf(MAX_GROUP_ROWS, N_BARS - 1)
+    held_out, models = train_and_hold_out(series, new_work_folder(spark, "models"), config.model)
+    assert_same_rows(score(held_out.drop("split"), models), short)
