@@ -76,3 +76,7 @@ def test_long_series_are_held_out_and_scored_like_short_ones(spark, data_dir, se
     set_conf(MAX_GROUP_ROWS, N_BARS - 1)
     held_out, models = train_and_hold_out(series, new_work_folder(spark, "models"), config.model)
     assert_same_rows(score(held_out.drop("split"), models), short)
+
+
+def test_only_held_out_rows_are_shuffled_again_to_be_judged(spark, data_dir):
+    assert shuffled_rows(spark, lambda: plans.holdout_metrics(spark, data_dir, config=QUICK).collect()) < 1.6 * N_ROWS
