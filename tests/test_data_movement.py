@@ -80,3 +80,7 @@ def test_long_series_are_held_out_and_scored_like_short_ones(spark, data_dir, se
 
 def test_only_held_out_rows_are_shuffled_again_to_be_judged(spark, data_dir):
     assert shuffled_rows(spark, lambda: plans.holdout_metrics(spark, data_dir, config=QUICK).collect()) < 1.6 * N_ROWS
+
+
+def test_training_shuffles_its_bars_once_from_scan_to_stored_model(spark, data_dir):
+    assert shuffled_rows(spark, lambda: plans.direction_models_train(spark, data_dir, config=QUICK)) < 1.1 * N_ROWS
