@@ -6,7 +6,7 @@ A gradient and its Hessian travel as the two parts of a complex number, so that
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -22,7 +22,9 @@ _SCORING_SLAB_ROWS = 64
 _UNSTACKED_ROWS = 1800
 # Adding this and taking it away again rounds to a multiple of 2 ** -28. Sums of those are exact in any order, up to
 # a hundred million rows.
-_ROUNDER = 1.5 * 2**24 * (1 + 1j)
+_ROUNDER = np.array(1.5 * 2**24 * (1 + 1j))
+# As arrays, because on a short series converting a Python number takes as long as the arithmetic with it.
+_ONE, _LOWEST_EXPONENT, _HIGHEST_EXPONENT = map(np.array, (1.0, -30.0, 30.0))
 
 
 class Trees(NamedTuple):
@@ -75,11 +77,13 @@ def log_losses(log_odds: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.logaddexp(0.0, log_odds) - target * log_odds
 
 
-def loss_derivatives(log_odds: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Each row's gradient and Hessian of the log loss."""
-    prob_up, derivatives = probability(log_odds), np.empty(len(target), complex)
+def loss_derivatives(log_odds: np.ndarray, target: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """Each row's gradient and Hessian of the log loss, at its ``probability``."""
+    odds, derivatives = np.maximum(-log_odds, _LOWEST_EXPONENT), np.empty(len(target), complex) if out is None else out
+    np.exp(np.minimum(odds, _HIGHEST_EXPONENT, out=odds), odds)
+    prob_up = np.divide(_ONE, np.add(_ONE, odds, odds), odds)
     np.subtract(prob_up, target, derivatives.real)
-    np.multiply(prob_up, 1.0 - prob_up, derivatives.imag)
+    np.multiply(prob_up, _ONE - prob_up, derivatives.imag)
     derivatives += _ROUNDER
     derivatives -= _ROUNDER
     return derivatives
@@ -101,6 +105,22 @@ def to_bins(features: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
     return np.array([np.searchsorted(cuts, column) for cuts, column in zip(edges, features.T)], np.uint8)
 
 
+def _newton_step(sums: np.ndarray | complex, config: ModelConfig) -> np.ndarray | float:
+    return sums.real / (sums.imag + config.l2) * -config.learning_rate
+
+
+def _with_thresholds(edges: Sequence[np.ndarray], n_slots: int, splits: np.ndarray, *leaves: np.ndarray) -> Trees:
+    thresholds = np.full((len(edges), n_slots), np.inf)
+    for feature, cuts in enumerate(edges):
+        thresholds[feature, 1 : len(cuts) + 1] = cuts
+    split_feature = np.where(splits == 0, NO_SPLIT, splits // n_slots).astype(np.int16)
+    return Trees(split_feature, thresholds.ravel()[splits], *leaves)
+
+
+def _slot_count(edges: Sequence[np.ndarray]) -> int:
+    return max(map(len, edges)) + 2
+
+
 class Boosting:
     """The trees of one model as they are found.
 
@@ -108,7 +128,7 @@ class Boosting:
     """
 
     def __init__(self, edges: Sequence[np.ndarray], config: ModelConfig):
-        self.edges, self.config, self.n_slots = edges, config, max(map(len, edges)) + 2
+        self.edges, self.config, self.n_slots = edges, config, _slot_count(edges)
         shape = config.n_trees, 2**config.max_depth
         self.splits = np.zeros((shape[0], shape[1] - 1), np.intp)
         self._leaf_values, self._leaf_rows = np.zeros(shape), np.zeros(shape, np.int64)
@@ -119,17 +139,13 @@ class Boosting:
         tree, is_stuck = self._n_grown, not (self._n_grown or splits.any())
         if not is_stuck:
             self.splits[tree], self._leaf_rows[tree] = splits, leaf_rows
-            self._leaf_values[tree] = leaf_sums.real / (leaf_sums.imag + self.config.l2) * -self.config.learning_rate
+            self._leaf_values[tree] = _newton_step(leaf_sums, self.config)
         self._n_grown, self.finished = tree + 1, is_stuck or tree + 1 == self.config.n_trees
         return self._leaf_values[tree]
 
     def trees(self) -> Trees:
         """The model, with thresholds in place of bins."""
-        thresholds = np.full((len(self.edges), self.n_slots), np.inf)
-        for feature, cuts in enumerate(self.edges):
-            thresholds[feature, 1 : len(cuts) + 1] = cuts
-        split_feature = np.where(self.splits == 0, NO_SPLIT, self.splits // self.n_slots).astype(np.int16)
-        return Trees(split_feature, thresholds.ravel()[self.splits], self._leaf_values, self._leaf_rows)
+        return _with_thresholds(self.edges, self.n_slots, self.splits, self._leaf_values, self._leaf_rows)
 
 
 def _allowed(rows_sent_left: np.ndarray, cuts: np.ndarray, n_rows: int, min_leaf_rows: int) -> np.ndarray:
@@ -145,33 +161,35 @@ def _penalty(config: ModelConfig) -> float:
     return max(round(config.l2 * 2**28), 1) / 2**28
 
 
-class _Search:
-    """Compares a node's candidates, in borrowed arrays of their number.
+def _search(excess: np.ndarray, spare: np.ndarray, gains: np.ndarray, weights: np.ndarray, penalty: float) -> Callable:
+    """A function from half of a node's total to the place of its best candidate, in borrowed arrays of their number.
 
-    A candidate's ``excess`` is what it sends left, less half of the node's total. With x and y for its two parts, and
-    g and h for those of that half and the penalty, ``G ** 2 / (H + l2)`` over both sides grows with
+    A candidate's ``excess`` is what it sends left, less that half. With x and y for its two parts, and
+    g and h for those of the half and the penalty, ``G ** 2 / (H + l2)`` over both sides grows with
     ``(x - y * g / h) ** 2 / (h ** 2 - y ** 2)``. So one side is enough, and mirrored splits still tie exactly.
     """
+    multiply, subtract, square, divide = np.multiply, np.subtract, np.square, np.divide
+    hessians, surprises, turn, full_weight = excess.imag, spare.real, np.empty((), complex), np.empty(())
+    # Floats without a sign are ordered like their bits, which are compared faster.
+    greatest = gains.view(np.int64).argmax
 
-    __slots__ = ("_views", "excess", "spare")
-
-    def __init__(self, excess: np.ndarray, spare: np.ndarray, gains: np.ndarray, weights: np.ndarray):
-        self.excess, self.spare, self._views = excess, spare, (excess.imag, spare.real, gains, weights)
+    def best(half: complex) -> int:
+        weight = half.imag + penalty
+        turn[()], full_weight[()] = 1.0 + half.real / weight * 1j, weight * weight
+        multiply(excess, turn, spare)
+        subtract(full_weight, square(hessians, weights), weights)
+        divide(square(surprises, gains), weights, gains)
+        return int(greatest())
 
-    def best(self, half: complex, penalty: float) -> int:
-        """Once ``excess`` is filled in: the place of the greatest gain."""
-        (hessians, surprises, gains, weights), weight = self._views, half.imag + penalty
-        np.multiply(self.excess, complex(1.0, half.real / weight), self.spare)
-        np.subtract(weight * weight, np.square(hessians, weights), weights)
-        return int(np.divide(np.square(surprises, gains), weights, gains).argmax())
+    return best
 
 
 def _best(sent_left: np.ndarray, rows_sent_left: np.ndarray, config: ModelConfig) -> int:
     """The best of all candidates, given what each sends left. The last slot holds the node's totals."""
     candidates = _allowed(rows_sent_left, rows_sent_left, rows_sent_left[-1], config.min_leaf_rows)
     half, n = sent_left.item(-1) * 0.5, len(candidates)
-    search = _Search(sent_left.take(candidates) - half, np.empty(n, complex), *np.empty((2, n)))
-    return candidates.item(search.best(half, _penalty(config)))
+    best = _search(sent_left.take(candidates) - half, np.empty(n, complex), *np.empty((2, n)), _penalty(config))
+    return candidates.item(best(half))
 
 
 def descend(bins: np.ndarray, splits: np.ndarray, n_slots: int) -> np.ndarray:
@@ -206,10 +224,17 @@ def best_splits(lowest: np.ndarray, config: ModelConfig) -> tuple[np.ndarray, np
 
 @dataclass(slots=True)
 class _Node:
-    """Some training rows, by whichever splits they are reached, and what a search among them needs."""
+    """Some training rows, by whichever splits they are reached. The rest is filled in when it is first needed."""
 
-    rows: np.ndarray
-    # None until the node is first searched. The arrays that follow have an item per candidate.
+    # One bit for each row of the training set.
+    members: np.ndarray
+    n_rows: int
+    # For a node that is the smaller of two: its rows, its entries, and how many entries or stacks lie up to each slot.
+    rows: np.ndarray | None = None
+    entries: np.ndarray | None = None
+    passed_at_slot: np.ndarray | None = None
+    stacks_at_slot: np.ndarray | None = None
+    # For a node that is searched, an item per candidate.
     candidates: np.ndarray | None = None
     rows_sent_left: np.ndarray | None = None
     # Those rows, plus an amount per earlier feature that keeps the candidates of different features apart.
@@ -224,15 +249,18 @@ class _Split:
     candidate: int
     smaller: _Node
     larger: _Node
-    smaller_is_high: bool
-    # The entries of the smaller node.
-    entries: np.ndarray | None = None
-    # Where each node's candidates lie in the running sums of those, and the larger's among the parent's candidates.
+    smaller_is_high: int
+    # Where each node's candidates lie in the smaller's running sums, and the larger's among the parent's candidates.
     smaller_in_sums: np.ndarray | None = None
     larger_in_sums: np.ndarray | None = None
     larger_in_parent: np.ndarray | None = None
 
 
+def _take(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The values at places that are known to exist. Wrapping is cheaper than checking them."""
+    return values.take(places, None, None, "wrap")
+
+
 def _stacked(entries: np.ndarray, in_slot: np.ndarray, height: int, filler: int) -> tuple[np.ndarray, np.ndarray]:
     """Give each slot's entries array columns of their own, and count the columns up to each slot."""
     n_stacks = (in_slot + (height - 1)) // height
@@ -242,13 +270,18 @@ def _stacked(entries: np.ndarray, in_slot: np.ndarray, height: int, filler: int)
     return stacks.reshape(-1, height).T.copy(), stacks_so_far
 
 
+# The excess and the spare array of a search, and its function.
+_Search = tuple[np.ndarray, np.ndarray, Callable[[complex], int]]
+
+
 class _Grower:
     """Finds one greedy tree after another on binned rows that one task holds whole.
 
     At a low learning rate most trees use the splits of earlier ones, in the same or another order. So nodes are
     remembered by their rows, and reused at any level.
     Of two siblings only the smaller is summed; the other's sums are the parent's less those. A node's candidates are
-    among its parent's, and sums are kept for those alone.
+    among its parent's, and sums are kept for those alone. The larger's rows are never even listed: its leaf's value
+    goes to all of the parent's rows, and the smaller's is written over it.
 
     The entries of a node list its rows once per feature, in the order of their bins. One running sum covers them all,
     because a closing row in the last bin of each feature takes the total away again.
@@ -258,56 +291,62 @@ class _Grower:
         n_features, n_rows = bins.shape
         self._n_slots, self._config, self._penalty, n_cells = n_slots, config, _penalty(config), n_features * n_slots
         self._bins = np.hstack([bins, np.full((n_features, 1), n_slots - 2, np.uint8)])
-        self._first_slots = np.arange(n_features)[:, None] * n_slots + 1
         self._count_type = np.min_scalar_type(-max(self._bins.size, n_cells) - 1)
+        self._first_slots = (np.arange(n_features)[:, None] * n_slots + 1).astype(self._count_type)
         # The closing row comes after the real ones, and last a row that is always zero.
         self._closing_row, self._derivatives = np.array([n_rows]), np.zeros(n_rows + 2, complex)
+        self._halves, self._steps = np.full(n_rows, 0.5, complex), np.empty(n_rows)
+        # Roots and larger nodes take turns with the first sums, each level's smaller nodes with their own.
         self._sums, self._gains = np.empty((config.max_depth + 1, n_cells), complex), np.empty((2, n_cells))
         self._searches: list[dict[int, _Search]] = [{} for _ in range(config.max_depth)]
-        self._root = _Node(np.arange(n_rows))
+        self._root = root = _Node(np.packbits(np.ones(n_rows, bool)), n_rows, np.arange(n_rows))
         self._forget()
         candidates = np.arange(n_cells, dtype=self._count_type)
-        self._all_rows, sent_left, passed, in_sums = self._enter(self._root.rows, candidates)
-        self._root_in_sums = in_sums[self._prepare(self._root, candidates, sent_left, passed)]
+        sent_left, passed, in_sums = self._locate(root, candidates)
+        self._root_in_sums = in_sums[self._prepare(root, candidates, sent_left, passed)]
 
-    def grow(self, derivatives: np.ndarray, leaf_of_row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The candidate chosen at each inner node, and each leaf's sums and rows. Also fills in ``leaf_of_row``."""
+    def grow(self, log_odds: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, list[int], list[float], list[int]]:
+        """What the next tree adds to each row, its candidate at each inner node, and its leaves' values and rows."""
         if self._remembered_bytes > _MEMO_BYTES:
             self._forget()
-        depth, n_leaves, fewest_rows = self._config.max_depth, 2**self._config.max_depth, 2 * self._config.min_leaf_rows
-        splits, leaf_sums, leaf_rows = np.zeros(n_leaves - 1, np.intp), np.zeros(n_leaves, complex), np.zeros(n_leaves)
-        self._derivatives[:-2], half = derivatives, complex(np.add.reduce(derivatives)) * 0.5
-        # Depth first, so that the nodes of a level can take turns with the same arrays.
-        pending = [(self._root, 0, 0, half, self._running_sums(self._all_rows, half), self._root_in_sums, None, None)]
+        config, steps, searches, running_sums = self._config, self._steps, self._searches, self._running_sums
+        depth, n_leaves, fewest_rows = config.max_depth, 2**config.max_depth, 2 * config.min_leaf_rows
+        splits, leaf_values, leaf_rows = [0] * (n_leaves - 1), [_newton_step(0j, config)] * n_leaves, [0] * n_leaves
+        half = complex(loss_derivatives(log_odds, target, self._derivatives[:-2]).dot(self._halves))
+        excess, _, best = searches[0].get(len(self._root_in_sums)) or self._search(0, len(self._root_in_sums))
+        running_sums(self._root.entries, half).take(self._root_in_sums, None, excess, "wrap")
+        pending = [(self._root, 0, 0, half, excess, best(half), slice(None))]
         while pending:
-            node, index, level, half, running, in_sums, of_parent, in_parent = pending.pop()
-            best = 0
-            if in_sums is not None and level < depth:
-                search = self._searches[level].get(len(in_sums)) or self._search(level, len(in_sums))
-                excess = running.take(in_sums, None, search.excess, "wrap")
-                if in_parent is not None:
-                    np.subtract(of_parent.take(in_parent, None, search.spare, "wrap"), excess, excess)
-                best = search.best(half, self._penalty)
-            if not best:
-                leaf_of_row[node.rows] = leaf = ((index + 1) << (depth - level)) - n_leaves
-                leaf_sums[leaf], leaf_rows[leaf] = half + half, len(node.rows)
-                continue
-            split = node.splits.get(best) or self._split(node, best)
-            splits[index], is_high, level = split.candidate, split.smaller_is_high, level + 1
-            of_smaller = (half - excess.item(best) if is_high else half + excess.item(best)) * 0.5
-            smaller, larger, of_larger = 2 * index + 1 + is_high, 2 * index + 2 - is_high, half - of_smaller
-            if level < depth and len(split.larger.rows) >= fewest_rows:
-                if split.entries is None:
-                    self._open(node, split)
-                running = self._running_sums(split.entries, of_smaller)
-            pending += (
-                (split.smaller, smaller, level, of_smaller, running, split.smaller_in_sums, None, None),
-                (split.larger, larger, level, of_larger, running, split.larger_in_sums, excess, split.larger_in_parent),
-            )
-        return splits, leaf_sums, leaf_rows
+            node, index, level, half, excess, place, rows = pending.pop()
+            while place:
+                split = node.splits.get(place) or self._split(node, place)
+                splits[index], is_high, smaller = split.candidate, split.smaller_is_high, split.smaller
+                of_smaller = (half - excess.item(place) if is_high else half + excess.item(place)) * 0.5
+                level, half, place, own_excess, own_place = level + 1, half - of_smaller, 0, None, 0
+                if level < depth and split.larger.n_rows >= fewest_rows:
+                    if split.larger_in_sums is None:
+                        self._open(node, split)
+                    running = running_sums(smaller.entries, of_smaller)
+                    if (in_sums := split.smaller_in_sums) is not None:
+                        own_excess, _, best = searches[level].get(len(in_sums)) or self._search(level, len(in_sums))
+                        running.take(in_sums, None, own_excess, "wrap")
+                        own_place = best(of_smaller)
+                    in_sums, of_parent = split.larger_in_sums, excess
+                    excess, spare, best = searches[0].get(len(in_sums)) or self._search(0, len(in_sums))
+                    of_parent.take(split.larger_in_parent, None, spare, "wrap")
+                    np.subtract(spare, running.take(in_sums, None, excess, "wrap"), excess)
+                    place = best(half)
+                own_index = 2 * index + 1 + is_high
+                pending.append((smaller, own_index, level, of_smaller, own_excess, own_place, smaller.rows))
+                node, index = split.larger, 2 * index + 2 - is_high
+            leaf = ((index + 1) << (depth - level)) - n_leaves
+            steps[rows] = leaf_values[leaf] = _newton_step(half + half, config)
+            leaf_rows[leaf] = node.n_rows
+        return steps, splits, leaf_values, leaf_rows
 
     def _forget(self) -> None:
         self._nodes: dict[bytes, _Node] = {}
+        self._left_members: dict[int, np.ndarray] = {}
         self._root.splits.clear()
         self._remembered_bytes = 0
 
@@ -319,55 +358,66 @@ class _Grower:
         values[0] = values.item(0) - half
         return np.add.accumulate(values)
 
-    def _search(self, level: int, n: int) -> _Search:
-        sums, gains = self._sums, self._gains
-        search = self._searches[level][n] = _Search(sums[level, :n], sums[-1, :n], gains[0, :n], gains[1, :n])
+    def _search(self, turn: int, n: int) -> _Search:
+        arrays = self._sums[turn, :n], self._sums[-1, :n]
+        search = self._searches[turn][n] = *arrays, _search(*arrays, *self._gains[:, :n], self._penalty)
         return search
 
-    def _node(self, rows: np.ndarray) -> _Node:
-        if (node := self._nodes.get(key := rows.astype(self._count_type).tobytes())) is None:
-            node = self._nodes[key] = _Node(rows)
-            self._remembered_bytes += rows.nbytes + len(key)
+    def _node(self, members: np.ndarray, n_rows: int) -> _Node:
+        if (node := self._nodes.get(key := members.tobytes())) is None:
+            node = self._nodes[key] = _Node(members, n_rows)
+            self._remembered_bytes += 2 * len(key)
         return node
 
     def _split(self, node: _Node, place: int) -> _Split:
-        feature, bins_left = divmod(candidate := node.candidates.item(place), self._n_slots)
-        goes_left = self._bins[feature].take(node.rows, mode="wrap") < bins_left
-        low, high = self._node(node.rows.compress(goes_left)), self._node(node.rows.compress(~goes_left))
-        is_high = len(high.rows) < len(low.rows)
-        split = node.splits[place] = _Split(candidate, *((high, low) if is_high else (low, high)), is_high)
+        candidate, n_low = node.candidates.item(place), node.rows_sent_left.item(place)
+        if (goes_left := self._left_members.get(candidate)) is None:
+            feature, bins_left = divmod(candidate, self._n_slots)
+            goes_left = self._left_members[candidate] = np.packbits(self._bins[feature, :-1] < bins_left)
+            self._remembered_bytes += goes_left.nbytes
+        low = self._node(node.members & goes_left, n_low)
+        high = self._node(node.members ^ low.members, node.n_rows - n_low)
+        split = node.splits[place] = _Split(candidate, *((high, low, 1) if high.n_rows < n_low else (low, high, 0)))
+        if (smaller := split.smaller).rows is None:
+            smaller.rows = np.unpackbits(smaller.members).view(bool).nonzero()[0]
+            self._remembered_bytes += smaller.rows.nbytes
         return split
 
     def _open(self, node: _Node, split: _Split) -> None:
         """Make both nodes of a split ready to be searched, the smaller only if it can be split at all."""
-        split.entries, sent_left, passed, in_sums = self._enter(split.smaller.rows, node.candidates)
-        if len(split.smaller.rows) >= 2 * self._config.min_leaf_rows:
-            split.smaller_in_sums = in_sums.take(self._prepare(split.smaller, node.candidates, sent_left, passed))
+        sent_left, passed, in_sums = self._locate(split.smaller, node.candidates)
+        if split.smaller.n_rows >= 2 * self._config.min_leaf_rows:
+            split.smaller_in_sums = _take(in_sums, self._prepare(split.smaller, node.candidates, sent_left, passed))
         rest = node.rows_sent_left - sent_left, node.entries_passed - sent_left
         split.larger_in_parent = self._prepare(split.larger, node.candidates, *rest)
-        split.larger_in_sums = in_sums.take(split.larger_in_parent)
+        split.larger_in_sums = _take(in_sums, split.larger_in_parent)
 
-    def _enter(self, rows: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The entries of some rows, and each candidate's ``rows_sent_left``, ``entries_passed`` and place in sums."""
-        rows = np.concatenate([rows, self._closing_row])
-        bins = self._bins.take(rows, axis=1, mode="wrap")
+    def _enter(self, node: _Node) -> None:
+        rows = np.concatenate([node.rows, self._closing_row])
+        bins = self._bins.take(rows, 1, None, "wrap")
         in_slot = np.bincount((bins + self._first_slots).ravel())
-        entries = rows.take(bins.argsort(kind="stable").ravel(), mode="wrap")
-        sums_passed = np.add.accumulate(in_slot).take(candidates, mode="wrap")
-        passed = sums_passed.astype(self._count_type)
+        node.entries = _take(rows, bins.argsort(kind="stable").ravel())
+        node.passed_at_slot = np.add.accumulate(in_slot).astype(self._count_type)
         if len(rows) > _UNSTACKED_ROWS:
             height, zero_row = len(rows) // (self._n_slots - 1) + 1, len(self._derivatives) - 1
-            entries, stacks_so_far = _stacked(entries, in_slot, height, zero_row)
-            sums_passed = stacks_so_far.take(candidates)
-        self._remembered_bytes += entries.nbytes
-        return entries, passed - candidates // self._n_slots * len(rows), passed, sums_passed - 1
+            node.entries, node.stacks_at_slot = _stacked(node.entries, in_slot, height, zero_row)
+            self._remembered_bytes += node.stacks_at_slot.nbytes
+        self._remembered_bytes += node.entries.nbytes + node.passed_at_slot.nbytes
+
+    def _locate(self, node: _Node, candidates: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each of some candidates: a node's ``rows_sent_left``, ``entries_passed`` and place in its sums."""
+        if node.entries is None:
+            self._enter(node)
+        passed = _take(node.passed_at_slot, candidates)
+        sums_passed = passed if node.stacks_at_slot is None else _take(node.stacks_at_slot, candidates)
+        return passed - candidates // self._n_slots * (node.n_rows + 1), passed, (sums_passed - 1).astype(np.intp)
 
     def _prepare(self, node: _Node, candidates: np.ndarray, sent_left: np.ndarray, passed: np.ndarray) -> np.ndarray:
         """The places of those candidates that a node allows. They are the same ones under any parent."""
-        kept = _allowed(sent_left, passed, len(node.rows), self._config.min_leaf_rows)
+        kept = _allowed(sent_left, passed, node.n_rows, self._config.min_leaf_rows)
         if node.candidates is None:
-            node.candidates, node.rows_sent_left = candidates.take(kept), sent_left.take(kept)
-            node.entries_passed = passed.take(kept)
+            node.candidates, node.rows_sent_left = _take(candidates, kept), _take(sent_left, kept)
+            node.entries_passed = _take(passed, kept)
             self._remembered_bytes += 3 * node.candidates.nbytes
         self._remembered_bytes += 2 * kept.nbytes
         return kept
@@ -376,8 +426,13 @@ class _Grower:
 def fit(features: np.ndarray, target: np.ndarray, prior: float, config: ModelConfig) -> tuple[Trees, float]:
     """Fit a classifier for log loss, starting from the log-odds ``prior``; also return its mean training loss."""
     edges = [bin_edges(*np.unique(column, return_counts=True), config.max_bins) for column in features.T]
-    boosting, log_odds, leaf = Boosting(edges, config), np.full(len(target), prior), np.zeros(len(target), np.intp)
-    grower = _Grower(to_bins(features, edges), boosting.n_slots, config)
-    while not boosting.finished:
-        log_odds += boosting.add_tree(*grower.grow(loss_derivatives(log_odds, target), leaf))[leaf]
-    return boosting.trees(), float(log_losses(log_odds, target).mean())
+    n_slots, log_odds, grown = _slot_count(edges), np.full(len(target), prior), []
+    grower = _Grower(to_bins(features, edges), n_slots, config)
+    while len(grown) < config.n_trees:
+        steps, splits, *leaves = grower.grow(log_odds, target)
+        if not (grown or any(splits)):
+            break
+        grown.append((splits, *leaves))
+        log_odds += steps
+    model = _with_thresholds(edges, n_slots, *map(np.array, zip(*grown))) if grown else Boosting(edges, config).trees()
+    return model, float(log_losses(log_odds, target).mean())

@@ -140,3 +140,24 @@ def test_rows_reached_by_splits_in_another_order_are_one_node(monkeypatch):
     fitted(features, target)
     row_sets = [tuple(call.args[0]) for call in made.call_args_list]
     assert len(row_sets) == len(set(row_sets)) > 100
+
+
+def test_only_the_smaller_node_of_a_split_lists_its_rows(monkeypatch):
+    features, target = planted(2000)
+    nodes, new_node = [], trees._Node
+
+    def recorded(*fields):
+        nodes.append(new_node(*fields))
+        return nodes[-1]
+
+    monkeypatch.setattr(trees, "_Node", recorded)
+    fitted(features, target)
+    listed = [len(node.rows) for node in nodes[1:] if node.rows is not None]
+    assert 20 < len(listed) < 0.6 * len(nodes) and max(listed) <= len(target) / 2
+
+
+def test_derivatives_are_those_at_the_probability_however_extreme_the_odds():
+    log_odds, target = np.array([-1e4, -31.0, -0.3, 0.0, 2.5, 31.0, 1e4]), np.array([1.0, 0, 1, 0, 1, 1, 0])
+    prob_up = trees.probability(log_odds)
+    expected = np.rint((prob_up - target + 1j * prob_up * (1 - prob_up)) * 2**28) / 2**28
+    np.testing.assert_array_equal(trees.loss_derivatives(log_odds, target), expected)
