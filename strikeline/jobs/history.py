@@ -86,6 +86,18 @@ class BarHistory:
         """The bars from ``start`` up to ``end``; None leaves an end open."""
         return self._combined(lambda table: table.between(start, end)).select(*BAR_COLUMNS)
 
+    def versions_since(self, start: datetime | None) -> DataFrame:
+        """The ``symbol`` and ``ts`` of every stored version, from the session of ``start`` on.
+
+        That is at least a row per bar, and unlike the bars themselves it is read without a join or a shuffle.
+        """
+        first = (start or datetime.min).date().isoformat()
+        live, archived = (
+            table.versions({session for session in table.partitions() if session >= first}).select(*BAR_KEY)
+            for table in (self.table, self.archive)
+        )
+        return live.union(archived)
+
     def onwards(self, starts: DataFrame) -> DataFrame:
         """At least the bars of each ``symbol`` of ``starts`` from its ``ts`` on."""
         return self._combined(lambda table: table.onwards(starts)).select(*BAR_COLUMNS)

@@ -96,11 +96,15 @@ def _rows_to_forecast(bars: Series, vol_index: DataFrame, config: RunConfig) ->
     )
 
 
-def forecast(bars: DataFrame, vol_index: DataFrame, config: RunConfig = RunConfig()) -> DataFrame:
+def forecast(
+    bars: DataFrame, vol_index: DataFrame, config: RunConfig = RunConfig(), sized_by: DataFrame | None = None
+) -> DataFrame:
     """Per symbol with a valid bar: its row counts, its last market state and, given a model, ``prob_up``.
 
     One shuffle brings a symbol's bars together. The task that computes its features also fits and asks its model.
     Only a symbol with too many training rows for a task is fitted apart, by many.
+
+    :param sized_by: a table that is cheaper to count than ``bars`` and has at least as many rows per symbol.
     """
     schema = to_arrow_schema(_FORECAST)
 
@@ -118,7 +122,7 @@ def forecast(bars: DataFrame, vol_index: DataFrame, config: RunConfig = RunConfi
                 )
         return pa.Table.from_pylist([facts], schema)
 
-    series = bar_series(bars, tasks_for=model_tasks)
+    series = bar_series(bars, tasks_for=model_tasks, sized_by=bars if sized_by is None else sized_by)
     rows, limit = _rows_to_forecast(series, vol_index, config), most_task_rows(bars, config.model)
     if series.extent.largest <= limit:
         return rows.groupBy("symbol").applyInArrow(forecast_one, _FORECAST)
@@ -135,10 +139,19 @@ def forecast(bars: DataFrame, vol_index: DataFrame, config: RunConfig = RunConfi
     return forecasts.withColumns(completed).select(_FORECAST.names)
 
 
-def decide(market: Market, as_of: datetime | None, config: RunConfig = RunConfig()) -> DataFrame:
-    """Fit, score and judge every instrument on the trailing days that end at ``as_of``; one row each."""
-    bars, vol_index = (trailing(rows, as_of, config.lookback_days) for rows in (market.bars, market.vol_index))
-    forecasts = forecast(bars.join(market.instruments, "symbol", "left_semi"), vol_index, config)
+def decide(
+    market: Market, as_of: datetime | None, config: RunConfig = RunConfig(), sized_by: DataFrame | None = None
+) -> DataFrame:
+    """Fit, score and judge every instrument on the trailing days that end at ``as_of``; one row each.
+
+    :param sized_by: a table that is cheaper to count than the bars and has the ``symbol`` and ``ts`` of each.
+    """
+
+    def in_run(rows: DataFrame) -> DataFrame:
+        return trailing(rows, as_of, config.lookback_days).join(market.instruments, "symbol", "left_semi")
+
+    vol_index = trailing(market.vol_index, as_of, config.lookback_days)
+    forecasts = forecast(in_run(market.bars), vol_index, config, None if sized_by is None else in_run(sized_by))
     facts = market.instruments.select("symbol").join(forecasts, "symbol", "left").fillna(0, list(_COUNTS))
     status = (
         F.when((F.col("n_bars") == 0) | F.lit(vol_index.isEmpty()), "no_data")
@@ -153,11 +166,18 @@ def decide(market: Market, as_of: datetime | None, config: RunConfig = RunConfig
 
 
 def run_signals(
-    market: Market, output_dir: str, as_of: datetime | None = None, config: RunConfig = RunConfig()
+    market: Market,
+    output_dir: str,
+    as_of: datetime | None = None,
+    config: RunConfig = RunConfig(),
+    sized_by: DataFrame | None = None,
 ) -> RunOutput:
-    """Perform one run as of a time (default: the newest bar's) and replace its outputs, the document last."""
+    """Perform one run as of a time (default: the newest bar's) and replace its outputs, the document last.
+
+    ``sized_by`` goes to ``decide``.
+    """
     spark, as_of = market.bars.sparkSession, as_of or newest_time(market.bars)
-    decided = checkpoint(decide(market, as_of, config))
+    decided = checkpoint(decide(market, as_of, config, sized_by))
 
     def store_decisions() -> None:
         stamped = decided.withColumn("as_of", time_literal(as_of))

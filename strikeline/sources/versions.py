@@ -84,9 +84,9 @@ class VersionedTable(PartitionedTable):
     def scan(self, partitions: Collection[str] | None = None) -> DataFrame:
         return self._current(list(self._writes()), partitions)
 
-    def versions(self) -> DataFrame:
+    def versions(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All that a read has to go through: superseded versions and tombstones too, with their ``revision``."""
-        return self._load(self._writes(), None)
+        return self._load(self._writes(), partitions)
 
     def revision(self) -> int:
         """The number of the last finished write, or 0."""

@@ -69,8 +69,9 @@ class SignalRefresh(MarketJob):
 
     def _publish(self) -> None:
         as_of = self._history.newest_time()
-        recent = self._history.between(as_of and lookback_start(as_of, self.config.lookback_days), None)
-        run_signals(self.market()._replace(bars=recent), self.output_dir, as_of, self.config)
+        start = as_of and lookback_start(as_of, self.config.lookback_days)
+        market = self.market()._replace(bars=self._history.between(start, None))
+        run_signals(market, self.output_dir, as_of, self.config, sized_by=self._history.versions_since(start))
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process what has arrived. If nothing ever has, publish a first run on the seeded history."""

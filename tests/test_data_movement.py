@@ -8,6 +8,7 @@ import pytest
 
 from strikeline.cluster import MAX_GROUP_ROWS, new_work_folder
 from strikeline.config import ModelConfig, RunConfig
+from strikeline.jobs.history import BarHistory
 from strikeline.jobs.importing import ImportedData
 from strikeline.jobs.training import train_and_hold_out
 from strikeline.models.scoring import score
@@ -20,7 +21,17 @@ from strikeline.plans import models as plans
 from strikeline.sources.inputs import Market
 from strikeline.sources.provider import read_fields
 from strikeline.streaming.indicators import BarScoring
-from tests.support import add_file, arrow_table, assert_same_rows, bar_times, bars_of, shuffled_rows, trending_closes
+from strikeline.streaming.signals import SignalRefresh
+from tests.support import (
+    add_file,
+    arrow_table,
+    assert_same_rows,
+    bar_times,
+    bars_of,
+    shuffled_rows,
+    table,
+    trending_closes,
+)
 
 N_BARS, N_SYMBOLS = 400, 20
 N_ROWS = N_BARS * N_SYMBOLS
@@ -84,3 +95,16 @@ def test_only_held_out_rows_are_shuffled_again_to_be_judged(spark, data_dir):
 
 def test_training_shuffles_its_bars_once_from_scan_to_stored_model(spark, data_dir):
     assert shuffled_rows(spark, lambda: plans.direction_models_train(spark, data_dir, config=QUICK)) < 1.1 * N_ROWS
+
+
+def test_a_refresh_picks_the_newest_versions_of_its_bars_only_once(spark, data_dir, tmp_path):
+    bars, vol_index, _ = Market.read(spark, data_dir)
+    listed = [(f"WALK{seed}", seed, 500, None, None) for seed in range(N_SYMBOLS)]
+    job, history = SignalRefresh(spark, data_dir, str(tmp_path), QUICK), BarHistory(spark, str(tmp_path))
+    job.market = lambda: Market(bars, vol_index, table(spark, "instruments", listed))
+    history.seed(bars)
+    history.add(bars)
+    one_read = shuffled_rows(spark, history.bars().collect)
+    # Besides that read, the run shuffles the bars by symbol and looks up the newest time in the last session.
+    assert shuffled_rows(spark, job._publish) < 1.5 * one_read + N_ROWS
+    assert [row.n_bars for row in job.result().collect()] == [N_BARS] * N_SYMBOLS
