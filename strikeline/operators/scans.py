@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -156,6 +156,8 @@ class Ewma(Scan):
 
     alpha: float
     clamped: bool = False
+    # Each row's decayed total. ``apply_scans`` fills it in, so that all averages share their blocks and weights.
+    total: Column | None = field(default=None, kw_only=True)
 
     def __post_init__(self) -> None:
         if not 0 < self.alpha < 1:
@@ -178,14 +180,13 @@ class Ewma(Scan):
         return F.when(F.col(_ROW) == 0, first).otherwise(self.value * self.alpha)
 
     def running(self, name: str, rows: Ordering, carry: Column | None) -> Column:
-        mean = F.col(_decayed_total(name))
         if not self.clamped:
-            return mean
+            return self.total
         so_far = rows.so_far()
         lowest, highest = F.min(self.value).over(so_far), F.max(self.value).over(so_far)
         if carry is not None:
             lowest, highest = F.least(lowest, carry), F.greatest(highest, carry)
-        return F.least(F.greatest(mean, lowest), highest)
+        return F.least(F.greatest(self.total, lowest), highest)
 
     def summary(self, name: str, place: Column) -> Column:
         return F.struct(
@@ -202,33 +203,33 @@ class Ewma(Scan):
         return F.aggregate(F.collect_list(name).over(chunks.earlier()), F.lit(None).cast("double"), follow)
 
 
-def _decayed_total(name: str) -> str:
-    return f"_decayed_{name}"
-
-
-def _with_decayed_totals(
+def _decayed_totals(
     df: DataFrame, rows: Ordering, terms: Mapping[str, tuple[Column, float]], size: int
-) -> DataFrame:
-    """For each named (term, decay), add ``total = decay * previous total + term``, in shared blocks of ``size``."""
+) -> tuple[DataFrame, dict[str, Column]]:
+    """For each named (term, decay), ``total = decay * previous total + term``, in shared blocks of ``size``.
+
+    The totals are expressions over the returned rows, so that Spark can compute them in one pass with other windows.
+    """
     weights = {decay: f"_weight_{index}" for index, (_, decay) in enumerate(terms.values())}
     step = F.col(_ROW) % size
     placement = {name: F.pow(decay, size - 1 - step) for decay, name in weights.items()}
     df = df.withColumn(_ROW, F.row_number().over(rows.window()) - 1)
     df = df.withColumns({_BLOCK: F.col(_ROW) - step, **placement})
 
-    def within(frame: WindowSpec) -> list[Column]:
-        return [
-            (F.sum(term * F.col(weights[decay])).over(frame) / F.col(weights[decay])).alias(_decayed_total(name))
+    def within(frame: WindowSpec) -> dict[str, Column]:
+        return {
+            name: F.sum(term * F.col(weights[decay])).over(frame) / F.col(weights[decay])
             for name, (term, decay) in terms.items()
-        ]
+        }
 
     if rows.most_rows <= size:
-        return df.select("*", *within(rows.so_far()))
+        return df, within(rows.so_far())
     # Ordering by block first is the same order, and spares Spark another sort.
     by_block = Ordering(rows.groups, (_BLOCK, *rows.order))
-    decays = {_decayed_total(name): decay for name, (_, decay) in terms.items()}
+    decays = {name: decay for name, (_, decay) in terms.items()}
     last_end = F.last(F.when(step == size - 1, F.col(_IN_BLOCK)), ignorenulls=True).over(by_block.earlier())
-    df = df.withColumn(_IN_BLOCK, F.struct(*within(rows.so_far(_BLOCK)))).withColumn(_CARRIED, last_end)
+    in_block = F.struct(*(total.alias(name) for name, total in within(rows.so_far(_BLOCK)).items()))
+    df = df.withColumn(_IN_BLOCK, in_block).withColumn(_CARRIED, last_end)
 
     # Each block carries one value, which doubles its reach until no earlier row is left, or none weighs anything.
     reach = size
@@ -244,9 +245,9 @@ def _with_decayed_totals(
 
     def with_carry(name: str, decay: float) -> Column:
         remaining = F.coalesce(F.col(_CARRIED)[name], F.lit(0.0)) * (decay**size / F.col(weights[decay]))
-        return (F.col(_IN_BLOCK)[name] + remaining).alias(name)
+        return F.col(_IN_BLOCK)[name] + remaining
 
-    return df.select("*", *(with_carry(name, decay) for name, decay in decays.items()))
+    return df, {name: with_carry(name, decay) for name, decay in decays.items()}
 
 
 def apply_scans(df: DataFrame, rows: Ordering, scans: Mapping[str, Scan], carries: str | None = None) -> DataFrame:
@@ -256,5 +257,6 @@ def apply_scans(df: DataFrame, rows: Ordering, scans: Mapping[str, Scan], carrie
     averages = {name: scan for name, scan in scans.items() if isinstance(scan, Ewma)}
     if averages:
         terms = {name: (average.term(carry[name]), average.decay) for name, average in averages.items()}
-        df = _with_decayed_totals(df, rows, terms, min(average.block_rows for average in averages.values()))
+        df, totals = _decayed_totals(df, rows, terms, min(average.block_rows for average in averages.values()))
+        scans = {**scans, **{name: replace(average, total=totals[name]) for name, average in averages.items()}}
     return df.select(*kept, *(scan.running(name, rows, carry[name]).alias(name) for name, scan in scans.items()))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from strikeline.cli import QUERIES
 from strikeline.jobs.signal_run import forecast
-from strikeline.operators.scans import Ewma
+from strikeline.operators.features import build_features
+from strikeline.operators.scans import Ewma, RunningSum
 from strikeline.operators.series import Series
 from strikeline.sources.inputs import read_tables
 
@@ -48,6 +49,16 @@ def test_averages_over_long_series_build_no_lists(spark, capsys):
     assert "collect_list" not in capsys.readouterr().out
 
 
+def test_averages_share_their_pass_with_the_other_running_values(spark, tiny_dir, capsys):
+    rows = spark.range(100).selectExpr("'A' AS symbol", "id AS ts", "double(id) AS x")
+    Series.of(rows).with_scans(mean=Ewma(F.col("x"), 0.5, clamped=True), total=RunningSum(F.col("x"))).df.explain()
+    # One pass numbers the rows for the weights, and the other sums.
+    assert len(re.findall(r"\bWindow \[", capsys.readouterr().out)) == 2
+    build_features(*read_tables(spark, tiny_dir, "bars", "vol_index")).explain()
+    # All features take two more: one drops the copies, and one sums within sessions.
+    assert len(re.findall(r"\bWindow \[", capsys.readouterr().out)) == 4
+
+
 def test_unused_averages_are_not_computed(plan_of):
     assert "POWER(" in plan_of("purged_split")
     assert "POWER(" not in plan_of("rolling_realized_vol")
