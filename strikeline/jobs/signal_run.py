@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, IntegerType, StructType
 
-from strikeline.cluster import checkpoint, concurrently
+from strikeline.cluster import checkpoint, concurrently, max_group_rows
 from strikeline.config import RunConfig
 from strikeline.functions.clock import time_literal
 from strikeline.models.scoring import score
@@ -45,6 +45,7 @@ _DECISIONS = record(
 _SIGNALS = record(symbol=TEXT, ts=TIME, prob_up=NUMBER, signal_rank=INTEGER, **SIGNAL_FIELDS, **PLAN_FIELDS)
 _COUNTS = {"n_bars": INTEGER, "n_clean": INTEGER, "n_train": INTEGER}
 _MARKET_STATE = {"ts": TIME, "spot": NUMBER, "vix_level": NUMBER, "trend_alignment": IntegerType()}
+_INPUTS = (*_MARKET_STATE, "log_return", "features", "target", "clean", "scorable")
 _FORECAST = record(symbol=TEXT, **_COUNTS, **_MARKET_STATE, sigma=NUMBER, trainable=BooleanType(), prob_up=NUMBER)
 _DECISIONS_WITH_MARKET = StructType([*_DECISIONS, *record(spot=NUMBER, vix_level=NUMBER)])
 
@@ -68,8 +69,8 @@ class RunOutput(NamedTuple):
         return self.spark.read.schema(_SIGNALS).parquet(f"{self.folder}/signals")
 
 
-def _rows_to_forecast(bars: Series, vol_index: DataFrame, config: RunConfig) -> DataFrame:
-    """What a forecast reads of each series: the rows it ``trains`` on, the ``recent`` ones, and at least one bar."""
+def _model_inputs(bars: Series, vol_index: DataFrame, config: RunConfig) -> Series:
+    """Each bar's market state, features and target, and whether it is ``clean`` and ``scorable``."""
     computed = with_features(bars, vol_index, config=config.features).with_columns(
         {
             "clean": F.coalesce(is_clean(), F.lit(False)),
@@ -78,9 +79,14 @@ def _rows_to_forecast(bars: Series, vol_index: DataFrame, config: RunConfig) ->
             "features": feature_vector(config.model),
         }
     )
+    return computed.only(*_INPUTS)
+
+
+def _rows_to_forecast(inputs: Series, config: RunConfig) -> DataFrame:
+    """What a forecast reads of each series: the rows it ``trains`` on, the ``recent`` ones, and at least one bar."""
     clean, scorable = F.col("clean"), F.col("scorable")
     ones = {"bars": F.lit(1), "clean": clean.cast("int"), "scorable": scorable.cast("int")}
-    counted = computed.only(*_MARKET_STATE, "log_return", "features", "target", "clean", "scorable").with_scans(
+    counted = inputs.with_scans(
         **{f"{name}_so_far": RunningSum(one) for name, one in ones.items()},
         **{f"n_{name}": SeriesSum(one) for name, one in ones.items()},
     )
@@ -106,11 +112,10 @@ def forecast(
 
     :param sized_by: a table that is cheaper to count than ``bars`` and has at least as many rows per symbol.
     """
-    schema = to_arrow_schema(_FORECAST)
+    schema, draws = to_arrow_schema(_FORECAST), [draw()] if config.model.max_train_rows else []
 
-    def forecast_one(rows: pa.Table) -> pa.Table:
-        [facts] = rows.select(["symbol", *_COUNTS])[:1].to_pylist()
-        recent, model = rows.filter(rows["recent"]).sort_by("ts"), fit_rows(rows.filter(rows["trains"]), config.model)
+    def forecast_from(facts: dict[str, Any], train: pa.Table, recent: pa.Table) -> pa.Table:
+        model = fit_rows(train, config.model)
         if facts["n_clean"]:
             last, returns = recent[-1:], recent["log_return"].to_numpy()
             facts.update(*last.select(list(_MARKET_STATE)).to_pylist(), trainable=model is not None)
@@ -122,8 +127,24 @@ def forecast(
                 )
         return pa.Table.from_pylist([facts], schema)
 
+    def forecast_whole(rows: pa.Table) -> pa.Table:
+        in_order = rows["ts"].to_numpy().argsort(kind="stable")
+        clean, scorable = (in_order[rows[flag].to_numpy()[in_order]] for flag in ("clean", "scorable"))
+        n_train = math.floor(len(clean) * config.model.train_percent / 100)
+        facts = {"symbol": rows["symbol"][0].as_py(), "n_bars": len(rows), "n_clean": len(clean), "n_train": n_train}
+        return forecast_from(facts, rows.take(clean[:n_train]), rows.take(scorable[-config.features.volatility_bars :]))
+
+    def forecast_one(rows: pa.Table) -> pa.Table:
+        [facts] = rows.select(["symbol", *_COUNTS])[:1].to_pylist()
+        return forecast_from(facts, rows.filter(rows["trains"]), rows.filter(rows["recent"]).sort_by("ts"))
+
     series = bar_series(bars, tasks_for=model_tasks, sized_by=bars if sized_by is None else sized_by)
-    rows, limit = _rows_to_forecast(series, vol_index, config), most_task_rows(bars, config.model)
+    inputs = _model_inputs(series, vol_index, config)
+    if series.extent.largest <= max_group_rows(bars.sparkSession):
+        # A task that holds a whole series counts its rows itself, which spares every bar a window and three totals.
+        return inputs.select("symbol", *_INPUTS, *draws).groupBy("symbol").applyInArrow(forecast_whole, _FORECAST)
+
+    rows, limit = _rows_to_forecast(inputs, config), most_task_rows(bars, config.model)
     if series.extent.largest <= limit:
         return rows.groupBy("symbol").applyInArrow(forecast_one, _FORECAST)
 

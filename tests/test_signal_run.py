@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from strikeline.cli import main
-from strikeline.config import RunConfig
+from strikeline.cluster import MAX_GROUP_ROWS
+from strikeline.config import ModelConfig, RunConfig
 from strikeline.jobs import signal_run
 from strikeline.jobs.signal_run import RunOutput, decide
 from strikeline.plans.sql import statement
@@ -113,3 +114,16 @@ def test_backfill_sees_only_the_past_and_goes_on_with_unfinished_runs(spark, dat
     assert before_index.signals().isEmpty()
     [walk] = midway.decisions().where(F.col("symbol") == WALKS[1]).collect()
     assert (walk.as_of, walk.n_bars, walk.ts) == (TIMES[199], 200, TIMES[196])
+
+
+@pytest.mark.parametrize("score_newest, max_train_rows", [(False, None), (True, 100)])
+def test_short_series_are_counted_without_a_window_and_forecast_like_long_ones(
+    spark, data_dir, set_conf, capsys, score_newest, max_train_rows
+):
+    bars, vol_index, _ = Market.read(spark, data_dir)
+    config = RunConfig(score_newest=score_newest, model=ModelConfig(n_trees=5, max_train_rows=max_train_rows))
+    short = signal_run.forecast(bars, vol_index, config)
+    short.explain()
+    assert "unboundedfollowing" not in capsys.readouterr().out
+    set_conf(MAX_GROUP_ROWS, N_BARS)
+    assert_same_rows(signal_run.forecast(bars, vol_index, config), short.toArrow())
